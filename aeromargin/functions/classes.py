@@ -27,8 +27,8 @@ def stage_bin_no(miles: str) -> Column:
 
 
 def stage_bin_label(bin_no: str) -> Column:
-    """The label of a bin number, such as ``500-750``."""
-    return F.element_at(F.lit(STAGE_LABELS), F.expr(bin_no))
+    """The label of a bin number, such as ``500-750``; null without a number."""
+    return F.get(F.lit(STAGE_LABELS), F.expr(f"{bin_no} - 1"))
 
 
 def fare_confidence(coverage: Column) -> Column:

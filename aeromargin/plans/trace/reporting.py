@@ -102,3 +102,20 @@ def fleet_gallons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled burn and calibrated gallons per carrier, month and aircraft type."""
     routes = tie_outs.fuel_gallon_calibration(spark, data_dir)
     return routes.groupBy(*CARRIER_MONTH, "fleet_type").agg(*sums("modelled_burn", "gallons"))
+
+
+def _quarter_facts(spark: SparkSession, data_dir: str, month: str) -> Facts:
+    return Facts(RawTables(spark, data_dir, quarter_of=month))
+
+
+def _ranked(economics: DataFrame, month: str, places: int, report: str) -> DataFrame:
+    ranked = ranked_routes(economics.where(F.col("month") == month), places, (report,))
+    return ranked.select("place", *ECONOMICS.names)
+
+
+def _top_tens(spark: SparkSession, data_dir: str, month: str, pct: float) -> list[DataFrame]:
+    facts = _quarter_facts(spark, data_dir, month)
+    baseline = facts.economics
+    dearer = scenarios.shock_fuel(facts.filings, month, pct)
+    shocked = allocate_to(facts.routes, facts.segments, dearer)
+    return [_ranked(economics, month, 10, TOP) for economics in (baseline, shocked)]
