@@ -43,8 +43,11 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int = 0) -> DataFr
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     raw = profiles.withColumn("raw", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
-    points = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(raw).transform(raw)
-    starts = (KMeans(k=clusters, seed=seed + no, maxIter=50, tol=0.01) for no in range(_STARTS))
+    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
+    points = scaler.fit(raw).transform(raw)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    settings = {"k": clusters, "maxIter": 50, "tol": 0.01, "solver": "row"}
+    starts = (KMeans(seed=seed + no, **settings) for no in range(_STARTS))
     fits = side_by_side(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aeromargin.session import side_by_side
+from aeromargin.session import checkpoint_root, side_by_side
 from aeromargin.sources.feeds import Feed
 from aeromargin.sources.folders import Folder
 
@@ -69,17 +69,18 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Fol
 
 
 def for_each_change(totals: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """After every batch, call ``apply`` with the rows of the aggregation that have changed."""
+    """After every batch, call ``apply`` with the rows of the aggregation that have changed.
+
+    The changes are written to shared storage and read back. That runs the stateful stage only once,
+    and gives ``apply`` adaptive execution, which a stateful stream turns off for its own session.
+    """
+    spark = totals.sparkSession
+    scratch = Folder(spark, checkpoint_root(spark))
 
     def handle(changes: DataFrame, _batch_id: int) -> None:
-        # Every action on the batch would run its stateful stage again. A lost block is rebuilt
-        # from the stream's own checkpoint.
-        changes.persist()
-        try:
-            changes.count()
-            apply(changes)
-        finally:
-            changes.unpersist()
+        with scratch.temporary_child() as batch:
+            changes.write.mode("append").parquet(batch.path)
+            apply(spark.read.schema(changes.schema).parquet(batch.path))
 
     return totals.writeStream.outputMode("update").foreachBatch(handle)
 
