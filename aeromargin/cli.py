@@ -59,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the inputs")
-        command.add_argument("--csv-out", help="write the result to this folder; else show its start")
+        command.add_argument("--csv-out", help="a new folder for the result; else a few rows show")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
@@ -77,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     if csv_out:
-        write_csv(result, csv_out, mode="errorifexists")
+        write_csv(result, csv_out)
     else:
         result.show(truncate=False)
     return 0

@@ -43,7 +43,9 @@ def fit_burn_rates(
     entries = materialize(hours.join(gallons.where("gallons > 0"), _OBSERVATION))
     fleets = materialize(
         entries.groupBy("fleet_type").agg(
-            *formulas(observations="count(*)", block_hours="sum(hours)", moment="sum(hours * gallons)")
+            *formulas(
+                observations="count(*)", block_hours="sum(hours)", moment="sum(hours * gallons)"
+            )
         )
     )
     solve = _solve_directly if fleets.count() <= direct_solve_fleets else _solve_iteratively
@@ -103,6 +105,7 @@ def _solve_iteratively(entries: DataFrame, fleets: DataFrame) -> DataFrame:
     """
     state = fleets.select("fleet_type", *formulas(rate="0D", gradient="moment", heading="moment"))
     norm = first_norm = state.selectExpr("sum(gradient * gradient)").first()[0]
+    bend = F.expr("sum(hours * along) AS bend")
     for _ in range(10 * fleets.count() + 10):
         if norm <= _GRADIENT_TOLERANCE**2 * first_norm:
             return state.selectExpr("fleet_type", "rate AS gallons_per_hour")
@@ -113,7 +116,7 @@ def _solve_iteratively(entries: DataFrame, fleets: DataFrame) -> DataFrame:
         )
         bends = entries.join(along, _OBSERVATION).groupBy("fleet_type")
         # A stored table, unlike a checkpoint, does not carry the joins' size estimates onwards.
-        state = store_scratch(state.join(bends.agg(F.expr("sum(hours * along) AS bend")), "fleet_type"))
+        state = store_scratch(state.join(bends.agg(bend), "fleet_type"))
         step = norm / state.selectExpr("sum(heading * bend)").first()[0]
         gradient = F.col("gradient") - F.col("bend") * step
         previous, norm = norm, state.select(F.sum(gradient * gradient)).first()[0]

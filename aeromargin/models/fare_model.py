@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import or_zero, sums
+from aeromargin.operators.conform import priced_tickets
 from aeromargin.operators.fares import FALLBACK_YIELD, with_ticket_keys
 from aeromargin.operators.joins import join_summary
 from aeromargin.schemas import DOUBLE, MARKET_QUARTER, STRING, declare
@@ -38,7 +39,7 @@ _FLAT_CURVE = {
 }
 
 
-def market_quarters(segments: DataFrame, priced: DataFrame) -> DataFrame:
+def market_quarters(segments: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each flown market-quarter's ``stage_length``, and its ``actual_fare`` if it has tickets."""
     flown = (
         with_ticket_keys(segments)
@@ -47,12 +48,13 @@ def market_quarters(segments: DataFrame, priced: DataFrame) -> DataFrame:
         .where("pax > 0 AND rpms > 0")
         .selectExpr(*MARKET_QUARTER, "rpms / pax AS stage_length")
     )
-    paid = priced.groupBy(MARKET_QUARTER).agg(F.expr("sum(revenue) / sum(passengers) AS actual_fare"))
+    fare = F.expr("sum(revenue) / sum(passengers) AS actual_fare")
+    paid = priced_tickets(tickets).groupBy(MARKET_QUARTER).agg(fare)
     return flown.join(paid, MARKET_QUARTER, "left")
 
 
 def fit(markets: DataFrame) -> DataFrame:
-    """Learn from the markets that have a fare. Without any, the model is the flat fallback yield."""
+    """Learn from the markets that have a fare. Without any, the model is the fallback yield."""
     spark = markets.sparkSession
     known = markets.where("actual_fare > 0").withColumn(
         "log_yield", F.expr("ln(actual_fare / stage_length)")
@@ -98,7 +100,7 @@ def median_error(predictions: DataFrame) -> float | None:
 
 
 def _log_length(curve: dict[str, float]) -> Column:
-    """A parabola says nothing outside the lengths that it was fitted on, so it is held flat there."""
+    """A parabola says nothing beyond the lengths it was fitted on, so it is held flat there."""
     miles = F.least(F.greatest("stage_length", F.lit(curve["shortest"])), F.lit(curve["longest"]))
     return F.log(miles / 1000)
 
@@ -113,12 +115,14 @@ def _fit_curve(known: DataFrame, curve: dict[str, float], weight: Column) -> dic
     features = array_to_vector(F.array(length, length * length))
     # The tiny penalty only keeps the equations solvable when there are few distinct lengths.
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6)
-    line = regression.fit(known.select(*formulas(features=features, label="log_yield", weight=weight)))
+    examples = known.select(*formulas(features=features, label="log_yield", weight=weight))
+    line = regression.fit(examples)
     linear, square = line.coefficients.toArray().tolist()
     return {**curve, "constant": line.intercept, "linear": linear, "square": square}
 
 
 def _add_offset(rows: DataFrame, model: DataFrame, term: str) -> DataFrame:
     offsets = model.where(F.col("term") == term).select("level", "value")
-    joined = join_summary(rows.withColumn("level", F.expr(_OFFSETS[term])), offsets, ["level"], "left")
+    levelled = rows.withColumn("level", F.expr(_OFFSETS[term]))
+    joined = join_summary(levelled, offsets, ["level"], "left")
     return joined.withColumn("estimate", F.col("estimate") + or_zero("value")).select(rows.columns)

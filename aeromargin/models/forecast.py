@@ -80,7 +80,8 @@ def _active_histories(segments: DataFrame, now: int) -> DataFrame:
 def _outlook(histories: DataFrame) -> DataFrame:
     """One row per market and month ``ahead``, with what the market's own past suggests."""
     year_on_year = """array_compact(zip_with(
-        slice(past, 1, 12), slice(past, 13, 12), (new, old) -> if(new > 0 AND old > 0, new / old, NULL)
+        slice(past, 1, 12), slice(past, 13, 12),
+        (new, old) -> if(new > 0 AND old > 0, new / old, NULL)
     ))"""
     trust = F.expr(f"size(changes) / (size(changes) + {_PRIOR_MONTHS})")
     growth = F.pow(F.coalesce(_positive_median("changes"), F.lit(1.0)), trust)

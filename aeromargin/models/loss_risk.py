@@ -1,4 +1,4 @@
-"""The chance that a market loses money next quarter, by logistic regression on its recent margins."""
+"""The chance that a market loses money next quarter, by logistic regression on its margins."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -24,7 +24,7 @@ def quarter_number(month: str) -> int:
 
 
 def market_quarters(economics: DataFrame) -> DataFrame:
-    """Each market's quarterly ``margin``, and its ``health``: margin over turnover, from -1 to 1."""
+    """Each market's quarterly ``margin``, and its ``health``: margin over turnover, -1 to 1."""
     health = ratio("sum(margin)", "abs(sum(revenue)) + abs(sum(total_cost))", 0.0)
     return (
         economics.withColumn("quarter_no", year_of() * 4 + quarter_of() - 1)

@@ -1,4 +1,4 @@
-"""Allocation weights, learned from how the costs of a carrier's filing units follow their activity."""
+"""Allocation weights, learned from how a carrier's filing units' costs follow their activity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ _MIN_CONTRAST = 1e-12
 def fit_weights(traffic: DataFrame, costs: DataFrame) -> DataFrame:
     """Per carrier and bucket, the blend of two activities that best explains its units' costs.
 
-    With ``y``, ``a`` and ``b`` a unit's shares of its carrier-quarter's cost and two activities, the
+    Let ``y``, ``a`` and ``b`` be a unit's shares of its carrier-quarter's cost and activities. The
     first weight is the ``w`` from 0 to 1 that minimises the squares of ``y - w a - (1 - w) b``.
     """
     observed = materialize(_observations(traffic, costs))
@@ -29,11 +29,11 @@ def fit_weights(traffic: DataFrame, costs: DataFrame) -> DataFrame:
     shares = join_summary(observed, totals, peers).select(
         *peers, *formulas(y="cost / all_cost", a="first / all_first", b="second / all_second")
     )
-    contrast = F.expr("sum(pow(a - b, 2))")
+    distinguishable = F.expr("sum(pow(a - b, 2))") >= _MIN_CONTRAST
     best = F.expr("least(greatest(sum((y - b) * (a - b)) / sum(pow(a - b, 2)), 0), 1)")
     return (
         shares.groupBy("carrier", "cost_bucket")
-        .agg(*formulas(observations="count(*)", first_weight=F.when(contrast >= _MIN_CONTRAST, best)))
+        .agg(*formulas(observations="count(*)", first_weight=F.when(distinguishable, best)))
         .withColumn("second_weight", 1 - F.col("first_weight"))
     )
 

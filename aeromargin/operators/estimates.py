@@ -25,7 +25,7 @@ def approx_percentiles(
     percentiles: Sequence[int],
     count_as: str,
 ) -> DataFrame:
-    """One row per group and ``percentile``, with the exact row count and each measure's estimate."""
+    """One row per group and ``percentile``: the exact row count, and each measure's estimate."""
     fractions = [percentile / 100 for percentile in percentiles]
     sketched = rows.groupBy(group).agg(
         F.count("*").alias(count_as),

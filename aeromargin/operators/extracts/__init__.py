@@ -1,5 +1,5 @@
 """Delivered CSV files, each with its own header, turned into typed rows.
 
-``layouts`` reads the headers, ``lines`` accepts or refuses every line, and ``loads`` turns the
-accepted lines of each feed into the kept rows from which the facts are built.
+``vocabulary`` lists the known column names, ``layouts`` reads the headers, ``lines`` accepts or
+refuses every line, and ``loads`` types the accepted lines of each feed.
 """

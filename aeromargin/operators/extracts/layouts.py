@@ -11,68 +11,16 @@ from pyspark.sql import functions as F
 
 from aeromargin.functions.codes import strip_white_space
 from aeromargin.functions.csv_text import snake_name, split_cells, unquote
-from aeromargin.operators.conform import TRAFFIC_MEASURES, computed_once
-from aeromargin.policy import LABOR, MAINTENANCE, OPERATING_BUCKETS, STATION
-
-
-def _own_names(*fields: str) -> dict[str, tuple[str, ...]]:
-    return {field: (field.upper(),) for field in fields}
-
-
-_FILING_CARRIER = ("CARRIER", "UNIQUECARRIER", "AIRLINEID")
-
-# Each feed's fields, and the column names under which they are delivered, best first.
-# Every feed starts with its year and its month or quarter.
-FEED_FIELDS = {
-    "traffic": _own_names(
-        "year", "month", "carrier", "origin", "dest", "aircraft_type", *TRAFFIC_MEASURES
-    ),
-    "fuel": {
-        **_own_names("year", "month"),
-        "carrier": _FILING_CARRIER,
-        "gallons": (
-            "STDOMGALLONS",
-            "SDOMGALLONS",
-            "SDOMT_GALLONS",
-            "TDOMTGALLONS",
-            "TSGALLONS",
-            "TOTALGALLONS",
-        ),
-        "cost": ("STDOMCOST", "SDOMCOST", "SDOMT_COST", "TDOMTCOST", "TSCOST", "TOTALCOST"),
-    },
-    "costs": {**_own_names("year", "quarter"), "carrier": _FILING_CARRIER},
-    "tickets": {
-        **_own_names("year", "quarter", "origin", "dest"),
-        "carrier": ("REPORTING_CARRIER", "RPCARRIER", "CARRIER", "UNIQUECARRIER", "AIRLINE_ID"),
-        "passengers": ("PASSENGERS", "PAX"),
-        "total_fare": ("MARKET_FARE", "MKTFARE"),
-        "average_fare": ("AVERAGE_FARE", "AVG_FARE", "FARE"),
-    },
-}
-OPTIONAL_FIELDS = ("total_fare", "average_fare")
-
-# The cost columns of each bucket: all preferred names that a file has or, failing any, all of its
-# names that contain one of the fragments.
-PREFERRED_COST_COLUMNS = {
-    LABOR: (
-        "PILOT_FLY_OPS",
-        "OTH_FLT_FLY_OPS",
-        "BENEFITS_FLY_OPS",
-        "PILOTFLYOPS",
-        "OTHFLTFLYOPS",
-        "BENEFITSFLYOPS",
-    ),
-    MAINTENANCE: ("TOT_DIR_MAINT", "TOTDIRMAINT"),
-    STATION: ("TOT_AIR_OP_EXPENSES", "TOTAIROPEXPENSES"),
-}
-COST_COLUMN_FRAGMENTS = {
-    LABOR: ("PILOT", "OTH(ER)?_?FLT", "BENEFIT", "PERSONNEL", "WAGE", "PAYROLL", "SALAR"),
-    MAINTENANCE: ("MAINT", "REPAIR", "OVERHAUL", "AIRWORTH", "MATERIALS"),
-    STATION: ("TOTAIROPEXPENSES", "STATION", "GROUND", "HANDLING", "TRAFFIC"),
-}
-
-
-def with_layout(files: DataFrame) -> DataFrame:
+from aeromargin.operators.conform import computed_once
+from aeromargin.operators.extracts.vocabulary import (
+    COST_COLUMN_FRAGMENTS,
+    OPTIONAL_FIELDS,
+    Vocabulary,
+)
+from aeromargin.policy import OPERATING_BUCKETS
+
+
+def with_layout(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Resolve each row's ``header`` for its ``feed``.
 
     Adds ``raw_names`` and ``names`` (null without a header), ``fields`` and ``buckets`` (null where
@@ -94,7 +42,7 @@ def with_layout(files: DataFrame) -> DataFrame:
     layouts = (
         files.withColumn("raw_names", raw_names)
         .withColumn("names", F.transform("raw_names", clean_name))
-        .withColumns({"fields": _resolved_fields(), "buckets": _discovered_buckets()})
+        .withColumns({"fields": _fields(vocabulary), "buckets": _buckets(vocabulary)})
         .withColumn("lacks", _lacks())
         .withColumn("refusal", refusal)
     )
@@ -150,7 +98,7 @@ def _present(names: Iterable[str]) -> str:
     return f"filter({_array(names)}, name -> array_contains(names, name))"
 
 
-def _resolved_fields() -> Column:
+def _fields(vocabulary: Vocabulary) -> Column:
     def resolve(field: str, candidates: tuple[str, ...]) -> str:
         return (
             f"struct('{field}' AS field_name, get({_present(candidates)}, 0) AS source_column,"
@@ -159,16 +107,16 @@ def _resolved_fields() -> Column:
 
     feeds = (
         f"WHEN '{feed}' THEN array({', '.join(resolve(*field) for field in fields.items())})"
-        for feed, fields in FEED_FIELDS.items()
+        for feed, fields in vocabulary.fields.items()
     )
     return F.expr(f"CASE feed {' '.join(feeds)} END")
 
 
-def _discovered_buckets() -> Column:
+def _buckets(vocabulary: Vocabulary) -> Column:
     buckets = []
     for bucket in OPERATING_BUCKETS:
-        preferred = F.expr(_present(PREFERRED_COST_COLUMNS[bucket]))
-        pattern = "|".join(COST_COLUMN_FRAGMENTS[bucket])
+        preferred = F.expr(_present(vocabulary.cost_columns[bucket.name]))
+        pattern = "|".join(COST_COLUMN_FRAGMENTS[bucket.name])
         matching = F.expr(f"filter(array_distinct(names), name -> name RLIKE '{pattern}')")
         has_preferred = F.array_size(preferred) > 0
         buckets.append(

@@ -14,7 +14,8 @@ from aeromargin.functions import formulas
 from aeromargin.functions.csv_text import header_line, split_cells, split_lines, unquote
 from aeromargin.functions.numbers import or_zero, parse_number
 from aeromargin.operators.conform import computed_once
-from aeromargin.operators.extracts.layouts import FEED_FIELDS, refused_files, with_layout
+from aeromargin.operators.extracts.layouts import refused_files, with_layout
+from aeromargin.operators.extracts.vocabulary import FEED_FIELDS, STANDARD_VOCABULARY, Vocabulary
 from aeromargin.operators.joins import join_summary
 from aeromargin.session import materialize
 
@@ -24,13 +25,18 @@ _BLOCK_LINES = 2000
 
 @dataclass(frozen=True)
 class Extracts:
-    """Delivered files: one row of ``layouts`` per file, and the screened ``lines`` of usable files."""
+    """Delivered files: a row of ``layouts`` for each, and the usable ones' screened ``lines``."""
 
     layouts: DataFrame
     lines: DataFrame
 
     @classmethod
-    def from_texts(cls, files: DataFrame, tasks: int | None = None) -> "Extracts":
+    def from_texts(
+        cls,
+        files: DataFrame,
+        tasks: int | None = None,
+        vocabulary: Vocabulary = STANDARD_VOCABULARY,
+    ) -> "Extracts":
         """From rows that each hold a whole file in ``csv_text``.
 
         Lines are screened where their file is read, without a shuffle. If the input is too small to
@@ -46,15 +52,17 @@ class Extracts:
         if tasks:
             blocks = blocks.repartition(tasks, "file_id", "first_no")
         lines = (
-            with_layout(blocks)
+            with_layout(blocks, vocabulary)
             .select("file_id", "first_no", "lines", *_reading_plan())
             .select("*", F.posexplode("lines").alias("position", "line_text"))
             .withColumn("line_no", F.expr("first_no + position"))
         )
-        return cls(with_layout(headed.drop("csv_text")), _screen(lines))
+        return cls(with_layout(headed.drop("csv_text"), vocabulary), _screen(lines))
 
     @classmethod
-    def from_splits(cls, files: DataFrame, lines: DataFrame) -> "Extracts":
+    def from_splits(
+        cls, files: DataFrame, lines: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY
+    ) -> "Extracts":
         """From files that were read in splits, as ``sources.csv_folder`` gives them.
 
         A line's number is its place in its split plus the lengths of the splits before it, so no
@@ -63,13 +71,11 @@ class Extracts:
         lines = materialize(lines)
         in_file = Window.partitionBy("file_id").orderBy("split")
         before = F.sum("length").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-        splits = materialize(
-            lines.groupBy("file_id", "split")
-            .agg(*formulas(length="count(*)", start="min(serial)", text="min_by(line_text, serial)"))
-            .withColumn("lines_before", or_zero(before))
-        )
+        extent = formulas(length="count(*)", start="min(serial)", text="min_by(line_text, serial)")
+        splits = lines.groupBy("file_id", "split").agg(*extent)
+        splits = materialize(splits.withColumn("lines_before", or_zero(before)))
         headers = splits.where("lines_before = 0").selectExpr("file_id", "text AS header")
-        layouts = materialize(with_layout(files.join(headers, "file_id", "left")))
+        layouts = materialize(with_layout(files.join(headers, "file_id", "left"), vocabulary))
         plans = splits.drop("text").join(layouts.select("file_id", *_reading_plan()), "file_id")
         numbered = join_summary(lines, plans, ["file_id", "split"]).withColumn(
             "line_no", F.expr("int(lines_before + serial - start + 1)")
@@ -95,7 +101,7 @@ class Extracts:
 
 
 def raw_cells(files: DataFrame) -> DataFrame:
-    """Every cell of every well-quoted line of ``csv_text``, as text, before any layout is applied."""
+    """Every cell of every well-quoted line of ``csv_text``, before any layout is applied."""
     text = F.regexp_replace("csv_text", r"\A\uFEFF", "")
     return (
         files.select("file_id", F.posexplode(split_lines(text)).alias("line", "line_text"))

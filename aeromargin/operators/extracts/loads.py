@@ -8,24 +8,26 @@ from aeromargin.functions.codes import all_filled, clean_carrier, short_market
 from aeromargin.functions.numbers import amount, number_formula, parse_number
 from aeromargin.functions.periods import month_key
 from aeromargin.operators import conform
-from aeromargin.operators.conform import TRAFFIC_MEASURES
-from aeromargin.operators.extracts.layouts import FEED_FIELDS
+from aeromargin.operators.conform import TRAFFIC_MEASURES, computed_once
+from aeromargin.operators.extracts.vocabulary import FEED_FIELDS
 from aeromargin.operators.financials import unit_for
 from aeromargin.operators.joins import join_summary
 from aeromargin.policy import OPERATING_EXPENSES
 from aeromargin.schemas import MARKET
 from aeromargin.session import materialize
 
-LINE = ["file_id", "line_no"]
+_LINE = ["file_id", "line_no"]
+_TRAFFIC_CODES = [*MARKET, "aircraft_type"]
 
 
 def traffic_lines(lines: DataFrame) -> DataFrame:
     """Accepted traffic lines. Codes stay text, and a measure that is no number is null."""
-    return _accepted(lines, "traffic").select(
+    typed = _accepted(lines, "traffic").select(
         *_line_columns("month"),
-        *_codes(*MARKET, "aircraft_type"),
+        *_codes(*_TRAFFIC_CODES),
         *(parse_number(name).alias(name) for name in TRAFFIC_MEASURES),
     )
+    return computed_once(typed, "carrier", *_TRAFFIC_CODES, *TRAFFIC_MEASURES)
 
 
 def fuel_lines(lines: DataFrame) -> DataFrame:
@@ -60,14 +62,14 @@ def cost_lines(lines: DataFrame) -> DataFrame:
 
 def filed_costs(lines: DataFrame) -> DataFrame:
     """Every well-formed cost line, with its bucket totals as filed and its ``largest_cell``."""
-    number = f"coalesce({number_formula('cell')}, 0)"
+    number = f"cell -> coalesce({number_formula('cell')}, 0)"
     totals = {
         expense: f"aggregate(amounts[{bucket_no}], 0D, (total, amount) -> total + amount)"
         for bucket_no, expense in enumerate(OPERATING_EXPENSES)
     }
     return materialize(
         lines.where("feed = 'costs' AND NOT reason <=> 'malformed'")
-        .selectExpr("*", f"transform(cost_texts, row -> transform(row, cell -> {number})) AS amounts")
+        .withColumn("amounts", F.expr(f"transform(cost_texts, row -> transform(row, {number}))"))
         .select("*", *_fields("costs"))
         .select(
             *_line_columns("quarter"),
@@ -85,7 +87,7 @@ def in_dollars(filed: DataFrame, units: DataFrame) -> DataFrame:
     """The accepted lines of :func:`filed_costs`, multiplied by their file's unit."""
     dollars = formulas(**{name: f"{name} * unit" for name in OPERATING_EXPENSES})
     return join_summary(filed.where("quarter IS NOT NULL"), units, ["file_id"]).select(
-        *LINE, "year", "quarter", "carrier", *dollars, "unit"
+        *_LINE, "year", "quarter", "carrier", *dollars, "unit"
     )
 
 
@@ -116,12 +118,12 @@ def _fields(feed: str) -> list[Column]:
 
 def _accepted(lines: DataFrame, feed: str) -> DataFrame:
     own = lines.where(F.col("feed") == feed).where("reason IS NULL")
-    return own.select(*LINE, "year", "period", *_fields(feed))
+    return own.select(*_LINE, "year", "period", *_fields(feed))
 
 
 def _line_columns(period: str) -> list[Column | str]:
     carrier = F.nullif(clean_carrier("carrier"), F.lit(""))
-    return [*LINE, "year", *formulas(**{period: "period", "carrier": carrier})]
+    return [*_LINE, "year", *formulas(**{period: "period", "carrier": carrier})]
 
 
 def _codes(*names: str) -> list[Column]:

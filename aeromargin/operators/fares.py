@@ -34,6 +34,11 @@ def with_ticket_keys(segments: DataFrame) -> DataFrame:
     return segments.withColumns({**year_and_quarter(), **short_market()})
 
 
+def months_of(market_quarters: DataFrame) -> DataFrame:
+    """The keys of the three fare rows of each market-quarter."""
+    return market_quarters.withColumn("month", F.explode(quarter_months())).select(MARKET_MONTH)
+
+
 def quarterly_traffic(segments: DataFrame) -> DataFrame:
     """One row per carrier, quarter and market, with its three months' traffic side by side."""
 

@@ -23,7 +23,7 @@ def unit_for(largest_cell: Column) -> Column:
 
 
 def detect_unit(raw_costs: DataFrame) -> DataFrame:
-    """One row: the ``largest_cell`` of the cost table, of any carrier or period, and its ``unit``."""
+    """One row: the ``largest_cell`` of any carrier or period, and the ``unit`` that it implies."""
     largest = F.max(F.greatest(*(amount(name) for name in COST_COLUMNS)))
     return raw_costs.agg(*formulas(largest_cell=largest, unit=unit_for(largest)))
 

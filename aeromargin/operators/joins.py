@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aeromargin.session import materialize, shuffle_partitions, size_setting
-
-# A hot key is cut into pieces of at most this part of an evenly filled shuffle partition.
-_PIECES_PER_PARTITION = 4
+from aeromargin.operators.skew import pieces_per_key
+from aeromargin.session import materialize, size_setting
 
 
 def join_summary(
@@ -39,21 +37,10 @@ def measured_bytes(frame: DataFrame) -> int:
 
 
 def _salted_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sizes = materialize(rows.groupBy(keys).agg(F.expr("count(*) AS _rows")))
-    piece_rows = (sizes.agg(F.sum("_rows")).first()[0] or 0) // pieces + 1
-    # Fewer than ``pieces`` keys can each hold more than one piece, which bounds this broadcast.
-    hot = F.broadcast(
-        sizes.where(F.col("_rows") > piece_rows).select(
-            *keys, F.ceil(F.col("_rows") / piece_rows).cast("int").alias("_salts")
-        )
-    )
+    pieces = pieces_per_key(rows, keys)
+    if pieces is None:
+        return rows.join(summary.hint("merge"), keys, how)
     # Salting by input partition also separates identical rows, and a retried task repeats it.
-    salted_rows = rows.join(hot, keys, "left").withColumn(
-        "_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    )
-    copies = summary.join(hot, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    joined = salted_rows.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ adds links, and it roughly halves a chain in each iteration instead of walking a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromargin.functions import formulas
 from aeromargin.schemas import CARRIER_MONTH
 from aeromargin.session import materialize
 
@@ -15,27 +16,12 @@ _AIRPORT = [*CARRIER_MONTH, "airport"]
 
 def components(segments: DataFrame) -> DataFrame:
     """Each airport of each carrier-month, with its component's smallest code and its size."""
-    links = segments.selectExpr(
-        *CARRIER_MONTH, "greatest(origin, dest) AS airport", "least(origin, dest) AS other"
-    )
-    # A window over one airport holds its distinct neighbours, so the airport list bounds it.
-    around = Window.partitionBy(_AIRPORT)
-    current = links.where("airport != other")
-    while True:
-        neighbours = materialize(
-            current.distinct()
-            .selectExpr(*CARRIER_MONTH, "stack(2, airport, other, other, airport) AS (airport, other)")
-            .withColumns(
-                {
-                    "smallest": F.least("airport", F.min("other").over(around)),
-                    "degree": F.count("*").over(around),
-                }
-            )
-        )
-        # Done once every component is a star: no airport has both a smaller neighbour and another.
-        if neighbours.where("smallest < airport AND degree > 1").isEmpty():
-            break
-        current = _small_star(_large_star(neighbours))
+    ends = formulas(airport="greatest(origin, dest)", other="least(origin, dest)")
+    links = materialize(segments.select(*CARRIER_MONTH, *ends).distinct())
+    neighbours = _neighbourhoods(links.where("airport != other"))
+    # Every component is a star once no airport has both a smaller neighbour and another one.
+    while not neighbours.where("smallest < airport AND degree > 1").isEmpty():
+        neighbours = _neighbourhoods(_small_star(_large_star(neighbours)).distinct())
 
     loops = links.where("airport = other").selectExpr(*_AIRPORT, "airport AS smallest")
     return (
@@ -50,6 +36,23 @@ def components(segments: DataFrame) -> DataFrame:
     )
 
 
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each link from both ends, with the airport's ``degree`` and the ``smallest`` code around it.
+
+    A window here holds one airport's distinct neighbours, so the list of airports bounds it.
+    """
+    around = Window.partitionBy(_AIRPORT)
+    both_ways = "stack(2, airport, other, other, airport) AS (airport, other)"
+    return materialize(
+        links.selectExpr(*CARRIER_MONTH, both_ways).withColumns(
+            {
+                "smallest": F.least("airport", F.min("other").over(around)),
+                "degree": F.count("*").over(around),
+            }
+        )
+    )
+
+
 def _large_star(neighbours: DataFrame) -> DataFrame:
     """Link each airport's larger neighbours to the smallest airport around it."""
     return neighbours.where("other > airport").selectExpr(
@@ -59,10 +62,7 @@ def _large_star(neighbours: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each airport and its smaller neighbours to the smallest of them."""
-    return (
-        links.distinct()
-        .withColumn("smallest", F.min("other").over(Window.partitionBy(_AIRPORT)))
-        .selectExpr(
-            *CARRIER_MONTH, "if(other = smallest, airport, other) AS airport", "smallest AS other"
-        )
+    smallest = F.min("other").over(Window.partitionBy(_AIRPORT))
+    return links.withColumn("smallest", smallest).selectExpr(
+        *CARRIER_MONTH, "if(other = smallest, airport, other) AS airport", "smallest AS other"
     )

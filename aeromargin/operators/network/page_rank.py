@@ -41,7 +41,7 @@ def hub_rank(segments: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
 
 def _flows(links: DataFrame) -> DataFrame:
-    """Every link and every pool link: the ``share`` that it carries, and where that is ``held_at``."""
+    """Every link, the pool's too: the ``share`` that it carries, and where that is ``held_at``."""
     airports = materialize(
         links.selectExpr(*CARRIER_YEAR, "stack(2, origin, pax, dest, 0L) AS (airport, pax)")
         .groupBy(*CARRIER_YEAR, "airport")

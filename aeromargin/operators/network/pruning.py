@@ -33,26 +33,29 @@ def prune_losing_markets(
     activities = WEIGHTED_ACTIVITIES[STATION.name]
     routes = economics.selectExpr("*", "revenue - fuel_cost - labor_cost - maint_cost AS surplus")
     remaining = materialize(market_months(routes, "surplus", *activities))
-    columns = remaining.columns
     expenses = materialize(financials.select(*CARRIER_MONTH, STATION.expense))
 
     totals = formulas(**{f"core_{name}": f"sum({name})" for name in (*activities, STATION.expense)})
     share = sum(
         ratio(name, f"core_{name}", 0.0) * policy.weight(STATION.name, name) for name in activities
     )
-    margin = F.col("surplus") - F.col(f"core_{STATION.expense}") * share
+    last_margin = (F.col("surplus") - F.col(f"core_{STATION.expense}") * share).alias("last_margin")
 
     dropped = []
     for pass_no in range(1, max_passes + 1):
         stacked = remaining.unionByName(expenses, allowMissingColumns=True)
         cores = stacked.groupBy(CARRIER_MONTH).agg(*totals)
         judged = materialize(
-            join_summary(remaining, cores, CARRIER_MONTH).select(*columns, margin.alias("last_margin"))
+            join_summary(remaining, cores, CARRIER_MONTH).select(*remaining.columns, last_margin)
         )
         losers, survivors = judged.where("last_margin < 0"), judged.where("NOT last_margin < 0")
         if losers.isEmpty():
             break
-        dropped.append(losers.selectExpr(*MARKET_MONTH, f"{pass_no} AS dropped_round", "last_margin"))
-        remaining = survivors.select(columns)
-    core = survivors.selectExpr(*MARKET_MONTH, "int(NULL) AS dropped_round", "last_margin")
-    return reduce(DataFrame.unionByName, dropped, core)
+        dropped.append(_outcome(losers, pass_no))
+        remaining = survivors.drop("last_margin")
+    return reduce(DataFrame.unionByName, dropped, _outcome(survivors, None))
+
+
+def _outcome(markets: DataFrame, dropped_in: int | None) -> DataFrame:
+    pass_no = F.lit(dropped_in).cast("int").alias("dropped_round")
+    return markets.select(*MARKET_MONTH, pass_no, "last_margin")

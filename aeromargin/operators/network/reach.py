@@ -44,14 +44,10 @@ def _relax(reached: DataFrame, links: DataFrame) -> DataFrame:
 
     All paths grow by one leg at a time, so an airport is first reached by its fewest legs.
     """
-    offers = (
-        reached.where("improved")
-        .join(links, _AIRPORT)
-        .select(
-            *CARRIER_YEAR,
-            *formulas(airport="dest", least_cost="least_cost + cost", fewest_legs="fewest_legs + 1"),
-        )
+    one_leg_on = formulas(
+        airport="dest", least_cost="least_cost + cost", fewest_legs="fewest_legs + 1"
     )
+    offers = reached.where("improved").join(links, _AIRPORT).select(*CARRIER_YEAR, *one_leg_on)
     known = reached.selectExpr(*offers.columns, "least_cost AS known_cost")
     return (
         known.unionByName(offers, allowMissingColumns=True)

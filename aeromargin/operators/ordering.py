@@ -1,7 +1,10 @@
-"""Places, running totals and exact quantiles within groups of any size.
+"""Places and running totals within groups of any size.
 
-A plain window sorts a whole group in one task. Here a large group is cut into consecutive slices
-of its order; each slice is windowed by itself and then shifted by the totals of those before it.
+A plain window sorts a whole group in one task. Here a hot group is cut into consecutive slices of
+its order; each slice is windowed by itself and then shifted by the totals of those before it.
+
+Each function adds, per measure, ``running_<name>`` (up to and including the row) and
+``total_<name>``. A measure of ``"1"`` numbers the rows. The group's columns must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,70 +13,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromargin.functions.numbers import or_zero
+from aeromargin.operators.skew import PIECES_PER_PARTITION, split_hot
 from aeromargin.session import materialize, shuffle_partitions
 
-# The largest group that one task may sort by itself.
-WHOLE_GROUP_ROWS = 100_000
-
-# Slices are hashed to tasks; having several per task evens out the load.
-_SLICES_PER_PARTITION = 4
+Order = Sequence[Column | str]
 
 
 def with_running_totals(
-    rows: DataFrame,
-    group: list[str],
-    order: Sequence[Column | str],
-    measures: Mapping[str, str],
-    whole_group_rows: int = WHOLE_GROUP_ROWS,
+    rows: DataFrame, group: list[str], order: Order, measures: Mapping[str, str]
 ) -> DataFrame:
-    """Add ``running_<name>`` (up to and including the row) and ``total_<name>`` per measure.
+    """Running totals by one window for the ordinary groups, and in slices for the hot ones."""
+    ordinary, hot = split_hot(materialize(rows), group)
+    totals = windowed_totals(ordinary, group, order, measures)
+    return totals if hot is None else totals.unionByName(sliced_totals(hot, group, order, measures))
 
-    ``order`` must leave no ties within a group, and the group's columns must not be null. A measure
-    of ``"1"`` numbers the rows.
-    """
-    rows = materialize(rows)
-    if rows.groupBy(group).count().where(F.col("count") > whole_group_rows).isEmpty():
-        return _accumulate(rows, group, order, measures)
 
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # Range bounds come from a sample, so the slices are pinned before they are used twice.
-    sliced = materialize(
-        rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    piece = [*group, "_slice"]
-    offsets = _slice_offsets(sliced, group, measures)
-    shifted = {}
-    for name in measures:
-        shifted[f"running_{name}"] = F.col(f"running_{name}") + or_zero(f"_before_{name}")
-        shifted[f"total_{name}"] = F.coalesce(f"_whole_{name}", f"total_{name}")
-    return (
-        _accumulate(sliced, piece, order, measures)
-        .join(F.broadcast(offsets), piece, "left")
-        .withColumns(shifted)
-        .select(*rows.columns, *shifted)
-    )
-
-
-def with_places(
-    rows: DataFrame, group: list[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
+def with_places(rows: DataFrame, group: list[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``, in the column ``name``."""
     numbered = with_running_totals(rows, group, order, {"rows": "1"})
     return numbered.withColumnRenamed("running_rows", name).drop("total_rows")
 
 
-def first_reaching(value: str, measure: str, percent: int) -> Column:
-    """Aggregate: the least ``value`` whose running ``measure`` is ``percent`` of the total."""
-    reached = f"running_{measure} * 100 >= total_{measure} * {percent}"
-    return F.expr(f"min({value}) FILTER (WHERE {reached})")
-
-
-def _accumulate(
-    rows: DataFrame,
-    group: list[str],
-    order: Sequence[Column | str],
-    measures: Mapping[str, str],
+def windowed_totals(
+    rows: DataFrame, group: list[str], order: Order, measures: Mapping[str, str]
 ) -> DataFrame:
+    """Running totals for groups that are known to fit a task."""
     ordered = Window.partitionBy(*group).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -84,6 +48,32 @@ def _accumulate(
     return rows.withColumns(totals)
 
 
+def sliced_totals(
+    rows: DataFrame, group: list[str], order: Order, measures: Mapping[str, str]
+) -> DataFrame:
+    """Running totals for groups of any size.
+
+    ``rows`` should be materialized: Spark reads them twice, and a sum that came out differently in
+    a retried task could move a row to another slice.
+    """
+    slices = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # Spark draws the slices' bounds anew for every query, so they are pinned before they are used.
+    sliced = materialize(
+        rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    piece = [*group, "_slice"]
+    shifted = {}
+    for name in measures:
+        shifted[f"running_{name}"] = F.col(f"running_{name}") + or_zero(f"_before_{name}")
+        shifted[f"total_{name}"] = F.coalesce(f"_whole_{name}", f"total_{name}")
+    return (
+        windowed_totals(sliced, piece, order, measures)
+        .join(F.broadcast(_slice_offsets(sliced, group, measures)), piece, "left")
+        .withColumns(shifted)
+        .select(*rows.columns, *shifted)
+    )
+
+
 def _slice_offsets(sliced: DataFrame, group: list[str], measures: Mapping[str, str]) -> DataFrame:
     """For each piece of a group that was cut: the totals before it, and those of the whole group.
 

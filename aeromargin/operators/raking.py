@@ -35,15 +35,11 @@ def rake_passengers(
     flown = _month_columns(segments, CARRIER_QUARTER, "flown").where(
         " AND ".join(f"flown_{slot} > 0" for slot in _SLOTS)
     )
-    targets = ticket_totals.where("passengers > 0").selectExpr(*MARKET_QUARTER, "passengers AS target")
-    cells = _month_columns(fares.where("pax > 0"), MARKET_QUARTER, "start").join(targets, MARKET_QUARTER)
-    markets = materialize(join_summary(cells, flown, CARRIER_QUARTER))
-
-    # Only the ratios between a quarter's factors matter, so flown passengers serve as month targets.
-    factors = {
-        f"factor_{slot}": f"coalesce(try_divide(max(flown_{slot}), sum(start_{slot} * scale)), 0)"
-        for slot in _SLOTS
-    }
+    targets = ticket_totals.selectExpr(*MARKET_QUARTER, "passengers AS target").where("target > 0")
+    cells = _month_columns(fares.where("pax > 0"), MARKET_QUARTER, "start")
+    markets = materialize(join_summary(cells.join(targets, MARKET_QUARTER), flown, CARRIER_QUARTER))
+
+    factors = {f"factor_{slot}": _month_factor(slot) for slot in _SLOTS}
     scaled = markets.withColumn("scale", F.lit(1.0))
     for _ in range(passes):
         months = scaled.groupBy(CARRIER_QUARTER).agg(*formulas(**factors))
@@ -65,6 +61,12 @@ def rake_passengers(
     )
 
 
+def _month_factor(slot: int) -> str:
+    """What brings a month's cells to its flown share of all targets; 0 for a month without any."""
+    wanted = f"sum(target * flown_{slot} / (flown_0 + flown_1 + flown_2))"
+    return f"coalesce(try_divide({wanted}, sum(start_{slot} * scale)), 0)"
+
+
 def _month_columns(monthly: DataFrame, quarter_key: list[str], prefix: str) -> DataFrame:
     """Sum ``pax`` into ``<prefix>_0`` to ``<prefix>_2``, one column per month of the quarter."""
     columns = {f"{prefix}_{slot}": f"sum(if(slot = {slot}, pax, 0))" for slot in _SLOTS}

@@ -1,4 +1,4 @@
-"""Markets through time. A window here spans one market's monthly rows, so the calendar bounds it."""
+"""Markets through time. A window here holds one market's months, so the calendar bounds it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def loss_streaks(economics: DataFrame, min_months: int) -> DataFrame:
 
 
 def _beside_prior_year(economics: DataFrame, measures: list[str]) -> DataFrame:
-    """Markets of comparable months, with ``prior_`` measures; null on a side that lacks the market."""
+    """Markets of comparable months, with ``prior_`` measures; null on a side that lacks one."""
     current = materialize(market_months(economics, *measures))
     prior = (
         current.withColumn("index", month_index() + 12)

@@ -91,7 +91,7 @@ class Dashboard:
 def dashboard_publish(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish the heatmap, rankings, sensitivities and stage curve together; return the manifest."""
+    """Publish heatmap, rankings, sensitivities and stage curve together; return the manifest."""
     economics = open_facts(spark, data_dir, warehouse_dir).economics
     dashboard = Dashboard(Warehouse(spark, warehouse_dir))
     return dashboard.publish(economics, feeds.AIRPORTS.read(spark, data_dir))

@@ -10,7 +10,7 @@ from aeromargin.operators.fares import with_fares
 from aeromargin.operators.joins import join_summary
 from aeromargin.plans.facts import BASE_FACTS, open_facts
 from aeromargin.session import side_by_side
-from aeromargin.sources.csv_tables import read_fact_csv, write_csv
+from aeromargin.sources.csv_tables import read_fact_csv
 from aeromargin.sources.warehouse import Warehouse
 
 
@@ -51,5 +51,4 @@ def _export_base_facts(
 
 
 def _export(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    write_csv(rows, warehouse.csv_path(name))
-    return read_fact_csv(rows.sparkSession, warehouse.csv_path(name), name)
+    return read_fact_csv(rows.sparkSession, warehouse.export_csv(name, rows), name)

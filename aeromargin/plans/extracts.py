@@ -3,6 +3,7 @@
 ``data_dir`` holds either the table ``extract_files`` or the files themselves, in the subfolders
 ``traffic``, ``fuel``, ``costs`` and ``tickets``. A bad file or line never stops the others: a load
 lists the files that it refused, with what they lack, in the table ``refused_<feed>_files``.
+``aliases`` teaches a job further column names, such as ``fuel.carrier=UNIQUE_CARRIER``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,43 +23,51 @@ from aeromargin.schemas import CARRIER_MONTH, ROUTE_ECONOMICS_COLUMNS
 from aeromargin.session import side_by_side
 from aeromargin.sources.warehouse import Warehouse
 
+Aliases = tuple[str, ...]
+
 
 def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's raw and normalised column names, to see how layouts drift."""
     return layouts.header_columns(open_extracts(spark, data_dir).layouts)
 
 
-def extract_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_field_aliases(
+    spark: SparkSession, data_dir: str, *, aliases: Aliases = ()
+) -> DataFrame:
     """The column that supplies each field of each delivered file, and whether all were found."""
-    return layouts.field_sources(open_extracts(spark, data_dir).layouts).drop("feed")
+    return layouts.field_sources(open_extracts(spark, data_dir, aliases).layouts).drop("feed")
 
 
-def cost_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_column_discovery(
+    spark: SparkSession, data_dir: str, *, aliases: Aliases = ()
+) -> DataFrame:
     """The columns of each cost file that count as labor, maintenance and station costs."""
-    return layouts.cost_columns(open_extracts(spark, data_dir).layouts)
+    return layouts.cost_columns(open_extracts(spark, data_dir, aliases).layouts)
 
 
 def extract_quarantine(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """Store every unusable file and line with its reason, in the table ``extract_quarantine``."""
-    refused = open_extracts(spark, data_dir).quarantine()
+    refused = open_extracts(spark, data_dir, aliases).quarantine()
     return Warehouse(spark, warehouse_dir).save("extract_quarantine", refused)
 
 
 def csv_traffic_union(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """The lines of all traffic files as one typed table, with columns matched by name."""
-    extracts = _open_feed(spark, data_dir, Warehouse(spark, warehouse_dir), "traffic")
+    extracts = open_extracts(spark, data_dir, aliases).of_feed("traffic")
+    _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_traffic_files")
     return loads.traffic_lines(extracts.lines)
 
 
 def csv_fuel_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """Fuel dollars and gallons per carrier and month from the fuel files, with their number."""
-    extracts = _open_feed(spark, data_dir, Warehouse(spark, warehouse_dir), "fuel")
+    extracts = open_extracts(spark, data_dir, aliases).of_feed("fuel")
+    _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_fuel_files")
     return (
         DeliveredFiles(spark, extracts.lines)
         .fuel()
@@ -68,14 +77,15 @@ def csv_fuel_load(
 
 
 def csv_cost_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """Monthly labor, maintenance and station dollars per carrier from the cost files.
 
     The table ``cost_files`` records the columns and the unit that were chosen for each file.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts = _open_feed(spark, data_dir, warehouse, "costs")
+    extracts = open_extracts(spark, data_dir, aliases).of_feed("costs")
+    _report_refused_files(extracts, warehouse, "refused_costs_files")
     filed = loads.filed_costs(extracts.lines)
     units = loads.file_units(filed)
     usable = extracts.layouts.where("refusal IS NULL").select("file_id", "file_name", "buckets")
@@ -84,10 +94,11 @@ def csv_cost_load(
 
 
 def csv_ticket_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """Tickets, passengers and revenue per carrier, quarter and market from the ticket files."""
-    extracts = _open_feed(spark, data_dir, Warehouse(spark, warehouse_dir), "tickets")
+    extracts = open_extracts(spark, data_dir, aliases).of_feed("tickets")
+    _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_tickets_files")
     return quarterly_tickets(DeliveredFiles(spark, extracts.lines).tickets())
 
 
@@ -99,10 +110,11 @@ def csv_month_close(
     carrier: str = DEFAULT_CARRIER,
     month: str = DEFAULT_MONTH,
     policy: AllocationPolicy = STANDARD_POLICY,
+    aliases: Aliases = (),
 ) -> DataFrame:
     """Close a month straight from CSV files: quarantine, the three facts, then route economics."""
     warehouse = Warehouse(spark, warehouse_dir, carrier)
-    extracts = open_extracts(spark, data_dir).materialized()
+    extracts = open_extracts(spark, data_dir, aliases).materialized()
     facts = StoredFacts(DeliveredFiles(spark, extracts.lines, carrier), warehouse)
 
     def report_refusals() -> None:
@@ -114,11 +126,5 @@ def csv_month_close(
     return facts.store_month(month, policy).select(ROUTE_ECONOMICS_COLUMNS)
 
 
-def _open_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse, feed: str) -> Extracts:
-    extracts = open_extracts(spark, data_dir).of_feed(feed)
-    _report_refused_files(extracts, warehouse, f"refused_{feed}_files")
-    return extracts
-
-
 def _report_refused_files(extracts: Extracts, warehouse: Warehouse, table: str) -> None:
     log_findings(warehouse.save(table, layouts.refused_files(extracts.layouts)), "refused files")

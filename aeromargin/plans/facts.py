@@ -45,7 +45,11 @@ class Facts:
     @cached_property
     def segments(self) -> DataFrame:
         """The segment facts."""
-        return materialize(build_segments(self.inputs.traffic()))
+        return materialize(self.scan_segments())
+
+    def scan_segments(self) -> DataFrame:
+        """The segment facts for a job that reads them only once, and so needs no checkpoint."""
+        return build_segments(self.inputs.traffic())
 
     @cached_property
     def filings(self) -> DataFrame:
@@ -111,6 +115,9 @@ class StoredFacts(Facts):
         table = self.warehouse.economics
         return table.read() if table.is_complete() else self.store_all_months()
 
+    def scan_segments(self) -> DataFrame:
+        return self.segments
+
     def rebuild(self, *names: str) -> None:
         """Build the named base facts from the inputs, and overwrite their stored tables."""
         if not self.warehouse.segments.is_complete():
@@ -136,7 +143,7 @@ class StoredFacts(Facts):
         policy: AllocationPolicy = STANDARD_POLICY,
         financials: DataFrame | None = None,
     ) -> DataFrame:
-        """Allocate some months, reading only their files. ``financials`` replaces the stored ones."""
+        """Allocate some months from only their files. ``financials`` replaces the stored ones."""
         self.ensure(*BASE_FACTS)
         facts = (self.segments, self.financials if financials is None else financials, self.fares)
         return allocate(*(fact.where(F.col("month").isin(months)) for fact in facts), policy)
@@ -171,7 +178,8 @@ class StoredFacts(Facts):
         segments, financials = self.segments, self.financials
 
         def store() -> DataFrame:
-            return _store(self.warehouse.economics, allocate(segments, financials, self.fares, policy))
+            economics = allocate(segments, financials, self.fares, policy)
+            return _store(self.warehouse.economics, economics)
 
         def report_left_out() -> None:
             flown = segments.groupBy(CARRIER_MONTH).agg(F.expr("count(*) AS segments"))

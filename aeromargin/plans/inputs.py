@@ -1,6 +1,7 @@
 """Where a run's kept rows come from: the four raw tables, or delivered CSV files."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,6 +13,7 @@ from aeromargin.functions.periods import split_month
 from aeromargin.operators import conform
 from aeromargin.operators.extracts import loads
 from aeromargin.operators.extracts.lines import Extracts
+from aeromargin.operators.extracts.vocabulary import STANDARD_VOCABULARY
 from aeromargin.operators.financials import detect_unit
 from aeromargin.session import size_setting
 from aeromargin.sources import feeds
@@ -127,15 +129,16 @@ class DeliveredFiles:
         return loads.kept_tickets(loads.ticket_lines(self.lines), self.carrier)
 
 
-def open_extracts(spark: SparkSession, data_dir: str) -> Extracts:
-    """The delivered files in ``data_dir``: its ``extract_files`` table, or else ``<feed>/*.csv``."""
+def open_extracts(spark: SparkSession, data_dir: str, aliases: Iterable[str] = ()) -> Extracts:
+    """The delivered files in ``data_dir``: its ``extract_files`` table, or ``<feed>/*.csv``."""
+    vocabulary = STANDARD_VOCABULARY.with_aliases(aliases)
     table = Folder(spark, feeds.EXTRACT_FILES.path(data_dir))
     if not table.exists():
-        return Extracts.from_splits(*read_csv_folder(spark, data_dir))
+        return Extracts.from_splits(*read_csv_folder(spark, data_dir), vocabulary)
     cores = spark.sparkContext.defaultParallelism
     fills_cluster = table.size() >= cores * size_setting(spark, "spark.sql.files.maxPartitionBytes")
     files = feeds.EXTRACT_FILES.read(spark, data_dir)
-    return Extracts.from_texts(files, tasks=None if fills_cluster else cores)
+    return Extracts.from_texts(files, None if fills_cluster else cores, vocabulary)
 
 
 def received_before(instant: str) -> Column:

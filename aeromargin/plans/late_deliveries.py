@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin import schemas
+from aeromargin.functions import formulas
 from aeromargin.functions.numbers import sums
-from aeromargin.functions.periods import quarter_months
 from aeromargin.operators.conform import TRAFFIC_MEASURES
 from aeromargin.operators.fares import (
     TICKET_TOTALS,
     build_fares,
+    months_of,
     quarterly_tickets,
     with_ticket_keys,
 )
 from aeromargin.operators.segments import TRAFFIC_TOTALS, flown_segments, traffic_totals
 from aeromargin.plans.inputs import Inputs, RawTables, received_before
-from aeromargin.schemas import BOOLEAN, MARKET_MONTH, MARKET_QUARTER, SEGMENT_KEY, STRING, declare
+from aeromargin.schemas import BOOLEAN, MARKET_QUARTER, SEGMENT_KEY, STRING, declare
 from aeromargin.session import materialize, side_by_side
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table, within_months_of
@@ -73,15 +74,19 @@ class DeliveredFacts:
         history = _record(self._traffic, delivery, traffic_totals(traffic))
         own = F.col("delivery") == delivery
         touched = history.where(own).select(SEGMENT_KEY)
-        parts = within_months_of(history, touched).join(touched, SEGMENT_KEY, "left_semi")
-        stored_before = _segments_of(parts.where(~own)).selectExpr(*SEGMENT_KEY, "true AS known")
-        segments = _segments_of(parts).join(stored_before, SEGMENT_KEY, "left")
-        marks = {"delivery": F.lit(delivery), "inserted": F.col("known").isNull()}
-        self.segments.merge(segments.withColumns(marks), touched)
+        if self.segments.is_complete():
+            history = within_months_of(history, touched).join(touched, SEGMENT_KEY, "left_semi")
+        seats_before = F.sum(F.when(~own, F.col("seats")))
+        miles_before = F.sum(F.when(~own, F.col("distance")))
+        was_stored = (seats_before * miles_before > 0).eqNullSafe(True)
+        totals = history.groupBy(SEGMENT_KEY).agg(
+            *sums(*TRAFFIC_TOTALS), *formulas(delivery=F.lit(delivery), inserted=~was_stored)
+        )
+        self.segments.merge(flown_segments(totals), touched)
         self._applied.mark(marker)
 
     def refresh_fares(self, delivery: str, inputs: Inputs) -> None:
-        """Merge a delivery's traffic, and rebuild every market-quarter that it or its tickets touch.
+        """Merge a delivery's traffic, and rebuild the market-quarters that it or its tickets touch.
 
         All three months are rebuilt, because late traffic in one moves the shares of the others.
         """
@@ -96,20 +101,16 @@ class DeliveredFacts:
         )
         own = F.col("delivery") == delivery
         late_traffic = with_ticket_keys(self._traffic.read().where(own))
-        touched = materialize(
-            tickets.where(own)
-            .select(MARKET_QUARTER)
-            .unionByName(late_traffic.select(MARKET_QUARTER))
-            .distinct()
-        )
-        scope = touched.withColumn("month", F.explode(quarter_months())).select(MARKET_MONTH)
-        ticket_totals = (
-            tickets.join(touched, MARKET_QUARTER, "left_semi")
-            .groupBy(MARKET_QUARTER)
-            .agg(*sums(*TICKET_TOTALS))
-        )
-        fares = build_fares(ticket_totals, within_months_of(self.segments.read(), scope))
-        self.fares.merge(fares.withColumn("delivery", F.lit(delivery)), scope)
+        late_tickets = tickets.where(own)
+        touched = late_tickets.select(MARKET_QUARTER).union(late_traffic.select(MARKET_QUARTER))
+        segments = self.segments.read()
+        if self.fares.is_complete():
+            touched = materialize(touched.distinct())
+            tickets = tickets.join(touched, MARKET_QUARTER, "left_semi")
+            in_reach = with_ticket_keys(within_months_of(segments, months_of(touched)))
+            segments = in_reach.join(touched, MARKET_QUARTER, "left_semi")
+        fares = build_fares(tickets.groupBy(MARKET_QUARTER).agg(*sums(*TICKET_TOTALS)), segments)
+        self.fares.merge(fares.withColumn("delivery", F.lit(delivery)), months_of(touched))
         self._applied.mark(marker)
 
 
@@ -122,7 +123,7 @@ def segments_late_upsert(
 ) -> DataFrame:
     """Store the segments known at an instant, then merge in all traffic that arrived later.
 
-    ``change_type`` tells whether the later rows inserted a segment, updated it or left it unchanged.
+    ``change_type`` tells whether the later rows inserted a segment, updated it or left it alone.
     """
     facts = DeliveredFacts(Warehouse(spark, warehouse_dir).folder / "late_segments")
     for delivery, inputs in _deliveries(spark, data_dir, loaded_until).items():
@@ -158,10 +159,6 @@ def _deliveries(spark: SparkSession, data_dir: str, instant: str) -> dict[str, R
     }
 
 
-def _segments_of(parts: DataFrame) -> DataFrame:
-    return flown_segments(parts.groupBy(SEGMENT_KEY).agg(*sums(*TRAFFIC_TOTALS)))
-
-
 def _record(history: Table, delivery: str, totals: DataFrame) -> DataFrame:
     """Store one delivery's sums, and return those of all deliveries."""
     history.replace_partitions(totals.withColumn("delivery", F.lit(delivery)))

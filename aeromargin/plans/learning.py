@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin.models import burn_rates, clusters, fare_model, forecast, lines, loss_risk, weights
-from aeromargin.operators.conform import priced_tickets
 from aeromargin.plans.facts import open_facts
 from aeromargin.plans.inputs import RawTables
 from aeromargin.session import materialize
@@ -21,7 +20,7 @@ DEFAULT_AS_OF = "2023-09"
 def allocation_weight_fit(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Learn each carrier's allocation weights, and store them as settings in ``learned_weights``."""
+    """Learn each carrier's allocation weights, and store them as ``learned_weights``."""
     # The fit works on shares of cost, which are the same in any unit.
     inputs = RawTables(spark, data_dir, cost_unit=1.0)
     fitted = materialize(weights.fit_weights(inputs.traffic(), inputs.costs()))
@@ -47,7 +46,7 @@ def stage_curve_fit(
 
 
 def block_time_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Block hours for flights filed without any, which would otherwise escape most of their costs."""
+    """Block hours for flights filed without any, which would otherwise escape most costs."""
     return lines.impute_block_hours(RawTables(spark, data_dir).traffic())
 
 
@@ -65,13 +64,15 @@ def market_fare_model(
     error on them is logged. The model is stored as ``fare_model``; without ``refit``, it is reused.
     """
     facts = open_facts(spark, data_dir, warehouse_dir)
-    markets = fare_model.market_quarters(facts.segments, priced_tickets(facts.inputs.tickets()))
-    markets = materialize(markets.withColumn("held_out", F.least("origin", "dest") < hold_out_before))
+    markets = fare_model.market_quarters(facts.scan_segments(), facts.inputs.tickets())
+    held_out = F.least("origin", "dest") < hold_out_before
+    markets = materialize(markets.withColumn("held_out", held_out))
     stored = Warehouse(spark, warehouse_dir).table("fare_model", fare_model.MODEL)
     if refit:
         stored.overwrite(fare_model.fit(markets.where("NOT held_out")))
     predictions = fare_model.predict(markets, stored.read())
-    log.info("Median held-out fare error: %s", fare_model.median_error(predictions.where("held_out")))
+    error = fare_model.median_error(predictions.where("held_out"))
+    log.info("Median relative error of the held-out fares: %s", error)
     return predictions
 
 
@@ -86,7 +87,8 @@ def passenger_forecast(
     segments = open_facts(spark, data_dir, warehouse_dir).segments
     ahead = forecast.forecast_passengers(segments, as_of)
     scored = materialize(forecast.with_actuals(ahead, segments.where(F.col("month") > as_of)))
-    log.info("Forecast error over that of repeating the last month: %s", forecast.relative_error(scored))
+    error = forecast.relative_error(scored)
+    log.info("Forecast error over that of repeating the last month: %s", error)
     return scored
 
 
@@ -122,7 +124,7 @@ def route_clusters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, groups: int = 6
 ) -> DataFrame:
     """Sort markets into peer groups for like-for-like comparison, and store ``cluster_centres``."""
-    profiles = clusters.market_profiles(open_facts(spark, data_dir, warehouse_dir).segments)
+    profiles = clusters.market_profiles(open_facts(spark, data_dir, warehouse_dir).scan_segments())
     assigned = clusters.assign_clusters(profiles, groups)
     Warehouse(spark, warehouse_dir).save("cluster_centres", clusters.cluster_centres(assigned))
     return assigned

@@ -15,14 +15,14 @@ def market_seasonality(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each market's monthly traffic, load factor, stage length and share of its quarter."""
-    return markets.seasonality(open_facts(spark, data_dir, warehouse_dir).segments)
+    return markets.seasonality(open_facts(spark, data_dir, warehouse_dir).scan_segments())
 
 
 def market_competition(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Who leads each market in each month and how concentrated it is, as context for its yield."""
-    return markets.competition(open_facts(spark, data_dir, warehouse_dir).segments)
+    return markets.competition(open_facts(spark, data_dir, warehouse_dir).scan_segments())
 
 
 def unflown_markets(
@@ -50,15 +50,14 @@ def leg_revenue_proration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact, passenger-weighted spread of fares in every market and quarter."""
-    return fare_spread.fare_percentiles(priced_tickets(RawTables(spark, data_dir).tickets()))
+    return fare_spread.fare_percentiles(RawTables(spark, data_dir).tickets())
 
 
 def fare_outliers(
     spark: SparkSession, data_dir: str, *, factor: float = 4.0, min_tickets: int = 10
 ) -> DataFrame:
     """The tickets priced far from their market's median, which skew yield estimates."""
-    priced = priced_tickets(RawTables(spark, data_dir).tickets())
-    return fare_spread.fare_outliers(priced, factor, min_tickets)
+    return fare_spread.fare_outliers(RawTables(spark, data_dir).tickets(), factor, min_tickets)
 
 
 def approx_fare_quantiles(
@@ -89,7 +88,7 @@ def ticket_sample_estimate(
     fraction: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a repeatable sample of whole itineraries, and estimate yearly ticket revenue from it."""
+    """Store a repeatable sample of whole itineraries, and estimate yearly revenue from it."""
     tickets = RawTables(spark, data_dir).tickets()
     chosen = estimates.sample_itineraries(tickets, fraction, seed)
     sample = Warehouse(spark, warehouse_dir).save("ticket_sample", chosen)

@@ -9,7 +9,6 @@ from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_MONTH
 from aeromargin.plans.facts import StoredFacts, stored_facts
 from aeromargin.schemas import CARRIER_MONTH, ROUTE_ECONOMICS_COLUMNS
 from aeromargin.session import materialize, side_by_side
-from aeromargin.sources.csv_tables import write_report_csv
 
 
 def memo_tables(
@@ -60,7 +59,7 @@ def _write_rankings(facts: StoredFacts, economics: DataFrame, places: int) -> Da
     ranked = materialize(ranked)
     for report in (TOP, BOTTOM):
         routes = ranked.where(F.col("report") == report).drop("report")
-        write_report_csv(routes, facts.warehouse.csv_path(f"{report}_routes"), "place")
+        facts.warehouse.export_report(f"{report}_routes", routes, order_by="place")
     return ranked
 
 
@@ -71,5 +70,5 @@ def _write_curve(facts: StoredFacts, economics: DataFrame, carrier: str, month:
         F.lit(carrier.strip().upper()).alias("carrier"), F.lit(month).alias("month")
     )
     curve = materialize(stage_curve(staged, subject).drop(*CARRIER_MONTH))
-    write_report_csv(curve, facts.warehouse.csv_path("stage_length_curve"), "bin_no")
+    facts.warehouse.export_report("stage_length_curve", curve, order_by="bin_no")
     return curve

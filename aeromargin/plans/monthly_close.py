@@ -55,7 +55,9 @@ def fact_financials(
     cost_unit: float | None = None,
 ) -> DataFrame:
     """Store a carrier's fuel and operating costs for the months in its stored segments."""
-    facts = stored_facts(spark, data_dir, warehouse_dir, carrier, strict=strict, cost_unit=cost_unit)
+    facts = stored_facts(
+        spark, data_dir, warehouse_dir, carrier, strict=strict, cost_unit=cost_unit
+    )
     facts.rebuild("financials")
     return facts.financials.drop("carrier")
 

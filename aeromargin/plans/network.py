@@ -10,14 +10,15 @@ def network_components(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The separate sub-networks of each carrier's month, which expose routes that are cut off."""
-    return components.components(open_facts(spark, data_dir, warehouse_dir).segments)
+    return components.components(open_facts(spark, data_dir, warehouse_dir).scan_segments())
 
 
 def hub_rank(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, iterations: int = 20
 ) -> DataFrame:
-    """Each airport's importance in a carrier's yearly network, by how passengers flow through it."""
-    return page_rank.hub_rank(open_facts(spark, data_dir, warehouse_dir).segments, iterations)
+    """Each airport's importance in a carrier's yearly network, by the flow of passengers."""
+    segments = open_facts(spark, data_dir, warehouse_dir).scan_segments()
+    return page_rank.hub_rank(segments, iterations)
 
 
 def hub_reach_costs(

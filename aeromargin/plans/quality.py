@@ -44,7 +44,7 @@ def traffic_row_quarantine(
 ) -> DataFrame:
     """Set aside each raw traffic row that breaks a rule, with all of its reasons.
 
-    Every row goes, whole, to exactly one of the tables ``traffic_quarantine`` and ``clean_traffic``.
+    Every row goes, whole, to just one of the tables ``traffic_quarantine`` and ``clean_traffic``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     rows = feeds.TRAFFIC.read(spark, data_dir).withColumn("reasons", quality.traffic_faults())
@@ -64,7 +64,7 @@ def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport pairs filed with conflicting distances, which distort seat and passenger miles."""
+    """The airport pairs filed with conflicting distances, which distort their miles."""
     return quality.distance_conflicts(RawTables(spark, data_dir).traffic())
 
 

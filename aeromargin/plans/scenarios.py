@@ -19,7 +19,6 @@ from aeromargin.plans.facts import BASE_FACTS, StoredFacts, open_facts, stored_f
 from aeromargin.policy import COSTS, AllocationPolicy
 from aeromargin.session import literal_rows, materialize, side_by_side
 from aeromargin.sources import feeds
-from aeromargin.sources.csv_tables import write_report_csv
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +74,7 @@ def fuel_scenario(
         log.info("The %s run: %s", run, network_summary(economics).first())
         best = materialize(ranked_routes(economics, places, (TOP,)))
         report = best.select("place", *schemas.ROUTE, *scenarios.DELTA_DECIMALS)
-        write_report_csv(report, facts.warehouse.csv_path(f"top_routes_{run}"), "place")
+        facts.warehouse.export_report(f"top_routes_{run}", report, order_by="place")
         return best
 
     runs = side_by_side(

@@ -6,6 +6,8 @@ SELECT
     month_pax AS pax,
     if(flown_pax > 0, month_pax / flown_pax, 0) AS coverage,
     CASE
-        WHEN coverage <= 0.25 + 1e-9 THEN 'low' WHEN coverage <= 0.6 + 1e-9 THEN 'medium' ELSE 'high'
+        WHEN coverage <= 0.25 + 1e-9 THEN 'low'
+        WHEN coverage <= 0.6 + 1e-9 THEN 'medium'
+        ELSE 'high'
     END AS confidence
 FROM ticket_months

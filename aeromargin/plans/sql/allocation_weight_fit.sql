@@ -19,8 +19,10 @@ shares AS (
         one / sum(one) OVER units AS a, two / sum(two) OVER units AS b
     FROM (
         SELECT
-            *, unnest(['labor', 'maintenance', 'station_other']) AS cost_bucket, unnest(costs) AS cost,
-            unnest([minutes, minutes, departures]) AS one, unnest([departures, departures, pax]) AS two
+            *, unnest(['labor', 'maintenance', 'station_other']) AS cost_bucket,
+            unnest(costs) AS cost,
+            unnest([minutes, minutes, departures]) AS one,
+            unnest([departures, departures, pax]) AS two
         FROM activity JOIN spending USING (carrier, entity_id, year, quarter)
     )
     WHERE cost > 0 AND one > 0 AND two > 0

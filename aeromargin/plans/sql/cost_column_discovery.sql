@@ -2,7 +2,8 @@
 WITH rules(feed, cost_bucket, preferred, fragments) AS (
     VALUES
         ('costs', 'labor',
-            'PILOT_FLY_OPS|OTH_FLT_FLY_OPS|BENEFITS_FLY_OPS|PILOTFLYOPS|OTHFLTFLYOPS|BENEFITSFLYOPS',
+            'PILOT_FLY_OPS|OTH_FLT_FLY_OPS|BENEFITS_FLY_OPS'
+                || '|PILOTFLYOPS|OTHFLTFLYOPS|BENEFITSFLYOPS',
             'PILOT|OTHFLT|OTH_FLT|OTHERFLT|OTHER_FLT|BENEFIT|PERSONNEL|WAGE|PAYROLL|SALAR'),
         ('costs', 'maintenance',
             'TOT_DIR_MAINT|TOTDIRMAINT',

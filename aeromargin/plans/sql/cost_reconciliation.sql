@@ -1,7 +1,8 @@
 -- Allocated against reported cost for every flown month and bucket.
 WITH allocations AS (
     SELECT
-        carrier, month, [sum(fuel_cost), sum(labor_cost), sum(maint_cost), sum(station_cost)] AS costs
+        carrier, month,
+        [sum(fuel_cost), sum(labor_cost), sum(maint_cost), sum(station_cost)] AS costs
     FROM all_carrier_economics
     GROUP BY carrier, month
 )

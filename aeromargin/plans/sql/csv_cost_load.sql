@@ -2,8 +2,8 @@
 WITH amounts AS (
     SELECT
         carrier, year, period, reason, cost_bucket,
-        coalesce(number, 0) * if(max(coalesce(number, 0)) OVER (PARTITION BY file_id) < 1e9, 1000, 1)
-            AS dollars
+        if(max(coalesce(number, 0)) OVER (PARTITION BY file_id) < 1e9, 1000, 1) AS unit,
+        coalesce(number, 0) * unit AS dollars
     FROM line_verdicts
     JOIN file_cells USING (file_id, line_no)
     JOIN cost_column_discovery USING (file_id, column_no)

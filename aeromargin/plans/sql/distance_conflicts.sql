@@ -5,7 +5,8 @@ WITH filed AS (
     WHERE distance IS NOT NULL
 ),
 usual AS (
-    SELECT airport_a, airport_b, first(distance ORDER BY filings DESC, distance DESC) AS usual_distance
+    SELECT
+        airport_a, airport_b, first(distance ORDER BY filings DESC, distance DESC) AS usual_distance
     FROM (SELECT *, count(*) AS filings FROM filed GROUP BY ALL)
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH calendar AS (
         SELECT carrier, unnest(generate_series(first_day, last_day, INTERVAL 1 MONTH)) AS day
         FROM (
             SELECT
-                carrier, min(month || '-01')::DATE AS first_day, max(month || '-01')::DATE AS last_day
+                carrier,
+                min(month || '-01')::DATE AS first_day, max(month || '-01')::DATE AS last_day
             FROM all_carrier_segments
             GROUP BY carrier
         )

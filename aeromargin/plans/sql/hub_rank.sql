@@ -21,7 +21,8 @@ scores AS (
     SELECT
         step + 1, carrier, year, airport, dead_end, size,
         0.15 / size + 0.85 * (
-            coalesce(inflow, 0) + sum(if(dead_end, score, 0)) OVER (PARTITION BY carrier, year) / size
+            coalesce(inflow, 0)
+            + sum(if(dead_end, score, 0)) OVER (PARTITION BY carrier, year) / size
         )
     FROM scores
     LEFT JOIN (

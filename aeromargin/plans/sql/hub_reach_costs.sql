@@ -12,7 +12,8 @@ hubs AS (
     FROM (SELECT carrier, year, airport, sum(pax) AS pax FROM links GROUP BY ALL)
     GROUP BY ALL
 ),
-reached(carrier, year, airport, hub, least_cost, fewest_legs) USING KEY (carrier, year, airport) AS (
+reached(carrier, year, airport, hub, least_cost, fewest_legs)
+USING KEY (carrier, year, airport) AS (
     SELECT carrier, year, hub, hub, 0::DOUBLE, 0 FROM hubs
     UNION ALL
     SELECT

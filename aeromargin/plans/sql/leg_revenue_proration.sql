@@ -27,8 +27,8 @@ legs AS (
 parts AS (
     SELECT
         *,
-        if(count(arc) OVER trip = legs AND sum(arc) OVER trip > 0, arc / sum(arc) OVER trip, 1 / legs)
-            AS part
+        count(arc) OVER trip = legs AND sum(arc) OVER trip > 0 AS measurable,
+        if(measurable, arc / sum(arc) OVER trip, 1 / legs) AS part
     FROM legs
     WINDOW trip AS (PARTITION BY ticket_no)
 )

@@ -1,7 +1,7 @@
 -- Each market-month's leader and concentration.
 WITH shares AS (
     SELECT *, pax / sum(pax) OVER (PARTITION BY month, origin, dest) AS share
-    FROM (SELECT carrier, month, origin, dest, sum(pax) AS pax FROM all_carrier_segments GROUP BY ALL)
+    FROM market_traffic
     WHERE pax > 0
 )
 SELECT

@@ -1,6 +1,7 @@
 -- Each airport's smallest reachable code, found by passing labels along links until none changes.
 WITH RECURSIVE links AS (
-    SELECT DISTINCT carrier, month, unnest([origin, dest]) AS airport, unnest([dest, origin]) AS other
+    SELECT DISTINCT
+        carrier, month, unnest([origin, dest]) AS airport, unnest([dest, origin]) AS other
     FROM all_carrier_segments
 ),
 labels(carrier, month, airport, component) USING KEY (carrier, month, airport) AS (

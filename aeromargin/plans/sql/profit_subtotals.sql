@@ -3,7 +3,8 @@ WITH periods AS (
     SELECT
         *, unnest(['month', 'quarter', 'year', 'all']) AS grain,
         unnest([
-            month, left(month, 4) || '-Q' || ((right(month, 2)::INT + 2) // 3), left(month, 4), 'all'
+            month, left(month, 4) || '-Q' || ((right(month, 2)::INT + 2) // 3),
+            left(month, 4), 'all'
         ]) AS period
     FROM (SELECT *, unnest([carrier, 'all']) AS heading FROM all_carrier_economics)
 )

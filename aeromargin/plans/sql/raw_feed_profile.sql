@@ -1,7 +1,9 @@
 -- Every cell of every raw measure, classified.
 WITH measures(table_name, names) AS (
     VALUES
-        ('t100_traffic', ['departures_performed', 'ramp_to_ramp', 'seats', 'passengers', 'distance']),
+        ('t100_traffic', [
+            'departures_performed', 'ramp_to_ramp', 'seats', 'passengers', 'distance'
+        ]),
         ('db1b_tickets', ['passengers', 'market_fare']),
         ('p12a_fuel', ['sdomt_gallons', 'sdomt_cost']),
         ('p52_costs', [

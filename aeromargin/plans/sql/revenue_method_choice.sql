@@ -9,7 +9,8 @@ WITH ticket_yields AS (
 quarters AS (
     SELECT
         carrier, left(month, 4)::INT AS year, (right(month, 2)::INT + 2) // 3 AS quarter,
-        sum(rpms) AS rpms, sum(revenue) AS by_yield, sum(coalesce(pax * avg_fare, revenue)) AS by_fare
+        sum(rpms) AS rpms, sum(revenue) AS by_yield,
+        sum(coalesce(pax * avg_fare, revenue)) AS by_fare
     FROM priced_segments
     GROUP BY ALL
 ),

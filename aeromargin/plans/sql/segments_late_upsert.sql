@@ -8,7 +8,6 @@ WITH history AS (
 )
 SELECT
     s.*,
-    CASE WHEN was_stored IS NOT TRUE THEN 'inserted' WHEN touched THEN 'updated' ELSE 'unchanged' END
-        AS change_type
+    if(was_stored IS NOT TRUE, 'inserted', if(touched, 'updated', 'unchanged')) AS change_type
 FROM all_carrier_segments s
 JOIN history USING (carrier, month, origin, dest, fleet_type)

@@ -1,4 +1,4 @@
--- Each ticketed quarter's three months, with the traffic flown and the month's share of the tickets.
+-- Each ticketed quarter's three months, with their traffic and their share of the tickets.
 SELECT
     t.carrier, t.month, t.origin, t.dest, t.year, t.quarter, t.tickets,
     flown.pax AS flown_pax, flown.rpms AS flown_rpms,

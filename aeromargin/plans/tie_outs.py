@@ -24,7 +24,9 @@ def cost_reconciliation(
     With ``gate``, any failing month fails the run.
     """
     facts = open_facts(spark, data_dir, warehouse_dir)
-    checks = reconciliation.reconcile(facts.economics, facts.financials, facts.segments, allowed_drift)
+    checks = reconciliation.reconcile(
+        facts.economics, facts.financials, facts.segments, allowed_drift
+    )
     if gate:
         checks = materialize(checks)
         require_passed(checks, "Cost reconciliation", ["carrier", "month"])

@@ -34,7 +34,7 @@ def segment_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applied_yields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yield at which each segment is priced, and whether it was filled in for lack of a fare."""
+    """The yield at which each segment is priced, and whether it stands in for a missing fare."""
     routes = open_facts(spark, data_dir).routes.selectExpr("*", "yield_est IS NULL AS filled_in")
     return allocation.with_revenue(routes).select(*SEGMENT_KEY, "yield_est", "filled_in")
 
@@ -47,7 +47,7 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's hourly burn rate, and the fuel that it is modelled to burn."""
-    return open_facts(spark, data_dir).segments.select(
+    return open_facts(spark, data_dir).scan_segments().select(
         *SEGMENT_KEY,
         allocation.burn_rate(STANDARD_POLICY).alias("burn_rate"),
         allocation.modelled_burn(STANDARD_POLICY).alias("burn"),

@@ -42,7 +42,8 @@ def capacity_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flown_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flown month's number of segments, and the year and quarter whose tickets it draws on."""
-    months = open_facts(spark, data_dir).segments.groupBy("month").agg(F.expr("count(*) AS segments"))
+    flown = open_facts(spark, data_dir).scan_segments()
+    months = flown.groupBy("month").agg(F.expr("count(*) AS segments"))
     return months.withColumns({**year_and_quarter(), "month_no": month_number()})
 
 
@@ -86,12 +87,12 @@ def filings_flown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers, passenger miles and seat miles per market and month, all fleets together."""
-    return market_months(open_facts(spark, data_dir).segments, "pax", "rpms", "asms")
+    return market_months(open_facts(spark, data_dir).scan_segments(), "pax", "rpms", "asms")
 
 
 def seasonal_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flown month's passengers as a share of its market's quarter."""
-    return fares.flown_markets(open_facts(spark, data_dir).segments).select(
+    return fares.flown_markets(open_facts(spark, data_dir).scan_segments()).select(
         *MARKET_MONTH, "flown_pax", "quarter_pax", fares.quarter_share().alias("share")
     )
 
@@ -130,7 +131,7 @@ def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per carrier, month and confidence: how many markets there are, and their range of coverage."""
+    """Per carrier, month and confidence: the number of markets, and their range of coverage."""
     return (
         _ticket_months(spark, data_dir)
         .groupBy(*CARRIER_MONTH, "confidence")

@@ -22,7 +22,7 @@ def delivered_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each way in which a feed's columns are spelled, its normalised name, and how often it occurs."""
+    """Each spelling of a feed's column names, its normalised form, and how often it occurs."""
     columns = layouts.header_columns(open_extracts(spark, data_dir).layouts)
     return columns.groupBy("feed", "raw_name", "clean_name").agg(F.expr("count(*) AS occurrences"))
 
@@ -34,7 +34,7 @@ def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cost files put each column into each bucket, to check the guesses made by pattern."""
+    """How many cost files put each column into each bucket, to check the guesses by pattern."""
     chosen = layouts.cost_columns(open_extracts(spark, data_dir).layouts)
     return chosen.groupBy("cost_bucket", "clean_name", "found_by").agg(F.expr("count(*) AS files"))
 
@@ -85,6 +85,7 @@ def filed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticketed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport code on the tickets, with the three characters under which it is counted."""
-    ends = feeds.TICKETS.read(spark, data_dir).selectExpr("explode(array(origin, dest)) AS filed_as")
+    tickets = feeds.TICKETS.read(spark, data_dir)
+    ends = tickets.selectExpr("explode(array(origin, dest)) AS filed_as")
     codes = ends.groupBy("filed_as").agg(F.expr("count(*) AS mentions"))
     return codes.withColumn("airport", airport_code("filed_as"))

@@ -33,7 +33,7 @@ def worst_routes(
 
 def market_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market-month's stage length: the miles flown per passenger."""
-    return stage_length.market_stage_lengths(open_facts(spark, data_dir).segments)
+    return stage_length.market_stage_lengths(open_facts(spark, data_dir).scan_segments())
 
 
 def market_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +77,11 @@ def scenario_changes(
 
 def carrier_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment rules, checked for every carrier by itself."""
-    return quality.check_rules(open_facts(spark, data_dir).segments, by=["carrier"])
+    return quality.check_rules(open_facts(spark, data_dir).scan_segments(), by=["carrier"])
 
 
 def reconciliation_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per carrier and bucket: how many months fail to reconcile, and the dollars left unallocated."""
+    """Per carrier and bucket: the months that fail to reconcile, and both sides' dollars."""
     return (
         tie_outs.cost_reconciliation(spark, data_dir)
         .groupBy("carrier", "cost_bucket")

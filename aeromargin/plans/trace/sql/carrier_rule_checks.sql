@@ -1,6 +1,7 @@
 -- The two segment rules per carrier.
 SELECT
-    carrier, rule_name, count(*) AS checked_rows, count(*) FILTER (holds IS NOT TRUE) AS failed_rows,
+    carrier, rule_name, count(*) AS checked_rows,
+    count(*) FILTER (holds IS NOT TRUE) AS failed_rows,
     failed_rows = 0 AS passed
 FROM (
     SELECT

@@ -94,5 +94,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as ``10MB`` or ``-1``, in bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    size = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

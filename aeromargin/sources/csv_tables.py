@@ -21,16 +21,11 @@ _DIALECT = {
 _FACTS = {"segments": SEGMENTS, "financials": FINANCIALS, "fares": FARES, "economics": ECONOMICS}
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files with a header. Nulls are empty fields."""
     rows.write.mode(mode).options(**_DIALECT).csv(path)
 
 
-def write_report_csv(rows: DataFrame, path: str, order_by: str) -> None:
-    """Write a report of a few rows as a single file, sorted by a column that is then left out."""
-    write_csv(rows.repartition(1).sortWithinPartitions(order_by).drop(order_by), path)
-
-
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -53,9 +53,11 @@ class Folder:
         return (self / name).exists()
 
     @contextmanager
-    def temporary_child(self) -> Iterator["Folder"]:
+    def temporary_child(self, name: str | None = None) -> Iterator["Folder"]:
         """A newly made subfolder. It is removed if the block succeeds, and kept if it fails."""
-        child = self / uuid.uuid4().hex
+        child = self / (name or uuid.uuid4().hex)
+        if child.exists():
+            raise FileExistsError(child.path)
         file_system, path = child._resolve()
         file_system.mkdirs(path)
         yield child

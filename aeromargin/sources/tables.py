@@ -5,14 +5,19 @@ A table has one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aeromargin.session import shuffle_partitions
 from aeromargin.sources.folders import Folder
 
 _COMPLETE = "_COMPLETE"
-_APPLIED = "_APPLIED"
+_SWAPPING = "_SWAPPING"
+_RECOVERED = "_RECOVERED"
+
+# With fewer, several months hash to the same task while others stay idle.
+_MIN_WRITE_PIECES = 64
 
 
 def within_months_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -31,15 +36,22 @@ def _distinct_values(rows: DataFrame, partition_column: str) -> set[str]:
 class Table:
     """A folder of Parquet files with a declared schema.
 
-    In a partitioned table, the first column that is not a partition column is a key and never null.
+    In a partitioned table, the first column that is not a partition column is never null. Rows are
+    regrouped by partition before a write; turn ``regroup`` off if each write fills just one.
     """
 
     def __init__(
-        self, parent: Folder, name: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        parent: Folder,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        regroup: bool = True,
     ):
         self.name = name
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.regroup = regroup
         self.folder = parent / name
         self._staging = parent / "staging" / name
 
@@ -66,6 +78,10 @@ class Table:
         self._finish_interrupted_merges()
         self._write(rows, "dynamic")
 
+    def upsert(self, rows: DataFrame, key: list[str]) -> None:
+        """Insert ``rows``, each in the place of the stored row with the same ``key``, if any."""
+        self.merge(rows, rows.select(key))
+
     def merge(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that match a row of ``scope``.
 
@@ -85,16 +101,16 @@ class Table:
         with self._staging.temporary_child() as staged:
             merged = kept.unionByName(rows.select(self.schema.names))
             merged.write.mode("append").parquet(staged.path)
-            staged.mark(_COMPLETE)
-            self._write(self._with_tombstones(self._scan(staged), touched), "dynamic")
+            with staged.temporary_child(_SWAPPING):
+                self._write(self._with_tombstones(self._scan(staged), touched), "dynamic")
 
     def _finish_interrupted_merges(self) -> None:
         """Apply a staged merge whose writer stopped while it was swapping partitions."""
         for name in self._staging.names():
             staged = self._staging / name
-            if staged.has(_COMPLETE) and not staged.has(_APPLIED):
+            if staged.has(_SWAPPING) and not staged.has(_RECOVERED):
                 self._write(self._scan(staged), "dynamic")
-                staged.mark(_APPLIED)
+                staged.mark(_RECOVERED)
 
     def _with_tombstones(self, rows: DataFrame, touched: set[str]) -> DataFrame:
         """Give each emptied partition one row of nulls, which :meth:`read` skips.
@@ -114,13 +130,11 @@ class Table:
         return folder.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)
 
     def _write(self, rows: DataFrame, partition_mode: str) -> None:
-        writer = self._writer(rows.select(self.schema.names))
-        writer.option("partitionOverwriteMode", partition_mode).parquet(self.folder.path)
+        rows = rows.select(self.schema.names)
+        if self.partition_by and self.regroup:
+            # Rebalancing gives a small partition one file and splits a large one among many tasks.
+            pieces = max(shuffle_partitions(rows.sparkSession), _MIN_WRITE_PIECES)
+            rows = rows.hint("rebalance", pieces, *self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
+        writer.parquet(self.folder.path, partitionBy=self.partition_by or None)
         self.folder.mark(_COMPLETE)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.partition_by:
-            return rows.write.mode("overwrite")
-        # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        return balanced.write.mode("overwrite").partitionBy(self.partition_by)

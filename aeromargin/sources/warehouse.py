@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from aeromargin import schemas
 from aeromargin.session import scratch_dir
+from aeromargin.sources.csv_tables import write_csv
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
 
@@ -37,6 +38,12 @@ class Warehouse:
         """Store ``rows`` as the unpartitioned table ``name``, and return them as stored."""
         return self.table(name, rows.schema).overwrite(rows)
 
-    def csv_path(self, name: str) -> str:
-        """Where the CSV export ``name`` goes."""
-        return (self.folder / "csv" / name).path
+    def export_csv(self, name: str, rows: DataFrame) -> str:
+        """Write ``rows`` as ``csv/<name>``, in place of the last such export; return the path."""
+        path = (self.folder / "csv" / name).path
+        write_csv(rows, path, mode="overwrite")
+        return path
+
+    def export_report(self, name: str, rows: DataFrame, order_by: str) -> None:
+        """Export a report of a few rows as one file, sorted by a column that is then left out."""
+        self.export_csv(name, rows.repartition(1).sortWithinPartitions(order_by).drop(order_by))

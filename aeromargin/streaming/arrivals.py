@@ -3,17 +3,16 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aeromargin.session import checkpoint_root, side_by_side
 from aeromargin.sources.feeds import Feed
 from aeromargin.sources.folders import Folder
 
-# A backlog is taken in at least this many batches, so that a stop loses only a part of the work.
+# A backlog is taken in about this many batches, so that a stop loses only a part of the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
@@ -21,7 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store, only for a metric, would add a read to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Takes one stream per feed, and returns the writer that consumes them.
@@ -29,25 +29,23 @@ Consumer = Callable[..., DataStreamWriter]
 
 
 def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: Consumer) -> None:
-    """Pass ``consumer`` the rows of ``feeds`` that it has not seen yet, then stop.
+    """Pass ``consumer`` the rows of ``feeds`` that it has not seen yet, in batches, then stop.
 
-    A feed that is a folder is watched in place, and each call picks up the files added since the
-    last. A feed that is one archived file has no arrivals to watch, so it is replayed: its rows are
-    delivered in the order in which they were received, and the stream resumes after each delivery.
+    The checkpoint in ``progress`` records every finished batch. The next call resumes from there,
+    whether this one ran to its end or was stopped, and picks up the files that were added since.
     """
     spark = progress.spark
-    archived = [feed for feed in feeds if Folder(spark, feed.path(data_dir)).is_file()]
-    landing = progress / "replayed"
 
     def stream_of(feed: Feed) -> DataFrame:
-        if feed in archived:
-            return watch(spark, feed, (landing / "*" / feed.name).path, MAX_FILES_PER_BATCH)
-        backlog = len(feed.read(spark, data_dir).inputFiles())
-        files_per_batch = min(math.ceil(backlog / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-        return watch(spark, feed, feed.path(data_dir), files_per_batch)
+        rows, source = feed.read(spark, data_dir), Folder(spark, feed.path(data_dir))
+        if source.is_file():
+            source = progress / "pieces" / feed.name
+            rows = _cut_into_files(rows, source)
+        files_per_batch = math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES)
+        return watch(spark, feed, source.path, min(files_per_batch, MAX_FILES_PER_BATCH))
 
-    for _ in _replay(data_dir, archived, landing) if archived else [None]:
-        run_available(spark, consumer(*map(stream_of, feeds)), progress / "checkpoint")
+    streams = side_by_side(spark, *(partial(stream_of, feed) for feed in feeds))
+    run_available(spark, consumer(*streams), progress / "checkpoint")
 
 
 def watch(spark: SparkSession, feed: Feed, path: str, files_per_batch: int) -> DataFrame:
@@ -85,26 +83,13 @@ def for_each_change(totals: DataFrame, apply: Callable[[DataFrame], None]) -> Da
     return totals.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def _replay(data_dir: str, feeds: Sequence[Feed], landing: Folder) -> Iterator[None]:
-    """Land the feeds in equal spans of arrival time, pausing after each. Nothing lands twice."""
-    spark = landing.spark
-    tables = {feed.name: feed.read(spark, data_dir) for feed in feeds}
-    received = F.unix_micros("received_at")
-    arrivals = reduce(DataFrame.union, (rows.select("received_at") for rows in tables.values()))
-    first, last = (instant or 0 for instant in arrivals.agg(F.min(received), F.max(received)).first())
-    span = (last - first) // BACKLOG_BATCHES + 1
-
-    def land(name: str, delivery_no: int) -> None:
-        start = first + delivery_no * span
-        rows = tables[name].where(received.between(start, start + span - 1))
-        rows.write.mode("overwrite").parquet((landing / str(delivery_no) / name).path)
-
-    for delivery_no in range(BACKLOG_BATCHES):
-        delivery = landing / str(delivery_no)
-        if not delivery.has("_LANDED"):
-            side_by_side(spark, *(partial(land, name, delivery_no) for name in tables))
-            delivery.mark("_LANDED")
-        yield
+def _cut_into_files(rows: DataFrame, pieces: Folder) -> DataFrame:
+    """Copy a feed that is one large file into several, once. A batch cannot take part of a file."""
+    if not pieces.has("_COMPLETE"):
+        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(pieces.path)
+        pieces.mark("_COMPLETE")
+    return pieces.spark.read.schema(rows.schema).parquet(pieces.path)
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from aeromargin.operators.allocation import allocate_to
 from aeromargin.operators.financials import THOUSANDS, combine_filings
 from aeromargin.operators.joins import join_summary
 from aeromargin.operators.segments import flown_segments, traffic_totals
-from aeromargin.schemas import CARRIER_MONTH, CARRIER_QUARTER, MARKET_MONTH, SEGMENT_KEY, declare
+from aeromargin.schemas import CARRIER_MONTH, CARRIER_QUARTER, SEGMENT_KEY, declare
 from aeromargin.sources.tables import Table, within_months_of
 from aeromargin.streaming.arrivals import for_each_change
 
@@ -37,8 +37,7 @@ def keep_fares(tickets: DataFrame, *, traffic: DataFrame, table: Table) -> DataS
 
     def apply(totals: DataFrame) -> None:
         months = fares.with_fare_metrics(fares.spread_by_traffic(totals, traffic))
-        scope = totals.withColumn("month", F.explode(quarter_months())).select(MARKET_MONTH)
-        table.merge(months.withColumnRenamed("tickets", "quarter_tickets"), scope)
+        table.merge(months.withColumnRenamed("tickets", "quarter_tickets"), fares.months_of(totals))
 
     return for_each_change(fares.quarterly_tickets(conform.kept_tickets(tickets)), apply)
 
@@ -51,7 +50,7 @@ def keep_financials(
     The cost unit is given, since no stream can know its largest cell in advance.
     """
     filings = combine_filings(conform.kept_fuel(fuel), conform.kept_costs(costs, cost_unit))
-    return for_each_change(filings, lambda rows: table.merge(rows, rows.select(CARRIER_MONTH)))
+    return for_each_change(filings, lambda months: table.upsert(months, CARRIER_MONTH))
 
 
 def keep_economics(

@@ -55,7 +55,7 @@ def load_extracts(files: DataFrame, *, folder: Folder) -> DataStreamWriter:
 
         def append(name: str, rows: DataFrame) -> DataFrame:
             numbered = rows.withColumn("batch_no", F.lit(batch_no).cast(BIGINT))
-            table = Table(folder, name, numbered.schema, ["batch_no"])
+            table = Table(folder, name, numbered.schema, ["batch_no"], regroup=False)
             table.replace_partitions(numbered)
             return table.read().where(F.col("batch_no") == batch_no)
 
@@ -68,7 +68,9 @@ def load_extracts(files: DataFrame, *, folder: Folder) -> DataStreamWriter:
             return stored.where("line_no > 0").selectExpr("file_id", "false AS loaded")
 
         lines = side_by_side(spark, set_aside, *(partial(load, feed) for feed in TYPED_LINES))
-        tallies = formulas(loaded_lines="count_if(loaded)", quarantined_lines="count_if(NOT loaded)")
+        tallies = formulas(
+            loaded_lines="count_if(loaded)", quarantined_lines="count_if(NOT loaded)"
+        )
         counts = reduce(DataFrame.unionByName, lines).groupBy("file_id").agg(*tallies)
         entries = extracts.layouts.selectExpr(
             "file_id", "feed", "coalesce(refusal, 'loaded') AS status"

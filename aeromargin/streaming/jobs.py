@@ -35,11 +35,12 @@ def stream_segments(
 
 
 def stream_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep market yields and their confidence current as tickets arrive, against traffic at rest."""
+    """Keep market yields and confidence current as tickets arrive, against traffic at rest."""
     home = _home(spark, warehouse_dir, "fares")
     table = Table(home, "fares", facts.LIVE_FARES, ["month"])
     traffic = materialize(quarterly_traffic(build_segments(RawTables(spark, data_dir).traffic())))
-    catch_up(data_dir, [feeds.TICKETS], home, partial(facts.keep_fares, traffic=traffic, table=table))
+    consumer = partial(facts.keep_fares, traffic=traffic, table=table)
+    catch_up(data_dir, [feeds.TICKETS], home, consumer)
     return table.read()
 
 

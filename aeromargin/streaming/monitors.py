@@ -49,7 +49,9 @@ def daily_arrivals(traffic: DataFrame) -> DataFrame:
             late=F.datediff(day, month_end) > LATE_AFTER_DAYS,
         )
     )
-    counts = formulas(row_count="count(*)", failed_rows="count_if(failed)", late_rows="count_if(late)")
+    counts = formulas(
+        row_count="count(*)", failed_rows="count_if(failed)", late_rows="count_if(late)"
+    )
     return (
         rows.groupBy("arrival_day", "carrier")
         .agg(*counts)
@@ -61,7 +63,9 @@ def daily_arrivals(traffic: DataFrame) -> DataFrame:
     )
 
 
-def readiness(traffic: DataFrame, fuel: DataFrame, costs: DataFrame, tickets: DataFrame) -> DataFrame:
+def readiness(
+    traffic: DataFrame, fuel: DataFrame, costs: DataFrame, tickets: DataFrame
+) -> DataFrame:
     """Per carrier and month: when each feed first had a kept row, and when all four had."""
     own_month, whole_quarter = F.array("month"), quarter_months()
     feeds = (
@@ -86,10 +90,9 @@ def readiness(traffic: DataFrame, fuel: DataFrame, costs: DataFrame, tickets: Da
 def keep_arrivals(traffic: DataFrame, *, table: Table) -> DataStreamWriter:
     """Upsert the changed rows of :func:`daily_arrivals` after each batch."""
     key = ["arrival_year", "arrival_day", "carrier"]
-    return for_each_change(daily_arrivals(traffic), lambda rows: table.merge(rows, rows.select(key)))
+    return for_each_change(daily_arrivals(traffic), lambda days: table.upsert(days, key))
 
 
 def keep_readiness(*feeds: DataFrame, table: Table) -> DataStreamWriter:
     """Upsert the changed rows of :func:`readiness` after each batch."""
-    months = readiness(*feeds)
-    return for_each_change(months, lambda rows: table.merge(rows, rows.select(CARRIER_MONTH)))
+    return for_each_change(readiness(*feeds), lambda months: table.upsert(months, CARRIER_MONTH))

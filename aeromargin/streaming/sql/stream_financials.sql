@@ -8,7 +8,8 @@ WITH costs AS (
     GROUP BY ALL
 )
 SELECT
-    carrier, month, coalesce(f.fuel_expense, 0) AS fuel_expense, coalesce(labor, 0) AS labor_expense,
+    carrier, month,
+    coalesce(f.fuel_expense, 0) AS fuel_expense, coalesce(labor, 0) AS labor_expense,
     coalesce(maint, 0) AS maint_expense, coalesce(station, 0) AS station_other,
     coalesce(fuel_gallons, 0) AS fuel_gallons,
     f.fuel_expense IS NOT NULL AS has_fuel, labor IS NOT NULL AS has_costs

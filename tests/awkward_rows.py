@@ -14,7 +14,7 @@ JUNK_NUMBERS = [None, "", " ", "n/a", "NaN", "Infinity", "1e999", "12d", "0x1p3"
 ODD_NUMBERS = [" 4 ", "+3.", ".5e1", "-2", "1E+1", "0"]
 
 _TRAFFIC = [
-    traffic(carrier="　wn ", passengers=700.5),
+    traffic(carrier="\u3000wn\u00a0", passengers=700.5),
     traffic(seats=300.0, passengers=90.5, distance=700.0),
     traffic(aircraft_type="B737-8", ramp_to_ramp=INF, passengers=None),
     traffic(aircraft_type="071", departures_performed=-3.5, passengers=1200.0),
@@ -32,7 +32,7 @@ _TRAFFIC = [
     traffic(carrier="ONCE", year=2021, month=3),
     traffic(carrier="ONCE", year=2021, month=3, seats=-1000.0, received_at=LATE),
     traffic(carrier="NOPAX", passengers=0.0, ramp_to_ramp=None),
-    traffic(carrier="NOPAX", dest="CCC", passengers=0.0, departures_performed=4.0, ramp_to_ramp=0.0),
+    traffic(carrier="NOPAX", dest="CCC", passengers=0.0, departures_performed=4, ramp_to_ramp=0),
     traffic(carrier="UNFILED"),
     traffic(carrier="UNFILED", month=10),
     *(traffic(carrier=carrier) for carrier in (None, "", " \t")),
@@ -46,10 +46,8 @@ _TICKETS = [
     *(ticket(passengers=text) for text in JUNK_NUMBERS + ODD_NUMBERS),
     *(ticket(market_fare=text) for text in JUNK_NUMBERS + ODD_NUMBERS),
     *(ticket(market_distance=miles) for miles in (NAN, NAN, None, 0.0, -0.0)),
-    *(
-        ticket(airport_group=path)
-        for path in ("", "AAA", "AAA::BBB", "AAA:CCC:BBB", "AAA:???:BBB", "AAA:AAA:AAA", "AAA:NOC:BBB")
-    ),
+    *(ticket(airport_group=path) for path in ("", "AAA", "AAA:AAA:AAA")),
+    *(ticket(airport_group=f"AAA:{stop}:BBB") for stop in ("", "CCC", "???", "NOC")),
     ticket(received_at=LATE),
     ticket(origin="AAAZ", market_fare="90000"),
     ticket(origin='a,"', dest=" é𝔸x"),
@@ -80,9 +78,10 @@ _COSTS = [
 ]
 
 _TRAFFIC_HEADER = (
-    "dest,Origin, Carrier ,YEAR,MONTH,AIRCRAFT_TYPE,SEATS,PASSENGERS,DISTANCE,"
+    "dest,Origin,\u00a0Carrier ,YEAR,MONTH,AIRCRAFT_TYPE,SEATS,PASSENGERS,DISTANCE,"
     "RAMP_TO_RAMP,DEPARTURES_PERFORMED,,DEST"
 )
+_TICKET_HEADER = "year,quarter,origin,dest,carrier,pax"
 _TRAFFIC_LINES = [
     _TRAFFIC_HEADER,
     '007,1E3, wn ,2023.0,7.00,071,100,80,300,90,2,"x, ""y""",ZZZ',
@@ -96,12 +95,12 @@ _TRAFFIC_LINES = [
     "AAA,BBB,WN,2023,7,071,100,80,300,90,2,,,",
     'AAA,B"B,WN,2023,7,071,100,80,300,90,2,,',
     '"AAA" ,BBB,WN,2023,7,071,100,80,300,90,2,,',
-    "AAA,B\rB,WN,2023,7,071,100,80,300,90,2, ,",
+    "AAA,B\rB,WN,2023,7,071,100,80,300,90,2,\u2028,",
     " ",
 ]
 
 _EXTRACTS = [
-    extract(-1, "traffic", "﻿" + "\r\n".join(_TRAFFIC_LINES)),
+    extract(-1, "traffic", "\ufeff" + "\r\n".join(_TRAFFIC_LINES)),
     extract(-2, "traffic", _TRAFFIC_HEADER, received_at=LATE),
     extract(-3, "traffic", "\n" + _TRAFFIC_HEADER),
     extract(-4, "traffic", 'YEAR,"MONTH\n2023,7'),
@@ -118,9 +117,9 @@ _EXTRACTS = [
         "2023,3,WN,30,60,999,9\n,,,2e9,0,0,0\n2023,5,WN,1,1,1,1",
     ),
     extract(-12, "costs", "year,quarter,carrier,wages,maint,station\n2023,3,WN,3,6,9\n,,,2e9,0"),
-    extract(-13, "tickets", "year,quarter,origin,dest,carrier,pax,fare,mktfare\n2023,3,1E3X,007,WN,2,9,"),
-    extract(-14, "tickets", "year,quarter,origin,dest,carrier,pax,fare\n2023,3,1E3,007,WN,2,90"),
-    extract(-15, "tickets", "year,quarter,origin,dest,carrier,pax\n2023,3,1E3,,WN,2\n2023,3,A,B,WN,2"),
+    extract(-13, "tickets", f"{_TICKET_HEADER},fare,mktfare\n2023,3,1E3X,007,WN,2,9,"),
+    extract(-14, "tickets", f"{_TICKET_HEADER},fare\n2023,3,1E3,007,WN,2,90"),
+    extract(-15, "tickets", f"{_TICKET_HEADER}\n2023,3,1E3,,WN,2\n2023,3,A,B,WN,2"),
 ]
 
 _AIRPORTS = [

@@ -12,7 +12,7 @@ from aeromargin.operators.allocation import allocate
 from aeromargin.operators.rankings import ranked_routes
 from aeromargin.operators.stage_length import stage_curve, with_stage
 from aeromargin.plans.facts import open_facts
-from aeromargin.policy import COSTS, STANDARD_POLICY, AllocationPolicy
+from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import CARRIER_MONTH
 from tests.builders import (
     economics_of,
@@ -88,7 +88,7 @@ def test_repeated_financials_fail_the_run(spark):
 
 @pytest.mark.parametrize(
     ("rates", "short_share"),
-    [({}, 11 / 41), ({"B737-800": 3, "other": 1}, 11 / 101), ({"b737-800": 3, "other": 1}, 11 / 41)],
+    [({}, 11 / 41), ({"B737-800": 3, "071": 1}, 11 / 101), ({"b737-800": 3, "071": 1}, 11 / 41)],
 )
 def test_an_unlisted_fleet_burns_at_the_lowest_rate(spark, rates, short_share):
     economics = allocated(spark, SHORT, LONG, policy=AllocationPolicy(burn_rates=rates))
@@ -156,14 +156,16 @@ def test_a_shifted_load_factor_stays_between_empty_and_full(spark):
 
 def test_scenario_rows_pair_by_fleet_and_round_half_to_even(spark):
     baseline = economics_of(spark, route(), route(fleet_type="071"))
-    shocked = economics_of(spark, route(total_cost=802.5), route(fleet_type="071", total_cost=803.5))
+    dearer = [route(total_cost=802.5), route(fleet_type="071", total_cost=803.5)]
+    shocked = economics_of(spark, *dearer)
     deltas = scenarios.scenario_deltas(baseline, shocked)
     assert values(deltas, "fleet_type", "delta_margin") == [("071", -4), ("B737-700", -2)]
 
 
 def test_rankings_break_ties_by_route_and_put_missing_margins_last(spark):
     margins = {"b": 1.0, "B": 1.0, "A": None, "C": 2.0}
-    economics = economics_of(spark, *(route(dest=d, margin=margin) for d, margin in margins.items()))
+    routes = [route(dest=dest, margin=margin) for dest, margin in margins.items()]
+    economics = economics_of(spark, *routes)
     ranked = values(ranked_routes(economics, 3), "report", "place", "dest")
     assert [dest for _, _, dest in ranked] == ["B", "b", "C", "C", "B", "b"]
 

@@ -41,7 +41,8 @@ def test_a_month_is_closed_under_a_yaml_policy(spark, tmp_path):
     data_dir = write_tables(tmp_path / "raw", traffic=flights, fuel=[fuel()], costs=[cost()])
     policy, result = tmp_path / "policy.yaml", str(tmp_path / "result")
     policy.write_text(POLICY)
-    assert cli.main(["route_economics", data_dir, "--policy", str(policy), "--csv-out", result]) == 0
+    options = ["--policy", str(policy), "--csv-out", result]
+    assert cli.main(["route_economics", data_dir, *options]) == 0
     written = values(spark.read.csv(result, header=True), "fleet_type", "total_cost")
     assert written == [("071", "8000.0"), ("B737-700", "14000.0")]
 

@@ -124,7 +124,8 @@ def test_reports_run_from_a_stored_warehouse(spark, data_dir, warehouse_dir, tmp
     assert "1 flown carrier-months left out" in job_log.text and "2023-11" in job_log.text
 
     no_raw_data = str(tmp_path / "no-raw-data")
-    for job in (reports.fleet_economics, scenarios.load_factor_shock, tie_outs.fare_coverage_report):
+    jobs = (reports.fleet_economics, scenarios.load_factor_shock, tie_outs.fare_coverage_report)
+    for job in jobs:
         assert_as_specified(job(spark, no_raw_data, warehouse_dir), data_dir, job.__name__)
     with pytest.raises(DataQualityError, match="WN 2023-11, ZZ 2023-07"):
         tie_outs.cost_reconciliation(spark, no_raw_data, warehouse_dir, gate=True)

@@ -17,7 +17,7 @@ def grouped(rows: list[dict], *key: str) -> dict[tuple, list[dict]]:
     return groups
 
 
-def assert_within_one_percent_of_rank(estimate: float, rows: list[dict], name: str, percentile: int):
+def assert_within_one_percent_of_rank(estimate: float, rows: list, name: str, percentile: int):
     ordered = sorted(row[name] for row in rows)
     lowest = max(math.floor(len(ordered) * (percentile - 1) / 100), 1)
     highest = min(math.ceil(len(ordered) * (percentile + 1) / 100), len(ordered))

@@ -3,7 +3,9 @@
 import gzip
 
 import pyarrow.parquet as pq
+import pytest
 
+from aeromargin.operators.extracts.vocabulary import STANDARD_VOCABULARY
 from aeromargin.plans import extracts
 from aeromargin.plans.inputs import open_extracts
 from aeromargin.sources import feeds
@@ -62,7 +64,7 @@ def test_a_month_closes_from_real_files_as_from_the_table(spark, awkward_dir, tm
         assert reported in job_log.text
 
 
-def test_a_refused_file_is_reported_with_the_names_that_were_tried(spark, awkward_dir, warehouse_dir):
+def test_a_refused_file_is_reported_with_the_names_tried(spark, awkward_dir, warehouse_dir):
     extracts.csv_fuel_load(spark, awkward_dir, warehouse_dir)
     refused = spark.read.parquet(f"{warehouse_dir}/all_carriers/refused_fuel_files")
     lacks = refused.where("file_id = -10").first().lacks
@@ -76,3 +78,21 @@ def test_each_cost_files_columns_and_unit_are_recorded(spark, awkward_dir, wareh
         (-12, 1000, [["WAGES"], ["MAINT"], ["STATION"]]),
         (-11, 1, [["GROUND_PERSONNEL", "OTHER_FLT"], ["REPAIRS"], ["GROUND_PERSONNEL"]]),
     ]
+
+
+def test_aliases_make_a_refused_file_usable_and_pin_a_buckets_columns(spark, tmp_path):
+    text = (
+        "Year,Quarter,Unique Carrier,Wages,Maint,Tot Air Op Expenses,Landing Fees\n"
+        "2023,3,WN,3,6,900,9"
+    )
+    data_dir = write_tables(tmp_path, extracts=[extract(1, "costs", text)])
+    assert extracts.csv_cost_load(spark, data_dir).isEmpty()
+    aliases = ("costs.carrier=UNIQUE_CARRIER", "costs.station_other=LANDING_FEES")
+    loaded = extracts.csv_cost_load(spark, data_dir, aliases=aliases)
+    assert values(loaded, "labor_expense", "station_other") == [(1000, 3000)] * 3
+
+
+@pytest.mark.parametrize("alias", ["fuel.labor=PAY", "cargo.year=YR", "fuel.cost=it's", "COST"])
+def test_a_malformed_alias_is_refused(alias):
+    with pytest.raises(ValueError, match="feed.field=NAME"):
+        STANDARD_VOCABULARY.with_aliases([alias])

@@ -39,8 +39,9 @@ def test_freight_and_reversed_flights_leave_no_segment(spark):
 
 
 def test_one_carrier_is_picked_in_any_spelling(spark):
-    rows = [traffic(carrier=code) for code in ("WN", "\twn", "Wn ", "WN (1)", None)]
-    assert values(segments_from(spark, *rows, carrier=" wn"), "carrier", "departures") == [("WN", 30)]
+    rows = [traffic(carrier=code) for code in ("WN", "\twn", "Wn\u00a0", "WN (1)", None)]
+    segments = segments_from(spark, *rows, carrier=" wn")
+    assert values(segments, "carrier", "departures") == [("WN", 30)]
 
 
 @pytest.mark.parametrize(("largest", "unit"), [("999999999", 1000), ("1e9", 1)])

@@ -30,13 +30,14 @@ def test_a_number_is_a_finite_plain_decimal(spark):
         plain = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text or "")
         return float(text) if plain and math.isfinite(float(text)) else None
 
-    extras = ["0X1P3", "0x.8p1", "-inf", "+NaN", "1_0", "1/", "7\n", "\x007", "7 ", "1e-400"]
+    extras = ["0X1P3", "0x.8p1", "-inf", "+NaN", "1_0", "1/", "7\n", "\x007", "7\u00a0", "1e-400"]
     texts = JUNK_NUMBERS + ODD_NUMBERS + extras + all_texts("1.e-+ \tf", 4)
     assert evaluate(spark, numbers.parse_number("x"), texts) == [number(text) for text in texts]
 
 
 def test_junk_amounts_count_zero(spark):
-    assert evaluate(spark, numbers.amount("x"), ["bad", "", "NaN", None, "12.00"]) == [0, 0, 0, 0, 12]
+    texts = ["bad", "", "NaN", None, "12.00"]
+    assert evaluate(spark, numbers.amount("x"), texts) == [0, 0, 0, 0, 12]
 
 
 def test_finite_keeps_every_ordinary_number(spark):
@@ -60,7 +61,7 @@ def test_weighted_mean_skips_unusable_values_and_weights(spark):
 
 
 def test_carrier_codes_lose_case_and_outer_white_space(spark):
-    texts = all_texts("w é\t 　\n", 4)
+    texts = all_texts("w é\t\u00a0\u3000\n", 4)
     assert evaluate(spark, codes.clean_carrier("x"), texts) == [t.strip().upper() for t in texts]
 
 
@@ -83,7 +84,7 @@ def test_month_indexes_run_on_across_year_ends(spark):
     following = months.withColumn("next", periods.month_index() + 1).select(
         periods.month_at("next"), periods.quarter_of(), periods.year_of()
     )
-    assert [tuple(row) for row in following.collect()] == [("2023-01", 4, 2022), ("2023-04", 1, 2023)]
+    assert following.collect() == [("2023-01", 4, 2022), ("2023-04", 1, 2023)]
 
 
 @pytest.mark.parametrize("month", ["2023-13", "2023-7", "202307", "../2023-07"])
@@ -130,4 +131,5 @@ def test_very_long_lines_do_not_overflow_the_stack(spark):
 
 def test_column_names_are_reduced_to_capitals_and_digits(spark):
     names = [" Sdomt Cost ($) ", "Société", "__", ""]
-    assert evaluate(spark, csv_text.snake_name(F.col("x")), names) == ["SDOMT_COST", "SOCI_T", "", ""]
+    found = evaluate(spark, csv_text.snake_name(F.col("x")), names)
+    assert found == ["SDOMT_COST", "SOCI_T", "", ""]

@@ -1,15 +1,13 @@
-"""Fitted models: against exact solutions, on held-out data, and with next to nothing to learn from."""
+"""Fitted models: against exact solutions, on held-out data, and with little to learn from."""
 
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from aeromargin.models import burn_rates, clusters, fare_model, forecast, loss_risk
 from aeromargin.operators import conform
 from aeromargin.plans import learning
-from aeromargin.plans.facts import open_facts
 from aeromargin.policy import AllocationPolicy
 from aeromargin.sources import feeds
 from tests.builders import (
@@ -42,8 +40,10 @@ def test_learned_weights_recover_the_true_blend(spark, tmp_path, warehouse_dir):
     flights, costs = [], []
     for unit, (minutes, departures) in enumerate([(100.0, 6.0), (300.0, 3.0), (600.0, 1.0)]):
         labor = str(0.6 * minutes / 1000 + 0.4 * departures / 10)
-        flights.append(traffic(entity_id=unit, ramp_to_ramp=minutes, departures_performed=departures))
-        costs.append(cost(entity_id=unit, pilot_fly_ops=labor, oth_flt_fly_ops="", benefits_fly_ops=""))
+        flown = {"ramp_to_ramp": minutes, "departures_performed": departures}
+        flights.append(traffic(entity_id=unit, **flown))
+        spent = {"pilot_fly_ops": labor, "oth_flt_fly_ops": "", "benefits_fly_ops": ""}
+        costs.append(cost(entity_id=unit, **spent))
     data_dir = write_tables(tmp_path / "raw", traffic=flights, costs=costs)
     learning.allocation_weight_fit(spark, data_dir, warehouse_dir)
     policy = stored_policy(spark, f"{warehouse_dir}/all_carriers/learned_weights")
@@ -94,7 +94,8 @@ def test_the_fare_model_beats_a_flat_fare_and_scores_again_from_storage(
     assert all(row.held_out == (min(row.origin, row.dest) < "D") for row in predictions)
     known = [row for row in predictions if row.actual_fare]
     flat = np.median([row.actual_fare for row in known if not row.held_out])
-    actual, predicted = columns([row for row in known if row.held_out], "actual_fare", "predicted_fare")
+    held_out = [row for row in known if row.held_out]
+    actual, predicted = columns(held_out, "actual_fare", "predicted_fare")
     assert np.median(abs(predicted / actual - 1)) < 0.8 * np.median(abs(flat / actual - 1))
     rescored = learning.market_fare_model(spark, medium_dir, warehouse_dir, refit=False)
     assert_same_rows(rescored, predictions)
@@ -108,8 +109,8 @@ def test_held_out_tickets_teach_the_fare_model_nothing(spark, tmp_path):
 
 def test_one_known_market_sets_the_yield_of_all(spark):
     segments = segments_of(spark, segment(), segment(carrier="ZZ", rpms=8e5))
-    priced = conform.priced_tickets(conform.kept_tickets(frame(spark, feeds.TICKETS.schema, [ticket()])))
-    markets = fare_model.market_quarters(segments, priced)
+    tickets = conform.kept_tickets(frame(spark, feeds.TICKETS.schema, [ticket()]))
+    markets = fare_model.market_quarters(segments, tickets)
     predictions = fare_model.predict(markets, fare_model.fit(markets))
     assert values(predictions, "predicted_fare") == pytest.approx([150, 300])
 
@@ -125,7 +126,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, medium_dir):
         for key in flown
         if all(flown.get((*key[:3], f"2023-0{month}"), 0) > 0 for month in (7, 8, 9))
     }
-    assert sorted((r.carrier, r.origin, r.dest, r.month, r.last_pax, r.actual_pax) for r in rows) == [
+    found = [(r.carrier, r.origin, r.dest, r.month, r.last_pax, r.actual_pax) for r in rows]
+    assert sorted(found) == [
         (*market, month, flown[(*market, "2023-09")], flown.get((*market, month), 0))
         for market in sorted(active)
         for month in ("2023-10", "2023-11", "2023-12")
@@ -144,7 +146,7 @@ def test_the_forecast_expects_a_pause_and_cannot_see_the_future(spark):
     assert values(ahead, "dest", "forecast_pax") == [("SUMMER", 0)] * 3 + [("YOUNG", 100)] * 3
 
 
-def test_loss_risk_ranks_and_calibrates_and_scores_again_from_storage(spark, medium_dir, warehouse_dir):
+def test_loss_risk_is_accurate_and_scores_again_from_storage(spark, medium_dir, warehouse_dir):
     rows = learning.loss_risk_model(spark, medium_dir, warehouse_dir).collect()
     judged = [row for row in rows if row.actual_loss is not None]
     lost, risk = columns(judged, "actual_loss", "loss_probability")
@@ -157,7 +159,8 @@ def test_loss_risk_ranks_and_calibrates_and_scores_again_from_storage(spark, med
 def test_loss_risk_needs_no_history_and_cannot_see_the_future(spark):
     def risks(*rows):
         now = loss_risk.quarter_number("2023-09")
-        signalled = loss_risk.with_signals(loss_risk.market_quarters(economics_of(spark, *rows)), now)
+        quarters = loss_risk.market_quarters(economics_of(spark, *rows))
+        signalled = loss_risk.with_signals(quarters, now)
         scores = loss_risk.score(signalled, loss_risk.fit(signalled), now)
         return dict(values(scores, "dest", "loss_probability"))
 

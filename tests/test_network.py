@@ -44,23 +44,27 @@ def test_hub_scores_equal_the_dense_power_iteration(spark):
     rows, expected = [], {}
     for carrier, pax in networks.items():
         for origin, dest in np.ndindex(pax.shape):
-            rows.append(segment(carrier=carrier, origin=str(origin), dest=str(dest), pax=pax[origin, dest]))
+            market = {"carrier": carrier, "origin": str(origin), "dest": str(dest)}
+            rows.append(segment(**market, pax=pax[origin, dest]))
         links = np.where(pax.any(axis=1, keepdims=True), pax, 1)
         scores = np.full(len(pax), 1 / len(pax))
         for _ in range(20):
             scores = 0.15 / len(pax) + 0.85 * scores @ (links / links.sum(axis=1, keepdims=True))
         expected |= {(carrier, str(airport)): score for airport, score in enumerate(scores)}
     ranked = hub_rank(segments_of(spark, *rows)).collect()
-    assert {(row.carrier, row.airport): row.score for row in ranked} == pytest.approx(expected, 1e-12)
+    found = {(row.carrier, row.airport): row.score for row in ranked}
+    assert found == pytest.approx(expected, rel=1e-12)
 
 
 def test_the_cheapest_path_need_not_be_the_shortest(spark):
     detour = [(*leg, 1.0) for leg in pairwise("HABCDEFGZ")]
-    links = [*detour, ("H", "Z", 50.0), ("Z", "Y", 1.0), ("Z", "H", 0.5), ("U", "H", 1.0), ("H", "N", -1.0)]
+    others = [("H", "Z", 50.0), ("Z", "Y", 1.0), ("Z", "H", 0.5), ("U", "H", 1.0), ("H", "N", -1.0)]
+    links = detour + others
     rows = [route(origin=origin, dest=dest, pax=1, total_cost=cost) for origin, dest, cost in links]
     reached = {row.airport: row for row in hub_reach(economics_of(spark, *rows)).collect()}
     assert set(reached) == set("HABCDEFGZY")
-    assert [tuple(reached[airport])[3:] for airport in "HZY"] == [("H", 0, 0), ("H", 8, 1), ("H", 9, 2)]
+    paths = [tuple(reached[airport])[3:] for airport in "HZY"]
+    assert paths == [("H", 0, 0), ("H", 8, 1), ("H", 9, 2)]
 
 
 @pytest.mark.parametrize(
@@ -72,7 +76,7 @@ def test_the_cheapest_path_need_not_be_the_shortest(spark):
 )
 def test_station_costs_push_one_market_after_another_into_loss(spark, max_passes, outcomes):
     surpluses = {"A": 25.0, "B": 35.0, "C": 50.0, "D": 200.0}
-    rows = [route(dest=dest, revenue=surplus, total_cost=0.0) for dest, surplus in surpluses.items()]
+    rows = [route(dest=dest, revenue=earned, total_cost=0.0) for dest, earned in surpluses.items()]
     financials = financials_of(spark, financial(station_other=120.0))
     pruned = prune_losing_markets(economics_of(spark, *rows), financials, max_passes)
     found = values(pruned, "dest", "dropped_round", "last_margin")

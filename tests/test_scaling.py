@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from aeromargin import session
 from aeromargin.errors import AeromarginError
+from aeromargin.operators import ordering, skew
 from aeromargin.operators.joins import join_summary, measured_bytes
 from aeromargin.operators.ordering import with_running_totals
 from aeromargin.operators.rankings import ranked_routes
 from aeromargin.operators.segments import build_segments
-from aeromargin.plans import reports
+from aeromargin.plans import markets, reports, scenarios
 from aeromargin.plans.facts import open_facts, stored_facts
 from aeromargin.plans.inputs import RawTables
 from aeromargin.schemas import BIGINT, DOUBLE, STRING, declare
@@ -24,6 +26,11 @@ from tests.comparison import assert_as_specified, assert_same_rows
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
+@pytest.fixture(autouse=True)
+def small_keys_count_as_hot(monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows) -> str:
@@ -44,7 +51,8 @@ def skewed(spark):
 def test_a_summary_too_large_to_broadcast_gives_the_same_join(spark, setting, skewed, how):
     summary = spark.range(30).selectExpr("id AS key", "id * 10 AS total")
     with setting(BROADCAST_LIMIT, "100b"):
-        assert_same_rows(join_summary(skewed, summary, ["key"], how), skewed.join(summary, "key", how))
+        joined = join_summary(skewed, summary, ["key"], how)
+        assert_same_rows(joined, skewed.join(summary, "key", how))
 
 
 def test_a_hot_key_is_spread_over_several_tasks(spark, setting, skewed):
@@ -80,10 +88,27 @@ def test_sliced_running_totals_equal_one_window_per_group(spark, setting):
         F.sum("x").over(whole),
     )
     with setting("spark.sql.shuffle.partitions", "5"):
-        sliced = with_running_totals(rows, ["g"], order, {"n": "1", "x": "x"}, whole_group_rows=100)
+        sliced = with_running_totals(rows, ["g"], order, {"n": "1", "x": "x"})
         assert_same_rows(sliced, expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        markets.market_fare_percentiles,
+        markets.fare_outliers,
+        reports.profit_concentration,
+        scenarios.fuel_shock_rank_shifts,
+    ],
+)
+def test_ordered_results_are_exact_when_hot_groups_are_sliced(spark, awkward_dir, monkeypatch, job):
+    slicing = Mock(wraps=ordering._slice_offsets)
+    monkeypatch.setattr(ordering, "_slice_offsets", slicing)
+    monkeypatch.setattr(skew, "PIECES_PER_PARTITION", 64)
+    assert_as_specified(job(spark, awkward_dir), awkward_dir, job.__name__)
+    assert slicing.called
+
+
 def test_the_allocation_is_right_without_any_broadcast_of_totals(spark, setting, awkward_dir):
     with setting(BROADCAST_LIMIT, "-1"):
         heatmap = reports.network_heatmap(spark, awkward_dir)

@@ -86,7 +86,8 @@ def test_a_merge_that_stopped_while_swapping_partitions_is_finished(spark, table
 
 
 def test_csv_gives_back_awkward_codes_and_exact_numbers(spark, tmp_path):
-    codes = ["007", "1E3", " A ", 'a,"b"', "\\", "#x", "NULL", "NaN", "l\nf", "c\r\nr", "c\r", "\té"]
+    codes = ["007", "1E3", " A ", 'a,"b"', "\\", "#x", "NULL", "NaN", "\té"]
+    codes += ["l\nf", "c\r\nr", "c\r"]
     rows = [segment(carrier=code, origin=code, block_hours=0.1 + 0.2, rpms=None) for code in codes]
     original = segments_of(spark, *rows)
     write_csv(original.repartition(2), str(tmp_path / "segments"))

@@ -13,7 +13,7 @@ from tests.comparison import assert_as_specified
 
 @pytest.fixture
 def fail_once_after(monkeypatch):
-    """Make the next call of a ``Table`` method do its work and then fail, before the batch commits."""
+    """Make the next call of a ``Table`` method do its work and fail before the batch commits."""
 
     def arm(method: str) -> None:
         original = getattr(Table, method)
@@ -79,7 +79,7 @@ def test_a_file_is_loaded_once_although_its_batch_ran_twice(
     assert values(stored, "file_id", "fuel_expense") == [(1, 3), (2, 3)]
 
 
-def test_an_archived_feed_is_replayed_in_several_batches_and_only_once(spark, tmp_path, warehouse_dir):
+def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, tmp_path, warehouse_dir):
     rows = [traffic(received_at=at(f"{year}-09-01")) for year in (2023, 2024, 2025)]
     data_dir = write_tables(tmp_path / "raw", traffic=rows)
     for _ in range(2):

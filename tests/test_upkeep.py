@@ -1,4 +1,4 @@
-"""Jobs that change stored tables step by step: backfills, late deliveries and dashboard releases."""
+"""Jobs that change stored tables step by step: backfills, late deliveries and releases."""
 
 from collections import defaultdict
 
@@ -104,7 +104,8 @@ def test_the_restatement_compares_two_full_builds(spark, awkward_dir, tmp_path):
     def month_totals(data_dir):
         routes = defaultdict(list)
         for row in specified_rows(data_dir, "all_carrier_economics"):
-            routes[row["carrier"], row["month"]].append((1, row["revenue"], row["total_cost"], row["margin"]))
+            figures = (1, row["revenue"], row["total_cost"], row["margin"])
+            routes[row["carrier"], row["month"]].append(figures)
         return {month: [sum(column) for column in zip(*rows)] for month, rows in routes.items()}
 
     in_time = [("received_at", "<", at("2024-03-01"))]
