@@ -43,20 +43,8 @@ class Extracts:
         be read by many tasks, ``tasks`` deals its blocks out to that many.
         """
         headed = files.withColumn("header", header_line(F.col("csv_text")))
-        blocks = (
-            headed.withColumn("lines", split_lines(F.col("csv_text")))
-            .selectExpr("*", f"explode(sequence(1, array_size(lines), {_BLOCK_LINES})) AS first_no")
-            .withColumn("lines", F.expr(f"slice(lines, first_no, {_BLOCK_LINES})"))
-            .select("file_id", "feed", "header", "first_no", "lines")
-        )
-        if tasks:
-            blocks = blocks.repartition(tasks, "file_id", "first_no")
-        lines = (
-            with_layout(blocks, vocabulary)
-            .select("file_id", "first_no", "lines", *_reading_plan())
-            .select("*", F.posexplode("lines").alias("position", "line_text"))
-            .withColumn("line_no", F.expr("first_no + position"))
-        )
+        blocks = with_layout(_blocks(headed, tasks), vocabulary)
+        lines = _numbered_lines(blocks.select("file_id", "first_no", "lines", *_reading_plan()))
         return cls(with_layout(headed.drop("csv_text"), vocabulary), _screen(lines))
 
     @classmethod
@@ -100,18 +88,32 @@ class Extracts:
         return whole_files.unionByName(lines)
 
 
-def raw_cells(files: DataFrame) -> DataFrame:
+def raw_cells(files: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every cell of every well-quoted line of ``csv_text``, before any layout is applied."""
-    text = F.regexp_replace("csv_text", r"\A\uFEFF", "")
+    unmarked = files.withColumn("csv_text", F.regexp_replace("csv_text", r"\A\uFEFF", ""))
+    cell = formulas(column_no="cell_index + 1", cell=unquote(F.col("cell")))
     return (
-        files.select("file_id", F.posexplode(split_lines(text)).alias("line", "line_text"))
+        _numbered_lines(_blocks(unmarked, tasks))
         .where("line_text != ''")
-        .select("*", F.posexplode(split_cells(F.col("line_text"))).alias("position", "cell"))
-        .select(
-            "file_id",
-            *formulas(line_no="line + 1", column_no="position + 1", cell=unquote(F.col("cell"))),
-        )
+        .select("*", F.posexplode(split_cells(F.col("line_text"))).alias("cell_index", "cell"))
+        .select("file_id", "line_no", *cell)
+    )
+
+
+def _blocks(files: DataFrame, tasks: int | None) -> DataFrame:
+    """Each file's ``csv_text`` as blocks of ``lines``, the first of which is line ``first_no``."""
+    blocks = (
+        files.withColumn("lines", split_lines(F.col("csv_text")))
+        .drop("csv_text")
+        .selectExpr("*", f"explode(sequence(1, array_size(lines), {_BLOCK_LINES})) AS first_no")
+        .withColumn("lines", F.expr(f"slice(lines, first_no, {_BLOCK_LINES})"))
     )
+    return blocks.repartition(tasks, "file_id", "first_no") if tasks else blocks
+
+
+def _numbered_lines(blocks: DataFrame) -> DataFrame:
+    lines = blocks.select("*", F.posexplode("lines").alias("position", "line_text"))
+    return lines.withColumn("line_no", F.expr("first_no + position")).drop("lines")
 
 
 def _reading_plan() -> list[Column]:

@@ -167,7 +167,7 @@ class StoredFacts(Facts):
         table = self.warehouse.economics
         if not self.has_financials(month, strict):
             return literal_rows(self.spark, [], table.schema)
-        table.replace_partitions(self.allocate_months([month], policy))
+        table.replace_partitions(self.allocate_months([month], policy), regroup=False)
         stored = table.read().where(F.col("month") == month)
         log.info("Stored %d economics rows for %s", stored.count(), month)
         return stored

@@ -132,13 +132,17 @@ class DeliveredFiles:
 def open_extracts(spark: SparkSession, data_dir: str, aliases: Iterable[str] = ()) -> Extracts:
     """The delivered files in ``data_dir``: its ``extract_files`` table, or ``<feed>/*.csv``."""
     vocabulary = STANDARD_VOCABULARY.with_aliases(aliases)
-    table = Folder(spark, feeds.EXTRACT_FILES.path(data_dir))
-    if not table.exists():
+    if not Folder(spark, feeds.EXTRACT_FILES.path(data_dir)).exists():
         return Extracts.from_splits(*read_csv_folder(spark, data_dir), vocabulary)
-    cores = spark.sparkContext.defaultParallelism
-    fills_cluster = table.size() >= cores * size_setting(spark, "spark.sql.files.maxPartitionBytes")
     files = feeds.EXTRACT_FILES.read(spark, data_dir)
-    return Extracts.from_texts(files, None if fills_cluster else cores, vocabulary)
+    return Extracts.from_texts(files, parsing_tasks(spark, data_dir), vocabulary)
+
+
+def parsing_tasks(spark: SparkSession, data_dir: str) -> int | None:
+    """The number of cores, if the ``extract_files`` table is too small to keep them all busy."""
+    cores = spark.sparkContext.defaultParallelism
+    enough = cores * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return cores if Folder(spark, feeds.EXTRACT_FILES.path(data_dir)).size() < enough else None
 
 
 def received_before(instant: str) -> Column:

@@ -112,7 +112,7 @@ def shocked_month_replace(
     if facts.has_financials(month):
         financials = _store_shocked(facts, month, pct) if scenario == SHOCKED else facts.financials
         economics = facts.allocate_months([month], financials=financials)
-        table.replace_partitions(economics.withColumn("scenario", F.lit(scenario)))
+        table.replace_partitions(economics.withColumn("scenario", F.lit(scenario)), regroup=False)
     return table.read().drop("carrier")
 
 

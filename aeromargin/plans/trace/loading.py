@@ -11,14 +11,15 @@ from aeromargin.operators import conform
 from aeromargin.operators.extracts import layouts, lines, loads
 from aeromargin.operators.segments import build_segments
 from aeromargin.plans import DEFAULT_CARRIER
-from aeromargin.plans.inputs import DeliveredFiles, RawTables, open_extracts
+from aeromargin.plans.inputs import DeliveredFiles, RawTables, open_extracts, parsing_tasks
 from aeromargin.schemas import SEGMENT_KEY
 from aeromargin.sources import feeds
 
 
 def delivered_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every delivered file as plain text, with its line and column."""
-    return lines.raw_cells(feeds.EXTRACT_FILES.read(spark, data_dir))
+    files = feeds.EXTRACT_FILES.read(spark, data_dir)
+    return lines.raw_cells(files, parsing_tasks(spark, data_dir))
 
 
 def header_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

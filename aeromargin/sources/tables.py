@@ -36,22 +36,15 @@ def _distinct_values(rows: DataFrame, partition_column: str) -> set[str]:
 class Table:
     """A folder of Parquet files with a declared schema.
 
-    In a partitioned table, the first column that is not a partition column is never null. Rows are
-    regrouped by partition before a write; turn ``regroup`` off if each write fills just one.
+    In a partitioned table, the first column that is not a partition column is never null.
     """
 
     def __init__(
-        self,
-        parent: Folder,
-        name: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        regroup: bool = True,
+        self, parent: Folder, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
         self.name = name
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.regroup = regroup
         self.folder = parent / name
         self._staging = parent / "staging" / name
 
@@ -73,10 +66,13 @@ class Table:
         self._write(rows, "static")
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, leaving the others' files untouched."""
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the partitions that occur in ``rows``, leaving the others' files untouched.
+
+        Rows that all belong to one partition need no ``regroup``, which saves a shuffle.
+        """
         self._finish_interrupted_merges()
-        self._write(rows, "dynamic")
+        self._write(rows, "dynamic", regroup)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, each in the place of the stored row with the same ``key``, if any."""
@@ -129,9 +125,9 @@ class Table:
     def _scan(self, folder: Folder) -> DataFrame:
         return folder.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, partition_mode: str) -> None:
+    def _write(self, rows: DataFrame, partition_mode: str, regroup: bool = True) -> None:
         rows = rows.select(self.schema.names)
-        if self.partition_by and self.regroup:
+        if self.partition_by and regroup:
             # Rebalancing gives a small partition one file and splits a large one among many tasks.
             pieces = max(shuffle_partitions(rows.sparkSession), _MIN_WRITE_PIECES)
             rows = rows.hint("rebalance", pieces, *self.partition_by)

@@ -5,41 +5,53 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from aeromargin.functions import formulas
 from aeromargin.operators.extracts.lines import Extracts
 from aeromargin.operators.extracts.loads import TYPED_LINES
 from aeromargin.schemas import BIGINT, STRING, declare
 from aeromargin.session import shuffle_partitions, side_by_side
+from aeromargin.sources.feeds import TICKETS
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
 
+UNIQUE_TICKETS = StructType([field for field in TICKETS.schema if field.name != "received_at"])
+
 LEDGER = declare(
-    file_id=BIGINT,
-    feed=STRING,
-    status=STRING,
-    loaded_lines=BIGINT,
-    quarantined_lines=BIGINT,
-    batch_no=BIGINT,
+    file_id=BIGINT, feed=STRING, status=STRING, loaded_lines=BIGINT, quarantined_lines=BIGINT
 )
 
 
-def append_new_tickets(tickets: DataFrame, *, folder: Folder) -> DataStreamWriter:
+def batch_table(folder: Folder, name: str, schema: StructType) -> Table:
+    """A table that grows by one partition per batch."""
+    return Table(folder, name, declare(schema, batch_no=BIGINT), ["batch_no"])
+
+
+def append_batch(table: Table, rows: DataFrame, batch_no: int) -> DataFrame:
+    """Add a batch's rows, and return them as stored. A batch that runs again replaces its own."""
+    numbered = rows.withColumn("batch_no", F.lit(batch_no).cast(BIGINT))
+    table.replace_partitions(numbered, regroup=False)
+    return table.read().where(F.col("batch_no") == batch_no)
+
+
+def append_new_tickets(tickets: DataFrame, *, table: Table) -> DataStreamWriter:
     """Append each ticket the first time that it is seen; copies differ only in ``received_at``.
 
-    Spark's file sink logs the files of each finished batch, and readers see only those.
+    A stream's ``dropDuplicates`` sends every copy of a ticket to one task. This aggregation folds
+    them before the shuffle. It notes the start times of the first and the last batch that held a
+    ticket, and the ticket is new for as long as those are the same.
     """
-    # State keys compare by their bytes, so zeros and NaNs get a single form each.
-    distance = "if(isnan(market_distance), double('NaN'), market_distance + 0) AS distance_key"
-    keyed = tickets.drop("received_at").selectExpr("*", distance)
-    identity = [name for name in keyed.columns if name != "market_distance"]
-    fresh = keyed.dropDuplicates(identity).drop("distance_key")
-    return fresh.writeStream.format("parquet").option("path", folder.path)
+    sightings = (
+        tickets.withColumn("batch_time", F.current_timestamp())
+        .groupBy(UNIQUE_TICKETS.names)
+        .agg(*formulas(first_seen="min(batch_time)", last_seen="max(batch_time)"))
+    )
 
+    def handle(seen: DataFrame, batch_no: int) -> None:
+        append_batch(table, seen.where("first_seen = last_seen"), batch_no)
 
-def ledger(folder: Folder) -> Table:
-    """The table in which :func:`load_extracts` records what became of every file."""
-    return Table(folder, "ledger", LEDGER, ["batch_no"])
+    return sightings.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def load_extracts(files: DataFrame, *, folder: Folder) -> DataStreamWriter:
@@ -54,10 +66,7 @@ def load_extracts(files: DataFrame, *, folder: Folder) -> DataStreamWriter:
         extracts = Extracts.from_texts(batch, shuffle_partitions(spark)).materialized()
 
         def append(name: str, rows: DataFrame) -> DataFrame:
-            numbered = rows.withColumn("batch_no", F.lit(batch_no).cast(BIGINT))
-            table = Table(folder, name, numbered.schema, ["batch_no"], regroup=False)
-            table.replace_partitions(numbered)
-            return table.read().where(F.col("batch_no") == batch_no)
+            return append_batch(batch_table(folder, name, rows.schema), rows, batch_no)
 
         def load(feed: str) -> DataFrame:
             stored = append(feed, TYPED_LINES[feed](extracts.lines))

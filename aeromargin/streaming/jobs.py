@@ -85,9 +85,9 @@ def stream_ticket_dedup(
 ) -> DataFrame:
     """Pass each ticket on exactly once, however often and however late it is sent again."""
     home = _home(spark, warehouse_dir, "tickets")
-    stored = home / "tickets"
-    catch_up(data_dir, [feeds.TICKETS], home, partial(ingest.append_new_tickets, folder=stored))
-    return spark.read.schema(feeds.TICKETS.schema).parquet(stored.path).drop("received_at")
+    table = ingest.batch_table(home, "tickets", ingest.UNIQUE_TICKETS)
+    catch_up(data_dir, [feeds.TICKETS], home, partial(ingest.append_new_tickets, table=table))
+    return table.read().drop("batch_no")
 
 
 def stream_arrival_monitor(
@@ -117,7 +117,7 @@ def stream_extract_folder(
     """Load delivered CSV files as they land, each exactly once, and return the ledger of files."""
     home = _home(spark, warehouse_dir, "extracts")
     catch_up(data_dir, [feeds.EXTRACT_FILES], home, partial(ingest.load_extracts, folder=home))
-    return ingest.ledger(home).read().drop("batch_no")
+    return ingest.batch_table(home, "ledger", ingest.LEDGER).read().drop("batch_no")
 
 
 def _home(spark: SparkSession, warehouse_dir: str | None, name: str) -> Folder:

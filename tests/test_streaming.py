@@ -18,8 +18,8 @@ def fail_once_after(monkeypatch):
     def arm(method: str) -> None:
         original = getattr(Table, method)
 
-        def failing(self, *arguments):
-            original(self, *arguments)
+        def failing(self, *arguments, **options):
+            original(self, *arguments, **options)
             monkeypatch.setattr(Table, method, original)
             raise OSError("stopped for the test")
 
