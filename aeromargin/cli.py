@@ -2,12 +2,10 @@
 
 import argparse
 import inspect
-import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
-from pathlib import Path
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -17,6 +15,7 @@ from aeromargin.errors import AeromarginError
 from aeromargin.policy import AllocationPolicy
 from aeromargin.session import build_session
 from aeromargin.sources.csv_tables import write_csv
+from aeromargin.sources.policies import read_policy_file
 from aeromargin.streaming import jobs as streaming_jobs
 
 log = logging.getLogger(__name__)
@@ -36,19 +35,6 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def read_policy(path: str) -> AllocationPolicy:
-    """An allocation policy from a JSON file or, if PyYAML is installed, a YAML file."""
-    text = Path(path).read_text(encoding="utf-8")
-    if path.endswith(".json"):
-        return AllocationPolicy.from_mapping(json.loads(text))
-    try:
-        import yaml
-    except ImportError as error:
-        raise AeromarginError("Reading a YAML policy needs PyYAML; JSON does not.") from error
-    # Read as text, the aircraft code 071 stays 071 and does not become the octal number 57.
-    return AllocationPolicy.from_mapping(yaml.load(text, yaml.BaseLoader))
-
-
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="aeromargin", description="Airline route economics.")
@@ -95,7 +81,7 @@ def _is_job(function: Callable) -> bool:
 def _option(parameter: inspect.Parameter) -> dict:
     kind, default = parameter.annotation, parameter.default
     if kind is AllocationPolicy:
-        return {"type": read_policy, "default": default, "help": "a YAML or JSON policy file"}
+        return {"type": read_policy_file, "default": default, "help": "a YAML or JSON policy file"}
     option = {"default": default, "help": "default: %(default)s"}
     if kind is bool:
         return {**option, "action": argparse.BooleanOptionalAction}

@@ -15,3 +15,7 @@ class PolicyError(AeromarginError):
 
 class DataQualityError(AeromarginError):
     """A strict run or a gate found data that must not be used."""
+
+
+class ArgumentError(AeromarginError, ValueError):
+    """A job was given an argument that makes no sense."""

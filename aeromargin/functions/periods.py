@@ -8,6 +8,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
+
 _PERIODS_PER_YEAR = {"month": 12, "quarter": 4}
 _SECONDS_PER_DAY = 86_400
 
@@ -15,7 +17,7 @@ _SECONDS_PER_DAY = 86_400
 def split_month(month: str) -> tuple[int, int]:
     """The year and month number of a month argument. Raises unless it reads ``YYYY-MM``."""
     if not re.fullmatch(r"[1-9][0-9]{3}-(0[1-9]|1[0-2])", month):
-        raise ValueError(f"A month is written YYYY-MM, not {month!r}.")
+        raise ArgumentError(f"A month is written YYYY-MM, not {month!r}.")
     return int(month[:4]), int(month[5:])
 
 

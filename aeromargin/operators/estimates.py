@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import or_zero
 from aeromargin.functions.periods import wider_periods
@@ -84,7 +85,7 @@ def heavy_markets(tickets: DataFrame, min_share: float) -> DataFrame:
 def sample_itineraries(tickets: DataFrame, fraction: float, seed: int) -> DataFrame:
     """All rows of a ``fraction`` of the itineraries, chosen by a hash so that reruns agree."""
     if not 0 < fraction <= 1:
-        raise ValueError(f"A sampling fraction lies above 0 and up to 1, not at {fraction}.")
+        raise ArgumentError(f"A sampling fraction lies above 0 and up to 1, not at {fraction}.")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "itin_id"), 11) / 2.0**53
     return tickets.where(draw < fraction)
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from aeromargin.errors import ArgumentError
 from aeromargin.operators.conform import TRAFFIC_MEASURES
 from aeromargin.policy import LABOR, MAINTENANCE, STATION
 
@@ -90,7 +91,7 @@ class Vocabulary:
             elif feed == "costs" and field in self.cost_columns:
                 buckets[field] = (*buckets.get(field, ()), name)
             else:
-                raise ValueError(f"{alias!r} is not feed.field=NAME for a known field or bucket.")
+                raise ArgumentError(f"{alias!r} is not feed.field=NAME for a known field.")
         return Vocabulary(fields, {**self.cost_columns, **buckets})
 
 

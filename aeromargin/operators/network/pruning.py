@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import ratio
 from aeromargin.operators.joins import join_summary
@@ -29,7 +30,7 @@ def prune_losing_markets(
     Survivors have no ``dropped_round``. Each pass carries on with the remaining markets only.
     """
     if max_passes < 1:
-        raise ValueError("Pruning takes at least one pass.")
+        raise ArgumentError("Pruning takes at least one pass.")
     activities = WEIGHTED_ACTIVITIES[STATION.name]
     routes = economics.selectExpr("*", "revenue - fuel_cost - labor_cost - maint_cost AS surplus")
     remaining = materialize(market_months(routes, "surplus", *activities))

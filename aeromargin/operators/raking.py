@@ -11,6 +11,7 @@ unchanged markets; they are never shuffled or rewritten.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
 from aeromargin.functions import formulas
 from aeromargin.functions.periods import month_number, quarter_months, year_and_quarter
 from aeromargin.operators.joins import join_summary
@@ -31,7 +32,7 @@ def rake_passengers(
     the market totals hold exactly.
     """
     if passes < 1:
-        raise ValueError("Raking takes at least one pass.")
+        raise ArgumentError("Raking takes at least one pass.")
     flown = _month_columns(segments, CARRIER_QUARTER, "flown").where(
         " AND ".join(f"flown_{slot} > 0" for slot in _SLOTS)
     )

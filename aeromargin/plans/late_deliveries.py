@@ -22,7 +22,7 @@ from aeromargin.plans.inputs import Inputs, RawTables, received_before
 from aeromargin.schemas import BOOLEAN, MARKET_QUARTER, SEGMENT_KEY, STRING, declare
 from aeromargin.session import materialize, side_by_side
 from aeromargin.sources.folders import Folder
-from aeromargin.sources.tables import Table, within_months_of
+from aeromargin.sources.tables import Table, within_partitions_of
 from aeromargin.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ class DeliveredFacts:
         own = F.col("delivery") == delivery
         touched = history.where(own).select(SEGMENT_KEY)
         if self.segments.is_complete():
-            history = within_months_of(history, touched).join(touched, SEGMENT_KEY, "left_semi")
+            history = within_partitions_of(history, touched).join(touched, SEGMENT_KEY, "left_semi")
         seats_before = F.sum(F.when(~own, F.col("seats")))
         miles_before = F.sum(F.when(~own, F.col("distance")))
         was_stored = (seats_before * miles_before > 0).eqNullSafe(True)
@@ -106,8 +106,9 @@ class DeliveredFacts:
         segments = self.segments.read()
         if self.fares.is_complete():
             touched = materialize(touched.distinct())
+            tickets = within_partitions_of(tickets, touched, "year")
             tickets = tickets.join(touched, MARKET_QUARTER, "left_semi")
-            in_reach = with_ticket_keys(within_months_of(segments, months_of(touched)))
+            in_reach = with_ticket_keys(within_partitions_of(segments, months_of(touched)))
             segments = in_reach.join(touched, MARKET_QUARTER, "left_semi")
         fares = build_fares(tickets.groupBy(MARKET_QUARTER).agg(*sums(*TICKET_TOTALS)), segments)
         self.fares.merge(fares.withColumn("delivery", F.lit(delivery)), months_of(touched))

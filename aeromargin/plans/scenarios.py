@@ -1,7 +1,6 @@
 """What-if jobs: fuel prices, load factors and allocation policies. None changes the baseline."""
 
 import logging
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import batched
 
@@ -9,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin import schemas
-from aeromargin.errors import PolicyError
+from aeromargin.errors import ArgumentError
 from aeromargin.operators import scenarios
 from aeromargin.operators.allocation import allocate, allocate_under_each
 from aeromargin.operators.rankings import TOP, ranked_routes
 from aeromargin.operators.rollups import network_summary
 from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_FUEL_PCT, DEFAULT_MONTH
 from aeromargin.plans.facts import BASE_FACTS, StoredFacts, open_facts, stored_facts
-from aeromargin.policy import COSTS, AllocationPolicy
+from aeromargin.policy import COSTS
 from aeromargin.session import literal_rows, materialize, side_by_side
 from aeromargin.sources import feeds
+from aeromargin.sources.policies import read_policies
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def shocked_month_replace(
     ``shocked``, or ``baseline`` to take a shock back. The other months' files are not touched.
     """
     if scenario not in (BASELINE, SHOCKED):
-        raise ValueError(f"The scenario is {BASELINE} or {SHOCKED}, not {scenario!r}.")
+        raise ArgumentError(f"The scenario is {BASELINE} or {SHOCKED}, not {scenario!r}.")
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier)
     facts.ensure(*BASE_FACTS)
     schema = schemas.declare(schemas.ECONOMICS, scenario=schemas.STRING)
@@ -163,13 +163,13 @@ def configured_allocation(
 ) -> DataFrame:
     """Every route's costs and margin under each valid policy in ``allocation_settings``."""
     facts = open_facts(spark, data_dir, warehouse_dir)
-    policies = list(_valid_policies(feeds.SETTINGS.read(spark, data_dir)))
+    policies = read_policies(feeds.SETTINGS.read(spark, data_dir))
     if not policies:
         return literal_rows(spark, [], _CONFIGURED)
     facts.ensure(*BASE_FACTS)
     passes = (
         allocate_under_each(facts.routes, facts.segments, facts.financials, dict(batch))
-        for batch in batched(policies, _POLICIES_PER_PASS)
+        for batch in batched(policies.items(), _POLICIES_PER_PASS)
     )
     return reduce(DataFrame.unionByName, passes).select(_CONFIGURED.names)
 
@@ -177,13 +177,3 @@ def configured_allocation(
 def _store_shocked(facts: StoredFacts, month: str, pct: float) -> DataFrame:
     shocked = scenarios.shock_fuel(facts.financials, month, pct)
     return facts.warehouse.save("shocked_financials", shocked)
-
-
-def _valid_policies(settings: DataFrame) -> Iterator[tuple[str, AllocationPolicy]]:
-    """The hand-edited settings are the job's parameters: a few rows each, checked before use."""
-    entries = F.collect_set(F.struct("cost_bucket", "setting", "amount"))
-    for name, rows in sorted(settings.groupBy("config_name").agg(entries).collect()):
-        try:
-            yield name, AllocationPolicy.from_settings(rows)
-        except PolicyError as error:
-            log.warning("Configuration %r is refused: %s", name, error)

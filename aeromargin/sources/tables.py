@@ -20,12 +20,12 @@ _RECOVERED = "_RECOVERED"
 _MIN_WRITE_PIECES = 64
 
 
-def within_months_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Limit a table that is stored by month to the months in ``rows``, skipping the others' files.
+def within_partitions_of(stored: DataFrame, rows: DataFrame, column: str = "month") -> DataFrame:
+    """Limit a stored table to the partitions that occur in ``rows``, skipping the others' files.
 
-    Spark prunes partitions only by values that it knows when planning, hence the list of months.
+    Spark is sure to prune only by values that it knows when planning, hence the list of them.
     """
-    return stored.where(F.col("month").isin(_distinct_values(rows, "month")))
+    return stored.where(F.col(column).isin(_distinct_values(rows, column)))
 
 
 def _distinct_values(rows: DataFrame, partition_column: str) -> set[str]:

@@ -17,7 +17,7 @@ from aeromargin.operators.financials import THOUSANDS, combine_filings
 from aeromargin.operators.joins import join_summary
 from aeromargin.operators.segments import flown_segments, traffic_totals
 from aeromargin.schemas import CARRIER_MONTH, CARRIER_QUARTER, SEGMENT_KEY, declare
-from aeromargin.sources.tables import Table, within_months_of
+from aeromargin.sources.tables import Table, within_partitions_of
 from aeromargin.streaming.arrivals import for_each_change
 
 LIVE_SEGMENTS = declare(
@@ -71,7 +71,7 @@ def keep_economics(
         _merge_segments(segments, totals)
         quarters = totals.withColumns(year_and_quarter()).select(CARRIER_QUARTER).distinct()
         months = quarters.select("carrier", F.explode(quarter_months()).alias("month"))
-        stored = within_months_of(segments.read(), months).select(schemas.SEGMENTS.names)
+        stored = within_partitions_of(segments.read(), months).select(schemas.SEGMENTS.names)
         affected = join_summary(stored, months, CARRIER_MONTH, "left_semi")
         tickets = join_summary(ticket_totals, quarters, CARRIER_QUARTER, "left_semi")
         routes = fares.with_ticket_fares(affected, tickets)

@@ -11,14 +11,16 @@ from aeromargin import build_session
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.builders import write_tables
 
+# Tiny inputs never run long enough to repay the optimising compiler or a concurrent collector.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "6g",
-        # Tiny inputs never run long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -4,6 +4,7 @@ import pytest
 
 from aeromargin import cli
 from aeromargin.policy import AllocationPolicy
+from aeromargin.sources.policies import read_policy_file
 from tests.builders import cost, fuel, traffic, values, write_tables
 
 POLICY = """
@@ -32,7 +33,7 @@ def test_help_lists_every_job(capsys):
 
 def test_a_json_policy_is_read(tmp_path):
     (tmp_path / "policy.json").write_text('{"fuel": {"burn_rate_hr": {"071": 5}}}')
-    assert cli.read_policy(str(tmp_path / "policy.json")) == AllocationPolicy({"071": 5.0})
+    assert read_policy_file(str(tmp_path / "policy.json")) == AllocationPolicy({"071": 5.0})
 
 
 def test_a_month_is_closed_under_a_yaml_policy(spark, tmp_path):
