@@ -1,9 +1,10 @@
 """Keeping stored segments and fares right as late filings arrive, without a full rebuild."""
 
 import logging
+from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin import schemas
@@ -21,15 +22,13 @@ from aeromargin.operators.segments import TRAFFIC_TOTALS, flown_segments, traffi
 from aeromargin.plans.inputs import Inputs, RawTables, received_before
 from aeromargin.schemas import BOOLEAN, MARKET_QUARTER, SEGMENT_KEY, STRING, declare
 from aeromargin.session import materialize, side_by_side
+from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table, within_partitions_of
 from aeromargin.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FIRST_LOAD = "first-load"
-LATE_ROWS = "late-rows"
-
 _TRAFFIC_SUMS = declare(
     **dict.fromkeys(SEGMENT_KEY, STRING),
     **dict.fromkeys(TRAFFIC_MEASURES, schemas.DOUBLE),
@@ -65,13 +64,13 @@ class DeliveredFacts:
         self._tickets = Table(folder, "ticket_sums", _TICKET_SUMS, ["delivery", "year"])
         self._applied = folder / "applied"
 
-    def merge_traffic(self, delivery: str, traffic: DataFrame) -> None:
-        """Insert, update and delete the segments that a delivery of kept traffic rows touches."""
+    def merge_traffic(self, delivery: str, inputs: Inputs) -> None:
+        """Insert, update and delete the segments that a delivery's traffic touches."""
         marker = f"traffic-{quote(delivery, safe='')}"
         if self._applied.has(marker):
             log.info("The traffic of delivery %s is already applied", delivery)
             return
-        history = _record(self._traffic, delivery, traffic_totals(traffic))
+        history = _record(self._traffic, delivery, traffic_totals(inputs.traffic()))
         own = F.col("delivery") == delivery
         touched = history.where(own).select(SEGMENT_KEY)
         if self.segments.is_complete():
@@ -97,7 +96,7 @@ class DeliveredFacts:
         tickets, _ = side_by_side(
             inputs.spark,
             lambda: _record(self._tickets, delivery, quarterly_tickets(inputs.tickets())),
-            lambda: self.merge_traffic(delivery, inputs.traffic()),
+            lambda: self.merge_traffic(delivery, inputs),
         )
         own = F.col("delivery") == delivery
         late_traffic = with_ticket_keys(self._traffic.read().where(own))
@@ -120,17 +119,20 @@ def segments_late_upsert(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    loaded_until: str = "2023-10-01T00:00:00Z",
+    first_load_until: str = "2023-10-01T00:00:00Z",
 ) -> DataFrame:
-    """Store the segments known at an instant, then merge in all traffic that arrived later.
+    """Merge the traffic that has arrived since the last run into the stored segments.
 
-    ``change_type`` tells whether the later rows inserted a segment, updated it or left it alone.
+    A new warehouse is first loaded with the rows received before ``first_load_until``.
+    ``change_type`` tells whether the latest merge inserted a segment, updated it or left it alone.
     """
-    facts = DeliveredFacts(Warehouse(spark, warehouse_dir).folder / "late_segments")
-    for delivery, inputs in _deliveries(spark, data_dir, loaded_until).items():
-        facts.merge_traffic(delivery, inputs.traffic())
+    home = Warehouse(spark, warehouse_dir).folder / "late_segments"
+    facts = DeliveredFacts(home)
+    deliveries = _deliveries(home, data_dir, [feeds.TRAFFIC], first_load_until)
+    for delivery, inputs in deliveries.items():
+        facts.merge_traffic(delivery, inputs)
     change_type = (
-        F.when(F.col("delivery") != LATE_ROWS, "unchanged")
+        F.when(~_in_latest_merge(deliveries), "unchanged")
         .when(F.col("inserted"), "inserted")
         .otherwise("updated")
     )
@@ -142,22 +144,50 @@ def fares_late_refresh(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    loaded_until: str = "2024-03-01T00:00:00Z",
+    first_load_until: str = "2024-03-01T00:00:00Z",
 ) -> DataFrame:
-    """Store the fares known at an instant, then refresh the markets that later rows touch."""
-    facts = DeliveredFacts(Warehouse(spark, warehouse_dir).folder / "late_fares")
-    for delivery, inputs in _deliveries(spark, data_dir, loaded_until).items():
+    """Refresh the stored fares of just those markets that newly arrived tickets or traffic touch.
+
+    A new warehouse is first loaded with the rows received before ``first_load_until``.
+    """
+    home = Warehouse(spark, warehouse_dir).folder / "late_fares"
+    facts = DeliveredFacts(home)
+    deliveries = _deliveries(home, data_dir, [feeds.TRAFFIC, feeds.TICKETS], first_load_until)
+    for delivery, inputs in deliveries.items():
         facts.refresh_fares(delivery, inputs)
-    refreshed = F.col("delivery") == LATE_ROWS
-    return facts.fares.read().select(*schemas.FARES.names, refreshed.alias("refreshed"))
+    refreshed = _in_latest_merge(deliveries).alias("refreshed")
+    return facts.fares.read().select(*schemas.FARES.names, refreshed)
 
 
-def _deliveries(spark: SparkSession, data_dir: str, instant: str) -> dict[str, RawTables]:
-    early = received_before(instant)
-    return {
-        FIRST_LOAD: RawTables(spark, data_dir, received=early),
-        LATE_ROWS: RawTables(spark, data_dir, received=~early),
-    }
+def _deliveries(
+    home: Folder, data_dir: str, watched: list[feeds.Feed], first_load_until: str
+) -> dict[str, RawTables]:
+    """Cut the raw rows into deliveries by their time of arrival, oldest first.
+
+    Each cut, in microseconds, is recorded before its delivery is applied. A run that was stopped so
+    finds the same deliveries again, even if more rows have arrived in the meantime.
+    """
+    spark, cuts, arrival = home.spark, home / "cuts", F.unix_micros("received_at")
+    tables = (feed.read(spark, data_dir).select("received_at") for feed in watched)
+    first_load = F.unix_micros(F.lit(first_load_until).cast("timestamp"))
+    first_cut, last_cut = reduce(DataFrame.union, tables).agg(first_load, F.max(arrival) + 1).first()
+
+    ends = sorted(map(int, cuts.names())) or [first_cut]
+    if last_cut is not None and last_cut > ends[-1]:
+        ends.append(last_cut)
+    deliveries, not_yet_cut = {}, F.lit(True)
+    for end in ends:
+        if not cuts.has(str(end)):
+            cuts.mark(str(end))
+        before = F.col("received_at") < F.timestamp_micros(F.lit(end))
+        deliveries[f"until-{end}"] = RawTables(spark, data_dir, received=not_yet_cut & before)
+        not_yet_cut = ~before
+    return deliveries
+
+
+def _in_latest_merge(deliveries: dict[str, RawTables]) -> Column:
+    _first_load, *merged = deliveries
+    return F.col("delivery").isin(merged[-1:])
 
 
 def _record(history: Table, delivery: str, totals: DataFrame) -> DataFrame:

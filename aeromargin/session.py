@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aeromargin.errors import AeromarginError
+from aeromargin.sources.folders import Folder
 
 Result = TypeVar("Result")
 
@@ -48,11 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and not (current and Folder(spark, shared).contains(current)):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise AeromarginError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="aeromargin-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aeromargin-"))
     return context.getCheckpointDir()
 
 

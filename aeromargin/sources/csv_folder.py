@@ -1,15 +1,12 @@
-"""A folder of delivered CSV files: ``<root>/<feed>/<any name>.csv``, optionally compressed."""
-
-import re
+"""A folder of delivered CSV files, optionally compressed, with one subfolder per feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromargin.functions import formulas
 from aeromargin.schemas import STRING, declare
 from aeromargin.session import literal_rows
-
-# The last two parts of a file's address: its feed's folder and its own name.
-_FEED_AND_NAME = "([^/]+)/([^/]+)$"
+from aeromargin.sources.folders import Folder
 
 
 def read_csv_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -18,16 +15,21 @@ def read_csv_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     Files are read as plain text, so Spark cuts a large one into splits. A line has ``file_id``,
     ``split`` (its split's byte offset), ``serial`` (consecutive within a split) and ``line_text``.
     """
-    text = spark.read.text(f"{root}/*/*.[cC][sS][vV]*", lineSep="\n")
-    address = F.col("_metadata.file_path")
-    feed, file_name = (F.regexp_extract(address, _FEED_AND_NAME, part) for part in (1, 2))
+    text = spark.read.text(
+        root, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]*", recursiveFileLookup=True
+    )
+    # A file is known by its path below the root: what follows the scheme, the host and the root.
+    below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{Folder(spark, root).depth()}}}/(.*)"
     lines = text.select(
-        F.xxhash64(feed, file_name).alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        *formulas(
+            file_id=F.xxhash64(F.regexp_extract("_metadata.file_path", below_root, 1)),
+            split=F.col("_metadata.file_block_start"),
+            serial=F.monotonically_increasing_id(),
+            line_text=F.regexp_replace("value", r"\r\z", ""),
+        )
     )
     # An empty file has no line to be noticed by, so the files come from Spark's own listing.
-    listed = [re.search(_FEED_AND_NAME, path).groups() for path in text.inputFiles()]
-    files = literal_rows(spark, listed, declare(feed=STRING, file_name=STRING))
-    return files.withColumn("file_id", F.xxhash64("feed", "file_name")), lines
+    listed = literal_rows(spark, [(path,) for path in text.inputFiles()], declare(path=STRING))
+    name = F.regexp_extract("path", below_root, 1)
+    feed = F.nullif(F.regexp_extract(name, "^([^/]+)/", 1), F.lit(""))
+    return listed.select(*formulas(file_id=F.xxhash64(name), file_name=name, feed=feed)), lines

@@ -36,6 +36,15 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._qualified().depth()
+
+    def contains(self, path: str) -> bool:
+        """Whether ``path`` lies in this folder, however either of them is spelled."""
+        inner = Folder(self.spark, path)._qualified().toString()
+        return inner.startswith(f"{self._qualified().toString()}/")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         file_system, path = self._resolve()
@@ -63,6 +72,10 @@ class Folder:
         yield child
         file_system.delete(path, True)
 
+    def _qualified(self):
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

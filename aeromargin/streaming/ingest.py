@@ -28,11 +28,10 @@ def batch_table(folder: Folder, name: str, schema: StructType) -> Table:
     return Table(folder, name, declare(schema, batch_no=BIGINT), ["batch_no"])
 
 
-def append_batch(table: Table, rows: DataFrame, batch_no: int) -> DataFrame:
-    """Add a batch's rows, and return them as stored. A batch that runs again replaces its own."""
+def append_batch(table: Table, rows: DataFrame, batch_no: int) -> None:
+    """Add a batch's rows. A batch that runs again replaces its own."""
     numbered = rows.withColumn("batch_no", F.lit(batch_no).cast(BIGINT))
     table.replace_partitions(numbered, regroup=False)
-    return table.read().where(F.col("batch_no") == batch_no)
 
 
 def append_new_tickets(tickets: DataFrame, *, table: Table) -> DataStreamWriter:
@@ -66,7 +65,9 @@ def load_extracts(files: DataFrame, *, folder: Folder) -> DataStreamWriter:
         extracts = Extracts.from_texts(batch, shuffle_partitions(spark)).materialized()
 
         def append(name: str, rows: DataFrame) -> DataFrame:
-            return append_batch(batch_table(folder, name, rows.schema), rows, batch_no)
+            table = batch_table(folder, name, rows.schema)
+            append_batch(table, rows, batch_no)
+            return table.read().where(F.col("batch_no") == batch_no)
 
         def load(feed: str) -> DataFrame:
             stored = append(feed, TYPED_LINES[feed](extracts.lines))
@@ -84,6 +85,7 @@ def load_extracts(files: DataFrame, *, folder: Folder) -> DataStreamWriter:
         entries = extracts.layouts.selectExpr(
             "file_id", "feed", "coalesce(refusal, 'loaded') AS status"
         )
-        append("ledger", entries.join(counts, "file_id", "left").na.fill(0))
+        ledger = batch_table(folder, "ledger", LEDGER)
+        append_batch(ledger, entries.join(counts, "file_id", "left").na.fill(0), batch_no)
 
     return files.writeStream.foreachBatch(handle)

@@ -41,15 +41,19 @@ def test_a_large_file_keeps_its_line_numbers_across_splits(spark, tmp_path, sett
         assert_numbered_in_order(lines, 6001)
 
 
-def test_empty_compressed_and_stray_files_in_a_folder(spark, tmp_path, warehouse_dir):
-    landing = tmp_path / "landing"
-    for feed in ("fuel", "fule"):
-        (landing / feed).mkdir(parents=True)
-        (landing / feed / "july.csv.gz").write_bytes(gzip.compress(long_fuel_file(3).encode()))
+def test_empty_compressed_nested_and_stray_files_in_a_folder(spark, tmp_path, warehouse_dir):
+    landing = tmp_path / "landing zone"
+    for folder in ("fuel", "fuel/été #2", "fule", "."):
+        (landing / folder).mkdir(parents=True, exist_ok=True)
+        (landing / folder / "july.csv.gz").write_bytes(gzip.compress(long_fuel_file(3).encode()))
     (landing / "fuel" / "empty.CSV").touch()
-    assert values(extracts.csv_fuel_load(spark, str(landing)), "fuel_expense", "files") == [(5, 1)]
+    assert values(extracts.csv_fuel_load(spark, str(landing)), "fuel_expense", "files") == [(10, 2)]
     refused = extracts.extract_quarantine(spark, str(landing), warehouse_dir)
-    assert values(refused, "feed", "reason") == [("fuel", "no_header"), ("fule", "unknown_feed")]
+    assert values(refused, "feed", "reason") == [
+        (None, "unknown_feed"),
+        ("fuel", "no_header"),
+        ("fule", "unknown_feed"),
+    ]
 
 
 def test_a_month_closes_from_real_files_as_from_the_table(spark, awkward_dir, tmp_path, job_log):

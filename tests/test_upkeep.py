@@ -12,7 +12,7 @@ from aeromargin.plans.backfill import Backfill
 from aeromargin.plans.dashboard import Dashboard
 from aeromargin.plans.facts import open_facts, stored_facts
 from aeromargin.plans.inputs import RawTables
-from aeromargin.plans.late_deliveries import DeliveredFacts
+from aeromargin.plans.late_deliveries import DeliveredFacts, segments_late_upsert
 from aeromargin.plans.tie_outs import economics_restatement
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
@@ -21,6 +21,7 @@ from tests.builders import (
     FEEDS,
     at,
     data_files,
+    deliver,
     economics_of,
     frame,
     fuel,
@@ -83,6 +84,19 @@ def test_deliveries_add_up_to_a_rebuild_even_if_stopped_or_repeated(
     assert_same_rows(facts.fares.read().select(rebuilt.fares.columns), rebuilt.fares)
 
 
+def test_each_run_merges_what_has_arrived_since_the_last(spark, tmp_path, warehouse_dir):
+    def run(*arrived):
+        stored = segments_late_upsert(spark, deliver(tmp_path, "traffic", *arrived), warehouse_dir)
+        return values(stored, "dest", "pax", "change_type")
+
+    assert run(traffic()) == [("BBB", 800, "unchanged")]
+    second = [("BBB", 800, "unchanged"), ("CCC", 800, "inserted")]
+    assert run(traffic(dest="CCC", received_at=at("2023-10-01"))) == second
+    assert run() == second
+    third = [("BBB", 1600, "updated"), ("CCC", 800, "unchanged")]
+    assert run(traffic(received_at=at("2025-01-01"))) == third
+
+
 def test_a_failed_release_leaves_the_previous_dashboard_in_place(spark, warehouse_dir, monkeypatch):
     dashboard = Dashboard(Warehouse(spark, warehouse_dir))
     airports = frame(spark, feeds.AIRPORTS.schema, [])
