@@ -18,12 +18,20 @@ def join_summary(
     key spread over several tasks.
     """
     summary = materialize(summary)
-    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if measured_bytes(summary) <= limit:
+    if _fits_broadcast(summary):
         return rows.join(F.broadcast(summary), keys, how)
     return _salted_join(rows, summary, keys, how)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Compute ``keys`` once for several joins, and mark them for broadcast if they prove to fit.
+
+    Spark would come to the same choice by itself, but only after it has shuffled the other side.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if _fits_broadcast(keys) else keys
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """The size of ``frame`` in memory, from its actual rows and not from an estimate."""
     widths = [str(8 * (len(frame.columns) + 1))]
@@ -36,6 +44,11 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
 
 
+def _fits_broadcast(frame: DataFrame) -> bool:
+    limit = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return measured_bytes(frame) <= limit
+
+
 def _salted_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
     pieces = pieces_per_key(rows, keys)
     if pieces is None:

@@ -143,8 +143,3 @@ def parsing_tasks(spark: SparkSession, data_dir: str) -> int | None:
     cores = spark.sparkContext.defaultParallelism
     enough = cores * size_setting(spark, "spark.sql.files.maxPartitionBytes")
     return cores if Folder(spark, feeds.EXTRACT_FILES.path(data_dir)).size() < enough else None
-
-
-def received_before(instant: str) -> Column:
-    """True for rows that arrived before an ISO instant, such as ``2024-03-01T00:00:00Z``."""
-    return F.col("received_at") < F.lit(instant).cast("timestamp")

@@ -18,10 +18,11 @@ from aeromargin.operators.fares import (
     quarterly_tickets,
     with_ticket_keys,
 )
+from aeromargin.operators.joins import broadcast_if_small
 from aeromargin.operators.segments import TRAFFIC_TOTALS, flown_segments, traffic_totals
-from aeromargin.plans.inputs import Inputs, RawTables, received_before
+from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.schemas import BOOLEAN, MARKET_QUARTER, SEGMENT_KEY, STRING, declare
-from aeromargin.session import materialize, side_by_side
+from aeromargin.session import side_by_side
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table, within_partitions_of
@@ -74,6 +75,7 @@ class DeliveredFacts:
         own = F.col("delivery") == delivery
         touched = history.where(own).select(SEGMENT_KEY)
         if self.segments.is_complete():
+            touched = broadcast_if_small(touched)
             history = within_partitions_of(history, touched).join(touched, SEGMENT_KEY, "left_semi")
         seats_before = F.sum(F.when(~own, F.col("seats")))
         miles_before = F.sum(F.when(~own, F.col("distance")))
@@ -102,15 +104,17 @@ class DeliveredFacts:
         late_traffic = with_ticket_keys(self._traffic.read().where(own))
         late_tickets = tickets.where(own)
         touched = late_tickets.select(MARKET_QUARTER).union(late_traffic.select(MARKET_QUARTER))
-        segments = self.segments.read()
+        segments, scope = self.segments.read(), months_of(touched)
         if self.fares.is_complete():
-            touched = materialize(touched.distinct())
+            touched = broadcast_if_small(touched.distinct())
+            scope = broadcast_if_small(months_of(touched))
             tickets = within_partitions_of(tickets, touched, "year")
-            tickets = tickets.join(touched, MARKET_QUARTER, "left_semi")
-            in_reach = with_ticket_keys(within_partitions_of(segments, months_of(touched)))
-            segments = in_reach.join(touched, MARKET_QUARTER, "left_semi")
+            segments = with_ticket_keys(within_partitions_of(segments, scope))
+            tickets, segments = (
+                rows.join(touched, MARKET_QUARTER, "left_semi") for rows in (tickets, segments)
+            )
         fares = build_fares(tickets.groupBy(MARKET_QUARTER).agg(*sums(*TICKET_TOTALS)), segments)
-        self.fares.merge(fares.withColumn("delivery", F.lit(delivery)), months_of(touched))
+        self.fares.merge(fares.withColumn("delivery", F.lit(delivery)), scope)
         self._applied.mark(marker)
 
 
@@ -167,10 +171,11 @@ def _deliveries(
     Each cut, in microseconds, is recorded before its delivery is applied. A run that was stopped so
     finds the same deliveries again, even if more rows have arrived in the meantime.
     """
-    spark, cuts, arrival = home.spark, home / "cuts", F.unix_micros("received_at")
+    spark, cuts = home.spark, home / "cuts"
     tables = (feed.read(spark, data_dir).select("received_at") for feed in watched)
     first_load = F.unix_micros(F.lit(first_load_until).cast("timestamp"))
-    first_cut, last_cut = reduce(DataFrame.union, tables).agg(first_load, F.max(arrival) + 1).first()
+    everything = F.unix_micros(F.max("received_at")) + 1
+    first_cut, last_cut = reduce(DataFrame.union, tables).agg(first_load, everything).first()
 
     ends = sorted(map(int, cuts.names())) or [first_cut]
     if last_cut is not None and last_cut > ends[-1]:

@@ -1,11 +1,12 @@
 """Jobs that test the model's costs, fuel and revenue against the filings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromargin.operators import reconciliation, revenue
 from aeromargin.operators.quality import require_passed
 from aeromargin.plans.facts import Facts, open_facts
-from aeromargin.plans.inputs import RawTables, received_before
+from aeromargin.plans.inputs import RawTables
 from aeromargin.policy import COSTS, STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import SEGMENT_KEY
 from aeromargin.session import materialize, side_by_side
@@ -89,7 +90,8 @@ def economics_restatement(
     spark: SparkSession, data_dir: str, *, closed_at: str = "2024-03-01T00:00:00Z"
 ) -> DataFrame:
     """How the filings that arrived after a close changed each carrier's monthly results."""
-    closed = Facts(RawTables(spark, data_dir, received=received_before(closed_at)))
+    in_time = F.col("received_at") < F.lit(closed_at).cast("timestamp")
+    closed = Facts(RawTables(spark, data_dir, received=in_time))
     final = Facts(RawTables(spark, data_dir))
     views = side_by_side(spark, lambda: closed.economics, lambda: final.economics)
     return reconciliation.restatement(*views)

@@ -14,7 +14,7 @@ from aeromargin.functions.periods import quarter_months, year_and_quarter
 from aeromargin.operators import conform, fares
 from aeromargin.operators.allocation import allocate_to
 from aeromargin.operators.financials import THOUSANDS, combine_filings
-from aeromargin.operators.joins import join_summary
+from aeromargin.operators.joins import broadcast_if_small
 from aeromargin.operators.segments import flown_segments, traffic_totals
 from aeromargin.schemas import CARRIER_MONTH, CARRIER_QUARTER, SEGMENT_KEY, declare
 from aeromargin.sources.tables import Table, within_partitions_of
@@ -70,10 +70,11 @@ def keep_economics(
     def apply(totals: DataFrame) -> None:
         _merge_segments(segments, totals)
         quarters = totals.withColumns(year_and_quarter()).select(CARRIER_QUARTER).distinct()
-        months = quarters.select("carrier", F.explode(quarter_months()).alias("month"))
+        changed = broadcast_if_small(quarters.withColumn("month", F.explode(quarter_months())))
+        months = changed.select(CARRIER_MONTH)
         stored = within_partitions_of(segments.read(), months).select(schemas.SEGMENTS.names)
-        affected = join_summary(stored, months, CARRIER_MONTH, "left_semi")
-        tickets = join_summary(ticket_totals, quarters, CARRIER_QUARTER, "left_semi")
+        affected = stored.join(months, CARRIER_MONTH, "left_semi")
+        tickets = ticket_totals.join(changed, CARRIER_QUARTER, "left_semi")
         routes = fares.with_ticket_fares(affected, tickets)
         economics.merge(allocate_to(routes, affected, filings), months)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aeromargin import session
 from aeromargin.errors import AeromarginError
 from aeromargin.operators import ordering, skew
-from aeromargin.operators.joins import join_summary, measured_bytes
+from aeromargin.operators.joins import broadcast_if_small, join_summary, measured_bytes
 from aeromargin.operators.ordering import with_running_totals
 from aeromargin.operators.rankings import ranked_routes
 from aeromargin.operators.segments import build_segments
@@ -67,6 +67,13 @@ def test_a_hot_key_is_spread_over_several_tasks(spark, setting, skewed):
     assert max(tasks.values()) < 1200
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [("1MB", True), ("100b", False)])
+def test_keys_are_broadcast_only_if_they_fit(spark, setting, plan_of, skewed, limit, broadcast):
+    with setting(BROADCAST_LIMIT, limit):
+        keys = broadcast_if_small(spark.range(10**6).selectExpr("id % 30 AS key").distinct())
+        assert ("Broadcast" in plan_of(skewed.join(keys, "key", "left_semi"))) == broadcast
+
+
 def test_a_summary_is_measured_by_its_content(spark):
     wide = spark.range(10).selectExpr("repeat('é', 500) AS text", "array_repeat(id, 100) AS many")
     assert measured_bytes(wide) >= 10 * (1000 + 800)
