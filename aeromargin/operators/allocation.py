@@ -45,8 +45,20 @@ def allocate_to(
     policy: AllocationPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """:func:`allocate` for ``routes`` that have their fares; ``network`` is all the segments."""
-    shared = with_shares(with_revenue(routes), network, financials, {"burn": modelled_burn(policy)})
-    return with_margin(shared.withColumns(allocated_costs(policy))).select(PRICED_ECONOMICS.names)
+    results = with_results(routes, network, financials, policy, modelled_burn(policy))
+    return results.select(PRICED_ECONOMICS.names)
+
+
+def with_results(
+    routes: DataFrame,
+    network: DataFrame,
+    financials: DataFrame,
+    policy: AllocationPolicy,
+    burn: Column,
+) -> DataFrame:
+    """:func:`allocate_to` with any model of fuel ``burn``, keeping all columns and workings."""
+    shared = with_shares(with_revenue(routes), network, financials, {"burn": burn})
+    return with_margin(shared.withColumns(allocated_costs(policy)))
 
 
 def allocate_under_each(

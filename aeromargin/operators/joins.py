@@ -1,11 +1,14 @@
 """Joining many rows to one row per key, when a single key may hold a third of the rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeromargin.operators.skew import pieces_per_key
-from aeromargin.session import materialize, size_setting
+from aeromargin.session import materialize, shuffle_partitions, size_setting
 
 
 def join_summary(
@@ -32,6 +35,21 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if _fits_broadcast(keys) else keys
 
 
+@contextmanager
+def partitioned_for_joins(rows: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
+    """Shuffle and sort materialized ``rows`` once, for a loop that joins them on ``keys``.
+
+    Unlike a checkpoint, a cache remembers its partitioning. A lost block is simply rebuilt.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    cached = rows.repartition(partitions, *keys).sortWithinPartitions(keys).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """The size of ``frame`` in memory, from its actual rows and not from an estimate."""
     widths = [str(8 * (len(frame.columns) + 1))]

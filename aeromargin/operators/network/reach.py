@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import sums
-from aeromargin.operators.joins import join_summary
+from aeromargin.operators.joins import join_summary, partitioned_for_joins
 from aeromargin.operators.rollups import market_years
 from aeromargin.schemas import CARRIER_YEAR
 from aeromargin.session import materialize
@@ -32,8 +32,9 @@ def hub_reach(economics: DataFrame) -> DataFrame:
     )
     start = formulas(airport="hub", least_cost="0D", fewest_legs="0", improved="true")
     reached = hubs.select(*CARRIER_YEAR, *start)
-    while not reached.where("improved").isEmpty():
-        reached = materialize(_relax(reached, links))
+    with partitioned_for_joins(links, _AIRPORT) as outgoing:
+        while not reached.where("improved").isEmpty():
+            reached = materialize(_relax(reached, outgoing))
     return join_summary(reached, hubs, CARRIER_YEAR).select(
         *_AIRPORT, "hub", "least_cost", "fewest_legs"
     )

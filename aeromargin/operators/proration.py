@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aeromargin.functions import formulas
 from aeromargin.functions.geo import great_circle_miles
 from aeromargin.functions.numbers import finite, sums
+from aeromargin.operators.fares import with_ticket_keys
 from aeromargin.operators.joins import join_summary
 from aeromargin.schemas import CARRIER_QUARTER, MARKET_QUARTER
 
@@ -40,6 +41,29 @@ def prorate_over_legs(tickets: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def network_contribution(economics: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each flown market-quarter's margin by itself, and with ticket revenue prorated over legs.
+
+    ``legs`` is :func:`prorate_over_legs`; a market that no ticket travelled keeps its own revenue.
+    A ``feeder`` loses money by itself but earns it once its connecting passengers count.
+    """
+    flown = with_ticket_keys(economics).groupBy(MARKET_QUARTER)
+    return (
+        flown.agg(*sums("revenue", "total_cost", "margin"))
+        .join(legs, MARKET_QUARTER, "left")
+        .select(
+            *MARKET_QUARTER,
+            "total_cost",
+            "margin",
+            *formulas(
+                connecting_revenue="coalesce(connecting_revenue, 0)",
+                network_margin="coalesce(local_revenue + connecting_revenue, revenue) - total_cost",
+            ),
+        )
+        .withColumn("feeder", F.expr("margin < 0 AND network_margin >= 0"))
+    )
+
+
 def _path() -> Column:
     """The airports travelled; just the market's ends if the ticket's own list is unusable."""
     stops = F.split("airport_group", ":")

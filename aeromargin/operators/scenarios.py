@@ -113,6 +113,17 @@ def rank_shifts(economics: DataFrame, pct: float) -> DataFrame:
     )
 
 
+def margin_ranges(configured: DataFrame) -> DataFrame:
+    """Each route's lowest and highest margin over the policies that it was allocated under."""
+    verdict = (
+        F.when(F.col("lowest_margin") >= 0, "earns")
+        .when(F.col("highest_margin") < 0, "loses")
+        .otherwise("depends")
+    )
+    extremes = formulas(lowest_margin="min(margin)", highest_margin="max(margin)")
+    return configured.groupBy(SEGMENT_KEY).agg(*extremes).withColumn("verdict", verdict)
+
+
 def break_even_points(economics: DataFrame) -> DataFrame:
     """The load factor, the yield and the fuel price change at which each route's margin is 0."""
     load_factor = ratio("rpms", "asms")

@@ -1,9 +1,11 @@
 """Jobs on delivered CSV files.
 
 ``data_dir`` holds either the table ``extract_files`` or the files themselves, in the subfolders
-``traffic``, ``fuel``, ``costs`` and ``tickets``. A bad file or line never stops the others: a load
-lists the files that it refused, with what they lack, in the table ``refused_<feed>_files``.
-``aliases`` teaches a job further column names, such as ``fuel.carrier=UNIQUE_CARRIER``.
+``traffic``, ``fuel``, ``costs`` and ``tickets``. A load of one feed also takes just that feed's
+folder, or a single file. ``aliases`` adds column names, such as ``fuel.carrier=UNIQUE_CARRIER``.
+
+A bad file or line never stops the others: a load lists the files that it refused, with what they
+lack, in the table ``refused_<feed>_files``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +59,7 @@ def csv_traffic_union(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """The lines of all traffic files as one typed table, with columns matched by name."""
-    extracts = open_extracts(spark, data_dir, aliases).of_feed("traffic")
+    extracts = open_extracts(spark, data_dir, aliases, feed="traffic")
     _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_traffic_files")
     return loads.traffic_lines(extracts.lines)
 
@@ -66,7 +68,7 @@ def csv_fuel_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """Fuel dollars and gallons per carrier and month from the fuel files, with their number."""
-    extracts = open_extracts(spark, data_dir, aliases).of_feed("fuel")
+    extracts = open_extracts(spark, data_dir, aliases, feed="fuel")
     _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_fuel_files")
     return (
         DeliveredFiles(spark, extracts.lines)
@@ -84,7 +86,7 @@ def csv_cost_load(
     The table ``cost_files`` records the columns and the unit that were chosen for each file.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts = open_extracts(spark, data_dir, aliases).of_feed("costs")
+    extracts = open_extracts(spark, data_dir, aliases, feed="costs")
     _report_refused_files(extracts, warehouse, "refused_costs_files")
     filed = loads.filed_costs(extracts.lines)
     units = loads.file_units(filed)
@@ -97,7 +99,7 @@ def csv_ticket_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
 ) -> DataFrame:
     """Tickets, passengers and revenue per carrier, quarter and market from the ticket files."""
-    extracts = open_extracts(spark, data_dir, aliases).of_feed("tickets")
+    extracts = open_extracts(spark, data_dir, aliases, feed="tickets")
     _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_tickets_files")
     return quarterly_tickets(DeliveredFiles(spark, extracts.lines).tickets())
 

@@ -129,13 +129,17 @@ class DeliveredFiles:
         return loads.kept_tickets(loads.ticket_lines(self.lines), self.carrier)
 
 
-def open_extracts(spark: SparkSession, data_dir: str, aliases: Iterable[str] = ()) -> Extracts:
-    """The delivered files in ``data_dir``: its ``extract_files`` table, or ``<feed>/*.csv``."""
+def open_extracts(
+    spark: SparkSession, data_dir: str, aliases: Iterable[str] = (), feed: str | None = None
+) -> Extracts:
+    """The delivered files, of one ``feed`` or all: the ``extract_files`` table, else real files."""
     vocabulary = STANDARD_VOCABULARY.with_aliases(aliases)
-    if not Folder(spark, feeds.EXTRACT_FILES.path(data_dir)).exists():
-        return Extracts.from_splits(*read_csv_folder(spark, data_dir), vocabulary)
-    files = feeds.EXTRACT_FILES.read(spark, data_dir)
-    return Extracts.from_texts(files, parsing_tasks(spark, data_dir), vocabulary)
+    if feeds.EXTRACT_FILES.file_name in Folder(spark, data_dir).names():
+        files = feeds.EXTRACT_FILES.read(spark, data_dir)
+        extracts = Extracts.from_texts(files, parsing_tasks(spark, data_dir), vocabulary)
+    else:
+        extracts = Extracts.from_splits(*read_csv_folder(spark, data_dir, feed), vocabulary)
+    return extracts.of_feed(feed) if feed else extracts
 
 
 def parsing_tasks(spark: SparkSession, data_dir: str) -> int | None:

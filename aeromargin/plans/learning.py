@@ -6,10 +6,23 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromargin.models import burn_rates, clusters, fare_model, forecast, lines, loss_risk, weights
-from aeromargin.plans.facts import open_facts
+from aeromargin.models import (
+    burn_rates,
+    calibration,
+    clusters,
+    fare_model,
+    forecast,
+    lines,
+    loss_risk,
+    weights,
+)
+from aeromargin.operators.allocation import with_results
+from aeromargin.operators.fares import with_ticket_fares
+from aeromargin.plans.facts import BASE_FACTS, open_facts
 from aeromargin.plans.inputs import RawTables
-from aeromargin.session import materialize
+from aeromargin.policy import COSTS, STANDARD_POLICY
+from aeromargin.schemas import SEGMENT_KEY
+from aeromargin.session import materialize, side_by_side
 from aeromargin.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,6 +89,33 @@ def market_fare_model(
     return predictions
 
 
+def calibrated_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route economics with imputed block hours, learned burn rates and modelled fallback fares."""
+    facts = open_facts(spark, data_dir)
+    facts.ensure(*BASE_FACTS)
+    traffic = facts.inputs.traffic()
+
+    def predict_fares() -> DataFrame:
+        markets = materialize(fare_model.market_quarters(facts.segments, facts.inputs.tickets()))
+        return fare_model.predict(markets, fare_model.fit(markets))
+
+    predictions, hours, rates = side_by_side(
+        spark,
+        predict_fares,
+        lambda: lines.impute_block_hours(traffic),
+        lambda: burn_rates.fit_burn_rates(traffic, facts.inputs.fuel()),
+    )
+    flown = calibration.with_imputed_hours(facts.segments, hours)
+    segments = calibration.with_learned_burn(flown, rates)
+    ticketed = with_ticket_fares(segments, facts.ticket_totals)
+    routes = calibration.with_modelled_yields(ticketed, predictions)
+    burn = F.expr("block_hours * burn_rate")
+    workings = ["block_hours", "imputed_block_hours", "burn_rate", "yield_source"]
+    return with_results(routes, segments, facts.filings, STANDARD_POLICY, burn).select(
+        *SEGMENT_KEY, *workings, "revenue", *COSTS, "total_cost", "margin"
+    )
+
+
 def passenger_forecast(
     spark: SparkSession,
     data_dir: str,

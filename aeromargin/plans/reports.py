@@ -5,7 +5,7 @@ Pass the ``warehouse_dir`` that ``all_carrier_economics`` filled to skip the all
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromargin.operators import rankings, rollups, stage_length, trends
+from aeromargin.operators import proration, rankings, rollups, stage_length, trends
 from aeromargin.plans.facts import open_facts
 from aeromargin.sources import feeds
 
@@ -64,6 +64,15 @@ def round_trip_profitability(
     return rollups.round_trips(open_facts(spark, data_dir, warehouse_dir).economics)
 
 
+def network_contribution(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Quarterly market margins with connecting revenue, to find losers that feed the network."""
+    facts = open_facts(spark, data_dir, warehouse_dir)
+    legs = proration.prorate_over_legs(facts.inputs.tickets(), feeds.AIRPORTS.read(spark, data_dir))
+    return proration.network_contribution(facts.economics, legs)
+
+
 def profit_concentration(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

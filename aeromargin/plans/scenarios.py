@@ -174,6 +174,13 @@ def configured_allocation(
     return reduce(DataFrame.unionByName, passes).select(_CONFIGURED.names)
 
 
+def policy_sensitivity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Whether each route earns or loses under every stored policy, or depends on the choice."""
+    return scenarios.margin_ranges(configured_allocation(spark, data_dir, warehouse_dir))
+
+
 def _store_shocked(facts: StoredFacts, month: str, pct: float) -> DataFrame:
     shocked = scenarios.shock_fuel(facts.financials, month, pct)
     return facts.warehouse.save("shocked_financials", shocked)

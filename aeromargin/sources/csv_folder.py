@@ -9,9 +9,12 @@ from aeromargin.session import literal_rows
 from aeromargin.sources.folders import Folder
 
 
-def read_csv_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def read_csv_folder(
+    spark: SparkSession, root: str, feed: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The files (``file_id``, ``file_name``, ``feed``) and their lines.
 
+    Where only one ``feed`` is wanted, ``root`` may also be a file of it, or a folder of such files.
     Files are read as plain text, so Spark cuts a large one into splits. A line has ``file_id``,
     ``split`` (its split's byte offset), ``serial`` (consecutive within a split) and ``line_text``.
     """
@@ -19,7 +22,9 @@ def read_csv_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
         root, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]*", recursiveFileLookup=True
     )
     # A file is known by its path below the root: what follows the scheme, the host and the root.
-    below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{Folder(spark, root).depth()}}}/(.*)"
+    folder = Folder(spark, root)
+    depth = folder.depth() - 1 if folder.is_file() else folder.depth()
+    below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)"
     lines = text.select(
         *formulas(
             file_id=F.xxhash64(F.regexp_extract("_metadata.file_path", below_root, 1)),
@@ -31,5 +36,6 @@ def read_csv_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     # An empty file has no line to be noticed by, so the files come from Spark's own listing.
     listed = literal_rows(spark, [(path,) for path in text.inputFiles()], declare(path=STRING))
     name = F.regexp_extract("path", below_root, 1)
-    feed = F.nullif(F.regexp_extract(name, "^([^/]+)/", 1), F.lit(""))
-    return listed.select(*formulas(file_id=F.xxhash64(name), file_name=name, feed=feed)), lines
+    subfolder = F.nullif(F.regexp_extract(name, "^([^/]+)/", 1), F.lit(""))
+    own_feed = F.coalesce(subfolder, F.lit(None if feed in folder.names() else feed))
+    return listed.select(*formulas(file_id=F.xxhash64(name), file_name=name, feed=own_feed)), lines

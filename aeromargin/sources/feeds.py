@@ -21,9 +21,14 @@ class Feed:
     schema: StructType
     optional: tuple[str, ...] = ()
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or folder."""
+        return f"{self.name}.parquet"
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
-        return f"{data_dir}/{self.name}.parquet"
+        return f"{data_dir}/{self.file_name}"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table under its declared schema. Raises if a required column is missing.

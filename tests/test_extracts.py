@@ -56,6 +56,13 @@ def test_empty_compressed_nested_and_stray_files_in_a_folder(spark, tmp_path, wa
     ]
 
 
+@pytest.mark.parametrize(("source", "files"), [(".", 2), ("july.csv", 1)])
+def test_a_load_of_one_feed_takes_a_bare_folder_or_one_file(spark, tmp_path, source, files):
+    for name in ("july.csv", "july again.csv"):
+        (tmp_path / name).write_text(long_fuel_file(2))
+    assert values(extracts.csv_fuel_load(spark, str(tmp_path / source)), "files") == [files]
+
+
 def test_a_month_closes_from_real_files_as_from_the_table(spark, awkward_dir, tmp_path, job_log):
     for file in pq.read_table(feeds.EXTRACT_FILES.path(awkward_dir)).to_pylist():
         folder = tmp_path / str(file["feed"])

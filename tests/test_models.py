@@ -9,6 +9,7 @@ from aeromargin.models import burn_rates, clusters, fare_model, forecast, loss_r
 from aeromargin.operators import conform
 from aeromargin.plans import learning
 from aeromargin.policy import AllocationPolicy
+from aeromargin.schemas import SEGMENT_KEY
 from aeromargin.sources import feeds
 from tests.builders import (
     cost,
@@ -115,6 +116,47 @@ def test_one_known_market_sets_the_yield_of_all(spark):
     assert values(predictions, "predicted_fare") == pytest.approx([150, 300])
 
 
+def test_calibration_replaces_all_three_fallbacks(spark, tmp_path):
+    flights, filings = [], []
+    for unit in range(40):
+        hours = {"SMALL": 1.0 + unit, "LARGE": 5.0}
+        history = {"carrier": "ZZ", "entity_id": unit}
+        for fleet, flown in hours.items():
+            flights.append(traffic(**history, aircraft_type=fleet, ramp_to_ramp=60 * flown))
+        filings.append(fuel(**history, sdomt_gallons=100 * hours["SMALL"] + 300 * hours["LARGE"]))
+    timed = {"carrier": "YY", "aircraft_type": "RARE"}
+    flights += [traffic(**timed), traffic(**timed, distance=1000.0, ramp_to_ramp=1200.0)]
+    flights += [
+        traffic(aircraft_type="SMALL"),
+        traffic(dest="CCC", aircraft_type="LARGE"),
+        traffic(dest="DDD", aircraft_type="RARE", distance=750.0, ramp_to_ramp=None, passengers=0),
+    ]
+    data_dir = write_tables(
+        tmp_path, traffic=flights, fuel=[*filings, fuel(sdomt_gallons=None)], tickets=[ticket()]
+    )
+    economics = learning.calibrated_economics(spark, data_dir).where("carrier = 'WN'")
+    small, large, rare = rows = economics.orderBy("dest").collect()
+    assert [row.yield_source for row in rows] == ["tickets", "model", "flat"]
+    assert large.revenue == pytest.approx(800 * 150)
+    assert large.fuel_cost == pytest.approx(3 * small.fuel_cost)
+    assert rare.block_hours == rare.imputed_block_hours == pytest.approx(15)
+    assert 100 < rare.burn_rate < 300
+    assert sum(row.total_cost for row in rows) == pytest.approx(12_000)
+
+
+def test_calibration_keeps_every_route_and_all_ticketed_revenue(spark, awkward_dir):
+    def key(row) -> tuple:
+        return tuple(row[name] for name in SEGMENT_KEY)
+
+    baseline = {key(row): row for row in specified_rows(awkward_dir, "all_carrier_economics")}
+    calibrated = learning.calibrated_economics(spark, awkward_dir).collect()
+    assert sorted(map(key, calibrated)) == sorted(baseline)
+    for row in calibrated:
+        before = baseline[key(row)]
+        assert row.block_hours - row.imputed_block_hours == pytest.approx(before["block_hours"])
+        assert row.yield_source == "model" or row.revenue == pytest.approx(before["revenue"])
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, medium_dir):
     rows = learning.passenger_forecast(spark, medium_dir).collect()
     flown = {

@@ -17,6 +17,7 @@ TESTED_ELSEWHERE = {
     "approx_fare_quantiles",
     "approx_unit_cost_bands",
     "burn_rate_fit",
+    "calibrated_economics",
     "economics_restatement",
     "loss_risk_model",
     "market_fare_model",
