@@ -16,7 +16,7 @@ from aeromargin.functions import formulas
 from aeromargin.operators.joins import join_summary
 from aeromargin.policy import FUEL
 from aeromargin.schemas import DOUBLE, STRING, declare
-from aeromargin.session import literal_rows, materialize, store_scratch
+from aeromargin.session import literal_rows, materialize
 
 # Up to this many aircraft types, the normal equations take 2 MB and are solved directly.
 DIRECT_SOLVE_FLEETS = 500
@@ -115,8 +115,7 @@ def _solve_iteratively(entries: DataFrame, fleets: DataFrame) -> DataFrame:
             .agg(F.expr("sum(hours * heading) AS along"))
         )
         bends = entries.join(along, _OBSERVATION).groupBy("fleet_type")
-        # A stored table, unlike a checkpoint, does not carry the joins' size estimates onwards.
-        state = store_scratch(state.join(bends.agg(bend), "fleet_type"))
+        state = materialize(state.join(bends.agg(bend), "fleet_type"))
         step = norm / state.selectExpr("sum(heading * bend)").first()[0]
         gradient = F.col("gradient") - F.col("bend") * step
         previous, norm = norm, state.select(F.sum(gradient * gradient)).first()[0]

@@ -81,13 +81,13 @@ def with_outcomes(scores: DataFrame, quarters: DataFrame, quarter: int) -> DataF
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
     """Area under the ROC curve and squared error, beside that of the best constant probability."""
-    judged = scored.where("actual_loss IS NOT NULL").selectExpr("*", "double(actual_loss) AS label")
-    error, constant_error = judged.selectExpr(
+    known = scored.where("actual_loss IS NOT NULL").selectExpr("*", "double(actual_loss) AS label")
+    error, constant_error = known.selectExpr(
         "avg(pow(loss_probability - label, 2))", "var_pop(label)"
     ).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="loss_probability")
     return {
-        "roc_area": area.evaluate(judged) if constant_error else None,
+        "roc_area": area.evaluate(known) if constant_error else None,
         "squared_error": error,
         "constant_squared_error": constant_error,
     }

@@ -44,7 +44,7 @@ def fare_outliers(tickets: DataFrame, factor: float, min_tickets: int) -> DataFr
     enough = F.col("total_weight") >= min_tickets
     columns = ["mkt_id", "carrier", *_FARE_GROUP, "fare", "median_fare"]
     ordinary, hot = split_hot(tickets, _FARE_GROUP)
-    judged = (
+    assessed = (
         _order_tickets(ordinary, "tickets")
         .where(enough)
         .withColumn("median_fare", _fare_reaching(50).over(Window.partitionBy(_FARE_GROUP)))
@@ -54,11 +54,11 @@ def fare_outliers(tickets: DataFrame, factor: float, min_tickets: int) -> DataFr
         markets = _order_fares(hot, "tickets").where(enough).groupBy(_FARE_GROUP)
         medians = markets.agg(_fare_reaching(50).alias("median_fare"))
         hot_tickets = join_summary(priced_tickets(hot), medians, _FARE_GROUP)
-        judged = judged.union(hot_tickets.select(columns))
+        assessed = assessed.union(hot_tickets.select(columns))
 
     fare, median = F.col("fare"), F.col("median_fare")
     side = F.when(fare > median * factor, "high").when(fare < median / factor, "low")
-    return judged.withColumn("side", side).where("side IS NOT NULL")
+    return assessed.withColumn("side", side).where("side IS NOT NULL")
 
 
 def _order_tickets(tickets: DataFrame, weight: str) -> DataFrame:

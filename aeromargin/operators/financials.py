@@ -18,7 +18,7 @@ FUEL_MEASURES = ["fuel_expense", "fuel_gallons"]
 
 
 def unit_for(largest_cell: Column) -> Column:
-    """The dollars that a filed 1 stands for, judging by the largest cell of the filing."""
+    """The dollars that a filed 1 stands for, going by the largest cell of the filing."""
     return F.when(largest_cell >= WHOLE_DOLLAR_CELL, 1.0).otherwise(THOUSANDS)
 
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +24,8 @@ def join_summary(
     summary = materialize(summary)
     if _fits_broadcast(summary):
         return rows.join(F.broadcast(summary), keys, how)
-    return _salted_join(rows, summary, keys, how)
+    # The hint keeps Spark from broadcasting, on a low estimate, what was just measured as large.
+    return SaltedRows.of(rows, keys).join(summary.hint("merge"), how)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -35,19 +37,43 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if _fits_broadcast(keys) else keys
 
 
-@contextmanager
-def partitioned_for_joins(rows: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
-    """Shuffle and sort materialized ``rows`` once, for a loop that joins them on ``keys``.
-
-    Unlike a checkpoint, a cache remembers its partitioning. A lost block is simply rebuilt.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    cached = rows.repartition(partitions, *keys).sortWithinPartitions(keys).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+@dataclass(frozen=True)
+class SaltedRows:
+    """The many-rows side of a shuffle join, with its hot keys, if any, spread by a salt."""
+
+    rows: DataFrame
+    keys: list[str]
+    pieces: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: list[str]) -> "SaltedRows":
+        """Find the hot keys of ``rows``, and salt them."""
+        pieces = pieces_per_key(rows, keys)
+        if pieces is None:
+            return cls(rows, keys, None)
+        # Salting by input partition also separates identical rows, and a retried task repeats it.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+        return cls(salted, [*keys, "_salt"], pieces)
+
+    def join(self, summary: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to one row per key. Only the hot keys' rows of ``summary`` are copied."""
+        if self.pieces is not None:
+            summary = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+        return self.rows.join(summary, self.keys, how).drop("_salt")
+
+    @contextmanager
+    def partitioned(self) -> Iterator["SaltedRows"]:
+        """Shuffle and sort the rows once, for a loop that joins them again and again.
+
+        Unlike a checkpoint, a cache remembers its partitioning. A lost block is simply rebuilt.
+        """
+        partitions = shuffle_partitions(self.rows.sparkSession)
+        cached = self.rows.repartition(partitions, *self.keys).sortWithinPartitions(self.keys)
+        try:
+            cached.persist().count()
+            yield replace(self, rows=cached)
+        finally:
+            cached.unpersist()
 
 
 def measured_bytes(frame: DataFrame) -> int:
@@ -65,13 +91,3 @@ def measured_bytes(frame: DataFrame) -> int:
 def _fits_broadcast(frame: DataFrame) -> bool:
     limit = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return measured_bytes(frame) <= limit
-
-
-def _salted_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
-    pieces = pieces_per_key(rows, keys)
-    if pieces is None:
-        return rows.join(summary.hint("merge"), keys, how)
-    # Salting by input partition also separates identical rows, and a retried task repeats it.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

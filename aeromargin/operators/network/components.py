@@ -4,65 +4,75 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 adds links, and it roughly halves a chain in each iteration instead of walking along it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
+from aeromargin.operators.joins import join_summary
+from aeromargin.operators.skew import pieces_per_key
 from aeromargin.schemas import CARRIER_MONTH
 from aeromargin.session import materialize
 
 _AIRPORT = [*CARRIER_MONTH, "airport"]
 
+# Takes rows, a group's columns and named aggregates, and gives each row its group's aggregates.
+Annotate = Callable[..., DataFrame]
+
 
 def components(segments: DataFrame) -> DataFrame:
     """Each airport of each carrier-month, with its component's smallest code and its size."""
     ends = formulas(airport="greatest(origin, dest)", other="least(origin, dest)")
     links = materialize(segments.select(*CARRIER_MONTH, *ends).distinct())
-    neighbours = _neighbourhoods(links.where("airport != other"))
+    # In the end one airport is linked to its whole component. A window over its neighbours is the
+    # quicker way, but only safe if no network is too large for a task.
+    annotate = _by_window if pieces_per_key(links, CARRIER_MONTH) is None else _by_join
+
+    neighbours = _neighbourhoods(links.where("airport != other"), annotate)
     # Every component is a star once no airport has both a smaller neighbour and another one.
     while not neighbours.where("smallest < airport AND degree > 1").isEmpty():
-        neighbours = _neighbourhoods(_small_star(_large_star(neighbours)).distinct())
+        tightened = _small_star(_large_star(neighbours), annotate)
+        neighbours = _neighbourhoods(tightened.distinct(), annotate)
 
     loops = links.where("airport = other").selectExpr(*_AIRPORT, "airport AS smallest")
-    return (
-        neighbours.select(*_AIRPORT, "smallest")
+    members = (
+        neighbours.select(loops.columns)
         .unionByName(loops)
         .groupBy(_AIRPORT)
         .agg(F.min("smallest").alias("component"))
-        .withColumn(
-            "component_airports",
-            F.count("*").over(Window.partitionBy(*CARRIER_MONTH, "component")),
-        )
     )
+    sized = annotate(members, [*CARRIER_MONTH, "component"], component_airports="count(*)")
+    return sized.select(*_AIRPORT, "component", "component_airports")
 
 
-def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Each link from both ends, with the airport's ``degree`` and the ``smallest`` code around it.
-
-    A window here holds one airport's distinct neighbours, so the list of airports bounds it.
-    """
-    around = Window.partitionBy(_AIRPORT)
+def _neighbourhoods(links: DataFrame, annotate: Annotate) -> DataFrame:
+    """Each link from both ends, with the airport's ``degree`` and the ``smallest`` code near it."""
     both_ways = "stack(2, airport, other, other, airport) AS (airport, other)"
-    return materialize(
-        links.selectExpr(*CARRIER_MONTH, both_ways).withColumns(
-            {
-                "smallest": F.least("airport", F.min("other").over(around)),
-                "degree": F.count("*").over(around),
-            }
-        )
-    )
+    ends = links.selectExpr(*CARRIER_MONTH, both_ways)
+    smallest = "min(least(airport, other))"
+    return materialize(annotate(ends, _AIRPORT, smallest=smallest, degree="count(*)"))
 
 
 def _large_star(neighbours: DataFrame) -> DataFrame:
-    """Link each airport's larger neighbours to the smallest airport around it."""
+    """Link each airport's larger neighbours to the smallest airport near it."""
     return neighbours.where("other > airport").selectExpr(
         *CARRIER_MONTH, "other AS airport", "smallest AS other"
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, annotate: Annotate) -> DataFrame:
     """Link each airport and its smaller neighbours to the smallest of them."""
-    smallest = F.min("other").over(Window.partitionBy(_AIRPORT))
-    return links.withColumn("smallest", smallest).selectExpr(
+    return annotate(links, _AIRPORT, smallest="min(other)").selectExpr(
         *CARRIER_MONTH, "if(other = smallest, airport, other) AS airport", "smallest AS other"
     )
+
+
+def _by_window(rows: DataFrame, group: list[str], **aggregates: str) -> DataFrame:
+    window = Window.partitionBy(group)
+    return rows.withColumns({name: F.expr(sql).over(window) for name, sql in aggregates.items()})
+
+
+def _by_join(rows: DataFrame, group: list[str], **aggregates: str) -> DataFrame:
+    rows = materialize(rows)
+    return join_summary(rows, rows.groupBy(group).agg(*formulas(**aggregates)), group)

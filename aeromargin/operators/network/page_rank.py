@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
-from aeromargin.operators.joins import join_summary
+from aeromargin.operators.joins import SaltedRows, join_summary
 from aeromargin.operators.rollups import market_years
 from aeromargin.schemas import CARRIER_YEAR
 from aeromargin.session import materialize
@@ -24,6 +24,7 @@ def hub_rank(segments: DataFrame, iterations: int = 20, damping: float = 0.85) -
     """Each airport's ``score`` after a fixed number of iterations; a network's scores sum to 1."""
     markets = market_years(segments, "pax").where("pax > 0 AND origin != dest")
     flows = _flows(materialize(markets))
+    outgoing = SaltedRows.of(flows, _ORIGIN)
 
     # The pool's links are a network's uniform distribution: where it starts, and where it restarts.
     uniform = F.expr(f"if(origin = {_POOL}, share, 0)")
@@ -35,7 +36,7 @@ def hub_rank(segments: DataFrame, iterations: int = 20, damping: float = 0.85) -
         )
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        received = flows.join(scores, _ORIGIN, "left").withColumn("received", passed_on)
+        received = outgoing.join(scores, "left").withColumn("received", passed_on)
     airports = received.groupBy(*CARRIER_YEAR, F.col("dest").alias("airport"))
     return airports.agg(F.sum("received").alias("score"))
 
@@ -51,10 +52,12 @@ def _flows(links: DataFrame) -> DataFrame:
     from_pool = join_summary(airports, sizes, CARRIER_YEAR).selectExpr(
         *CARRIER_YEAR, f"{_POOL} AS origin", "airport AS dest", "share"
     )
-    flown = links.join(airports.withColumnRenamed("airport", "origin"), _ORIGIN).selectExpr(
+    departures = airports.withColumnRenamed("airport", "origin")
+    flown = join_summary(links, departures, _ORIGIN).selectExpr(
         *_ORIGIN, "dest", "pax / boarded AS share"
     )
     arrivals = airports.select(
         *CARRIER_YEAR, *formulas(dest="airport", held_at=f"if(boarded > 0, airport, {_POOL})")
     )
-    return materialize(flown.unionByName(from_pool).join(arrivals, [*CARRIER_YEAR, "dest"]))
+    flows = flown.unionByName(from_pool)
+    return materialize(join_summary(flows, arrivals, [*CARRIER_YEAR, "dest"]))

@@ -46,10 +46,10 @@ def prune_losing_markets(
     for pass_no in range(1, max_passes + 1):
         stacked = remaining.unionByName(expenses, allowMissingColumns=True)
         cores = stacked.groupBy(CARRIER_MONTH).agg(*totals)
-        judged = materialize(
+        assessed = materialize(
             join_summary(remaining, cores, CARRIER_MONTH).select(*remaining.columns, last_margin)
         )
-        losers, survivors = judged.where("last_margin < 0"), judged.where("NOT last_margin < 0")
+        losers, survivors = assessed.where("last_margin < 0"), assessed.where("NOT last_margin < 0")
         if losers.isEmpty():
             break
         dropped.append(_outcome(losers, pass_no))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import sums
-from aeromargin.operators.joins import join_summary, partitioned_for_joins
+from aeromargin.operators.joins import SaltedRows, join_summary
 from aeromargin.operators.rollups import market_years
 from aeromargin.schemas import CARRIER_YEAR
 from aeromargin.session import materialize
@@ -32,7 +32,7 @@ def hub_reach(economics: DataFrame) -> DataFrame:
     )
     start = formulas(airport="hub", least_cost="0D", fewest_legs="0", improved="true")
     reached = hubs.select(*CARRIER_YEAR, *start)
-    with partitioned_for_joins(links, _AIRPORT) as outgoing:
+    with SaltedRows.of(links, _AIRPORT).partitioned() as outgoing:
         while not reached.where("improved").isEmpty():
             reached = materialize(_relax(reached, outgoing))
     return join_summary(reached, hubs, CARRIER_YEAR).select(
@@ -40,7 +40,7 @@ def hub_reach(economics: DataFrame) -> DataFrame:
     )
 
 
-def _relax(reached: DataFrame, links: DataFrame) -> DataFrame:
+def _relax(reached: DataFrame, links: SaltedRows) -> DataFrame:
     """Try one more leg from every airport that just got cheaper.
 
     All paths grow by one leg at a time, so an airport is first reached by its fewest legs.
@@ -48,7 +48,7 @@ def _relax(reached: DataFrame, links: DataFrame) -> DataFrame:
     one_leg_on = formulas(
         airport="dest", least_cost="least_cost + cost", fewest_legs="fewest_legs + 1"
     )
-    offers = reached.where("improved").join(links, _AIRPORT).select(*CARRIER_YEAR, *one_leg_on)
+    offers = links.join(reached.where("improved")).select(*CARRIER_YEAR, *one_leg_on)
     known = reached.selectExpr(*offers.columns, "least_cost AS known_cost")
     return (
         known.unionByName(offers, allowMissingColumns=True)

@@ -76,7 +76,7 @@ def revenue_method_choice(
 ) -> DataFrame:
     """Restate route margins with the revenue method that ties out better for each carrier.
 
-    The methods are judged by their quarterly gap to a top-down total: the yield of the carrier's
+    The methods are ranked by their quarterly gap to a top-down total: the yield of the carrier's
     own tickets times all the passenger miles that it flew.
     """
     facts = open_facts(spark, data_dir, warehouse_dir)

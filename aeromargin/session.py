@@ -18,6 +18,8 @@ from aeromargin.sources.folders import Folder
 
 Result = TypeVar("Result")
 
+_RUNAWAY_ESTIMATE = 10**300
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -66,15 +68,16 @@ def scratch_dir(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it on shared storage, where it outlives any executor."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def store_scratch(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table, whose true size Spark then knows."""
-    path = scratch_dir(frame.sparkSession)
+    spark = frame.sparkSession
+    checkpoint_root(spark)
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate < _RUNAWAY_ESTIMATE:
+        return frame.checkpoint()
+    # A checkpoint inherits its plan's size estimate, which every self-join squares, until a long
+    # loop does little but multiply. A written table starts afresh from its true size.
+    path = scratch_dir(spark)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

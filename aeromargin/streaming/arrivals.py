@@ -1,6 +1,7 @@
 """Running a stream over whatever has arrived, and resuming it from its checkpoint."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -24,6 +25,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start at the same time must not see each other's temporary settings.
+_starting = threading.Lock()
+
 # Takes one stream per feed, and returns the writer that consumes them.
 Consumer = Callable[..., DataStreamWriter]
 
@@ -33,6 +37,7 @@ def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: C
 
     The checkpoint in ``progress`` records every finished batch. The next call resumes from there,
     whether this one ran to its end or was stopped, and picks up the files that were added since.
+    A feed that is a single file, not a folder, is an archive: it is taken in once.
     """
     spark = progress.spark
 
@@ -58,7 +63,7 @@ def watch(spark: SparkSession, feed: Feed, path: str, files_per_batch: int) -> D
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:
     """Run the stream from its checkpoint until all input that is there now has been processed."""
     writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
+    with _starting, _defaults(spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()

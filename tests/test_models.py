@@ -190,8 +190,8 @@ def test_the_forecast_expects_a_pause_and_cannot_see_the_future(spark):
 
 def test_loss_risk_is_accurate_and_scores_again_from_storage(spark, medium_dir, warehouse_dir):
     rows = learning.loss_risk_model(spark, medium_dir, warehouse_dir).collect()
-    judged = [row for row in rows if row.actual_loss is not None]
-    lost, risk = columns(judged, "actual_loss", "loss_probability")
+    settled = [row for row in rows if row.actual_loss is not None]
+    lost, risk = columns(settled, "actual_loss", "loss_probability")
     assert 0 <= risk.min() and risk.max() <= 1
     assert (np.sign(risk[lost == 1][:, None] - risk[lost == 0]).mean() + 1) / 2 > 0.8
     assert ((risk - lost) ** 2).mean() < lost.var()

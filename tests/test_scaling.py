@@ -16,7 +16,7 @@ from aeromargin.operators.joins import broadcast_if_small, join_summary, measure
 from aeromargin.operators.ordering import with_running_totals
 from aeromargin.operators.rankings import ranked_routes
 from aeromargin.operators.segments import build_segments
-from aeromargin.plans import markets, reports, scenarios
+from aeromargin.plans import markets, network, reports, scenarios
 from aeromargin.plans.facts import open_facts, stored_facts
 from aeromargin.plans.inputs import RawTables
 from aeromargin.schemas import BIGINT, DOUBLE, STRING, declare
@@ -116,10 +116,14 @@ def test_ordered_results_are_exact_when_hot_groups_are_sliced(spark, awkward_dir
     assert slicing.called
 
 
-def test_the_allocation_is_right_without_any_broadcast_of_totals(spark, setting, awkward_dir):
+@pytest.mark.parametrize(
+    "job",
+    [network.hub_rank, network.hub_reach_costs, network.network_components],
+)
+def test_salted_joins_alone_give_the_same_results(spark, setting, small_dir, monkeypatch, job):
+    monkeypatch.setattr(skew, "PIECES_PER_PARTITION", 16)
     with setting(BROADCAST_LIMIT, "-1"):
-        heatmap = reports.network_heatmap(spark, awkward_dir)
-        assert_as_specified(heatmap, awkward_dir, "network_heatmap")
+        assert_as_specified(job(spark, small_dir), small_dir, job.__name__)
 
 
 def test_the_allocation_has_no_python_and_no_cross_join(spark, small_dir, plan_of):
@@ -144,6 +148,13 @@ def test_rankings_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 20, Partial" in plan
 
 
+def test_a_long_loop_of_self_joins_does_not_slow_down(spark):
+    rows = spark.range(3)
+    for _ in range(40):
+        rows = session.materialize(rows.join(rows, "id"))
+    assert rows.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(AeromarginError, match="spark.checkpoint.dir"):
