@@ -49,6 +49,11 @@ def month_number(month: str = "month") -> Column:
     return F.expr(f"int(substr({month}, 6, 2))")
 
 
+def month_slot(month: str = "month") -> Column:
+    """A month key's position, 0 to 2, among its :func:`quarter_months`."""
+    return (month_number(month) - 1) % 3
+
+
 def quarter_of(month: str = "month") -> Column:
     """The quarter, 1 to 4, of a month key."""
     return F.expr(f"int((int(substr({month}, 6, 2)) + 2) DIV 3)")

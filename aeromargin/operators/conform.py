@@ -38,9 +38,10 @@ def with_clean_carrier(raw: DataFrame, carrier: str | None = None) -> DataFrame:
 
 
 def impossible_periods(raw: DataFrame, carrier: str | None = None) -> DataFrame:
-    """The rows that a load drops because their year, month or quarter is missing or impossible."""
-    period = "month" if "month" in raw.columns else "quarter"
-    return with_clean_carrier(raw.where(~is_valid_period(period)), carrier)
+    """The rows that a load drops for a missing or impossible period, with that as ``period``."""
+    part = "month" if "month" in raw.columns else "quarter"
+    rows = with_clean_carrier(raw.where(~is_valid_period(part)), carrier)
+    return rows.withColumn("period", F.format_string(f"{part} %s of %s", part, "year"))
 
 
 def kept_traffic(raw: DataFrame, carrier: str | None = None) -> DataFrame:

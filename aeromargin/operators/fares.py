@@ -11,7 +11,7 @@ from aeromargin.functions import formulas
 from aeromargin.functions.classes import fare_confidence
 from aeromargin.functions.codes import short_market
 from aeromargin.functions.numbers import ratio, sums
-from aeromargin.functions.periods import month_number, quarter_months, year_and_quarter
+from aeromargin.functions.periods import month_slot, quarter_months, year_and_quarter
 from aeromargin.schemas import FARES, MARKET_MONTH, MARKET_QUARTER
 
 # Dollars per passenger mile where the tickets give no estimate.
@@ -49,7 +49,7 @@ def quarterly_traffic(segments: DataFrame) -> DataFrame:
     monthly = {f"monthly_{measure}": by_month(measure) for measure in _FLOWN_MEASURES}
     return (
         with_ticket_keys(segments)
-        .withColumn("slot", (month_number() - 1) % 3)
+        .withColumn("slot", month_slot())
         .groupBy(MARKET_QUARTER)
         .agg(*formulas(quarter_pax="sum(pax)", **monthly))
     )

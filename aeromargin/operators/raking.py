@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aeromargin.errors import ArgumentError
 from aeromargin.functions import formulas
-from aeromargin.functions.periods import month_number, quarter_months, year_and_quarter
+from aeromargin.functions.periods import month_slot, quarter_months, year_and_quarter
 from aeromargin.operators.joins import join_summary
 from aeromargin.schemas import CARRIER_QUARTER, MARKET_MONTH, MARKET_QUARTER
 from aeromargin.session import materialize
@@ -71,5 +71,5 @@ def _month_factor(slot: int) -> str:
 def _month_columns(monthly: DataFrame, quarter_key: list[str], prefix: str) -> DataFrame:
     """Sum ``pax`` into ``<prefix>_0`` to ``<prefix>_2``, one column per month of the quarter."""
     columns = {f"{prefix}_{slot}": f"sum(if(slot = {slot}, pax, 0))" for slot in _SLOTS}
-    keyed = monthly.withColumns({**year_and_quarter(), "slot": (month_number() - 1) % 3})
+    keyed = monthly.withColumns({**year_and_quarter(), "slot": month_slot()})
     return keyed.groupBy(quarter_key).agg(*formulas(**columns))

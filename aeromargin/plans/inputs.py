@@ -22,6 +22,8 @@ from aeromargin.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+_REPORTED_PERIODS = 5
+
 
 class Inputs(Protocol):
     """The kept rows of the four feeds, shaped as ``operators.conform`` shapes them."""
@@ -85,13 +87,20 @@ class RawTables:
         if self.received is not None:
             raw = raw.where(self.received)
         if self.audit or self.strict:
-            dropped = conform.impossible_periods(raw, self.carrier).count()
-            message = f"{feed.name} has {dropped} rows with an impossible period"
-            if dropped and self.strict:
-                raise DataQualityError(message)
-            log.log(logging.WARNING if dropped else logging.INFO, message)
+            self._report_impossible_periods(feed, raw)
         return raw
 
+    def _report_impossible_periods(self, feed: feeds.Feed, raw: DataFrame) -> None:
+        counts = conform.impossible_periods(raw, self.carrier).rollup("period").count()
+        commonest = dict(counts.orderBy(F.desc("count"), "period").take(_REPORTED_PERIODS + 1))
+        total = commonest.pop(None, 0)
+        if not total:
+            return
+        message = f"{feed.name} has {total} rows with an impossible period, such as {commonest}"
+        if self.strict:
+            raise DataQualityError(message)
+        log.warning(message)
+
     def _within_quarter(self, raw: DataFrame) -> DataFrame:
         if self.quarter_of is None:
             return raw

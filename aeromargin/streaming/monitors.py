@@ -8,10 +8,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aeromargin.functions import formulas
 from aeromargin.functions.codes import clean_carrier
-from aeromargin.functions.periods import is_valid_period, quarter_months, utc_date
+from aeromargin.functions.periods import (
+    is_valid_period,
+    month_slot,
+    quarter_months,
+    quarter_of,
+    utc_date,
+)
 from aeromargin.operators import conform
 from aeromargin.operators.quality import traffic_faults
-from aeromargin.schemas import BIGINT, BOOLEAN, CARRIER_MONTH, DATE, STRING, TIMESTAMP, declare
+from aeromargin.schemas import (
+    BIGINT,
+    BOOLEAN,
+    CARRIER_MONTH,
+    CARRIER_QUARTER,
+    DATE,
+    STRING,
+    TIMESTAMP,
+    declare,
+)
 from aeromargin.sources.tables import Table
 from aeromargin.streaming.arrivals import for_each_change
 
@@ -66,24 +81,32 @@ def daily_arrivals(traffic: DataFrame) -> DataFrame:
 def readiness(
     traffic: DataFrame, fuel: DataFrame, costs: DataFrame, tickets: DataFrame
 ) -> DataFrame:
-    """Per carrier and month: when each feed first had a kept row, and when all four had."""
-    own_month, whole_quarter = F.array("month"), quarter_months()
+    """Per carrier and month: when each feed first had a kept row, and when all four had.
+
+    The state is kept by quarter, so that tickets, by far the largest feed, are not tripled.
+    """
     feeds = (
-        (conform.kept_traffic(traffic), own_month),
-        (conform.kept_fuel(fuel), own_month),
-        (conform.kept_costs(costs, unit=1.0), whole_quarter),
-        (conform.kept_tickets(tickets), whole_quarter),
-    )
-    sightings = (
-        rows.select("carrier", F.explode(months).alias("month"), F.col("received_at").alias(name))
-        for name, (rows, months) in zip(_FIRST_ARRIVALS, feeds)
+        conform.kept_traffic(traffic),
+        conform.kept_fuel(fuel),
+        conform.kept_costs(costs, unit=1.0),
+        conform.kept_tickets(tickets),
     )
-    all_arrived = " AND ".join(f"{name} IS NOT NULL" for name in _FIRST_ARRIVALS)
+    sightings = reduce(DataFrame.unionByName, map(_sightings, feeds, _FIRST_ARRIVALS))
+
+    def by_month(feed: str) -> str:
+        counts_for = (f"feed = '{feed}' AND (slot IS NULL OR slot = {slot})" for slot in range(3))
+        earliest = (f"min(received_at) FILTER (WHERE {month})" for month in counts_for)
+        return f"array({', '.join(earliest)})"
+
+    latest = F.greatest(*_FIRST_ARRIVALS)
+    all_arrived = F.expr(" AND ".join(f"{feed} IS NOT NULL" for feed in _FIRST_ARRIVALS))
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sightings)
-        .groupBy(CARRIER_MONTH)
-        .agg(*(F.min(name).alias(name) for name in _FIRST_ARRIVALS))
-        .withColumn("ready_at", F.when(F.expr(all_arrived), F.greatest(*_FIRST_ARRIVALS)))
+        sightings.groupBy(CARRIER_QUARTER)
+        .agg(*formulas(**{feed: by_month(feed) for feed in _FIRST_ARRIVALS}))
+        .select("*", F.posexplode(quarter_months()).alias("slot", "month"))
+        .select(*CARRIER_MONTH, *formulas(**{feed: f"{feed}[slot]" for feed in _FIRST_ARRIVALS}))
+        .where(latest.isNotNull())
+        .withColumn("ready_at", F.when(all_arrived, latest))
     )
 
 
@@ -96,3 +119,12 @@ def keep_arrivals(traffic: DataFrame, *, table: Table) -> DataStreamWriter:
 def keep_readiness(*feeds: DataFrame, table: Table) -> DataStreamWriter:
     """Upsert the changed rows of :func:`readiness` after each batch."""
     return for_each_change(readiness(*feeds), lambda months: table.upsert(months, CARRIER_MONTH))
+
+
+def _sightings(kept: DataFrame, feed: str) -> DataFrame:
+    """When each row arrived. A quarterly row has no ``slot``, and counts for all three months."""
+    if "month" in kept.columns:
+        period = formulas(quarter=quarter_of(), slot=month_slot())
+    else:
+        period = formulas(quarter="quarter", slot="int(NULL)")
+    return kept.select("carrier", "year", *period, F.lit(feed).alias("feed"), "received_at")

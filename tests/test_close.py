@@ -44,7 +44,7 @@ def read_report(warehouse_dir: str, name: str) -> list[dict]:
 def test_impossible_periods_are_reported_and_stop_a_strict_run(
     spark, data_dir, warehouse_dir, job_log
 ):
-    with pytest.raises(DataQualityError, match="1 rows with an impossible period"):
+    with pytest.raises(DataQualityError, match="1 rows with an impossible.*month 13 of 2023"):
         monthly_close.fact_segments(spark, data_dir, warehouse_dir, strict=True)
     assert not data_files(warehouse_dir)
 
