@@ -22,6 +22,41 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+_OPTION_HELP = {
+    "aliases": "further column names, each as feed.field=NAME",
+    "allowed_drift": "the largest passing gap, as a fraction of the reported cost",
+    "as_of": "the last month that the model may see",
+    "carrier": "the airline's code",
+    "closed_at": "the instant of the close",
+    "cost_unit": "the dollars that a filed cost of 1 stands for",
+    "factor": "how many times above or below the median a fare is an outlier",
+    "first_load_until": "the instant up to which a new warehouse is loaded in one go",
+    "fraction": "the part of the itineraries to draw",
+    "fuel_pcts": "signed changes in fuel expense, in percent",
+    "gate": "fail the run if a check fails",
+    "groups": "the number of peer groups",
+    "hold_out_before": "markets with an airport that sorts before this are not learned from",
+    "iterations": "how often scores are passed along the links",
+    "lf_points": "signed changes in load factor, in percentage points",
+    "max_passes": "how often, at most, losing markets are dropped",
+    "min_months": "the shortest streak to report",
+    "min_share": "the smallest part of all tickets to report",
+    "min_tickets": "the fewest tickets that give a market a median",
+    "month": "the month, as YYYY-MM",
+    "passes": "how often months and markets are scaled",
+    "pause_at": "the month before which the first run stops",
+    "pct": "the signed change in fuel expense, in percent",
+    "percentiles": "the percentiles to estimate",
+    "places": "the length of each list",
+    "points": "signed changes in load factor, in percentage points",
+    "policy": "a YAML or JSON file of burn rates and weights",
+    "refit": "fit the model anew, instead of using the stored one",
+    "scenario": "shocked, or baseline to take a shock back",
+    "seed": "another seed draws another sample",
+    "strict": "stop on an impossible period, or a month without financials",
+    "warehouse_dir": "where tables are stored and reused",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)`` that returns a DataFrame, by its name."""
@@ -45,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the inputs")
-        command.add_argument("--csv-out", help="a new folder for the result; else a few rows show")
+        command.add_argument("--csv-out", help="write the whole result to this new folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
@@ -80,9 +115,11 @@ def _is_job(function: Callable) -> bool:
 
 def _option(parameter: inspect.Parameter) -> dict:
     kind, default = parameter.annotation, parameter.default
+    option = {"default": default, "help": _OPTION_HELP.get(parameter.name, "")}
     if kind is AllocationPolicy:
-        return {"type": read_policy_file, "default": default, "help": "a YAML or JSON policy file"}
-    option = {"default": default, "help": "default: %(default)s"}
+        return {**option, "type": read_policy_file}
+    if default not in (None, ()):
+        option["help"] += " (default: %(default)s)"
     if kind is bool:
         return {**option, "action": argparse.BooleanOptionalAction}
     if get_origin(kind) is tuple:
