@@ -143,7 +143,7 @@ def open_extracts(
 ) -> Extracts:
     """The delivered files, of one ``feed`` or all: the ``extract_files`` table, else real files."""
     vocabulary = STANDARD_VOCABULARY.with_aliases(aliases)
-    if feeds.EXTRACT_FILES.file_name in Folder(spark, data_dir).names():
+    if Folder(spark, data_dir).has(feeds.EXTRACT_FILES.file_name):
         files = feeds.EXTRACT_FILES.read(spark, data_dir)
         extracts = Extracts.from_texts(files, parsing_tasks(spark, data_dir), vocabulary)
     else:

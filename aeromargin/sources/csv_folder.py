@@ -37,5 +37,5 @@ def read_csv_folder(
     listed = literal_rows(spark, [(path,) for path in text.inputFiles()], declare(path=STRING))
     name = F.regexp_extract("path", below_root, 1)
     subfolder = F.nullif(F.regexp_extract(name, "^([^/]+)/", 1), F.lit(""))
-    own_feed = F.coalesce(subfolder, F.lit(None if feed in folder.names() else feed))
+    own_feed = F.coalesce(subfolder, F.lit(feed if feed and not folder.has(feed) else None))
     return listed.select(*formulas(file_id=F.xxhash64(name), file_name=name, feed=own_feed)), lines

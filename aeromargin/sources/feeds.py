@@ -31,7 +31,12 @@ class Feed:
         return f"{data_dir}/{self.file_name}"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table under its declared schema. Raises if a required column is missing.
+        """The table under its declared schema, once :meth:`require_columns` has passed."""
+        self.require_columns(spark, data_dir)
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+
+    def require_columns(self, spark: SparkSession, data_dir: str) -> None:
+        """Raise if the table lacks a column that is not optional.
 
         Spark would fill a missing column with nulls, and the loads would count those as zeros.
         """
@@ -40,7 +45,6 @@ class Feed:
         missing = [name for name in self.schema.names if name not in {*found, *self.optional}]
         if missing:
             raise MissingColumnError(f"{path} lacks the columns {', '.join(missing)}")
-        return spark.read.schema(self.schema).parquet(path)
 
 
 # Monthly nonstop traffic (T-100), by filing unit, market, aircraft type and service class.

@@ -52,6 +52,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose names match a pattern such as ``*.parquet``."""
+        file_system, path = (self / pattern)._resolve()
+        return len(file_system.globStatus(path))
+
     def mark(self, name: str) -> None:
         """Create the marker ``name`` in this folder."""
         file_system, path = (self / name)._resolve()
@@ -59,7 +64,7 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the marker or entry ``name``."""
-        return (self / name).exists()
+        return not self.is_file() and (self / name).exists()
 
     @contextmanager
     def temporary_child(self, name: str | None = None) -> Iterator["Folder"]:

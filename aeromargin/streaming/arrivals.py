@@ -42,11 +42,12 @@ def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: C
     spark = progress.spark
 
     def stream_of(feed: Feed) -> DataFrame:
-        rows, source = feed.read(spark, data_dir), Folder(spark, feed.path(data_dir))
+        source = Folder(spark, feed.path(data_dir))
         if source.is_file():
-            source = progress / "pieces" / feed.name
-            rows = _cut_into_files(rows, source)
-        files_per_batch = math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES)
+            source = _cut_into_files(feed.read(spark, data_dir), progress / "pieces" / feed.name)
+        elif source.size():
+            feed.require_columns(spark, data_dir)
+        files_per_batch = math.ceil(source.count("*.parquet") / BACKLOG_BATCHES) or math.inf
         return watch(spark, feed, source.path, min(files_per_batch, MAX_FILES_PER_BATCH))
 
     streams = side_by_side(spark, *(partial(stream_of, feed) for feed in feeds))
@@ -88,13 +89,13 @@ def for_each_change(totals: DataFrame, apply: Callable[[DataFrame], None]) -> Da
     return totals.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def _cut_into_files(rows: DataFrame, pieces: Folder) -> DataFrame:
+def _cut_into_files(rows: DataFrame, pieces: Folder) -> Folder:
     """Copy a feed that is one large file into several, once. A batch cannot take part of a file."""
     if not pieces.has("_COMPLETE"):
         rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
         rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(pieces.path)
         pieces.mark("_COMPLETE")
-    return pieces.spark.read.schema(rows.schema).parquet(pieces.path)
+    return pieces
 
 
 @contextmanager

@@ -48,8 +48,8 @@ def test_two_routes_worked_by_hand(spark):
     assert short.margin_per_asm == pytest.approx(short.rasm - short.casm)
 
 
-def test_known_results_of_a_real_month(spark):
-    # Three routes of one airline in July 2023, from public filings, and the rest of its network.
+def test_known_results_in_a_full_size_network(spark):
+    # Three routes, and one row for the rest. The expenses are test inputs, not anyone's accounts.
     names = ("dest", "departures", "block_hours", "rpms", "pax")
     flown = [
         ("LAS", 62, 20_950 / 60, 29_404_252.0, 10_646),

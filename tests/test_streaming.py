@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aeromargin.sources import feeds
 from aeromargin.sources.tables import Table
 from aeromargin.streaming import jobs
 from tests.builders import at, cost, deliver, extract, fuel, ticket, traffic, values, write_tables
@@ -48,7 +49,7 @@ def test_economics_follow_arrivals_reversals_and_a_failed_batch(
 
 
 def test_neither_filing_waits_for_the_other(spark, tmp_path, warehouse_dir):
-    deliver(tmp_path, "costs")
+    (tmp_path / feeds.COSTS.file_name).mkdir()
     data_dir = deliver(tmp_path, "fuel", fuel())
     flags = ("month", "has_fuel", "has_costs")
     first = jobs.stream_financials(spark, data_dir, warehouse_dir)
@@ -68,6 +69,7 @@ def test_a_ticket_sent_again_years_later_is_not_passed_on(spark, tmp_path, wareh
 def test_a_file_is_loaded_once_although_its_batch_ran_twice(
     spark, tmp_path, warehouse_dir, fail_once_after
 ):
+    # A made-up file whose last line has an impossible month.
     text = "Year,Month,Carrier,TSGallons,TSCost\n2023,7,WN,1,3\n2023,77,WN,1,3"
     data_dir = deliver(tmp_path, "extracts", extract(1, "fuel", text), extract(2, "fuel", text))
     fail_once_after("replace_partitions")
