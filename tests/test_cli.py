@@ -51,3 +51,8 @@ def test_a_month_is_closed_under_a_yaml_policy(spark, tmp_path):
 def test_a_refused_input_gives_a_failing_exit_code(spark, tmp_path):
     data_dir = write_tables(tmp_path, fuel=[fuel(month=13)])
     assert cli.main(["monthly_fuel", data_dir, "--strict"]) == 1
+
+
+def test_a_policy_file_with_a_misspelled_section_is_refused(tmp_path):
+    (tmp_path / "policy.json").write_text('{"labor": {"weight": {"departures": 1}}}')
+    assert cli.main(["route_economics", "raw", "--policy", str(tmp_path / "policy.json")]) == 1

@@ -36,6 +36,11 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     ]
 
 
+def test_a_network_of_loops_alone_has_components_of_one(spark):
+    loops = segments_of(spark, segment(dest="AAA"), segment(origin="BBB"))
+    assert values(components(loops), "component", "component_airports") == [("AAA", 1), ("BBB", 1)]
+
+
 def test_hub_scores_equal_the_dense_power_iteration(spark):
     networks = {
         "DEAD ENDS": np.array([[0, 5, 1, 2], [3, 0, 0, 4], [0, 0, 0, 0], [0, 0, 0, 0]]),
