@@ -105,7 +105,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", smoothing: float = 1
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The main text of one page."""
     reader = _LineReader()
-    reader.feed(_MARKED_SECTION.sub("<!", _HUGE_REFERENCE.sub("�", html)))
+    reader.feed(_MARKED_SECTION.sub("<!", _HUGE_REFERENCE.sub("\ufffd", html)))
     reader.close()
     ratios = np.array([line.own_chars / max(line.tags, 1) for line in reader.lines])
     if not ratios.any():

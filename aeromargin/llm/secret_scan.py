@@ -42,31 +42,32 @@ KINDS = (*PATTERNS, OPAQUE)
 _RULES = [(kind, re.compile(pattern), *rest) for kind, (pattern, *rest) in PATTERNS.items()]
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _ESCAPE = re.compile(
-    r"""(?=[%\\&\r\n​-‍﻿！-～]) (?:
+    r"""(?=[%\\&\r\n\u200b-\u200d\ufeff！-～]) (?:
         (?:%|\\x) (?P<byte>[0-9A-Fa-f]{2})
       | (?:%u|\\u|\\U0000) (?P<unit>[0-9A-Fa-f]{4})
       | &\#[xX] (?P<entity>[0-9A-Fa-f]{1,5}) ;
       | &\# (?P<decimal>[0-9]{1,6}) ;
       | (?P<wide>[！-～])
-      | (?P<invisible>[​-‍﻿])
+      | (?P<invisible>[\u200b-\u200d\ufeff])
       | (?<=[A-Za-z0-9+/]{60}) (?P<wrap>\r?\n) (?=[A-Za-z0-9+/])
     )""",
     re.VERBOSE,
 )
-_FULL_WIDTH_SHIFT = ord("！") - ord("!")
+_FULL_WIDTH_SHIFT = 0xFF01 - ord("!")
 # The first bytes of each compressed format.
 _COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])"
     r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
-# Each takes a stream and the most bytes to return.
 _INFLATERS = {
-    "gzip": lambda data, most: zlib.decompressobj(zlib.MAX_WBITS + 16).decompress(data, most),
-    "zlib": lambda data, most: zlib.decompressobj().decompress(data, most),
-    "bzip2": lambda data, most: bz2.BZ2Decompressor().decompress(data, most),
-    "xz": lambda data, most: lzma.LZMADecompressor(memlimit=1 << 27).decompress(data, most),
-    "zstd": lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most),
+    "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS + 16),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": partial(lzma.LZMADecompressor, memlimit=1 << 27),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
+# Fed this little at a time, even zstd, which takes no limit, gives at most a few megabytes at once.
+_FEED_BYTES = 64
 _FINDINGS = "secrets array<struct<kind: string, start: long, end: long, encoding: string>>"
 
 
@@ -128,17 +129,19 @@ def find_secrets(text: str, max_decoded: int = 1 << 24) -> list[Finding]:
         for kind, pattern, group, least in _RULES:
             spans = (match.span(group) for match in pattern.finditer(layer))
             findings += [_traced(kind, a, b, origin) for a, b in spans if b - a >= least]
-        for encoding, inner, locate, extent in _unwrap(layer, origin, lambda: max(allowance, 0)):
+        for encoding, inner, locate, extent in _unwrap(layer, origin, lambda: allowance):
             source = _traced(OPAQUE, *extent, origin)
             # The same content from the same place is a cycle, or a second way to a known layer.
             identity = (source.start, source.end, xxh3_128_digest(inner.encode(errors="replace")))
             if identity in seen:
                 continue
             seen.add(identity)
-            allowance -= len(inner)
-            if allowance < 0:
+            if len(inner) > allowance:
+                # Half is left, so that a bomb cannot shield the rest of the text.
+                allowance //= 2
                 findings.append(source)
             else:
+                allowance -= len(inner)
                 worklist.append((inner, _Origin(encoding, locate, origin)))
     return _without_echoes(findings)
 
@@ -157,12 +160,26 @@ def _unwrap(layer: str, origin: _Origin | None, allowance: Callable[[], int]) ->
     streams = list(_COMPRESSED.finditer(layer)) if origin else []
     data = memoryview(layer.encode("latin-1", "replace") if streams else b"")
     for stream in streams:
+        inner, size = _inflate(stream.lastgroup, data[stream.start() :], allowance() + 1)
+        extent = stream.start(), stream.start() + size
+        yield stream.lastgroup, inner.decode("latin-1"), lambda *_, whole=extent: whole, extent
+
+
+def _inflate(form: str, data: memoryview, most: int) -> tuple[bytes, int]:
+    """Up to ``most`` bytes of a stream, as far as it is sound, and its size if it ends properly."""
+    inflater, content = _INFLATERS[form](), bytearray()
+    limit = () if form == "zstd" else (most,)
+    for start in range(0, len(data), _FEED_BYTES):
+        piece = data[start : start + _FEED_BYTES]
         try:
-            inner = _INFLATERS[stream.lastgroup](data[stream.start() :], allowance() + 1)
+            content += inflater.decompress(piece, *limit)
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            continue
-        extent = stream.start(), len(layer)
-        yield stream.lastgroup, inner.decode("latin-1"), lambda *_, whole=extent: whole, extent
+            break
+        if inflater.eof:
+            return bytes(content[:most]), start + len(piece) - len(inflater.unused_data)
+        if len(content) >= most:
+            break
+    return bytes(content[:most]), len(data)
 
 
 def _unescaped(layer: str) -> tuple[str, Callable, tuple[int, int]]:
