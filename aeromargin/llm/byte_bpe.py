@@ -145,6 +145,18 @@ def decode(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids")
     return with_computed(documents, [F.col(ids).cast("array<int>")], "decoded binary", kernel)
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def kernel(texts: pa.Array) -> dict:
+        ids = _encode(shared.value, texts)
+        return {"token_ids": ids, "decoded": _decode(shared.value, ids)}
+
+    schema = "token_ids array<int>, decoded binary"
+    return with_computed(documents, [whole_text(text)], schema, kernel, _ENCODE_BYTES)
+
+
 def edit(
     documents: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, replacement: Column
 ) -> DataFrame:
