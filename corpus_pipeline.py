@@ -61,13 +61,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether the ids decode to its text.
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether they decode to its text.
 
     A null or empty text has no tokens.
     """
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
