@@ -28,10 +28,15 @@ _OPTION_HELP = {
     "as_of": "the last month that the model may see",
     "carrier": "the airline's code",
     "closed_at": "the instant of the close",
+    "configuration": "a name in allocation_settings, or a YAML or JSON policy file",
     "cost_unit": "the dollars that a filed cost of 1 stands for",
     "factor": "how many times above or below the median a fare is an outlier",
+    "fares": "the CSV file of fare facts",
+    "files": "read just these files, absolute or within the data folder",
+    "financials": "the CSV file of financial facts",
     "first_load_until": "the instant up to which a new warehouse is loaded in one go",
     "fraction": "the part of the itineraries to draw",
+    "from_intake": "the data folder is a warehouse that holds an intake",
     "fuel_pcts": "signed changes in fuel expense, in percent",
     "gate": "fail the run if a check fails",
     "groups": "the number of peer groups",
@@ -43,6 +48,7 @@ _OPTION_HELP = {
     "min_share": "the smallest part of all tickets to report",
     "min_tickets": "the fewest tickets that give a market a median",
     "month": "the month, as YYYY-MM",
+    "multi_line": "cells may hold line breaks; each file is then read by one task",
     "passes": "how often months and markets are scaled",
     "pause_at": "the month before which the first run stops",
     "pct": "the signed change in fuel expense, in percent",
@@ -53,8 +59,10 @@ _OPTION_HELP = {
     "refit": "fit the model anew, instead of using the stored one",
     "scenario": "shocked, or baseline to take a shock back",
     "seed": "another seed draws another sample",
+    "segments": "the CSV file of segment facts",
     "strict": "stop on an impossible period, or a month without financials",
     "warehouse_dir": "where tables are stored and reused",
+    "withdraw": "copies, for rows sent twice, or filings like fuel:WN:2023-07 and costs:WN:2023-Q3",
 }
 
 
@@ -116,7 +124,7 @@ def _is_job(function: Callable) -> bool:
 def _option(parameter: inspect.Parameter) -> dict:
     kind, default = parameter.annotation, parameter.default
     option = {"default": default, "help": _OPTION_HELP.get(parameter.name, "")}
-    if kind is AllocationPolicy:
+    if AllocationPolicy in (kind, *get_args(kind)):
         return {**option, "type": read_policy_file}
     if default not in (None, ()):
         option["help"] += " (default: %(default)s)"

@@ -15,6 +15,11 @@ _WELL_QUOTED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _FIRST_LINE = r"\A\uFEFF?+([^\n]*?)(?:\r?\n|\z)"
 
 
+def has_csv_name(file_name: Column) -> Column:
+    """Whether a name ends in ``.csv``, ``.csv.gz`` or ``.csv.bz2``, in any case."""
+    return file_name.rlike(r"(?i)\.csv(\.gz|\.bz2)?\z")
+
+
 def header_line(text: Column) -> Column:
     """A file's first line, without its ending and without a byte order mark."""
     return F.regexp_extract(text, _FIRST_LINE, 1)

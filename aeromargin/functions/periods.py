@@ -21,6 +21,13 @@ def split_month(month: str) -> tuple[int, int]:
     return int(month[:4]), int(month[5:])
 
 
+def months_of_quarter(month: str) -> list[str]:
+    """The three month keys of the quarter in which a month argument lies."""
+    year, number = split_month(month)
+    first = number - (number - 1) % 3
+    return [f"{year}-{each:02d}" for each in range(first, first + 3)]
+
+
 def is_valid_period(period: str) -> Column:
     """True where ``year`` has four digits and ``period`` (month or quarter) exists; never null."""
     return F.expr(

@@ -3,53 +3,42 @@
 A unit reports one fuel figure a month for all of its fleets, so the rates are the least-squares
 solution of ``gallons = sum of hours * rate``. Where fleets always fly together and cannot be told
 apart, the solution with the smallest sum of squares is taken.
+
+Spark sums the normal equations in one pass. Their size depends on the aircraft types alone, however
+many observations there are.
 """
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromargin.errors import AeromarginError
 from aeromargin.functions import formulas
-from aeromargin.operators.joins import join_summary
 from aeromargin.policy import FUEL
-from aeromargin.schemas import DOUBLE, STRING, declare
-from aeromargin.session import literal_rows, materialize
-
-# Up to this many aircraft types, the normal equations take 2 MB and are solved directly.
-DIRECT_SOLVE_FLEETS = 500
+from aeromargin.schemas import BIGINT, DOUBLE, STRING, declare
+from aeromargin.session import literal_rows
 
 _OBSERVATION = ["carrier", "entity_id", "month"]
+_RATES = declare(
+    fleet_type=STRING, observations=BIGINT, block_hours=DOUBLE, gallons_per_hour=DOUBLE
+)
 
 # Directions in which the scaled equations are this much weaker than in the strongest are not data.
 _RANK_TOLERANCE = 1e-13
 
-# Conjugate gradients end once the gradient has shrunk to this part of its first length.
-_GRADIENT_TOLERANCE = 1e-12
-
 
-def fit_burn_rates(
-    traffic: DataFrame, fuel: DataFrame, direct_solve_fleets: int = DIRECT_SOLVE_FLEETS
-) -> DataFrame:
+def fit_burn_rates(traffic: DataFrame, fuel: DataFrame) -> DataFrame:
     """Per aircraft type: its ``observations``, ``block_hours`` and ``gallons_per_hour``."""
-    hours = (
-        traffic.where("ramp_to_ramp > 0")
-        .groupBy(*_OBSERVATION, "fleet_type")
-        .agg(F.expr("sum(ramp_to_ramp) / 60 AS hours"))
-    )
-    gallons = fuel.groupBy(_OBSERVATION).agg(F.expr("sum(fuel_gallons) AS gallons"))
-    entries = materialize(hours.join(gallons.where("gallons > 0"), _OBSERVATION))
-    fleets = materialize(
-        entries.groupBy("fleet_type").agg(
-            *formulas(
-                observations="count(*)", block_hours="sum(hours)", moment="sum(hours * gallons)"
-            )
-        )
-    )
-    solve = _solve_directly if fleets.count() <= direct_solve_fleets else _solve_iteratively
-    return fleets.drop("moment").join(solve(entries, fleets), "fleet_type")
+    cells = _normal_equations(traffic, fuel).toArrow()
+    fleets = cells.filter(pc.field("fleet_type") == pc.field("other")).sort_by("fleet_type")
+    if not fleets.num_rows:
+        return literal_rows(traffic.sparkSession, [], _RATES)
+    names, gram = fleets["fleet_type"].combine_chunks(), np.zeros((len(fleets), len(fleets)))
+    row, column = (pc.index_in(cells[side], names).to_numpy() for side in ("fleet_type", "other"))
+    gram[row, column] = cells["product"].to_numpy()
+    rates = _smallest_solution(gram, fleets["moment"].to_numpy())
+    described = (fleets[name].to_pylist() for name in _RATES.names[:-1])
+    return literal_rows(traffic.sparkSession, list(zip(*described, rates.tolist())), _RATES)
 
 
 def as_settings(rates: DataFrame) -> DataFrame:
@@ -64,27 +53,29 @@ def as_settings(rates: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(entries: DataFrame, fleets: DataFrame) -> DataFrame:
-    """Sum the normal equations on Spark, one row per aircraft type, and solve them here."""
-    schema = declare(fleet_type=STRING, gallons_per_hour=DOUBLE)
-    moments = dict(sorted(fleets.select("fleet_type", "moment").collect()))
-    if not moments:
-        return literal_rows(entries.sparkSession, [], schema)
-    names = list(moments)
-    flown = F.expr("map_from_entries(collect_list(struct(fleet_type, hours))) AS flown")
-    dense = F.transform(F.lit(names), lambda name: F.coalesce(F.col("flown")[name], F.lit(0.0)))
-    equations = dict(
-        entries.groupBy(_OBSERVATION)
-        .agg(flown)
-        .withColumn("all_hours", array_to_vector(dense))
-        .select("all_hours", F.explode("flown").alias("fleet_type", "hours"))
-        .groupBy("fleet_type")
-        .agg(Summarizer.sum(F.col("all_hours"), weightCol=F.col("hours")))
-        .collect()
+def _normal_equations(traffic: DataFrame, fuel: DataFrame) -> DataFrame:
+    """One row per pair of types that some unit flew in the same month, a type with itself too."""
+    flown = (
+        traffic.where("ramp_to_ramp > 0")
+        .groupBy(*_OBSERVATION, "fleet_type")
+        .agg(F.expr("sum(ramp_to_ramp) / 60 AS hours"))
+        .groupBy(_OBSERVATION)
+        .agg(F.expr("collect_list(struct(fleet_type, hours)) AS flown"))
+    )
+    gallons = fuel.groupBy(_OBSERVATION).agg(F.expr("sum(fuel_gallons) AS gallons"))
+    totals = formulas(
+        observations="count(*)",
+        block_hours="sum(hours)",
+        moment="sum(hours * gallons)",
+        product="sum(hours * other_hours)",
+    )
+    return (
+        flown.join(gallons.where("gallons > 0"), _OBSERVATION)
+        .selectExpr("gallons", "flown", "inline(flown)")
+        .selectExpr("gallons", "fleet_type", "hours", "inline(flown) AS (other, other_hours)")
+        .groupBy("fleet_type", "other")
+        .agg(*totals)
     )
-    gram = np.array([equations[name].toArray() for name in names])
-    rates = _smallest_solution(gram, np.array(list(moments.values())))
-    return literal_rows(entries.sparkSession, list(zip(names, rates.tolist())), schema)
 
 
 def _smallest_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
@@ -96,35 +87,3 @@ def _smallest_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     solution = basis @ (basis.T @ (moments / scale) / strengths[determined]) / scale
     free, _ = np.linalg.qr(directions[:, ~determined] / scale[:, None])
     return solution - free @ (free.T @ solution)
-
-
-def _solve_iteratively(entries: DataFrame, fleets: DataFrame) -> DataFrame:
-    """Conjugate gradients on the normal equations, with every vector a DataFrame.
-
-    Starting from zero, the method converges to the same smallest solution as the direct solve.
-    """
-    state = fleets.select("fleet_type", *formulas(rate="0D", gradient="moment", heading="moment"))
-    norm = first_norm = state.selectExpr("sum(gradient * gradient)").first()[0]
-    bend = F.expr("sum(hours * along) AS bend")
-    for _ in range(10 * fleets.count() + 10):
-        if norm <= _GRADIENT_TOLERANCE**2 * first_norm:
-            return state.selectExpr("fleet_type", "rate AS gallons_per_hour")
-        along = (
-            join_summary(entries, state.select("fleet_type", "heading"), ["fleet_type"])
-            .groupBy(_OBSERVATION)
-            .agg(F.expr("sum(hours * heading) AS along"))
-        )
-        bends = entries.join(along, _OBSERVATION).groupBy("fleet_type")
-        state = materialize(state.join(bends.agg(bend), "fleet_type"))
-        step = norm / state.selectExpr("sum(heading * bend)").first()[0]
-        gradient = F.col("gradient") - F.col("bend") * step
-        previous, norm = norm, state.select(F.sum(gradient * gradient)).first()[0]
-        state = state.select(
-            "fleet_type",
-            *formulas(
-                rate=F.col("rate") + F.col("heading") * step,
-                gradient=gradient,
-                heading=gradient + F.col("heading") * (norm / previous),
-            ),
-        )
-    raise AeromarginError("The burn rates did not converge.")

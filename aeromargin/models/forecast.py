@@ -1,12 +1,13 @@
 """Passengers per market for the next three months.
 
-Markets have seasons of their own, so the forecast starts from the same time last year, times the
-market's growth. That is blended with its level over the last twelve months times the network's
-season, which is also all that a young market has. Medians keep a missing or doubled filing from
-carrying over, and a market that paused at this time last year is expected to pause again.
+Markets have seasons of their own, so the forecast starts from the same time in every earlier year,
+brought forward by the market's growth. That is blended with its level over the last twelve months
+times the network's season, which is also all that a young market has. Medians keep a missing or
+doubled filing from carrying over, and a market that paused at this time last year is expected to
+pause again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
@@ -18,7 +19,8 @@ from aeromargin.session import materialize
 
 HORIZON = 3
 
-_HISTORY_MONTHS = 24
+# How much a year's season counts against that of the year after it.
+_EARLIER_YEAR_WEIGHT = 0.5
 
 # How much a market's own season counts against the network's.
 _OWN_SEASON_WEIGHT = 0.8
@@ -66,46 +68,58 @@ def relative_error(scored: DataFrame) -> float | None:
 
 
 def _active_histories(segments: DataFrame, now: int) -> DataFrame:
-    """One row per active market; ``past[n]`` holds its passengers ``n`` months before ``now``."""
-    months = ", ".join(f"sum(if(age = {age}, pax, 0))" for age in range(_HISTORY_MONTHS))
+    """One row per active market; ``past[n]`` holds its passengers ``n`` months before ``now``.
+
+    It reaches back to the market's first month, and on with zeros to a whole number of years.
+    """
+    ages = "sequence(0, int(array_max(map_keys(flown)) DIV 12 * 12 + 23))"
     return (
-        segments.withColumn("age", now - month_index())
-        .where(F.col("age").between(0, _HISTORY_MONTHS - 1))
+        market_months(segments.where(month_index() <= now), "pax")
+        .withColumn("age", now - month_index())
         .groupBy(CARRIER_MARKET)
-        .agg(F.expr(f"array({months}) AS past"))
-        .where("past[0] > 0 AND past[1] > 0 AND past[2] > 0")
+        .agg(F.expr("map_from_entries(collect_list(struct(age, pax))) AS flown"))
+        .where("flown[0] > 0 AND flown[1] > 0 AND flown[2] > 0")
+        .selectExpr(*CARRIER_MARKET, f"transform({ages}, age -> nvl(flown[age], 0)) AS past")
     )
 
 
 def _outlook(histories: DataFrame) -> DataFrame:
     """One row per market and month ``ahead``, with what the market's own past suggests."""
     year_on_year = """array_compact(zip_with(
-        slice(past, 1, 12), slice(past, 13, 12),
+        past, slice(past, 13, size(past)),
         (new, old) -> if(new > 0 AND old > 0, new / old, NULL)
     ))"""
     trust = F.expr(f"size(changes) / (size(changes) + {_PRIOR_MONTHS})")
-    growth = F.pow(F.coalesce(_positive_median("changes"), F.lit(1.0)), trust)
+    growth = F.pow(F.expr(f"nvl({_positive_median('changes')}, 1)"), trust)
+    seasons = f"""filter(
+        transform(sequence(1, int(size(past) DIV 12)), years -> struct(
+            {_positive_median("slice(past, 12 * years - ahead, 3)")} * pow(growth, years) AS pax,
+            pow({_EARLIER_YEAR_WEIGHT}, years) AS weight
+        )),
+        season -> season.pax IS NOT NULL
+    )"""
+    own_season = """try_divide(
+        aggregate(seasons, 0D, (total, season) -> total + season.pax * season.weight),
+        aggregate(seasons, 0D, (total, season) -> total + season.weight)
+    )"""
     # Two empty months in a row make a pause; a single one is more often a missing filing.
     pauses = "array_max(slice(past, 13, 3)) > 0 AND past[12 - ahead] <= 0 AND past[11 - ahead] <= 0"
     return (
         histories.withColumn("changes", F.expr(year_on_year))
-        .withColumns({"growth": growth, "level": _positive_median("slice(past, 1, 12)")})
+        .withColumns({"growth": growth, "level": F.expr(_positive_median("slice(past, 1, 12)"))})
         .withColumn("ahead", F.expr(f"explode(sequence(1, {HORIZON}))"))
+        .withColumn("seasons", F.expr(seasons))
         .select(
             *CARRIER_MARKET,
             "ahead",
             "level",
-            *formulas(
-                last_pax="past[0]",
-                own_season=_positive_median("slice(past, 12 - ahead, 3)") * F.col("growth"),
-                pauses=pauses,
-            ),
+            *formulas(last_pax="past[0]", own_season=own_season, pauses=pauses),
         )
     )
 
 
-def _positive_median(values: str) -> Column:
-    """The median of an array's positive elements; null if it has none."""
+def _positive_median(values: str) -> str:
+    """SQL for the median of an array's positive elements; null if it has none."""
     ordered = f"sort_array(filter({values}, value -> value > 0))"
     middle = (f"get({ordered}, int((size({ordered}) - {shift}) DIV 2))" for shift in (1, 0))
-    return F.expr(f"({' + '.join(middle)}) / 2")
+    return f"(({' + '.join(middle)}) / 2)"

@@ -1,25 +1,29 @@
 """The chance that a market loses money next quarter, by logistic regression on its margins."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import math
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import ratio
 from aeromargin.functions.periods import quarter_of, split_month, year_of
-from aeromargin.schemas import CARRIER_MARKET
-from aeromargin.session import materialize
+from aeromargin.schemas import CARRIER_MARKET, DOUBLE, declare
+from aeromargin.session import literal_rows, materialize
 
-# Two textbook markets join the training rows: one that always loses, and one that never does. They
-# weigh nothing against real history, and give a sensible model where there is little or none.
-_PRIOR = "stack(2, array(-1D, -1D, 1D), 1D, array(1D, 1D, 0D), 0D) AS (signals, label)"
+# The log odds of a loss: an intercept, and a coefficient for each of the three signals.
+MODEL = declare(intercept=DOUBLE, health=DOUBLE, year_health=DOUBLE, losing_share=DOUBLE)
 
 
 def quarter_number(month: str) -> int:
-    """Quarters since the year 0, for a month argument."""
+    """Quarters since the year 0, for the last month of a quarter."""
     year, month_no = split_month(month)
+    if month_no % 3:
+        raise ArgumentError(f"{month} does not end a quarter.")
     return year * 4 + (month_no - 1) // 3
 
 
@@ -50,21 +54,28 @@ def with_signals(quarters: DataFrame, last_quarter: int) -> DataFrame:
     )
 
 
-def fit(signalled: DataFrame) -> LogisticRegressionModel:
-    """Learn from every quarter whose successor is known."""
-    prior = signalled.sparkSession.range(1, numPartitions=1).selectExpr(_PRIOR)
-    examples = signalled.where("label IS NOT NULL").select(prior.columns).unionByName(prior)
-    regression = LogisticRegression(regParam=1e-3, tol=1e-8)
-    return regression.fit(examples.withColumn("features", array_to_vector("signals")))
+def fit(signalled: DataFrame) -> DataFrame:
+    """Learn one row of ``MODEL`` from every quarter whose successor is known.
+
+    Unless those hold both a loss and a profit, there is nothing to tell apart. Every market then
+    gets the share of losses with one of each outcome added, which is one half without any history.
+    """
+    examples = signalled.where("label IS NOT NULL")
+    losses, profits = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    terms = (math.log((losses + 1) / (profits + 1)), 0.0, 0.0, 0.0)
+    if losses and profits:
+        regression = LogisticRegression(regParam=1e-3, tol=1e-8)
+        model = regression.fit(examples.withColumn("features", array_to_vector("signals")))
+        terms = (model.intercept, *model.coefficients.toArray().tolist())
+    return literal_rows(signalled.sparkSession, [terms], MODEL)
 
 
-def score(signalled: DataFrame, model: LogisticRegressionModel, quarter: int) -> DataFrame:
+def score(signalled: DataFrame, model: DataFrame, quarter: int) -> DataFrame:
     """The markets of ``quarter``, with ``last_margin`` and next quarter's ``loss_probability``."""
-    markets = signalled.where(F.col("quarter_no") == quarter)
-    return model.transform(markets.withColumn("features", array_to_vector("signals"))).select(
-        *CARRIER_MARKET,
-        *formulas(last_margin="margin", loss_probability=vector_to_array("probability")[1]),
-    )
+    intercept, *slopes = model.first()
+    log_odds = intercept + sum(F.col("signals")[no] * slope for no, slope in enumerate(slopes))
+    risk = formulas(last_margin="margin", loss_probability=1 / (1 + F.exp(-log_odds)))
+    return signalled.where(F.col("quarter_no") == quarter).select(*CARRIER_MARKET, *risk)
 
 
 def with_outcomes(scores: DataFrame, quarters: DataFrame, quarter: int) -> DataFrame:

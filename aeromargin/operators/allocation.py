@@ -5,7 +5,7 @@ small row of cost pools, and joined back, so no task ever holds a whole carrier-
 after allocating, never before; filtering by carrier or month is safe at any point.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from aeromargin.policy import (
     WEIGHTED_ACTIVITIES,
     AllocationPolicy,
 )
-from aeromargin.schemas import CARRIER_MONTH, PRICED_ECONOMICS, SEGMENT_KEY
+from aeromargin.schemas import CARRIER_MONTH, PRICED_ECONOMICS
 
 ACTIVITIES = ("block_hours", "departures", "pax")
 
@@ -58,23 +58,7 @@ def with_results(
 ) -> DataFrame:
     """:func:`allocate_to` with any model of fuel ``burn``, keeping all columns and workings."""
     shared = with_shares(with_revenue(routes), network, financials, {"burn": burn})
-    return with_margin(shared.withColumns(allocated_costs(policy)))
-
-
-def allocate_under_each(
-    routes: DataFrame,
-    network: DataFrame,
-    financials: DataFrame,
-    policies: Mapping[str, AllocationPolicy],
-) -> DataFrame:
-    """:func:`allocate_to` for several named policies in one pass; rows carry ``config_name``."""
-    burns = {f"burn_{no}": modelled_burn(policy) for no, policy in enumerate(policies.values())}
-    shared = with_shares(with_revenue(routes), network, financials, burns)
-    variants = [
-        F.struct(*formulas(config_name=F.lit(name), **allocated_costs(policy, burn)))
-        for burn, (name, policy) in zip(burns, policies.items())
-    ]
-    return with_margin(shared.select(F.inline(F.array(variants)), *SEGMENT_KEY, "asms", "revenue"))
+    return with_margin(shared.withColumns(allocated_costs(policy.weight)))
 
 
 def with_defaults(segments: DataFrame) -> DataFrame:
@@ -105,29 +89,38 @@ def modelled_burn(policy: AllocationPolicy) -> Column:
 
 
 def with_shares(
-    routes: DataFrame, network: DataFrame, financials: DataFrame, burns: dict[str, Column]
+    routes: DataFrame,
+    network: DataFrame,
+    financials: DataFrame | None,
+    burns: dict[str, Column],
+    pool: list[str] = CARRIER_MONTH,
 ) -> DataFrame:
-    """Give each route its month's expenses and its shares of the month's activity.
+    """Give each route its shares of the activity in its ``pool``, and its month's expenses.
 
-    For each activity, and each of the named ``burns``, ``network_<name>`` is the carrier-month's
-    total and ``<name>_share`` the route's part of it, 0 unless that total is positive. Routes of a
-    month without financials drop out.
+    For each activity, and each of the named ``burns``, ``network_<name>`` is the pool's total and
+    ``<name>_share`` the route's part of it, 0 unless that total is positive. If ``financials`` are
+    given, the routes of a month that they lack drop out.
     """
     measures = [*ACTIVITIES, *burns]
     totals = formulas(**{f"network_{name}": f"sum({name})" for name in measures})
-    activity = with_defaults(network).withColumns(burns).groupBy(CARRIER_MONTH).agg(*totals)
-    pools = activity.join(_once_per_month(financials), CARRIER_MONTH)
-    return join_summary(routes.withColumns(burns), pools, CARRIER_MONTH).withColumns(
+    pools = with_defaults(network).withColumns(burns).groupBy(pool).agg(*totals)
+    if financials is not None:
+        expenses = once_per(financials, CARRIER_MONTH, [*EXPENSES, "fuel_gallons"], "financial")
+        pools = pools.join(expenses, CARRIER_MONTH)
+    return join_summary(routes.withColumns(burns), pools, pool).withColumns(
         {f"{name}_share": ratio(name, f"network_{name}", 0.0) for name in measures}
     )
 
 
-def allocated_costs(policy: AllocationPolicy, burn: str = "burn") -> dict[str, Column]:
-    """The four cost columns: each bucket's expense times the route's weighted shares."""
-    costs = {FUEL.cost: F.expr(f"{FUEL.expense} * {burn}_share")}
+def allocated_costs(weight: Callable[[str, str], Column | float]) -> dict[str, Column]:
+    """The four cost columns: each bucket's expense times the route's weighted shares.
+
+    ``weight`` takes the names of a bucket and an activity, as ``AllocationPolicy.weight`` does.
+    """
+    costs = {FUEL.cost: F.expr(f"{FUEL.expense} * burn_share")}
     for bucket in OPERATING_BUCKETS:
         first, second = (
-            F.expr(f"{activity}_share") * policy.weight(bucket.name, activity)
+            F.expr(f"{activity}_share") * weight(bucket.name, activity)
             for activity in WEIGHTED_ACTIVITIES[bucket.name]
         )
         costs[bucket.cost] = F.expr(bucket.expense) * (first + second)
@@ -146,12 +139,12 @@ def with_margin(routes: DataFrame) -> DataFrame:
     )
 
 
-def _once_per_month(financials: DataFrame) -> DataFrame:
-    """Fail the run on a repeated carrier-month, which would silently double its routes."""
-    amounts = formulas(**{name: f"max({name})" for name in [*EXPENSES, "fuel_gallons"]})
-    message = "concat('More than one financial row for ', carrier, ' ', month)"
+def once_per(fact: DataFrame, key: list[str], measures: list[str], what: str) -> DataFrame:
+    """Fail the run on a repeated ``key``, which would silently double its routes."""
+    amounts = formulas(**{name: f"max({name})" for name in measures})
+    message = f"concat_ws(' ', 'More than one {what} row for', {', '.join(key)})"
     return (
-        financials.groupBy(CARRIER_MONTH)
+        fact.groupBy(key)
         .agg(*amounts, F.expr("count(*) AS copies"))
         .where(f"assert_true(copies = 1, {message}) IS NULL")
         .drop("copies")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.functions.codes import strip_white_space
-from aeromargin.functions.csv_text import snake_name, split_cells, unquote
+from aeromargin.functions.csv_text import has_csv_name, snake_name, split_cells, unquote
 from aeromargin.operators.conform import computed_once
 from aeromargin.operators.extracts.vocabulary import (
     COST_COLUMN_FRAGMENTS,
@@ -25,7 +25,7 @@ def with_layout(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Adds ``raw_names`` and ``names`` (null without a header), ``fields`` and ``buckets`` (null where
     the feed has none), ``lacks`` (what is missing, with the names tried) and ``refusal`` (why the
-    file cannot be loaded; null if it can).
+    file cannot be loaded, beginning with its own ``fault``; null if it can).
     """
     header = F.col("header")
 
@@ -34,7 +34,8 @@ def with_layout(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return F.when(F.col("feed") == "traffic", as_delivered).otherwise(snake_name(name))
 
     refusal = (
-        F.when(F.col("fields").isNull(), "unknown_feed")
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("fields").isNull(), "unknown_feed")
         .when(F.col("names").isNull(), "no_header")
         .when(F.col("lacks") != "", "missing_column")
     )
@@ -49,6 +50,24 @@ def with_layout(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return computed_once(layouts, "raw_names", "names", "fields", "buckets", "lacks", "refusal")
 
 
+def with_detected_feed(files: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Set ``feed`` to the one feed that a file's ``header`` fits, or else give it a ``fault``."""
+    tried = files.withColumn("fits", F.array().cast("array<string>"))
+    for feed in vocabulary.fields:
+        layout = with_layout(tried.withColumn("feed", F.lit(feed)), vocabulary)
+        fits = F.expr("if(refusal IS NULL, array_append(fits, feed), fits) AS fits")
+        tried = layout.select(*files.columns, fits, "names")
+    fault = (
+        F.when(~has_csv_name(F.col("file_name")), "not_csv")
+        .when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("names").isNull(), "no_header")
+        .when(F.size("fits") == 0, "unknown_layout")
+        .when(F.size("fits") > 1, "ambiguous")
+    )
+    verdict = {"feed": F.when(fault.isNull(), F.get("fits", 0)), "fault": fault}
+    return computed_once(tried.withColumns(verdict).select(files.columns), *verdict)
+
+
 def header_columns(layouts: DataFrame) -> DataFrame:
     """One row per file and header cell, with its raw and its normalised name."""
     cells = layouts.select("*", F.posexplode("raw_names").alias("position", "raw_name"))

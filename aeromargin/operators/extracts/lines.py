@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
+from aeromargin.functions.codes import clean_carrier
 from aeromargin.functions.csv_text import header_line, split_cells, split_lines, unquote
 from aeromargin.functions.numbers import or_zero, parse_number
 from aeromargin.operators.conform import computed_once
-from aeromargin.operators.extracts.layouts import refused_files, with_layout
+from aeromargin.operators.extracts.layouts import refused_files, with_detected_feed, with_layout
 from aeromargin.operators.extracts.vocabulary import FEED_FIELDS, STANDARD_VOCABULARY, Vocabulary
 from aeromargin.operators.joins import join_summary
-from aeromargin.session import materialize
+from aeromargin.session import materialize, scratch_table, side_by_side
 
 # A file's lines travel in blocks of this many, so that a long file can be shared among tasks.
 _BLOCK_LINES = 2000
@@ -25,7 +26,10 @@ _BLOCK_LINES = 2000
 
 @dataclass(frozen=True)
 class Extracts:
-    """Delivered files: a row of ``layouts`` for each, and the usable ones' screened ``lines``."""
+    """Delivered files: a row of ``layouts`` for each, and the usable ones' screened ``lines``.
+
+    With ``by_header``, a file's label is ignored, and its header tells its feed.
+    """
 
     layouts: DataFrame
     lines: DataFrame
@@ -36,48 +40,62 @@ class Extracts:
         files: DataFrame,
         tasks: int | None = None,
         vocabulary: Vocabulary = STANDARD_VOCABULARY,
+        by_header: bool = False,
     ) -> "Extracts":
         """From rows that each hold a whole file in ``csv_text``.
 
         Lines are screened where their file is read, without a shuffle. If the input is too small to
         be read by many tasks, ``tasks`` deals its blocks out to that many.
         """
-        headed = files.withColumn("header", header_line(F.col("csv_text")))
+        about = formulas(header=header_line(F.col("csv_text")), fault="string(NULL)")
+        headed = files.select("*", *about)
+        if by_header:
+            headed = with_detected_feed(headed, vocabulary)
         blocks = with_layout(_blocks(headed, tasks), vocabulary)
         lines = _numbered_lines(blocks.select("file_id", "first_no", "lines", *_reading_plan()))
         return cls(with_layout(headed.drop("csv_text"), vocabulary), _screen(lines))
 
     @classmethod
     def from_splits(
-        cls, files: DataFrame, lines: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY
+        cls,
+        files: DataFrame,
+        lines: DataFrame,
+        vocabulary: Vocabulary = STANDARD_VOCABULARY,
+        by_header: bool = False,
     ) -> "Extracts":
-        """From files that were read in splits, as ``sources.csv_folder`` gives them.
-
-        A line's number is its place in its split plus the lengths of the splits before it, so no
-        task has to see a whole file.
-        """
-        lines = materialize(lines)
-        in_file = Window.partitionBy("file_id").orderBy("split")
-        before = F.sum("length").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-        extent = formulas(length="count(*)", start="min(serial)", text="min_by(line_text, serial)")
-        splits = lines.groupBy("file_id", "split").agg(*extent)
-        splits = materialize(splits.withColumn("lines_before", or_zero(before)))
+        """From files that were read in splits, as ``sources.csv_folder`` gives them."""
+        lines, splits = _with_splits(lines)
         headers = splits.where("lines_before = 0").selectExpr("file_id", "text AS header")
-        layouts = materialize(with_layout(files.join(headers, "file_id", "left"), vocabulary))
-        plans = splits.drop("text").join(layouts.select("file_id", *_reading_plan()), "file_id")
-        numbered = join_summary(lines, plans, ["file_id", "split"]).withColumn(
-            "line_no", F.expr("int(lines_before + serial - start + 1)")
-        )
-        return cls(layouts, _screen(numbered))
+        headed = files.join(headers, "file_id", "left")
+        if by_header:
+            headed = with_detected_feed(headed, vocabulary)
+        layouts = materialize(with_layout(headed, vocabulary))
+        plans = splits.join(layouts.select("file_id", *_reading_plan()), "file_id")
+        return cls(layouts, _screen(_numbered_by_split(lines, plans)))
 
     def of_feed(self, feed: str) -> "Extracts":
         """Only the files of one feed."""
         wanted = F.col("feed") == feed
         return Extracts(self.layouts.where(wanted), self.lines.where(wanted))
 
-    def materialized(self) -> "Extracts":
-        """The same extracts, screened once, for jobs that load several feeds from them."""
-        return Extracts(materialize(self.layouts), materialize(self.lines))
+    def stored(self, carrier: str | None = None) -> "Extracts":
+        """The same extracts, screened once and stored so that each load reads only its own lines.
+
+        With a ``carrier``, the others' accepted lines are left out. Their cost lines stay, as these
+        help to tell a file's unit.
+        """
+        lines = self.lines
+        if carrier is not None:
+            places = (f"'{feed}', {[*own].index('carrier')}" for feed, own in FEED_FIELDS.items())
+            code = clean_carrier(f"texts[map({', '.join(places)})[feed]]")
+            needed = F.expr("feed = 'costs' OR reason IS NOT NULL")
+            lines = lines.where(needed | (code == carrier.strip().upper()))
+        layouts, lines = side_by_side(
+            lines.sparkSession,
+            lambda: materialize(self.layouts),
+            lambda: scratch_table(lines, ["feed", "reason"]),
+        )
+        return Extracts(layouts, lines)
 
     def quarantine(self) -> DataFrame:
         """Every refused line, and every refused file as its line 0."""
@@ -88,16 +106,45 @@ class Extracts:
         return whole_files.unionByName(lines)
 
 
-def raw_cells(files: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Every cell of every well-quoted line of ``csv_text``, before any layout is applied."""
+def lines_of_texts(files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The numbered lines of rows that each hold a whole file in ``csv_text``."""
     unmarked = files.withColumn("csv_text", F.regexp_replace("csv_text", r"\A\uFEFF", ""))
-    cell = formulas(column_no="cell_index + 1", cell=unquote(F.col("cell")))
-    return (
-        _numbered_lines(_blocks(unmarked, tasks))
-        .where("line_text != ''")
-        .select("*", F.posexplode(split_cells(F.col("line_text"))).alias("cell_index", "cell"))
-        .select("file_id", "line_no", *cell)
+    return _numbered_lines(_blocks(unmarked, tasks))
+
+
+def lines_of_splits(lines: DataFrame) -> DataFrame:
+    """The numbered lines of files that were read in splits."""
+    return _numbered_by_split(*_with_splits(lines))
+
+
+def raw_cells(lines: DataFrame) -> DataFrame:
+    """Every cell of every non-empty line, before any layout is applied.
+
+    A line that is ``badly_quoted`` cannot be cut into cells, and comes whole, as column 0.
+    """
+    cell = formulas(
+        column_no="nvl(cell_index + 1, 0)",
+        cell=F.coalesce(unquote(F.col("cell")), "line_text"),
+        badly_quoted="cell_index IS NULL",
     )
+    cells = F.posexplode_outer(split_cells(F.col("line_text"))).alias("cell_index", "cell")
+    return lines.where("line_text != ''").select("*", cells).select("file_id", "line_no", *cell)
+
+
+def _with_splits(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines, their serials pinned, and each split's ``lines_before`` and first ``text``."""
+    lines = scratch_table(lines)
+    in_file = Window.partitionBy("file_id").orderBy("split")
+    before = F.sum("length").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    extent = formulas(length="count(*)", start="min(serial)", text="min_by(line_text, serial)")
+    splits = lines.groupBy("file_id", "split").agg(*extent)
+    return lines, materialize(splits.withColumn("lines_before", or_zero(before)))
+
+
+def _numbered_by_split(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add the lines before a split to the place within it, so that no task sees a whole file."""
+    placed = join_summary(lines, splits.drop("text"), ["file_id", "split"])
+    return placed.withColumn("line_no", F.expr("int(lines_before + serial - start + 1)"))
 
 
 def _blocks(files: DataFrame, tasks: int | None) -> DataFrame:

@@ -1,77 +1,52 @@
 """The exact distribution of fares in a market and quarter, over all carriers.
 
-Most markets are small, and take one shuffle and one sort. But one market may hold a third of all
-tickets. Such a market is first summed by distinct fare, and then ordered in slices across tasks.
+One scan sums the tickets by distinct fare, and only those sums are ordered. A market that holds a
+third of all tickets is ordered in slices across tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import sums
 from aeromargin.operators.conform import priced_tickets
-from aeromargin.operators.fares import TICKET_TOTALS
-from aeromargin.operators.joins import join_summary
-from aeromargin.operators.ordering import sliced_totals, windowed_totals
-from aeromargin.operators.skew import split_hot
+from aeromargin.operators.joins import broadcast_if_small
+from aeromargin.operators.ordering import with_running_totals
 from aeromargin.schemas import MARKET
-from aeromargin.session import materialize
 
 _FARE_GROUP = ["year", "quarter", *MARKET]
 
 
 def fare_percentiles(tickets: DataFrame) -> DataFrame:
     """The lowest fares at or below which 10%, 50% and 90% of the paying passengers travelled."""
-
-    def percentiles(ordered: DataFrame) -> DataFrame:
-        return ordered.groupBy(_FARE_GROUP).agg(
-            *sums("tickets", "passengers"),
-            *formulas(
-                avg_fare="sum(revenue) / sum(passengers)",
-                p10_fare=_fare_reaching(10),
-                median_fare=_fare_reaching(50),
-                p90_fare=_fare_reaching(90),
-            ),
-        )
-
-    ordinary, hot = split_hot(tickets, _FARE_GROUP)
-    result = percentiles(_order_tickets(ordinary, "passengers"))
-    return result if hot is None else result.union(percentiles(_order_fares(hot, "passengers")))
+    figures = formulas(
+        avg_fare="sum(revenue) / sum(passengers)",
+        p10_fare=_fare_reaching(10),
+        median_fare=_fare_reaching(50),
+        p90_fare=_fare_reaching(90),
+    )
+    markets = _order_fares(tickets, "passengers").groupBy(_FARE_GROUP)
+    return markets.agg(*sums("tickets", "passengers"), *figures)
 
 
 def fare_outliers(tickets: DataFrame, factor: float, min_tickets: int) -> DataFrame:
     """Tickets above ``factor`` times their market's median fare, or below the median over it."""
-    enough = F.col("total_weight") >= min_tickets
-    columns = ["mkt_id", "carrier", *_FARE_GROUP, "fare", "median_fare"]
-    ordinary, hot = split_hot(tickets, _FARE_GROUP)
-    assessed = (
-        _order_tickets(ordinary, "tickets")
-        .where(enough)
-        .withColumn("median_fare", _fare_reaching(50).over(Window.partitionBy(_FARE_GROUP)))
-        .select(columns)
-    )
-    if hot is not None:
-        markets = _order_fares(hot, "tickets").where(enough).groupBy(_FARE_GROUP)
-        medians = markets.agg(_fare_reaching(50).alias("median_fare"))
-        hot_tickets = join_summary(priced_tickets(hot), medians, _FARE_GROUP)
-        assessed = assessed.union(hot_tickets.select(columns))
-
+    fares = _order_fares(tickets, "tickets").where(F.col("total_weight") >= min_tickets)
+    medians = fares.groupBy(_FARE_GROUP).agg(_fare_reaching(50).alias("median_fare"))
+    # If the medians are too many to broadcast, adaptive execution splits a hot market. Salting it
+    # would take a third scan of the tickets.
+    assessed = priced_tickets(tickets).join(broadcast_if_small(medians), _FARE_GROUP)
     fare, median = F.col("fare"), F.col("median_fare")
-    side = F.when(fare > median * factor, "high").when(fare < median / factor, "low")
-    return assessed.withColumn("side", side).where("side IS NOT NULL")
-
-
-def _order_tickets(tickets: DataFrame, weight: str) -> DataFrame:
-    """Each priced ticket, with the running and total ``weight`` of its market."""
-    priced = priced_tickets(tickets).selectExpr("*", "1L AS tickets")
-    return windowed_totals(priced, _FARE_GROUP, ["fare"], {"weight": weight})
+    side = F.when(fare > median * factor, "high").when(fare < median / factor, "low").alias("side")
+    outliers = assessed.select("mkt_id", "carrier", *_FARE_GROUP, fare, median, side)
+    return outliers.where("side IS NOT NULL")
 
 
 def _order_fares(tickets: DataFrame, weight: str) -> DataFrame:
     """Each distinct fare, with the running and total ``weight`` of its market."""
-    priced = priced_tickets(tickets).selectExpr("*", "1L AS tickets")
-    fares = materialize(priced.groupBy(*_FARE_GROUP, "fare").agg(*sums(*TICKET_TOTALS)))
-    return sliced_totals(fares, _FARE_GROUP, ["fare"], {"weight": weight})
+    totals = [F.expr("count(*) AS tickets"), *sums("passengers", "revenue")]
+    fares = priced_tickets(tickets).groupBy(*_FARE_GROUP, "fare").agg(*totals)
+    return with_running_totals(fares, _FARE_GROUP, ["fare"], {"weight": weight})
 
 
 def _fare_reaching(percent: int) -> Column:

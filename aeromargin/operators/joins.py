@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +21,8 @@ def join_summary(
     broadcast, and ``rows`` stay where they are. Beyond that both sides are shuffled, with each hot
     key spread over several tasks.
     """
-    summary = materialize(summary)
-    if _fits_broadcast(summary):
+    summary, size = materialize_and_measure(summary)
+    if size <= _broadcast_limit(summary):
         return rows.join(F.broadcast(summary), keys, how)
     # The hint keeps Spark from broadcasting, on a low estimate, what was just measured as large.
     return SaltedRows.of(rows, keys).join(summary.hint("merge"), how)
@@ -33,8 +33,8 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
     Spark would come to the same choice by itself, but only after it has shuffled the other side.
     """
-    keys = materialize(keys)
-    return F.broadcast(keys) if _fits_broadcast(keys) else keys
+    keys, size = materialize_and_measure(keys)
+    return F.broadcast(keys) if size <= _broadcast_limit(keys) else keys.hint("merge")
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,11 @@ class SaltedRows:
         pieces = pieces_per_key(rows, keys)
         if pieces is None:
             return cls(rows, keys, None)
-        # Salting by input partition also separates identical rows, and a retried task repeats it.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+        # The codes and ids spread the rows of one input partition, and the partition spreads
+        # identical rows. Sums are left out, as a retried task may round them otherwise.
+        exact = (T.StringType, T.IntegralType)
+        codes = [field.name for field in rows.schema if isinstance(field.dataType, exact)]
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *codes), pieces))
         return cls(salted, [*keys, "_salt"], pieces)
 
     def join(self, summary: DataFrame, how: str = "inner") -> DataFrame:
@@ -76,8 +79,8 @@ class SaltedRows:
             cached.unpersist()
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """The size of ``frame`` in memory, from its actual rows and not from an estimate."""
+def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``frame``, and in the same pass the size in memory of its actual rows."""
     widths = [str(8 * (len(frame.columns) + 1))]
     for field in frame.schema:
         if isinstance(field.dataType, T.StringType):
@@ -85,9 +88,10 @@ def measured_bytes(frame: DataFrame) -> int:
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             # A nested value takes 8 bytes in memory, and at least two characters as JSON.
             widths.append(f"coalesce(4 * octet_length(to_json(`{field.name}`)), 0)")
-    return frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    measured = Observation()
+    size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size")
+    return materialize(frame.observe(measured, size)), measured.get["size"]
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
-    limit = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return measured_bytes(frame) <= limit
+def _broadcast_limit(frame: DataFrame) -> int:
+    return size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

@@ -7,7 +7,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromargin.errors import DataQualityError
 from aeromargin.functions import formulas
 from aeromargin.functions.codes import airport_pair, all_filled, clean_carrier
 from aeromargin.functions.numbers import finite, or_zero, parse_number
@@ -22,9 +21,6 @@ SEGMENT_RULES = {"asms_cover_rpms": "asms >= rpms", "departures_not_negative": "
 # A filed distance conflicts once it is off the pair's usual one by more than one part in this many.
 _DISTANCE_PARTS = 20
 
-# A gate's message names this many failures, and counts the rest.
-_NAMED_FAILURES = 50
-
 
 def check_rules(
     rows: DataFrame, rules: Mapping[str, str] = SEGMENT_RULES, by: Sequence[str] = ()
@@ -39,14 +35,6 @@ def check_rules(
     )
 
 
-def require_passed(checks: DataFrame, what: str, labels: Sequence[str]) -> None:
-    """The gate: raise, naming the failures by their ``labels``, unless every row ``passed``."""
-    failed = checks.where("NOT passed").select(F.concat_ws(" ", *labels).alias("label")).distinct()
-    named = [row.label for row in failed.orderBy("label").take(_NAMED_FAILURES)]
-    if named:
-        raise DataQualityError(f"{what} failed ({failed.count()} in all): {', '.join(named)}")
-
-
 def traffic_faults() -> Column:
     """The rules that a raw traffic row breaks, joined by commas; empty for a sound row."""
     rules = {

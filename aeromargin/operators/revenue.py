@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import finite, ratio, sums
-from aeromargin.functions.periods import year_and_quarter
+from aeromargin.functions.periods import is_valid_period, year_and_quarter
 from aeromargin.operators.allocation import with_revenue
-from aeromargin.operators.conform import priced_tickets
+from aeromargin.operators.conform import with_clean_carrier
 from aeromargin.operators.joins import join_summary
 from aeromargin.schemas import CARRIER_MONTH, CARRIER_QUARTER, SEGMENT_KEY
 
 BY_YIELD = "yield"
 BY_FARE = "fare"
 
-# The fare method has nothing to go on in a market without tickets, and keeps the yield's figure.
-_FARE_METHOD_REVENUE = "coalesce(fare_revenue, yield_revenue)"
-
 
 def compare_revenue(routes: DataFrame) -> DataFrame:
     """Passenger miles times yield, beside flown passengers times average fare."""
@@ -43,48 +40,67 @@ def coverage_report(routes: DataFrame) -> DataFrame:
     return classes.withColumn("rpm_share", F.when(month_rpms > 0, F.col("rpms") / month_rpms))
 
 
-def control_revenue(tickets: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each carrier-quarter's revenue from the top down: its tickets' yield times all miles flown.
+def reported_revenue(raw: DataFrame) -> DataFrame:
+    """Each carrier-quarter's booked revenue, where positive. A filing sent twice counts once."""
+    filings = _distinct_filings(raw).withColumn("reported", finite("passenger_revenue"))
+    return filings.groupBy(CARRIER_QUARTER).agg(*sums("reported")).where("reported > 0")
+
+
+def sampling_rates(raw: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each flown carrier-quarter's ``sampling_rate``: its units' rates, weighted by passengers.
 
-    The filings report no revenue to tie out to. This total stands in for it, as it depends neither
-    on how well single markets were sampled nor on either route-level method.
+    A rate above 1 is a percentage, and one of 0 says nothing about the markets that were sampled. A
+    quarter without a rate takes the carrier's mean; a carrier without any counts as fully sampled.
     """
-    ticket_yield = (
-        priced_tickets(tickets.where(finite("market_distance") > 0))
-        .groupBy(CARRIER_QUARTER)
-        .agg(ratio("sum(revenue)", "sum(passengers * market_distance)").alias("ticket_yield"))
-    )
-    flown = segments.withColumns(year_and_quarter()).groupBy(CARRIER_QUARTER).agg(*sums("rpms"))
-    return (
-        flown.join(ticket_yield, CARRIER_QUARTER)
-        .selectExpr(*CARRIER_QUARTER, "rpms * ticket_yield AS control")
-        .where("control > 0")
+    rate = "if(sampling_rate > 1, sampling_rate / 100, sampling_rate)"
+    totals = formulas(
+        sampled=f"sum(ticketed_passengers * {rate})", ticketed="sum(ticketed_passengers)"
     )
+    usable = (finite("ticketed_passengers") > 0) & F.expr(f"{rate} > 0 AND {rate} <= 1")
+    declared = _distinct_filings(raw).where(usable).groupBy(CARRIER_QUARTER).agg(*totals)
+    flown = segments.withColumns(year_and_quarter()).select(CARRIER_QUARTER).distinct()
+    own = F.expr("sampled / ticketed")
+    # A carrier has only one row per quarter by now.
+    best_known = F.coalesce(own, F.avg(own).over(Window.partitionBy("carrier")), F.lit(1.0))
+    quarters = flown.join(declared, CARRIER_QUARTER, "left")
+    return quarters.select(*CARRIER_QUARTER, best_known.alias("sampling_rate"))
 
 
-def choose_methods(compared: DataFrame, controls: DataFrame) -> DataFrame:
-    """Per carrier: each method's summed quarterly gap to the control total, and the closer one.
+def estimate_both_ways(routes: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each route's whole revenue ``by_yield``, grossed up from the sample, and ``by_fare``.
 
-    ``compared`` is :func:`compare_revenue`. Gaps are fractions of the control; the yield wins ties.
+    Where a market has no tickets to go by, both methods keep the fallback yield.
+    """
+    priced = with_revenue(routes.selectExpr("*", "yield_est IS NOT NULL AS is_sampled"))
+    by_yield = "if(is_sampled, revenue / sampling_rate, revenue)"
+    estimates = formulas(by_yield=by_yield, by_fare=f"coalesce(pax * avg_fare, {by_yield})")
+    rated = join_summary(priced.withColumns(year_and_quarter()), rates, CARRIER_QUARTER)
+    return rated.select(*SEGMENT_KEY, *estimates)
+
+
+def choose_methods(estimates: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per carrier: each method's summed quarterly gap to the reported revenue, and the closer one.
+
+    Gaps are fractions of that revenue. The yield wins ties, and where nothing was reported.
     """
     quarters = (
-        compared.withColumns(year_and_quarter())
+        estimates.withColumns(year_and_quarter())
         .groupBy(CARRIER_QUARTER)
-        .agg(*formulas(by_yield="sum(yield_revenue)", by_fare=f"sum({_FARE_METHOD_REVENUE})"))
+        .agg(*sums("by_yield", "by_fare"))
     )
     gaps = formulas(
-        yield_gap="sum(abs(by_yield - control)) / sum(control)",
-        fare_gap="sum(abs(by_fare - control)) / sum(control)",
+        yield_gap="sum(abs(by_yield - reported)) / sum(reported)",
+        fare_gap="sum(abs(by_fare - reported)) / sum(reported)",
     )
     method = F.when(F.expr("fare_gap < yield_gap - 1e-9"), BY_FARE).otherwise(BY_YIELD)
-    carriers = quarters.join(controls, CARRIER_QUARTER, "left").groupBy("carrier").agg(*gaps)
+    carriers = quarters.join(reported, CARRIER_QUARTER, "left").groupBy("carrier").agg(*gaps)
     return carriers.withColumn("method", method)
 
 
-def restate_margins(economics: DataFrame, compared: DataFrame, methods: DataFrame) -> DataFrame:
+def restate_margins(economics: DataFrame, estimates: DataFrame, methods: DataFrame) -> DataFrame:
     """Every route's revenue and margin under its carrier's chosen method."""
-    routes = join_summary(economics.join(compared, SEGMENT_KEY), methods, ["carrier"])
-    revenue = f"if(method = '{BY_FARE}', {_FARE_METHOD_REVENUE}, yield_revenue)"
+    routes = join_summary(economics.join(estimates, SEGMENT_KEY), methods, ["carrier"])
+    revenue = f"if(method = '{BY_FARE}', by_fare, by_yield)"
     return routes.select(
         *SEGMENT_KEY,
         "method",
@@ -97,3 +113,7 @@ def restate_margins(economics: DataFrame, compared: DataFrame, methods: DataFram
             margin=f"{revenue} - total_cost",
         ),
     )
+
+
+def _distinct_filings(raw: DataFrame) -> DataFrame:
+    return with_clean_carrier(raw.where(is_valid_period("quarter")).drop("received_at").distinct())

@@ -1,12 +1,14 @@
 """What-if questions about fuel prices and load factors. A scenario never changes its inputs."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import ratio, sums
+from aeromargin.operators.allocation import with_margin
 from aeromargin.operators.ordering import with_places
 from aeromargin.schemas import CARRIER_MONTH, ROUTE, SEGMENT_KEY
 
@@ -69,6 +71,23 @@ def shock_load_factor(economics: DataFrame, points: Sequence[int]) -> DataFrame:
     )
 
 
+def shocked_routes(economics: DataFrame, shocks: Sequence[tuple[float, int]]) -> DataFrame:
+    """One row per route and pair of ``fuel_pct`` and ``lf_points``, with its results under both.
+
+    Fuel is spread by shares that no price changes, so nothing has to be allocated again.
+    """
+    pairs = [F.struct(*formulas(fuel_pct=F.lit(pct), lf_points=F.lit(lf))) for pct, lf in shocks]
+    points = F.col("lf_points")
+    shifted_revenue = F.col("asms") * shifted_load_factor(points) * F.col("yield_est")
+    shocked = economics.select("*", F.inline(F.array(pairs))).withColumns(
+        {
+            "revenue": F.when(points == 0, F.col("revenue")).otherwise(shifted_revenue),
+            "fuel_cost": F.expr("fuel_cost + fuel_cost * fuel_pct / 100"),
+        }
+    )
+    return with_margin(shocked).withColumn("rasm", ratio("revenue", "asms"))
+
+
 def sensitivity_grid(
     economics: DataFrame,
     fuel_pcts: Sequence[int] = GRID_FUEL_PCTS,
@@ -78,18 +97,7 @@ def sensitivity_grid(
 
     A route's scenarios are generated and summed inside its task, so only the totals are shuffled.
     """
-    points = F.col("lf_points")
-    shifted_revenue = F.col("asms") * shifted_load_factor(points) * F.col("yield_est")
-    scenarios = (
-        economics.withColumn("fuel_pct", F.explode(F.lit(list(fuel_pcts))))
-        .withColumn("lf_points", F.explode(F.lit(list(lf_points))))
-        .withColumns(
-            {
-                "revenue": F.when(points == 0, F.col("revenue")).otherwise(shifted_revenue),
-                "total_cost": F.expr("total_cost + fuel_cost * fuel_pct / 100"),
-            }
-        )
-    )
+    scenarios = shocked_routes(economics, list(product(fuel_pcts, lf_points)))
     return scenarios.groupBy(*CARRIER_MONTH, "fuel_pct", "lf_points").agg(
         *sums("revenue", "total_cost"),
         *formulas(

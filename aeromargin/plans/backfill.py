@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromargin.plans import DEFAULT_CARRIER
 from aeromargin.plans.facts import BASE_FACTS, StoredFacts, stored_facts
+from aeromargin.policy import AllocationPolicy
 from aeromargin.schemas import ECONOMICS, INT, declare
 from aeromargin.session import literal_rows, scratch_dir
 
@@ -19,11 +20,13 @@ class Backfill:
     """The table ``economics_history`` and the record of which of its months are complete.
 
     A month's marker is written after its rows. A month without one is invisible to :meth:`read`,
-    whatever files it has, and the next run replaces it.
+    whatever files it has, and the next run replaces it. Without a ``policy``, each month follows
+    the one under which it was closed.
     """
 
-    def __init__(self, facts: StoredFacts):
+    def __init__(self, facts: StoredFacts, policy: AllocationPolicy | None = None):
         self.facts = facts
+        self.policy = policy
         schema = declare(ECONOMICS, run_no=INT)
         self.table = facts.warehouse.table("economics_history", schema, ["month"])
         progress = facts.warehouse.folder / "economics_history_progress"
@@ -40,8 +43,8 @@ class Backfill:
         due = list(takewhile(lambda month: not should_stop(month), self.pending()))
         for year, of_year in groupby(due, key=lambda month: month[:4]):
             months = list(of_year)
-            economics = self.facts.allocate_months(months).withColumn("run_no", F.lit(run_no))
-            self.table.replace_partitions(economics)
+            economics = self.facts.allocate_months(months, self.policy)
+            self.table.replace_partitions(economics.withColumn("run_no", F.lit(run_no)))
             for month in months:
                 self._complete_months.mark(month)
             log.info("Backfill run %d completed %d months of %s", run_no, len(months), year)
@@ -68,6 +71,7 @@ def economics_backfill_restart(
     *,
     carrier: str = DEFAULT_CARRIER,
     pause_at: str = "2023-01",
+    policy: AllocationPolicy | None = None,
 ) -> DataFrame:
     """Fill a carrier's economics history in two runs: one up to a month, and one that resumes.
 
@@ -77,7 +81,7 @@ def economics_backfill_restart(
     warehouse_dir = warehouse_dir or scratch_dir(spark)
 
     def start() -> Backfill:
-        return Backfill(stored_facts(spark, data_dir, warehouse_dir, carrier))
+        return Backfill(stored_facts(spark, data_dir, warehouse_dir, carrier), policy)
 
     start().run(should_stop=lambda month: month >= pause_at)
     resumed = start()

@@ -10,9 +10,10 @@ from aeromargin.errors import AeromarginError
 from aeromargin.functions import formulas
 from aeromargin.functions.classes import STAGE_LABELS
 from aeromargin.operators import rankings, rollups, scenarios
-from aeromargin.operators.quality import require_passed
 from aeromargin.operators.stage_length import stage_curve, with_stage
 from aeromargin.plans.facts import open_facts
+from aeromargin.plans.notices import require_passed
+from aeromargin.policy import COSTS
 from aeromargin.schemas import CARRIER_MONTH, SEGMENT_KEY
 from aeromargin.session import materialize, side_by_side
 from aeromargin.sources import feeds
@@ -41,6 +42,7 @@ class Dashboard:
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.folder.spark
+        self._warehouse = warehouse
         self._releases = warehouse.folder / "dashboard" / "releases"
         self._published = warehouse.folder / "dashboard" / "published"
 
@@ -54,7 +56,7 @@ class Dashboard:
     def publish(self, economics: DataFrame, airports: DataFrame) -> DataFrame:
         """Write, check and mark a new release, and return its manifest."""
         release = f"{max(map(int, self._releases.names()), default=0) + 1:08d}"
-        measures = ["asms", "rpms", "yield_est", "revenue", "fuel_cost", "total_cost", "margin"]
+        measures = ["asms", "rpms", "yield_est", "revenue", *COSTS, "total_cost", "margin"]
         routes = materialize(
             with_stage(economics).select(*SEGMENT_KEY, *measures, "rasm", "casm", "bin_no")
         )
@@ -77,7 +79,7 @@ class Dashboard:
             .agg(*formulas(row_count="count(*)", margin="sum(margin)"))
         )
         manifest = self._write(release, "manifest", totals)
-        require_passed(_tie_out(manifest, routes), "Dashboard totals", ["dataset", *CARRIER_MONTH])
+        require_passed(_tie_out(manifest, routes), self._warehouse, "dashboard_totals")
         self._published.mark(release)
         log.info("Published dashboard release %s", release)
         return manifest
@@ -89,12 +91,19 @@ class Dashboard:
 
 
 def dashboard_publish(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    carrier: str | None = None,
 ) -> DataFrame:
-    """Publish heatmap, rankings, sensitivities and stage curve together; return the manifest."""
-    economics = open_facts(spark, data_dir, warehouse_dir).economics
-    dashboard = Dashboard(Warehouse(spark, warehouse_dir))
-    return dashboard.publish(economics, feeds.AIRPORTS.read(spark, data_dir))
+    """Publish heatmap, rankings, sensitivities and stage curve together; return the manifest.
+
+    Without an ``airports`` table, the heatmap knows no airport's area.
+    """
+    facts = open_facts(spark, data_dir, warehouse_dir, carrier)
+    airports = feeds.AIRPORTS.read_if_present(spark, data_dir)
+    return Dashboard(facts.warehouse).publish(facts.economics, airports)
 
 
 def _tie_out(manifest: DataFrame, routes: DataFrame) -> DataFrame:

@@ -1,18 +1,63 @@
 """Fact tables as CSV under the warehouse's ``csv`` folder, and back again without loss."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from aeromargin import schemas
-from aeromargin.operators.allocation import allocate
+from aeromargin.functions.periods import split_month
+from aeromargin.operators.allocation import allocate, once_per
 from aeromargin.operators.fares import with_fares
 from aeromargin.operators.joins import join_summary
+from aeromargin.plans import DEFAULT_CARRIER
 from aeromargin.plans.facts import BASE_FACTS, open_facts
-from aeromargin.session import side_by_side
+from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
+from aeromargin.session import materialize, side_by_side
 from aeromargin.sources.csv_tables import read_fact_csv
+from aeromargin.sources.folders import Folder
 from aeromargin.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def allocate_fact_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    segments: str = "fact_segments.csv",
+    financials: str = "fact_financials.csv",
+    fares: str = "fact_fares.csv",
+    carrier: str = DEFAULT_CARRIER,
+    month: str | None = None,
+    policy: AllocationPolicy = STANDARD_POLICY,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Allocate one carrier's months, or one ``month``, from three fact CSV files made elsewhere.
+
+    The paths are absolute or lie within ``data_dir``. An empty segment measure counts 0, an empty
+    yield takes the fallback, and an empty expense leaves its cost null. The result is also written
+    as ``csv/supplied_economics``.
+    """
+    files = map(Folder(spark, data_dir).resolve, (segments, financials, fares))
+    wanted = F.col("carrier") == carrier
+    if month is not None:
+        split_month(month)
+        wanted &= F.col("month") == month
+    flown, spent, sold = (
+        read_fact_csv(spark, file.path, fact, carrier, multi_line).where(wanted)
+        for fact, file in zip(BASE_FACTS, files)
+    )
+    yields = once_per(sold, schemas.MARKET_MONTH, ["yield_est"], "fare")
+    economics, counted = allocate(flown, spent, yields, policy), Observation()
+    economics = economics.select(schemas.ROUTE_ECONOMICS_COLUMNS)
+    economics = materialize(economics.observe(counted, F.count("*").alias("rows")))
+    path = Warehouse(spark, warehouse_dir, carrier).export_csv("supplied_economics", economics)
+    log.info("Wrote %d economics rows to %s", counted.get["rows"], path)
+    return economics
+
 
 def fact_csv_round_trip(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -37,16 +82,16 @@ def export_economics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Export every carrier's route economics as CSV, and return them as read back."""
-    economics = open_facts(spark, data_dir, warehouse_dir).economics.select(schemas.ECONOMICS.names)
-    return _export(Warehouse(spark, warehouse_dir), "economics", economics)
+    facts = open_facts(spark, data_dir, warehouse_dir)
+    return _export(facts.warehouse, "economics", facts.economics.select(schemas.ECONOMICS.names))
 
 
 def _export_base_facts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> list[DataFrame]:
-    facts, warehouse = open_facts(spark, data_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    facts = open_facts(spark, data_dir, warehouse_dir)
     facts.ensure(*BASE_FACTS)
-    exports = (partial(_export, warehouse, name, getattr(facts, name)) for name in BASE_FACTS)
+    exports = (partial(_export, facts.warehouse, name, getattr(facts, name)) for name in BASE_FACTS)
     return side_by_side(spark, *exports)
 
 

@@ -1,8 +1,10 @@
 """Jobs on delivered CSV files.
 
 ``data_dir`` holds either the table ``extract_files`` or the files themselves, in the subfolders
-``traffic``, ``fuel``, ``costs`` and ``tickets``. A load of one feed also takes just that feed's
-folder, or a single file. ``aliases`` adds column names, such as ``fuel.carrier=UNIQUE_CARRIER``.
+``traffic``, ``fuel``, ``costs`` and ``tickets``. Without those, each file's header tells its feed.
+A load of one feed also takes just that feed's folder, or a single file. ``files`` names the files
+to read, absolutely or within ``data_dir``. ``aliases`` adds column names, such as
+``fuel.carrier=UNIQUE_CARRIER``.
 
 A bad file or line never stops the others: a load lists the files that it refused, with what they
 lack, in the table ``refused_<feed>_files``.
@@ -19,13 +21,14 @@ from aeromargin.operators.fares import quarterly_tickets
 from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_MONTH
 from aeromargin.plans.facts import BASE_FACTS, StoredFacts
 from aeromargin.plans.inputs import DeliveredFiles, open_extracts
+from aeromargin.plans.intake import intake_lines
 from aeromargin.plans.notices import log_findings
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import CARRIER_MONTH, ROUTE_ECONOMICS_COLUMNS
 from aeromargin.session import side_by_side
 from aeromargin.sources.warehouse import Warehouse
 
-Aliases = tuple[str, ...]
+Names = tuple[str, ...]
 
 
 def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,44 +37,59 @@ def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_field_aliases(
-    spark: SparkSession, data_dir: str, *, aliases: Aliases = ()
+    spark: SparkSession, data_dir: str, *, aliases: Names = ()
 ) -> DataFrame:
     """The column that supplies each field of each delivered file, and whether all were found."""
     return layouts.field_sources(open_extracts(spark, data_dir, aliases).layouts).drop("feed")
 
 
 def cost_column_discovery(
-    spark: SparkSession, data_dir: str, *, aliases: Aliases = ()
+    spark: SparkSession, data_dir: str, *, aliases: Names = ()
 ) -> DataFrame:
     """The columns of each cost file that count as labor, maintenance and station costs."""
     return layouts.cost_columns(open_extracts(spark, data_dir, aliases).layouts)
 
 
 def extract_quarantine(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    files: Names = (),
+    aliases: Names = (),
 ) -> DataFrame:
     """Store every unusable file and line with its reason, in the table ``extract_quarantine``."""
-    refused = open_extracts(spark, data_dir, aliases).quarantine()
+    refused = open_extracts(spark, data_dir, aliases, files=files).quarantine()
     return Warehouse(spark, warehouse_dir).save("extract_quarantine", refused)
 
 
 def csv_traffic_union(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    files: Names = (),
+    aliases: Names = (),
 ) -> DataFrame:
     """The lines of all traffic files as one typed table, with columns matched by name."""
-    extracts = open_extracts(spark, data_dir, aliases, feed="traffic")
+    extracts = open_extracts(spark, data_dir, aliases, "traffic", files)
     _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_traffic_files")
     return loads.traffic_lines(extracts.lines)
 
 
 def csv_fuel_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    files: Names = (),
+    aliases: Names = (),
 ) -> DataFrame:
     """Fuel dollars and gallons per carrier and month from the fuel files, with their number."""
-    extracts = open_extracts(spark, data_dir, aliases, feed="fuel")
+    extracts = open_extracts(spark, data_dir, aliases, "fuel", files)
     _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_fuel_files")
     return (
-        DeliveredFiles(spark, extracts.lines)
+        DeliveredFiles.of(extracts)
         .fuel()
         .groupBy(CARRIER_MONTH)
         .agg(*sums(*financials.FUEL_MEASURES), F.expr("count(DISTINCT file_id) AS files"))
@@ -79,14 +97,19 @@ def csv_fuel_load(
 
 
 def csv_cost_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    files: Names = (),
+    aliases: Names = (),
 ) -> DataFrame:
     """Monthly labor, maintenance and station dollars per carrier from the cost files.
 
     The table ``cost_files`` records the columns and the unit that were chosen for each file.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts = open_extracts(spark, data_dir, aliases, feed="costs")
+    extracts = open_extracts(spark, data_dir, aliases, "costs", files)
     _report_refused_files(extracts, warehouse, "refused_costs_files")
     filed = loads.filed_costs(extracts.lines)
     units = loads.file_units(filed)
@@ -96,12 +119,17 @@ def csv_cost_load(
 
 
 def csv_ticket_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, aliases: Aliases = ()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    files: Names = (),
+    aliases: Names = (),
 ) -> DataFrame:
     """Tickets, passengers and revenue per carrier, quarter and market from the ticket files."""
-    extracts = open_extracts(spark, data_dir, aliases, feed="tickets")
+    extracts = open_extracts(spark, data_dir, aliases, "tickets", files)
     _report_refused_files(extracts, Warehouse(spark, warehouse_dir), "refused_tickets_files")
-    return quarterly_tickets(DeliveredFiles(spark, extracts.lines).tickets())
+    return quarterly_tickets(DeliveredFiles.of(extracts).tickets())
 
 
 def csv_month_close(
@@ -112,12 +140,31 @@ def csv_month_close(
     carrier: str = DEFAULT_CARRIER,
     month: str = DEFAULT_MONTH,
     policy: AllocationPolicy = STANDARD_POLICY,
-    aliases: Aliases = (),
+    files: Names = (),
+    aliases: Names = (),
+    from_intake: bool = False,
 ) -> DataFrame:
-    """Close a month straight from CSV files: quarantine, the three facts, then route economics."""
+    """Close a month straight from CSV files: quarantine, the three facts, then route economics.
+
+    With ``from_intake``, ``data_dir`` is a warehouse in which ``flat_folder_intake`` has run.
+    """
     warehouse = Warehouse(spark, warehouse_dir, carrier)
-    extracts = open_extracts(spark, data_dir, aliases).materialized()
-    facts = StoredFacts(DeliveredFiles(spark, extracts.lines, carrier), warehouse)
+    if from_intake:
+        taken_in = DeliveredFiles(spark, intake_lines(spark, data_dir), carrier)
+        facts = StoredFacts(taken_in, warehouse)
+        facts.rebuild(*BASE_FACTS)
+    else:
+        facts = store_delivered_facts(warehouse, data_dir, carrier, files, aliases)
+    return facts.store_month(month, policy).select(ROUTE_ECONOMICS_COLUMNS)
+
+
+def store_delivered_facts(
+    warehouse: Warehouse, data_dir: str, carrier: str, files: Names = (), aliases: Names = ()
+) -> StoredFacts:
+    """Build and store one carrier's three base facts from CSV files, and what was refused."""
+    spark = warehouse.folder.spark
+    extracts = open_extracts(spark, data_dir, aliases, files=files).stored(carrier)
+    facts = StoredFacts(DeliveredFiles.of(extracts, carrier), warehouse)
 
     def report_refusals() -> None:
         _report_refused_files(extracts, warehouse, "refused_files")
@@ -125,7 +172,7 @@ def csv_month_close(
         log_findings(quarantine.where("line_no > 0").drop("line_text"), "refused lines")
 
     side_by_side(spark, lambda: facts.rebuild(*BASE_FACTS), report_refusals)
-    return facts.store_month(month, policy).select(ROUTE_ECONOMICS_COLUMNS)
+    return facts
 
 
 def _report_refused_files(extracts: Extracts, warehouse: Warehouse, table: str) -> None:

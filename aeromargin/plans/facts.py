@@ -4,14 +4,18 @@ Each raw feed is scanned once and reduced to a summary that is kept on shared st
 summaries do not depend on each other, so they are computed side by side.
 """
 
+import json
 import logging
-from functools import cached_property, partial
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import asdict
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromargin.errors import DataQualityError
-from aeromargin.functions.periods import split_month, year_of
+from aeromargin.errors import ArgumentError, DataQualityError
+from aeromargin.functions.periods import months_of_quarter, split_month
 from aeromargin.operators.allocation import allocate, allocate_to
 from aeromargin.operators.fares import build_fares, quarterly_tickets, with_fares, with_ticket_fares
 from aeromargin.operators.financials import build_financials, combine_filings
@@ -20,14 +24,20 @@ from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.plans.notices import log_findings
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import CARRIER_MONTH
-from aeromargin.session import literal_rows, materialize, side_by_side
+from aeromargin.session import materialize, side_by_side
+from aeromargin.sources import feeds
 from aeromargin.sources.tables import Table
-from aeromargin.sources.warehouse import Warehouse
+from aeromargin.sources.warehouse import Warehouse, stored_carriers
 
 log = logging.getLogger(__name__)
 
 BASE_FACTS = ("segments", "financials", "fares")
 
+# A fact's folder has a marker for each month that is built, or one for all of them. In the
+# economics, a marker's note is the policy under which its months were closed.
+_BUILT, _ALL_MONTHS = "_BUILT_", "all"
+_LATEST_POLICY = "latest_policy.json"
+
 
 class Facts:
     """Facts that are worked out from the inputs when they are first used, and not stored."""
@@ -36,6 +46,11 @@ class Facts:
         self.inputs = inputs
         self.spark = inputs.spark
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where jobs on these facts put what they store."""
+        return Warehouse(self.spark)
+
     def ensure(self, *names: str) -> None:
         """Get the named base facts ready together, which is quicker than one by one."""
         summaries = {"fares": "ticket_totals", "segments": "segments", "financials": "filings"}
@@ -87,11 +102,15 @@ class Facts:
 
 
 class StoredFacts(Facts):
-    """Facts in a warehouse. One that is not there yet is built and stored when it is first used."""
+    """Facts in a warehouse. One that is not there yet is built and stored when it is first used.
+
+    With ``months``, which must be whole quarters, only those are needed, and only those are built.
+    """
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse):
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, months: Sequence[str] | None = None):
         super().__init__(inputs)
         self.warehouse = warehouse
+        self.months = months
 
     @property
     def segments(self) -> DataFrame:
@@ -112,41 +131,88 @@ class StoredFacts(Facts):
 
     @property
     def economics(self) -> DataFrame:
+        """The closed months as they were closed. The others are closed now, like the latest."""
         table = self.warehouse.economics
-        return table.read() if table.is_complete() else self.store_all_months()
+        if not table.is_complete():
+            return self.store_all_months(self.policy_of(_ALL_MONTHS))
+        if not _is_built(table):
+            self.close_again([month for month in self.flown_months() if not self.is_closed(month)])
+        return table.read()
 
     def scan_segments(self) -> DataFrame:
         return self.segments
 
-    def rebuild(self, *names: str) -> None:
-        """Build the named base facts from the inputs, and overwrite their stored tables."""
-        if not self.warehouse.segments.is_complete():
+    def rebuild(self, *names: str, keep_built: bool = False) -> None:
+        """Build and store the named base facts. With ``keep_built``, stored months stay."""
+        if not _is_built(self.warehouse.segments, self.months):
             names = {"segments", *names}
+
+        def store(name: str, rows: DataFrame) -> None:
+            _store(getattr(self.warehouse, name), rows, self.months, keep_built=keep_built)
+
+        def flown() -> DataFrame:
+            segments = self.segments
+            return segments.where(F.col("month").isin(*self.months)) if self.months else segments
+
         summarise = {
             "fares": lambda: self.ticket_totals,
-            "segments": self._store_segments,
+            "segments": lambda: store("segments", build_segments(self.inputs.traffic())),
             "financials": lambda: self.filings,
         }
-        finish = {"fares": self._store_fares, "financials": self._store_financials}
+        finish = {
+            "fares": lambda: store("fares", build_fares(self.ticket_totals, flown())),
+            "financials": lambda: store("financials", build_financials(self.filings, flown())),
+        }
         for phase in (summarise, finish):
             side_by_side(self.spark, *(step for name, step in phase.items() if name in names))
 
     def ensure(self, *names: str) -> None:
         """Build those of the named base facts that the warehouse lacks."""
-        missing = [name for name in names if not getattr(self.warehouse, name).is_complete()]
+        tables = (getattr(self.warehouse, name) for name in names)
+        missing = [table.name for table in tables if not _is_built(table, self.months)]
         if missing:
-            self.rebuild(*missing)
+            self.rebuild(*missing, keep_built=True)
+
+    def flown_months(self) -> list[str]:
+        """The months that the stored segments have a partition for."""
+        self.ensure("segments")
+        partitions = self.warehouse.segments.folder.matches("month=*")
+        return [partition.removeprefix("month=") for partition in partitions]
+
+    def is_closed(self, month: str) -> bool:
+        """Whether the month has been allocated and stored, even if that gave no rows."""
+        return _is_built(self.warehouse.economics, [month])
+
+    def policy_of(self, month: str) -> AllocationPolicy:
+        """The policy of the month's close; failing that the latest close's, or the standard one."""
+        closes = self.warehouse.economics.folder
+        note = closes.note(_BUILT + month) or closes.note(_BUILT + _ALL_MONTHS)
+        note = note or self.warehouse.folder.note(_LATEST_POLICY)
+        return AllocationPolicy(**json.loads(note)) if note else STANDARD_POLICY
 
     def allocate_months(
         self,
-        months: list[str],
-        policy: AllocationPolicy = STANDARD_POLICY,
+        months: Sequence[str],
+        policy: AllocationPolicy | None = None,
         financials: DataFrame | None = None,
     ) -> DataFrame:
-        """Allocate some months from only their files. ``financials`` replaces the stored ones."""
+        """Allocate some months from only their files. ``financials`` replaces the stored ones.
+
+        Without a ``policy``, each month follows that of its close.
+        """
         self.ensure(*BASE_FACTS)
         facts = (self.segments, self.financials if financials is None else financials, self.fares)
-        return allocate(*(fact.where(F.col("month").isin(months)) for fact in facts), policy)
+        alike = defaultdict(list)
+        for month in months:
+            alike[_as_note(policy or self.policy_of(month))].append(month)
+        parts = [
+            allocate(
+                *(fact.where(F.col("month").isin(group)) for fact in facts),
+                AllocationPolicy(**json.loads(note)),
+            )
+            for note, group in (alike or {_as_note(STANDARD_POLICY): []}).items()
+        ]
+        return reduce(DataFrame.unionByName, parts)
 
     def has_financials(self, month: str, strict: bool = False) -> bool:
         """Whether the month can be allocated. If not, log an error or, if ``strict``, raise it."""
@@ -163,14 +229,24 @@ class StoredFacts(Facts):
     def store_month(
         self, month: str, policy: AllocationPolicy = STANDARD_POLICY, strict: bool = False
     ) -> DataFrame:
-        """Allocate one month, replace it in the stored economics, and return it as stored."""
-        table = self.warehouse.economics
-        if not self.has_financials(month, strict):
-            return literal_rows(self.spark, [], table.schema)
-        table.replace_partitions(self.allocate_months([month], policy), regroup=False)
-        stored = table.read().where(F.col("month") == month)
-        log.info("Stored %d economics rows for %s", stored.count(), month)
-        return stored
+        """Allocate one month, replace it in the stored economics, and return it as stored.
+
+        A month that has no financials is stored empty, whatever an earlier close had put there.
+        """
+        self.has_financials(month, strict)
+        economics = self.allocate_months([month], policy)
+        _store(self.warehouse.economics, economics, [month], _as_note(policy))
+        self.warehouse.folder.mark(_LATEST_POLICY, _as_note(policy))
+        return self.warehouse.economics.read().where(F.col("month") == month)
+
+    def close_again(self, months: Sequence[str]) -> None:
+        """Allocate and store the months from the facts as they are now, each under its policy."""
+        if months:
+            table = self.warehouse.economics
+            table.replace_months(self.allocate_months(months), months)
+            for month in months:
+                table.folder.mark(_BUILT + month, _as_note(self.policy_of(month)))
+            log.info("Stored %d economics rows for %d months", table.rows_written, len(months))
 
     def store_all_months(self, policy: AllocationPolicy = STANDARD_POLICY) -> DataFrame:
         """Allocate every month that has financials, and overwrite the stored economics."""
@@ -179,7 +255,9 @@ class StoredFacts(Facts):
 
         def store() -> DataFrame:
             economics = allocate(segments, financials, self.fares, policy)
-            return _store(self.warehouse.economics, economics)
+            _store(self.warehouse.economics, economics, self.months, _as_note(policy))
+            self.warehouse.folder.mark(_LATEST_POLICY, _as_note(policy))
+            return self.warehouse.economics.read()
 
         def report_left_out() -> None:
             flown = segments.groupBy(CARRIER_MONTH).agg(F.expr("count(*) AS segments"))
@@ -193,17 +271,6 @@ class StoredFacts(Facts):
         self.ensure(name)
         return getattr(self.warehouse, name).read()
 
-    def _store_segments(self) -> None:
-        stored = self.warehouse.segments.overwrite(build_segments(self.inputs.traffic()))
-        rows, years = stored.agg(F.count("*"), F.sort_array(F.collect_set(year_of()))).first()
-        log.info("Stored %d segments rows for the years %s", rows, years)
-
-    def _store_financials(self) -> None:
-        _store(self.warehouse.financials, build_financials(self.filings, self.segments))
-
-    def _store_fares(self) -> None:
-        _store(self.warehouse.fares, build_fares(self.ticket_totals, self.segments))
-
 
 def stored_facts(
     spark: SparkSession,
@@ -217,29 +284,64 @@ def stored_facts(
 ) -> StoredFacts:
     """The warehouse of one carrier, or of all, fed by the raw tables in ``data_dir``.
 
-    A job about one ``month`` that keeps no warehouse builds only that month's quarter. A warehouse
-    that is kept always gets whole facts, because later jobs will take them to be whole.
+    A job about one ``month`` builds only that month's quarter, and only if the warehouse lacks it.
     """
+    warehouse = Warehouse(spark, warehouse_dir, carrier)
+    months = months_of_quarter(month) if month else None
     inputs = RawTables(
-        spark,
-        data_dir,
-        carrier,
-        audit=True,
-        strict=strict,
-        cost_unit=cost_unit,
-        quarter_of=None if warehouse_dir else month,
+        spark, data_dir, carrier, audit=warehouse, strict=strict, cost_unit=cost_unit, months=months
     )
-    return StoredFacts(inputs, Warehouse(spark, warehouse_dir, carrier))
+    return StoredFacts(inputs, warehouse, months)
 
 
-def open_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Facts:
-    """All carriers' facts for a report: from the warehouse if there is one, else from raw."""
-    if warehouse_dir:
-        return stored_facts(spark, data_dir, warehouse_dir)
-    return Facts(RawTables(spark, data_dir))
+def open_facts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, carrier: str | None = None
+) -> Facts:
+    """The facts for a report: from the warehouse if there is one, else from the raw tables.
 
-
-def _store(table: Table, rows: DataFrame) -> DataFrame:
-    stored = table.overwrite(rows)
-    log.info("Stored %d %s rows", stored.count(), table.name)
-    return stored
+    They are all carriers' unless one is named. If those are neither stored nor to be had from
+    ``data_dir``, as after a close from CSV files, they are the one stored carrier's.
+    """
+    if not warehouse_dir:
+        return Facts(RawTables(spark, data_dir, carrier))
+    facts = stored_facts(spark, data_dir, warehouse_dir, carrier)
+    if carrier or _is_built(facts.warehouse.segments) or feeds.TRAFFIC.is_in(spark, data_dir):
+        return facts
+    closed = stored_carriers(spark, warehouse_dir)
+    if len(closed) != 1:
+        raise ArgumentError(f"{data_dir} has no raw tables. Name a closed carrier out of {closed}.")
+    return stored_facts(spark, data_dir, warehouse_dir, closed[0])
+
+
+def _built_months(table: Table) -> set[str]:
+    return {marker.removeprefix(_BUILT) for marker in table.folder.matches(f"{_BUILT}*")}
+
+
+def _is_built(table: Table, months: Sequence[str] | None = None) -> bool:
+    """Whether the table holds ``months``, by default all."""
+    built = _built_months(table)
+    return _ALL_MONTHS in built or built.issuperset(months or [_ALL_MONTHS])
+
+
+def _store(
+    table: Table,
+    rows: DataFrame,
+    months: Sequence[str] | None,
+    note: str = "",
+    keep_built: bool = False,
+) -> None:
+    if months:
+        table.replace_months(rows, months)
+    elif keep_built and (kept := _built_months(table)):
+        table.replace_partitions(rows.where(~F.col("month").isin(kept)))
+    else:
+        table.overwrite(rows)
+    for built in months or [_ALL_MONTHS]:
+        table.folder.mark(_BUILT + built, note)
+    stored = months or [name.removeprefix("month=") for name in table.folder.matches("month=*")]
+    years = sorted({int(month[:4]) for month in stored})
+    log.info("Stored %d %s rows for the years %s", table.rows_written, table.name, years)
+
+
+def _as_note(policy: AllocationPolicy) -> str:
+    return json.dumps(asdict(policy), sort_keys=True)

@@ -1,8 +1,11 @@
 """Where a run's kept rows come from: the four raw tables, or delivered CSV files."""
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import groupby
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +16,16 @@ from aeromargin.functions.periods import split_month
 from aeromargin.operators import conform
 from aeromargin.operators.extracts import loads
 from aeromargin.operators.extracts.lines import Extracts
-from aeromargin.operators.extracts.vocabulary import STANDARD_VOCABULARY
+from aeromargin.operators.extracts.vocabulary import FEED_FIELDS, STANDARD_VOCABULARY
 from aeromargin.operators.financials import detect_unit
 from aeromargin.session import size_setting
 from aeromargin.sources import feeds
 from aeromargin.sources.csv_folder import read_csv_folder
 from aeromargin.sources.folders import Folder
+from aeromargin.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_REPORTED_PERIODS = 5
-
 
 class Inputs(Protocol):
     """The kept rows of the four feeds, shaped as ``operators.conform`` shapes them."""
@@ -42,26 +44,29 @@ class RawTables:
 
     Attributes:
         carrier: keep only this carrier.
-        audit: count and log the rows that are dropped for an impossible period.
-        strict: stop if there are any such rows.
+        audit: where to store, as ``impossible_periods_<feed>``, how many rows are dropped for each
+            impossible period. They are also logged.
+        strict: stop if the audit finds any such rows.
         cost_unit: the dollars that a filed cost of 1 stands for; detected if not given.
         received: a condition on ``received_at``; other rows count as not yet delivered.
-        quarter_of: a month; read only the traffic and tickets of its quarter, which is all that the
-            month's economics depend on.
+        months: read only the traffic and tickets of these months' quarters, which is all that
+            their economics depend on.
+        replaced: raw rows to use in place of a table's, by the table's name.
     """
 
     spark: SparkSession
     data_dir: str
     carrier: str | None = None
-    audit: bool = False
+    audit: Warehouse | None = None
     strict: bool = False
     cost_unit: float | None = None
     received: Column | None = None
-    quarter_of: str | None = None
+    months: Sequence[str] | None = None
+    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def traffic(self) -> DataFrame:
         """The kept traffic rows."""
-        raw = self._within_quarter(self._read(feeds.TRAFFIC))
+        raw = self._within_quarters(self._read(feeds.TRAFFIC))
         return conform.kept_traffic(raw, self.carrier)
 
     def fuel(self) -> DataFrame:
@@ -79,75 +84,100 @@ class RawTables:
 
     def tickets(self) -> DataFrame:
         """The kept tickets."""
-        raw = self._within_quarter(self._read(feeds.TICKETS))
+        raw = self._within_quarters(self._read(feeds.TICKETS))
         return conform.kept_tickets(raw, self.carrier)
 
     def _read(self, feed: feeds.Feed) -> DataFrame:
-        raw = feed.read(self.spark, self.data_dir)
+        raw = self.replaced.get(feed.name)
+        if raw is None:
+            raw = feed.read(self.spark, self.data_dir)
         if self.received is not None:
             raw = raw.where(self.received)
-        if self.audit or self.strict:
+        if self.audit:
             self._report_impossible_periods(feed, raw)
         return raw
 
     def _report_impossible_periods(self, feed: feeds.Feed, raw: DataFrame) -> None:
-        counts = conform.impossible_periods(raw, self.carrier).rollup("period").count()
-        commonest = dict(counts.orderBy(F.desc("count"), "period").take(_REPORTED_PERIODS + 1))
-        total = commonest.pop(None, 0)
-        if not total:
+        counts = conform.impossible_periods(raw, self.carrier).groupBy("period").count()
+        table = self.audit.table(f"impossible_periods_{feed.name}", counts.schema)
+        stored = table.overwrite(counts)
+        if not table.rows_written:
             return
-        message = f"{feed.name} has {total} rows with an impossible period, such as {commonest}"
+        total, commonest = stored.selectExpr("sum(count)", "max_by(period, count)").first()
+        message = (
+            f"{feed.name} has {total} rows with an impossible period, most often {commonest}. "
+            f"All such periods are in {table.folder.path}"
+        )
         if self.strict:
             raise DataQualityError(message)
         log.warning(message)
 
-    def _within_quarter(self, raw: DataFrame) -> DataFrame:
-        if self.quarter_of is None:
+    def _within_quarters(self, raw: DataFrame) -> DataFrame:
+        """A filter on the plain columns, which reaches the Parquet scan."""
+        if self.months is None:
             return raw
-        year, month = split_month(self.quarter_of)
-        quarter = (month + 2) // 3
-        if "quarter" in raw.columns:
-            period = F.col("quarter") == quarter
-        else:
-            period = F.col("month").between(3 * quarter - 2, 3 * quarter)
-        return raw.where((F.col("year") == year) & period)
+        wanted = []
+        for year, months in groupby(sorted(map(split_month, self.months)), lambda each: each[0]):
+            quarters = sorted({(month + 2) // 3 for _, month in months})
+            if "quarter" in raw.columns:
+                period = F.col("quarter").isin(quarters)
+            else:
+                period = F.col("month").isin([3 * q - back for q in quarters for back in (2, 1, 0)])
+            wanted.append((F.col("year") == year) & period)
+        return raw.where(reduce(or_, wanted, F.lit(False)))
 
 
 @dataclass(frozen=True)
 class DeliveredFiles:
-    """Kept rows from the screened ``lines`` of delivered CSV files."""
+    """Kept rows from delivered CSV files. ``typed`` gives a feed's accepted lines, by its name."""
 
     spark: SparkSession
-    lines: DataFrame
+    typed: Callable[[str], DataFrame]
     carrier: str | None = None
 
+    @classmethod
+    def of(cls, extracts: Extracts, carrier: str | None = None) -> "DeliveredFiles":
+        """From screened files."""
+        lines = extracts.lines
+        return cls(lines.sparkSession, lambda feed: loads.TYPED_LINES[feed](lines), carrier)
+
     def traffic(self) -> DataFrame:
         """The kept traffic rows."""
-        return conform.kept_traffic(loads.traffic_lines(self.lines), self.carrier)
+        return conform.kept_traffic(self.typed("traffic"), self.carrier)
 
     def fuel(self) -> DataFrame:
         """The kept fuel rows."""
-        return loads.kept_fuel(loads.fuel_lines(self.lines), self.carrier)
+        return loads.kept_fuel(self.typed("fuel"), self.carrier)
 
     def costs(self) -> DataFrame:
         """The kept cost rows, in dollars."""
-        return conform.of_carrier(loads.cost_lines(self.lines), self.carrier)
+        return conform.of_carrier(self.typed("costs"), self.carrier)
 
     def tickets(self) -> DataFrame:
         """The kept tickets."""
-        return loads.kept_tickets(loads.ticket_lines(self.lines), self.carrier)
+        return loads.kept_tickets(self.typed("tickets"), self.carrier)
 
 
 def open_extracts(
-    spark: SparkSession, data_dir: str, aliases: Iterable[str] = (), feed: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    aliases: Iterable[str] = (),
+    feed: str | None = None,
+    files: Sequence[str] = (),
+    by_header: bool = False,
 ) -> Extracts:
-    """The delivered files, of one ``feed`` or all: the ``extract_files`` table, else real files."""
+    """The delivered files, of one ``feed`` or all: those named, else a table, else a folder.
+
+    With ``by_header``, and wherever nothing labels the files, each file's header tells its feed.
+    """
     vocabulary = STANDARD_VOCABULARY.with_aliases(aliases)
-    if Folder(spark, data_dir).has(feeds.EXTRACT_FILES.file_name):
-        files = feeds.EXTRACT_FILES.read(spark, data_dir)
-        extracts = Extracts.from_texts(files, parsing_tasks(spark, data_dir), vocabulary)
+    if not files and feeds.EXTRACT_FILES.is_in(spark, data_dir):
+        texts = feeds.EXTRACT_FILES.read(spark, data_dir)
+        extracts = Extracts.from_texts(texts, parsing_tasks(spark, data_dir), vocabulary, by_header)
     else:
-        extracts = Extracts.from_splits(*read_csv_folder(spark, data_dir, feed), vocabulary)
+        labelled = feed or not files and any(map(Folder(spark, data_dir).has, FEED_FIELDS))
+        found = read_csv_folder(spark, data_dir, feed, files)
+        extracts = Extracts.from_splits(*found, vocabulary, by_header or not labelled)
     return extracts.of_feed(feed) if feed else extracts
 
 

@@ -1,7 +1,7 @@
 """Keeping stored segments and fares right as late filings arrive, without a full rebuild."""
 
 import logging
-from functools import reduce
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +24,9 @@ from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.schemas import BOOLEAN, MARKET_QUARTER, SEGMENT_KEY, STRING, declare
 from aeromargin.session import side_by_side
 from aeromargin.sources import feeds
+from aeromargin.sources.deliveries import FileLedger
 from aeromargin.sources.folders import Folder
-from aeromargin.sources.tables import Table, within_partitions_of
+from aeromargin.sources.tables import Table
 from aeromargin.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,10 +60,11 @@ class DeliveredFacts:
 
     def __init__(self, folder: Folder):
         segments = declare(schemas.SEGMENTS, delivery=STRING, inserted=BOOLEAN)
-        self.segments = Table(folder, "segments", segments, ["month"])
-        self.fares = Table(folder, "fares", declare(schemas.FARES, delivery=STRING), ["month"])
+        fares = declare(schemas.FARES, delivery=STRING)
+        self.segments = Table(folder, "segments", segments, ["month"], by_carrier=True)
+        self.fares = Table(folder, "fares", fares, ["month"], by_carrier=True)
         self._traffic = Table(folder, "traffic_sums", _TRAFFIC_SUMS, ["delivery", "month"])
-        self._tickets = Table(folder, "ticket_sums", _TICKET_SUMS, ["delivery", "year"])
+        self._tickets = Table(folder, "ticket_sums", _TICKET_SUMS, ["delivery", "year", "quarter"])
         self._applied = folder / "applied"
 
     def merge_traffic(self, delivery: str, inputs: Inputs) -> None:
@@ -76,7 +78,7 @@ class DeliveredFacts:
         touched = history.where(own).select(SEGMENT_KEY)
         if self.segments.is_complete():
             touched = broadcast_if_small(touched)
-            history = within_partitions_of(history, touched).join(touched, SEGMENT_KEY, "left_semi")
+            history = self._traffic.read_around(touched).join(touched, SEGMENT_KEY, "left_semi")
         seats_before = F.sum(F.when(~own, F.col("seats")))
         miles_before = F.sum(F.when(~own, F.col("distance")))
         was_stored = (seats_before * miles_before > 0).eqNullSafe(True)
@@ -108,8 +110,8 @@ class DeliveredFacts:
         if self.fares.is_complete():
             touched = broadcast_if_small(touched.distinct())
             scope = broadcast_if_small(months_of(touched))
-            tickets = within_partitions_of(tickets, touched, "year")
-            segments = with_ticket_keys(within_partitions_of(segments, scope))
+            tickets = self._tickets.read_around(touched)
+            segments = with_ticket_keys(self.segments.read_around(scope))
             tickets, segments = (
                 rows.join(touched, MARKET_QUARTER, "left_semi") for rows in (tickets, segments)
             )
@@ -132,11 +134,9 @@ def segments_late_upsert(
     """
     home = Warehouse(spark, warehouse_dir).folder / "late_segments"
     facts = DeliveredFacts(home)
-    deliveries = _deliveries(home, data_dir, [feeds.TRAFFIC], first_load_until)
-    for delivery, inputs in deliveries.items():
-        facts.merge_traffic(delivery, inputs)
+    latest = _apply_new(home, data_dir, [feeds.TRAFFIC], first_load_until, facts.merge_traffic)
     change_type = (
-        F.when(~_in_latest_merge(deliveries), "unchanged")
+        F.when(~latest, "unchanged")
         .when(F.col("inserted"), "inserted")
         .otherwise("updated")
     )
@@ -156,43 +156,38 @@ def fares_late_refresh(
     """
     home = Warehouse(spark, warehouse_dir).folder / "late_fares"
     facts = DeliveredFacts(home)
-    deliveries = _deliveries(home, data_dir, [feeds.TRAFFIC, feeds.TICKETS], first_load_until)
-    for delivery, inputs in deliveries.items():
-        facts.refresh_fares(delivery, inputs)
-    refreshed = _in_latest_merge(deliveries).alias("refreshed")
-    return facts.fares.read().select(*schemas.FARES.names, refreshed)
+    watched = [feeds.TRAFFIC, feeds.TICKETS]
+    latest = _apply_new(home, data_dir, watched, first_load_until, facts.refresh_fares)
+    return facts.fares.read().select(*schemas.FARES.names, latest.alias("refreshed"))
 
 
-def _deliveries(
-    home: Folder, data_dir: str, watched: list[feeds.Feed], first_load_until: str
-) -> dict[str, RawTables]:
-    """Cut the raw rows into deliveries by their time of arrival, oldest first.
-
-    Each cut, in microseconds, is recorded before its delivery is applied. A run that was stopped so
-    finds the same deliveries again, even if more rows have arrived in the meantime.
+def _apply_new(
+    home: Folder,
+    data_dir: str,
+    watched: list[feeds.Feed],
+    first_load_until: str,
+    apply: Callable[[str, Inputs], None],
+) -> Column:
+    """Apply the deliveries that are still due. Returns a test for the rows that the last touched.
+
+    The files that a run finds new are one delivery. Only the very first files are split by the time
+    in their rows, into the first load and the rest.
     """
-    spark, cuts = home.spark, home / "cuts"
-    tables = (feed.read(spark, data_dir).select("received_at") for feed in watched)
-    first_load = F.unix_micros(F.lit(first_load_until).cast("timestamp"))
-    everything = F.unix_micros(F.max("received_at")) + 1
-    first_cut, last_cut = reduce(DataFrame.union, tables).agg(first_load, everything).first()
-
-    ends = sorted(map(int, cuts.names())) or [first_cut]
-    if last_cut is not None and last_cut > ends[-1]:
-        ends.append(last_cut)
-    deliveries, not_yet_cut = {}, F.lit(True)
-    for end in ends:
-        if not cuts.has(str(end)):
-            cuts.mark(str(end))
-        before = F.col("received_at") < F.timestamp_micros(F.lit(end))
-        deliveries[f"until-{end}"] = RawTables(spark, data_dir, received=not_yet_cut & before)
-        not_yet_cut = ~before
-    return deliveries
-
-
-def _in_latest_merge(deliveries: dict[str, RawTables]) -> Column:
-    _first_load, *merged = deliveries
-    return F.col("delivery").isin(merged[-1:])
+    ledger, done = FileLedger(home, data_dir, watched), home / "done"
+    runs = ledger.update()
+    # A run that resumes the first load must split it where it was split before.
+    if not home.note("first_load_until"):
+        home.mark("first_load_until", first_load_until)
+    cut = F.lit(home.note("first_load_until")).cast("timestamp")
+    early = (F.col("received_at") < cut).eqNullSafe(True)
+    for run in (run for run in runs if not done.has(str(run))):
+        rows = {feed.name: ledger.rows(feed, run) for feed in watched}
+        parts = {f"files-{run}": None} if run else {"first-load": early, "files-0": ~early}
+        for delivery, received in parts.items():
+            apply(delivery, RawTables(home.spark, data_dir, received=received, replaced=rows))
+        done.mark(str(run), "empty" if all(raw.isEmpty() for raw in rows.values()) else "")
+    latest = next((run for run in reversed(runs) if done.note(str(run)) != "empty"), 0)
+    return F.col("delivery") == f"files-{latest}"
 
 
 def _record(history: Table, delivery: str, totals: DataFrame) -> DataFrame:

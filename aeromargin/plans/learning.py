@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,21 +139,19 @@ def loss_risk_model(
     as_of: str = DEFAULT_AS_OF,
     refit: bool = True,
 ) -> DataFrame:
-    """Predict which markets of the quarter of ``as_of`` will lose money in the next.
+    """Predict which markets of the quarter that ends with ``as_of`` will lose money in the next.
 
-    The model is stored as ``loss_risk_model``; without ``refit``, it is reused.
+    Any other month is refused: yields come from a whole quarter's tickets and traffic, so it would
+    see later months. The model is stored as ``loss_risk_model``; without ``refit``, it is reused.
     """
-    economics = open_facts(spark, data_dir, warehouse_dir).economics
-    quarters = materialize(loss_risk.market_quarters(economics))
     current = loss_risk.quarter_number(as_of)
+    facts = open_facts(spark, data_dir, warehouse_dir)
+    quarters = materialize(loss_risk.market_quarters(facts.economics))
     signalled = materialize(loss_risk.with_signals(quarters, current))
-    path = (Warehouse(spark, warehouse_dir).folder / "loss_risk_model").path
+    stored = facts.warehouse.table("loss_risk_model", loss_risk.MODEL)
     if refit:
-        model = loss_risk.fit(signalled)
-        model.write().overwrite().save(path)
-    else:
-        model = LogisticRegressionModel.load(path)
-    scores = loss_risk.score(signalled, model, current)
+        stored.overwrite(loss_risk.fit(signalled))
+    scores = loss_risk.score(signalled, stored.read(), current)
     scored = loss_risk.with_outcomes(scores, quarters, current + 1)
     log.info("Quality on the held-out quarter: %s", loss_risk.quality(scored))
     return scored

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromargin.operators.conform import of_carrier
 from aeromargin.operators.rankings import BOTTOM, REPORT_PLACES, TOP, ranked_routes
 from aeromargin.operators.stage_length import stage_curve, with_stage
 from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_MONTH
@@ -22,13 +23,7 @@ def memo_tables(
 ) -> DataFrame:
     """Write a month's best routes, worst routes and stage-length curve; return the two lists."""
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier, month=month)
-    economics = _stored_month(facts, month)
-    rankings, _ = side_by_side(
-        spark,
-        lambda: _write_rankings(facts, economics, places),
-        lambda: _write_curve(facts, economics, carrier, month),
-    )
-    return rankings
+    return write_memo(facts, carrier, month, places)
 
 
 def stage_length_curve(
@@ -41,17 +36,27 @@ def stage_length_curve(
 ) -> DataFrame:
     """Write and return a month's capacity, unit revenue and unit cost in eight bins of length."""
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier, month=month)
-    return _write_curve(facts, _stored_month(facts, month), carrier, month)
+    return _write_curve(facts, _stored_month(facts, carrier, month), carrier, month)
+
+
+def write_memo(
+    facts: StoredFacts, carrier: str, month: str, places: int = REPORT_PLACES
+) -> DataFrame:
+    """Write the three tables from the stored close, and return the two lists."""
+    economics = _stored_month(facts, carrier, month)
+    rankings, _ = side_by_side(
+        facts.spark,
+        lambda: _write_rankings(facts, economics, places),
+        lambda: _write_curve(facts, economics, carrier, month),
+    )
+    return rankings
 
 
-def _stored_month(facts: StoredFacts, month: str) -> DataFrame:
+def _stored_month(facts: StoredFacts, carrier: str, month: str) -> DataFrame:
     """The month's stored economics; it is allocated first if it has not been closed yet."""
-    table = facts.warehouse.economics
-    if table.is_complete():
-        stored = table.read().where(F.col("month") == month)
-        if not stored.isEmpty():
-            return stored
-    return facts.store_month(month)
+    if not facts.is_closed(month):
+        facts.store_month(month, facts.policy_of(month))
+    return of_carrier(facts.warehouse.economics.read(), carrier).where(F.col("month") == month)
 
 
 def _write_rankings(facts: StoredFacts, economics: DataFrame, places: int) -> DataFrame:

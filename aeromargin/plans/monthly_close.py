@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromargin.operators import financials, quality
 from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_MONTH
 from aeromargin.plans.facts import stored_facts
-from aeromargin.plans.inputs import RawTables
+from aeromargin.plans.notices import require_passed
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import ROUTE_ECONOMICS_COLUMNS
 
@@ -25,24 +25,32 @@ def fact_segments(
 
 
 def monthly_fuel(
-    spark: SparkSession, data_dir: str, *, carrier: str = DEFAULT_CARRIER, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    carrier: str = DEFAULT_CARRIER,
+    strict: bool = False,
 ) -> DataFrame:
     """A carrier's fuel dollars and gallons for every month that it filed, flown or not."""
-    fuel = RawTables(spark, data_dir, carrier, audit=True, strict=strict).fuel()
+    fuel = stored_facts(spark, data_dir, warehouse_dir, carrier, strict=strict).inputs.fuel()
     return financials.monthly_fuel(fuel).drop("carrier")
 
 
 def monthly_operating_costs(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     *,
     carrier: str = DEFAULT_CARRIER,
     strict: bool = False,
     cost_unit: float | None = None,
 ) -> DataFrame:
     """A carrier's quarterly labor, maintenance and station dollars, a third in each month."""
-    inputs = RawTables(spark, data_dir, carrier, audit=True, strict=strict, cost_unit=cost_unit)
-    return financials.monthly_costs(inputs.costs()).drop("carrier")
+    facts = stored_facts(
+        spark, data_dir, warehouse_dir, carrier, strict=strict, cost_unit=cost_unit
+    )
+    return financials.monthly_costs(facts.inputs.costs()).drop("carrier")
 
 
 def fact_financials(
@@ -88,9 +96,10 @@ def segment_quality_checks(
 
     With ``gate``, a broken rule fails the run.
     """
-    checks = quality.check_rules(stored_facts(spark, data_dir, warehouse_dir, carrier).segments)
+    facts = stored_facts(spark, data_dir, warehouse_dir, carrier)
+    checks = quality.check_rules(facts.segments)
     if gate:
-        quality.require_passed(checks, "Segment rules", ["rule_name"])
+        require_passed(checks, facts.warehouse, "segment_rules", by="rule_name")
     return checks
 
 
@@ -107,7 +116,7 @@ def route_economics(
     """Allocate a month from the stored facts: revenue, cost and margin per route and fleet.
 
     Only that month is replaced in the stored economics. A month without financials is logged as an
-    error and gives no rows; with ``strict`` it fails the run.
+    error and stored empty; with ``strict`` it fails the run.
     """
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier, strict=strict, month=month)
     return facts.store_month(month, policy, strict).select(ROUTE_ECONOMICS_COLUMNS)

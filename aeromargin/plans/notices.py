@@ -1,9 +1,12 @@
-"""Telling the operator about findings that a job has stored in full."""
+"""Telling the operator about findings, all of which a job stores before it logs or stops."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from aeromargin.errors import DataQualityError
+from aeromargin.sources.warehouse import Warehouse
+
 log = logging.getLogger(__name__)
 
 _EXAMPLES = 5
@@ -15,3 +18,19 @@ def log_findings(findings: DataFrame, what: str) -> None:
     if examples:
         total = len(examples) if len(examples) < _EXAMPLES else findings.count()
         log.warning("%d %s, such as %s", total, what, [row.asDict() for row in examples])
+
+
+def require_passed(checks: DataFrame, warehouse: Warehouse, name: str, by: str = "month") -> None:
+    """The gate: raise unless every row of ``checks`` has ``passed``.
+
+    All failing rows are first stored as ``failed_<name>``. The error gives that table's path and
+    every failing value of ``by``, a column with few values such as the month.
+    """
+    table = warehouse.table(f"failed_{name}", checks.schema)
+    failures = table.overwrite(checks.where("NOT passed"))
+    if table.rows_written:
+        failing = sorted(row[0] for row in failures.select(by).distinct().collect())
+        raise DataQualityError(
+            f"{table.rows_written} checks of {name} failed. They are all in {table.folder.path}, "
+            f"and concern {', '.join(failing)}"
+        )

@@ -11,10 +11,14 @@ from aeromargin.sources import feeds
 
 
 def network_summary(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    carrier: str | None = None,
 ) -> DataFrame:
     """Each carrier-month's route count, and its unweighted mean unit revenue and unit cost."""
-    return rollups.network_summary(open_facts(spark, data_dir, warehouse_dir).economics)
+    return rollups.network_summary(open_facts(spark, data_dir, warehouse_dir, carrier).economics)
 
 
 def monthly_route_rankings(

@@ -1,8 +1,7 @@
 """What-if jobs: fuel prices, load factors and allocation policies. None changes the baseline."""
 
 import logging
-from functools import partial, reduce
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +9,21 @@ from pyspark.sql import functions as F
 from aeromargin import schemas
 from aeromargin.errors import ArgumentError
 from aeromargin.operators import scenarios
-from aeromargin.operators.allocation import allocate, allocate_under_each
+from aeromargin.operators.configurations import allocate_under_each, configurations
 from aeromargin.operators.rankings import TOP, ranked_routes
 from aeromargin.operators.rollups import network_summary
 from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_FUEL_PCT, DEFAULT_MONTH
 from aeromargin.plans.facts import BASE_FACTS, StoredFacts, open_facts, stored_facts
-from aeromargin.policy import COSTS
-from aeromargin.session import literal_rows, materialize, side_by_side
+from aeromargin.plans.notices import log_findings
+from aeromargin.policy import COSTS, AllocationPolicy
+from aeromargin.session import materialize, side_by_side
 from aeromargin.sources import feeds
-from aeromargin.sources.policies import read_policies
 
 log = logging.getLogger(__name__)
 
 BASELINE = "baseline"
 SHOCKED = "shocked"
 
-# Each policy adds expressions to the plan, so many policies are allocated in several passes.
-_POLICIES_PER_PASS = 8
-
-_CONFIGURED = schemas.declare(
-    config_name=schemas.STRING,
-    **dict.fromkeys(schemas.SEGMENT_KEY, schemas.STRING),
-    **dict.fromkeys([*COSTS, "total_cost", "margin"], schemas.DOUBLE),
-)
-
 
 def fuel_shock_financials(
     spark: SparkSession,
@@ -61,16 +51,18 @@ def fuel_scenario(
     month: str = DEFAULT_MONTH,
     pct: float = DEFAULT_FUEL_PCT,
     places: int = 10,
+    policy: AllocationPolicy | None = None,
 ) -> DataFrame:
     """Allocate a month with and without a fuel shock, and compare the routes that lead in both.
 
-    Each run's summary is logged, and its best routes are written as CSV.
+    Each run's summary is logged, and its best routes are written as CSV. Without a ``policy``, both
+    follow the one under which the month was closed.
     """
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier, month=month)
     facts.has_financials(month)
+    baseline = materialize(facts.allocate_months([month], policy))
 
-    def leaders(run: str, financials: DataFrame) -> DataFrame:
-        economics = materialize(facts.allocate_months([month], financials=financials))
+    def leaders(run: str, economics: DataFrame) -> DataFrame:
         log.info("The %s run: %s", run, network_summary(economics).first())
         best = materialize(ranked_routes(economics, places, (TOP,)))
         report = best.select("place", *schemas.ROUTE, *scenarios.DELTA_DECIMALS)
@@ -79,8 +71,8 @@ def fuel_scenario(
 
     runs = side_by_side(
         spark,
-        partial(leaders, BASELINE, facts.financials),
-        partial(leaders, SHOCKED, scenarios.shock_fuel(facts.financials, month, pct)),
+        partial(leaders, BASELINE, baseline),
+        partial(leaders, SHOCKED, scenarios.shocked_routes(baseline, [(pct, 0)])),
     )
     return scenarios.scenario_deltas(*runs).drop(*schemas.CARRIER_MONTH)
 
@@ -94,11 +86,13 @@ def shocked_month_replace(
     month: str = DEFAULT_MONTH,
     pct: float = DEFAULT_FUEL_PCT,
     scenario: str = SHOCKED,
+    policy: AllocationPolicy | None = None,
 ) -> DataFrame:
     """Reallocate one month of the stored ``scenario_economics``, and return the whole table.
 
     The table starts as the baseline of all months. ``scenario`` picks the financials for the month:
     ``shocked``, or ``baseline`` to take a shock back. The other months' files are not touched.
+    Without a ``policy``, each month follows the one under which it was closed.
     """
     if scenario not in (BASELINE, SHOCKED):
         raise ArgumentError(f"The scenario is {BASELINE} or {SHOCKED}, not {scenario!r}.")
@@ -107,11 +101,11 @@ def shocked_month_replace(
     schema = schemas.declare(schemas.ECONOMICS, scenario=schemas.STRING)
     table = facts.warehouse.table("scenario_economics", schema, ["month"])
     if not table.is_complete():
-        baseline = allocate(facts.segments, facts.financials, facts.fares)
+        baseline = facts.allocate_months(facts.flown_months(), policy)
         table.overwrite(baseline.withColumn("scenario", F.lit(BASELINE)))
     if facts.has_financials(month):
         financials = _store_shocked(facts, month, pct) if scenario == SHOCKED else facts.financials
-        economics = facts.allocate_months([month], financials=financials)
+        economics = facts.allocate_months([month], policy, financials)
         table.replace_partitions(economics.withColumn("scenario", F.lit(scenario)), regroup=False)
     return table.read().drop("carrier")
 
@@ -122,9 +116,11 @@ def load_factor_shock(
     warehouse_dir: str | None = None,
     *,
     points: tuple[int, ...] = (-2, 2),
+    carrier: str | None = None,
 ) -> DataFrame:
     """Every route's traffic, revenue and margin with its load factor moved by signed points."""
-    return scenarios.shock_load_factor(open_facts(spark, data_dir, warehouse_dir).economics, points)
+    economics = open_facts(spark, data_dir, warehouse_dir, carrier).economics
+    return scenarios.shock_load_factor(economics, points)
 
 
 def sensitivity_grid(
@@ -134,9 +130,10 @@ def sensitivity_grid(
     *,
     fuel_pcts: tuple[int, ...] = scenarios.GRID_FUEL_PCTS,
     lf_points: tuple[int, ...] = scenarios.GRID_LF_POINTS,
+    carrier: str | None = None,
 ) -> DataFrame:
     """Each carrier's monthly result under every combination of fuel and load-factor shocks."""
-    economics = open_facts(spark, data_dir, warehouse_dir).economics
+    economics = open_facts(spark, data_dir, warehouse_dir, carrier).economics
     return scenarios.sensitivity_grid(economics, fuel_pcts, lf_points)
 
 
@@ -161,17 +158,19 @@ def break_even_points(
 def configured_allocation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Every route's costs and margin under each valid policy in ``allocation_settings``."""
+    """Every route's costs and margin under each valid policy in ``allocation_settings``.
+
+    The others are stored, with their unknown setting names, as ``refused_configurations``.
+    """
     facts = open_facts(spark, data_dir, warehouse_dir)
-    policies = read_policies(feeds.SETTINGS.read(spark, data_dir))
-    if not policies:
-        return literal_rows(spark, [], _CONFIGURED)
+    policies = materialize(configurations(feeds.SETTINGS.read(spark, data_dir)))
+    refused = policies.where("unknown != ''").select("config_name", "unknown")
+    log_findings(facts.warehouse.save("refused_configurations", refused), "refused configurations")
     facts.ensure(*BASE_FACTS)
-    passes = (
-        allocate_under_each(facts.routes, facts.segments, facts.financials, dict(batch))
-        for batch in batched(policies.items(), _POLICIES_PER_PASS)
+    accepted = policies.where("unknown = ''")
+    return allocate_under_each(facts.routes, facts.segments, facts.financials, accepted).select(
+        "config_name", *schemas.SEGMENT_KEY, *COSTS, "total_cost", "margin"
     )
-    return reduce(DataFrame.unionByName, passes).select(_CONFIGURED.names)
 
 
 def policy_sensitivity(

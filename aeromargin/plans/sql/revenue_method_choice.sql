@@ -1,38 +1,60 @@
--- Route margins under the revenue method that lies closer to each carrier's top-down revenue.
-WITH ticket_yields AS (
+-- Route margins under the revenue method that lies closer to each carrier's reported revenue.
+WITH books AS (
     SELECT
-        carrier, year, quarter, sum(revenue) / sum(passengers * market_distance) AS ticket_yield
-    FROM priced_tickets
-    WHERE isfinite(market_distance) AND market_distance > 0
+        upper(regexp_replace(r.carrier, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS carrier,
+        year, quarter, sum(passenger_revenue) FILTER (isfinite(passenger_revenue)) AS reported
+    FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM p12_revenue) r
     GROUP BY ALL
+    HAVING reported > 0
 ),
-quarters AS (
+declared AS (
     SELECT
-        carrier, left(month, 4)::INT AS year, (right(month, 2)::INT + 2) // 3 AS quarter,
-        sum(rpms) AS rpms, sum(revenue) AS by_yield,
-        sum(coalesce(pax * avg_fare, revenue)) AS by_fare
-    FROM priced_segments
+        upper(regexp_replace(s.carrier, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS carrier,
+        year, quarter,
+        sum(ticketed_passengers * sampling_rate / if(sampling_rate > 1, 100, 1))
+            / sum(ticketed_passengers) AS rate
+    FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM db1b_sampling) s
+    WHERE isfinite(ticketed_passengers) AND ticketed_passengers > 0
+        AND sampling_rate > 0 AND sampling_rate <= 100
     GROUP BY ALL
 ),
+dated AS (
+    SELECT *, left(month, 4)::INT AS year, (right(month, 2)::INT + 2) // 3 AS quarter
+    FROM priced_segments
+),
+rates AS (
+    SELECT carrier, year, quarter, coalesce(rate, avg(rate) OVER (PARTITION BY carrier), 1) AS used
+    FROM (SELECT DISTINCT carrier, year, quarter FROM dated)
+    LEFT JOIN declared USING (carrier, year, quarter)
+),
+estimates AS (
+    SELECT
+        carrier, month, origin, dest, fleet_type, year, quarter,
+        revenue / if(market_yield IS NULL, 1, used) AS by_yield,
+        coalesce(pax * avg_fare, by_yield) AS by_fare
+    FROM dated
+    JOIN rates USING (carrier, year, quarter)
+),
 gaps AS (
     SELECT
         carrier,
-        sum(abs(by_yield - rpms * ticket_yield)) / sum(rpms * ticket_yield) AS yield_gap,
-        sum(abs(by_fare - rpms * ticket_yield)) / sum(rpms * ticket_yield) AS fare_gap
-    FROM quarters
-    JOIN ticket_yields USING (carrier, year, quarter)
-    WHERE rpms > 0
+        sum(abs(by_yield - reported)) / sum(reported) AS yield_gap,
+        sum(abs(by_fare - reported)) / sum(reported) AS fare_gap
+    FROM (
+        SELECT carrier, year, quarter, sum(by_yield) AS by_yield, sum(by_fare) AS by_fare
+        FROM estimates
+        GROUP BY ALL
+    )
+    JOIN books USING (carrier, year, quarter)
     GROUP BY ALL
 ),
 restated AS (
     SELECT
         carrier, month, origin, dest, fleet_type,
         if(fare_gap < yield_gap - 1e-9, 'fare', 'yield') AS method, yield_gap, fare_gap,
-        margin AS baseline_margin,
-        if(method = 'fare', coalesce(fare_revenue, yield_revenue), yield_revenue) AS revenue,
-        total_cost
+        margin AS baseline_margin, if(method = 'fare', by_fare, by_yield) AS revenue, total_cost
     FROM all_carrier_economics
-    JOIN fare_based_revenue USING (carrier, month, origin, dest, fleet_type)
+    JOIN estimates USING (carrier, month, origin, dest, fleet_type)
     LEFT JOIN gaps USING (carrier)
 )
 SELECT *, revenue - total_cost AS margin FROM restated

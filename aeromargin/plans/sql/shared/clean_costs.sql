@@ -1,6 +1,6 @@
 -- Every raw cost row, with its clean carrier, its bucket totals as filed and its largest cell.
 SELECT
-    entity_id, year, quarter, received_at,
+    entity_id, year, quarter, aircraft_type, received_at,
     upper(regexp_replace(carrier, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS carrier,
     year BETWEEN 1000 AND 9999 AND quarter BETWEEN 1 AND 4 AS valid_period,
     coalesce(pilots.number, 0) + coalesce(crew.number, 0) + coalesce(benefits.number, 0) AS labor,

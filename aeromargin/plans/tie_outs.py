@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromargin.operators import reconciliation, revenue
-from aeromargin.operators.quality import require_passed
+from aeromargin.operators import direct_costing, reconciliation, revenue, sampling_error
 from aeromargin.plans.facts import Facts, open_facts
 from aeromargin.plans.inputs import RawTables
+from aeromargin.plans.notices import require_passed
 from aeromargin.policy import COSTS, STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import SEGMENT_KEY
 from aeromargin.session import materialize, side_by_side
+from aeromargin.sources import feeds
 
 
 def cost_reconciliation(
@@ -19,18 +20,19 @@ def cost_reconciliation(
     *,
     allowed_drift: float = reconciliation.ALLOWED_DRIFT,
     gate: bool = False,
+    carrier: str | None = None,
 ) -> DataFrame:
     """Check per carrier, month and bucket that allocated cost is close to the reported total.
 
-    With ``gate``, any failing month fails the run.
+    With ``gate``, any failure fails the run, once all are stored as ``failed_reconciliation``.
     """
-    facts = open_facts(spark, data_dir, warehouse_dir)
+    facts = open_facts(spark, data_dir, warehouse_dir, carrier)
     checks = reconciliation.reconcile(
         facts.economics, facts.financials, facts.segments, allowed_drift
     )
     if gate:
         checks = materialize(checks)
-        require_passed(checks, "Cost reconciliation", ["carrier", "month"])
+        require_passed(checks, facts.warehouse, "reconciliation")
     return checks
 
 
@@ -76,14 +78,43 @@ def revenue_method_choice(
 ) -> DataFrame:
     """Restate route margins with the revenue method that ties out better for each carrier.
 
-    The methods are ranked by their quarterly gap to a top-down total: the yield of the carrier's
-    own tickets times all the passenger miles that it flew.
+    The methods are ranked by their quarterly gap to the revenue in the carrier's own books. To put
+    them on one footing, the sampled yields are first grossed up by the declared sampling rate.
     """
     facts = open_facts(spark, data_dir, warehouse_dir)
     economics = facts.economics
-    compared = materialize(revenue.compare_revenue(facts.routes))
-    controls = revenue.control_revenue(facts.inputs.tickets(), facts.segments)
-    return revenue.restate_margins(economics, compared, revenue.choose_methods(compared, controls))
+    rates = revenue.sampling_rates(feeds.SAMPLING.read_if_present(spark, data_dir), facts.segments)
+    estimates = materialize(revenue.estimate_both_ways(facts.routes, rates))
+    reported = revenue.reported_revenue(feeds.REVENUE.read_if_present(spark, data_dir))
+    methods = revenue.choose_methods(estimates, reported)
+    return revenue.restate_margins(economics, estimates, methods)
+
+
+def fleet_direct_costing(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    policy: AllocationPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Route margins when each aircraft type bears the costs filed for it, beside the pooled ones.
+
+    The gap shows which routes the airline-wide pool flatters, and which it burdens.
+    """
+    economics = materialize(open_facts(spark, data_dir, warehouse_dir).economics)
+    return direct_costing.cost_directly(economics, RawTables(spark, data_dir).costs(), policy)
+
+
+def margin_sampling_error(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Which markets surely earn or lose in a quarter, and for which the sample cannot tell."""
+    economics, errors = side_by_side(
+        spark,
+        lambda: open_facts(spark, data_dir, warehouse_dir).economics,
+        lambda: sampling_error.fare_errors(RawTables(spark, data_dir).tickets()),
+    )
+    return sampling_error.margin_intervals(economics, errors)
 
 
 def economics_restatement(

@@ -23,7 +23,7 @@ from aeromargin.schemas import SEGMENT_KEY
 
 def month_segments(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
     """The segments among which one month's costs are divided."""
-    traffic = RawTables(spark, data_dir, quarter_of=month).traffic()
+    traffic = RawTables(spark, data_dir, months=[month]).traffic()
     return build_segments(traffic).where(F.col("month") == month)
 
 
@@ -62,7 +62,8 @@ def segment_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's share of its carrier-month's block hours, departures and passengers."""
     shares = [f"{activity}_share" for activity in allocation.ACTIVITIES]
-    return _shares(spark, data_dir).select(*SEGMENT_KEY, *shares)
+    segments = open_facts(spark, data_dir).segments
+    return allocation.with_shares(segments, segments, None, {}).select(*SEGMENT_KEY, *shares)
 
 
 def fuel_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +102,5 @@ def _shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bucket_workings(spark: SparkSession, data_dir: str, bucket: CostBucket) -> DataFrame:
     shares = [f"{name}_share" for name in WEIGHTED_ACTIVITIES.get(bucket.name, ["burn"])]
-    cost = allocation.allocated_costs(STANDARD_POLICY)[bucket.cost].alias(bucket.cost)
+    cost = allocation.allocated_costs(STANDARD_POLICY.weight)[bucket.cost].alias(bucket.cost)
     return _shares(spark, data_dir).select(*SEGMENT_KEY, bucket.expense, *shares, cost)

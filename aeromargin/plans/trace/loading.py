@@ -14,12 +14,21 @@ from aeromargin.plans import DEFAULT_CARRIER
 from aeromargin.plans.inputs import DeliveredFiles, RawTables, open_extracts, parsing_tasks
 from aeromargin.schemas import SEGMENT_KEY
 from aeromargin.sources import feeds
+from aeromargin.sources.csv_folder import read_csv_folder
 
 
-def delivered_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every delivered file as plain text, with its line and column."""
-    files = feeds.EXTRACT_FILES.read(spark, data_dir)
-    return lines.raw_cells(files, parsing_tasks(spark, data_dir))
+def delivered_cells(
+    spark: SparkSession, data_dir: str, *, files: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every cell of every delivered file as plain text, with its line and column.
+
+    ``data_dir`` is a CSV file, a folder of them, or holds the table ``extract_files``.
+    """
+    if not files and feeds.EXTRACT_FILES.is_in(spark, data_dir):
+        texts = feeds.EXTRACT_FILES.read(spark, data_dir)
+        return lines.raw_cells(lines.lines_of_texts(texts, parsing_tasks(spark, data_dir)))
+    _, in_splits = read_csv_folder(spark, data_dir, files=files)
+    return lines.raw_cells(lines.lines_of_splits(in_splits))
 
 
 def header_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +51,7 @@ def cost_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment facts that all traffic files give when they are appended by column name."""
-    return build_segments(DeliveredFiles(spark, open_extracts(spark, data_dir).lines).traffic())
+    return build_segments(DeliveredFiles.of(open_extracts(spark, data_dir)).traffic())
 
 
 def delivered_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def fleet_gallons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarter_facts(spark: SparkSession, data_dir: str, month: str) -> Facts:
-    return Facts(RawTables(spark, data_dir, quarter_of=month))
+    return Facts(RawTables(spark, data_dir, months=[month]))
 
 
 def _ranked(economics: DataFrame, month: str, places: int, report: str) -> DataFrame:

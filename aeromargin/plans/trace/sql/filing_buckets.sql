@@ -1,2 +1,2 @@
 -- Each kept cost row's bucket totals.
-SELECT * EXCLUDE (received_at) FROM kept_costs
+SELECT * EXCLUDE (aircraft_type, received_at) FROM kept_costs

@@ -1,7 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -48,7 +48,8 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then works in the folder that the variable
+    ``AEROMARGIN_SCRATCH_DIR`` names, or else under ``spark.sql.warehouse.dir``.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -57,7 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise AeromarginError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="aeromargin-"))
+        beside_tables = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+        context.setCheckpointDir(os.environ.get("AEROMARGIN_SCRATCH_DIR", beside_tables))
     return context.getCheckpointDir()
 
 
@@ -68,16 +70,20 @@ def scratch_dir(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it on shared storage, where it outlives any executor."""
-    spark = frame.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(frame.sparkSession)
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate < _RUNAWAY_ESTIMATE:
         return frame.checkpoint()
     # A checkpoint inherits its plan's size estimate, which every self-join squares, until a long
     # loop does little but multiply. A written table starts afresh from its true size.
-    path = scratch_dir(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return scratch_table(frame)
+
+
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that readers can skip columns and partitions."""
+    path = scratch_dir(frame.sparkSession)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

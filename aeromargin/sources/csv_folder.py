@@ -1,41 +1,67 @@
-"""A folder of delivered CSV files, optionally compressed, with one subfolder per feed."""
+"""Delivered CSV files, optionally compressed: a folder of them, or a list of named ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
+from aeromargin.functions.csv_text import has_csv_name
 from aeromargin.schemas import STRING, declare
 from aeromargin.session import literal_rows
 from aeromargin.sources.folders import Folder
 
 
 def read_csv_folder(
-    spark: SparkSession, root: str, feed: str | None = None
+    spark: SparkSession, root: str, feed: str | None = None, files: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """The files (``file_id``, ``file_name``, ``feed``) and their lines.
+    """Every file under ``root``, or just the named ``files``, and the lines of those that are CSV.
+
+    A file has ``file_id``, ``file_name``, ``feed`` (its subfolder) and, if it is not read, a
+    ``fault``: ``not_csv``, or ``hidden_name`` for a leading dot or underscore, which Spark does not
+    open. Where one ``feed`` is wanted and has no subfolder, the files outside subfolders are its.
 
-    Where only one ``feed`` is wanted, ``root`` may also be a file of it, or a folder of such files.
     Files are read as plain text, so Spark cuts a large one into splits. A line has ``file_id``,
     ``split`` (its split's byte offset), ``serial`` (consecutive within a split) and ``line_text``.
     """
-    text = spark.read.text(
-        root, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]*", recursiveFileLookup=True
-    )
-    # A file is known by its path below the root: what follows the scheme, the host and the root.
     folder = Folder(spark, root)
-    depth = folder.depth() - 1 if folder.is_file() else folder.depth()
-    below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)"
-    lines = text.select(
+    sources = [folder.resolve(name) for name in dict.fromkeys(files)] or [folder]
+    text = spark.read.text([each.path for each in sources], lineSep="\n", recursiveFileLookup=True)
+    depth = 0 if files else folder.depth() - folder.is_file()
+
+    def name_of(path: str) -> Column:
+        """What follows the scheme, the host and, unless the file was named, the root."""
+        return F.regexp_extract(path, rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
+
+    lines = text.where(has_csv_name(F.col("_metadata.file_name"))).select(
         *formulas(
-            file_id=F.xxhash64(F.regexp_extract("_metadata.file_path", below_root, 1)),
+            file_id=F.xxhash64(name_of("_metadata.file_path")),
             split=F.col("_metadata.file_block_start"),
             serial=F.monotonically_increasing_id(),
             line_text=F.regexp_replace("value", r"\r\z", ""),
         )
     )
-    # An empty file has no line to be noticed by, so the files come from Spark's own listing.
-    listed = literal_rows(spark, [(path,) for path in text.inputFiles()], declare(path=STRING))
-    name = F.regexp_extract("path", below_root, 1)
+    unseen = [(path,) for source in sources for path in source.hidden_entries()]
+    hidden = literal_rows(spark, unseen, declare(path=STRING)).selectExpr("path", "true AS hidden")
+    listed = _listing(text).selectExpr("value AS path", "false AS hidden").union(hidden)
+    name = name_of("path")
     subfolder = F.nullif(F.regexp_extract(name, "^([^/]+)/", 1), F.lit(""))
-    own_feed = F.coalesce(subfolder, F.lit(feed if feed and not folder.has(feed) else None))
-    return listed.select(*formulas(file_id=F.xxhash64(name), file_name=name, feed=own_feed)), lines
+    unlabelled = F.lit(feed if files or feed and not folder.has(feed) else None).cast(STRING)
+    about = formulas(
+        file_id=F.xxhash64(name),
+        file_name=name,
+        feed=unlabelled if files else F.coalesce(subfolder, unlabelled),
+        fault=F.when(~has_csv_name(name), "not_csv").when(F.col("hidden"), "hidden_name"),
+    )
+    return listed.select(*about), lines
+
+
+def _listing(source: DataFrame) -> DataFrame:
+    """The paths in Spark's own index of ``source``, which stay inside the JVM.
+
+    A scan would miss the empty files, as they have no split.
+    """
+    spark, java = source.sparkSession, source.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark)

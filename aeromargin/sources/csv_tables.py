@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from aeromargin.errors import MissingColumnError
-from aeromargin.schemas import ECONOMICS, FARES, FINANCIALS, SEGMENTS, STRING
+from aeromargin.schemas import BIGINT, ECONOMICS, FARES, FINANCIALS, SEGMENTS, STRING
 
 # Standard CSV with doubled quotes. Spark's defaults would escape with backslashes and trim codes.
 _DIALECT = {
@@ -19,6 +19,8 @@ _DIALECT = {
 }
 
 _FACTS = {"segments": SEGMENTS, "financials": FINANCIALS, "fares": FARES, "economics": ECONOMICS}
+_OPTIONAL = {"financials": ["fuel_gallons"], "fares": ["avg_fare", "pax", "coverage", "confidence"]}
+_COUNT = DecimalType(38, 18)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -27,40 +29,44 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, defaults: Mapping[str, object] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    defaults: Mapping[str, object] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files that share one header, under a declared schema.
 
     Columns are matched by name, whatever their order and case. One that the files lack takes its
     value from ``defaults``; if it has none there, or a cell does not fit its type, the read fails.
+    A count may be written like ``12.0``. Only with ``multi_line`` may a cell hold a line break, and
+    only without it can Spark share one large file among tasks.
     """
     defaults = defaults or {}
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
     header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
     missing = [name for name in schema.names if name not in {*header, *defaults}]
     if missing:
         raise MissingColumnError(f"{path} lacks the columns {', '.join(missing)}")
-    as_written = StructType(
-        [schema[name] if name in schema.names else StructField(name, STRING) for name in header]
-    )
-    absent = {
-        field.name: F.lit(defaults[field.name]).cast(field.dataType)
-        for field in schema
-        if field.name not in header
-    }
+    kinds = {field.name: _COUNT if field.dataType == BIGINT else field.dataType for field in schema}
+    as_written = StructType([StructField(name, kinds.get(name, STRING)) for name in header])
+    # Spark cannot hold a header against the schema if it had to make up one of the names.
+    options["enforceSchema"] = any(name == f"_c{place}" for place, name in enumerate(header))
     rows = spark.read.schema(as_written).options(**options).csv(path)
-    return rows.withColumns(absent).select(schema.names)
+    absent = {name: F.lit(defaults[name]) for name in schema.names if name not in header}
+    typed = [F.col(field.name).cast(field.dataType) for field in schema]
+    return rows.withColumns(absent).select(typed)
 
 
 def read_fact_csv(
-    spark: SparkSession, path: str, fact: str, carrier: str | None = None
+    spark: SparkSession, path: str, fact: str, carrier: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read ``segments``, ``financials``, ``fares`` or ``economics`` from CSV.
 
-    Fare files may leave out ``coverage`` and ``confidence``, and the files of a single ``carrier``
-    may leave out that column.
+    Financial and fare files may leave out what no allocation uses, and the files of a single
+    ``carrier`` may leave out that column.
     """
-    defaults = {"coverage": None, "confidence": None}
+    defaults = dict.fromkeys(_OPTIONAL.get(fact, ()))
     if carrier is not None:
         defaults["carrier"] = carrier
-    return read_csv(spark, path, _FACTS[fact], defaults)
+    return read_csv(spark, path, _FACTS[fact], defaults, multi_line)

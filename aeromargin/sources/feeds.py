@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from aeromargin.errors import MissingColumnError
 from aeromargin.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, declare
+from aeromargin.session import literal_rows
+from aeromargin.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,16 @@ class Feed:
         self.require_columns(spark, data_dir)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def is_in(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether the data folder has the table."""
+        return Folder(spark, data_dir).has(self.file_name)
+
+    def read_if_present(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """:meth:`read` for a table that a job can do without; no rows if it is absent."""
+        if self.is_in(spark, data_dir):
+            return self.read(spark, data_dir)
+        return literal_rows(spark, [], self.schema)
+
     def require_columns(self, spark: SparkSession, data_dir: str) -> None:
         """Raise if the table lacks a column that is not optional.
 
@@ -126,6 +138,33 @@ COSTS = Feed(
     optional=("aircraft_type", "remarks"),
 )
 
+# Quarterly passenger revenue from the carrier's books (Form 41, P-1.2), in dollars.
+REVENUE = Feed(
+    "p12_revenue",
+    declare(
+        entity_id=BIGINT,
+        year=INT,
+        quarter=INT,
+        carrier=STRING,
+        passenger_revenue=DOUBLE,
+        received_at=TIMESTAMP,
+    ),
+)
+
+# The part of each filing unit's passengers that it declares to be in the ticket sample.
+SAMPLING = Feed(
+    "db1b_sampling",
+    declare(
+        entity_id=BIGINT,
+        year=INT,
+        quarter=INT,
+        carrier=STRING,
+        ticketed_passengers=DOUBLE,
+        sampling_rate=DOUBLE,
+        received_at=TIMESTAMP,
+    ),
+)
+
 # Whole CSV files as they were delivered, one per row.
 EXTRACT_FILES = Feed(
     "extract_files",

@@ -1,8 +1,10 @@
 """Folders and marker files on whatever file system the session can reach (local, HDFS, S3, ...)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,8 @@ from pyspark.sql import SparkSession
 class Folder:
     """A path on shared storage.
 
-    A marker is an empty file. Creating one is atomic, so a job writes it last to record that a
-    piece of work is complete.
+    A marker is a file with at most a short note in it. A job writes it last, to record that a piece
+    of work is complete.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -21,6 +23,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last name in the path."""
+        return self.path.rpartition("/")[2]
+
+    def resolve(self, path: str) -> "Folder":
+        """``path`` as it is if it is absolute, and otherwise below this folder."""
+        return Folder(self.spark, path) if path.startswith("/") or ":/" in path else self / path
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         file_system, path = self._resolve()
@@ -36,6 +47,12 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def fingerprint(self) -> str:
+        """A text that changes when a file is rewritten, or when a folder gains or loses any."""
+        file_system, path = self._resolve()
+        content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
+        return f"{content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._qualified().depth()
@@ -54,13 +71,59 @@ class Folder:
 
     def count(self, pattern: str) -> int:
         """The number of entries whose names match a pattern such as ``*.parquet``."""
-        file_system, path = (self / pattern)._resolve()
-        return len(file_system.globStatus(path))
+        return len(self._glob(pattern))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a pattern such as ``rows/*=*``."""
+        paths = (entry.getPath().toString().split("/") for entry in self._glob(pattern))
+        return sorted("/".join(names[-pattern.count("/") - 1 :]) for names in paths)
+
+    def hidden_entries(self) -> list[str]:
+        """The addresses, at or under the path, that Spark skips for a leading dot or underscore."""
+        if self.is_file():
+            return [self._qualified().toUri().toString()] if self.name[0] in "._" else []
+        found = []
+        for depth in count():
+            if not self.count("*/" * depth + "*"):
+                return [entry.getPath().toUri().toString() for entry in found]
+            found += self._glob("*/" * depth + "[._]*")
+
+    def make(self) -> None:
+        """Create the folder, unless it is there."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
 
-    def mark(self, name: str) -> None:
-        """Create the marker ``name`` in this folder."""
+    def move_to(self, target: "Folder") -> None:
+        """Rename to ``target``, where nothing may lie yet."""
+        (file_system, path), (_, destination) = self._resolve(), target._resolve()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(path, destination):
+            raise OSError(f"{self.path} cannot be moved to {target.path}")
+
+    def set_aside(self) -> "Folder":
+        """Move into ``superseded`` beside this folder, where it is kept. Returns its place."""
+        target = Folder(self.spark, self._qualified().getParent().toString()) / "superseded"
+        target = target / self.name / uuid.uuid4().hex
+        self.move_to(target)
+        return target
+
+    def mark(self, name: str, note: str = "") -> None:
+        """Create the marker ``name`` in this folder, with a short ``note`` in it."""
         file_system, path = (self / name)._resolve()
-        file_system.create(path).close()
+        stream = file_system.create(path)
+        stream.write(note.encode())
+        stream.close()
+
+    def note(self, name: str) -> str:
+        """What the marker ``name`` says; nothing if there is none."""
+        if not self.has(name):
+            return ""
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the marker or entry ``name``."""
@@ -77,6 +140,11 @@ class Folder:
         yield child
         file_system.delete(path, True)
 
+    def _glob(self, pattern: str):
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+        file_system, path = Folder(self.spark, f"{literal}/{pattern}")._resolve()
+        return file_system.globStatus(path) or []
+
     def _qualified(self):
         file_system, path = self._resolve()
         return file_system.makeQualified(path)

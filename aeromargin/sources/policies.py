@@ -1,20 +1,14 @@
 """Allocation policies, from a file or from a table of settings."""
 
 import json
-import logging
-from collections import defaultdict
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeromargin.errors import AeromarginError, PolicyError
 from aeromargin.policy import AllocationPolicy
 
-log = logging.getLogger(__name__)
-
-# Settings are parameters, edited by hand, and are held in memory. A table beyond this is a mistake.
-MAX_SETTINGS = 100_000
-
 
 def read_policy_file(path: str) -> AllocationPolicy:
     """An allocation policy from a JSON file or, if PyYAML is installed, a YAML file."""
@@ -29,19 +23,10 @@ def read_policy_file(path: str) -> AllocationPolicy:
     return AllocationPolicy.from_mapping(yaml.load(text, yaml.BaseLoader))
 
 
-def read_policies(settings: DataFrame) -> dict[str, AllocationPolicy]:
-    """The configurations in a settings table, by name. An invalid one is logged and left out."""
-    rows = settings.select("config_name", "cost_bucket", "setting", "amount").take(MAX_SETTINGS + 1)
-    if len(rows) > MAX_SETTINGS:
-        raise PolicyError(f"The settings table has more than {MAX_SETTINGS} rows.")
-    configurations = defaultdict(list)
-    for name, *setting in rows:
-        configurations[name].append(setting)
-
-    policies = {}
-    for name in sorted(configurations):
-        try:
-            policies[name] = AllocationPolicy.from_settings(configurations[name])
-        except PolicyError as error:
-            log.warning("Configuration %r is refused: %s", name, error)
-    return policies
+def read_named_policy(settings: DataFrame, name: str) -> AllocationPolicy:
+    """The one configuration called ``name`` in a settings table."""
+    own = settings.where(F.col("config_name") == name)
+    rows = own.select("cost_bucket", "setting", "amount").distinct().collect()
+    if not rows:
+        raise PolicyError(f"there is no configuration {name!r}")
+    return AllocationPolicy.from_settings(rows)

@@ -1,52 +1,53 @@
-"""Stored Parquet tables: whole rewrites, replacement of single months, and merges by key.
+"""Stored Parquet tables: whole rewrites, replacement of single partitions, and merges by key.
 
 A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aeromargin.schemas import INT, declare
 from aeromargin.session import shuffle_partitions
 from aeromargin.sources.folders import Folder
 
+# A table that is stored by carrier has this many folders per partition. It cannot change later.
+CARRIER_BUCKETS = 4
+
+_BUCKET = "carrier_bucket"
 _COMPLETE = "_COMPLETE"
 _SWAPPING = "_SWAPPING"
-_RECOVERED = "_RECOVERED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # With fewer, several months hash to the same task while others stay idle.
 _MIN_WRITE_PIECES = 64
 
 
-def within_partitions_of(stored: DataFrame, rows: DataFrame, column: str = "month") -> DataFrame:
-    """Limit a stored table to the partitions that occur in ``rows``, skipping the others' files.
-
-    Spark is sure to prune only by values that it knows when planning, hence the list of them.
-    """
-    return stored.where(F.col(column).isin(_distinct_values(rows, column)))
-
-
-def _distinct_values(rows: DataFrame, partition_column: str) -> set[str]:
-    """There is one value per folder of a table, so these are always few."""
-    return {row[0] for row in rows.select(partition_column).distinct().collect()}
-
-
 class Table:
     """A folder of Parquet files with a declared schema.
 
-    In a partitioned table, the first column that is not a partition column is never null.
+    Partition values are plain, such as months and numbers. With ``by_carrier``, each partition is
+    divided further by a hash of the carrier, so that a merge leaves most other carriers alone.
     """
 
     def __init__(
-        self, parent: Folder, name: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        parent: Folder,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        by_carrier: bool = False,
     ):
         self.name = name
         self.schema = schema
-        self.partition_by = list(partition_by)
         self.folder = parent / name
+        self.rows_written = 0
+        self._by_carrier = by_carrier
+        self._levels = [*partition_by, *[_BUCKET] * by_carrier]
         self._staging = parent / "staging" / name
+        self._superseded = parent / "superseded" / name
 
     def is_complete(self) -> bool:
         """Whether a first write of the table has run to its end."""
@@ -54,16 +55,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A filter on a partition column skips the other partitions' files."""
-        rows = self._scan(self.folder)
-        if not self.partition_by:
-            return rows
-        key = next(name for name in self.schema.names if name not in self.partition_by)
-        return rows.where(f"`{key}` IS NOT NULL")
+        return self._scan().select(self.schema.names)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions in which ``keys`` can lie."""
+        keys = self._with_bucket(keys)
+        levels = [level for level in self._levels if level in keys.columns]
+        return self._read_partitions(levels, _partitions(keys, levels))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        self._finish_interrupted_merges()
-        self._write(rows, "static")
+        self._finish_interrupted_swaps()
+        self._write(rows, self.folder)
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
@@ -71,8 +74,14 @@ class Table:
 
         Rows that all belong to one partition need no ``regroup``, which saves a shuffle.
         """
-        self._finish_interrupted_merges()
-        self._write(rows, "dynamic", regroup)
+        self._finish_interrupted_swaps()
+        self._write(rows, self.folder, "dynamic", regroup)
+
+    def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
+        """Give exactly ``months`` their part of ``rows``. A month without any becomes empty."""
+        self._finish_interrupted_swaps()
+        rows = rows.where(F.col("month").isin(*months))
+        self._swap_in(rows, [f"month={month}" for month in months], regroup=len(months) > 1)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, each in the place of the stored row with the same ``key``, if any."""
@@ -81,56 +90,76 @@ class Table:
     def merge(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that match a row of ``scope``.
 
-        ``scope`` holds key columns, the partition column among them, and covers ``rows``. A key
-        with no new row is deleted. Only the partitions in scope are read and rewritten. Their new
-        content is staged first, so a stop at any point loses nothing, and merging the same rows
-        again changes nothing.
+        ``scope`` holds key columns, the partition columns among them, and covers ``rows``. A key
+        with no new row is deleted. Only the partitions in scope are read, and written once. A stop
+        at any point loses nothing, and merging the same rows again changes nothing.
         """
-        self._finish_interrupted_merges()
+        self._finish_interrupted_swaps()
         if not self.is_complete():
-            self._write(rows, "static")
+            self._write(rows, self.folder)
             return
-        stored, touched = self.read(), self._partitions_in(scope)
-        if self.partition_by:
-            stored = stored.where(F.col(self.partition_by[0]).isin(touched))
-        kept = stored.join(scope, scope.columns, "left_anti")
+        touched = _partitions(self._with_bucket(scope), self._levels)
+        kept = self._read_partitions(self._levels, touched).join(scope, scope.columns, "left_anti")
+        self._swap_in(kept.unionByName(rows.select(self.schema.names)), touched)
+
+    def _swap_in(self, rows: DataFrame, partitions: Iterable[str], regroup: bool = True) -> None:
+        """Write the new content of ``partitions`` beside the table, then move it into place."""
         with self._staging.temporary_child() as staged:
-            merged = kept.unionByName(rows.select(self.schema.names))
-            merged.write.mode("append").parquet(staged.path)
-            with staged.temporary_child(_SWAPPING):
-                self._write(self._with_tombstones(self._scan(staged), touched), "dynamic")
+            self._write(rows, staged / "rows", regroup=regroup)
+            for partition in partitions:
+                (staged / "rows" / partition).make()
+            staged.mark(_SWAPPING)
+            self._swap(staged)
+
+    def _swap(self, staged: Folder) -> None:
+        """Move in the partitions that are still staged. What they replace is kept, set aside."""
+        for partition in staged.matches("/".join(["rows", *["*=*"] * len(self._levels)])):
+            target = self.folder / partition.removeprefix("rows").lstrip("/")
+            if target.exists():
+                target.move_to(self._superseded / staged.name / partition)
+            (staged / partition).move_to(target)
+        self.folder.mark(_COMPLETE)
 
-    def _finish_interrupted_merges(self) -> None:
-        """Apply a staged merge whose writer stopped while it was swapping partitions."""
+    def _finish_interrupted_swaps(self) -> None:
         for name in self._staging.names():
-            staged = self._staging / name
-            if staged.has(_SWAPPING) and not staged.has(_RECOVERED):
-                self._write(self._scan(staged), "dynamic")
-                staged.mark(_RECOVERED)
-
-    def _with_tombstones(self, rows: DataFrame, touched: set[str]) -> DataFrame:
-        """Give each emptied partition one row of nulls, which :meth:`read` skips.
+            if (self._staging / name).has(_SWAPPING):
+                self._swap(self._staging / name)
 
-        Spark replaces only partitions that receive a row, so the old rows would otherwise stay.
-        """
-        emptied = sorted(touched - self._partitions_in(rows))
-        if not emptied:
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self._by_carrier:
             return rows
-        values = F.explode(F.lit(emptied)).alias(self.partition_by[0])
-        return rows.unionByName(self.folder.spark.range(1).select(values), allowMissingColumns=True)
+        return rows.withColumn(_BUCKET, F.pmod(F.hash("carrier"), F.lit(CARRIER_BUCKETS)))
 
-    def _partitions_in(self, rows: DataFrame) -> set[str]:
-        return _distinct_values(rows, self.partition_by[0]) if self.partition_by else set()
+    def _scan(self) -> DataFrame:
+        schema = declare(self.schema, **{_BUCKET: INT}) if self._by_carrier else self.schema
+        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)
+    def _read_partitions(self, levels: list[str], partitions: list[str]) -> DataFrame:
+        """Spark is sure to prune only by values that it knows when planning, hence the list."""
+        return self._scan().where(_partition(levels).isin(partitions)).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, partition_mode: str, regroup: bool = True) -> None:
-        rows = rows.select(self.schema.names)
-        if self.partition_by and regroup:
+    def _write(
+        self, rows: DataFrame, folder: Folder, partition_mode: str = "static", regroup: bool = True
+    ) -> None:
+        rows = self._with_bucket(rows.select(self.schema.names))
+        if self._levels and regroup:
             # Rebalancing gives a small partition one file and splits a large one among many tasks.
             pieces = max(shuffle_partitions(rows.sparkSession), _MIN_WRITE_PIECES)
-            rows = rows.hint("rebalance", pieces, *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
-        writer.parquet(self.folder.path, partitionBy=self.partition_by or None)
-        self.folder.mark(_COMPLETE)
+            rows = rows.hint("rebalance", pieces, *self._levels)
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", partition_mode)
+        writer.parquet(folder.path, partitionBy=self._levels or None)
+        folder.mark(_COMPLETE)
+        self.rows_written = written.get["rows"]
+
+
+def _partition(levels: list[str]) -> Column:
+    """The path of a row's partition below the table's folder."""
+    values = {level: F.nvl(F.col(level).cast("string"), F.lit(_NULL_PARTITION)) for level in levels}
+    return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), values[level]) for level in levels))
+
+
+def _partitions(rows: DataFrame, levels: list[str]) -> list[str]:
+    """There is one value per folder of a table, so these are always few."""
+    return [row[0] for row in rows.select(_partition(levels)).distinct().collect()]

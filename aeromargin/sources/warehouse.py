@@ -1,7 +1,7 @@
 """The warehouse: the folder in which jobs store their tables and find each other's."""
 
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ class Warehouse:
             scope = f"carrier_{quote(carrier.strip().upper(), safe='')}"
         self.folder = Folder(spark, root or scratch_dir(spark)) / scope
         self.segments = self.table("segments", schemas.SEGMENTS, ["month"])
-        self.financials = self.table("financials", schemas.FINANCIALS)
+        self.financials = self.table("financials", schemas.FINANCIALS, ["month"])
         self.fares = self.table("fares", schemas.FARES, ["month"])
         self.economics = self.table("economics", schemas.PRICED_ECONOMICS, ["month"])
 
@@ -47,3 +47,9 @@ class Warehouse:
     def export_report(self, name: str, rows: DataFrame, order_by: str) -> None:
         """Export a report of a few rows as one file, sorted by a column that is then left out."""
         self.export_csv(name, rows.repartition(1).sortWithinPartitions(order_by).drop(order_by))
+
+
+def stored_carriers(spark: SparkSession, root: str) -> list[str]:
+    """The carriers that have segment facts of their own under ``root``."""
+    scopes = (path.split("/")[0] for path in Folder(spark, root).matches("carrier_*/segments"))
+    return [unquote(scope.removeprefix("carrier_")) for scope in scopes]

@@ -1,5 +1,6 @@
 """Running a stream over whatever has arrived, and resuming it from its checkpoint."""
 
+import logging
 import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -13,6 +14,8 @@ from aeromargin.session import checkpoint_root, side_by_side
 from aeromargin.sources.feeds import Feed
 from aeromargin.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # A backlog is taken in about this many batches, so that a stop loses only a part of the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -37,7 +40,7 @@ def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: C
 
     The checkpoint in ``progress`` records every finished batch. The next call resumes from there,
     whether this one ran to its end or was stopped, and picks up the files that were added since.
-    A feed that is a single file, not a folder, is an archive: it is taken in once.
+    A feed that is a single file is taken in once; see :func:`start_over_if_changed`.
     """
     spark = progress.spark
 
@@ -54,6 +57,24 @@ def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: C
     run_available(spark, consumer(*streams), progress / "checkpoint")
 
 
+def start_over_if_changed(
+    data_dir: str, streamed: Sequence[Feed], at_rest: Sequence[Feed], progress: Folder
+) -> None:
+    """Set ``progress`` aside if an input has changed in a way that no stream can follow.
+
+    A stream sees only new files. If a streamed feed is a single file and was rewritten, or a feed
+    at rest is no longer the same, the results so far are stale, and all is taken in again.
+    """
+    sources = {feed.name: Folder(progress.spark, feed.path(data_dir)) for feed in streamed}
+    fixed = {name: source for name, source in sources.items() if source.is_file()}
+    fixed |= {feed.name: Folder(progress.spark, feed.path(data_dir)) for feed in at_rest}
+    state = str({name: source.fingerprint() for name, source in fixed.items()})
+    if progress.note("_INPUTS") not in ("", state):
+        log.warning("An input has changed. Set aside %s", progress.set_aside().path)
+    if not progress.note("_INPUTS"):
+        progress.mark("_INPUTS", state)
+
+
 def watch(spark: SparkSession, feed: Feed, path: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive at ``path``, as a stream with the feed's declared schema."""
     reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)

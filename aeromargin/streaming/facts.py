@@ -17,7 +17,7 @@ from aeromargin.operators.financials import THOUSANDS, combine_filings
 from aeromargin.operators.joins import broadcast_if_small
 from aeromargin.operators.segments import flown_segments, traffic_totals
 from aeromargin.schemas import CARRIER_MONTH, CARRIER_QUARTER, SEGMENT_KEY, declare
-from aeromargin.sources.tables import Table, within_partitions_of
+from aeromargin.sources.tables import Table
 from aeromargin.streaming.arrivals import for_each_change
 
 LIVE_SEGMENTS = declare(
@@ -32,11 +32,12 @@ def keep_segments(traffic: DataFrame, *, table: Table) -> DataStreamWriter:
     return for_each_change(_segment_totals(traffic), lambda totals: _merge_segments(table, totals))
 
 
-def keep_fares(tickets: DataFrame, *, traffic: DataFrame, table: Table) -> DataStreamWriter:
+def keep_fares(tickets: DataFrame, *, traffic: Table, table: Table) -> DataStreamWriter:
     """Upsert the three months of each changed market. ``traffic`` is ``quarterly_traffic``."""
 
     def apply(totals: DataFrame) -> None:
-        months = fares.with_fare_metrics(fares.spread_by_traffic(totals, traffic))
+        spread = fares.spread_by_traffic(totals, traffic.read_around(totals))
+        months = fares.with_fare_metrics(spread)
         table.merge(months.withColumnRenamed("tickets", "quarter_tickets"), fares.months_of(totals))
 
     return for_each_change(fares.quarterly_tickets(conform.kept_tickets(tickets)), apply)
@@ -56,7 +57,7 @@ def keep_financials(
 def keep_economics(
     traffic: DataFrame,
     *,
-    ticket_totals: DataFrame,
+    ticket_totals: Table,
     filings: DataFrame,
     segments: Table,
     economics: Table,
@@ -72,9 +73,9 @@ def keep_economics(
         quarters = totals.withColumns(year_and_quarter()).select(CARRIER_QUARTER).distinct()
         changed = broadcast_if_small(quarters.withColumn("month", F.explode(quarter_months())))
         months = changed.select(CARRIER_MONTH)
-        stored = within_partitions_of(segments.read(), months).select(schemas.SEGMENTS.names)
+        stored = segments.read_around(months).select(schemas.SEGMENTS.names)
         affected = stored.join(months, CARRIER_MONTH, "left_semi")
-        tickets = ticket_totals.join(changed, CARRIER_QUARTER, "left_semi")
+        tickets = ticket_totals.read_around(changed).join(changed, CARRIER_QUARTER, "left_semi")
         routes = fares.with_ticket_fares(affected, tickets)
         economics.merge(allocate_to(routes, affected, filings), months)
 

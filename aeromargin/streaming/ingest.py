@@ -62,7 +62,7 @@ def load_extracts(files: DataFrame, *, folder: Folder) -> DataStreamWriter:
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        extracts = Extracts.from_texts(batch, shuffle_partitions(spark)).materialized()
+        extracts = Extracts.from_texts(batch, shuffle_partitions(spark)).stored()
 
         def append(name: str, rows: DataFrame) -> DataFrame:
             table = batch_table(folder, name, rows.schema)

@@ -1,45 +1,47 @@
 """Streaming jobs. Each takes in what has arrived since its last run, and returns its stored table.
 
 Run one on a schedule with the same ``warehouse_dir``: its tables and its checkpoint are kept there,
-under ``live/``.
+under ``live/``. Feeds should be folders that gain files. If a single-file feed or a feed at rest
+changes, the job starts over.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromargin.operators.fares import quarterly_traffic
+from aeromargin.operators.fares import quarterly_tickets, quarterly_traffic
 from aeromargin.operators.financials import THOUSANDS
 from aeromargin.operators.segments import build_segments
 from aeromargin.plans.facts import Facts
 from aeromargin.plans.inputs import RawTables
 from aeromargin.policy import COSTS
 from aeromargin.schemas import PRICED_ECONOMICS, SEGMENT_KEY
-from aeromargin.session import materialize, side_by_side
+from aeromargin.session import side_by_side
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
 from aeromargin.sources.warehouse import Warehouse
 from aeromargin.streaming import facts, ingest, monitors
-from aeromargin.streaming.arrivals import catch_up
+from aeromargin.streaming.arrivals import catch_up, start_over_if_changed
 
 
 def stream_segments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every carrier's segment facts current as traffic rows arrive."""
-    home = _home(spark, warehouse_dir, "segments")
-    table = Table(home, "segments", facts.LIVE_SEGMENTS, ["month"])
+    home = _home(spark, data_dir, warehouse_dir, "segments", [feeds.TRAFFIC])
+    table = Table(home, "segments", facts.LIVE_SEGMENTS, ["month"], by_carrier=True)
     catch_up(data_dir, [feeds.TRAFFIC], home, partial(facts.keep_segments, table=table))
     return table.read()
 
 
 def stream_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep market yields and confidence current as tickets arrive, against traffic at rest."""
-    home = _home(spark, warehouse_dir, "fares")
-    table = Table(home, "fares", facts.LIVE_FARES, ["month"])
-    traffic = materialize(quarterly_traffic(build_segments(RawTables(spark, data_dir).traffic())))
-    consumer = partial(facts.keep_fares, traffic=traffic, table=table)
+    home = _home(spark, data_dir, warehouse_dir, "fares", [feeds.TICKETS], [feeds.TRAFFIC])
+    table = Table(home, "fares", facts.LIVE_FARES, ["month"], by_carrier=True)
+    traffic = quarterly_traffic(build_segments(RawTables(spark, data_dir).traffic()))
+    consumer = partial(facts.keep_fares, traffic=_at_rest(home, "traffic", traffic), table=table)
     catch_up(data_dir, [feeds.TICKETS], home, consumer)
     return table.read()
 
@@ -52,7 +54,7 @@ def stream_financials(
     cost_unit: float = THOUSANDS,
 ) -> DataFrame:
     """Combine separately arriving fuel and cost filings into current monthly totals."""
-    home = _home(spark, warehouse_dir, "financials")
+    home = _home(spark, data_dir, warehouse_dir, "financials", [feeds.FUEL, feeds.COSTS])
     table = Table(home, "financials", facts.LIVE_FINANCIALS)
     consumer = partial(facts.keep_financials, table=table, cost_unit=cost_unit)
     catch_up(data_dir, [feeds.FUEL, feeds.COSTS], home, consumer)
@@ -63,15 +65,20 @@ def stream_route_economics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep route margins current as traffic arrives, against tickets and filings at rest."""
-    home = _home(spark, warehouse_dir, "economics")
-    table = Table(home, "economics", PRICED_ECONOMICS, ["month"])
+    others = [feeds.TICKETS, feeds.FUEL, feeds.COSTS]
+    home = _home(spark, data_dir, warehouse_dir, "economics", [feeds.TRAFFIC], others)
+    table = Table(home, "economics", PRICED_ECONOMICS, ["month"], by_carrier=True)
     at_rest = Facts(RawTables(spark, data_dir))
-    tickets, filings = side_by_side(spark, lambda: at_rest.ticket_totals, lambda: at_rest.filings)
+    tickets, filings = side_by_side(
+        spark,
+        lambda: _at_rest(home, "tickets", quarterly_tickets(at_rest.inputs.tickets())),
+        lambda: at_rest.filings,
+    )
     consumer = partial(
         facts.keep_economics,
         ticket_totals=tickets,
         filings=filings,
-        segments=Table(home, "segments", facts.LIVE_SEGMENTS, ["month"]),
+        segments=Table(home, "segments", facts.LIVE_SEGMENTS, ["month"], by_carrier=True),
         economics=table,
     )
     catch_up(data_dir, [feeds.TRAFFIC], home, consumer)
@@ -84,7 +91,7 @@ def stream_ticket_dedup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Pass each ticket on exactly once, however often and however late it is sent again."""
-    home = _home(spark, warehouse_dir, "tickets")
+    home = _home(spark, data_dir, warehouse_dir, "tickets", [feeds.TICKETS])
     table = ingest.batch_table(home, "tickets", ingest.UNIQUE_TICKETS)
     catch_up(data_dir, [feeds.TICKETS], home, partial(ingest.append_new_tickets, table=table))
     return table.read().drop("batch_no")
@@ -94,7 +101,7 @@ def stream_arrival_monitor(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count arriving traffic per carrier and day, with an alert on many bad or very late rows."""
-    home = _home(spark, warehouse_dir, "arrivals")
+    home = _home(spark, data_dir, warehouse_dir, "arrivals", [feeds.TRAFFIC])
     table = Table(home, "arrivals", monitors.ARRIVALS, ["arrival_year"])
     catch_up(data_dir, [feeds.TRAFFIC], home, partial(monitors.keep_arrivals, table=table))
     return table.read().drop("arrival_year")
@@ -104,9 +111,9 @@ def stream_close_readiness(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Tell when all four feeds have arrived for a carrier's month, so that it can be allocated."""
-    home = _home(spark, warehouse_dir, "readiness")
-    table = Table(home, "readiness", monitors.READINESS)
     watched = [feeds.TRAFFIC, feeds.FUEL, feeds.COSTS, feeds.TICKETS]
+    home = _home(spark, data_dir, warehouse_dir, "readiness", watched)
+    table = Table(home, "readiness", monitors.READINESS)
     catch_up(data_dir, watched, home, partial(monitors.keep_readiness, table=table))
     return table.read()
 
@@ -115,10 +122,27 @@ def stream_extract_folder(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load delivered CSV files as they land, each exactly once, and return the ledger of files."""
-    home = _home(spark, warehouse_dir, "extracts")
+    home = _home(spark, data_dir, warehouse_dir, "extracts", [feeds.EXTRACT_FILES])
     catch_up(data_dir, [feeds.EXTRACT_FILES], home, partial(ingest.load_extracts, folder=home))
     return ingest.batch_table(home, "ledger", ingest.LEDGER).read().drop("batch_no")
 
 
-def _home(spark: SparkSession, warehouse_dir: str | None, name: str) -> Folder:
-    return Warehouse(spark, warehouse_dir).folder / "live" / name
+def _home(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    name: str,
+    streamed: Sequence[feeds.Feed],
+    at_rest: Sequence[feeds.Feed] = (),
+) -> Folder:
+    home = Warehouse(spark, warehouse_dir).folder / "live" / name
+    start_over_if_changed(data_dir, streamed, at_rest, home)
+    return home
+
+
+def _at_rest(home: Folder, name: str, totals: DataFrame) -> Table:
+    """Quarterly totals, stored once for all runs, so that a batch reads only its own quarters."""
+    table = Table(home, f"{name}_at_rest", totals.schema, ["year", "quarter"], by_carrier=True)
+    if not table.is_complete():
+        table.overwrite(totals)
+    return table

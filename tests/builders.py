@@ -17,6 +17,8 @@ FEEDS = {
     "tickets": feeds.TICKETS,
     "fuel": feeds.FUEL,
     "costs": feeds.COSTS,
+    "revenue": feeds.REVENUE,
+    "sampling": feeds.SAMPLING,
     "extracts": feeds.EXTRACT_FILES,
     "airports": feeds.AIRPORTS,
     "settings": feeds.SETTINGS,
@@ -55,6 +57,14 @@ def cost(**changes) -> dict:
     return _FILED | {"quarter": 3} | labor | others | changes
 
 
+def booked(**changes) -> dict:
+    return _FILED | {"quarter": 3, "passenger_revenue": 100_000.0} | changes
+
+
+def sampled(**changes) -> dict:
+    return _FILED | {"quarter": 3, "ticketed_passengers": 800.0, "sampling_rate": 0.5} | changes
+
+
 def extract(file_id: int, feed: str | None, text: str | None, **changes) -> dict:
     delivered = {"file_name": f"{file_id}.csv", "received_at": _FILED["received_at"]}
     return {"file_id": file_id, "feed": feed, "csv_text": text} | delivered | changes
@@ -112,7 +122,7 @@ def economics_of(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def write_tables(folder: Path, base_dir: str | None = None, **rows) -> str:
-    """Write all seven tables: the given rows, after those in ``base_dir`` if there is one."""
+    """Write all the tables: the given rows, after those in ``base_dir`` if there is one."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, feed in FEEDS.items():
         table = arrow(feed.schema, rows.get(name, []))

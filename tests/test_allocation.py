@@ -12,8 +12,10 @@ from aeromargin.operators.allocation import allocate
 from aeromargin.operators.rankings import ranked_routes
 from aeromargin.operators.stage_length import stage_curve, with_stage
 from aeromargin.plans.facts import open_facts
+from aeromargin.plans.notices import require_passed
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import CARRIER_MONTH
+from aeromargin.sources.warehouse import Warehouse
 from tests.builders import (
     economics_of,
     fare,
@@ -126,12 +128,15 @@ def test_a_month_without_passengers_fails_to_reconcile_until_the_residual_is_spr
     assert values(checks.where("NOT passed"), "cost_bucket", "allocated_ratio") == [
         ("station_other", 0.5)
     ]
-    with pytest.raises(DataQualityError, match="WN 2023-07"):
-        quality.require_passed(checks, "Reconciliation", CARRIER_MONTH)
+    warehouse = Warehouse(spark)
+    with pytest.raises(DataQualityError, match="2023-07"):
+        require_passed(checks, warehouse, "reconciliation")
+    failures = spark.read.parquet(f"{warehouse.folder.path}/failed_reconciliation")
+    assert values(failures, "carrier", "month") == [("WN", "2023-07")]
 
     spread = reconciliation.spread_residual(economics, financials)
     exact = reconciliation.reconcile(spread, financials, segments, allowed_drift=1e-12)
-    quality.require_passed(exact, "Reconciliation", CARRIER_MONTH)
+    require_passed(exact, warehouse, "reconciliation")
     assert_same_rows(reconciliation.spread_residual(spread, financials), spread)
 
 

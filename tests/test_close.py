@@ -7,6 +7,7 @@ import pytest
 
 from aeromargin.errors import DataQualityError
 from aeromargin.plans import industry, memo, monthly_close, quality, reports, scenarios, tie_outs
+from aeromargin.plans.facts import stored_facts
 from aeromargin.policy import AllocationPolicy
 from aeromargin.sources import feeds
 from tests.builders import cost, data_files, fuel, ticket, traffic, values, write_tables
@@ -46,7 +47,9 @@ def test_impossible_periods_are_reported_and_stop_a_strict_run(
 ):
     with pytest.raises(DataQualityError, match="1 rows with an impossible.*month 13 of 2023"):
         monthly_close.fact_segments(spark, data_dir, warehouse_dir, strict=True)
-    assert not data_files(warehouse_dir)
+    periods = f"{warehouse_dir}/carrier_WN/impossible_periods_t100_traffic"
+    assert data_files(warehouse_dir) == data_files(periods)
+    assert values(spark.read.parquet(periods), "period", "count") == [("month 13 of 2023", 1)]
 
     monthly_close.fact_segments(spark, data_dir, warehouse_dir)
     assert "t100_traffic has 1 rows with an impossible period" in job_log.text
@@ -127,8 +130,47 @@ def test_reports_run_from_a_stored_warehouse(spark, data_dir, warehouse_dir, tmp
     jobs = (reports.fleet_economics, scenarios.load_factor_shock, tie_outs.fare_coverage_report)
     for job in jobs:
         assert_as_specified(job(spark, no_raw_data, warehouse_dir), data_dir, job.__name__)
-    with pytest.raises(DataQualityError, match="WN 2023-11, ZZ 2023-07"):
+    with pytest.raises(DataQualityError, match="2023-07, 2023-11$"):
         tie_outs.cost_reconciliation(spark, no_raw_data, warehouse_dir, gate=True)
+    failures = spark.read.parquet(f"{warehouse_dir}/all_carriers/failed_reconciliation")
+    assert set(values(failures, "carrier", "month")) == {("WN", "2023-11"), ("ZZ", "2023-07")}
+
+
+def test_a_gate_stores_every_one_of_hundreds_of_failures(spark, tmp_path, warehouse_dir):
+    unfiled = [traffic(carrier=f"C{no}", month=month) for no in range(70) for month in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "raw", traffic=[*unfiled, traffic()], fuel=[fuel()])
+    with pytest.raises(DataQualityError, match="^840 .*2023-01, 2023-02, 2023-03$") as refusal:
+        tie_outs.cost_reconciliation(spark, data_dir, warehouse_dir, gate=True)
+    path = f"{warehouse_dir}/all_carriers/failed_reconciliation"
+    assert path in str(refusal.value)
+    assert spark.read.parquet(path).select("carrier", "month").distinct().count() == 210
+
+
+def test_a_month_job_builds_its_quarter_and_later_jobs_the_rest(spark, data_dir, warehouse_dir):
+    def stored_months(facts) -> list[str]:
+        return values(facts.warehouse.segments.read().select("month").distinct(), "month")
+
+    for folder in (None, warehouse_dir):
+        facts = stored_facts(spark, data_dir, folder, "WN", month="2023-07")
+        facts.store_month("2023-07")
+        assert stored_months(facts) == ["2023-07", "2023-08"]
+    summer = data_files(facts.warehouse.segments.folder.path)
+    monthly_close.route_economics(spark, data_dir, warehouse_dir, month="2023-02")
+    assert summer == data_files(facts.warehouse.segments.folder.path)
+    checks = monthly_close.segment_quality_checks(spark, data_dir, warehouse_dir)
+    assert values(checks, "checked_rows") == [4, 4]
+
+
+def test_a_month_that_loses_its_filings_is_cleared_by_a_new_close(spark, tmp_path, warehouse_dir):
+    data_dir = write_tables(tmp_path / "raw", traffic=[traffic()], fuel=[fuel()])
+    assert memo.memo_tables(spark, data_dir, warehouse_dir).count() == 2
+    write_tables(tmp_path / "raw", traffic=[traffic()])
+    monthly_close.fact_financials(spark, data_dir, warehouse_dir)
+    assert monthly_close.route_economics(spark, data_dir, warehouse_dir).isEmpty()
+    assert not data_files(f"{warehouse_dir}/carrier_WN/economics")
+    assert memo.memo_tables(spark, data_dir, warehouse_dir).isEmpty()
+    assert read_report(warehouse_dir, "top_routes") == []
+    assert [row["routes"] for row in read_report(warehouse_dir, "stage_length_curve")] == ["0"] * 8
 
 
 def test_many_configurations_are_all_allocated_and_bad_ones_reported(spark, tmp_path, job_log):
@@ -140,7 +182,7 @@ def test_many_configurations_are_all_allocated_and_bad_ones_reported(spark, tmp_
     data_dir = write_tables(tmp_path, traffic=[traffic()], costs=[cost()], settings=settings)
     labor = values(scenarios.configured_allocation(spark, data_dir), "config_name", "labor_cost")
     assert labor == [(f"c{no}", 10_000 * no) for no in range(10)]
-    assert "'typo' is refused: unknown setting: labor.block_hrs" in job_log.text
+    assert "{'config_name': 'typo', 'unknown': 'labor.block_hrs'}" in job_log.text
 
 
 def test_quarantined_and_clean_traffic_together_are_the_input(spark, awkward_dir, warehouse_dir):

@@ -8,6 +8,7 @@ import pytest
 from aeromargin.operators.extracts.vocabulary import STANDARD_VOCABULARY
 from aeromargin.plans import extracts
 from aeromargin.plans.inputs import open_extracts
+from aeromargin.plans.trace.loading import delivered_cells
 from aeromargin.sources import feeds
 from tests.builders import extract, values, write_tables
 from tests.comparison import assert_as_specified
@@ -47,11 +48,16 @@ def test_empty_compressed_nested_and_stray_files_in_a_folder(spark, tmp_path, wa
         (landing / folder).mkdir(parents=True, exist_ok=True)
         (landing / folder / "july.csv.gz").write_bytes(gzip.compress(long_fuel_file(3).encode()))
     (landing / "fuel" / "empty.CSV").touch()
+    for stray in ("a.csv.bak", "b.txt", "été #2/_c.csv"):
+        (landing / "fuel" / stray).write_text(long_fuel_file(3))
     assert values(extracts.csv_fuel_load(spark, str(landing)), "fuel_expense", "files") == [(10, 2)]
     refused = extracts.extract_quarantine(spark, str(landing), warehouse_dir)
     assert values(refused, "feed", "reason") == [
         (None, "unknown_feed"),
+        ("fuel", "hidden_name"),
         ("fuel", "no_header"),
+        ("fuel", "not_csv"),
+        ("fuel", "not_csv"),
         ("fule", "unknown_feed"),
     ]
 
@@ -75,6 +81,16 @@ def test_a_month_closes_from_real_files_as_from_the_table(spark, awkward_dir, tm
         assert reported in job_log.text
 
 
+def test_every_line_of_a_real_file_comes_as_cells_or_whole(spark, tmp_path):
+    (tmp_path / "any.csv").write_text('a,"b,c"\n\nx"y,z\n', encoding="utf-8-sig")
+    cells = delivered_cells(spark, str(tmp_path / "any.csv"))
+    assert values(cells, "line_no", "column_no", "cell", "badly_quoted") == [
+        (1, 1, "a", False),
+        (1, 2, "b,c", False),
+        (3, 0, 'x"y,z', True),
+    ]
+
+
 def test_a_refused_file_is_reported_with_the_names_tried(spark, awkward_dir, warehouse_dir):
     extracts.csv_fuel_load(spark, awkward_dir, warehouse_dir)
     refused = spark.read.parquet(f"{warehouse_dir}/all_carriers/refused_fuel_files")

@@ -1,5 +1,6 @@
 """Fitted models: against exact solutions, on held-out data, and with little to learn from."""
 
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -70,23 +71,39 @@ def test_burn_rates_equal_a_dense_least_squares_fit(spark, awkward_dir, warehous
     assert policy.burn_rates == pytest.approx(dict(zip(fleets, rates)))
 
 
-@pytest.mark.parametrize("direct_solve_fleets", [burn_rates.DIRECT_SOLVE_FLEETS, 0])
-def test_fleets_that_always_fly_together_get_the_smallest_rates(spark, direct_solve_fleets):
-    design, gallons = np.array([[1, 2, 0], [2, 4, 1], [0, 0, 3], [3, 6, 2]]), [50, 130, 80, 220]
+def fitted_rates(spark, design: np.ndarray, gallons) -> tuple[list[float], int]:
+    """The rates for a matrix of hours by unit and fleet, and the Spark jobs that the fit took."""
     flights = [
-        traffic(entity_id=unit, aircraft_type=str(fleet), ramp_to_ramp=60.0 * design[unit, fleet])
-        for unit, fleet in np.ndindex(design.shape)
+        traffic(entity_id=unit, aircraft_type=f"{kind:03}", ramp_to_ramp=60.0 * design[unit, kind])
+        for unit, kind in zip(*np.nonzero(design))
     ]
     filings = [fuel(entity_id=unit, sdomt_gallons=burnt) for unit, burnt in enumerate(gallons)]
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "burn rates")
     rates = burn_rates.fit_burn_rates(
         conform.kept_traffic(frame(spark, feeds.TRAFFIC.schema, flights)),
         conform.kept_fuel(frame(spark, feeds.FUEL.schema, filings)),
-        direct_solve_fleets,
     )
+    context.setJobGroup("", "")
     found = [rate for _, rate in values(rates, "fleet_type", "gallons_per_hour")]
+    return found, len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_fleets_that_always_fly_together_get_the_smallest_rates(spark):
+    design, gallons = np.array([[1, 2, 0], [2, 4, 1], [0, 0, 3], [3, 6, 2]]), [50, 130, 80, 220]
+    found, _ = fitted_rates(spark, design, gallons)
     assert found == pytest.approx(np.linalg.lstsq(design, gallons)[0], rel=1e-9)
 
 
+def test_six_hundred_fleets_are_fitted_in_one_pass(spark):
+    random = np.random.default_rng(1)
+    design = random.uniform(1, 9, (1500, 600)) * (random.random((1500, 600)) < 0.01)
+    gallons = design @ random.uniform(500, 900, 600) + random.uniform(1, 50, 1500)
+    found, jobs = fitted_rates(spark, design, gallons)
+    assert found == pytest.approx(np.linalg.lstsq(design, gallons)[0], rel=1e-9)
+    assert 0 < jobs <= 6
+
+
 def test_the_fare_model_beats_a_flat_fare_and_scores_again_from_storage(
     spark, medium_dir, warehouse_dir
 ):
@@ -188,6 +205,18 @@ def test_the_forecast_expects_a_pause_and_cannot_see_the_future(spark):
     assert values(ahead, "dest", "forecast_pax") == [("SUMMER", 0)] * 3 + [("YOUNG", 100)] * 3
 
 
+def test_a_third_year_of_history_bears_on_the_forecast(spark):
+    def october(autumn_2020: int) -> float:
+        months = [f"{year}-{month:02}" for year in range(2020, 2024) for month in range(1, 13)]
+        busy = ("2020-09", "2020-10", "2020-11")
+        rows = [segment(month=each, pax=autumn_2020 if each in busy else 100) for each in months]
+        ahead = forecast.forecast_passengers(segments_of(spark, *rows), "2023-09")
+        return ahead.where("month = '2023-10'").first().forecast_pax
+
+    assert october(100) == pytest.approx(100)
+    assert october(800) == pytest.approx((4 * 100 + 2 * 100 + 800) / 7)
+
+
 def test_loss_risk_is_accurate_and_scores_again_from_storage(spark, medium_dir, warehouse_dir):
     rows = learning.loss_risk_model(spark, medium_dir, warehouse_dir).collect()
     settled = [row for row in rows if row.actual_loss is not None]
@@ -198,18 +227,32 @@ def test_loss_risk_is_accurate_and_scores_again_from_storage(spark, medium_dir,
     assert_same_rows(learning.loss_risk_model(spark, medium_dir, warehouse_dir, refit=False), rows)
 
 
-def test_loss_risk_needs_no_history_and_cannot_see_the_future(spark):
-    def risks(*rows):
-        now = loss_risk.quarter_number("2023-09")
-        quarters = loss_risk.market_quarters(economics_of(spark, *rows))
-        signalled = loss_risk.with_signals(quarters, now)
-        scores = loss_risk.score(signalled, loss_risk.fit(signalled), now)
-        return dict(values(scores, "dest", "loss_probability"))
+def risks(spark, *rows) -> dict[str, float]:
+    now = loss_risk.quarter_number("2023-09")
+    signalled = loss_risk.with_signals(loss_risk.market_quarters(economics_of(spark, *rows)), now)
+    scores = loss_risk.score(signalled, loss_risk.fit(signalled), now)
+    return dict(values(scores, "dest", "loss_probability"))
+
+
+def test_loss_risk_learns_from_the_past_and_cannot_see_the_future(spark):
+    present = [route(dest="GOOD"), route(dest="POOR", revenue=100.0)]
+    known = [*present, *(row | {"month": "2023-04"} for row in present)]
+    learned = risks(spark, *known)
+    assert learned["GOOD"] < 0.5 < learned["POOR"]
+    future = route(dest="GOOD", month="2023-10", revenue=0.0)
+    assert risks(spark, *known, future) == pytest.approx(learned)
+
 
+def test_loss_risk_is_a_constant_until_both_outcomes_have_been_seen(spark):
     present = [route(dest="GOOD"), route(dest="POOR", revenue=100.0)]
-    alone = risks(*present)
-    assert alone["GOOD"] < 0.5 < alone["POOR"]
-    assert risks(*present, route(dest="GOOD", month="2023-10", revenue=0.0)) == pytest.approx(alone)
+    assert risks(spark, *present) == {"GOOD": 0.5, "POOR": 0.5}
+    one_profit = risks(spark, *present, route(dest="GOOD", month="2023-04"))
+    assert one_profit == pytest.approx({"GOOD": 1 / 3, "POOR": 1 / 3})
+
+
+def test_loss_risk_refuses_a_month_inside_a_quarter(spark, small_dir):
+    with pytest.raises(ValueError, match="2023-07 does not end a quarter"):
+        learning.loss_risk_model(spark, small_dir, as_of="2023-07")
 
 
 def test_clusters_are_tight_and_their_centres_are_stored(spark, medium_dir, warehouse_dir):

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from aeromargin import session
 from aeromargin.errors import AeromarginError
-from aeromargin.operators import ordering, skew
-from aeromargin.operators.joins import broadcast_if_small, join_summary, measured_bytes
+from aeromargin.operators import fare_spread, ordering, skew
+from aeromargin.operators.joins import broadcast_if_small, join_summary, materialize_and_measure
 from aeromargin.operators.ordering import with_running_totals
 from aeromargin.operators.rankings import ranked_routes
 from aeromargin.operators.segments import build_segments
 from aeromargin.plans import markets, network, reports, scenarios
 from aeromargin.plans.facts import open_facts, stored_facts
-from aeromargin.plans.inputs import RawTables
+from aeromargin.plans.inputs import DeliveredFiles, RawTables, open_extracts
 from aeromargin.schemas import BIGINT, DOUBLE, STRING, declare
+from aeromargin.sources.folders import Folder
+from aeromargin.sources.tables import Table
 from tests.builders import frame
 from tests.comparison import assert_as_specified, assert_same_rows
 
@@ -55,12 +57,15 @@ def test_a_summary_too_large_to_broadcast_gives_the_same_join(spark, setting, sk
         assert_same_rows(joined, skewed.join(summary, "key", how))
 
 
-def test_a_hot_key_is_spread_over_several_tasks(spark, setting, skewed):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_hot_key_is_spread_over_several_tasks(spark, setting, skewed, partitions):
+    skewed = skewed.coalesce(partitions)
     summary = spark.range(40).selectExpr("id AS key")
     with (
         setting(BROADCAST_LIMIT, "-1"),
         setting("spark.sql.shuffle.partitions", "16"),
         setting("spark.sql.adaptive.enabled", "false"),
+        setting("spark.sql.maxSinglePartitionBytes", "1b"),
     ):
         joined = join_summary(skewed, summary, ["key"])
         tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
@@ -76,8 +81,8 @@ def test_keys_are_broadcast_only_if_they_fit(spark, setting, plan_of, skewed, li
 
 def test_a_summary_is_measured_by_its_content(spark):
     wide = spark.range(10).selectExpr("repeat('é', 500) AS text", "array_repeat(id, 100) AS many")
-    assert measured_bytes(wide) >= 10 * (1000 + 800)
-    assert measured_bytes(wide.limit(0)) == 0
+    assert materialize_and_measure(wide)[1] >= 10 * (1000 + 800)
+    assert materialize_and_measure(wide.limit(0))[1] == 0
 
 
 def test_sliced_running_totals_equal_one_window_per_group(spark, setting):
@@ -132,8 +137,8 @@ def test_the_allocation_has_no_python_and_no_cross_join(spark, small_dir, plan_o
 
 
 def test_a_quarters_traffic_is_filtered_and_pruned_in_the_scan(spark, small_dir, plan_of):
-    plan = plan_of(build_segments(RawTables(spark, small_dir, quarter_of="2023-08").traffic()))
-    assert "EqualTo(year,2023)" in plan and "GreaterThanOrEqual(month,7)" in plan
+    plan = plan_of(build_segments(RawTables(spark, small_dir, months=["2023-08"]).traffic()))
+    assert "EqualTo(year,2023)" in plan and "In(month, [7,8,9])" in plan
     assert "remarks" not in plan
 
 
@@ -143,6 +148,41 @@ def test_allocating_one_month_reads_only_its_files(spark, small_dir, warehouse_d
     assert len(filters) == 2 and all("2023-07" in line for line in filters)
 
 
+def test_a_batch_reads_only_its_own_quarters_at_rest(spark, small_dir, warehouse_dir, plan_of):
+    totals = open_facts(spark, small_dir).ticket_totals
+    home = Folder(spark, warehouse_dir)
+    table = Table(home, "at_rest", totals.schema, ["year", "quarter"], by_carrier=True)
+    table.overwrite(totals)
+    around = table.read_around(totals.where("carrier = 'WN' AND year = 2023 AND quarter = 3"))
+    (pruning,) = (line for line in plan_of(around).splitlines() if "PartitionFilters" in line)
+    assert "year=2023/quarter=3/carrier_bucket=" in pruning
+    assert around.select("year", "quarter").distinct().collect() == [(2023, 3)]
+
+
+def test_fare_percentiles_scan_the_tickets_once_and_outliers_twice(spark, small_dir):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    tickets = RawTables(spark, small_dir).tickets()
+    watched, rows = tickets.mapInArrow(count_rows, tickets.schema), tickets.count()
+    fare_spread.fare_percentiles(watched).collect()
+    assert scanned.value == rows
+    fare_spread.fare_outliers(watched, 4.0, 10).collect()
+    assert scanned.value == 3 * rows
+
+
+def test_a_csv_close_reads_only_the_lines_that_each_load_needs(spark, small_dir, plan_of):
+    extracts = open_extracts(spark, small_dir).stored("WN")
+    plan = plan_of(DeliveredFiles.of(extracts).traffic())
+    (pruning,) = (line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "= traffic" in pruning and "isnull(reason" in pruning
+    assert DeliveredFiles.of(extracts).tickets().select("carrier").distinct().collect() == [("WN",)]
+
+
 def test_rankings_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):
     plan = plan_of(ranked_routes(open_facts(spark, small_dir).economics, 20))
     assert "row_number(), 20, Partial" in plan
@@ -162,4 +202,4 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_scratch_folders_lie_under_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir", "aeromargin-") in session.scratch_dir(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in session.scratch_dir(spark)

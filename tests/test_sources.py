@@ -9,7 +9,8 @@ from aeromargin import schemas
 from aeromargin.errors import MissingColumnError
 from aeromargin.sources import feeds
 from aeromargin.sources.csv_tables import read_fact_csv, write_csv
-from aeromargin.sources.tables import Table
+from aeromargin.sources.folders import Folder
+from aeromargin.sources.tables import CARRIER_BUCKETS, Table
 from aeromargin.sources.warehouse import Warehouse
 from tests.builders import arrow, data_files, segment, segments_of, traffic, values
 from tests.comparison import assert_same_rows
@@ -57,32 +58,48 @@ def test_a_merge_inserts_updates_and_deletes_and_can_be_repeated(spark, table):
         table.merge(segments_of(spark, *changed), keys_of(spark, *changed, JULY | {"dest": "CCC"}))
         assert_same_rows(table.read(), segments_of(spark, *changed, AUGUST))
     assert august <= data_files(table.folder.path)
-    assert data_files(Path(table.folder.path).parent) == data_files(table.folder.path)
+    assert not data_files(Path(table.folder.path).parent / "staging")
+
+
+def test_a_merge_for_one_carrier_leaves_the_other_buckets_files_alone(spark, warehouse_dir):
+    home = Folder(spark, warehouse_dir)
+    table = Table(home, "live", schemas.SEGMENTS, ["month"], by_carrier=True)
+    rows = [segment(carrier=f"C{no}") for no in range(40)]
+    table.overwrite(segments_of(spark, *rows))
+    before = data_files(table.folder.path)
+    table.upsert(segments_of(spark, rows[0] | {"pax": 1}), schemas.SEGMENT_KEY)
+    assert len(before) == CARRIER_BUCKETS and len(before - data_files(table.folder.path)) == 1
+    assert_same_rows(table.read(), segments_of(spark, rows[0] | {"pax": 1}, *rows[1:]))
+    assert 1 <= table.read_around(keys_of(spark, rows[0])).count() < 20
 
 
 def test_a_merge_can_empty_a_month_and_fill_it_again(spark, table):
     table.merge(segments_of(spark), keys_of(spark, AUGUST))
     assert values(table.read(), "month") == ["2023-07", "2023-07"]
+    assert spark.read.parquet(table.folder.path).count() == 2
     table.merge(segments_of(spark, AUGUST), keys_of(spark, AUGUST))
     assert spark.read.parquet(table.folder.path).count() == 3
 
 
-def test_a_merge_that_stopped_while_swapping_partitions_is_finished(spark, table, monkeypatch):
-    write = Table._write
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_a_merge_that_stopped_while_swapping_is_finished(spark, table, monkeypatch, moves):
+    move_to, allowed = Folder.move_to, iter(range(moves))
 
-    def lose_july_and_stop(self, rows, mode):
-        write(self, segments_of(spark, JULY | {"dest": "HALF-WRITTEN"}), mode)
-        raise KeyboardInterrupt
+    def move_or_stop(self, target):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move_to(self, target)
 
-    update = JULY | {"pax": 1}
+    updates = [JULY | {"dest": "CCC", "pax": 1}, AUGUST | {"dest": "NEW"}]
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(Table, "_write", lose_july_and_stop)
-        table.merge(segments_of(spark, update), keys_of(spark, update))
+        patched.setattr(Folder, "move_to", move_or_stop)
+        table.merge(segments_of(spark, *updates), keys_of(spark, *updates))
 
     for pax in (2, 3):
         table.merge(segments_of(spark, JULY | {"pax": pax}), keys_of(spark, JULY))
     table.merge(segments_of(spark, AUGUST), keys_of(spark, AUGUST))
-    assert values(table.read(), "dest", "pax") == [("BBB", 3), ("BBB", 800), ("CCC", 800)]
+    stored = values(table.read(), "dest", "pax")
+    assert stored == [("BBB", 3), ("BBB", 800), ("CCC", 1), ("NEW", 800)]
 
 
 def test_csv_gives_back_awkward_codes_and_exact_numbers(spark, tmp_path):

@@ -11,14 +11,18 @@ from tests.comparison import assert_as_specified
 JOBS = find_jobs()
 SPECIFIED = [name for name in JOBS if is_specified(name)]
 
-# Estimates, models and one job that runs the chain twice. Each has a test of its own kind.
+# Estimates, models, and jobs on files or on a stored close. Each has a test of its own kind.
 TESTED_ELSEWHERE = {
+    "allocate_fact_files",
     "approx_distinct_itineraries",
     "approx_fare_quantiles",
     "approx_unit_cost_bands",
     "burn_rate_fit",
     "calibrated_economics",
+    "csv_close_review",
     "economics_restatement",
+    "filing_withdrawal",
+    "flat_folder_intake",
     "loss_risk_model",
     "market_fare_model",
     "passenger_forecast",

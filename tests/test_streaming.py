@@ -9,7 +9,7 @@ from aeromargin.sources import feeds
 from aeromargin.sources.tables import Table
 from aeromargin.streaming import jobs
 from tests.builders import at, cost, deliver, extract, fuel, ticket, traffic, values, write_tables
-from tests.comparison import assert_as_specified
+from tests.comparison import assert_as_specified, assert_same_rows
 
 
 @pytest.fixture
@@ -48,6 +48,53 @@ def test_economics_follow_arrivals_reversals_and_a_failed_batch(
     assert_as_specified(economics, data_dir, "stream_route_economics")
 
 
+@pytest.mark.parametrize(
+    ("job", "write"),
+    [
+        (jobs.stream_segments, "merge"),
+        (jobs.stream_fares, "merge"),
+        (jobs.stream_financials, "merge"),
+        (jobs.stream_ticket_dedup, "replace_partitions"),
+        (jobs.stream_arrival_monitor, "merge"),
+        (jobs.stream_close_readiness, "merge"),
+    ],
+)
+def test_a_failed_batch_is_neither_lost_nor_doubled(
+    spark, tmp_path, warehouse_dir, fail_once_after, job, write
+):
+    first = {"traffic": traffic(), "tickets": ticket(), "fuel": fuel(), "costs": cost()}
+    for feed, row in first.items():
+        data_dir = deliver(tmp_path / "raw", feed, row)
+    job(spark, data_dir, warehouse_dir)
+    for feed in ["tickets"] if job is jobs.stream_fares else first:
+        deliver(tmp_path / "raw", feed, first[feed], first[feed] | {"year": 2022})
+    fail_once_after(write)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        job(spark, data_dir, warehouse_dir)
+    assert_as_specified(job(spark, data_dir, warehouse_dir), data_dir, job.__name__)
+
+
+def test_a_rewritten_single_file_is_taken_in_anew(spark, tmp_path, warehouse_dir):
+    for rows in ([traffic()], [traffic(), traffic(dest="NEW")]):
+        data_dir = write_tables(tmp_path / "raw", traffic=rows)
+        stored = jobs.stream_segments(spark, data_dir, warehouse_dir)
+    assert values(stored, "dest", "source_rows") == [("BBB", 1), ("NEW", 1)]
+
+
+def test_fares_follow_a_change_in_the_traffic_at_rest(spark, tmp_path, warehouse_dir):
+    deliver(tmp_path / "raw", "tickets", ticket(passengers="600", market_fare="60000"))
+    for row in (traffic(), traffic(month=8, passengers=400.0)):
+        fares = jobs.stream_fares(spark, deliver(tmp_path / "raw", "traffic", row), warehouse_dir)
+    assert_same_rows(
+        fares.select("month", "yield_est", "avg_fare", "pax", "confidence", "quarter_tickets"),
+        [
+            ("2023-07", 0.1, 100, 400, "medium", 1),
+            ("2023-08", 0.1, 100, 200, "medium", 1),
+            ("2023-09", 0.125, 100, 200, "low", 1),
+        ],
+    )
+
+
 def test_neither_filing_waits_for_the_other(spark, tmp_path, warehouse_dir):
     (tmp_path / feeds.COSTS.file_name).mkdir()
     data_dir = deliver(tmp_path, "fuel", fuel())

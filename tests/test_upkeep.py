@@ -12,7 +12,11 @@ from aeromargin.plans.backfill import Backfill
 from aeromargin.plans.dashboard import Dashboard
 from aeromargin.plans.facts import open_facts, stored_facts
 from aeromargin.plans.inputs import RawTables
-from aeromargin.plans.late_deliveries import DeliveredFacts, segments_late_upsert
+from aeromargin.plans.late_deliveries import (
+    DeliveredFacts,
+    fares_late_refresh,
+    segments_late_upsert,
+)
 from aeromargin.plans.tie_outs import economics_restatement
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
@@ -97,18 +101,39 @@ def test_each_run_merges_what_has_arrived_since_the_last(spark, tmp_path, wareho
     assert run(traffic(received_at=at("2025-01-01"))) == third
 
 
+def test_a_later_file_with_an_older_stamp_is_merged_in_either_feed(spark, tmp_path, warehouse_dir):
+    raw, older = tmp_path / "raw", {"received_at": at("2024-05-31")}
+    deliver(raw, "tickets", ticket())
+    data_dir = deliver(raw, "traffic", traffic(), traffic(month=8, received_at=at("2024-06-01")))
+    fares_late_refresh(spark, data_dir, warehouse_dir)
+    for feed, row in (("tickets", ticket(dest="CCC")), ("traffic", traffic(month=9))):
+        stored = fares_late_refresh(spark, deliver(raw, feed, row | older), warehouse_dir)
+        assert_same_rows(stored.drop("refreshed"), open_facts(spark, data_dir).fares)
+        assert values(stored.where("refreshed"), "dest") == [row["dest"]] * 3
+
+
+def test_a_rewritten_file_makes_the_merge_start_over(spark, tmp_path, warehouse_dir, job_log):
+    for rows in ([traffic(), traffic(dest="GONE")], [traffic(), traffic(), traffic(dest="NEW")]):
+        data_dir = write_tables(tmp_path / "raw", traffic=rows)
+        stored = segments_late_upsert(spark, data_dir, warehouse_dir)
+    assert values(stored, "dest", "pax") == [("BBB", 1600), ("NEW", 800)]
+    assert "A merged file has changed" in job_log.text
+
+
 def test_a_failed_release_leaves_the_previous_dashboard_in_place(spark, warehouse_dir, monkeypatch):
     dashboard = Dashboard(Warehouse(spark, warehouse_dir))
     airports = frame(spark, feeds.AIRPORTS.schema, [])
     dashboard.publish(economics_of(spark, route()), airports)
 
     heatmap, richer = rollups.heatmap, economics_of(spark, route(revenue=5000.0))
-    with monkeypatch.context() as patched, pytest.raises(DataQualityError, match="heatmap WN"):
+    with monkeypatch.context() as patched, pytest.raises(DataQualityError, match="2023-07"):
         patched.setattr(
             rollups, "heatmap", lambda *inputs: heatmap(*inputs).withColumn("margin", F.lit(1.0))
         )
         dashboard.publish(richer, airports)
     assert values(dashboard.read("rankings"), "margin") == [200, 200]
+    failures = spark.read.parquet(f"{warehouse_dir}/all_carriers/failed_dashboard_totals")
+    assert values(failures, "dataset", "carrier") == [("heatmap", "WN")]
 
     dashboard.publish(richer, airports)
     assert values(dashboard.read("heatmap"), "margin") == [4200]
