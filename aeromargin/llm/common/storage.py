@@ -34,6 +34,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 def broadcast_if_few(keys: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a stored table of short, fixed-width rows for broadcast, if a count shows that it fits.
 
-    That spares the other side, often the corpus itself, its shuffle. A larger table is merge-joined.
+    That spares the other side, often the corpus itself, its shuffle. A larger table is
+    merge-joined.
     """
     return F.broadcast(keys) if keys.count() <= max_rows else keys.hint("merge")

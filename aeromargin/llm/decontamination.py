@@ -40,7 +40,8 @@ class Matching:
     An item leaks into a document if some run of its words can be made into the item by inserting,
     deleting or replacing at most ``max_edit_ratio`` of the item's words. ``recall`` is the share to
     find of copies with that many edits; closer copies are found more often, and exact ones always.
-    The items are broadcast ``block_chars`` at a time, and each block takes one pass over the corpus.
+    The items are broadcast ``block_chars`` at a time, and each block takes one pass over the
+    corpus.
     """
 
     max_edit_ratio: float = 0.2
@@ -62,9 +63,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``text_hash``, ``item_id`` and ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in any case, and
-    single Chinese or Japanese characters. An item without a word matches nothing. Repeated rows of
-    either table give no further rows, and ``text_hash`` tells apart texts that share an id.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in any case,
+    and single Chinese or Japanese characters. An item without a word matches nothing. Repeated rows
+    of either table give no further rows, and ``text_hash`` tells apart texts that share an id.
     """
     rows = documents.select(
         "doc_id", _text_hash(text).alias("text_hash"), whole_text(text).alias("text")
@@ -77,7 +78,9 @@ def find_leaks(
         found = with_computed(
             rows, [F.col("text")], schema, lambda texts: {"leaks": index.value.search(texts)}
         )
-        return store(found.select("doc_id", "text_hash", F.inline("leaks")))
+        leaks = store(found.select("doc_id", "text_hash", F.inline("leaks")))
+        index.unpersist()
+        return leaks
 
     leaks = reduce(DataFrame.union, map(search, _blocks(benchmark, matching.block_chars)))
     return leaks.groupBy("doc_id", "text_hash", "item_id").agg(F.min("edits").alias("edits"))
@@ -214,7 +217,7 @@ class _SizeIndex:
     def collisions(
         self, words: np.ndarray, offsets: np.ndarray, familiar: list[np.ndarray]
     ) -> Iterator[tuple[int, int, int]]:
-        """For each window and colliding part: the item, the text, and where the item would begin."""
+        """For each window and colliding part: the item, the text, and where the item begins."""
         starts = self._starts(len(words), familiar)
         text = np.searchsorted(offsets, starts, "right") - 1
         for first in range(0, len(starts), _CELLS_AT_ONCE // self._size):

@@ -143,7 +143,7 @@ def _content(lines: list[_Line], dense: np.ndarray) -> list[_Line]:
 
 
 def _regions(lines: list[_Line], dense: np.ndarray) -> list[int | None]:
-    """Each line's article, or else its main element, if dense lines lie in one; or its container."""
+    """Each line's article or main element, if dense lines lie in one; else its container."""
     for landmark in ("article", "main"):
         regions = [getattr(line.place, landmark) or None for line in lines]
         if any(region and is_dense for region, is_dense in zip(regions, dense)):
@@ -214,7 +214,8 @@ class _LineReader(HTMLParser):
         elif furniture and tag in _BLOCKS and place.furniture in ("", "form", "header"):
             place.furniture = furniture
         place.linked |= tag == "a" and "href" in attrs
-        place.unseen |= tag in _UNSEEN or _is_hidden(attrs) or bool(furniture) and tag != place.block
+        inline_furniture = bool(furniture) and tag not in _BLOCKS
+        place.unseen |= tag in _UNSEEN or inline_furniture or _is_hidden(attrs)
         return place
 
     def _leave(self, tag: str) -> None:

@@ -41,7 +41,7 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class NgramClassifier:
-    """A weight for each hash bucket, and a bias. Together they give the log odds of good quality."""
+    """A weight for each hash bucket and a bias, which give the log odds of good quality."""
 
     weights: np.ndarray
     bias: float
@@ -125,7 +125,7 @@ def ngram_features(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarra
 
 
 def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that make margins into log odds, held near 1 and 0 by a weak prior."""
+    """The slope and intercept that make margins into log odds, with a weak prior of 1 and 0."""
     good, bad = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     design, unchanged = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])

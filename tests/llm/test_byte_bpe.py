@@ -57,10 +57,12 @@ def test_an_edit_equals_encoding_the_edited_text(spark, vocabulary, library):
     draw, rows = random.Random(1), [(None, None, None, "new"), ("it'", None, None, "s")]
     rows += [("abc", -5, 99, None), ("abc", 2, 1, "x")]
     for _ in range(500):
-        text, new = ("".join(draw.choices(FRAGMENTS + [" "] * 4, k=k)) for k in (30, draw.randrange(3)))
+        sizes = 30, draw.randrange(3)
+        text, new = ("".join(draw.choices(FRAGMENTS + [" "] * 4, k=size)) for size in sizes)
         start = draw.randrange(len(text) + 1)
         rows.append((text, start, start + draw.randrange(4), new))
-    encoded = byte_bpe.encode(table(spark, "text string, a int, b int, new string", rows), vocabulary)
+    changes = table(spark, "text string, a int, b int, new string", rows)
+    encoded = byte_bpe.encode(changes, vocabulary)
     edited = byte_bpe.edit(encoded, vocabulary, F.col("a"), F.col("b"), F.col("new")).collect()
     expected = ["new", "it's", "", "abxc", *(t[:a] + new + t[b:] for t, a, b, new in rows[4:])]
     assert [row.token_ids for row in edited] == list(map(library["split"], expected))

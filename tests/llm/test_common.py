@@ -79,7 +79,8 @@ def test_components_of_a_long_chain_a_star_and_repeated_links(spark):
     links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), pair, pair, pair[::-1]]
     labels = connected_components(table(spark, "a long, b long", links), store)
     groups = labels.groupBy("label").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(members) for _, members in groups) == sorted(map(sorted, (chain, star, pair)))
+    expected = sorted(map(sorted, (chain, star, pair)))
+    assert sorted(sorted(members) for _, members in groups) == expected
     assert all(label in members for label, members in groups)
 
 

@@ -37,7 +37,8 @@ def leaked(item: str, edits: int, seed: int) -> str:
     draw, words = random.Random(seed), item.split()
     for at in sorted(draw.sample(range(len(words)), edits), reverse=True):
         words[at : at + 1] = draw.choice([["other"], ["extra", words[at]], []])
-    return " ".join([prose(-seed, draw.randrange(30)), *words, prose(-seed - 1, draw.randrange(30))])
+    before, after = (prose(-seed - side, draw.randrange(30)) for side in (0, 1))
+    return " ".join([before, *words, after])
 
 
 @given(st.lists(st.integers(0, 3), max_size=80), st.lists(st.integers(0, 3), max_size=80))

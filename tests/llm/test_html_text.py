@@ -9,13 +9,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aeromargin.llm import jobs
-from aeromargin.llm.html_text import cluster_threshold, extract_main_text, gaussian_smooth, main_text
+from aeromargin.llm.html_text import (
+    cluster_threshold,
+    extract_main_text,
+    gaussian_smooth,
+    main_text,
+)
 from tests.llm.corpus import prose, read_rows, table
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 50), prose(3, 12)
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = "\n\n".join(["Title", FIRST, "Yes.", SECOND, "End."])
+SHARDS = (
+    "<p> </p> <li> <td> <tr> </div> <div> <article> <main> <nav> <a\thref> <br> <h1> <b "
+    "<![ <![if]> <![CDATA[ ]]> <!-- <? <!x <script> </ & &# &#x word . <p/> <header>"
+)
 
 
 @pytest.mark.parametrize(
@@ -30,10 +39,12 @@ ARTICLE = "\n\n".join(["Title", FIRST, "Yes.", SECOND, "End."])
         f'<section id="comments"><article>{FIRST * 3}</article></section></main>',
         f"<form><div>{ASIDE}</div><article>{BODY}<form>Your name <input></form></article></form>",
         f"<article><header><h1>Title</h1><p>By Ann</p></header><p>{FIRST}<div class='ad-2'>{ASIDE}"
-        f"</div><p>Yes.<span class=share>Share</span><p hidden>{ASIDE}<p>{SECOND}<p>End.<ul>{LINKS}",
+        f"</div><p>Yes.<span class=share>Share</span><p hidden>{ASIDE}<p>{SECOND}"
+        f"<p>End.<ul>{LINKS}",
         f"<ul>{LINKS}</ul><h1>Title</h1><div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div>"
         f"<div>End.</div></div><p>{ASIDE}</p>",
-        f"<div>Title<br><br>{FIRST}<br/>\n<br/>Yes.<hr>{SECOND}<br><br>End.</div><div>Imprint</div>",
+        f"<div>Title<br><br>{FIRST}<br/>\n<br/>Yes.<hr>{SECOND}<br><br>End.</div>"
+        "<div>Imprint</div>",
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -67,14 +78,7 @@ def test_smoothing_spreads_a_spike_as_a_bell():
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.sampled_from(
-            "<p> </p> <li> <td> <tr> </div> <div> <article> <main> <nav> <a\thref> <br> <h1> <b "
-            "<![ <![if]> <![CDATA[ ]]> <!-- <? <!x <script> </ & &# &#x word . <p/> <header>".split(" ")
-        )
-    )
-)
+@given(st.lists(st.sampled_from(SHARDS.split(" "))))
 def test_broken_markup_never_fails(parts):
     blocks = main_text("".join(parts)).split("\n\n")
     assert all(block == " ".join(block.split()) for block in blocks)

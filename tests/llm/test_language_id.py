@@ -47,7 +47,8 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
 
 
 def test_the_whole_text_decides_and_a_tiny_reference_has_no_edge(spark, languages):
-    texts = [prose(50, 2000) + " " + prose(50, 30_000, "or"), prose(51, 8).upper(), None, "", "4 + 2"]
+    texts = [prose(50, 2000) + " " + prose(50, 30_000, "or"), prose(51, 8).upper()]
+    texts += [None, "", "4 + 2"]
     found = identify_language(documents(spark, texts), languages)
     assert [language.name for language in languages] == ["ka", "or", "tiny"]
     assert column(found, "lang_pred") == ["or", "ka", "und", "und", "und"]

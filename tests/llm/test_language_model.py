@@ -33,7 +33,8 @@ class PlainModel:
             return (self.counts[word,] + 0.1) / (self.total + 0.1 * (len(self.words) + 1))
         seen = self.counts[context]
         prior = self.smoothing.prior_scale * max(seen, 1) ** self.smoothing.prior_power
-        return (self.counts[*context, word] + prior * self.chance(context[1:], word)) / (seen + prior)
+        shorter = self.chance(context[1:], word)
+        return (self.counts[*context, word] + prior * shorter) / (seen + prior)
 
     def score(self, text) -> float:
         tokens, reach = self.tokens(text), self.smoothing.order - 1
@@ -41,12 +42,12 @@ class PlainModel:
         return sum(math.log10(self.chance(*step)) for step in steps)
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 10**6), (3, 10**6), (4, 5000)])
-def test_the_automaton_gives_the_smoothed_probabilities(spark, order, block_bytes):
+@pytest.mark.parametrize(("order", "size"), [(1, 10**6), (3, 10**6), (4, 5000)])
+def test_the_automaton_gives_the_smoothed_probabilities(spark, order, size):
     texts = [*ODD_TEXTS, *(prose(n % 7, 30).replace("a", "a ") + prose(n, 5) for n in range(40))]
     smoothing, learned = Smoothing(order), F.expr("doc_id % 3 > 0")
     plain = PlainModel([text for n, text in enumerate(texts) if n % 3], smoothing)
-    scored = score_texts(documents(spark, texts), learned, smoothing=smoothing, block_bytes=block_bytes)
+    scored = score_texts(documents(spark, texts), learned, ["doc_id"], smoothing, block_bytes=size)
     assert column(scored, "score") == pytest.approx(list(map(plain.score, texts)), rel=1e-10)
 
 

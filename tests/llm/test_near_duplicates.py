@@ -52,7 +52,8 @@ def tangle() -> tuple[list[str], list[int]]:
 
 @given(SHORT_TEXTS, SHORT_TEXTS)
 def test_the_similarity_follows_its_definition_and_its_bound(first, second):
-    x, y, shingles = weights(first, 2), weights(second, 2), Shingles.of(pa.array([first, second]), 2)
+    x, y = weights(first, 2), weights(second, 2)
+    shingles = Shingles.of(pa.array([first, second]), 2)
     similarity = probability_jaccard(shingles[0], shingles[1])
     assert similarity == pytest.approx(plain_similarity(x, y))
     if shared := x.keys() & y.keys():
@@ -96,4 +97,4 @@ def test_exactly_one_row_of_each_group_stays_however_odd(spark):
     clashing = corpus.selectExpr("*", "1 AS digest", "2 AS class_id", "map(3, 4) AS document")
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 6, 7, 7, None, 8, 10, 11, 13])
+    assert column(kept, "doc_id") == [1, 4, 6, 7, 7, 8, 10, 11, 13, None]

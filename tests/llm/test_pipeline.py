@@ -38,9 +38,11 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     item = prose(100, 20)
     texts = [prose(seed, 80, "ka" if seed % 2 else "or") for seed in range(6)]
+    texts += ["12 345", f"{texts[1]} more", f"{prose(8, 40)} {item}"]
     # The password is made up for the test.
-    texts += ["12 345", f"{texts[1]} more", f"{prose(8, 40)} {item}", f"{prose(9, 40)} passwd=hunter22"]
-    rows = [(n, text, "ka" if n % 2 or n > 5 else "or", "web", len(text)) for n, text in enumerate(texts)]
+    texts.append(f"{prose(9, 40)} passwd=hunter22")
+    labels = ["or", "ka"] * 3 + ["ka"] * 4
+    rows = [(n, text, labels[n], "web", len(text)) for n, text in enumerate(texts)]
     data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
     result = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
 
@@ -74,8 +76,9 @@ def test_every_odd_or_repeated_row_gets_a_result(spark, odd_dir, job):
         (corpus_pipeline.mask_secrets, 2, 3),
     ],
 )
-def test_a_stage_passes_on_extra_columns_of_any_name(spark, odd_dir, stage, copies_left, empty_left):
-    names = "score lang_pred document digest class_id leads text_hash items secrets redacted".split()
+def test_a_stage_keeps_extra_columns_of_any_name(spark, odd_dir, stage, copies_left, empty_left):
+    names = ["score", "lang_pred", "document", "digest", "class_id", "leads"]
+    names += ["text_hash", "items", "secrets", "redacted"]
     docs = jobs.read_table(spark, odd_dir, "documents").selectExpr("*", *(f"7 {n}" for n in names))
     result = stage(spark, docs, odd_dir)
     rows = result.collect()

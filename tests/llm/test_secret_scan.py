@@ -89,7 +89,8 @@ def test_a_stream_that_inflates_to_itself_ends_the_search(monkeypatch):
 def test_a_bomb_is_reported_and_hides_nothing_beside_it():
     bomb = base64.b64encode(bz2.compress(b" " * 10**7)).decode()
     beside = base64.b64encode(gzip.compress(ACCESS_KEY.encode())).decode()
-    assert [kind for kind, _ in spans(f"{bomb} {beside}", max_decoded=10**4)] == ["opaque", "access"]
+    found = spans(f"{bomb} {beside}", max_decoded=10**4)
+    assert [kind for kind, _ in found] == ["opaque", "access"]
 
 
 def test_overlapping_findings_share_one_mask(spark):
