@@ -196,7 +196,9 @@ class _LineReader(HTMLParser):
             self._after_break &= not visible
 
     def close(self) -> None:
-        super().close()
+        """Drop markup that the page leaves unfinished. The parser would call it text, slowly."""
+        if not self.rawdata.startswith("<"):
+            super().close()
         self._end_line()
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Place:

@@ -54,7 +54,8 @@ def documents(spark: SparkSession, texts) -> DataFrame:
 
 def column(rows: DataFrame, name: str) -> list:
     """One column's values in the order of ``doc_id``."""
-    return rows.select("doc_id", name).toArrow().sort_by("doc_id")[name].to_pylist()
+    pairs = rows.select("doc_id", rows[name].alias("value")).toArrow()
+    return pairs.sort_by("doc_id")["value"].to_pylist()
 
 
 def write_corpus(folder: Path, **rows) -> str:

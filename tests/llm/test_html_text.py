@@ -84,6 +84,11 @@ def test_broken_markup_never_fails(parts):
     assert all(block == " ".join(block.split()) for block in blocks)
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!-- ", "</", "<?x ", "<![CDATA[", '<a b="'])
+def test_markup_that_never_ends_is_no_text(unfinished):
+    assert main_text(f"<p>{FIRST}{unfinished * 50_000}") == FIRST
+
+
 def test_empty_huge_and_deep_pages(spark):
     deep, endless = "<div>" * 20_000 + FIRST, f"<p>{FIRST}&#{'9' * 5000};"
     pages = [None, "", f"<nav>{LINKS}</nav>", "bare", deep, endless, f"<p>{FIRST}" * 3000]
