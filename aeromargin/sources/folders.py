@@ -51,7 +51,9 @@ class Folder:
         """A text that changes when a file is rewritten, or when a folder gains or loses any."""
         file_system, path = self._resolve()
         content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
-        return f"{content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+        # Object stores keep no time for a folder.
+        changed = status.getModificationTime() if status.isFile() else 0
+        return f"{content.getFileCount()} {content.getLength()} {changed}"
 
     def depth(self) -> int:
         """The number of names in the absolute path."""

@@ -19,6 +19,7 @@ CARRIER_BUCKETS = 4
 _BUCKET = "carrier_bucket"
 _COMPLETE = "_COMPLETE"
 _SWAPPING = "_SWAPPING"
+_RECOVERED = "_RECOVERED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # With fewer, several months hash to the same task while others stay idle.
@@ -122,8 +123,10 @@ class Table:
 
     def _finish_interrupted_swaps(self) -> None:
         for name in self._staging.names():
-            if (self._staging / name).has(_SWAPPING):
-                self._swap(self._staging / name)
+            staged = self._staging / name
+            if staged.has(_SWAPPING) and not staged.has(_RECOVERED):
+                self._swap(staged)
+                staged.mark(_RECOVERED)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if not self._by_carrier:
