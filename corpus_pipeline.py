@@ -6,6 +6,8 @@ but the last returns the columns that it was given, extra ones included, and an
 through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from aeromargin.llm.jobs import BYTE_VOCABULARY, read_table
 from aeromargin.llm.language_id import fit_languages, identify_language
 from aeromargin.llm.near_duplicates import drop_near_duplicates
 from aeromargin.llm.secret_scan import redact_secrets
-from aeromargin.session import scratch_dir
+from aeromargin.session import build_session, scratch_dir
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -97,3 +99,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 def _sealed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, where no column that an operator adds can clash with it."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder, which gets one table per stage")
+    folders = parser.parse_args()
+    run(build_session(), folders.data_dir, folders.out_dir)
+
+
+if __name__ == "__main__":
+    main()
