@@ -7,7 +7,8 @@ It stays valid when bytes are appended or cut off, so only what differs is ever
 
 import base64
 from bisect import bisect_left, bisect_right
-from functools import cached_property, lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache, partial
 from itertools import accumulate
 from os import PathLike
 from pathlib import Path
@@ -31,7 +32,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _PIECES = regex.compile(SPLIT_PATTERN)
 # The more text is encoded at once, the more of its pieces are repeats.
 _ENCODE_BYTES = 16 << 20
-_SPLIT_BYTES = 256 << 10
+_SMALL_SLICE = 256 << 10
 _REMEMBERED_PAIRS = 1 << 17
 
 
@@ -151,7 +152,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
 
     def kernel(texts: pa.Array) -> dict:
         ids = _encode(shared.value, texts)
-        return {"token_ids": ids, "decoded": _decode(shared.value, ids)}
+        return {"token_ids": ids, "decoded": _in_slices(partial(_decode, shared.value), ids)}
 
     schema = "token_ids array<int>, decoded binary"
     return with_computed(documents, [whole_text(text)], schema, kernel, _ENCODE_BYTES)
@@ -182,13 +183,18 @@ def edit(
     return with_computed(documents, inputs, "token_ids array<int>", kernel)
 
 
+def _in_slices(convert: Callable[[pa.Array], pa.Array], rows: pa.Array) -> pa.Array:
+    """Convert a few rows at a time, where doing so takes several times their size in memory."""
+    return pa.concat_arrays([convert(rows[some]) for some in bounded_slices(rows, _SMALL_SLICE)])
+
+
+def _split(texts: pa.Array) -> pa.Array:
+    return pa.array(list(map(_PIECES.findall, texts.to_pylist())), pa.list_(pa.string()))
+
+
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """Encode each distinct piece once, in sorted order, so that neighbours share their prefixes."""
-    matches = [
-        pa.array(list(map(_PIECES.findall, texts[rows].to_pylist())), pa.list_(pa.string()))
-        for rows in bounded_slices(texts, _SPLIT_BYTES)
-    ]
-    pieces = Words.from_lists(pa.concat_arrays(matches))
+    pieces = Words.from_lists(_in_slices(_split, texts))
     order = pc.sort_indices(pieces.vocabulary).to_numpy()
     table, ids, lengths = PrefixTable(vocabulary), [], []
     for piece in pieces.vocabulary.take(order).cast(pa.binary()).to_numpy(zero_copy_only=False):

@@ -48,7 +48,10 @@ def with_computed(
             pa.record_batch(dict(kernel(*(array[rows] for array in arrays))), schema=layout)
             for rows in bounded_slices(arrays[0], slice_size)
         ]
-        return pa.concat_batches(parts).to_struct_array()
+        # A worker outlives its task, and its allocators would go on holding their peak.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return (parts[0] if len(parts) == 1 else pa.concat_batches(parts)).to_struct_array()
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     computed = F.arrow_udf(compute, columns).asNondeterministic()(*inputs)
