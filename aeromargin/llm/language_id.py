@@ -7,6 +7,7 @@ entropy, and the cheapest language wins. A suffix automaton finds the phrases at
 
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, zip_longest
@@ -14,7 +15,7 @@ from itertools import chain, zip_longest
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -25,6 +26,7 @@ from aeromargin.llm.common.scan import run_automaton
 
 UNDETERMINED = "und"
 
+_LEVELS_PER_BIT = 16
 _SPACE = ord(" ")
 # Every ASCII character but the lower-case letters reads as a space.
 _FOLDED = np.array(
@@ -86,28 +88,24 @@ def fit_languages(
     teach nothing. More than ``max_languages`` labels are refused, which bounds the model's size.
     """
     prepare_workers(labelled.sparkSession)
+    # A random draw per text, on a logarithmic scale, so that low levels hold few texts at any size.
+    level = F.floor(_LEVELS_PER_BIT * F.log2(F.shiftrightunsigned(F.xxhash64("text"), 1) + 1.0))
     rows = (
         labelled.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("text"))
+        .withColumns({"draw": F.xxhash64("text"), "level": level})
     )
-    # Spark cuts each task's draws down to the sample size before it brings a language together.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-    last_draws = drawn.where(F.col("place") <= sample_rows).groupBy("lang").agg(F.max("draw"))
-    cutoffs = last_draws.limit(max_languages + 1).collect()
-    if len(cutoffs) > max_languages:
-        raise DataQualityError(f"{lang} has over {max_languages} values; raise max_languages.")
+    cutoffs = _cutoffs(rows, sample_rows, max_languages)
     if not cutoffs:
         return []
 
     def gather(group: pa.Table) -> pa.Table:
-        texts = group.sort_by("draw")["text"].combine_chunks()
+        texts = group.sort_by("draw")["text"][:sample_rows].combine_chunks()
         reference = _reference(texts, reference_bytes)
         return pa.table({"lang": group["lang"][:1], "reference": [reference]})
 
-    cutoff = F.create_map(*map(F.lit, chain.from_iterable(cutoffs)))[F.col("lang")]
-    sample = rows.where(F.col("draw") <= cutoff).distinct()
+    cutoff = F.create_map(*map(F.lit, chain.from_iterable(cutoffs.items())))[F.col("lang")]
+    sample = rows.where(F.col("level") <= cutoff).distinct()
     references = sample.groupBy("lang").applyInArrow(gather, "lang string, reference binary")
     return [Language.of(name, bytes(reference)) for name, reference in sorted(references.collect())]
 
@@ -128,6 +126,19 @@ def identify_language(
     )
 
 
+def _cutoffs(rows: DataFrame, sample_rows: int, max_languages: int) -> dict[str, int]:
+    """For each language, the level up to which it has just enough distinct texts for its sample."""
+    histogram = rows.drop("text").distinct().groupBy("lang", "level").count()
+    cutoffs, taken = {}, Counter()
+    for name, level, texts in sorted(histogram.take(max_languages * 64 * _LEVELS_PER_BIT + 1)):
+        if taken[name] < sample_rows:
+            cutoffs[name] = level
+            taken[name] += texts
+    if len(cutoffs) > max_languages:
+        raise DataQualityError(f"The labels have over {max_languages} values; see max_languages.")
+    return cutoffs
+
+
 def _predict(languages: Sequence[Language], texts: pa.Array) -> dict:
     names = np.full(len(texts), UNDETERMINED, object)
     scores, entropies = np.zeros(len(texts)), np.full(len(texts), np.nan)
