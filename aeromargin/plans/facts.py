@@ -6,10 +6,10 @@ summaries do not depend on each other, so they are computed side by side.
 
 import json
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from functools import cached_property, partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,17 +202,14 @@ class StoredFacts(Facts):
         """
         self.ensure(*BASE_FACTS)
         facts = (self.segments, self.financials if financials is None else financials, self.fares)
-        alike = defaultdict(list)
-        for month in months:
-            alike[_as_note(policy or self.policy_of(month))].append(month)
-        parts = [
-            allocate(
-                *(fact.where(F.col("month").isin(group)) for fact in facts),
-                AllocationPolicy(**json.loads(note)),
-            )
-            for note, group in (alike or {_as_note(STANDARD_POLICY): []}).items()
-        ]
-        return reduce(DataFrame.unionByName, parts)
+
+        def allocated(alike: Iterable[str], under: AllocationPolicy) -> DataFrame:
+            wanted = F.col("month").isin(*alike)
+            return allocate(*(fact.where(wanted) for fact in facts), under)
+
+        spells = groupby(months, lambda month: policy or self.policy_of(month))
+        parts = [allocated(alike, under) for under, alike in spells]
+        return reduce(DataFrame.unionByName, parts) if parts else allocated([], STANDARD_POLICY)
 
     def has_financials(self, month: str, strict: bool = False) -> bool:
         """Whether the month can be allocated. If not, log an error or, if ``strict``, raise it."""
@@ -234,9 +231,7 @@ class StoredFacts(Facts):
         A month that has no financials is stored empty, whatever an earlier close had put there.
         """
         self.has_financials(month, strict)
-        economics = self.allocate_months([month], policy)
-        _store(self.warehouse.economics, economics, [month], _as_note(policy))
-        self.warehouse.folder.mark(_LATEST_POLICY, _as_note(policy))
+        self._close(self.allocate_months([month], policy), [month], policy)
         return self.warehouse.economics.read().where(F.col("month") == month)
 
     def close_again(self, months: Sequence[str]) -> None:
@@ -251,21 +246,26 @@ class StoredFacts(Facts):
     def store_all_months(self, policy: AllocationPolicy = STANDARD_POLICY) -> DataFrame:
         """Allocate every month that has financials, and overwrite the stored economics."""
         self.ensure(*BASE_FACTS)
-        segments, financials = self.segments, self.financials
 
-        def store() -> DataFrame:
-            economics = allocate(segments, financials, self.fares, policy)
-            _store(self.warehouse.economics, economics, self.months, _as_note(policy))
-            self.warehouse.folder.mark(_LATEST_POLICY, _as_note(policy))
-            return self.warehouse.economics.read()
+        def store() -> None:
+            economics = allocate(self.segments, self.financials, self.fares, policy)
+            self._close(economics, self.months, policy)
 
-        def report_left_out() -> None:
-            flown = segments.groupBy(CARRIER_MONTH).agg(F.expr("count(*) AS segments"))
-            left_out = flown.join(financials, CARRIER_MONTH, "left_anti")
-            stored = self.warehouse.save("unallocated_months", left_out)
-            log_findings(stored, "flown carrier-months left out for lack of financials")
+        side_by_side(self.spark, store, self.report_unallocated)
+        return self.warehouse.economics.read()
 
-        return side_by_side(self.spark, store, report_left_out)[0]
+    def report_unallocated(self) -> None:
+        """Store the flown carrier-months that lack financials, as ``unallocated_months``."""
+        flown = self.segments.groupBy(CARRIER_MONTH).agg(F.expr("count(*) AS segments"))
+        left_out = flown.join(self.financials, CARRIER_MONTH, "left_anti")
+        stored = self.warehouse.save("unallocated_months", left_out)
+        log_findings(stored, "flown carrier-months left out for lack of financials")
+
+    def _close(
+        self, economics: DataFrame, months: Sequence[str] | None, policy: AllocationPolicy
+    ) -> None:
+        _store(self.warehouse.economics, economics, months, _as_note(policy))
+        self.warehouse.folder.mark(_LATEST_POLICY, _as_note(policy))
 
     def _read(self, name: str) -> DataFrame:
         self.ensure(name)

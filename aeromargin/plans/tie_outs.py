@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin.operators import direct_costing, reconciliation, revenue, sampling_error
-from aeromargin.plans.facts import Facts, open_facts
+from aeromargin.operators.allocation import allocate_to
+from aeromargin.plans.facts import BASE_FACTS, Facts, open_facts
 from aeromargin.plans.inputs import RawTables
 from aeromargin.plans.notices import require_passed
 from aeromargin.policy import COSTS, STANDARD_POLICY, AllocationPolicy
@@ -101,8 +102,10 @@ def fleet_direct_costing(
 
     The gap shows which routes the airline-wide pool flatters, and which it burdens.
     """
-    economics = materialize(open_facts(spark, data_dir, warehouse_dir).economics)
-    return direct_costing.cost_directly(economics, RawTables(spark, data_dir).costs(), policy)
+    facts = open_facts(spark, data_dir, warehouse_dir)
+    facts.ensure(*BASE_FACTS)
+    pooled = materialize(allocate_to(facts.routes, facts.segments, facts.financials, policy))
+    return direct_costing.cost_directly(pooled, RawTables(spark, data_dir).costs(), policy)
 
 
 def margin_sampling_error(

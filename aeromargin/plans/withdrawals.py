@@ -107,6 +107,7 @@ def filing_withdrawal(
         reopened = StoredFacts(inputs, warehouse, months)
         reopened.rebuild(*BASE_FACTS)
         reopened.close_again(months or reopened.flown_months())
+        closed.report_unallocated()
     write_memo(closed, carrier, month)
     figures = ["asms", "rpms", "revenue", *COSTS, "total_cost", "margin"]
     return closed.economics.select(*SEGMENT_KEY, *figures).join(prior.read(), SEGMENT_KEY, "left")
