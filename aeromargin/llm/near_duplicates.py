@@ -29,7 +29,6 @@ from aeromargin.llm.common.prob_minhash import Shingles, probability_jaccard, si
 from aeromargin.llm.common.storage import Store, broadcast_if_few, store, working_tables
 
 _ROUNDING = 1e-9
-_TILE = ["band", "row", "column"]
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ class Similarity:
     shingle_words: int = 5
     registers: int = 128
     miss_rate: float = 1e-4
-    tile_bytes: int = 2 << 20
+    tile_bytes: int = 1 << 20
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.registers) < 1:
@@ -234,9 +233,9 @@ def _links_in_tiles(
         return _spanning_links(tile, similarity)
 
     tiles = _tiles(keep(members.join(texts.drop("text"), "node")), similarity.tile_bytes, keep)
-    needy = tiles.groupBy(_TILE).applyInArrow(screen, tiles.schema.toNullable())
+    needy = tiles.groupBy("tile").applyInArrow(screen, tiles.schema.toNullable())
     spelled = needy.join(texts.select("node", "text"), "node")
-    return spelled.groupBy(_TILE).applyInArrow(link, "a long, b long")
+    return spelled.groupBy("tile").applyInArrow(link, "a long, b long")
 
 
 def _tiles(members: DataFrame, tile_bytes: int, keep: Store) -> DataFrame:
@@ -267,7 +266,9 @@ def _tiles(members: DataFrame, tile_bytes: int, keep: Store) -> DataFrame:
         "explode(sequence(0, rows - 1)) AS row",
         "pmod(xxhash64(node), columns) AS column",
     )
-    return asking.unionByName(asked)
+    # With the band as a key of its own, Spark would leave all of a bucket's tiles in one task.
+    tile = F.concat_ws(" ", "band", "row", "column")
+    return asking.unionByName(asked).withColumn("tile", tile).drop("row", "column")
 
 
 def _close_pairs(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
