@@ -151,7 +151,7 @@ def _bucket_members(nodes: DataFrame, keep: Store) -> DataFrame:
     """``band``, ``node`` and the bucket's ``size``, for the buckets with more than one node."""
     members = nodes.select(F.explode("bands").alias("band"), "node")
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(broadcast_if_few(keep(shared)), "band")
+    return members.join(keep(shared), "band")
 
 
 def _texts(rows: DataFrame, nodes: DataFrame, keep: Store) -> DataFrame:
@@ -201,7 +201,7 @@ def _unsettled(
 
     def in_several_groups(rows: DataFrame, key: str) -> DataFrame:
         spread = rows.groupBy(key).agg((F.min("label") < F.max("label")).alias("mixed"))
-        return rows.join(broadcast_if_few(keep(spread.where("mixed").select(key))), key)
+        return rows.join(keep(spread.where("mixed").select(key)), key)
 
     def kernel(batch: pa.Array) -> dict:
         found = Shingles.of(batch, similarity.shingle_words)
