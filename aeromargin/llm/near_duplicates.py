@@ -1,9 +1,9 @@
 """Grouping documents that are copies or near copies of one another.
 
 Equal texts become one node. Nodes whose ProbMinHash signatures agree on a band share a bucket, and
-two nodes of a bucket are linked if their exact probability Jaccard similarity reaches the threshold.
-A group is a connected component of those links. Buckets of any size are resolved in three steps,
-none of which lists their pairs:
+two nodes of a bucket are linked if their exact probability Jaccard similarity reaches the
+threshold. A group is a connected component of those links. Buckets of any size are resolved in
+three steps, none of which lists their pairs:
 
 1. Each member is compared with the bucket's most central one. That joins up families of near
    copies, and settles every bucket of two.
@@ -96,13 +96,17 @@ def drop_near_duplicates(
     Between different texts under that id their digests decide. Of rows equal in both, one stays.
     """
     groups = _groups(documents, similarity, text)
-    same_text = _digest(documents[text]) == groups["digest"]
-    leads = same_text & groups["leads"] & documents["doc_id"].eqNullSafe(groups["class_id"])
-    leaders = documents.join(groups, leads).select(
-        groups["digest"], F.struct(documents["*"]).alias("document")
+    leads = groups["leads"] & documents["doc_id"].eqNullSafe(groups["class_id"])
+    kept = (
+        documents.join(groups, _digest(documents[text]) == groups["digest"], "left")
+        .where(groups["digest"].isNull() | leads)
+        .select(documents["*"])
     )
-    once = leaders.dropDuplicates(["digest"]).select("document.*")
-    return documents.join(groups, same_text, "left_anti").union(once)
+    # Only a repeated id can leave a text twice, so most corpora are spared this shuffle.
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    sealed = kept.select(_digest(text).alias("digest"), F.struct("*").alias("document"))
+    return sealed.dropDuplicates(["digest"]).select("document.*")
 
 
 def _digest(text: str | Column) -> Column:
