@@ -16,7 +16,7 @@ the prior's mass m grows as a power of c(h). Single words are smoothed by adding
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -90,8 +90,7 @@ def score_texts(
     )
     kept_type = rows.schema["kept"].dataType.toNullable()
     layout = T.StructType.fromDDL(_BLOCK).add("kept", T.ArrayType(kept_type))
-    cut = partial(_cut_blocks, size=block_bytes, layout=to_arrow_schema(layout))
-    blocks = store(rows.mapInArrow(lambda batches: cut(batches), layout))
+    blocks = store(rows.mapInArrow(lambda part: _cut_blocks(part, block_bytes, layout), layout))
     sums = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
     all_tokens, train_tokens = (total or 0 for total in sums)
 
@@ -128,9 +127,10 @@ class _Block:
     @classmethod
     def of(cls, texts: pa.Array, learned: np.ndarray) -> "_Block":
         words = Words.of(pc.ascii_lower(texts))
-        # Frequent words get small numbers, which pack well.
-        by_use = np.argsort(-np.bincount(words.ids, minlength=len(words.vocabulary)))
-        hashes = np.append(mix(np.arange(_MARKS)), string_hashes(words.vocabulary)[by_use])
+        # Frequent words get small numbers, and equally frequent ones rising hashes. Both pack well.
+        hashes = string_hashes(words.vocabulary)
+        by_use = np.lexsort((hashes, -np.bincount(words.ids, minlength=len(hashes))))
+        hashes = np.append(mix(np.arange(_MARKS)), hashes[by_use])
         offsets = offsets_of(np.diff(words.offsets) + _MARKS)
         tokens = np.full(offsets[-1], _END, np.int32)
         tokens[offsets[:-1]] = _BEGIN
@@ -141,12 +141,13 @@ class _Block:
     @classmethod
     def read(cls, row: dict) -> "_Block":
         tokens, lengths = (unpack(row[name]).astype(np.int32) for name in ("tokens", "lengths"))
-        return cls(unpack(row["hashes"]), tokens, offsets_of(lengths), unpack(row["learned"]) > 0)
+        hashes = np.cumsum(unpack(row["hashes"]))
+        return cls(hashes, tokens, offsets_of(lengths), unpack(row["learned"]) > 0)
 
     def as_row(self) -> dict:
         lengths = np.diff(self.offsets)
         return {
-            "hashes": pack(self.hashes),
+            "hashes": pack(np.diff(self.hashes, prepend=np.uint64(0))),
             "tokens": pack(self.tokens),
             "lengths": pack(lengths),
             "learned": pack(self.learned),
@@ -246,16 +247,16 @@ class _Model:
 
 
 def _cut_blocks(
-    batches: Iterator[pa.RecordBatch], size: int, layout: pa.Schema
+    batches: Iterator[pa.RecordBatch], size: int, layout: T.StructType
 ) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+    numbers, schema = count(TaskContext.get().partitionId() << 32), to_arrow_schema(layout)
     for batch in batches:
         for rows in bounded_slices(batch["text"], size):
             part = batch[rows]
             block = _Block.of(part["text"], part["learned"].to_numpy(zero_copy_only=False))
-            columns = {name: [value] for name, value in block.as_row().items()}
+            row = {name: [value] for name, value in block.as_row().items()}
             kept = pa.ListArray.from_arrays([0, len(part)], part["kept"])
-            yield pa.record_batch({**columns, "block": [next(numbers)], "kept": kept}, schema=layout)
+            yield pa.record_batch({**row, "block": [next(numbers)], "kept": kept}, schema=schema)
 
 
 def _count(blocks: DataFrame, order: int, bits: int, shards: int) -> DataFrame:
