@@ -36,6 +36,7 @@ from aeromargin.llm.common.batches import bounded_slices, prepare_workers, whole
 from aeromargin.llm.common.scan import run_automaton
 from aeromargin.llm.common.storage import store
 from aeromargin.llm.common.words import Words, string_hashes
+from aeromargin.session import materialize
 
 _BEGIN, _END, _MARKS = 0, 1, 2
 _BLOCK = (
@@ -99,7 +100,6 @@ def score_texts(
     # A shard gets about as many n-grams as a full block has, at six bytes of text per token.
     shards = max(math.ceil(6 * all_tokens / block_bytes), 1)
     answers = [_count(blocks, order, bits, shards) for order, bits in enumerate(key_bits, 1)]
-    answers[0] = store(answers[0])
     # Among the counted words is the begin mark. It takes the place of the unknown word.
     outcomes = answers[0].agg(F.sum("credited")).first()[0] or 1
     model = _Model(smoothing, key_bits, train_tokens, outcomes)
@@ -268,4 +268,8 @@ def _count(blocks: DataFrame, order: int, bits: int, shards: int) -> DataFrame:
         learned = np.repeat(block.learned, np.diff(block.offsets))[ends]
         return keys, np.bincount(key_of[learned], minlength=len(keys))
 
-    return corpus_totals(blocks.drop("kept"), tally, bits, shards).withColumn("order", F.lit(order))
+    exchange = corpus_totals(blocks.drop("kept"), tally, bits, shards)
+    answers = materialize(exchange)
+    # The keys take far more disk than the answers, so free them before the next order's go out.
+    exchange.rdd.cleanShuffleDependencies(blocking=True)
+    return answers.withColumn("order", F.lit(order))
