@@ -8,7 +8,7 @@ from itertools import groupby
 from operator import or_
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin.errors import DataQualityError
@@ -100,10 +100,11 @@ class RawTables:
     def _report_impossible_periods(self, feed: feeds.Feed, raw: DataFrame) -> None:
         counts = conform.impossible_periods(raw, self.carrier).groupBy("period").count()
         table = self.audit.table(f"impossible_periods_{feed.name}", counts.schema)
-        stored = table.overwrite(counts)
-        if not table.rows_written:
+        seen = Observation()
+        table.overwrite(counts.observe(seen, F.sum("count"), F.max_by("period", "count")))
+        total, commonest = seen.get.values()
+        if not total:
             return
-        total, commonest = stored.selectExpr("sum(count)", "max_by(period, count)").first()
         message = (
             f"{feed.name} has {total} rows with an impossible period, most often {commonest}. "
             f"All such periods are in {table.folder.path}"
