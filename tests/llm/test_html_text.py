@@ -77,7 +77,7 @@ def test_smoothing_spreads_a_spike_as_a_bell():
     assert bell.sum() == pytest.approx(1) and bell[2] / bell[3] == pytest.approx(np.exp(-0.5))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.sampled_from(SHARDS.split(" "))))
 def test_broken_markup_never_fails(parts):
     blocks = main_text("".join(parts)).split("\n\n")

@@ -55,7 +55,7 @@ def test_secrets_in_plain_sight(text, expected):
     assert spans(text) == expected
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(st.lists(st.sampled_from(sorted(WRAPPERS)), min_size=1, max_size=3))
 def test_a_secret_is_found_under_any_stack_of_layers_and_masking_destroys_it(layers):
     wrapped = f"the key is {ACCESS_KEY}, keep it".encode()
