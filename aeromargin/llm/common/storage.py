@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from aeromargin.session import scratch_dir
 from aeromargin.sources.folders import Folder
 
+MAX_BROADCAST_ROWS = 500_000
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -31,10 +33,10 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame: store(frame, (folder / uuid.uuid4().hex).path)
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Mark a stored table of short, fixed-width rows for broadcast, if a count shows that it fits.
 
     That spares the other side, often the corpus itself, its shuffle. A larger table is
     merge-joined.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys.hint("merge")
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys.hint("merge")

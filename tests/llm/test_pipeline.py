@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from aeromargin.llm import byte_bpe, jobs
+from aeromargin.llm.common import storage
 from aeromargin.llm.common.merges import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, column, prose, write_corpus
 
@@ -35,7 +36,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
     )
 
 
-def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [storage.MAX_BROADCAST_ROWS, 0])
+def test_each_stage_takes_effect_and_clean_texts_pass(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", broadcast_rows)
     item = prose(100, 20)
     texts = [prose(seed, 80, "ka" if seed % 2 else "or") for seed in range(6)]
     texts += ["12 345", f"{texts[1]} more", f"{prose(8, 40)} {item}"]
