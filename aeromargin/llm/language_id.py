@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, zip_longest
+from itertools import chain, count, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from aeromargin.llm.common.scan import run_automaton
 UNDETERMINED = "und"
 
 _LEVELS_PER_BIT = 16
+# One bit more than a byte has, so that an empty cell, -1, matches none.
+_LABEL_BITS = 9
 _SPACE = ord(" ")
 # Every ASCII character but the lower-case letters reads as a space.
 _FOLDED = np.array(
@@ -37,41 +39,44 @@ _PASSAGE = re.compile(rb".{1,160}[^ ]{0,40}", re.DOTALL)
 
 @dataclass(frozen=True)
 class Language:
-    """One language's suffix automaton, completed so that a failed match opens the next phrase.
+    """One language's suffix automaton, in which a failed match opens the next phrase.
 
-    ``transitions[state, alphabet[byte]]`` is twice the next state, plus 1 if a phrase begins.
+    The states' rows are laid over one another in ``arcs`` (Tarjan and Yao, 1979), and a state is
+    the offset of its row. Its arc for a byte lies at ``state + byte``, if that cell ends in the
+    byte; the rest of the cell is the next state. ``openings`` has the state after a phrase's first
+    byte.
     """
 
     name: str
-    alphabet: np.ndarray
-    transitions: np.ndarray
+    arcs: np.ndarray
+    openings: np.ndarray
     phrase_bits: float
 
     @classmethod
     def of(cls, name: str, reference: bytes) -> "Language":
         """Compile a reference text."""
-        used = sorted(set(reference))
-        alphabet = np.zeros(256, np.uint8)
-        alphabet[used] = np.arange(1, len(used) + 1)
-        arcs = _suffix_automaton(alphabet[np.frombuffer(reference, np.uint8)].tolist())
-        restart = [2 * arcs[0].get(symbol, 0) + 1 for symbol in range(len(used) + 1)]
-        transitions = np.tile(np.array(restart, np.int32), (len(arcs), 1))
-        for state in range(1, len(arcs)):
-            for symbol, target in arcs[state].items():
-                transitions[state, symbol] = 2 * target
+        root, *others = _suffix_automaton(reference)
+        # The root keeps no arcs of its own, so that every byte read there opens a phrase.
+        offsets, cells = [0], {}
+        for row in others:
+            free = (at for at in count(offsets[-1] + 1) if all(at + b not in cells for b in row))
+            offsets.append(next(free))
+            cells.update((offsets[-1] + byte, (byte, target)) for byte, target in row.items())
+        arcs = np.full(offsets[-1] + 256, -1, np.int64)
+        arcs[list(cells)] = [offsets[target] << _LABEL_BITS | b for b, target in cells.values()]
+        openings = np.array([offsets[root.get(byte, 0)] for byte in range(256)])
         # A phrase costs its position and a byte for its length, so a tiny reference gains nothing.
-        return cls(name, alphabet, transitions, math.log2(len(reference) + 1) + 8)
+        return cls(name, arcs, openings, math.log2(len(reference) + 1) + 8)
 
     def count_phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The number of longest matches into which each byte sequence falls."""
-        table, width = self.transitions.ravel(), self.transitions.shape[1]
+        return run_automaton(self._step, 0, data, offsets[:-1], offsets[1:], run_up=32)[1]
 
-        def step(states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            entries = table.take(states * width + symbols)
-            return entries >> 1, entries & 1
-
-        symbols = self.alphabet[data]
-        return run_automaton(step, 0, symbols, offsets[:-1], offsets[1:], run_up=32)[1]
+    def _step(self, states: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        read = read.astype(np.int64)
+        cells = self.arcs.take(states + read)
+        failed, targets = cells & ((1 << _LABEL_BITS) - 1) != read, cells >> _LABEL_BITS
+        return targets + failed * (self.openings.take(read) - targets), failed
 
 
 def fit_languages(
@@ -176,7 +181,7 @@ def _reference(texts: pa.Array, size: int) -> bytes:
     return b"".join(dict.fromkeys(in_turns))[:size]
 
 
-def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+def _suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     """The arcs of the smallest automaton of all substrings (Blumer et al., 1985), from state 0."""
     arcs, links, depths, whole = [{}], [-1], [0], 0
 

@@ -20,7 +20,7 @@ def languages(spark):
     return fit_languages(table(spark, LABELLED, rows))
 
 
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=40), st.integers(1, 30))
 def test_phrases_are_the_greedy_longest_matches(reference, unit, repeats):
     rest, phrases = unit * repeats, 0
@@ -66,6 +66,6 @@ def test_the_model_is_bounded_and_unmoved_by_copies(spark):
         fit_languages(table(spark, LABELLED, given), sample_rows=5, reference_bytes=900)[0]
         for given in (rows, rows[::-1] * 9)
     )
-    assert np.array_equal(once.transitions, often.transitions) and len(once.transitions) < 1800
+    assert np.array_equal(once.arcs, often.arcs) and (once.arcs >= 0).sum() < 3 * 900
     with pytest.raises(DataQualityError, match="over 1 values"):
         fit_languages(table(spark, LABELLED, [("a", "a"), ("b", "b")]), max_languages=1)
