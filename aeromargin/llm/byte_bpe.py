@@ -30,10 +30,8 @@ from aeromargin.llm.common.words import Words
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _PIECES = regex.compile(SPLIT_PATTERN)
-# The more text is encoded at once, the more of its pieces are repeats.
-_ENCODE_BYTES = 16 << 20
-_SMALL_SLICE = 256 << 10
-_REMEMBERED_PAIRS = 1 << 17
+_SMALL_SLICE = 128 << 10
+_REMEMBERED_PAIRS, _REMEMBERED_PIECES = 1 << 16, 250_000
 
 
 class Vocabulary:
@@ -43,6 +41,7 @@ class Vocabulary:
         if len({token for token in tokens if len(token) == 1}) != 256:
             raise ArgumentError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self.tokens = tokens
+        self._met, self._met_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def read(cls, path: str | PathLike) -> "Vocabulary":
@@ -57,6 +56,27 @@ class Vocabulary:
         """Send the tokens alone. Each worker derives the tables that it needs, once."""
         return Vocabulary, (self.tokens,)
 
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces.
+
+        The first pieces met, among them the frequent ones, are remembered. The others are encoded
+        in sorted order, in which neighbours share their prefixes.
+        """
+        places = pc.index_in(pieces, self._met).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(pieces.take(new)).to_numpy()]
+        places[new] = len(self._met) + np.arange(len(new))
+        table, ids, bounds = PrefixTable(self), [], [0]
+        for piece in pieces.take(new).cast(pa.binary()).to_numpy(zero_copy_only=False):
+            table.rewrite(piece)
+            ids += table.ids()
+            bounds.append(len(ids))
+        fresh = pa.ListArray.from_arrays(bounds, np.array(ids, np.int32))
+        encodings = pa.concat_arrays([self._met_ids, fresh])
+        if len(encodings) <= _REMEMBERED_PIECES:
+            self._met, self._met_ids = pa.concat_arrays([self._met, pieces.take(new)]), encodings
+        return encodings.take(places)
+
     @cached_property
     def can_follow(self):
         """Whether the second of two ids may come straight after the first."""
@@ -132,8 +152,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     def kernel(texts: pa.Array) -> dict:
         return {"token_ids": _encode(shared.value, texts)}
 
-    schema = "token_ids array<int>"
-    return with_computed(documents, [whole_text(text)], schema, kernel, _ENCODE_BYTES)
+    return with_computed(documents, [whole_text(text)], "token_ids array<int>", kernel)
 
 
 def decode(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -155,7 +174,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
         return {"token_ids": ids, "decoded": _in_slices(partial(_decode, shared.value), ids)}
 
     schema = "token_ids array<int>, decoded binary"
-    return with_computed(documents, [whole_text(text)], schema, kernel, _ENCODE_BYTES)
+    return with_computed(documents, [whole_text(text)], schema, kernel)
 
 
 def edit(
@@ -193,17 +212,8 @@ def _split(texts: pa.Array) -> pa.Array:
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """Encode each distinct piece once, in sorted order, so that neighbours share their prefixes."""
     pieces = Words.from_lists(_in_slices(_split, texts))
-    order = pc.sort_indices(pieces.vocabulary).to_numpy()
-    table, ids, lengths = PrefixTable(vocabulary), [], []
-    for piece in pieces.vocabulary.take(order).cast(pa.binary()).to_numpy(zero_copy_only=False):
-        table.rewrite(piece)
-        encoded = table.ids()
-        ids += encoded
-        lengths.append(len(encoded))
-    bounds = offsets_of(np.array(lengths, np.int64))
-    entries = pa.ListArray.from_arrays(bounds, np.array(ids, np.int32)).take(np.argsort(order))
+    entries = vocabulary.encode_pieces(pieces.vocabulary)
     tokens, offsets = substitute(pieces.ids, pieces.offsets, entries)
     return pa.ListArray.from_arrays(offsets, tokens)
 

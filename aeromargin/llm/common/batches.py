@@ -43,15 +43,13 @@ def with_computed(
     columns = StructType.fromDDL(schema)
     layout = to_arrow_schema(columns)
 
-    def compute(*arrays: pa.Array) -> pa.Array:
-        parts = [
-            pa.record_batch(dict(kernel(*(array[rows] for array in arrays))), schema=layout)
-            for rows in bounded_slices(arrays[0], slice_size)
-        ]
-        # A worker outlives its task, and its allocators would go on holding their peak.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
-        return (parts[0] if len(parts) == 1 else pa.concat_batches(parts)).to_struct_array()
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for rows in bounded_slices(arrays[0], slice_size):
+                results = dict(kernel(*(array[rows] for array in arrays)))
+                yield pa.record_batch(results, schema=layout).to_struct_array()
+            release_memory()
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     computed = F.arrow_udf(compute, columns).asNondeterministic()(*inputs)
@@ -70,6 +68,12 @@ def bounded_slices(values: pa.Array, size: int) -> Iterator[slice]:
         yield from map(slice, cuts, cuts[1:])
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would go on holding its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Keep batches of long texts small, and let local workers import this package.
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -32,7 +33,7 @@ def library(vocabulary):
     return {"split": encoder(), "whole": encoder(r"[\s\S]+")}
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=3, max_size=3))
 def test_appending_and_rewriting_equal_encoding_afresh(vocabulary, library, parts):
     start, more, other = parts
@@ -53,6 +54,16 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, voca
         assert row.decoded == (row.text or "").encode()
 
 
+def test_remembered_pieces_are_bounded_and_change_no_encoding(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_PIECES", 30)
+    draw = random.Random(2)
+    for size in (0, 20, 20, 5, 20):
+        pieces = list({"".join(draw.choices(FRAGMENTS[:7], k=2)) for _ in range(size)})
+        encoded = vocabulary.encode_pieces(pa.array(pieces, pa.string()))
+        assert encoded.to_pylist() == list(map(library["whole"], pieces))
+    assert 0 < len(vocabulary._met) <= 30
+
+
 def test_an_edit_equals_encoding_the_edited_text(spark, vocabulary, library):
     draw, rows = random.Random(1), [(None, None, None, "new"), ("it'", None, None, "s")]
     rows += [("abc", -5, 99, None), ("abc", 2, 1, "x")]

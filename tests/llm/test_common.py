@@ -93,6 +93,16 @@ def test_computed_columns_replace_namesakes_and_leave_all_others(spark):
     assert echoed.first()[1:] == (2, 3, {4: 5}, "a\ufffd")
 
 
+def test_results_stay_with_their_rows_across_slices_and_batches(spark, setting):
+    def kernel(text, number):
+        return {"echo": text, "twice": number.to_numpy() * 2}
+
+    rows = spark.range(500, numPartitions=2).selectExpr("id", "repeat(id, id % 9) AS text")
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70"):
+        found = with_computed(rows, [rows.text, rows.id], "echo string, twice long", kernel, 100)
+        assert found.where("echo = text AND twice = 2 * id").count() == 500
+
+
 def test_a_sample_is_bounded_and_skips_unusable_labels(spark):
     texts = table(spark, "doc_id long, text string", [(n % 30, f"t{n}") for n in range(60)])
     marks = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (99, 1)]
