@@ -32,7 +32,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from aeromargin.errors import ArgumentError
 from aeromargin.llm.common.all_reduce import corpus_totals, pack, read_totals, unpack
 from aeromargin.llm.common.arrays import mix, offsets_of, owners, places, window_hashes
-from aeromargin.llm.common.batches import bounded_slices, prepare_workers, whole_text
+from aeromargin.llm.common.batches import (
+    bounded_slices,
+    prepare_workers,
+    release_memory,
+    whole_text,
+)
 from aeromargin.llm.common.scan import run_automaton
 from aeromargin.llm.common.storage import store
 from aeromargin.llm.common.words import Words, string_hashes
@@ -106,6 +111,7 @@ def score_texts(
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         scores = model.score(_Block.read(block.drop_columns("kept").to_pylist()[0]), totals)
+        release_memory()
         return pa.table({**scores, "kept": pc.list_flatten(block["kept"])})
 
     scores = T.StructType.fromDDL(_SCORES)
@@ -237,6 +243,7 @@ class _Model:
                 ending[ends] = key_of
             exists = (counts > 0) | (order == 1)
             arcs.append((labels[exists], np.log10(chances[exists]), states[exists]))
+        release_memory()
         labels, weights, targets = map(np.concatenate, zip(*arcs))
         backoff = map(np.concatenate, zip(*failures))
         return _Automaton(pd.Index(labels), weights, targets, *backoff), token_counts
@@ -257,6 +264,7 @@ def _cut_blocks(
             row = {name: [value] for name, value in block.as_row().items()}
             kept = pa.ListArray.from_arrays([0, len(part)], part["kept"])
             yield pa.record_batch({**row, "block": [next(numbers)], "kept": kept}, schema=schema)
+        release_memory()
 
 
 def _count(blocks: DataFrame, order: int, bits: int, shards: int) -> DataFrame:
