@@ -1,9 +1,10 @@
 """Finding credentials in texts, also under any number of layers of encoding.
 
 A worklist holds the layers still to scan, beginning with the text itself. Each layer yields further
-ones: itself with URL and Unicode escapes resolved, its base64 runs decoded, and its compressed
-streams inflated. That goes on until nothing new appears. Each layer can map a span back to the
-layer it came from, so every finding is reported where it stands in the original text.
+ones: itself with URL, Unicode, HTML and backslash escapes resolved, its base64 and UTF-16 runs
+decoded, and its compressed streams inflated. That goes on until nothing new appears. Each layer can
+map a span back to the layer it came from, so every finding is reported where it stands in the
+original text.
 """
 
 import base64
@@ -16,6 +17,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from html.entities import html5
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,12 +43,20 @@ KINDS = (*PATTERNS, OPAQUE)
 
 _RULES = [(kind, re.compile(pattern), *rest) for kind, (pattern, *rest) in PATTERNS.items()]
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_UTF16 = re.compile(r"(?:[\t-~]\x00){7,}[\t-~]?")
 _ESCAPE = re.compile(
-    r"""(?=[%\\&\r\n\u200b-\u200d\ufeff！-～]) (?:
+    r"""(?=[%\\&+\r\n\xe2\xef\u200b-\u200d\ufeff！-～]) (?:
         (?:%|\\x) (?P<byte>[0-9A-Fa-f]{2})
       | (?:%u|\\u|\\U0000) (?P<unit>[0-9A-Fa-f]{4})
+      | \\u\{ (?P<point>[0-9A-Fa-f]{1,5}) \}
+      | \\ (?P<quoted>["'/\\nrt])
+      | & (?P<name>amp|apos|bsol|colon|equals|lowbar|num|percnt|period|plus|quot|semi|sol) ;
       | &\#[xX] (?P<entity>[0-9A-Fa-f]{1,5}) ;
       | &\# (?P<decimal>[0-9]{1,6}) ;
+      # A web form writes a space as a plus. Beside an escaped = or : that cannot be base64.
+      | (?P<spaces>(?<!\+)\++(?=%3[AaDd]) | (?<=%3[AaDd])\++)
+      # The bytes of the wide and invisible characters, as a binary layer holds them.
+      | (?P<utf8>\xe2\x80[\x8b-\x8d] | \xef[\xbb-\xbd][\x80-\xbf])
       | (?P<wide>[！-～])
       | (?P<invisible>[\u200b-\u200d\ufeff])
       | (?<=[A-Za-z0-9+/]{60}) (?P<wrap>\r?\n) (?=[A-Za-z0-9+/])
@@ -54,6 +64,7 @@ _ESCAPE = re.compile(
     re.VERBOSE,
 )
 _FULL_WIDTH_SHIFT = 0xFF01 - ord("!")
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 # The first bytes of each compressed format.
 _COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])"
@@ -95,6 +106,7 @@ def scan_secrets(documents: DataFrame, text: str = "text", max_decoded: int = 1
     They are ordered by start, then as in ``KINDS``. ``encoding`` is empty for a secret in plain
     sight, and else a path such as ``escapes/base64/gzip``. The layers of a text may add up to
     ``max_decoded`` characters plus 32 times its length; what lies beyond is reported as ``opaque``.
+    So is a layer that is still undecoded after eight times as much has been read and written.
     """
 
     def kernel(texts: pa.Array) -> dict:
@@ -124,12 +136,18 @@ def find_secrets(text: str, max_decoded: int = 1 << 24) -> list[Finding]:
     """The findings of one text."""
     worklist, seen, findings = deque([(text, None)]), set(), []
     allowance = max_decoded + 32 * len(text)
+    # Streams that overlap or repeat add no layer, but would still take quadratic time to read.
+    effort = 8 * allowance
     while worklist:
         layer, origin = worklist.popleft()
         for kind, pattern, group, least in _RULES:
             spans = (match.span(group) for match in pattern.finditer(layer))
             findings += [_traced(kind, a, b, origin) for a, b in spans if b - a >= least]
         for encoding, inner, locate, extent in _unwrap(layer, origin, lambda: allowance):
+            effort -= len(inner) + extent[1] - extent[0]
+            if effort < 0:
+                findings.append(_traced(OPAQUE, 0, len(layer), origin))
+                break
             source = _traced(OPAQUE, *extent, origin)
             # The same content from the same place is a cycle, or a second way to a known layer.
             identity = (source.start, source.end, xxh3_128_digest(inner.encode(errors="replace")))
@@ -156,17 +174,23 @@ def _unwrap(layer: str, origin: _Origin | None, allowance: Callable[[], int]) ->
             end = run.end() - ((run.end() - start) % 4 == 1)
             inner = base64.urlsafe_b64decode(layer[start:end] + "==").decode("latin-1")
             yield "base64", inner, partial(_base64_span, start), run.span()
+    if "\x00" in layer:
+        for run in _UTF16.finditer(layer):
+            yield "utf16", run[0][::2], partial(_utf16_span, run.start()), run.span()
+    if not origin:
+        return
     # Only decoding gives binary data, which a layer holds as one character per byte.
-    streams = list(_COMPRESSED.finditer(layer)) if origin else []
-    data = memoryview(layer.encode("latin-1", "replace") if streams else b"")
-    for stream in streams:
+    data = memoryview(layer.encode("latin-1", "replace"))
+    if origin.encoding == "base64" and (inner := _inflate_bare(data, allowance() + 1)):
+        yield "deflate", inner.decode("latin-1"), lambda *_, end=len(data): (0, end), (0, len(data))
+    for stream in _COMPRESSED.finditer(layer):
         inner, size = _inflate(stream.lastgroup, data[stream.start() :], allowance() + 1)
         extent = stream.start(), stream.start() + size
         yield stream.lastgroup, inner.decode("latin-1"), lambda *_, whole=extent: whole, extent
 
 
 def _inflate(form: str, data: memoryview, most: int) -> tuple[bytes, int]:
-    """Up to ``most`` bytes of a stream, as far as it is sound, and its size if it ends properly."""
+    """Up to ``most`` bytes of a stream, as far as it is sound, and how far it may reach."""
     inflater, content = _INFLATERS[form](), bytearray()
     limit = () if form == "zstd" else (most,)
     for start in range(0, len(data), _FEED_BYTES):
@@ -174,7 +198,7 @@ def _inflate(form: str, data: memoryview, most: int) -> tuple[bytes, int]:
         try:
             content += inflater.decompress(piece, *limit)
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            break
+            return bytes(content), start + len(piece)
         if inflater.eof:
             return bytes(content[:most]), start + len(piece) - len(inflater.unused_data)
         if len(content) >= most:
@@ -182,6 +206,16 @@ def _inflate(form: str, data: memoryview, most: int) -> tuple[bytes, int]:
     return bytes(content[:most]), len(data)
 
 
+def _inflate_bare(data: memoryview, most: int) -> bytes:
+    """Up to ``most`` bytes of a deflate stream, which has no header and so must fill ``data``."""
+    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        content = inflater.decompress(data, most)
+    except zlib.error:
+        return b""
+    return content if len(content) == most or inflater.eof and not inflater.unused_data else b""
+
+
 def _unescaped(layer: str) -> tuple[str, Callable, tuple[int, int]]:
     """Resolve one level of escapes. The result is a row of parts, copied or resolved in turn."""
     parts, sources, targets = [], [0], [0]
@@ -206,6 +240,14 @@ def _resolved(escape: re.Match) -> str:
     form = escape.lastgroup
     if form in ("invisible", "wrap"):
         return ""
+    if form == "spaces":
+        return " "
+    if form == "quoted":
+        return _CONTROLS.get(escape[form], escape[form])
+    if form == "name":
+        return html5[f"{escape[form]};"]
+    if form == "utf8":
+        return escape[form].encode("latin-1").decode()
     if form == "wide":
         return chr(ord(escape[form]) - _FULL_WIDTH_SHIFT)
     return chr(int(escape[form], 10 if form == "decimal" else 16))
@@ -215,6 +257,10 @@ def _base64_span(run_start: int, start: int, end: int) -> tuple[int, int]:
     return run_start + start * 4 // 3, run_start - (-end * 4 // 3)
 
 
+def _utf16_span(run_start: int, start: int, end: int) -> tuple[int, int]:
+    return run_start + 2 * start, run_start + 2 * end - 1
+
+
 def _traced(kind: str, start: int, end: int, origin: _Origin | None) -> Finding:
     encodings = []
     while origin:

@@ -4,9 +4,12 @@ import base64
 import bz2
 import gzip
 import hashlib
+import html
+import json
 import lzma
+import random
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -29,6 +32,10 @@ WRAPPERS = {
     "base64 in a url": lambda data: quote(base64.b64encode(data), safe="").encode(),
     "gzip": lambda data: base64.urlsafe_b64encode(gzip.compress(data, mtime=0)),
     "zlib": lambda data: quote(zlib.compress(data)).encode(),
+    "deflate": lambda data: base64.b64encode(zlib.compress(data, wbits=-zlib.MAX_WBITS)),
+    "utf-16": lambda data: base64.b64encode(data.decode().encode("utf-16")),
+    "utf-16 big-endian": lambda data: base64.b64encode(data.decode().encode("utf-16-be")),
+    "base64 lines in json": lambda data: json.dumps(base64.encodebytes(data).decode()).encode(),
     "bzip2": lambda data: base64.b64encode(bz2.compress(data)),
     "xz": lambda data: base64.b64encode(lzma.compress(data, preset=0)),
     "zstd": lambda data: base64.b64encode(zstandard.compress(data)),
@@ -75,6 +82,42 @@ def test_spans_map_back_to_the_very_characters():
     assert find_secrets(f"/path{encoded}") == [("assign", 13, 21, "base64")]
 
 
+@given(st.lists(st.sampled_from([json.dumps, html.escape, quote_plus]), min_size=1, max_size=4))
+def test_quoting_an_assignment_does_not_hide_its_value(layers):
+    text = '{"password" : "madeup.value"}'
+    for layer in layers:
+        text = layer(text)
+    assert ("assign", "madeup.value") in spans(text)
+
+
+def test_unicode_disguises_are_seen_through_below_other_layers():
+    assert spans(quote("ｔｏｋ\u200ben=abcdef")) == [("assign", "abcdef")]
+    assert spans(r"token\u{3d}abc\u{64}ef") == [("assign", r"abc\u{64}ef")]
+    wide = quote("token=abcdef!".encode("utf-16-le"))
+    assert spans(wide) == [("assign", "%00".join("abcdef"))]
+
+
+def test_encoded_noise_holds_no_secret():
+    draw = random.Random(0)
+    sizes = [1 << 20, *(draw.randrange(12, 40) for _ in range(5000))]
+    assert spans(b" ".join(base64.b64encode(draw.randbytes(n)) for n in sizes).decode()) == []
+
+
+def test_streams_that_all_overlap_are_reported_instead_of_read(monkeypatch):
+    inflate, read = secret_scan._inflate, []
+
+    def counted(*arguments):
+        content, size = inflate(*arguments)
+        read.append(size)
+        return content, size
+
+    monkeypatch.setattr(secret_scan, "_inflate", counted)
+    # Made-up gzip headers, each with a file name that runs on through all the others.
+    endless = base64.b64encode(gzip.compress(b"\x1f\x8b\x08\x08" * 5000)).decode()
+    found = spans(f"{endless} token=abcdef", max_decoded=10**5)
+    assert [kind for kind, _ in found] == ["opaque", "assign"] and sum(read) < 10**6
+
+
 def test_layers_have_no_depth_limit():
     deepest = find_secrets(f"token%{'25' * 300}3Dabcdef")[-1]
     assert deepest == ("assign", 608, 614, "/".join(["escapes"] * 301))
