@@ -6,9 +6,10 @@ It stays valid when bytes are appended or cut off, so only what differs is ever
 """
 
 import base64
+import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable
-from functools import cached_property, lru_cache, partial
+from functools import cache, cached_property, lru_cache, partial
 from itertools import accumulate
 from os import PathLike
 from pathlib import Path
@@ -208,7 +209,30 @@ def _in_slices(convert: Callable[[pa.Array], pa.Array], rows: pa.Array) -> pa.Ar
 
 
 def _split(texts: pa.Array) -> pa.Array:
-    return pa.array(list(map(_PIECES.findall, texts.to_pylist())), pa.list_(pa.string()))
+    """The pieces of each text. The slower pattern runs only where it can make a difference."""
+    too_new, careful = _newest_characters()
+    affected = pc.match_substring_regex(texts, too_new).to_pylist()
+    patterns = (careful if is_affected else _PIECES for is_affected in affected)
+    pieces = [pattern.findall(text) for pattern, text in zip(patterns, texts.to_pylist())]
+    return pa.array(pieces, pa.list_(pa.string()))
+
+
+@cache
+def _newest_characters() -> tuple[str, regex.Pattern]:
+    """The letters and digits that only ``regex`` knows, and a split pattern to which they are none.
+
+    ``regex`` follows a later version of Unicode than tiktoken, whose version Arrow shares.
+    """
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    known = regex.findall(r"[\p{L}\p{N}]", points.tobytes().decode("utf-32-le", "ignore"))
+    known = pa.array(known, pa.string())
+    newer = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
+    # The last code point is never assigned, and keeps the class from being empty.
+    points = np.array([*map(ord, newer), sys.maxunicode])
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    too_new = "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+    pattern = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{too_new}]", SPLIT_PATTERN)
+    return too_new, regex.compile(pattern, regex.VERSION1)
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
@@ -253,7 +277,7 @@ def _edit(
     left, right = next(filter(is_fixed, before), 0), next(filter(is_fixed, after), len(ids))
     changed = data[borders[left] : start] + replacement.encode() + data[end : borders[right]]
     table, fresh = PrefixTable(vocabulary), []
-    for piece in _PIECES.findall(changed.decode()):
+    for piece in _split(pa.array([changed.decode()]))[0].as_py():
         table.rewrite(piece.encode())
         fresh += table.ids()
     return ids[:left] + fresh + ids[right:]

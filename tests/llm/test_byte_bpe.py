@@ -54,6 +54,21 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, voca
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_code_point_is_split_as_in_the_library():
+    # With these merges, the ids tell whether a character joins a letter, a digit or a sign.
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [bytes([lead, byte]) for lead in b"a1!" for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    options = {"pat_str": byte_bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    encoder, vocabulary = tiktoken.Encoding("test", **options), byte_bpe.Vocabulary(tokens)
+    # No letter or digit lies beyond the first four planes.
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    for lead in "a1!":
+        text = "".join(f"{lead}{character}\n" for character in characters)
+        ids = byte_bpe._encode(vocabulary, pa.array([text])).flatten()
+        assert ids.equals(pa.array(encoder.encode_ordinary(text), ids.type))
+
+
 def test_remembered_pieces_are_bounded_and_change_no_encoding(vocabulary, library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_PIECES", 30)
     draw = random.Random(2)
