@@ -52,7 +52,18 @@ _FURNITURE_NAMES = set(
     "share side sidebar social sponsor sponsored subscribe topbar widget".split()
 )
 # A class such as has-sidebar or tag-social describes the element's content, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(
+    r"\b(?:category|has|no|tag|with)[-_]\S*|\bcomments[-_](?:open|closed)\b"
+    r"|\b(?:content|layout)[-_]sidebar[-_](?:left|right|wrap)\S*"
+)
+# The whole classes and ids by which a block calls itself the content.
+_CONTENT_NAMES = set("article content entry main main-content maincontent post story".split())
+# The headings that open a part of the page that is not the article's.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |reader |user )?comments?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement)(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What the parser cannot take: endless character numbers, and marked sections that it does not know.
@@ -72,6 +83,7 @@ class _Place:
     outer_container: int = 0
     article: int = 0
     main: int = 0
+    lines_before: int = 0
     furniture: str = ""
     linked: bool = False
     unseen: bool = False
@@ -202,7 +214,7 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Place:
-        place = replace(self._open[-1], tag=tag)
+        place = replace(self._open[-1], tag=tag, lines_before=len(self.lines))
         furniture = tag if tag in _FURNITURE else _named_furniture(tag, attrs)
         if tag in _BLOCKS:
             place.block = tag
@@ -215,6 +227,8 @@ class _LineReader(HTMLParser):
             place.article, place.furniture = place.article or next(self._numbers), ""
         elif furniture and tag in _BLOCKS and place.furniture in ("", "form", "header"):
             place.furniture = furniture
+        elif place.furniture == "form" and tag in _BLOCKS and _is_named_content(attrs):
+            place.furniture = ""
         place.linked |= tag == "a" and "href" in attrs
         inline_furniture = bool(furniture) and tag not in _BLOCKS
         place.unseen |= tag in _UNSEEN or inline_furniture or _is_hidden(attrs)
@@ -230,6 +244,8 @@ class _LineReader(HTMLParser):
         text, place = " ".join("".join(self._parts).split()), self._open[-1]
         if text:
             is_heading = place.block in _HEADINGS
+            if is_heading and place.block != "h1" and _FURNITURE_HEADING.fullmatch(text):
+                self._disown_section()
             is_headline = is_heading and place.article and place.furniture == "header"
             is_prose = self._own_chars or is_heading or place.block == "p"
             eligible = bool(is_prose and (is_headline or not place.furniture))
@@ -237,6 +253,21 @@ class _LineReader(HTMLParser):
             self._tags = 0
         self._parts, self._own_chars, self._after_break = [], 0, False
 
+    def _disown_section(self) -> None:
+        """If the line at hand is the first of a section or division, make that furniture."""
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth].lines_before < len(self.lines):
+                return
+            if self._open[depth].tag in ("section", "div"):
+                for place in self._open[depth:]:
+                    place.furniture = "heading"
+                return
+
+
+def _is_named_content(attrs: dict[str, str | None]) -> bool:
+    names = " ".join(attrs.get(key) or "" for key in ("class", "id"))
+    return not _CONTENT_NAMES.isdisjoint(names.lower().split())
+
 
 def _named_furniture(tag: str, attrs: dict[str, str | None]) -> str:
     """The word by which an element's class, id or role calls it furniture, if there is one."""

@@ -45,12 +45,22 @@ SHARDS = (
         f"<div>End.</div></div><p>{ASIDE}</p>",
         f"<div>Title<br><br>{FIRST}<br/>\n<br/>Yes.<hr>{SECOND}<br><br>End.</div>"
         "<div>Imprint</div>",
+        f'<div class="layout-sidebar-left"><div>{BODY}</div><div class="sidebar">{FIRST}</div>',
+        f'<form><div>{ASIDE}</div><div id="content">{BODY}</div><p>{ASIDE}</p></form>',
+        f'<article class="post comments-open">{BODY}</article><div class="comments">{FIRST}</div>',
+        f"<article>{BODY}</article><section><h2>3 Comments</h2><article>{FIRST * 3}</article>",
+        f"<article>{BODY}<div><h3><b>Related</b> posts</h3><p>{FIRST}</p></div></article>",
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+def test_a_heading_amid_the_article_ends_nothing():
+    page = f"<div><p>{FIRST}</p><h2>Comments</h2><p>{SECOND}</p></div>"
+    assert main_text(page) == f"{FIRST}\n\nComments\n\n{SECOND}"
+
+
 def test_without_any_hint_the_tag_ratio_decides_and_not_the_length():
     spans = "".join(f"<span><i>{word}</i></span> " for word in prose(4, 6).split())
     assert main_text(f"<div>{f'<p>{spans}</p>' * 40}</div><div>{BODY}</div>") == ARTICLE
