@@ -31,7 +31,7 @@ from aeromargin.llm.common.words import Words
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _PIECES = regex.compile(SPLIT_PATTERN)
-_SMALL_SLICE = 128 << 10
+_SMALL_SLICE, _POINTS_AT_ONCE = 128 << 10, 1 << 12
 _REMEMBERED_PAIRS, _REMEMBERED_PIECES = 1 << 16, 250_000
 
 
@@ -223,12 +223,14 @@ def _newest_characters() -> tuple[str, regex.Pattern]:
 
     ``regex`` follows a later version of Unicode than tiktoken, whose version Arrow shares.
     """
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    known = regex.findall(r"[\p{L}\p{N}]", points.tobytes().decode("utf-32-le", "ignore"))
-    known = pa.array(known, pa.string())
-    newer = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
+    newer = []
+    for first in range(0, sys.maxunicode, _POINTS_AT_ONCE):
+        block = np.arange(first, first + _POINTS_AT_ONCE, dtype="<u4").tobytes()
+        found = regex.findall(r"[\p{L}\p{N}]", block.decode("utf-32-le", "ignore"))
+        known = pa.array(found, pa.string())
+        newer += map(ord, known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
     # The last code point is never assigned, and keeps the class from being empty.
-    points = np.array([*map(ord, newer), sys.maxunicode])
+    points = np.array([*newer, sys.maxunicode])
     runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
     too_new = "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
     pattern = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{too_new}]", SPLIT_PATTERN)
