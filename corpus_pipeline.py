@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
 from aeromargin.llm import byte_bpe
 from aeromargin.llm.common.batches import whole_text
 from aeromargin.llm.common.merges import tokenizer_file
@@ -21,9 +22,12 @@ from aeromargin.llm.language_id import fit_languages, identify_language
 from aeromargin.llm.near_duplicates import drop_near_duplicates
 from aeromargin.llm.secret_scan import redact_secrets
 from aeromargin.session import build_session, scratch_dir
+from aeromargin.sources.folders import Folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
+_INPUTS, _FINISHED = "_INPUTS", "_FINISHED"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one particular language.
@@ -88,14 +92,37 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents of ``sf_dir``, and return what the last one wrote.
 
-    Each stage writes a new subfolder of ``out_dir``, by default under ``spark.checkpoint.dir``.
+    Each stage writes a subfolder of ``out_dir``, by default a new one in ``spark.checkpoint.dir``.
+    Given the ``out_dir`` of a stopped run, it goes on from the first unfinished stage, and sets
+    aside what that had written. A folder that holds anything else is refused.
     """
-    docs, out_dir = read_table(spark, sf_dir, "documents"), out_dir or scratch_dir(spark)
+    docs, out = read_table(spark, sf_dir, "documents"), Folder(spark, out_dir or scratch_dir(spark))
+    resuming = bool(out_dir) and _claim(out, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
+        table = out / name
+        resuming = resuming and table.has(_FINISHED)
+        if resuming:
+            docs = spark.read.parquet(table.path)
+            continue
+        if table.exists():
+            table.set_aside()
+        docs = store(stage(spark, docs, sf_dir), table.path)
+        table.mark(_FINISHED)
     return docs
 
 
+def _claim(out: Folder, sf_dir: str) -> bool:
+    """Tie ``out`` to the inputs as they are now. Returns whether an earlier run had done so."""
+    tables = (Folder(out.spark, sf_dir) / f"{name}.parquet" for name in ("documents", "benchmark"))
+    inputs = "\n".join(f"{table.path} {table.fingerprint()}" for table in tables)
+    if out.note(_INPUTS) == inputs:
+        return True
+    if set(out.names()) - {_INPUTS}:
+        raise ArgumentError(f"{out.path} was not written from these inputs. Name a new folder.")
+    out.mark(_INPUTS, inputs)
+    return False
+
+
 def _sealed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, where no column that an operator adds can clash with it."""
     return docs.select("text", F.struct("*").alias("document"))
@@ -105,7 +132,7 @@ def main() -> None:
     """Run the pipeline from the command line, or with ``spark-submit``."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("out_dir", help="a new folder, which gets one table per stage")
+    parser.add_argument("out_dir", help="gets one table per stage; a stopped run resumes in it")
     folders = parser.parse_args()
     run(build_session(), folders.data_dir, folders.out_dir)
 
