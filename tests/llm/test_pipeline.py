@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from aeromargin.errors import ArgumentError
 from aeromargin.llm import byte_bpe, jobs
 from aeromargin.llm.common import storage
 from aeromargin.llm.common.merges import tokenizer_file
@@ -59,6 +60,30 @@ def test_each_stage_takes_effect_and_clean_texts_pass(spark, tmp_path, monkeypat
     assert all(column(result, "round_trips"))
 
 
+def test_a_stopped_run_resumes_but_never_on_other_inputs(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("raise_error('lost') IS NULL" if len(calls) == 2 else "doc_id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folders = write_corpus(tmp_path, documents=enumerate("abc")), f"{tmp_path}/out"
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, *folders)
+    for _ in range(2):
+        assert column(corpus_pipeline.run(spark, *folders), "text") == ["c"]
+    assert calls == ["first", "second", "second"]
+
+    write_corpus(tmp_path, documents=enumerate("abcd"))
+    with pytest.raises(ArgumentError, match="not written from these inputs"):
+        corpus_pipeline.run(spark, *folders)
+
+
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
