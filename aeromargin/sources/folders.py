@@ -28,6 +28,10 @@ class Folder:
         """The last name in the path."""
         return self.path.rpartition("/")[2]
 
+    def address(self) -> str:
+        """The absolute path, with its file system's scheme and host."""
+        return self._qualified().toString()
+
     def resolve(self, path: str) -> "Folder":
         """``path`` as it is if it is absolute, and otherwise below this folder."""
         return Folder(self.spark, path) if path.startswith("/") or ":/" in path else self / path
@@ -61,8 +65,7 @@ class Folder:
 
     def contains(self, path: str) -> bool:
         """Whether ``path`` lies in this folder, however either of them is spelled."""
-        inner = Folder(self.spark, path)._qualified().toString()
-        return inner.startswith(f"{self._qualified().toString()}/")
+        return Folder(self.spark, path).address().startswith(f"{self.address()}/")
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
