@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
 from aeromargin.session import scratch_dir
 from aeromargin.sources.folders import Folder
 
@@ -26,6 +27,15 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def new_folder(spark: SparkSession, path: str | None) -> Folder:
+    """Make a folder for an output, by default in ``spark.checkpoint.dir``. It must be empty."""
+    folder = Folder(spark, path or scratch_dir(spark))
+    if folder.names():
+        raise ArgumentError(f"{folder.path} is not empty. Name a new folder.")
+    folder.make()
+    return folder
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` whose tables are removed once the block has succeeded."""
