@@ -5,7 +5,8 @@ and the weight gathered on the way. A parallel prefix scan then composes the map
 "Data-Parallel Finite-State Machines", 2014). The result is that of one left-to-right run.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 
@@ -15,6 +16,7 @@ from aeromargin.llm.common.arrays import offsets_of, owners, places
 Step = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _STATE_BITS = 32
+_WIDE_ROUNDS = 3
 
 
 def run_automaton(
@@ -29,8 +31,8 @@ def run_automaton(
     """The last state and the total weight of the run over each ``symbols[begin:end]``.
 
     A chunk's map first covers the state reached over the ``run_up`` symbols before it, and grows
-    until it covers every state in which the previous chunk's map can end. So ``run_up`` bears on
-    the speed alone.
+    until it covers the state in which the run does enter it. So ``run_up`` bears on the speed
+    alone, and the time is linear even where the automaton never forgets.
     """
     first_chunk = offsets_of(np.maximum(-(-(ends - begins) // chunk_size), 1))
     sequence = owners(first_chunk)
@@ -40,33 +42,92 @@ def run_automaton(
 
     before = np.maximum(lows - run_up, begins[sequence])
     likely, _ = _walk(step, np.full(len(lows), start), symbols, before, lows)
-    missing = np.arange(len(lows)) << _STATE_BITS | likely
-    entries, exits, weights = missing[:0], missing[:0], np.zeros(0)
-    while len(missing):
-        chunk, state = np.divmod(missing, 1 << _STATE_BITS)
-        state, weight = _walk(step, state, symbols, lows[chunk], highs[chunk])
-        entries, exits = np.append(entries, missing), np.append(exits, state)
-        weights = np.append(weights, weight)
-        missing = np.setdiff1d(((chunk + 1) << _STATE_BITS | state)[~is_last[chunk]], entries)
-
-    _compose(entries, exits, weights, is_last)
+
+    def cross(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chunk, state = np.divmod(entries, 1 << _STATE_BITS)
+        return _walk(step, state, symbols, lows[chunk], highs[chunk])
+
+    maps, missing = _Maps(is_last), np.arange(len(lows)) << _STATE_BITS | likely
+    for _ in range(_WIDE_ROUNDS):
+        if len(missing):
+            missing = maps.add(missing, *cross(missing))
+    if len(missing):
+        missing.sort()
+        chunk = missing >> _STATE_BITS
+        origins = np.unique(first_chunk[sequence[chunk]]) << _STATE_BITS | start
+        leads = missing[np.diff(chunk, prepend=-2) > 1]
+        content = partial(_content, symbols, lows, highs)
+        maps.add(*_follow([*origins.tolist(), *leads.tolist()], maps, content, cross))
+    exits, weights = maps.composed()
     return exits[first_chunk[:-1]], weights[first_chunk[:-1]]
 
 
-def _compose(
-    entries: np.ndarray, exits: np.ndarray, weights: np.ndarray, is_last: np.ndarray
-) -> None:
-    """Extend every map, in place, to the end of its sequence, doubling its reach in each pass."""
-    chunk, by_entry = entries >> _STATE_BITS, np.argsort(entries)
-    growing = np.flatnonzero(~is_last[chunk])
-    wanted = (chunk[growing] + 1) << _STATE_BITS | exits[growing]
-    successors = np.full(len(entries), -1)
-    successors[growing] = by_entry[np.searchsorted(entries, wanted, sorter=by_entry)]
-    while len(growing):
-        following = successors[growing]
-        weights[growing] += weights[following]
-        exits[growing], successors[growing] = exits[following], successors[following]
-        growing = growing[successors[growing] >= 0]
+class _Maps:
+    """The chunks' maps. An *entry* is a chunk's number and a state, in one integer."""
+
+    def __init__(self, is_last: np.ndarray):
+        self.is_last = is_last
+        self.entries, self.exits, self.weights = *np.zeros((2, 0), np.int64), np.zeros(0)
+
+    def add(self, entries: np.ndarray, exits: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Extend the maps. Returns the entries that these lead to, and that are still unknown."""
+        self.entries, self.exits = np.append(self.entries, entries), np.append(self.exits, exits)
+        self.weights, chunk = np.append(self.weights, weights), entries >> _STATE_BITS
+        onward = (chunk + 1) << _STATE_BITS | exits
+        return np.setdiff1d(onward[~self.is_last[chunk]], self.entries)
+
+    def composed(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry's exit and weight as far as the maps reach, which doubles in each pass."""
+        exits, weights = self.exits.copy(), self.weights.copy()
+        chunk, by_entry = self.entries >> _STATE_BITS, np.argsort(self.entries)
+        wanted = (chunk + 1) << _STATE_BITS | exits
+        nearest = by_entry.take(np.searchsorted(self.entries, wanted, sorter=by_entry), mode="clip")
+        goes_on = (self.entries[nearest] == wanted) & ~self.is_last[chunk]
+        successors, growing = np.where(goes_on, nearest, -1), np.flatnonzero(goes_on)
+        while len(growing):
+            following = successors[growing]
+            weights[growing] += weights[following]
+            exits[growing], successors[growing] = exits[following], successors[following]
+            growing = growing[successors[growing] >= 0]
+        return exits, weights
+
+
+def _follow(
+    firsts: list[int], maps: _Maps, content: Callable[[int], bytes], cross: Callable
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The further entries on the paths from ``firsts``, each until it meets another or ends.
+
+    Guesses keep failing in periodic text. Its chunks repeat, though, so equal chunks share a map,
+    and the rounds needed do not grow with its length.
+    """
+    known = dict(zip(maps.entries.tolist(), maps.exits.tolist()))
+    crossed, added, visited = {}, {}, set(firsts)
+
+    def path(entry: int) -> Iterator[tuple[tuple, int]]:
+        """Stops at each entry that has to be crossed before it can go on."""
+        while True:
+            chunk, state = divmod(entry, 1 << _STATE_BITS)
+            if entry not in known:
+                key = content(chunk), state
+                if key not in crossed:
+                    yield key, entry
+                known[entry], added[entry] = crossed[key]
+            entry = (chunk + 1) << _STATE_BITS | known[entry]
+            if maps.is_last[chunk] or entry in visited:
+                return
+            visited.add(entry)
+
+    paths = list(map(path, firsts))
+    while stops := {each: stop for each in paths if (stop := next(each, None))}:
+        paths, asked = list(stops), dict(stops.values())
+        exits, weights = cross(np.array(list(asked.values())))
+        crossed.update(zip(asked, zip(exits.tolist(), weights.tolist())))
+    exits = np.array([known[entry] for entry in added], np.int64)
+    return np.array(list(added), np.int64), exits, np.array(list(added.values()))
+
+
+def _content(symbols: np.ndarray, lows: np.ndarray, highs: np.ndarray, chunk: int) -> bytes:
+    return symbols[lows[chunk] : highs[chunk]].tobytes()
 
 
 def _walk(

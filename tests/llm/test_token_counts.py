@@ -33,6 +33,16 @@ def test_runs_whose_phase_outlasts_a_chunk_are_counted_exactly(library, transduc
     assert transducer.count(texts).tolist() == list(map(len, library.encode(texts)))
 
 
+def test_a_run_of_megabytes_takes_no_more_rounds_than_a_short_one(library, transducer, monkeypatch):
+    step, steps, rounds = transducer._step, [], []
+    monkeypatch.setattr(transducer, "_step", lambda *given: steps.append(1) or step(*given))
+    for size in (20_000, 8_000_000):
+        text = f"a {'-' * size} b"
+        assert transducer.count([text]) == [len(library.encode(text))]
+        rounds.append(len(steps) - sum(rounds))
+    assert rounds[1] <= rounds[0]
+
+
 def test_a_later_character_can_undo_earlier_merges_and_a_full_table_starts_afresh():
     ranks = {"de": 0, "cd": 1, "bc": 2, "ab": 3, **dict.fromkeys("abcde▁", 9)}
     small = Transducer(ranks, max_states=1)
