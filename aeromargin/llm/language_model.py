@@ -44,6 +44,7 @@ from aeromargin.llm.common.words import Words, string_hashes
 from aeromargin.session import materialize
 
 _BEGIN, _END, _MARKS = 0, 1, 2
+_KEY_BITS = 64
 _BLOCK = (
     "block long, hashes binary, tokens binary, lengths binary, learned binary, "
     "n_tokens long, train_tokens long"
@@ -85,8 +86,7 @@ def score_texts(
     (``base_score``) and under the whole model (``score``). Repeated rows count as often as they
     occur. With nothing to learn from, both scores are 0.
 
-    Words are told apart by 64-bit hashes. Longer n-grams get as many bits, 64 at most, as keep the
-    chance of mistaking one for another below one in a million.
+    Words and n-grams are told apart by 64-bit hashes, at any size of corpus.
     """
     prepare_workers(documents.sparkSession)
     rows = documents.select(
@@ -100,14 +100,12 @@ def score_texts(
     sums = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
     all_tokens, train_tokens = (total or 0 for total in sums)
 
-    long_bits = min(max(all_tokens.bit_length() + 20, 48), 64)
-    key_bits = [64, *[long_bits] * (smoothing.order - 1)]
     # A shard gets about as many n-grams as a full block has, at six bytes of text per token.
     shards = max(math.ceil(6 * all_tokens / block_bytes), 1)
-    answers = [_count(blocks, order, bits, shards) for order, bits in enumerate(key_bits, 1)]
+    answers = [_count(blocks, order, shards) for order in range(1, smoothing.order + 1)]
     # Among the counted words is the begin mark. It takes the place of the unknown word.
     outcomes = answers[0].agg(F.sum("credited")).first()[0] or 1
-    model = _Model(smoothing, key_bits, train_tokens, outcomes)
+    model = _Model(smoothing, train_tokens, outcomes)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         scores = model.score(_Block.read(block.drop_columns("kept").to_pylist()[0]), totals)
@@ -161,10 +159,10 @@ class _Block:
             "train_tokens": (lengths - 1)[self.learned].sum(),
         }
 
-    def ngrams(self, order: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys in rising order; where each n-gram ends; and which key it has."""
         ends = np.flatnonzero(places(self.offsets) >= order - 1)
-        keys = window_hashes(self.hashes[self.tokens], order)[ends - (order - 1)] >> (64 - bits)
+        keys = window_hashes(self.hashes[self.tokens], order)[ends - (order - 1)]
         keys, key_of = np.unique(keys, return_inverse=True)
         return keys, ends, key_of
 
@@ -195,7 +193,6 @@ class _Model:
     """What every block needs to know about the model, besides the totals of its own n-grams."""
 
     smoothing: Smoothing
-    key_bits: list[int]
     train_tokens: int
     outcomes: int
 
@@ -222,8 +219,8 @@ class _Model:
         arcs, failures, n_states = [], [(np.zeros(1), np.zeros(1, np.int32))], 1
         # The n-grams one word shorter: which of them ends at each position, and what it holds.
         ending, states = np.zeros(len(block.tokens), np.int32), np.zeros(1, np.int32)
-        for order, bits in enumerate(self.key_bits, 1):
-            _, ends, key_of = block.ngrams(order, bits)
+        for order in range(1, self.smoothing.order + 1):
+            _, ends, key_of = block.ngrams(order)
             counts = read_totals(answers.filter(pc.field("order") == order)).astype(float)
             seen_at = np.empty(len(counts), np.int32)
             seen_at[key_of] = ends
@@ -267,16 +264,16 @@ def _cut_blocks(
         release_memory()
 
 
-def _count(blocks: DataFrame, order: int, bits: int, shards: int) -> DataFrame:
+def _count(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """Each block's answers on how often the training texts hold its n-grams of one order."""
 
     def tally(row: dict) -> tuple[np.ndarray, np.ndarray]:
         block = _Block.read(row)
-        keys, ends, key_of = block.ngrams(order, bits)
+        keys, ends, key_of = block.ngrams(order)
         learned = np.repeat(block.learned, np.diff(block.offsets))[ends]
         return keys, np.bincount(key_of[learned], minlength=len(keys))
 
-    exchange = corpus_totals(blocks.drop("kept"), tally, bits, shards)
+    exchange = corpus_totals(blocks.drop("kept"), tally, _KEY_BITS, shards)
     answers = materialize(exchange)
     # The keys take far more disk than the answers, so free them before the next order's go out.
     exchange.rdd.cleanShuffleDependencies(blocking=True)
