@@ -6,27 +6,31 @@ entropy, and the cheapest language wins. A suffix automaton finds the phrases at
 """
 
 import math
+import pickle
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, count, zip_longest
+from functools import partial
+from itertools import chain, count, groupby, zip_longest
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from aeromargin.errors import DataQualityError
 from aeromargin.llm.common.arrays import utf8_bytes
 from aeromargin.llm.common.batches import prepare_workers, whole_text, with_computed
 from aeromargin.llm.common.scan import run_automaton
+from aeromargin.llm.common.storage import broadcast_if_few, store
 
 UNDETERMINED = "und"
 
 _LEVELS_PER_BIT = 16
+_PHRASES = "language_phrases"
 # One bit more than a byte has, so that an empty cell, -1, matches none.
 _LABEL_BITS = 9
 _SPACE = ord(" ")
@@ -85,12 +89,11 @@ def fit_languages(
     lang: str = "lang",
     sample_rows: int = 500,
     reference_bytes: int = 65_536,
-    max_languages: int = 64,
 ) -> list[Language]:
     """Learn each language from at most ``sample_rows`` of its distinct texts, chosen by hash.
 
     Their passages make a reference of at most ``reference_bytes``. Rows without a label or a letter
-    teach nothing. More than ``max_languages`` labels are refused, which bounds the model's size.
+    teach nothing. There may be any number of labels; their automata are compiled side by side.
     """
     prepare_workers(labelled.sparkSession)
     # A random draw per text, on a logarithmic scale, so that low levels hold few texts at any size.
@@ -100,65 +103,86 @@ def fit_languages(
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumns({"draw": F.xxhash64("text"), "level": level})
     )
-    cutoffs = _cutoffs(rows, sample_rows, max_languages)
-    if not cutoffs:
-        return []
 
-    def gather(group: pa.Table) -> pa.Table:
+    def compile_one(group: pa.Table) -> pa.Table:
         texts = group.sort_by("draw")["text"][:sample_rows].combine_chunks()
-        reference = _reference(texts, reference_bytes)
-        return pa.table({"lang": group["lang"][:1], "reference": [reference]})
+        language = Language.of(group["lang"][0].as_py(), _reference(texts, reference_bytes))
+        return pa.table({"language": [zstandard.compress(pickle.dumps(language))]})
 
-    cutoff = F.create_map(*map(F.lit, chain.from_iterable(cutoffs.items())))[F.col("lang")]
-    sample = rows.where(F.col("level") <= cutoff).distinct()
-    references = sample.groupBy("lang").applyInArrow(gather, "lang string, reference binary")
-    return [Language.of(name, bytes(reference)) for name, reference in sorted(references.collect())]
+    cutoffs = broadcast_if_few(store(_cutoffs(rows, sample_rows)))
+    sample = rows.join(cutoffs, "lang").where("level <= cutoff").distinct()
+    compiled = sample.groupBy("lang").applyInArrow(compile_one, "language binary").collect()
+    languages = (pickle.loads(zstandard.decompress(row.language)) for row in compiled)
+    return sorted(languages, key=lambda language: language.name)
 
 
 def identify_language(
-    documents: DataFrame, languages: Sequence[Language], text: str = "text"
+    documents: DataFrame,
+    languages: Sequence[Language],
+    text: str = "text",
+    group_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and its cross entropy in ``bits_per_byte``.
 
     The score is the winner's share when each extra phrase makes a language e times less likely. A
     tie goes to the first of ``languages``. A text without a letter, and any text if there are no
     languages, is ``und`` with score 0 and no entropy.
+
+    The automata are broadcast in groups of about ``group_bytes``, with one pass for each group.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(list(languages))
+    sizes = iter(np.cumsum([language.arcs.nbytes for language in languages]))
+    groups = [list(group) for _, group in groupby(languages, lambda _: next(sizes) // group_bytes)]
+    *earlier, last = map(documents.sparkSession.sparkContext.broadcast, groups or [[]])
+    documents = documents.withColumn(_PHRASES, F.array().cast("array<long>"))
+    inputs = [whole_text(text), F.col(_PHRASES)]
+    for shared in earlier:
+        counting = partial(_count_further, shared)
+        documents = store(with_computed(documents, inputs, f"{_PHRASES} array<long>", counting))
+        shared.unpersist()
+    names = np.array([language.name for language in languages], object)
+    prices = np.array([language.phrase_bits for language in languages])
     schema = "lang_pred string, score double, bits_per_byte double"
-    return with_computed(
-        documents, [whole_text(text)], schema, lambda texts: _predict(shared.value, texts)
-    )
+    judged = with_computed(documents, inputs, schema, partial(_predict, last, names, prices))
+    return judged.drop(_PHRASES)
 
 
-def _cutoffs(rows: DataFrame, sample_rows: int, max_languages: int) -> dict[str, int]:
+def _cutoffs(rows: DataFrame, sample_rows: int) -> DataFrame:
     """For each language, the level up to which it has just enough distinct texts for its sample."""
     histogram = rows.drop("text").distinct().groupBy("lang", "level").count()
-    cutoffs, taken = {}, Counter()
-    for name, level, texts in sorted(histogram.take(max_languages * 64 * _LEVELS_PER_BIT + 1)):
-        if taken[name] < sample_rows:
-            cutoffs[name] = level
-            taken[name] += texts
-    if len(cutoffs) > max_languages:
-        raise DataQualityError(f"The labels have over {max_languages} values; see max_languages.")
-    return cutoffs
-
-
-def _predict(languages: Sequence[Language], texts: pa.Array) -> dict:
-    names = np.full(len(texts), UNDETERMINED, object)
+    below = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+    needed = histogram.withColumn("below", below).where(F.col("below") < sample_rows)
+    return needed.groupBy("lang").agg(F.max("level").alias("cutoff"))
+
+
+def _phrases(
+    group: Sequence[Language], texts: pa.Array, so_far: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row per text with its phrases in the earlier languages and the group's, and its length."""
+    data, offsets = _letters(texts)
+    earlier = so_far.flatten().to_numpy().reshape(len(texts), len(so_far[0]))
+    counts = [language.count_phrases(data, offsets) for language in group]
+    return np.column_stack([earlier, *counts]), np.diff(offsets)
+
+
+def _count_further(group: Broadcast, texts: pa.Array, so_far: pa.Array) -> dict:
+    return {_PHRASES: list(_phrases(group.value, texts, so_far)[0].astype(np.int64))}
+
+
+def _predict(
+    group: Broadcast, names: np.ndarray, prices: np.ndarray, texts: pa.Array, so_far: pa.Array
+) -> dict:
+    winners = np.full(len(texts), UNDETERMINED, object)
     scores, entropies = np.zeros(len(texts)), np.full(len(texts), np.nan)
     lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    if languages and lettered.any():
-        data, offsets = _letters(texts.filter(lettered))
-        prices = np.array([language.phrase_bits for language in languages])
-        phrases = np.stack([language.count_phrases(data, offsets) for language in languages], 1)
+    if len(names) and lettered.any():
+        phrases, lengths = _phrases(group.value, texts.filter(lettered), so_far.filter(lettered))
         bits = phrases * prices
         winner, least = bits.argmin(1), bits.min(1)
-        names[lettered] = [languages[index].name for index in winner]
+        winners[lettered] = names[winner]
         scores[lettered] = 1 / np.exp((least - bits.T) / prices[winner]).sum(0)
-        entropies[lettered] = least / np.diff(offsets)
+        entropies[lettered] = least / lengths
     entropies = pa.array(entropies, mask=np.isnan(entropies))
-    return {"lang_pred": names, "score": scores, "bits_per_byte": entropies}
+    return {"lang_pred": winners, "score": scores, "bits_per_byte": entropies}
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

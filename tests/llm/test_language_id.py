@@ -1,13 +1,15 @@
 """Language identification: the parse against brute force, and accuracy on held-out texts."""
 
+import math
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aeromargin.errors import DataQualityError
 from aeromargin.llm import jobs
 from aeromargin.llm.language_id import Language, fit_languages, identify_language
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import SYLLABLES, column, documents, prose, read_rows, table, write_corpus
 
 LABELLED = "text string, lang string"
@@ -67,5 +69,42 @@ def test_the_model_is_bounded_and_unmoved_by_copies(spark):
         for given in (rows, rows[::-1] * 9)
     )
     assert np.array_equal(once.arcs, often.arcs) and (once.arcs >= 0).sum() < 3 * 900
-    with pytest.raises(DataQualityError, match="over 1 values"):
-        fit_languages(table(spark, LABELLED, [("a", "a"), ("b", "b")]), max_languages=1)
+
+
+def test_hundreds_of_languages_give_the_plain_winner_and_score_in_any_grouping(spark, tmp_path):
+    """Each language has one short text, which is then all of its reference."""
+
+    def bits(text: str, reference: str) -> float:
+        rest, phrases = f" {text}", 0
+        while rest:
+            longest = max(n for n in range(len(rest) + 1) if rest[:n] in reference)
+            rest, phrases = rest[max(longest, 1) :], phrases + 1
+        return phrases * (math.log2(len(reference) + 1) + 8)
+
+    names = [f"l{no:03d}" for no in range(200)]
+    references = [f" {prose(no, 4 + no % 5, [*SYLLABLES][no % 2])}" for no in range(200)]
+    texts, expected = [reference[8:22].strip() for reference in references[::7]], []
+    for text in texts:
+        costs = [bits(text, reference) for reference in references]
+        least, winner = min(zip(costs, range(200)))
+        odds = sum(math.exp((least - cost) / bits("", references[winner])) for cost in costs)
+        expected.append((text, names[winner], 1 / odds, least / (len(text) + 1)))
+    languages = fit_languages(table(spark, LABELLED, zip(references, names)))
+    for group_bytes in (1 << 30, 250_000):
+        found = identify_language(documents(spark, [*texts, None]), languages, "text", group_bytes)
+        assert_same_rows(found.drop("doc_id"), [*expected, (None, "und", 0.0, None)])
+
+    labelled = zip(range(200), references, names)
+    report = jobs.document_languages(spark, write_corpus(tmp_path, documents=labelled)).collect()
+    assert all(row.held_out or row.lang_pred == names[row.doc_id] for row in report)
+
+
+def test_a_periodic_text_takes_no_more_rounds_for_being_longer(monkeypatch):
+    language, step, steps = Language.of("x", b"ha" * 151), Language._step, []
+    monkeypatch.setattr(Language, "_step", lambda *given: steps.append(1) or step(*given))
+    rounds = []
+    for size in (200_000, 8_000_000):
+        data = np.frombuffer(b"ha" * (size // 2), np.uint8)
+        assert language.count_phrases(data, np.array([0, size])) == [math.ceil(size / 302)]
+        rounds.append(len(steps) - sum(rounds))
+    assert rounds[1] <= rounds[0]
