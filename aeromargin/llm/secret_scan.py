@@ -1,16 +1,17 @@
 """Finding credentials in texts, also under any number of layers of encoding.
 
 A worklist holds the layers still to scan, beginning with the text itself. Each layer yields further
-ones: itself with URL, Unicode, HTML and backslash escapes resolved, its base64 and UTF-16 runs
-decoded, and its compressed streams inflated. That goes on until nothing new appears. Each layer can
-map a span back to the layer it came from, so every finding is reported where it stands in the
-original text.
+ones: the stretches around its URL, Unicode, HTML and backslash escapes with those resolved, its
+base64 and UTF-16 runs decoded, and its compressed streams inflated. That goes on until nothing new
+appears. Each layer can map a span back to the layer it came from, so every finding is reported
+where it stands in the original text.
 """
 
 import base64
 import bz2
 import lzma
 import re
+import sys
 import zlib
 from bisect import bisect_right
 from collections import deque
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from html.entities import html5
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,12 +42,20 @@ PATTERNS = {
 # Encoded data that expands too far to be read. It counts as a finding, since it may hide one.
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
+MAX_DECODED = 1 << 26
 
 _RULES = [(kind, re.compile(pattern), *rest) for kind, (pattern, *rest) in PATTERNS.items()]
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_DIGIT = "[A-Za-z0-9+/_-]"
+_BASE64 = re.compile(rf"{_DIGIT}{{16,}}")
+_BASE64_LINES = re.compile(rf"(?:{_DIGIT}{{16,}}+\r?\n[ \t]*+(?={_DIGIT}))++{_DIGIT}+")
+# No secret and no encoding reaches across the space between two plain words.
+_PLAIN_WORD = r"""[^ %\\&+:="'\x00\xe2\xef\u200b-\u200d\ufeff！-～]++"""
+_SAFE_CUT = re.compile(rf" {_PLAIN_WORD} (?={_PLAIN_WORD} )")
+_LEAST_STRETCH = 512
+_VISIBLE = re.compile(r"\S+")
 _UTF16 = re.compile(r"(?:[\t-~]\x00){7,}[\t-~]?")
 _ESCAPE = re.compile(
-    r"""(?=[%\\&+\r\n\xe2\xef\u200b-\u200d\ufeff！-～]) (?:
+    r"""(?=[%\\&+\xe2\xef\u200b-\u200d\ufeff！-～]) (?:
         (?:%|\\x) (?P<byte>[0-9A-Fa-f]{2})
       | (?:%u|\\u|\\U0000) (?P<unit>[0-9A-Fa-f]{4})
       | \\u\{ (?P<point>[0-9A-Fa-f]{1,5}) \}
@@ -59,7 +69,6 @@ _ESCAPE = re.compile(
       | (?P<utf8>\xe2\x80[\x8b-\x8d] | \xef[\xbb-\xbd][\x80-\xbf])
       | (?P<wide>[！-～])
       | (?P<invisible>[\u200b-\u200d\ufeff])
-      | (?<=[A-Za-z0-9+/]{60}) (?P<wrap>\r?\n) (?=[A-Za-z0-9+/])
     )""",
     re.VERBOSE,
 )
@@ -100,13 +109,18 @@ class _Origin:
     above: "_Origin | None"
 
 
-def scan_secrets(documents: DataFrame, text: str = "text", max_decoded: int = 1 << 24) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, text: str = "text", max_decoded: int | None = MAX_DECODED
+) -> DataFrame:
     """Add ``secrets``: each finding's ``kind``, ``start``, ``end`` and ``encoding``.
 
     They are ordered by start, then as in ``KINDS``. ``encoding`` is empty for a secret in plain
-    sight, and else a path such as ``escapes/base64/gzip``. The layers of a text may add up to
-    ``max_decoded`` characters plus 32 times its length; what lies beyond is reported as ``opaque``.
-    So is a layer that is still undecoded after eight times as much has been read and written.
+    sight, and else a path such as ``escapes/base64/gzip``.
+
+    ``max_decoded`` guards against decompression bombs, and ``None`` lifts it. A text's layers may
+    hold that many characters, plus 32 times its length, and eight times as many may be read and
+    written. Past that, what has been decoded is still scanned, and the whole of every encoded part
+    that is left undecided is reported as ``opaque``. So masking never leaves a secret behind.
     """
 
     def kernel(texts: pa.Array) -> dict:
@@ -116,7 +130,10 @@ def scan_secrets(documents: DataFrame, text: str = "text", max_decoded: int = 1
 
 
 def redact_secrets(
-    documents: DataFrame, text: str = "text", mask: str = "[SECRET]", max_decoded: int = 1 << 24
+    documents: DataFrame,
+    text: str = "text",
+    mask: str = "[SECRET]",
+    max_decoded: int | None = MAX_DECODED,
 ) -> DataFrame:
     """Add ``secrets`` as ``scan_secrets`` does, and ``redacted``: the text with each one masked.
 
@@ -132,10 +149,10 @@ def redact_secrets(
     return with_computed(documents, [whole_text(text)], f"{_FINDINGS}, redacted string", kernel)
 
 
-def find_secrets(text: str, max_decoded: int = 1 << 24) -> list[Finding]:
+def find_secrets(text: str, max_decoded: int | None = MAX_DECODED) -> list[Finding]:
     """The findings of one text."""
     worklist, seen, findings = deque([(text, None)]), set(), []
-    allowance = max_decoded + 32 * len(text)
+    allowance = sys.maxsize - 1 if max_decoded is None else max_decoded + 32 * len(text)
     # Streams that overlap or repeat add no layer, but would still take quadratic time to read.
     effort = 8 * allowance
     while worklist:
@@ -158,22 +175,21 @@ def find_secrets(text: str, max_decoded: int = 1 << 24) -> list[Finding]:
                 # Half is left, so that a bomb cannot shield the rest of the text.
                 allowance //= 2
                 findings.append(source)
-            else:
+            elif encoding != "escapes":
                 allowance -= len(inner)
-                worklist.append((inner, _Origin(encoding, locate, origin)))
+            worklist.append((inner, _Origin(encoding, locate, origin)))
     return _without_echoes(findings)
 
 
 def _unwrap(layer: str, origin: _Origin | None, allowance: Callable[[], int]) -> Iterator[tuple]:
     """The layers right inside ``layer``: encoding, content, span mapping and the span decoded."""
-    if _ESCAPE.search(layer):
-        yield "escapes", *_unescaped(layer)
+    yield from _unescaped_stretches(layer)
+    wrapped_until = 0
     for run in _BASE64.finditer(layer):
-        # Letters glued to the front of a run put it out of step, so try each of the four phases.
-        for start in range(run.start(), min(run.start() + 4, run.end() - 15)):
-            end = run.end() - ((run.end() - start) % 4 == 1)
-            inner = base64.urlsafe_b64decode(layer[start:end] + "==").decode("latin-1")
-            yield "base64", inner, partial(_base64_span, start), run.span()
+        yield from _base64_layers([run])
+        if run.start() >= wrapped_until and (lines := _BASE64_LINES.match(layer, run.start())):
+            wrapped_until = lines.end()
+            yield from _base64_layers(list(_VISIBLE.finditer(layer, *lines.span())))
     if "\x00" in layer:
         for run in _UTF16.finditer(layer):
             yield "utf16", run[0][::2], partial(_utf16_span, run.start()), run.span()
@@ -216,10 +232,25 @@ def _inflate_bare(data: memoryview, most: int) -> bytes:
     return content if len(content) == most or inflater.eof and not inflater.unused_data else b""
 
 
-def _unescaped(layer: str) -> tuple[str, Callable, tuple[int, int]]:
+def _unescaped_stretches(layer: str) -> Iterator[tuple]:
+    """Only the text around an escape is read again, so depth costs the same in any document."""
+    begin = end = 0
+    while escape := _ESCAPE.search(layer, end):
+        while end <= escape.start():
+            cut = _SAFE_CUT.search(layer, end + _LEAST_STRETCH)
+            begin, end = end, cut.end() if cut else len(layer)
+        inner, locate = _unescaped(layer, begin, end)
+        if end < len(layer) and _COMPRESSED.search(inner):
+            # A stream may hold plain words, and nothing but inflating it tells where it ends.
+            end = len(layer)
+            inner, locate = _unescaped(layer, begin, end)
+        yield "escapes", inner, locate, (begin, end)
+
+
+def _unescaped(layer: str, begin: int, end: int) -> tuple[str, Callable]:
     """Resolve one level of escapes. The result is a row of parts, copied or resolved in turn."""
-    parts, sources, targets = [], [0], [0]
-    for escape in _ESCAPE.finditer(layer):
+    parts, sources, targets = [], [begin], [0]
+    for escape in _ESCAPE.finditer(layer, begin, end):
         for part in (layer[sources[-1] : escape.start()], _resolved(escape)):
             parts.append(part)
             targets.append(targets[-1] + len(part))
@@ -230,15 +261,15 @@ def _unescaped(layer: str) -> tuple[str, Callable, tuple[int, int]]:
         start = sources[part] + position - targets[part]
         return start, sources[part + 1] if part % 2 else start + 1
 
-    def locate(start: int, end: int) -> tuple[int, int]:
-        return source_of(start)[0], source_of(end - 1)[1]
+    def locate(start: int, stop: int) -> tuple[int, int]:
+        return source_of(start)[0], source_of(stop - 1)[1]
 
-    return "".join(parts) + layer[sources[-1] :], locate, (sources[1], sources[-1])
+    return "".join(parts) + layer[sources[-1] : end], locate
 
 
 def _resolved(escape: re.Match) -> str:
     form = escape.lastgroup
-    if form in ("invisible", "wrap"):
+    if form == "invisible":
         return ""
     if form == "spaces":
         return " "
@@ -253,8 +284,23 @@ def _resolved(escape: re.Match) -> str:
     return chr(int(escape[form], 10 if form == "decimal" else 16))
 
 
-def _base64_span(run_start: int, start: int, end: int) -> tuple[int, int]:
-    return run_start + start * 4 // 3, run_start - (-end * 4 // 3)
+def _base64_layers(lines: list[re.Match]) -> Iterator[tuple]:
+    """What a run of one line or of several decodes to."""
+    digits, starts = "".join(line[0] for line in lines), [line.start() for line in lines]
+    before = list(accumulate((len(line[0]) for line in lines), initial=0))
+
+    def source_of(digit: int) -> int:
+        line = bisect_right(before, digit) - 1
+        return starts[line] + digit - before[line]
+
+    def locate(phase: int, start: int, end: int) -> tuple[int, int]:
+        return source_of(phase + start * 4 // 3), source_of(phase - (-end * 4 // 3) - 1) + 1
+
+    # Letters glued to the front of a run put it out of step, so try each of the four phases.
+    for phase in range(min(4, len(digits) - 15)):
+        end = len(digits) - ((len(digits) - phase) % 4 == 1)
+        inner = base64.urlsafe_b64decode(digits[phase:end] + "==").decode("latin-1")
+        yield "base64", inner, partial(locate, phase), (starts[0], lines[-1].end())
 
 
 def _utf16_span(run_start: int, start: int, end: int) -> tuple[int, int]:

@@ -8,8 +8,9 @@ import html
 import json
 import lzma
 import random
+import re
 import zlib
-from urllib.parse import quote, quote_plus
+from urllib.parse import quote, quote_plus, unquote
 
 import pytest
 import zstandard
@@ -19,7 +20,7 @@ from hypothesis import strategies as st
 from aeromargin.llm import jobs, secret_scan
 from aeromargin.llm.secret_scan import find_secrets, redact_secrets
 from tests.comparison import assert_as_specified
-from tests.llm.corpus import ODD_TEXTS, column, documents, read_rows, write_corpus
+from tests.llm.corpus import ODD_TEXTS, column, documents, prose, read_rows, write_corpus
 
 ACCESS_KEY, HEX_KEY = "AKIA" + "MADEUP00" * 2, "0123456789abcdef" * 2
 
@@ -29,6 +30,7 @@ WRAPPERS = {
     "entities": lambda data: b"".join(b"&#%d;" % byte for byte in data),
     "base64": base64.b64encode,
     "base64 lines": base64.encodebytes,
+    "narrow base64": lambda data: b"\r\n  ".join(re.findall(b".{1,40}", base64.b64encode(data))),
     "base64 in a url": lambda data: quote(base64.b64encode(data), safe="").encode(),
     "gzip": lambda data: base64.urlsafe_b64encode(gzip.compress(data, mtime=0)),
     "zlib": lambda data: quote(zlib.compress(data)).encode(),
@@ -123,6 +125,67 @@ def test_layers_have_no_depth_limit():
     assert deepest == ("assign", 608, 614, "/".join(["escapes"] * 301))
 
 
+@pytest.mark.parametrize("filler", ["", prose(0, 75_000), "#" * 100_000], ids=len)
+def test_a_deeply_wrapped_secret_is_found_in_a_text_of_any_length(filler):
+    wrapped = "password=madeup.value"
+    for _ in range(81):
+        wrapped = quote(wrapped)
+    # The escapes pile up into a run of digits, which counts as hex.
+    expected = [("hex", f"{'25' * 80}3"), ("assign", "madeup.value")]
+    assert spans(f"{filler} {wrapped} {filler}") == expected
+
+
+def test_all_that_is_left_undecided_is_covered():
+    text = f"{prose(0, 500)} token%{'25' * 800}3Dabcdef {prose(1, 500)}"
+    covered = dict(spans(text, max_decoded=0))["opaque"]
+    assert "token%" in covered and "abcdef" in covered and len(covered) < len(text) - 5000
+    assert spans(text, max_decoded=None)[1:] == [("assign", "abcdef")]
+
+
+def test_both_ends_of_a_large_stream_are_scanned_and_the_start_of_a_bomb():
+    packed = gzip.compress(b"token=abcdef " + b"made up " * 2_250_000 + ACCESS_KEY.encode())
+    text = base64.b64encode(packed).decode()
+    assert list(dict(spans(text))) == ["assign", "access"]
+    assert list(dict(spans(text, max_decoded=10**5))) == ["assign", "opaque"]
+
+
+def plain_findings(text: str) -> list[tuple]:
+    found = [
+        (match.start(group), rank, kind, match.end(group))
+        for rank, (kind, (pattern, group, least)) in enumerate(secret_scan.PATTERNS.items())
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
+    ]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def kinds_at_any_depth(text: str) -> set[str]:
+    """A plain recursion over whole texts, for URL escapes and base64."""
+    inner = [unquote(text, "latin-1")]
+    for run in re.findall("[A-Za-z0-9+/_-]{16,}", text):
+        phases = (run[skip:] for skip in range(4) if len(run) - skip >= 16)
+        whole = (digits[: len(digits) - (len(digits) % 4 == 1)] for digits in phases)
+        inner += [base64.urlsafe_b64decode(digits + "==").decode("latin-1") for digits in whole]
+    deeper = (kinds_at_any_depth(layer) for layer in inner if layer != text)
+    return {kind for kind, _, _ in plain_findings(text)}.union(*deeper)
+
+
+SHARDS = ["token", " ", " ", "a b", "=", "%3D", "%20", "%25", "3D", "'", "abcdef", ACCESS_KEY[:12]]
+NESTED = st.recursive(
+    st.sampled_from([*SHARDS, "token %3D abcdef", HEX_KEY[:13]]),
+    lambda inner: st.lists(inner, max_size=12).map("".join)
+    | inner.map(quote)
+    | inner.map(lambda text: base64.urlsafe_b64encode(text.encode()).decode()),
+)
+
+
+@settings(max_examples=400)
+@given(st.lists(NESTED, min_size=3).map("".join), st.integers(0, 40))
+def test_scanning_stretches_finds_what_decoding_whole_texts_finds(nested, shift):
+    text = "a " * (256 - shift) + nested
+    assert set(dict(spans(text))) == kinds_at_any_depth(text)
+
+
 def test_a_stream_that_inflates_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setattr(secret_scan, "_inflate", lambda form, data, most: (bytes(data), len(data)))
     text = base64.b64encode(b"\x1f\x8b\x08 token=abcdef").decode()
@@ -151,3 +214,6 @@ def test_the_report_keeps_plain_findings_apart_from_decoded_ones(spark, medium_d
     first, plain = report.where("doc_id = 0").first(), "assign:6:38,hex:6:38"
     assert first.base_sha256 == hashlib.sha256(plain.encode()).hexdigest()
     assert first.spans == f"{plain},assign:48:54"
+    listed = (",".join("%s:%d:%d" % one for one in plain_findings(text or "")) for text in texts)
+    digests = [hashlib.sha256(one.encode()).hexdigest() for one in listed]
+    assert column(report, "base_sha256") == digests
