@@ -3,13 +3,15 @@
 The standard library's parser streams a page's events into lines, one per block of text. Each line
 gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and split by
 a clustered threshold, and the dense lines mark the regions of the page that hold its content.
+
+Tags, class names and landmarks are hints. They weigh the ratios of their lines, and select nothing.
 """
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ _UNSEEN = set(
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_CELLS = {"td", "th"}
 _CONTAINERS = set("article body div main td".split())
 _BLOCKS = (
     set(
@@ -56,8 +59,6 @@ _DESCRIPTIVE_CLASS = re.compile(
     r"\b(?:category|has|no|tag|with)[-_]\S*|\bcomments[-_](?:open|closed)\b"
     r"|\b(?:content|layout)[-_]sidebar[-_](?:left|right|wrap)\S*"
 )
-# The whole classes and ids by which a block calls itself the content.
-_CONTENT_NAMES = set("article content entry main main-content maincontent post story".split())
 # The headings that open a part of the page that is not the article's.
 _FURNITURE_HEADING = re.compile(
     r"(?:(?:\d+ |reader |user )?comments?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
@@ -70,34 +71,57 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 
-_RIVAL_SHARE = 0.25
+# The weight of a line in an element that is surely furniture, and in one that may be.
+_SURELY, _MAYBE = 0.01, 0.3
+# A name of at least this length also counts at the start of a word, as in commentlist.
+_STEMS = tuple(name for name in _FURNITURE_NAMES if len(name) >= 6)
+# An element wraps the page if it has this share of its text; with the headline in it, the second.
+_WRAPPER_SHARE, _HEADED_SHARE = 0.8, 0.3
+# A block and one wrapper cost a line nothing, and no line counts for more than a long paragraph.
+_FREE_TAGS, _TOP_RATIO = 4, 100.0
+# In an article's header, a line below this part of the threshold is a byline and not a lead.
+_LEAD_PART = 0.25
 
 
-@dataclass(slots=True)
-class _Place:
-    """An open element, with what it inherits from those around it."""
+@dataclass(slots=True, eq=False)
+class Region:
+    """An element that groups lines. Its ``weight`` is the least ``hint`` at or above it."""
 
     tag: str = ""
-    block: str = ""
-    container: int = 0
-    outer_container: int = 0
-    article: int = 0
-    main: int = 0
-    lines_before: int = 0
-    furniture: str = ""
-    linked: bool = False
-    unseen: bool = False
+    parent: "Region | None" = None
+    hint: float = 1.0
+    weight: float = 1.0
+    chars: int = 0
+    has_blocks: bool = False
+    has_headline: bool = False
 
 
 @dataclass(slots=True)
-class _Line:
-    """A block of text. ``own_chars`` leaves out links, and is 0 for furniture."""
+class Line:
+    """A block of text. ``own_chars`` leaves out links; ``landmark`` is article, main or empty."""
 
     text: str
     own_chars: int
     tags: int
-    place: _Place
-    eligible: bool
+    block: str
+    landmark: str
+    in_header: bool
+    region: Region
+
+
+@dataclass(slots=True)
+class _Place:
+    """An open element, with what it inherits from those around it."""
+
+    region: Region
+    tag: str = ""
+    block: str = ""
+    landmark: str = ""
+    lines_before: int = 0
+    in_header: bool = False
+    in_code: bool = False
+    linked: bool = False
+    unseen: bool = False
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", smoothing: float = 1.0) -> DataFrame:
@@ -116,15 +140,55 @@ def extract_main_text(pages: DataFrame, html: str = "html", smoothing: float = 1
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The main text of one page."""
+    lines = read_lines(html)
+    if not any(line.own_chars and line.region.weight > _SURELY for line in lines):
+        return ""
+    weights = line_weights(lines)
+    ratios = weights * tag_ratios(lines)
+    # Furniture neither lends density to its neighbours nor borrows theirs.
+    density = weights * np.maximum(gaussian_smooth(ratios, smoothing), ratios)
+    threshold = cluster_threshold(weights * gaussian_smooth(ratios, smoothing))
+    kept = content(lines, density >= threshold, ratios >= _LEAD_PART * threshold)
+    return "\n\n".join(line.text for line in kept)
+
+
+def read_lines(html: str) -> list[Line]:
+    """The page's blocks of visible text, each in the region by which it is judged."""
     reader = _LineReader()
     reader.feed(_MARKED_SECTION.sub("<!", _HUGE_REFERENCE.sub("\ufffd", html)))
     reader.close()
-    ratios = np.array([line.own_chars / max(line.tags, 1) for line in reader.lines])
-    if not ratios.any():
-        return ""
-    density = np.where(ratios > 0, np.log1p(gaussian_smooth(ratios, smoothing)), 0)
-    dense = density >= cluster_threshold(density)
-    return "\n\n".join(line.text for line in _content(reader.lines, dense))
+    page, *regions = reader.regions
+    for region in reversed(regions):
+        region.parent.chars += region.chars
+        region.parent.has_headline |= region.has_headline
+    judged_as = {page: page}
+    for region in regions:
+        if _is_wrapper(region, page):
+            region.hint = 1.0
+        region.weight = min(region.hint, region.parent.weight)
+        # A section is a part of what holds it, and a box around a single line is a paragraph.
+        is_part = region.hint == 1 and (region.tag not in _CONTAINERS or not region.has_blocks)
+        judged_as[region] = judged_as[region.parent] if is_part else region
+    for line in reader.lines:
+        line.region = judged_as[line.region]
+    return reader.lines
+
+
+def tag_ratios(lines: list[Line]) -> np.ndarray:
+    """Each line's characters outside links, per tag."""
+    ratios = [line.own_chars / max(line.tags, _FREE_TAGS) for line in lines]
+    return np.minimum(ratios, _TOP_RATIO)
+
+
+def line_weights(lines: list[Line]) -> np.ndarray:
+    """What the hints make of each line. The more a landmark holds, the less the rest weighs."""
+    weights = np.array([line.region.weight for line in lines])
+    chars = np.array([line.own_chars for line in lines])
+    for landmarks in (["article"], ["article", "main"]):
+        outside = np.array([line.landmark not in landmarks for line in lines])
+        if any(line.landmark == landmarks[-1] for line in lines):
+            weights[outside] *= (weights * chars)[outside].sum() / (weights * chars).sum()
+    return weights
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -140,34 +204,57 @@ def cluster_threshold(values: np.ndarray) -> float:
     return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1))]
 
 
-def _content(lines: list[_Line], dense: np.ndarray) -> list[_Line]:
-    """Widen the dense lines to the regions they lie in, which keeps headings and short blocks."""
-    regions, weights = _regions(lines, dense), Counter()
-    for line, region, is_dense in zip(lines, regions, dense):
-        if is_dense and region is not None:
-            weights[region] += line.own_chars
-    least = _RIVAL_SHARE * max(weights.values())
-    inside = [at for at, region in enumerate(regions) if weights[region] >= least]
-    first, last = inside[0], inside[-1]
-    while first and lines[first - 1].place.block in _HEADINGS and not lines[first].place.article:
-        first -= 1
-    return [line for line in lines[first : last + 1] if line.eligible]
-
-
-def _regions(lines: list[_Line], dense: np.ndarray) -> list[int | None]:
-    """Each line's article or main element, if dense lines lie in one; else its container."""
-    for landmark in ("article", "main"):
-        regions = [getattr(line.place, landmark) or None for line in lines]
-        if any(region and is_dense for region, is_dense in zip(regions, dense)):
-            return regions
-    sizes = Counter(line.place.container for line in lines)
-    # A division that holds nothing but one run of text serves as a paragraph.
-    return [
-        place.outer_container
-        if place.block == "div" and sizes[place.container] == 1
-        else place.container
-        for place in (line.place for line in lines)
-    ]
+def content(lines: list[Line], dense: np.ndarray, substantial: np.ndarray) -> list[Line]:
+    """Widen the dense lines to the regions they lie in, which keeps headings and short blocks.
+
+    A region counts if most of its text is dense, or if no other has more dense text.
+    """
+    all_chars, dense_chars = Counter(), Counter()
+    for line, is_dense in zip(lines, dense):
+        if line.own_chars:
+            all_chars[line.region] += line.own_chars
+            dense_chars[line.region] += line.own_chars * bool(is_dense)
+    core = max(dense_chars, key=lambda one: (dense_chars[one], one.weight, all_chars[one]))
+    chosen = {core} | {one for one in all_chars if 2 * dense_chars[one] > all_chars[one]}
+    first, *_, last = [at for at, line in enumerate(lines) if line.region in chosen] * 2
+
+    def belongs(at: int) -> bool:
+        line = lines[at]
+        if line.region not in chosen and line.region.weight < core.weight:
+            return False
+        if line.block in _HEADINGS:
+            return True
+        if line.own_chars:
+            return substantial[at] or not line.in_header
+        cells = [one for one in lines[max(at - 1, 0) : at + 2] if one.block in _CELLS]
+        return dense[at] or line.block in _CELLS and any(cell.own_chars for cell in cells)
+
+    span = range(_opening(lines, first, last, belongs), last + 1)
+    return [lines[at] for at in span if belongs(at)]
+
+
+def _opening(lines: list[Line], first: int, last: int, belongs: Callable[[int], bool]) -> int:
+    """Where the content begins: at its headline, if nothing but text lies between the two."""
+    if any(line.block == "h1" for line in lines[first : last + 1]):
+        return first
+    for at in range(first - 1, -1, -1):
+        if not belongs(at) or lines[at].landmark != lines[first].landmark:
+            break
+        if lines[at].block == "h1":
+            return at
+        if lines[at].block in _HEADINGS and at + 1 == first:
+            first = at
+    return first
+
+
+def _is_wrapper(region: Region, page: Region) -> bool:
+    """Whether an element holds the page, whatever its name. Some frameworks wrap it in a form."""
+    if region.tag in _FURNITURE and region.tag != "form":
+        return False
+    if region.has_headline and region.chars >= _HEADED_SHARE * page.chars:
+        return True
+    is_unsure = region.hint == _MAYBE or region.tag == "form"
+    return is_unsure and region.chars >= _WRAPPER_SHARE * page.chars
 
 
 class _LineReader(HTMLParser):
@@ -175,8 +262,9 @@ class _LineReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.lines: list[_Line] = []
-        self._open, self._open_tags, self._numbers = [_Place()], Counter(), count(1)
+        self.lines: list[Line] = []
+        self.regions = [Region()]
+        self._open, self._open_tags = [_Place(self.regions[0])], Counter()
         self._parts, self._own_chars, self._tags, self._after_break = [], 0, 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -215,23 +303,24 @@ class _LineReader(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Place:
         place = replace(self._open[-1], tag=tag, lines_before=len(self.lines))
-        furniture = tag if tag in _FURNITURE else _named_furniture(tag, attrs)
+        hint = _named_hint(tag, attrs) if attrs and not place.in_code else 1.0
+        if tag == "header" and place.landmark:
+            place.in_header, hint = True, 1.0
+        elif tag in _FURNITURE:
+            hint = _SURELY
         if tag in _BLOCKS:
-            place.block = tag
-        if tag in _CONTAINERS:
-            place.outer_container, place.container = place.container, next(self._numbers)
-        if tag == "main" or attrs.get("role") == "main":
-            place.main, place.furniture = next(self._numbers), ""
-        elif tag == "article" and not furniture and place.furniture in ("", "form"):
-            # Some frameworks wrap the whole page in a form.
-            place.article, place.furniture = place.article or next(self._numbers), ""
-        elif furniture and tag in _BLOCKS and place.furniture in ("", "form", "header"):
-            place.furniture = furniture
-        elif place.furniture == "form" and tag in _BLOCKS and _is_named_content(attrs):
-            place.furniture = ""
+            place.block, place.region.has_blocks = tag, True
+            if tag in _CONTAINERS or tag == "section" or hint < 1:
+                place.region = Region(tag, place.region, hint)
+                self.regions.append(place.region)
+        if tag == "article":
+            place.landmark = tag
+        elif tag == "main" or attrs.get("role") == "main":
+            place.landmark = place.landmark or "main"
+        place.in_code |= tag in ("code", "pre")
         place.linked |= tag == "a" and "href" in attrs
-        inline_furniture = bool(furniture) and tag not in _BLOCKS
-        place.unseen |= tag in _UNSEEN or inline_furniture or _is_hidden(attrs)
+        is_inline_furniture = hint == _SURELY and tag not in _BLOCKS
+        place.unseen |= tag in _UNSEEN or is_inline_furniture or _is_hidden(attrs)
         return place
 
     def _leave(self, tag: str) -> None:
@@ -243,41 +332,48 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         text, place = " ".join("".join(self._parts).split()), self._open[-1]
         if text:
-            is_heading = place.block in _HEADINGS
-            if is_heading and place.block != "h1" and _FURNITURE_HEADING.fullmatch(text):
+            if place.block in _HEADINGS - {"h1"} and _FURNITURE_HEADING.fullmatch(text):
                 self._disown_section()
-            is_headline = is_heading and place.article and place.furniture == "header"
-            is_prose = self._own_chars or is_heading or place.block == "p"
-            eligible = bool(is_prose and (is_headline or not place.furniture))
-            self.lines.append(_Line(text, self._own_chars * eligible, self._tags, place, eligible))
+            region = place.region
+            region.has_blocks |= region.chars > 0
+            region.has_headline |= place.block == "h1"
+            region.chars += self._own_chars
+            where = place.block, place.landmark, place.in_header, region
+            self.lines.append(Line(text, self._own_chars, self._tags, *where))
             self._tags = 0
         self._parts, self._own_chars, self._after_break = [], 0, False
 
     def _disown_section(self) -> None:
-        """If the line at hand is the first of a section or division, make that furniture."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].lines_before < len(self.lines):
+        """If the line at hand is the first of a section or division, that is furniture."""
+        for place in reversed(self._open):
+            if place.lines_before < len(self.lines):
                 return
-            if self._open[depth].tag in ("section", "div"):
-                for place in self._open[depth:]:
-                    place.furniture = "heading"
+            if place.tag in ("section", "div"):
+                place.region.hint = _SURELY
                 return
 
 
-def _is_named_content(attrs: dict[str, str | None]) -> bool:
-    names = " ".join(attrs.get(key) or "" for key in ("class", "id"))
-    return not _CONTENT_NAMES.isdisjoint(names.lower().split())
+def _named_hint(tag: str, attrs: dict[str, str | None]) -> float:
+    """The weight that an element's class, id and role give it.
 
-
-def _named_furniture(tag: str, attrs: dict[str, str | None]) -> str:
-    """The word by which an element's class, id or role calls it furniture, if there is one."""
-    if not attrs or tag in ("html", "body", "main"):
-        return ""
-    # The id of a heading is usually made from its own words.
+    A name made of furniture words alone is sure. One that has others too, such as side-effects, may
+    just as well be a topic or a layout.
+    """
+    if tag in ("html", "body", "main"):
+        return 1.0
+    # The id of a heading is usually made from its own words, and so is that of a section.
     keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(attrs.get(key) or "" for key in keys))
-    words = (word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names))
-    return next((word for word in words if word in _FURNITURE_NAMES), "")
+    hint = 1.0
+    for key in keys:
+        for name in _DESCRIPTIVE_CLASS.sub("", attrs.get(key) or "").split():
+            words = [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)]
+            telling = [word in _FURNITURE_NAMES for word in words if word]
+            if telling and all(telling):
+                return _SURELY
+            is_suspect = any(telling) or any(word.startswith(_STEMS) for word in words)
+            if is_suspect and (tag, key) != ("section", "id"):
+                hint = _MAYBE
+    return hint
 
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:

@@ -1,14 +1,16 @@
 """Main-text extraction. All pages are made up."""
 
 import html
+import math
 import re
+import statistics
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aeromargin.llm import jobs
+from aeromargin.llm import html_text, jobs
 from aeromargin.llm.html_text import (
     cluster_threshold,
     extract_main_text,
@@ -56,6 +58,88 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+def paragraphs(*texts: str) -> str:
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+FIVE, INTRO, OUTRO = [prose(no, 45) for no in range(10, 15)], prose(15, 14), prose(16, 20)
+STORY, TOLD = f"<h1>Title</h1>{paragraphs(*FIVE)}", ["Title", *FIVE]
+REMARKS = "".join(f"<li><b>Ann</b> <a href=/u>wrote</a><p>{prose(no, 9)}</p>" for no in range(3))
+LINKED = [f"<a href=/{no}>Page {no}</a>" for no in range(4)]
+
+# Pages that their names and landmarks describe wrongly, or not at all, with their blocks.
+MISLEADING = [
+    (f'<div class="container sidebar-right"><article>{STORY}</article></div><p>{ASIDE}', TOLD),
+    (f'<div class="page header-fixed"><div>{STORY}</div></div><ul>{LINKS}</ul><p>{ASIDE}', TOLD),
+    (f"<div id=content>{STORY}</div><article><h2>Next</h2><p>{ASIDE}</p></article>", TOLD),
+    (
+        f"<ul>{LINKS}</ul><div><h1>Title</h1><p>{INTRO}</p></div><div>{paragraphs(*FIVE)}</div>"
+        f"<div><p>{OUTRO}</p></div><ul>{LINKS}</ul><div>Imprint</div>",
+        ["Title", INTRO, *FIVE, OUTRO],
+    ),
+    (
+        f'<article>{STORY}<section id="side-effects"><h2>Side effects</h2><p>Few.</p></section>'
+        f'<section id="social-impact"><p>{OUTRO}</p></section></article>',
+        [*TOLD, "Side effects", "Few.", OUTRO],
+    ),
+    (
+        f"<article><header><h1>Title</h1><p>By Ann</p><p>{INTRO}</p></header>{paragraphs(*FIVE)}"
+        '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+        f"<table><tr><td>{LINKED[0]}<td>12</table></article>",
+        ["Title", INTRO, *FIVE, "x = 1 # one", "Page 0", "12"],
+    ),
+    (f'<main>{STORY}<div id="disqus_thread"><ol>{REMARKS}</ol></div></main>', TOLD),
+    (f'<main>{STORY}<div><ol class="commentlist">{REMARKS}</ol></div></main>', TOLD),
+    (f"<main>{paragraphs(*LINKED)}{STORY}{paragraphs(*LINKED)}</main>", TOLD),
+    (f"<div>{paragraphs(FIRST, LINKED[0], SECOND)}</div>", [FIRST, "Page 0", SECOND]),
+]
+
+
+@pytest.mark.parametrize(("page", "blocks"), MISLEADING, ids=range(len(MISLEADING)))
+def test_density_overrules_names_and_needs_none(page, blocks):
+    assert main_text(page).split("\n\n") == blocks
+    assert main_text(re.sub(r' (class|id)=("[^"]*"|\w+)', "", page)).split("\n\n") == blocks
+
+
+def test_a_name_weighs_down_comments_that_are_as_dense_as_the_article():
+    remarks = f'<ol class="commentlist"><li>{FIRST}<li>{SECOND}</ol>'
+    assert main_text(f"<article>{STORY}{remarks}</article>").split("\n\n") == TOLD
+
+
+@pytest.mark.parametrize(
+    ("step", "without"),
+    [
+        ("tag_ratios", lambda lines: np.array([float(line.own_chars > 0) for line in lines])),
+        ("gaussian_smooth", lambda values, deviation: values),
+        ("cluster_threshold", lambda values: 1e-9),
+    ],
+)
+def test_no_step_of_the_method_can_be_left_out(monkeypatch, step, without):
+    monkeypatch.setattr(html_text, step, without)
+    assert sum(main_text(page).split("\n\n") != blocks for page, blocks in MISLEADING) >= 2
+
+
+@given(st.lists(st.tuples(st.integers(1, 600), st.integers(0, 20)), min_size=1, max_size=12))
+def test_without_hints_the_content_spans_the_lines_that_a_plain_count_finds_dense(shapes):
+    """Each line has a box of its own, so nothing is added by widening."""
+    ratios = [min(chars / (2 * marks + 4), 100) for chars, marks in shapes]
+    bell = {gap: math.exp(-gap * gap / 2) for gap in range(-3, 4)}
+    smooth = [
+        sum(bell.get(to - at, 0) * ratio for to, ratio in enumerate(ratios)) / sum(bell.values())
+        for at in range(len(ratios))
+    ]
+
+    def spread(cut: float) -> float:
+        centre = statistics.mean(value for value in smooth if value >= cut)
+        return sum((value - centre * (value >= cut)) ** 2 for value in smooth)
+
+    cut = min(smooth, key=spread) - 1e-9
+    dense = [at for at in range(len(shapes)) if max(smooth[at], ratios[at]) >= cut]
+    page = "".join(f"<div><p>{'<i></i>' * marks}{'x' * chars}</p></div>" for chars, marks in shapes)
+    expected = ["x" * chars for chars, _ in shapes[dense[0] : dense[-1] + 1]]
+    assert main_text(f"<body>{page}").split("\n\n") == expected
+
+
 def test_a_heading_amid_the_article_ends_nothing():
     page = f"<div><p>{FIRST}</p><h2>Comments</h2><p>{SECOND}</p></div>"
     assert main_text(page) == f"{FIRST}\n\nComments\n\n{SECOND}"
