@@ -1,5 +1,7 @@
 """The pipeline, and what every job and stage does with odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 import corpus_pipeline
@@ -20,6 +22,7 @@ JOBS = [
     jobs.secret_findings,
     jobs.duplicate_classes,
     jobs.quality_scores,
+    jobs.token_file_index,
 ]
 
 ODD_ROWS = [(n, text, [None, "ka", "or"][n % 3], None, None) for n, text in enumerate(ODD_TEXTS)]
@@ -115,6 +118,26 @@ def test_a_stage_keeps_extra_columns_of_any_name(spark, odd_dir, stage, copies_l
     assert sum(not row.text for row in rows) == empty_left
 
 
+def test_texts_of_megabytes_and_periodic_ones_pass_through_every_job_and_stage(spark, tmp_path):
+    texts = [prose(0, 300_000), "ha" * 500_000, f"{prose(1, 60)} {'-' * 1_000_000}"]
+    data_dir = write_corpus(
+        tmp_path,
+        documents=zip((0, 1, 4), texts, ("ka", "ha", "ka")),
+        pages=[(no, None, f"<p>{text}") for no, text in enumerate(texts)],
+        benchmark=[(1, prose(7, 20))],
+    )
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda job: job(spark, data_dir).toArrow(), [corpus_pipeline.run, *JOBS])
+    assert {len(result) for result in results} == {3}
+
+
+def test_hundreds_of_languages_pass_through_the_first_stage(spark, tmp_path):
+    rows = [(no, prose(no, 12), f"l{no}") for no in range(200)]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    docs = jobs.read_table(spark, data_dir, "documents")
+    assert corpus_pipeline.keep_known_languages(spark, docs, data_dir).count() == 200
+
+
 def test_odd_rows_are_tokenized_despite_clashing_columns(spark, odd_dir):
     docs = jobs.read_table(spark, odd_dir, "documents").selectExpr("*", "1 token_ids", "2 decoded")
     rows = corpus_pipeline.tokenize(spark, docs, odd_dir).collect()

@@ -1,20 +1,31 @@
 """The quality rules and the tree classifier: exact counts, and accuracy on held-out labels."""
 
+import math
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from aeromargin.llm import jobs, quality_rules
-from aeromargin.llm.common.arrays import logistic
-from aeromargin.llm.common.words import Words
+from aeromargin.llm.common.arrays import logistic, mix, window_hashes
+from aeromargin.llm.common.words import Words, string_hashes
 from aeromargin.llm.quality_rules import apply_quality_rules, fit_ngram_classifier
-from aeromargin.llm.quality_trees import Boosting, boost, fit_quality_forest, score_quality
+from aeromargin.llm.quality_trees import (
+    Boosting,
+    boost,
+    document_statistics,
+    fit_quality_forest,
+    score_quality,
+)
 from tests.comparison import assert_as_specified
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, read_rows, table, write_corpus
 
 LABELS = "doc_id long, quality int"
+WORD = re.compile(r"[^ \t-\r]+")
 
 
 def test_the_counts_and_base_rules_are_exact(spark, small_dir, tmp_path):
@@ -39,6 +50,62 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
     assert np.array_equal(buckets[own], alone[0]) and np.array_equal(values[own], alone[1])
 
 
+def test_every_probability_is_that_of_a_plain_count_of_ngrams(spark, small_dir):
+    def probability(text: str) -> float:
+        words = string_hashes(pa.array(WORD.findall(text), pa.string()))
+        characters, buckets = mix(np.array(list(map(ord, text)), np.uint32)), Counter()
+        for hashes, width in ((words, 1), (words, 2), (characters, 2), (characters, 3)):
+            buckets.update(each >> 46 for each in window_hashes(hashes, width).tolist())
+        total = buckets.total()
+        terms = (model.weights[at] * math.sqrt(count / total) for at, count in buckets.items())
+        return 1 / (1 + math.exp(-model.bias - sum(terms)))
+
+    texts, labels = (jobs.read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    model = fit_ngram_classifier(texts, labels)
+    everything = texts.select("doc_id", "text").union(documents(spark, ODD_TEXTS))
+    for row in apply_quality_rules(everything, model).collect():
+        assert row.probability == pytest.approx(probability(row.text or ""))
+        assert row.kept == (row.probability >= 0.5 and not row.base_failed)
+
+
+def test_the_statistics_are_those_of_plain_counting(small_dir):
+    def described(text: str) -> list[float]:
+        words, lines = WORD.findall(text), list(filter(WORD.search, text.split("\n")))
+        triples = list(zip(words, words[1:], words[2:]))
+        uses, seen = Counter(triples), Counter(text)
+        repeated = {at + k for at, one in enumerate(triples) if uses[one] > 1 for k in range(3)}
+        kinds = ["#*$%&|<>", string.ascii_uppercase, string.digits, ".,;:", "!?"]
+        kinds += [string.punctuation, [each for each in seen if not each.isascii()]]
+        per_character = [len("".join(words)), *(sum(map(seen.__getitem__, kind)) for kind in kinds)]
+        per_word = [len("".join(words)), len(repeated), sum(map(str.__eq__, words, words[1:]))]
+        per_word += [len(set(words)), max(Counter(words).values(), default=0)]
+        per_line = [len(words), len(lines) - len(set(lines))]
+        sizes = [len(text), len(words), len(lines)]
+        shares = zip(sizes, (per_character, per_word, per_line))
+        return sizes + [part / max(size, 1) for size, parts in shares for part in parts]
+
+    texts = [*ODD_TEXTS[1:], *(row["text"] for row in read_rows(small_dir, "documents"))]
+    assert np.allclose(document_statistics(pa.array(texts)), list(map(described, texts)))
+
+
+def test_a_split_is_the_best_of_all_that_a_plain_search_tries():
+    draw = np.random.default_rng(1)
+    for _ in range(20):
+        points, labels = draw.integers(0, 6, (200, 3)).astype(float), draw.integers(0, 2, 200)
+        chance = (labels.sum() + 1) / 202
+
+        def worth(feature: int, threshold: float) -> float:
+            right = points[:, feature] > threshold
+            return sum(
+                (side - chance).sum() ** 2 / (len(side) * chance * (1 - chance) + 1)
+                for side in (labels[right], labels[~right])
+            )
+
+        stump = boost(points, labels, Boosting(trees=1, depth=1))
+        best = max(worth(feature, cut) for feature in range(3) for cut in range(5))
+        assert worth(stump.features[0, 0], stump.thresholds[0, 0]) == pytest.approx(best)
+
+
 def test_calibration_recovers_the_true_odds():
     draw = np.random.default_rng(0)
     margins = draw.normal(size=20_000)
