@@ -64,7 +64,7 @@ class Extracts:
         by_header: bool = False,
     ) -> "Extracts":
         """From files that were read in splits, as ``sources.csv_folder`` gives them."""
-        lines, splits = _with_splits(lines)
+        splits = _splits(lines)
         headers = splits.where("lines_before = 0").selectExpr("file_id", "text AS header")
         headed = files.join(headers, "file_id", "left")
         if by_header:
@@ -114,7 +114,7 @@ def lines_of_texts(files: DataFrame, tasks: int | None = None) -> DataFrame:
 
 def lines_of_splits(lines: DataFrame) -> DataFrame:
     """The numbered lines of files that were read in splits."""
-    return _numbered_by_split(*_with_splits(lines))
+    return _numbered_by_split(lines, _splits(lines))
 
 
 def raw_cells(lines: DataFrame) -> DataFrame:
@@ -131,14 +131,13 @@ def raw_cells(lines: DataFrame) -> DataFrame:
     return lines.where("line_text != ''").select("*", cells).select("file_id", "line_no", *cell)
 
 
-def _with_splits(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines, their serials pinned, and each split's ``lines_before`` and first ``text``."""
-    lines = scratch_table(lines)
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split's ``lines_before`` and first ``text``: all that the first pass keeps."""
     in_file = Window.partitionBy("file_id").orderBy("split")
     before = F.sum("length").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     extent = formulas(length="count(*)", start="min(serial)", text="min_by(line_text, serial)")
     splits = lines.groupBy("file_id", "split").agg(*extent)
-    return lines, materialize(splits.withColumn("lines_before", or_zero(before)))
+    return materialize(splits.withColumn("lines_before", or_zero(before)))
 
 
 def _numbered_by_split(lines: DataFrame, splits: DataFrame) -> DataFrame:

@@ -86,6 +86,16 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A scan of files whose tasks read the same byte ranges, in the same order, in every query.
+
+    Spark would otherwise deal the splits out anew each time, by the cores that it has then. So a
+    row keeps its serial number from one pass to the next, and after a retry, with nothing stored.
+    """
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few rows, such as a model's coefficients. Sent as Arrow, they need no Python workers."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeromargin.functions import formulas
 from aeromargin.functions.csv_text import has_csv_name
 from aeromargin.schemas import STRING, declare
-from aeromargin.session import literal_rows
+from aeromargin.session import literal_rows, with_fixed_splits
 from aeromargin.sources.folders import Folder
 
 
@@ -23,6 +23,7 @@ def read_csv_folder(
 
     Files are read as plain text, so Spark cuts a large one into splits. A line has ``file_id``,
     ``split`` (its split's byte offset), ``serial`` (consecutive within a split) and ``line_text``.
+    They are the same however often the lines are read.
     """
     folder = Folder(spark, root)
     sources = [folder.resolve(name) for name in dict.fromkeys(files)] or [folder]
@@ -53,7 +54,7 @@ def read_csv_folder(
         feed=unlabelled if files else F.coalesce(subfolder, unlabelled),
         fault=F.when(~has_csv_name(name), "not_csv").when(F.col("hidden"), "hidden_name"),
     )
-    return listed.select(*about), lines
+    return listed.select(*about), with_fixed_splits(lines)
 
 
 def _listing(source: DataFrame) -> DataFrame:
