@@ -26,6 +26,7 @@ _OPTION_HELP = {
     "aliases": "further column names, each as feed.field=NAME",
     "allowed_drift": "the largest passing gap, as a fraction of the reported cost",
     "as_of": "the last month that the model may see",
+    "buckets": "into how many parts a new table divides each month; a merge rewrites whole parts",
     "carrier": "the airline's code",
     "closed_at": "the instant of the close",
     "configuration": "a name in allocation_settings, or a YAML or JSON policy file",
@@ -48,7 +49,7 @@ _OPTION_HELP = {
     "min_share": "the smallest part of all tickets to report",
     "min_tickets": "the fewest tickets that give a market a median",
     "month": "the month, as YYYY-MM",
-    "multi_line": "cells may hold line breaks; each file is then read by one task",
+    "multi_line": "cells may hold line breaks, which takes one more pass over the files",
     "passes": "how often months and markets are scaled",
     "pause_at": "the month before which the first run stops",
     "pct": "the signed change in fuel expense, in percent",
@@ -56,8 +57,9 @@ _OPTION_HELP = {
     "places": "the length of each list",
     "points": "signed changes in load factor, in percentage points",
     "policy": "a YAML or JSON file of burn rates and weights",
+    "rebuild": "build the facts anew from the raw tables first",
     "refit": "fit the model anew, instead of using the stored one",
-    "scenario": "shocked, or baseline to take a shock back",
+    "scenario": "baseline, or shocked for the stored fuel shock",
     "seed": "another seed draws another sample",
     "segments": "the CSV file of segment facts",
     "strict": "stop on an impossible period, or a month without financials",

@@ -17,5 +17,9 @@ class DataQualityError(AeromarginError):
     """A strict run or a gate found data that must not be used."""
 
 
+class StaleDataError(AeromarginError):
+    """A stored table is out of date, and the job lacks what it would take to refresh it."""
+
+
 class ArgumentError(AeromarginError, ValueError):
     """A job was given an argument that makes no sense."""

@@ -30,11 +30,16 @@ def split_lines(text: Column) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether each of a line's cells is quoted as a whole or holds no quote."""
+    return line.rlike(_WELL_QUOTED_LINE)
+
+
 def split_cells(line: Column) -> Column:
     """A line's cells, still in their quotes; null if the line is badly quoted."""
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     plain = ~line.contains('"')
-    return F.when(plain, F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), quoted_cells)
+    return F.when(plain, F.split(line, ",")).when(is_well_quoted(line), quoted_cells)
 
 
 def unquote(cell: Column) -> Column:

@@ -74,9 +74,13 @@ def kept_costs(raw: DataFrame, unit: Column | float, carrier: str | None = None)
     return with_clean_carrier(raw.where(is_valid_period("quarter")), carrier).withColumns(totals)
 
 
-def kept_tickets(raw: DataFrame, carrier: str | None = None) -> DataFrame:
-    """Tickets with three-character airports and numeric ``passengers`` and ``revenue``."""
-    usable = raw.where(is_valid_period("quarter") & all_filled(*MARKET))
+def kept_tickets(raw: DataFrame, carrier: str | None = None, any_period: bool = False) -> DataFrame:
+    """Tickets with three-character airports and numeric ``passengers`` and ``revenue``.
+
+    With ``any_period``, all rows with an impossible period come along, so that they can be counted.
+    """
+    is_valid, has_market = is_valid_period("quarter"), all_filled(*MARKET)
+    usable = raw.where(has_market | ~is_valid if any_period else has_market & is_valid)
     numbers = {"passengers": amount("passengers"), "revenue": amount("market_fare")}
     rows = with_clean_carrier(usable, carrier)
     return rows.withColumns({**short_market(), **numbers}).drop("market_fare")

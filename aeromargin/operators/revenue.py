@@ -3,11 +3,12 @@
 ``routes`` are segments with their market's fare columns, as ``fares.with_fares`` gives them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
-from aeromargin.functions.numbers import finite, ratio, sums
+from aeromargin.functions.codes import short_market
+from aeromargin.functions.numbers import finite, ratio, sums, weighted_mean
 from aeromargin.functions.periods import is_valid_period, year_and_quarter
 from aeromargin.operators.allocation import with_revenue
 from aeromargin.operators.conform import with_clean_carrier
@@ -40,80 +41,74 @@ def coverage_report(routes: DataFrame) -> DataFrame:
     return classes.withColumn("rpm_share", F.when(month_rpms > 0, F.col("rpms") / month_rpms))
 
 
-def reported_revenue(raw: DataFrame) -> DataFrame:
-    """Each carrier-quarter's booked revenue, where positive. A filing sent twice counts once."""
-    filings = _distinct_filings(raw).withColumn("reported", finite("passenger_revenue"))
-    return filings.groupBy(CARRIER_QUARTER).agg(*sums("reported")).where("reported > 0")
+def flown_quarters(segments: DataFrame, revenue: DataFrame, sampling: DataFrame) -> DataFrame:
+    """Each flown carrier-quarter's ``reported`` revenue and ``declared_rate``, where positive.
 
+    The rate is the mean of the units' rates, weighted by their passengers. One above 1 is a
+    percentage, and one beyond 0 to 100 is skipped. A filing that was sent twice counts twice.
+    """
 
-def sampling_rates(raw: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each flown carrier-quarter's ``sampling_rate``: its units' rates, weighted by passengers.
+    def quarterly(raw: DataFrame, name: str, total: Column) -> DataFrame:
+        filings = with_clean_carrier(raw.where(is_valid_period("quarter")))
+        return filings.groupBy(CARRIER_QUARTER).agg(total.alias(name)).where(f"{name} > 0")
 
-    A rate above 1 is a percentage, and one of 0 says nothing about the markets that were sampled. A
-    quarter without a rate takes the carrier's mean; a carrier without any counts as fully sampled.
-    """
-    rate = "if(sampling_rate > 1, sampling_rate / 100, sampling_rate)"
-    totals = formulas(
-        sampled=f"sum(ticketed_passengers * {rate})", ticketed="sum(ticketed_passengers)"
+    usable = "CASE WHEN sampling_rate BETWEEN 0 AND 100 THEN sampling_rate END"
+    rate = weighted_mean(f"{usable} / if(sampling_rate > 1, 100, 1)", "ticketed_passengers")
+    reported = quarterly(revenue, "reported", F.sum(finite("passenger_revenue")))
+    return (
+        segments.withColumns(year_and_quarter())
+        .select(CARRIER_QUARTER)
+        .distinct()
+        .join(reported, CARRIER_QUARTER, "left")
+        .join(quarterly(sampling, "declared_rate", rate), CARRIER_QUARTER, "left")
     )
-    usable = (finite("ticketed_passengers") > 0) & F.expr(f"{rate} > 0 AND {rate} <= 1")
-    declared = _distinct_filings(raw).where(usable).groupBy(CARRIER_QUARTER).agg(*totals)
-    flown = segments.withColumns(year_and_quarter()).select(CARRIER_QUARTER).distinct()
-    own = F.expr("sampled / ticketed")
-    # A carrier has only one row per quarter by now.
-    best_known = F.coalesce(own, F.avg(own).over(Window.partitionBy("carrier")), F.lit(1.0))
-    quarters = flown.join(declared, CARRIER_QUARTER, "left")
-    return quarters.select(*CARRIER_QUARTER, best_known.alias("sampling_rate"))
 
 
-def estimate_both_ways(routes: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each route's whole revenue ``by_yield``, grossed up from the sample, and ``by_fare``.
+def caveats(quarters: DataFrame) -> DataFrame:
+    """The :func:`flown_quarters` that cannot be tied out, or that count as fully sampled."""
+    gaps = formulas(lacks_revenue="reported IS NULL", lacks_rate="declared_rate IS NULL")
+    return quarters.select(*CARRIER_QUARTER, *gaps).where("lacks_revenue OR lacks_rate")
+
 
-    Where a market has no tickets to go by, both methods keep the fallback yield.
+def estimate_both_ways(routes: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Each route's whole ``yield_revenue``, grossed up from the sample, and its ``fare_revenue``.
+
+    The fallback yield stands for all passengers already, and is not grossed up. A market gets it if
+    it has no tickets, or no passenger miles to divide them by.
     """
-    priced = with_revenue(routes.selectExpr("*", "yield_est IS NOT NULL AS is_sampled"))
+    market = Window.partitionBy(*CARRIER_MONTH, *short_market().values())
+    is_sampled = F.col("yield_est").isNotNull() & (F.sum("rpms").over(market) > 0)
+    priced = with_revenue(routes.withColumn("is_sampled", is_sampled))
+    rates = quarters.selectExpr(*CARRIER_QUARTER, "coalesce(declared_rate, 1) AS sampling_rate")
     by_yield = "if(is_sampled, revenue / sampling_rate, revenue)"
-    estimates = formulas(by_yield=by_yield, by_fare=f"coalesce(pax * avg_fare, {by_yield})")
+    by_fare = f"coalesce(pax * avg_fare, {by_yield})"
+    estimates = formulas(yield_revenue=by_yield, fare_revenue=by_fare)
     rated = join_summary(priced.withColumns(year_and_quarter()), rates, CARRIER_QUARTER)
-    return rated.select(*SEGMENT_KEY, *estimates)
+    return rated.select(*SEGMENT_KEY, "sampling_rate", *estimates)
 
 
-def choose_methods(estimates: DataFrame, reported: DataFrame) -> DataFrame:
+def choose_methods(estimates: DataFrame, quarters: DataFrame) -> DataFrame:
     """Per carrier: each method's summed quarterly gap to the reported revenue, and the closer one.
 
-    Gaps are fractions of that revenue. The yield wins ties, and where nothing was reported.
+    Errors are fractions of that revenue. The yield wins ties, and where nothing was reported.
     """
-    quarters = (
+    totals = (
         estimates.withColumns(year_and_quarter())
         .groupBy(CARRIER_QUARTER)
-        .agg(*sums("by_yield", "by_fare"))
+        .agg(*sums("yield_revenue", "fare_revenue"))
     )
-    gaps = formulas(
-        yield_gap="sum(abs(by_yield - reported)) / sum(reported)",
-        fare_gap="sum(abs(by_fare - reported)) / sum(reported)",
+    errors = formulas(
+        yield_error="sum(abs(yield_revenue - reported)) / sum(reported)",
+        fare_error="sum(abs(fare_revenue - reported)) / sum(reported)",
     )
-    method = F.when(F.expr("fare_gap < yield_gap - 1e-9"), BY_FARE).otherwise(BY_YIELD)
-    carriers = quarters.join(reported, CARRIER_QUARTER, "left").groupBy("carrier").agg(*gaps)
+    method = F.when(F.expr("fare_error < yield_error - 1e-9"), BY_FARE).otherwise(BY_YIELD)
+    carriers = totals.join(quarters, CARRIER_QUARTER).groupBy("carrier").agg(*errors)
     return carriers.withColumn("method", method)
 
 
 def restate_margins(economics: DataFrame, estimates: DataFrame, methods: DataFrame) -> DataFrame:
     """Every route's revenue and margin under its carrier's chosen method."""
     routes = join_summary(economics.join(estimates, SEGMENT_KEY), methods, ["carrier"])
-    revenue = f"if(method = '{BY_FARE}', by_fare, by_yield)"
-    return routes.select(
-        *SEGMENT_KEY,
-        "method",
-        "yield_gap",
-        "fare_gap",
-        *formulas(
-            baseline_margin="margin",
-            revenue=revenue,
-            total_cost="total_cost",
-            margin=f"{revenue} - total_cost",
-        ),
-    )
-
-
-def _distinct_filings(raw: DataFrame) -> DataFrame:
-    return with_clean_carrier(raw.where(is_valid_period("quarter")).drop("received_at").distinct())
+    revenue = f"if(method = '{BY_FARE}', fare_revenue, yield_revenue)"
+    results = formulas(revenue=revenue, total_cost="total_cost", margin=f"{revenue} - total_cost")
+    return routes.select(*estimates.columns, "yield_error", "fare_error", "method", *results)

@@ -19,9 +19,10 @@ GRID_FUEL_PCTS = (-10, 0, 10)
 GRID_LF_POINTS = (-2, 0, 2)
 
 
-def shock_fuel(financials: DataFrame, month: str, pct: float) -> DataFrame:
-    """Move one month's fuel expense by a signed percentage. Gallons and other months stay."""
-    factor = F.when(F.col("month") == month, 1 + pct / 100).otherwise(1.0)
+def shock_fuel(financials: DataFrame, month: str | None, pct: float) -> DataFrame:
+    """Move one month's fuel expense, or each month's, by a signed percentage. Gallons stay."""
+    is_shocked = F.lit(True) if month is None else F.col("month") == month
+    factor = F.when(is_shocked, 1 + pct / 100).otherwise(1.0)
     return financials.withColumn("fuel_expense", F.col("fuel_expense") * factor)
 
 

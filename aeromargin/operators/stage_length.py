@@ -59,6 +59,11 @@ def stage_curve(staged: DataFrame, carrier_months: DataFrame) -> DataFrame:
     )
 
 
+def monthly_curves(economics: DataFrame) -> DataFrame:
+    """The eight bins of every carrier-month in ``economics``, which must hold all of its fleets."""
+    return stage_curve(with_stage(economics), economics.select(CARRIER_MONTH).distinct())
+
+
 def peer_benchmark(economics: DataFrame) -> DataFrame:
     """Each route beside all carriers' routes of the same month and stage bin."""
     routes = materialize(

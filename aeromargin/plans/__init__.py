@@ -8,3 +8,6 @@ finds; without one it works in a new folder under ``spark.checkpoint.dir``.
 DEFAULT_CARRIER = "WN"
 DEFAULT_MONTH = "2023-07"
 DEFAULT_FUEL_PCT = 10.0
+
+BASELINE = "baseline"
+SHOCKED = "shocked"

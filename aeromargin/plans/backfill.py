@@ -12,6 +12,8 @@ from aeromargin.plans.facts import BASE_FACTS, StoredFacts, stored_facts
 from aeromargin.policy import AllocationPolicy
 from aeromargin.schemas import ECONOMICS, INT, declare
 from aeromargin.session import literal_rows, scratch_dir
+from aeromargin.sources.commits import committing
+from aeromargin.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +21,9 @@ log = logging.getLogger(__name__)
 class Backfill:
     """The table ``economics_history`` and the record of which of its months are complete.
 
-    A month's marker is written after its rows. A month without one is invisible to :meth:`read`,
-    whatever files it has, and the next run replaces it. Without a ``policy``, each month follows
-    the one under which it was closed.
+    A month's marker is written after its rows, and names the versions of its facts. A month without
+    one, or whose facts have changed since, is invisible to :meth:`read`, whatever files it has, and
+    the next run replaces it. Without a ``policy``, each month follows that of its close.
     """
 
     def __init__(self, facts: StoredFacts, policy: AllocationPolicy | None = None):
@@ -41,28 +43,36 @@ class Backfill:
         run_no = len(self._runs.names()) + 1
         self._runs.mark(f"run-{run_no}")
         due = list(takewhile(lambda month: not should_stop(month), self.pending()))
+        versions = self.facts.versions
         for year, of_year in groupby(due, key=lambda month: month[:4]):
             months = list(of_year)
             economics = self.facts.allocate_months(months, self.policy)
-            self.table.replace_partitions(economics.withColumn("run_no", F.lit(run_no)))
+            with committing(self.table.parent) as commit:
+                self.table.stage(commit, economics.withColumn("run_no", F.lit(run_no)))
+                self.table.publish(commit, [f"month={month}" for month in months])
             for month in months:
-                self._complete_months.mark(month)
+                self._complete_months.mark(month, _rests_on(versions, month))
             log.info("Backfill run %d completed %d months of %s", run_no, len(months), year)
         return due
 
     def pending(self) -> list[str]:
-        """The months that have financials and are not complete yet."""
-        self.facts.ensure(*BASE_FACTS)
+        """The months that have financials, or once had, and are not complete."""
+        complete = self._complete()
         months = {row.month for row in self.facts.financials.select("month").distinct().collect()}
-        return sorted(months - set(self._complete_months.names()))
+        return sorted(months.union(self._complete_months.names()).difference(complete))
 
     def read(self) -> DataFrame:
         """The stored rows of the complete months."""
-        complete = self._complete_months.names()
+        complete = self._complete()
         if not complete:
             return literal_rows(self.facts.spark, [], self.table.schema)
         return self.table.read().where(F.col("month").isin(complete))
 
+    def _complete(self) -> list[str]:
+        self.facts.ensure(*BASE_FACTS)
+        versions, done = self.facts.versions, self._complete_months
+        return [month for month in done.names() if done.note(month) == _rests_on(versions, month)]
+
 
 def economics_backfill_restart(
     spark: SparkSession,
@@ -87,3 +97,7 @@ def economics_backfill_restart(
     resumed = start()
     resumed.run()
     return resumed.read().drop("carrier")
+
+
+def _rests_on(versions: Versions, month: str) -> str:
+    return ", ".join(f"{fact} {versions.of(fact, month).version}" for fact in BASE_FACTS)

@@ -6,36 +6,38 @@ summaries do not depend on each other, so they are computed side by side.
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromargin.errors import ArgumentError, DataQualityError
-from aeromargin.functions.periods import months_of_quarter, split_month
+from aeromargin.errors import ArgumentError, DataQualityError, StaleDataError
+from aeromargin.functions.periods import is_valid_period, months_of_quarter, split_month
 from aeromargin.operators.allocation import allocate, allocate_to
 from aeromargin.operators.fares import build_fares, quarterly_tickets, with_fares, with_ticket_fares
 from aeromargin.operators.financials import build_financials, combine_filings
 from aeromargin.operators.segments import build_segments
+from aeromargin.plans.closes import BASE_FACTS, Close, Orders
 from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.plans.notices import log_findings
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
-from aeromargin.schemas import CARRIER_MONTH
 from aeromargin.session import materialize, side_by_side
 from aeromargin.sources import feeds
-from aeromargin.sources.tables import Table
+from aeromargin.sources.commits import committed_note, committing
+from aeromargin.sources.versions import OTHER_MONTHS, Revision, Settings, Versions, revising
 from aeromargin.sources.warehouse import Warehouse, stored_carriers
+from aeromargin.sources.withdrawn import Withdrawals
 
 log = logging.getLogger(__name__)
 
-BASE_FACTS = ("segments", "financials", "fares")
-
-# A fact's folder has a marker for each month that is built, or one for all of them. In the
-# economics, a marker's note is the policy under which its months were closed.
-_BUILT, _ALL_MONTHS = "_BUILT_", "all"
+_FEEDS = {
+    "segments": [feeds.TRAFFIC],
+    "financials": [feeds.FUEL, feeds.COSTS],
+    "fares": [feeds.TICKETS],
+}
 _LATEST_POLICY = "latest_policy.json"
 
 
@@ -57,6 +59,13 @@ class Facts:
         needed = [summary for fact, summary in summaries.items() if fact in {"segments", *names}]
         side_by_side(self.spark, *(partial(getattr, self, summary) for summary in needed))
 
+    def behind(self, name: str) -> Inputs:
+        """The inputs, for a job that sets their rows beside the base fact that they make.
+
+        Call it before reading any fact.
+        """
+        return self.inputs
+
     @cached_property
     def segments(self) -> DataFrame:
         """The segment facts."""
@@ -101,16 +110,27 @@ class Facts:
         return allocate_to(self.routes, self.segments, self.filings)
 
 
+@dataclass(frozen=True)
+class _Span:
+    """The months of a fact that are to be built: ``months``, or else all but the ``kept``."""
+
+    months: Sequence[str] | None = None
+    kept: Sequence[str] = ()
+
+
 class StoredFacts(Facts):
-    """Facts in a warehouse. One that is not there yet is built and stored when it is first used.
+    """Facts in a warehouse. One that is missing or stale is built and stored when it is first used.
 
-    With ``months``, which must be whole quarters, only those are needed, and only those are built.
+    A fact is stale once the segments that it was made with have changed, or a filing that bears on
+    it has been withdrawn. With ``months``, which must be whole quarters, only those are needed, and
+    only those are built.
     """
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse, months: Sequence[str] | None = None):
         super().__init__(inputs)
         self.warehouse = warehouse
         self.months = months
+        self.close = Close(warehouse)
 
     @property
     def segments(self) -> DataFrame:
@@ -131,91 +151,95 @@ class StoredFacts(Facts):
 
     @property
     def economics(self) -> DataFrame:
-        """The closed months as they were closed. The others are closed now, like the latest."""
-        table = self.warehouse.economics
-        if not table.is_complete():
-            return self.store_all_months(self.policy_of(_ALL_MONTHS))
-        if not _is_built(table):
-            self.close_again([month for month in self.flown_months() if not self.is_closed(month)])
-        return table.read()
+        """The current economics, each month under the policy of its close."""
+        return self.closed("economics")[0]
+
+    @property
+    def versions(self) -> Versions:
+        """What is stored now, and what each month of it rests on."""
+        return Versions.read(self.warehouse.folder)
 
     def scan_segments(self) -> DataFrame:
         return self.segments
 
-    def rebuild(self, *names: str, keep_built: bool = False) -> None:
-        """Build and store the named base facts. With ``keep_built``, stored months stay."""
-        if not _is_built(self.warehouse.segments, self.months):
-            names = {"segments", *names}
-
-        def store(name: str, rows: DataFrame) -> None:
-            _store(getattr(self.warehouse, name), rows, self.months, keep_built=keep_built)
-
-        def flown() -> DataFrame:
-            segments = self.segments
-            return segments.where(F.col("month").isin(*self.months)) if self.months else segments
-
-        summarise = {
-            "fares": lambda: self.ticket_totals,
-            "segments": lambda: store("segments", build_segments(self.inputs.traffic())),
-            "financials": lambda: self.filings,
-        }
-        finish = {
-            "fares": lambda: store("fares", build_fares(self.ticket_totals, flown())),
-            "financials": lambda: store("financials", build_financials(self.filings, flown())),
+    def behind(self, name: str) -> Inputs:
+        """If the raw tables have changed since the fact was built, it is built again first."""
+        self.ensure(name)
+        inputs, versions = self._inputs_as_before(), self.versions
+        stamps = (versions.of(name, month) for month in self.months or versions.months())
+        states = {stamp.settings.get("state") for stamp in stamps}
+        if None in states:
+            raise StaleDataError(f"The stored {name} were not made from raw tables.")
+        if states != {inputs.state(_FEEDS[name])}:
+            log.warning("The raw tables have changed since the %s were built", name)
+            self._build(inputs, {name: _Span(self.months)})
+        return inputs
+
+    def rebuild(self, *names: str) -> None:
+        """Build and store the named base facts from the inputs as they are now."""
+        self._build(self.inputs, self._due(["segments"]) | dict.fromkeys(names, _Span(self.months)))
+
+    def ensure(self, *names: str, stored_only: bool = False) -> None:
+        """Build what is stale of the named base facts and, unless ``stored_only``, is missing."""
+        spans = self._due(names, stored_only)
+        if absent := self.inputs.absent([feed for name in spans for feed in _FEEDS[name]]):
+            raise StaleDataError(
+                f"The {' and '.join(spans)} in {self.warehouse.folder.path} are missing or out of "
+                f"date, and cannot be built without {', '.join(absent)}"
+            )
+        if spans:
+            self._build(self._inputs_as_before(), spans)
+
+    def refresh(self) -> None:
+        """Bring all that is stored up to date, and add nothing to it."""
+        self.ensure(*BASE_FACTS, stored_only=True)
+        self.close.update(self.months)
+
+    def closed(
+        self, *names: str, months: Sequence[str] | None = None, orders: Orders | None = None
+    ) -> list[DataFrame]:
+        """The named tables of the close, current and at one version, once ``orders`` are made.
+
+        Months that are still open are closed first, under the policy of the latest close.
+        """
+        self.ensure(*BASE_FACTS)
+        months = months or self.months
+        policies = self.policies(months or self.versions.months())
+        economics = {month: {"policy": asdict(policy)} for month, policy in policies.items()}
+        self.close.update(months, {"economics": economics, **(orders or {})})
+        return self.close.read(*names, months=months)
+
+    def policies(self, months: Iterable[str]) -> dict[str, AllocationPolicy]:
+        """The policy of each month's close; failing that the latest close's, or the standard."""
+        versions, latest = self.versions, self._latest_policy()
+        stamps = {month: versions.of("economics", month) for month in months}
+        return {
+            month: AllocationPolicy(**stamp.settings["policy"]) if stamp else latest
+            for month, stamp in stamps.items()
         }
-        for phase in (summarise, finish):
-            side_by_side(self.spark, *(step for name, step in phase.items() if name in names))
-
-    def ensure(self, *names: str) -> None:
-        """Build those of the named base facts that the warehouse lacks."""
-        tables = (getattr(self.warehouse, name) for name in names)
-        missing = [table.name for table in tables if not _is_built(table, self.months)]
-        if missing:
-            self.rebuild(*missing, keep_built=True)
-
-    def flown_months(self) -> list[str]:
-        """The months that the stored segments have a partition for."""
-        self.ensure("segments")
-        partitions = self.warehouse.segments.folder.matches("month=*")
-        return [partition.removeprefix("month=") for partition in partitions]
-
-    def is_closed(self, month: str) -> bool:
-        """Whether the month has been allocated and stored, even if that gave no rows."""
-        return _is_built(self.warehouse.economics, [month])
-
-    def policy_of(self, month: str) -> AllocationPolicy:
-        """The policy of the month's close; failing that the latest close's, or the standard one."""
-        closes = self.warehouse.economics.folder
-        note = closes.note(_BUILT + month) or closes.note(_BUILT + _ALL_MONTHS)
-        note = note or self.warehouse.folder.note(_LATEST_POLICY)
-        return AllocationPolicy(**json.loads(note)) if note else STANDARD_POLICY
 
     def allocate_months(
-        self,
-        months: Sequence[str],
-        policy: AllocationPolicy | None = None,
-        financials: DataFrame | None = None,
+        self, months: Sequence[str], policy: AllocationPolicy | None = None
     ) -> DataFrame:
-        """Allocate some months from only their files. ``financials`` replaces the stored ones.
+        """Allocate some months from only their files, without storing them.
 
         Without a ``policy``, each month follows that of its close.
         """
         self.ensure(*BASE_FACTS)
-        facts = (self.segments, self.financials if financials is None else financials, self.fares)
+        facts, policies = (self.segments, self.financials, self.fares), self.policies(months)
 
         def allocated(alike: Iterable[str], under: AllocationPolicy) -> DataFrame:
             wanted = F.col("month").isin(*alike)
             return allocate(*(fact.where(wanted) for fact in facts), under)
 
-        spells = groupby(months, lambda month: policy or self.policy_of(month))
-        parts = [allocated(alike, under) for under, alike in spells]
-        return reduce(DataFrame.unionByName, parts) if parts else allocated([], STANDARD_POLICY)
+        spells = groupby(months, lambda month: policy or policies[month])
+        return reduce(DataFrame.unionByName, (allocated(alike, under) for under, alike in spells))
 
     def has_financials(self, month: str, strict: bool = False) -> bool:
         """Whether the month can be allocated. If not, log an error or, if ``strict``, raise it."""
         split_month(month)
         self.ensure(*BASE_FACTS)
-        if not self.financials.where(F.col("month") == month).isEmpty():
+        if f"month={month}" in self.warehouse.financials.partitions():
             return True
         message = f"{month} has no financials, so there are no costs to allocate"
         if strict:
@@ -231,47 +255,121 @@ class StoredFacts(Facts):
         A month that has no financials is stored empty, whatever an earlier close had put there.
         """
         self.has_financials(month, strict)
-        self._close(self.allocate_months([month], policy), [month], policy)
-        return self.warehouse.economics.read().where(F.col("month") == month)
-
-    def close_again(self, months: Sequence[str]) -> None:
-        """Allocate and store the months from the facts as they are now, each under its policy."""
-        if months:
-            table = self.warehouse.economics
-            table.replace_months(self.allocate_months(months), months)
-            for month in months:
-                table.folder.mark(_BUILT + month, _as_note(self.policy_of(month)))
-            log.info("Stored %d economics rows for %d months", table.rows_written, len(months))
+        return self._close([month], policy, {})
 
     def store_all_months(self, policy: AllocationPolicy = STANDARD_POLICY) -> DataFrame:
-        """Allocate every month that has financials, and overwrite the stored economics."""
-        self.ensure(*BASE_FACTS)
-
-        def store() -> None:
-            economics = allocate(self.segments, self.financials, self.fares, policy)
-            self._close(economics, self.months, policy)
-
-        side_by_side(self.spark, store, self.report_unallocated)
-        return self.warehouse.economics.read()
+        """Allocate every month that has financials, and overwrite the stored economics.
 
-    def report_unallocated(self) -> None:
-        """Store the flown carrier-months that lack financials, as ``unallocated_months``."""
-        flown = self.segments.groupBy(CARRIER_MONTH).agg(F.expr("count(*) AS segments"))
-        left_out = flown.join(self.financials, CARRIER_MONTH, "left_anti")
-        stored = self.warehouse.save("unallocated_months", left_out)
-        log_findings(stored, "flown carrier-months left out for lack of financials")
+        The flown carrier-months that lack them are stored as ``unallocated_months``.
+        """
+        self.ensure(*BASE_FACTS)
+        months = self.months or self.versions.months()
+        economics = self._close(months, policy, {"unallocated_months": dict.fromkeys(months, {})})
+        left_out = self.close.table("unallocated_months").read()
+        log_findings(left_out, "flown carrier-months left out for lack of financials")
+        return economics
+
+    def _close(self, months: Sequence[str], policy: AllocationPolicy, orders: Orders) -> DataFrame:
+        economics = dict.fromkeys(months, {"policy": asdict(policy)})
+        self.close.update(months, {"economics": economics, **orders}, redo=True)
+        if policy != self._latest_policy():
+            with committing(self.warehouse.folder) as commit:
+                commit.note(_LATEST_POLICY, json.dumps(asdict(policy)))
+        return self.close.read("economics", months=months)[0]
+
+    def _latest_policy(self) -> AllocationPolicy:
+        note = committed_note(self.warehouse.folder, _LATEST_POLICY)
+        return AllocationPolicy(**json.loads(note)) if note else STANDARD_POLICY
 
-    def _close(
-        self, economics: DataFrame, months: Sequence[str] | None, policy: AllocationPolicy
-    ) -> None:
-        _store(self.warehouse.economics, economics, months, _as_note(policy))
-        self.warehouse.folder.mark(_LATEST_POLICY, _as_note(policy))
+    def _due(self, names: Iterable[str], stored_only: bool = False) -> dict[str, _Span]:
+        """What has to be built of the segments, and of the named facts that are made with them."""
+        versions, spans, resegmented = self.versions, {}, set()
+        needed = self.months or versions.months()
+
+        def is_due(name: str, month: str) -> bool:
+            stamp = versions.of(name, month)
+            if not stamp:
+                return not stored_only
+            withdrawn = self.inputs.withdrawn_from(_FEEDS[name], month)
+            is_behind = stamp.settings.get("withdrawn", withdrawn) != withdrawn
+            return is_behind or month in resegmented or versions.is_stale(name, month)
+
+        for name in (name for name in BASE_FACTS if name in {"segments", *names}):
+            due = {month for month in needed if is_due(name, month)}
+            due.update(*map(months_of_quarter, due - {OTHER_MONTHS}))
+            if OTHER_MONTHS in due:
+                spans[name] = _Span(kept=[month for month in needed if month not in due])
+            elif due:
+                spans[name] = _Span(sorted(due))
+            if name == "segments":
+                resegmented = due
+        return spans
+
+    def _inputs_as_before(self) -> Inputs:
+        """The inputs, with the cost unit that was stated when the financials were last built."""
+        stamps = self.versions.stamps.get("financials", {}).values()
+        stated = next(filter(None, (stamp.settings.get("cost_unit") for stamp in stamps)), None)
+        return self.inputs.changed(cost_unit=stated) if stated else self.inputs
+
+    def _build(self, inputs: Inputs, spans: Mapping[str, _Span]) -> None:
+        """Write the facts beside the stored ones, audit their feeds, and only then publish them."""
+        own = {name: inputs.changed(months=span.months) for name, span in spans.items()}
+        with revising(self.warehouse.folder) as revision:
+
+            def stage(name: str, rows: DataFrame) -> None:
+                settings = own[name].provenance(_FEEDS[name])
+                stage_fact(revision, self.warehouse, name, rows, settings, **asdict(spans[name]))
+
+            def flown(name: str) -> DataFrame:
+                segments, months = revision.rows(self.warehouse.segments), spans[name].months
+                return segments.where(F.col("month").isin(*months)) if months else segments
+
+            def finish_fares(totals: DataFrame) -> None:
+                fares = build_fares(totals.where(is_valid_period("quarter")), flown("fares"))
+                audit = partial(inputs.audit_periods, feeds.TICKETS, totals)
+                side_by_side(self.spark, partial(stage, "fares", fares), audit)
+
+            def finish_financials(filings: DataFrame) -> None:
+                stage("financials", build_financials(filings, flown("financials")))
+
+            summarise = {
+                "fares": lambda of: materialize(quarterly_tickets(of.tickets(any_period=True))),
+                "segments": lambda of: stage("segments", build_segments(of.traffic())),
+                "financials": lambda of: materialize(combine_filings(of.fuel(), of.costs())),
+            }
+            finish = {"fares": finish_fares, "financials": finish_financials}
+            names = [name for name in summarise if name in spans]
+            scanned = [feed for name in names if name != "fares" for feed in _FEEDS[name]]
+            summaries = side_by_side(
+                self.spark,
+                *(partial(summarise[name], own[name]) for name in names),
+                *(partial(inputs.audit_periods, feed) for feed in scanned),
+            )
+            ready = [(name, summary) for name, summary in zip(names, summaries) if name in finish]
+            side_by_side(self.spark, *(partial(finish[name], summary) for name, summary in ready))
 
     def _read(self, name: str) -> DataFrame:
         self.ensure(name)
         return getattr(self.warehouse, name).read()
 
 
+def stage_fact(
+    revision: Revision,
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    settings: Callable[[str], Settings] = lambda month: {},
+    months: Sequence[str] | None = None,
+    kept: Sequence[str] = (),
+) -> None:
+    """Make ``rows`` a base fact's next version. The segments must come before the others."""
+    table = getattr(warehouse, name)
+    sources = [] if name == "segments" else [warehouse.segments]
+    filled = revision.load(table, rows, sources, settings, months, kept)
+    years = sorted({split_month(month)[0] for month in filled})
+    log.info("Stored %d %s rows for the years %s", table.rows_written, name, years)
+
+
 def stored_facts(
     spark: SparkSession,
     data_dir: str,
@@ -281,15 +379,25 @@ def stored_facts(
     strict: bool = False,
     cost_unit: float | None = None,
     month: str | None = None,
+    received: Column | None = None,
 ) -> StoredFacts:
     """The warehouse of one carrier, or of all, fed by the raw tables in ``data_dir``.
 
-    A job about one ``month`` builds only that month's quarter, and only if the warehouse lacks it.
+    What has been withdrawn from the warehouse is left out of them. A job about one ``month`` builds
+    only that month's quarter, and only if the warehouse lacks it.
     """
     warehouse = Warehouse(spark, warehouse_dir, carrier)
     months = months_of_quarter(month) if month else None
     inputs = RawTables(
-        spark, data_dir, carrier, audit=warehouse, strict=strict, cost_unit=cost_unit, months=months
+        spark,
+        data_dir,
+        carrier,
+        warehouse=warehouse,
+        strict=strict,
+        cost_unit=cost_unit,
+        received=received,
+        months=months,
+        withdrawals=Withdrawals.read(warehouse.root),
     )
     return StoredFacts(inputs, warehouse, months)
 
@@ -305,43 +413,10 @@ def open_facts(
     if not warehouse_dir:
         return Facts(RawTables(spark, data_dir, carrier))
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier)
-    if carrier or _is_built(facts.warehouse.segments) or feeds.TRAFFIC.is_in(spark, data_dir):
+    is_stored = facts.versions.of("segments", OTHER_MONTHS)
+    if carrier or is_stored or feeds.TRAFFIC.is_in(spark, data_dir):
         return facts
     closed = stored_carriers(spark, warehouse_dir)
     if len(closed) != 1:
         raise ArgumentError(f"{data_dir} has no raw tables. Name a closed carrier out of {closed}.")
     return stored_facts(spark, data_dir, warehouse_dir, closed[0])
-
-
-def _built_months(table: Table) -> set[str]:
-    return {marker.removeprefix(_BUILT) for marker in table.folder.matches(f"{_BUILT}*")}
-
-
-def _is_built(table: Table, months: Sequence[str] | None = None) -> bool:
-    """Whether the table holds ``months``, by default all."""
-    built = _built_months(table)
-    return _ALL_MONTHS in built or built.issuperset(months or [_ALL_MONTHS])
-
-
-def _store(
-    table: Table,
-    rows: DataFrame,
-    months: Sequence[str] | None,
-    note: str = "",
-    keep_built: bool = False,
-) -> None:
-    if months:
-        table.replace_months(rows, months)
-    elif keep_built and (kept := _built_months(table)):
-        table.replace_partitions(rows.where(~F.col("month").isin(kept)))
-    else:
-        table.overwrite(rows)
-    for built in months or [_ALL_MONTHS]:
-        table.folder.mark(_BUILT + built, note)
-    stored = months or [name.removeprefix("month=") for name in table.folder.matches("month=*")]
-    years = sorted({int(month[:4]) for month in stored})
-    log.info("Stored %d %s rows for the years %s", table.rows_written, table.name, years)
-
-
-def _as_note(policy: AllocationPolicy) -> str:
-    return json.dumps(asdict(policy), sort_keys=True)

@@ -1,18 +1,19 @@
 """Where a run's kept rows come from: the four raw tables, or delivered CSV files."""
 
+import hashlib
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import groupby
 from operator import or_
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aeromargin.errors import DataQualityError
-from aeromargin.functions.periods import split_month
+from aeromargin.functions.periods import is_valid_period, split_month
 from aeromargin.operators import conform
 from aeromargin.operators.extracts import loads
 from aeromargin.operators.extracts.lines import Extracts
@@ -22,84 +23,139 @@ from aeromargin.session import size_setting
 from aeromargin.sources import feeds
 from aeromargin.sources.csv_folder import read_csv_folder
 from aeromargin.sources.folders import Folder
+from aeromargin.sources.landing import Landing
 from aeromargin.sources.warehouse import Warehouse
+from aeromargin.sources.withdrawn import Withdrawals
 
 log = logging.getLogger(__name__)
 
 
-class Inputs(Protocol):
-    """The kept rows of the four feeds, shaped as ``operators.conform`` shapes them."""
+class Inputs(ABC):
+    """The kept rows of the four feeds, shaped as ``operators.conform`` shapes them.
+
+    The defaults suit rows that have been screened already, and cannot be read again later.
+    """
 
     spark: SparkSession
 
-    def traffic(self) -> DataFrame: ...
-    def fuel(self) -> DataFrame: ...
-    def costs(self) -> DataFrame: ...
-    def tickets(self) -> DataFrame: ...
+    @abstractmethod
+    def traffic(self) -> DataFrame:
+        """The kept traffic rows."""
+
+    @abstractmethod
+    def fuel(self) -> DataFrame:
+        """The kept fuel rows."""
+
+    @abstractmethod
+    def costs(self) -> DataFrame:
+        """The kept cost rows, in dollars."""
+
+    @abstractmethod
+    def tickets(self, any_period: bool = False) -> DataFrame:
+        """The kept tickets; with ``any_period`` also those that an audit has to count."""
+
+    def changed(self, **options) -> "Inputs":
+        """The same source with other options, such as ``months``, as far as it has any."""
+        return self
+
+    def absent(self, read: Sequence[feeds.Feed]) -> list[str]:
+        """The paths of those of the feeds that are not there."""
+        return []
+
+    def state(self, read: Sequence[feeds.Feed]) -> str | None:
+        """A text that changes whenever the feeds' rows may have."""
+        return None
+
+    def withdrawn_from(self, read: Sequence[feeds.Feed], month: str) -> list[str]:
+        """The withdrawals that bear on what the feeds give for a month."""
+        return []
+
+    def provenance(self, read: Sequence[feeds.Feed]) -> Callable[[str], Mapping[str, object]]:
+        """By month, what a fact that is built from the feeds now has to remember of them."""
+        return lambda month: {}
+
+    def audit_periods(self, feed: feeds.Feed, ticket_totals: DataFrame | None = None) -> None:
+        """Report the feed's rows with an impossible period, and stop a strict run on them."""
 
 
 @dataclass(frozen=True)
-class RawTables:
+class RawTables(Inputs):
     """Kept rows from the raw tables in ``data_dir``. A table is opened only when it is asked for.
 
     Attributes:
         carrier: keep only this carrier.
-        audit: where to store, as ``impossible_periods_<feed>``, how many rows are dropped for each
-            impossible period. They are also logged.
-        strict: stop if the audit finds any such rows.
+        warehouse: where one carrier's rows may have been landed, and where an audit stores, as
+            ``impossible_periods_<feed>``, how many rows are dropped for each impossible period.
+        strict: stop if an audit finds any such rows.
         cost_unit: the dollars that a filed cost of 1 stands for; detected if not given.
         received: a condition on ``received_at``; other rows count as not yet delivered.
         months: read only the traffic and tickets of these months' quarters, which is all that
             their economics depend on.
         replaced: raw rows to use in place of a table's, by the table's name.
+        withdrawals: rows to leave out.
     """
 
     spark: SparkSession
     data_dir: str
     carrier: str | None = None
-    audit: Warehouse | None = None
+    warehouse: Warehouse | None = None
     strict: bool = False
     cost_unit: float | None = None
     received: Column | None = None
     months: Sequence[str] | None = None
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
+    withdrawals: Withdrawals = Withdrawals()
 
     def traffic(self) -> DataFrame:
-        """The kept traffic rows."""
-        raw = self._within_quarters(self._read(feeds.TRAFFIC))
-        return conform.kept_traffic(raw, self.carrier)
+        raw = self._read(feeds.TRAFFIC, self.carrier)
+        return conform.kept_traffic(raw.where(self._in_quarters(feeds.TRAFFIC)), self.carrier)
 
     def fuel(self) -> DataFrame:
-        """The kept fuel rows."""
-        return conform.kept_fuel(self._read(feeds.FUEL), self.carrier)
+        return conform.kept_fuel(self._read(feeds.FUEL, self.carrier), self.carrier)
 
     def costs(self) -> DataFrame:
-        """The kept cost rows, in dollars."""
-        raw = self._read(feeds.COSTS)
-        if self.audit:
+        if self.warehouse:
             for bucket, names in conform.BUCKET_COLUMNS.items():
                 log.info("%s costs come from %s", bucket.name, ", ".join(names))
+        # The unit is judged from all carriers' rows.
+        raw = self._read(feeds.COSTS, self.carrier if self.cost_unit else None)
         unit = self.cost_unit or detect_unit(raw).select("unit").scalar()
         return conform.kept_costs(raw, unit, self.carrier)
 
-    def tickets(self) -> DataFrame:
-        """The kept tickets."""
-        raw = self._within_quarters(self._read(feeds.TICKETS))
-        return conform.kept_tickets(raw, self.carrier)
-
-    def _read(self, feed: feeds.Feed) -> DataFrame:
-        raw = self.replaced.get(feed.name)
-        if raw is None:
-            raw = feed.read(self.spark, self.data_dir)
-        if self.received is not None:
-            raw = raw.where(self.received)
-        if self.audit:
-            self._report_impossible_periods(feed, raw)
-        return raw
-
-    def _report_impossible_periods(self, feed: feeds.Feed, raw: DataFrame) -> None:
-        counts = conform.impossible_periods(raw, self.carrier).groupBy("period").count()
-        table = self.audit.table(f"impossible_periods_{feed.name}", counts.schema)
+    def tickets(self, any_period: bool = False) -> DataFrame:
+        wanted = self._in_quarters(feeds.TICKETS)
+        if any_period:
+            wanted |= ~is_valid_period("quarter")
+        raw = self._read(feeds.TICKETS, self.carrier).where(wanted)
+        return conform.kept_tickets(raw, self.carrier, any_period)
+
+    def changed(self, **options) -> "RawTables":
+        return replace(self, **options)
+
+    def absent(self, read: Sequence[feeds.Feed]) -> list[str]:
+        lacking = (feed for feed in read if not feed.is_in(self.spark, self.data_dir))
+        return [feed.path(self.data_dir) for feed in lacking]
+
+    def state(self, read: Sequence[feeds.Feed]) -> str:
+        files = [Folder(self.spark, feed.path(self.data_dir)).fingerprint() for feed in read]
+        return hashlib.blake2b(f"{files} {self.received}".encode(), digest_size=12).hexdigest()
+
+    def withdrawn_from(self, read: Sequence[feeds.Feed], month: str) -> list[str]:
+        return self.withdrawals.bearing_on(read, self.carrier, month)
+
+    def provenance(self, read: Sequence[feeds.Feed]) -> Callable[[str], Mapping[str, object]]:
+        common = {"state": self.state(read), "cost_unit": self.cost_unit}
+        return lambda month: {**common, "withdrawn": self.withdrawn_from(read, month)}
+
+    def audit_periods(self, feed: feeds.Feed, ticket_totals: DataFrame | None = None) -> None:
+        """The tickets, by far the largest feed, are audited from totals that cover any period."""
+        if ticket_totals is None:
+            rows, size = self._read(feed, self.carrier), "count(*) AS count"
+        else:
+            rows, size = ticket_totals, "sum(tickets) AS count"
+        counts = conform.impossible_periods(rows, self.carrier).groupBy("period").agg(F.expr(size))
+        warehouse = self.warehouse or Warehouse(self.spark)
+        table = warehouse.table(f"impossible_periods_{feed.name}", counts.schema)
         seen = Observation()
         table.overwrite(counts.observe(seen, F.sum("count"), F.max_by("period", "count")))
         total, commonest = seen.get.values()
@@ -113,23 +169,36 @@ class RawTables:
             raise DataQualityError(message)
         log.warning(message)
 
-    def _within_quarters(self, raw: DataFrame) -> DataFrame:
+    def _read(self, feed: feeds.Feed, carrier: str | None) -> DataFrame:
+        """The feed's raw rows, among them at least all those of ``carrier``."""
+        landing = self.warehouse and carrier and Landing(self.warehouse.root, self.data_dir, feed)
+        if feed.name in self.replaced:
+            raw = self.replaced[feed.name]
+        elif landing and landing.is_current():
+            raw = landing.rows_of(carrier)
+        else:
+            raw = feed.read(self.spark, self.data_dir)
+        if self.received is not None:
+            raw = raw.where(self.received)
+        return self.withdrawals.remaining(feed, raw)
+
+    def _in_quarters(self, feed: feeds.Feed) -> Column:
         """A filter on the plain columns, which reaches the Parquet scan."""
         if self.months is None:
-            return raw
+            return F.lit(True)
         wanted = []
         for year, months in groupby(sorted(map(split_month, self.months)), lambda each: each[0]):
             quarters = sorted({(month + 2) // 3 for _, month in months})
-            if "quarter" in raw.columns:
+            if feed.period_column == "quarter":
                 period = F.col("quarter").isin(quarters)
             else:
                 period = F.col("month").isin([3 * q - back for q in quarters for back in (2, 1, 0)])
             wanted.append((F.col("year") == year) & period)
-        return raw.where(reduce(or_, wanted, F.lit(False)))
+        return reduce(or_, wanted, F.lit(False))
 
 
 @dataclass(frozen=True)
-class DeliveredFiles:
+class DeliveredFiles(Inputs):
     """Kept rows from delivered CSV files. ``typed`` gives a feed's accepted lines, by its name."""
 
     spark: SparkSession
@@ -143,19 +212,15 @@ class DeliveredFiles:
         return cls(lines.sparkSession, lambda feed: loads.TYPED_LINES[feed](lines), carrier)
 
     def traffic(self) -> DataFrame:
-        """The kept traffic rows."""
         return conform.kept_traffic(self.typed("traffic"), self.carrier)
 
     def fuel(self) -> DataFrame:
-        """The kept fuel rows."""
         return loads.kept_fuel(self.typed("fuel"), self.carrier)
 
     def costs(self) -> DataFrame:
-        """The kept cost rows, in dollars."""
         return conform.of_carrier(self.typed("costs"), self.carrier)
 
-    def tickets(self) -> DataFrame:
-        """The kept tickets."""
+    def tickets(self, any_period: bool = False) -> DataFrame:
         return loads.kept_tickets(self.typed("tickets"), self.carrier)
 
 

@@ -1,15 +1,18 @@
-"""Taking in unlabelled CSV files, and keeping them as typed tables for later closes."""
+"""Taking in unlabelled CSV files and raw tables, and keeping them ready for later closes."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromargin.functions import formulas
 from aeromargin.operators.extracts.loads import TYPED_LINES
 from aeromargin.plans.inputs import open_extracts
 from aeromargin.plans.notices import log_findings
 from aeromargin.session import side_by_side
+from aeromargin.sources.feeds import FILED, Feed
+from aeromargin.sources.landing import Landing
 from aeromargin.sources.warehouse import Warehouse
 
 
@@ -46,6 +49,26 @@ def flat_folder_intake(
     return report
 
 
+def feed_landing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land the raw tables in the order of their clean carriers, and count each carrier's rows.
+
+    A job on one carrier then reads only that carrier's part of them. Run it again when files have
+    been added: only those are landed, and until then the jobs go back to the raw table.
+    ``spellings`` counts the ways in which a carrier's code was written.
+    """
+    root = Warehouse(spark, warehouse_dir).root
+
+    def land(name: str, feed: Feed) -> DataFrame:
+        landing = Landing(root, data_dir, feed)
+        landing.update()
+        about = formulas(feed=F.lit(name), carrier="clean_carrier", code=feed.carrier_column)
+        return landing.table.read().select(*about)
+
+    landed = side_by_side(spark, *(partial(land, *named) for named in FILED.items()))
+    tallies = formulas(row_count="count(*)", spellings="count(DISTINCT code)")
+    return reduce(DataFrame.union, landed).groupBy("feed", "carrier").agg(*tallies)
+
+
 def intake_lines(spark: SparkSession, warehouse_dir: str) -> Callable[[str], DataFrame]:
     """A reader of the stored intake's accepted lines, by feed."""
     folder = Warehouse(spark, warehouse_dir).folder

@@ -39,6 +39,7 @@ def ticket_pax_raking(
 ) -> DataFrame:
     """Monthly ticket passengers, fitted to each market's quarter and each carrier's months."""
     facts = open_facts(spark, data_dir, warehouse_dir)
+    facts.behind("fares")
     return raking.rake_passengers(facts.fares, facts.ticket_totals, facts.segments, passes)
 
 

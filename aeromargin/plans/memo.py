@@ -1,15 +1,29 @@
-"""The tables of a carrier's monthly memo, written as CSV under the warehouse's ``csv`` folder."""
+"""The tables of a carrier's monthly memo, written as CSV under the warehouse's ``csv`` folder.
+
+A memo is made from the stored close, which is brought up to date first. Its three tables replace
+the last ones together.
+"""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromargin.errors import ArgumentError
+from aeromargin.functions.periods import months_of_quarter
 from aeromargin.operators.conform import of_carrier
 from aeromargin.operators.rankings import BOTTOM, REPORT_PLACES, TOP, ranked_routes
 from aeromargin.operators.stage_length import stage_curve, with_stage
-from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_MONTH
+from aeromargin.plans import BASELINE, DEFAULT_CARRIER, DEFAULT_FUEL_PCT, DEFAULT_MONTH, SHOCKED
 from aeromargin.plans.facts import StoredFacts, stored_facts
-from aeromargin.schemas import CARRIER_MONTH, ROUTE_ECONOMICS_COLUMNS
+from aeromargin.plans.scenarios import is_shocked, store_scenario
+from aeromargin.schemas import CARRIER_MONTH, ROUTE, ROUTE_ECONOMICS_COLUMNS
 from aeromargin.session import materialize, side_by_side
+from aeromargin.sources.commits import Commit, committed_note, committing
+
+# By scenario: the table that a memo is made from, and how the names of its files begin.
+_TABLES = {BASELINE: "economics", SHOCKED: "scenario_economics"}
+_PREFIXES = {BASELINE: "", SHOCKED: "shocked_"}
 
 
 def memo_tables(
@@ -20,10 +34,18 @@ def memo_tables(
     carrier: str = DEFAULT_CARRIER,
     month: str = DEFAULT_MONTH,
     places: int = REPORT_PLACES,
+    scenario: str = BASELINE,
 ) -> DataFrame:
-    """Write a month's best routes, worst routes and stage-length curve; return the two lists."""
+    """Write a month's best routes, worst routes and stage-length curve; return the two lists.
+
+    The ``scenario`` ``shocked`` takes the fuel shock that is stored for the month.
+    """
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier, month=month)
-    return write_memo(facts, carrier, month, places)
+    if is_shocked(scenario):
+        stamp = facts.versions.of(_TABLES[scenario], month)
+        if not stamp or stamp.settings["pct"] is None:
+            raise ArgumentError(f"No fuel shock is stored for {month}. Run shocked_memo.")
+    return Memo(facts, carrier, month, places, scenario).write()[0]
 
 
 def stage_length_curve(
@@ -36,44 +58,101 @@ def stage_length_curve(
 ) -> DataFrame:
     """Write and return a month's capacity, unit revenue and unit cost in eight bins of length."""
     facts = stored_facts(spark, data_dir, warehouse_dir, carrier, month=month)
-    return _write_curve(facts, _stored_month(facts, carrier, month), carrier, month)
+    return Memo(facts, carrier, month).write_curve()
 
 
-def write_memo(
-    facts: StoredFacts, carrier: str, month: str, places: int = REPORT_PLACES
+def shocked_memo(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    carrier: str = DEFAULT_CARRIER,
+    month: str = DEFAULT_MONTH,
+    pct: float = DEFAULT_FUEL_PCT,
+    places: int = REPORT_PLACES,
+    scenario: str = SHOCKED,
 ) -> DataFrame:
-    """Write the three tables from the stored close, and return the two lists."""
-    economics = _stored_month(facts, carrier, month)
-    rankings, _ = side_by_side(
-        facts.spark,
-        lambda: _write_rankings(facts, economics, places),
-        lambda: _write_curve(facts, economics, carrier, month),
+    """Store a month's allocation under a fuel shock, write its memo, and show what has moved.
+
+    There is a row for each line of the three tables, with the same route's or bin's place and unit
+    cost in the baseline. The shock starts from the stored financials, so shocks never compound, and
+    the files begin with ``shocked_``. The ``scenario`` ``baseline`` gives the baseline's own memo.
+    """
+    facts = stored_facts(spark, data_dir, warehouse_dir, carrier, month=month)
+    if is_shocked(scenario):
+        store_scenario(facts, {month: pct}, only_these=True)
+    chosen, baseline = (Memo(facts, carrier, month, places, one) for one in (scenario, BASELINE))
+    (lists, curve), old_lists, old_curve = side_by_side(
+        spark, chosen.write, baseline.rankings, baseline.curve
     )
-    return rankings
+    # The lists hold twice ``places`` routes at most.
+    old_routes = baseline.economics.join(F.broadcast(lists.select(ROUTE)), ROUTE, "left_semi")
+    old_routes = materialize(old_routes.selectExpr(*ROUTE, "casm AS baseline_casm"))
+    old_places = old_lists.selectExpr("report", *ROUTE, "place AS baseline_place")
+    lists = lists.join(old_routes, ROUTE, "left").join(old_places, ["report", *ROUTE], "left")
+    curve = curve.join(old_curve.selectExpr("bin_no", "casm AS baseline_casm"), "bin_no")
+    lines = lists.unionByName(curve.selectExpr("*", "'curve' AS report", "bin_no AS place"), True)
+    figures = ["stage_bin", "routes", "asm_m", "rasm", "casm", "fuel_cost", "margin"]
+    return lines.select("report", "place", *ROUTE, *figures, "baseline_place", "baseline_casm")
 
 
-def _stored_month(facts: StoredFacts, carrier: str, month: str) -> DataFrame:
-    """The month's stored economics; it is allocated first if it has not been closed yet."""
-    if not facts.is_closed(month):
-        facts.store_month(month, facts.policy_of(month))
-    return of_carrier(facts.warehouse.economics.read(), carrier).where(F.col("month") == month)
+class Memo:
+    """One carrier-month of the stored baseline or scenario, with the segments that it rests on."""
 
+    def __init__(
+        self,
+        facts: StoredFacts,
+        carrier: str,
+        month: str,
+        places: int = REPORT_PLACES,
+        scenario: str = BASELINE,
+    ):
+        facts.has_financials(month)
+        tables = facts.closed(_TABLES[scenario], "segments", months=[month])
+        self.economics, self._segments = (of_carrier(rows, carrier) for rows in tables)
+        self._warehouse, self._prefix = facts.warehouse, _PREFIXES[scenario]
+        self._subject = {"carrier": carrier.strip().upper(), "month": month, "places": places}
 
-def _write_rankings(facts: StoredFacts, economics: DataFrame, places: int) -> DataFrame:
-    ranked = ranked_routes(economics, places).select("report", "place", *ROUTE_ECONOMICS_COLUMNS)
-    ranked = materialize(ranked)
-    for report in (TOP, BOTTOM):
-        routes = ranked.where(F.col("report") == report).drop("report")
-        facts.warehouse.export_report(f"{report}_routes", routes, order_by="place")
-    return ranked
+    def rankings(self) -> DataFrame:
+        """The best and the worst routes, with all their economics."""
+        ranked = ranked_routes(self.economics, self._subject["places"])
+        return materialize(ranked.select("report", "place", *ROUTE_ECONOMICS_COLUMNS))
 
+    def curve(self) -> DataFrame:
+        """The eight bins. Naming the month outright gives them even if it has no routes."""
+        named = (F.lit(self._subject[key]).alias(key) for key in CARRIER_MONTH)
+        subject = self.economics.sparkSession.range(1).select(*named)
+        staged = with_stage(self.economics, self._segments)
+        return materialize(stage_curve(staged, subject).drop(*CARRIER_MONTH))
 
-def _write_curve(facts: StoredFacts, economics: DataFrame, carrier: str, month: str) -> DataFrame:
-    staged = with_stage(economics, facts.segments.where(F.col("month") == month))
-    # Naming the month outright gives its eight bins even if it has no routes.
-    subject = facts.spark.range(1).select(
-        F.lit(carrier.strip().upper()).alias("carrier"), F.lit(month).alias("month")
-    )
-    curve = materialize(stage_curve(staged, subject).drop(*CARRIER_MONTH))
-    facts.warehouse.export_report("stage_length_curve", curve, order_by="bin_no")
-    return curve
+    def write(self) -> list[DataFrame]:
+        """Replace the three tables, and return the rankings and the curve."""
+        home = self._warehouse.folder
+        with committing(home) as commit:
+            commit.note(f"csv/{self._prefix}memo.json", json.dumps(self._subject))
+            return side_by_side(
+                home.spark, lambda: self._write_rankings(commit), lambda: self.write_curve(commit)
+            )
+
+    def write_curve(self, commit: Commit | None = None) -> DataFrame:
+        """Replace the curve alone, and return it."""
+        curve, name = self.curve(), f"{self._prefix}stage_length_curve"
+        self._warehouse.export_report(name, curve, "bin_no", commit=commit)
+        return curve
+
+    def _write_rankings(self, commit: Commit) -> DataFrame:
+        ranked = self.rankings()
+        for report in (TOP, BOTTOM):
+            name, routes = f"{self._prefix}{report}_routes", ranked.where(F.col("report") == report)
+            self._warehouse.export_report(name, routes.drop("report"), "place", commit=commit)
+        return ranked
+
+
+def rewrite_memos(facts: StoredFacts) -> None:
+    """Write the memos that a scope holds once more, from its close as it is now."""
+    for scenario, prefix in _PREFIXES.items():
+        if note := committed_note(facts.warehouse.folder, f"csv/{prefix}memo.json"):
+            subject = json.loads(note)
+            quarter = months_of_quarter(subject["month"])
+            needed = StoredFacts(facts.inputs, facts.warehouse, quarter)
+            Memo(needed, **subject, scenario=scenario).write()

@@ -8,6 +8,7 @@ from aeromargin.plans.facts import stored_facts
 from aeromargin.plans.notices import require_passed
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import ROUTE_ECONOMICS_COLUMNS
+from aeromargin.sources import feeds
 
 
 def fact_segments(
@@ -33,8 +34,9 @@ def monthly_fuel(
     strict: bool = False,
 ) -> DataFrame:
     """A carrier's fuel dollars and gallons for every month that it filed, flown or not."""
-    fuel = stored_facts(spark, data_dir, warehouse_dir, carrier, strict=strict).inputs.fuel()
-    return financials.monthly_fuel(fuel).drop("carrier")
+    inputs = stored_facts(spark, data_dir, warehouse_dir, carrier, strict=strict).inputs
+    inputs.audit_periods(feeds.FUEL)
+    return financials.monthly_fuel(inputs.fuel()).drop("carrier")
 
 
 def monthly_operating_costs(
@@ -50,6 +52,7 @@ def monthly_operating_costs(
     facts = stored_facts(
         spark, data_dir, warehouse_dir, carrier, strict=strict, cost_unit=cost_unit
     )
+    facts.inputs.audit_periods(feeds.COSTS)
     return financials.monthly_costs(facts.inputs.costs()).drop("carrier")
 
 

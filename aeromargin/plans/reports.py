@@ -73,7 +73,8 @@ def network_contribution(
 ) -> DataFrame:
     """Quarterly market margins with connecting revenue, to find losers that feed the network."""
     facts = open_facts(spark, data_dir, warehouse_dir)
-    legs = proration.prorate_over_legs(facts.inputs.tickets(), feeds.AIRPORTS.read(spark, data_dir))
+    tickets = facts.behind("fares").tickets()
+    legs = proration.prorate_over_legs(tickets, feeds.AIRPORTS.read(spark, data_dir))
     return proration.network_contribution(facts.economics, legs)
 
 

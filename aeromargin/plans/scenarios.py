@@ -1,6 +1,8 @@
 """What-if jobs: fuel prices, load factors and allocation policies. None changes the baseline."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from aeromargin.operators import scenarios
 from aeromargin.operators.configurations import allocate_under_each, configurations
 from aeromargin.operators.rankings import TOP, ranked_routes
 from aeromargin.operators.rollups import network_summary
-from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_FUEL_PCT, DEFAULT_MONTH
+from aeromargin.plans import BASELINE, DEFAULT_CARRIER, DEFAULT_FUEL_PCT, DEFAULT_MONTH, SHOCKED
 from aeromargin.plans.facts import BASE_FACTS, StoredFacts, open_facts, stored_facts
 from aeromargin.plans.notices import log_findings
 from aeromargin.policy import COSTS, AllocationPolicy
@@ -21,8 +23,7 @@ from aeromargin.sources import feeds
 
 log = logging.getLogger(__name__)
 
-BASELINE = "baseline"
-SHOCKED = "shocked"
+COMPARED_PLACES = 10
 
 
 def fuel_shock_financials(
@@ -50,7 +51,7 @@ def fuel_scenario(
     carrier: str = DEFAULT_CARRIER,
     month: str = DEFAULT_MONTH,
     pct: float = DEFAULT_FUEL_PCT,
-    places: int = 10,
+    places: int = COMPARED_PLACES,
     policy: AllocationPolicy | None = None,
 ) -> DataFrame:
     """Allocate a month with and without a fuel shock, and compare the routes that lead in both.
@@ -91,23 +92,44 @@ def shocked_month_replace(
     """Reallocate one month of the stored ``scenario_economics``, and return the whole table.
 
     The table starts as the baseline of all months. ``scenario`` picks the financials for the month:
-    ``shocked``, or ``baseline`` to take a shock back. The other months' files are not touched.
-    Without a ``policy``, each month follows the one under which it was closed.
+    ``shocked``, or ``baseline`` to take a shock back. The other months' files are touched only if
+    their facts have changed. Without a ``policy``, each month follows that of its close.
     """
+    shock = pct if is_shocked(scenario) else None
+    facts = stored_facts(spark, data_dir, warehouse_dir, carrier)
+    if facts.has_financials(month) and shock is not None:
+        _store_shocked(facts, month, pct)
+    return store_scenario(facts, {month: shock}, policy).drop("carrier")
+
+
+def is_shocked(scenario: str) -> bool:
+    """Whether a scenario argument is ``shocked``. Raises unless it is that or ``baseline``."""
     if scenario not in (BASELINE, SHOCKED):
         raise ArgumentError(f"The scenario is {BASELINE} or {SHOCKED}, not {scenario!r}.")
-    facts = stored_facts(spark, data_dir, warehouse_dir, carrier)
+    return scenario == SHOCKED
+
+
+def store_scenario(
+    facts: StoredFacts,
+    shocks: Mapping[str, float | None],
+    policy: AllocationPolicy | None = None,
+    only_these: bool = False,
+) -> DataFrame:
+    """Allocate months of ``scenario_economics`` under their fuel shock, or none, and return it.
+
+    Each month remembers its shock, and keeps it when its facts change. Unless it is ``only_these``,
+    the months that the table lacks are added as baseline.
+    """
     facts.ensure(*BASE_FACTS)
-    schema = schemas.declare(schemas.ECONOMICS, scenario=schemas.STRING)
-    table = facts.warehouse.table("scenario_economics", schema, ["month"])
-    if not table.is_complete():
-        baseline = facts.allocate_months(facts.flown_months(), policy)
-        table.overwrite(baseline.withColumn("scenario", F.lit(BASELINE)))
-    if facts.has_financials(month):
-        financials = _store_shocked(facts, month, pct) if scenario == SHOCKED else facts.financials
-        economics = facts.allocate_months([month], policy, financials)
-        table.replace_partitions(economics.withColumn("scenario", F.lit(scenario)), regroup=False)
-    return table.read().drop("carrier")
+    versions, wanted = facts.versions, {}
+    months = sorted({*shocks} if only_these else {*shocks, *versions.months()})
+    for month, as_closed in facts.policies(months).items():
+        wanted[month] = {"policy": asdict(policy or as_closed), "pct": shocks.get(month)}
+        if month not in shocks and (stored := versions.of("scenario_economics", month)):
+            follows_close = not policy and versions.of("economics", month)
+            wanted[month] |= {"pct": stored.settings["pct"]} if follows_close else stored.settings
+    facts.close.update(months, {"scenario_economics": wanted})
+    return facts.close.read("scenario_economics", months=months)[0]
 
 
 def load_factor_shock(

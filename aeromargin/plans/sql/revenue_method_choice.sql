@@ -3,7 +3,7 @@ WITH books AS (
     SELECT
         upper(regexp_replace(r.carrier, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS carrier,
         year, quarter, sum(passenger_revenue) FILTER (isfinite(passenger_revenue)) AS reported
-    FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM p12_revenue) r
+    FROM p12_revenue r
     GROUP BY ALL
     HAVING reported > 0
 ),
@@ -13,35 +13,34 @@ declared AS (
         year, quarter,
         sum(ticketed_passengers * sampling_rate / if(sampling_rate > 1, 100, 1))
             / sum(ticketed_passengers) AS rate
-    FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM db1b_sampling) s
+    FROM db1b_sampling s
     WHERE isfinite(ticketed_passengers) AND ticketed_passengers > 0
-        AND isfinite(sampling_rate) AND sampling_rate > 0 AND sampling_rate <= 100
+        AND sampling_rate BETWEEN 0 AND 100
     GROUP BY ALL
+    HAVING rate > 0
 ),
 dated AS (
-    SELECT *, left(month, 4)::INT AS year, (right(month, 2)::INT + 2) // 3 AS quarter
-    FROM priced_segments
-),
-rates AS (
-    SELECT carrier, year, quarter, coalesce(rate, avg(rate) OVER (PARTITION BY carrier), 1) AS used
-    FROM (SELECT DISTINCT carrier, year, quarter FROM dated)
-    LEFT JOIN declared USING (carrier, year, quarter)
+    SELECT
+        p.*, left(month, 4)::INT AS year, (right(month, 2)::INT + 2) // 3 AS quarter,
+        coalesce(flown_rpms > 0, false) AS is_sampled
+    FROM priced_segments p
+    LEFT JOIN ticket_months USING (carrier, month, origin, dest)
 ),
 estimates AS (
     SELECT
-        carrier, month, origin, dest, fleet_type, year, quarter,
-        revenue / if(market_yield IS NULL, 1, used) AS by_yield,
-        coalesce(pax * avg_fare, by_yield) AS by_fare
+        carrier, month, origin, dest, fleet_type, year, quarter, coalesce(rate, 1) AS sampling_rate,
+        revenue / if(is_sampled, sampling_rate, 1) AS yield_revenue,
+        coalesce(pax * avg_fare, yield_revenue) AS fare_revenue
     FROM dated
-    JOIN rates USING (carrier, year, quarter)
+    LEFT JOIN declared USING (carrier, year, quarter)
 ),
-gaps AS (
+errors AS (
     SELECT
         carrier,
-        sum(abs(by_yield - reported)) / sum(reported) AS yield_gap,
-        sum(abs(by_fare - reported)) / sum(reported) AS fare_gap
+        sum(abs(by_yield - reported)) / sum(reported) AS yield_error,
+        sum(abs(by_fare - reported)) / sum(reported) AS fare_error
     FROM (
-        SELECT carrier, year, quarter, sum(by_yield) AS by_yield, sum(by_fare) AS by_fare
+        SELECT carrier, year, quarter, sum(yield_revenue) AS by_yield, sum(fare_revenue) AS by_fare
         FROM estimates
         GROUP BY ALL
     )
@@ -50,11 +49,11 @@ gaps AS (
 ),
 restated AS (
     SELECT
-        carrier, month, origin, dest, fleet_type,
-        if(fare_gap < yield_gap - 1e-9, 'fare', 'yield') AS method, yield_gap, fare_gap,
-        margin AS baseline_margin, if(method = 'fare', by_fare, by_yield) AS revenue, total_cost
+        carrier, month, origin, dest, fleet_type, sampling_rate, yield_revenue, fare_revenue,
+        yield_error, fare_error, if(fare_error < yield_error - 1e-9, 'fare', 'yield') AS method,
+        if(method = 'fare', fare_revenue, yield_revenue) AS revenue, total_cost
     FROM all_carrier_economics
     JOIN estimates USING (carrier, month, origin, dest, fleet_type)
-    LEFT JOIN gaps USING (carrier)
+    LEFT JOIN errors USING (carrier)
 )
 SELECT *, revenue - total_cost AS margin FROM restated

@@ -7,7 +7,7 @@ from aeromargin.operators import direct_costing, reconciliation, revenue, sampli
 from aeromargin.operators.allocation import allocate_to
 from aeromargin.plans.facts import BASE_FACTS, Facts, open_facts
 from aeromargin.plans.inputs import RawTables
-from aeromargin.plans.notices import require_passed
+from aeromargin.plans.notices import log_findings, require_passed
 from aeromargin.policy import COSTS, STANDARD_POLICY, AllocationPolicy
 from aeromargin.schemas import SEGMENT_KEY
 from aeromargin.session import materialize, side_by_side
@@ -80,14 +80,17 @@ def revenue_method_choice(
     """Restate route margins with the revenue method that ties out better for each carrier.
 
     The methods are ranked by their quarterly gap to the revenue in the carrier's own books. To put
-    them on one footing, the sampled yields are first grossed up by the declared sampling rate.
+    them on one footing, the sampled yields are first grossed up by the declared sampling rate. The
+    flown quarters that lack either filing are stored as ``revenue_caveats``.
     """
     facts = open_facts(spark, data_dir, warehouse_dir)
     economics = facts.economics
-    rates = revenue.sampling_rates(feeds.SAMPLING.read_if_present(spark, data_dir), facts.segments)
-    estimates = materialize(revenue.estimate_both_ways(facts.routes, rates))
-    reported = revenue.reported_revenue(feeds.REVENUE.read_if_present(spark, data_dir))
-    methods = revenue.choose_methods(estimates, reported)
+    filed = (feed.read_if_present(spark, data_dir) for feed in (feeds.REVENUE, feeds.SAMPLING))
+    quarters = materialize(revenue.flown_quarters(facts.segments, *filed))
+    caveats = facts.warehouse.save("revenue_caveats", revenue.caveats(quarters))
+    log_findings(caveats, "flown carrier-quarters without usable revenue or sampling rate")
+    estimates = materialize(revenue.estimate_both_ways(facts.routes, quarters))
+    methods = revenue.choose_methods(estimates, quarters)
     return revenue.restate_margins(economics, estimates, methods)
 
 
@@ -104,18 +107,19 @@ def fleet_direct_costing(
     """
     facts = open_facts(spark, data_dir, warehouse_dir)
     facts.ensure(*BASE_FACTS)
+    costs = facts.behind("financials").costs()
     pooled = materialize(allocate_to(facts.routes, facts.segments, facts.financials, policy))
-    return direct_costing.cost_directly(pooled, RawTables(spark, data_dir).costs(), policy)
+    return direct_costing.cost_directly(pooled, costs, policy)
 
 
 def margin_sampling_error(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Which markets surely earn or lose in a quarter, and for which the sample cannot tell."""
+    facts = open_facts(spark, data_dir, warehouse_dir)
+    tickets = facts.behind("fares").tickets()
     economics, errors = side_by_side(
-        spark,
-        lambda: open_facts(spark, data_dir, warehouse_dir).economics,
-        lambda: sampling_error.fare_errors(RawTables(spark, data_dir).tickets()),
+        spark, lambda: facts.economics, lambda: sampling_error.fare_errors(tickets)
     )
     return sampling_error.margin_intervals(economics, errors)
 

@@ -1,67 +1,18 @@
 """Taking duplicate and wrong filings out of a finished close."""
 
-import re
-from dataclasses import dataclass
-from functools import partial, reduce
-from operator import or_
-from urllib.parse import quote, unquote
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from aeromargin.errors import ArgumentError
-from aeromargin.functions import formulas
-from aeromargin.functions.codes import clean_carrier
-from aeromargin.functions.periods import is_valid_period, quarter_months
-from aeromargin.operators.financials import detect_unit
 from aeromargin.plans import DEFAULT_CARRIER, DEFAULT_MONTH
-from aeromargin.plans.facts import BASE_FACTS, StoredFacts, stored_facts
-from aeromargin.plans.inputs import RawTables
-from aeromargin.plans.memo import write_memo
+from aeromargin.plans.facts import stored_facts
+from aeromargin.plans.memo import Memo, rewrite_memos
 from aeromargin.policy import COSTS
 from aeromargin.schemas import SEGMENT_KEY
-from aeromargin.session import scratch_table, side_by_side
+from aeromargin.session import side_by_side
 from aeromargin.sources import feeds
-from aeromargin.sources.warehouse import Warehouse
-
-COPIES = "copies"
-
-_FEEDS = {
-    "traffic": feeds.TRAFFIC,
-    "tickets": feeds.TICKETS,
-    "fuel": feeds.FUEL,
-    "costs": feeds.COSTS,
-}
-_FILING = re.compile(
-    r"(traffic|fuel):(.+):(\d{4})-(0[1-9]|1[0-2])|(tickets|costs):(.+):(\d{4})-Q([1-4])"
-)
-
-
-@dataclass(frozen=True)
-class Filing:
-    """All rows that one carrier sent to one feed for a month or a quarter."""
-
-    feed: feeds.Feed
-    carrier: str
-    year: int
-    period: int
-
-    @classmethod
-    def parse(cls, text: str) -> "Filing":
-        """Read ``feed:carrier:period``, such as ``fuel:WN:2023-07`` or ``costs:WN:2023-Q3``."""
-        parts = _FILING.fullmatch(text)
-        if not parts:
-            raise ArgumentError(f"{text!r} is not like fuel:WN:2023-07 or costs:WN:2023-Q3.")
-        feed, carrier, year, period = filter(None, parts.groups())
-        return cls(_FEEDS[feed], carrier.strip().upper(), int(year), int(period))
-
-    def holds(self) -> Column:
-        """Whether a raw row of the feed belongs to the filing; never null."""
-        names = self.feed.schema.names
-        carrier = clean_carrier("carrier" if "carrier" in names else "reporting_carrier")
-        period = F.col("month" if "month" in names else "quarter")
-        in_period = F.col("year").eqNullSafe(self.year) & period.eqNullSafe(self.period)
-        return in_period & carrier.eqNullSafe(self.carrier)
+from aeromargin.sources.warehouse import stored_carriers
+from aeromargin.sources.withdrawn import COPIES, Withdrawals
 
 
 def filing_withdrawal(
@@ -73,63 +24,33 @@ def filing_withdrawal(
     carrier: str = DEFAULT_CARRIER,
     month: str = DEFAULT_MONTH,
 ) -> DataFrame:
-    """Withdraw filings from the stored close of all carriers, and close their quarters again.
+    """Withdraw filings from a warehouse, and close again whatever rested on them.
 
-    Withdrawals add up over runs, and the raw tables never change. The tables ``withdrawn_<feed>``
-    hold what was taken out, with its ``reason`` and its number of ``copies``. The memo of
-    ``carrier`` for ``month`` is written anew. ``prior_margin`` is a route's margin before any
-    withdrawal.
+    That covers the close of all carriers, each single carrier's, their reports and their memos, the
+    one of ``carrier`` for ``month`` among them. Withdrawals add up over runs and hold for all later
+    loads, while the raw tables never change. The tables ``withdrawn_<feed>`` hold what was taken
+    out. ``prior_margin`` is a route's margin before any withdrawal.
     """
-    for filing in set(withdraw) - {COPIES}:
-        Filing.parse(filing)
-    closed = stored_facts(spark, data_dir, warehouse_dir)
-    warehouse = closed.warehouse
-    margins = closed.economics.selectExpr(*SEGMENT_KEY, "margin AS prior_margin")
+    withdrawals = Withdrawals.checked(withdraw)
+    first = stored_facts(spark, data_dir, warehouse_dir)
+    warehouse, root = first.warehouse, first.warehouse.root
+    margins = first.economics.selectExpr(*SEGMENT_KEY, "margin AS prior_margin")
     prior = warehouse.table("margins_before_withdrawals", margins.schema)
-    if not prior.is_complete():
-        write_memo(closed, carrier, month)
-        prior.overwrite(margins)
+    keep_margins = [] if prior.is_complete() else [partial(prior.overwrite, margins)]
+    side_by_side(spark, Memo(first, carrier, month).write, *keep_margins)
+    withdrawals.register(root)
 
-    register = warehouse.folder / "withdrawals"
-    for entry in withdraw:
-        register.mark(quote(entry, safe=""))
-    take_out = partial(_take_out, warehouse, data_dir, [unquote(name) for name in register.names()])
-    outcomes = side_by_side(spark, *(partial(take_out, feed) for feed in _FEEDS.values()))
-    remaining = {feed.name: rows for feed, (rows, _) in zip(_FEEDS.values(), outcomes)}
-    months = sorted({touched for _, of_feed in outcomes for touched in of_feed})
-    # The cost unit is judged from all rows together. If it has changed, so has every month.
-    costs = (feeds.COSTS.read(spark, data_dir), remaining[feeds.COSTS.name])
-    if len({detect_unit(rows).first().unit for rows in costs}) > 1:
-        months = None
+    def record(feed: feeds.Feed) -> None:
+        rows = Withdrawals.read(root).withdrawn(feed, feed.read(spark, data_dir))
+        warehouse.save(f"withdrawn_{feed.name}", rows)
 
-    if months != []:
-        inputs = RawTables(spark, data_dir, months=months, replaced=remaining)
-        reopened = StoredFacts(inputs, warehouse, months)
-        reopened.rebuild(*BASE_FACTS)
-        reopened.close_again(months or reopened.flown_months())
-        closed.report_unallocated()
-    write_memo(closed, carrier, month)
-    figures = ["asms", "rpms", "revenue", *COSTS, "total_cost", "margin"]
-    return closed.economics.select(*SEGMENT_KEY, *figures).join(prior.read(), SEGMENT_KEY, "left")
+    def close_again() -> None:
+        for scope in (None, *stored_carriers(spark, root.path)):
+            facts = stored_facts(spark, data_dir, root.path, scope)
+            facts.refresh()
+            rewrite_memos(facts)
 
-
-def _take_out(
-    warehouse: Warehouse, data_dir: str, withdrawn: list[str], feed: feeds.Feed
-) -> tuple[DataFrame, list[str]]:
-    """Store a feed's withdrawn rows. Returns its other rows, and the months of touched quarters."""
-    raw = feed.read(warehouse.folder.spark, data_dir)
-    filings = [Filing.parse(entry) for entry in withdrawn if entry != COPIES]
-    is_wrong = reduce(or_, (one.holds() for one in filings if one.feed == feed), F.lit(False))
-    rows = raw.withColumn("copies", F.lit(1).cast("long"))
-    if COPIES in withdrawn:
-        folded = formulas(received_at="min(received_at)", copies="count(*)")
-        rows = scratch_table(raw.groupBy(raw.drop("received_at").columns).agg(*folded))
-    verdict = {
-        "reason": F.when(is_wrong, "withdrawn_filing").otherwise("surplus_copy"),
-        "copies": F.col("copies") - (~is_wrong).cast("int"),
-    }
-    gone = warehouse.save(f"withdrawn_{feed.name}", rows.withColumns(verdict).where("copies > 0"))
-    if "month" in gone.columns:
-        gone = gone.where(is_valid_period("month")).selectExpr("*", "(month + 2) DIV 3 AS quarter")
-    months = gone.where(is_valid_period("quarter")).select(F.explode(quarter_months())).distinct()
-    return rows.where(~is_wrong).drop("copies"), [row[0] for row in months.collect()]
+    side_by_side(spark, close_again, *(partial(record, feed) for feed in feeds.FILED.values()))
+    figures = ["asms", "rpms", "revenue", *COSTS, "total_cost", "margin"]
+    economics = stored_facts(spark, data_dir, root.path).economics
+    return economics.select(*SEGMENT_KEY, *figures).join(prior.read(), SEGMENT_KEY, "left")

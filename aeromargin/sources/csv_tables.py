@@ -1,6 +1,6 @@
 """Typed tables as CSV, for people and tools outside Spark."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from aeromargin.errors import MissingColumnError
 from aeromargin.schemas import BIGINT, ECONOMICS, FARES, FINANCIALS, SEGMENTS, STRING
+from aeromargin.sources.csv_records import broken_records
 
 # Standard CSV with doubled quotes. Spark's defaults would escape with backslashes and trim codes.
 _DIALECT = {
@@ -23,9 +24,9 @@ _OPTIONAL = {"financials": ["fuel_gallons"], "fares": ["avg_fare", "pax", "cover
 _COUNT = DecimalType(38, 18)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files with a header. Nulls are empty fields."""
-    rows.write.mode(mode).options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files with a header. Nulls are empty fields."""
+    rows.write.partitionBy(*partition_by).options(**_DIALECT).csv(path)
 
 
 def read_csv(
@@ -39,8 +40,8 @@ def read_csv(
 
     Columns are matched by name, whatever their order and case. One that the files lack takes its
     value from ``defaults``; if it has none there, or a cell does not fit its type, the read fails.
-    A count may be written like ``12.0``. Only with ``multi_line`` may a cell hold a line break, and
-    only without it can Spark share one large file among tasks.
+    A count may be written like ``12.0``. A large file is shared among tasks. Only with
+    ``multi_line`` may a cell hold a line break, which takes one more pass over the files.
     """
     defaults = defaults or {}
     options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
@@ -52,7 +53,13 @@ def read_csv(
     as_written = StructType([StructField(name, kinds.get(name, STRING)) for name in header])
     # Spark cannot hold a header against the schema if it had to make up one of the names.
     options["enforceSchema"] = any(name == f"_c{place}" for place, name in enumerate(header))
-    rows = spark.read.schema(as_written).options(**options).csv(path)
+    records = broken_records(spark, path) if multi_line else None
+    if records is None:
+        rows = spark.read.schema(as_written).options(**options).csv(path, multiLine=False)
+    else:
+        dialect = {name: str(value) for name, value in options.items()} | {"lineSep": "\n"}
+        parsed = F.from_csv("text", as_written.toDDL(), dialect)
+        rows = records.select(F.inline(F.array(parsed)))
     absent = {name: F.lit(defaults[name]) for name in schema.names if name not in header}
     typed = [F.col(field.name).cast(field.dataType) for field in schema]
     return rows.withColumns(absent).select(typed)

@@ -28,6 +28,16 @@ class Feed:
         """The name of the table's file or folder."""
         return f"{self.name}.parquet"
 
+    @property
+    def carrier_column(self) -> str:
+        """The column in which a filing names its carrier."""
+        return "carrier" if "carrier" in self.schema.names else "reporting_carrier"
+
+    @property
+    def period_column(self) -> str:
+        """The column that, with the year, gives a filing's period."""
+        return "month" if "month" in self.schema.names else "quarter"
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.file_name}"
@@ -138,6 +148,9 @@ COSTS = Feed(
     optional=("aircraft_type", "remarks"),
 )
 
+# The feeds that the facts are made from, by their short names.
+FILED = {"traffic": TRAFFIC, "tickets": TICKETS, "fuel": FUEL, "costs": COSTS}
+
 # Quarterly passenger revenue from the carrier's books (Form 41, P-1.2), in dollars.
 REVENUE = Feed(
     "p12_revenue",

@@ -19,6 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._resolved = None
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -52,12 +53,17 @@ class Folder:
         return file_system.getContentSummary(path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when a file is rewritten, or when a folder gains or loses any."""
+        """A text that changes with the path, the size or the time of any file at or under the path.
+
+        A folder may hold millions of files, so Spark lists and hashes them.
+        """
         file_system, path = self._resolve()
-        content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
-        # Object stores keep no time for a folder.
-        changed = status.getModificationTime() if status.isFile() else 0
-        return f"{content.getFileCount()} {content.getLength()} {changed}"
+        status = file_system.getFileStatus(path)
+        if status.isFile():
+            return f"{self.address()} {status.getLen()} {status.getModificationTime()}"
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        return files.selectExpr(f"concat_ws(' ', count(*), {digest})").first()[0]
 
     def depth(self) -> int:
         """The number of names in the absolute path."""
@@ -135,14 +141,24 @@ class Folder:
         return not self.is_file() and (self / name).exists()
 
     @contextmanager
-    def temporary_child(self, name: str | None = None) -> Iterator["Folder"]:
-        """A newly made subfolder. It is removed if the block succeeds, and kept if it fails."""
+    def temporary_child(
+        self, name: str | None = None, kept_once: str | None = None
+    ) -> Iterator["Folder"]:
+        """A newly made subfolder. It is removed if the block succeeds, and kept if it fails.
+
+        With ``kept_once``, a failure keeps it only if it holds that marker by then.
+        """
         child = self / (name or uuid.uuid4().hex)
         if child.exists():
             raise FileExistsError(child.path)
         file_system, path = child._resolve()
         file_system.mkdirs(path)
-        yield child
+        try:
+            yield child
+        except Exception:
+            if kept_once and not child.has(kept_once):
+                file_system.delete(path, True)
+            raise
         file_system.delete(path, True)
 
     def _glob(self, pattern: str):
@@ -155,5 +171,7 @@ class Folder:
         return file_system.makeQualified(path)
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        if self._resolved is None:
+            path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+            self._resolved = path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return self._resolved

@@ -1,25 +1,28 @@
 """Stored Parquet tables: whole rewrites, replacement of single partitions, and merges by key.
 
-A table has one writer at a time.
+Every write is staged and then committed, so one that fails leaves the table as it was. A table has
+one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
+from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aeromargin.schemas import INT, declare
+from aeromargin.functions.codes import airport_code
+from aeromargin.schemas import INT, MARKET, declare
 from aeromargin.session import shuffle_partitions
+from aeromargin.sources.commits import Commit, committed_note, committing, finish_commits
 from aeromargin.sources.folders import Folder
 
-# A table that is stored by carrier has this many folders per partition. It cannot change later.
-CARRIER_BUCKETS = 4
+# Unless told otherwise, a new table gets one bucket for so many of the session's shuffle tasks.
+MIN_BUCKETS, _TASKS_PER_BUCKET = 4, 50
 
 _BUCKET = "carrier_bucket"
 _COMPLETE = "_COMPLETE"
-_SWAPPING = "_SWAPPING"
-_RECOVERED = "_RECOVERED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # With fewer, several months hash to the same task while others stay idle.
@@ -31,6 +34,8 @@ class Table:
 
     Partition values are plain, such as months and numbers. With ``by_carrier``, each partition is
     divided further by a hash of the carrier, so that a merge leaves most other carriers alone.
+    ``by_market`` hashes the market too, which also divides a dominant carrier. The number of
+    ``buckets`` is settled by the first write, and stored with the table.
     """
 
     def __init__(
@@ -40,49 +45,61 @@ class Table:
         schema: StructType,
         partition_by: Sequence[str] = (),
         by_carrier: bool = False,
+        by_market: bool = False,
+        buckets: int | None = None,
     ):
         self.name = name
         self.schema = schema
-        self.folder = parent / name
+        self.parent, self.folder = parent, parent / name
         self.rows_written = 0
-        self._by_carrier = by_carrier
-        self._levels = [*partition_by, *[_BUCKET] * by_carrier]
-        self._staging = parent / "staging" / name
-        self._superseded = parent / "superseded" / name
+        self._hashed = ["carrier", *MARKET] if by_market else ["carrier"] * by_carrier
+        self._levels = [*partition_by, *[_BUCKET] * bool(self._hashed)]
+        self._first_buckets = buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of folders into which a hash divides each partition."""
+        if self.is_complete():
+            return int(committed_note(self.parent, f"{self.name}/{_COMPLETE}") or MIN_BUCKETS)
+        suited = shuffle_partitions(self.folder.spark) // _TASKS_PER_BUCKET
+        return self._first_buckets or max(suited, MIN_BUCKETS)
 
     def is_complete(self) -> bool:
         """Whether a first write of the table has run to its end."""
+        finish_commits(self.parent)
         return self.folder.has(_COMPLETE)
 
+    def partitions(self) -> list[str]:
+        """The paths of the stored partitions, such as ``month=2023-07``."""
+        return self.folder.matches("/".join(["*=*"] * len(self._levels)))
+
     def read(self) -> DataFrame:
         """The stored rows. A filter on a partition column skips the other partitions' files."""
         return self._scan().select(self.schema.names)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``keys`` can lie."""
-        keys = self._with_bucket(keys)
+        if set(self._hashed) <= set(keys.columns):
+            keys = self._with_bucket(keys)
         levels = [level for level in self._levels if level in keys.columns]
         return self._read_partitions(levels, _partitions(keys, levels))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it as stored."""
-        self._finish_interrupted_swaps()
-        self._write(rows, self.folder)
+        """Replace the whole table, and return it as stored. ``rows`` may be read from it."""
+        with committing(self.parent) as commit:
+            self.stage(commit, rows)
+            self.publish(commit)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, regroup: bool = True, commit: Commit | None = None
+    ) -> None:
         """Replace the partitions that occur in ``rows``, leaving the others' files untouched.
 
         Rows that all belong to one partition need no ``regroup``, which saves a shuffle.
         """
-        self._finish_interrupted_swaps()
-        self._write(rows, self.folder, "dynamic", regroup)
-
-    def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
-        """Give exactly ``months`` their part of ``rows``. A month without any becomes empty."""
-        self._finish_interrupted_swaps()
-        rows = rows.where(F.col("month").isin(*months))
-        self._swap_in(rows, [f"month={month}" for month in months], regroup=len(months) > 1)
+        with committing(self.parent, commit) as own:
+            self.publish(own, self.stage(own, rows, regroup).partitions())
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, each in the place of the stored row with the same ``key``, if any."""
@@ -95,67 +112,55 @@ class Table:
         with no new row is deleted. Only the partitions in scope are read, and written once. A stop
         at any point loses nothing, and merging the same rows again changes nothing.
         """
-        self._finish_interrupted_swaps()
-        if not self.is_complete():
-            self._write(rows, self.folder)
-            return
-        touched = _partitions(self._with_bucket(scope), self._levels)
-        kept = self._read_partitions(self._levels, touched).join(scope, scope.columns, "left_anti")
-        self._swap_in(kept.unionByName(rows.select(self.schema.names)), touched)
-
-    def _swap_in(self, rows: DataFrame, partitions: Iterable[str], regroup: bool = True) -> None:
-        """Write the new content of ``partitions`` beside the table, then move it into place."""
-        with self._staging.temporary_child() as staged:
-            self._write(rows, staged / "rows", regroup=regroup)
-            for partition in partitions:
-                (staged / "rows" / partition).make()
-            staged.mark(_SWAPPING)
-            self._swap(staged)
-
-    def _swap(self, staged: Folder) -> None:
-        """Move in the partitions that are still staged. What they replace is kept, set aside."""
-        for partition in staged.matches("/".join(["rows", *["*=*"] * len(self._levels)])):
-            target = self.folder / partition.removeprefix("rows").lstrip("/")
-            if target.exists():
-                target.move_to(self._superseded / staged.name / partition)
-            (staged / partition).move_to(target)
-        self.folder.mark(_COMPLETE)
-
-    def _finish_interrupted_swaps(self) -> None:
-        for name in self._staging.names():
-            staged = self._staging / name
-            if staged.has(_SWAPPING) and not staged.has(_RECOVERED):
-                self._swap(staged)
-                staged.mark(_RECOVERED)
+        touched = None
+        if self.is_complete():
+            touched = _partitions(self._with_bucket(scope), self._levels)
+            stored = self._read_partitions(self._levels, touched)
+            kept = stored.join(scope, scope.columns, "left_anti")
+            rows = kept.unionByName(rows.select(self.schema.names))
+        if touched != []:
+            with committing(self.parent) as commit:
+                self.stage(commit, rows)
+                self.publish(commit, touched if self._levels else None)
+
+    def stage(self, commit: Commit, rows: DataFrame, regroup: bool = True) -> "Table":
+        """Write ``rows`` beside the table. Returns them as a table, to be read and checked."""
+        rows = self._with_bucket(rows.select(self.schema.names))
+        if self._levels and regroup:
+            # Rebalancing gives a small partition one file and splits a large one among many tasks.
+            pieces = max(shuffle_partitions(rows.sparkSession), _MIN_WRITE_PIECES)
+            rows = rows.hint("rebalance", pieces, *self._levels)
+        staged, written = copy(self), Observation()
+        staged.folder = commit.staged / self.name
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.parquet(staged.folder.path, partitionBy=self._levels or None)
+        staged.folder.mark(_COMPLETE, str(self.buckets) if self._hashed else "")
+        self.rows_written = written.get["rows"]
+        return staged
+
+    def publish(self, commit: Commit, partitions: Iterable[str] | None = None) -> None:
+        """Have what is staged replace the table, or just ``partitions``, which may so go empty."""
+        if partitions is None or not self.is_complete():
+            commit.replace(self.name)
+        else:
+            commit.replace(*(f"{self.name}/{partition}" for partition in partitions))
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if not self._by_carrier:
+        if not self._hashed:
             return rows
-        return rows.withColumn(_BUCKET, F.pmod(F.hash("carrier"), F.lit(CARRIER_BUCKETS)))
+        # Tickets know an airport by three characters, and must find its segments by them.
+        hashed = F.hash("carrier", *map(airport_code, self._hashed[1:]))
+        return rows.withColumn(_BUCKET, F.pmod(hashed, F.lit(self.buckets)))
 
     def _scan(self) -> DataFrame:
-        schema = declare(self.schema, **{_BUCKET: INT}) if self._by_carrier else self.schema
+        finish_commits(self.parent)
+        schema = declare(self.schema, **{_BUCKET: INT}) if self._hashed else self.schema
         return self.folder.spark.read.schema(schema).parquet(self.folder.path)
 
     def _read_partitions(self, levels: list[str], partitions: list[str]) -> DataFrame:
         """Spark is sure to prune only by values that it knows when planning, hence the list."""
         return self._scan().where(_partition(levels).isin(partitions)).select(self.schema.names)
 
-    def _write(
-        self, rows: DataFrame, folder: Folder, partition_mode: str = "static", regroup: bool = True
-    ) -> None:
-        rows = self._with_bucket(rows.select(self.schema.names))
-        if self._levels and regroup:
-            # Rebalancing gives a small partition one file and splits a large one among many tasks.
-            pieces = max(shuffle_partitions(rows.sparkSession), _MIN_WRITE_PIECES)
-            rows = rows.hint("rebalance", pieces, *self._levels)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", partition_mode)
-        writer.parquet(folder.path, partitionBy=self._levels or None)
-        folder.mark(_COMPLETE)
-        self.rows_written = written.get["rows"]
-
 
 def _partition(levels: list[str]) -> Column:
     """The path of a row's partition below the table's folder."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from aeromargin import schemas
 from aeromargin.session import scratch_dir
+from aeromargin.sources.commits import Commit, committing
 from aeromargin.sources.csv_tables import write_csv
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
@@ -24,7 +25,8 @@ class Warehouse:
         scope = "all_carriers"
         if carrier is not None:
             scope = f"carrier_{quote(carrier.strip().upper(), safe='')}"
-        self.folder = Folder(spark, root or scratch_dir(spark)) / scope
+        self.root = Folder(spark, root or scratch_dir(spark))
+        self.folder = self.root / scope
         self.segments = self.table("segments", schemas.SEGMENTS, ["month"])
         self.financials = self.table("financials", schemas.FINANCIALS, ["month"])
         self.fares = self.table("fares", schemas.FARES, ["month"])
@@ -38,15 +40,32 @@ class Warehouse:
         """Store ``rows`` as the unpartitioned table ``name``, and return them as stored."""
         return self.table(name, rows.schema).overwrite(rows)
 
-    def export_csv(self, name: str, rows: DataFrame) -> str:
-        """Write ``rows`` as ``csv/<name>``, in place of the last such export; return the path."""
-        path = (self.folder / "csv" / name).path
-        write_csv(rows, path, mode="overwrite")
-        return path
+    def export_csv(
+        self, name: str, rows: DataFrame, folders: Sequence[str] = (), commit: Commit | None = None
+    ) -> str:
+        """Write ``rows`` as ``csv/<name>``, and return the path.
 
-    def export_report(self, name: str, rows: DataFrame, order_by: str) -> None:
-        """Export a report of a few rows as one file, sorted by a column that is then left out."""
-        self.export_csv(name, rows.repartition(1).sortWithinPartitions(order_by).drop(order_by))
+        The last such export stays in place until the new one is whole.
+        """
+        with committing(self.folder, commit) as own:
+            write_csv(rows, (own.staged / "csv" / name).path, folders)
+            own.replace(f"csv/{name}")
+        return (self.folder / "csv" / name).path
+
+    def export_report(
+        self,
+        name: str,
+        rows: DataFrame,
+        order_by: str,
+        by: Sequence[str] = (),
+        commit: Commit | None = None,
+    ) -> None:
+        """Export a report of a few rows as one file, sorted by a column that is then left out.
+
+        With ``by``, each value of those columns is such a report, in a folder of its own.
+        """
+        rows = rows.repartition(*by or [1]).sortWithinPartitions(*by, order_by)
+        self.export_csv(name, rows.drop(order_by), by, commit)
 
 
 def stored_carriers(spark: SparkSession, root: str) -> list[str]:

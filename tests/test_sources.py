@@ -1,16 +1,21 @@
 """Reading raw tables, storing facts, and CSV exports."""
 
+import csv
+import os
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aeromargin import schemas
 from aeromargin.errors import MissingColumnError
 from aeromargin.sources import feeds
-from aeromargin.sources.csv_tables import read_fact_csv, write_csv
+from aeromargin.sources.commits import committed_note, committing
+from aeromargin.sources.csv_tables import read_csv, read_fact_csv, write_csv
 from aeromargin.sources.folders import Folder
-from aeromargin.sources.tables import CARRIER_BUCKETS, Table
+from aeromargin.sources.tables import MIN_BUCKETS, Table
 from aeromargin.sources.warehouse import Warehouse
 from tests.builders import arrow, data_files, segment, segments_of, traffic, values
 from tests.comparison import assert_same_rows
@@ -68,7 +73,7 @@ def test_a_merge_for_one_carrier_leaves_the_other_buckets_files_alone(spark, war
     table.overwrite(segments_of(spark, *rows))
     before = data_files(table.folder.path)
     table.upsert(segments_of(spark, rows[0] | {"pax": 1}), schemas.SEGMENT_KEY)
-    assert len(before) == CARRIER_BUCKETS and len(before - data_files(table.folder.path)) == 1
+    assert len(before) == MIN_BUCKETS and len(before - data_files(table.folder.path)) == 1
     assert_same_rows(table.read(), segments_of(spark, rows[0] | {"pax": 1}, *rows[1:]))
     assert 1 <= table.read_around(keys_of(spark, rows[0])).count() < 20
 
@@ -102,6 +107,102 @@ def test_a_merge_that_stopped_while_swapping_is_finished(spark, table, monkeypat
     assert stored == [("BBB", 3), ("BBB", 800), ("CCC", 1), ("NEW", 800)]
 
 
+def test_the_buckets_of_the_first_write_stay_and_can_divide_a_carrier(spark, warehouse_dir):
+    def live(buckets: int) -> Table:
+        home = Folder(spark, warehouse_dir)
+        return Table(home, "live", schemas.SEGMENTS, ["month"], by_market=True, buckets=buckets)
+
+    rows = [segment(dest=f"{no:03d}") for no in range(200)]
+    live(9).overwrite(segments_of(spark, *rows))
+    before = data_files(f"{warehouse_dir}/live")
+    live(2).upsert(segments_of(spark, rows[0] | {"pax": 1}), schemas.SEGMENT_KEY)
+    assert len(before) == 9 and len(before - data_files(warehouse_dir)) == 1
+    assert_same_rows(live(2).read(), segments_of(spark, rows[0] | {"pax": 1}, *rows[1:]))
+
+
+def test_a_write_that_fails_halfway_leaves_the_old_table_and_export(spark, table, warehouse_dir):
+    warehouse, before = Warehouse(spark, warehouse_dir), table.read().collect()
+    export = warehouse.export_csv("segments", table.read())
+    fuse = F.expr("if(dest = 'CCC', raise_error('stopped for the test'), 0L)")
+    failing = table.read().withColumn("pax", fuse)
+    for write in (table.overwrite, table.replace_partitions):
+        with pytest.raises(Exception, match="stopped for the test"):
+            write(failing)
+    with pytest.raises(Exception, match="stopped for the test"):
+        warehouse.export_csv("segments", failing)
+    assert_same_rows(spark.read.parquet(table.folder.path).select(table.schema.names), before)
+    assert_same_rows(read_fact_csv(spark, export, "segments"), before)
+    assert not (warehouse.folder / "staging").names()
+    assert values(table.overwrite(table.read().where("dest = 'CCC'")), "dest") == ["CCC"]
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_reader_finds_all_of_a_commit_that_stopped_among_its_moves(
+    spark, table, monkeypatch, moves
+):
+    move_to, allowed = Folder.move_to, iter(range(moves))
+    other = Table(table.parent, "other", schemas.SEGMENTS)
+
+    def move_or_stop(self, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped for the test")
+        move_to(self, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
+        patched.setattr(Folder, "move_to", move_or_stop)
+        with committing(table.parent) as commit:
+            for each, partitions in ((table, ["month=2023-07", "month=2023-08"]), (other, None)):
+                each.stage(commit, segments_of(spark, JULY | {"pax": 1}))
+                each.publish(commit, partitions)
+            commit.note("state", "new")
+    assert values(table.read(), "pax") == values(other.read(), "pax") == [1]
+    assert committed_note(table.parent, "state") == "new"
+
+
+def test_a_fingerprint_notices_a_rewrite_of_equal_size_and_a_new_name(spark, tmp_path):
+    folder, file, seen = Folder(spark, str(tmp_path)), tmp_path / "inner" / "part", []
+    file.parent.mkdir()
+    for second, text in enumerate(["100.0", "200.0"]):
+        file.write_text(text)
+        os.utime(file, (second, second))
+        seen += [folder.fingerprint(), folder.fingerprint()]
+    file.rename(file.with_name("other"))
+    assert len({*seen, folder.fingerprint()}) == 3
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path, setting, ending):
+    draw, pieces = random.Random(0), ["a", "é", ",", '"', "\n", "\r\n", "\r", " ", "no,note\n1,"]
+    notes = ["".join(draw.choices(pieces, k=draw.randrange(1, 9))) for _ in range(600)]
+    notes += [*["plain"] * 900, "spans,several,splits\n" * 200, *["a, b"] * 300, "last\n"]
+    with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([("No", "Note"), *enumerate(notes)])
+    schema = schemas.declare(no=schemas.BIGINT, note=schemas.STRING)
+    with setting("spark.sql.files.maxPartitionBytes", "1000"):
+        rows = read_csv(spark, str(tmp_path / "notes.csv"), schema)
+    found = rows.select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == list(enumerate(notes))
+    assert len({row[2] for row in found}) > 8
+
+
+@pytest.mark.parametrize(
+    ("texts", "complaint"),
+    [
+        (['a,b\n1,"open\n2,x\n'], "never closed"),
+        (['a,b\n1,5" nail\n2,x\n3,7" nail\n'], "stray quote"),
+        (['a,b\n1,"x\ny"\n', "b,a\nx,2\n"], "same header"),
+        (['a,b\njunk,"x\ny"\n'], "MALFORMED_RECORD"),
+    ],
+)
+def test_unsound_files_fail_the_read_instead_of_shifting_rows(spark, tmp_path, texts, complaint):
+    # The faults are made up for the test.
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    schema = schemas.declare(a=schemas.BIGINT, b=schemas.STRING)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), schema).collect()
+
+
 def test_csv_gives_back_awkward_codes_and_exact_numbers(spark, tmp_path):
     codes = ["007", "1E3", " A ", 'a,"b"', "\\", "#x", "NULL", "NaN", "\té"]
     codes += ["l\nf", "c\r\nr", "c\r"]

@@ -26,7 +26,9 @@ TESTED_ELSEWHERE = {
     "loss_risk_model",
     "market_fare_model",
     "passenger_forecast",
+    "review_fact_files",
     "route_clusters",
+    "stale_close_refresh",
     "ticket_sample_estimate",
 }
 

@@ -68,10 +68,10 @@ def test_deliveries_add_up_to_a_rebuild_even_if_stopped_or_repeated(
 
     mark = Folder.mark
 
-    def stop_before_marking_applied(self, name):
+    def stop_before_marking_applied(self, name, note=""):
         if name.startswith("traffic-"):
             raise InterruptedError
-        mark(self, name)
+        mark(self, name, note)
 
     late_inputs = RawTables(spark, write_tables(tmp_path / "late", **late))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):

@@ -177,7 +177,8 @@ def test_a_routes_verdict_can_depend_on_the_policy(spark, tmp_path):
 
 def test_either_revenue_method_can_win_at_the_same_coverage(spark, tmp_path):
     """Half of the passengers paid 40,000, so the fare gives 80,000. A rate of 40% gives 100,000."""
-    books, rates = {"WN": 125_000.0, "ZZ": 64_000.0}, {"WN": 0.4, "ZZ": 40.0}
+    # WN's revenue is filed twice, and both filings count.
+    books, rates = {"WN": 62_500.0, "ZZ": 64_000.0}, {"WN": 0.4, "ZZ": 40.0}
     sale = {"passengers": "400", "market_fare": "40000"}
     data_dir = write_tables(
         tmp_path,
@@ -189,11 +190,34 @@ def test_either_revenue_method_can_win_at_the_same_coverage(spark, tmp_path):
     )
     chosen = tie_outs.revenue_method_choice(spark, data_dir)
     assert_same_rows(
-        chosen.select("carrier", "method", "yield_gap", "fare_gap", "margin"),
+        chosen.select("carrier", "method", "yield_error", "fare_error", "margin"),
         [("WN", "yield", 0.2, 0.36, 88_000), ("ZZ", "fare", 0.5625, 0.25, 68_000)],
     )
 
 
+def test_a_rate_of_zero_weighs_in_and_quarters_without_filings_are_reported(spark, tmp_path):
+    """July's rates of 0 and 50% make a quarter. The fallback yield is never grossed up."""
+    sale = {"passengers": "100", "market_fare": "10000"}
+    data_dir = write_tables(
+        tmp_path,
+        traffic=[traffic(), traffic(dest="CCC"), traffic(month=1)],
+        fuel=[fuel(), fuel(month=1)],
+        tickets=[ticket(**sale), ticket(quarter=1, **sale)],
+        sampling=[sampled(sampling_rate=rate) for rate in (0.0, 50.0, 101.0, math.nan)],
+    )
+    chosen = tie_outs.revenue_method_choice(spark, data_dir, str(tmp_path / "warehouse"))
+    assert_same_rows(
+        chosen.select("month", "dest", "sampling_rate", "revenue", "yield_error"),
+        [
+            ("2023-01", "BBB", 1, 10_000, None),
+            ("2023-07", "BBB", 0.25, 40_000, None),
+            ("2023-07", "CCC", 0.25, 50_000, None),
+        ],
+    )
+    caveats = spark.read.parquet(f"{tmp_path}/warehouse/all_carriers/revenue_caveats")
+    assert_same_rows(caveats, [("WN", 2023, 1, True, True), ("WN", 2023, 3, True, False)])
+
+
 def test_unit_cost_that_falls_in_step_with_distance_has_slope_minus_one(spark, tmp_path):
     flights = [traffic(), traffic(dest="FAR", distance=2000.0)]
     curve = learning.stage_curve_fit(spark, write_tables(tmp_path, traffic=flights, fuel=[fuel()]))

@@ -7,11 +7,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from aeromargin.errors import ArgumentError, MissingColumnError
-from aeromargin.plans import backfill, dashboard, extracts, reports, scenarios, tie_outs
-from aeromargin.plans.exports import allocate_fact_files
+from aeromargin.errors import ArgumentError, DataQualityError, MissingColumnError
+from aeromargin.functions.classes import STAGE_LABELS
+from aeromargin.plans import (
+    backfill,
+    dashboard,
+    extracts,
+    memo,
+    monthly_close,
+    reports,
+    scenarios,
+    tie_outs,
+)
 from aeromargin.plans.intake import flat_folder_intake
 from aeromargin.plans.review import csv_close_review
+from aeromargin.plans.supplied import allocate_fact_files, review_fact_files
 from aeromargin.plans.withdrawals import filing_withdrawal
 from aeromargin.policy import AllocationPolicy
 from aeromargin.schemas import SEGMENT_KEY
@@ -181,6 +191,46 @@ def test_supplied_facts_without_a_required_column_are_refused(spark, facts_dir):
         allocate_fact_files(spark, facts_dir, fares=f"{facts_dir}/fact_segments.csv")
 
 
+def test_supplied_facts_alone_give_the_whole_review(spark, facts_dir, warehouse_dir):
+    def written(table: str) -> list[dict]:
+        (file,) = Path(warehouse_dir, "carrier_WN/csv/review").glob(f"{table}/*.csv")
+        return list(csv.DictReader(file.read_text().splitlines()))
+
+    place = (spark, facts_dir, warehouse_dir)
+    expected = [
+        ("2023-07", "baseline", 2, 0.4, 0.07, 170, 170, 1, 0.001, 2, 1, 0),
+        ("2023-07", "shocked", 2, 0.4, 0.07, 160, 160, 1, 0.001, 2, 1, 0),
+        ("2023-08", "baseline", 1, 0.05, 0.04, 10, 10, 1, 0.001, 1, 0, 0),
+        ("2023-08", "shocked", 1, 0.05, 0.041, 9, 9, 1, 0.001, 1, 0, 0),
+    ]
+    for _ in range(2):
+        assert_same_rows(review_fact_files(*place), expected)
+    july = "for_month=2023-07/scenario=shocked"
+    worst = written(f"bottom_routes/{july}")
+    assert [row["dest"] for row in worst] == ["BBB", "007"] and len(worst[0]) == 19
+    assert [row["dest"] for row in written(f"top_ten/{july}")] == ["007", "BBB"]
+    assert [row["stage_bin"] for row in written(f"stage_length_curve/{july}")] == [*STAGE_LABELS]
+    deltas = written("top_ten_deltas/for_month=2023-07")
+    assert [row["delta_margin"] for row in deltas] == ["0.0", "-10.0"]
+    checks = spark.read.parquet(f"{warehouse_dir}/carrier_WN/segment_checks")
+    assert "2023-09" in values(checks, "month")
+
+    assert values(monthly_close.segment_quality_checks(*place), "failed_rows") == [0, 1]
+    assert values(scenarios.fuel_scenario(*place), "delta_margin") == [-10, 0]
+    assert values(memo.memo_tables(*place), "margin") == [-160, -160, 330, 330]
+    shocked = memo.memo_tables(*place, scenario="shocked")
+    assert values(shocked, "margin") == pytest.approx([-170, -170, 330, 330])
+
+
+def test_a_review_can_be_gated_and_refuses_unreadable_months(spark, facts_dir, warehouse_dir):
+    with pytest.raises(DataQualityError, match="asms_cover_rpms$"):
+        review_fact_files(spark, facts_dir, gate=True)
+    Path(facts_dir, "named.csv").write_text("month,origin,dest,yield_est\nJuly,AAA,BBB,1\n")
+    with pytest.raises(ArgumentError, match="July"):
+        review_fact_files(spark, facts_dir, warehouse_dir, fares="named.csv")
+    assert not data_files(warehouse_dir)
+
+
 def test_a_withdrawal_equals_a_close_of_the_remaining_rows(spark, awkward_dir, tmp_path):
     def remaining(name: str, period: str = "year", withdrawn: int = 0) -> list[dict]:
         rows = pq.read_table(FEEDS[name].path(awkward_dir)).to_pylist()
