@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +59,11 @@ class DeliveredFacts:
     the last one that touched it.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, buckets: int | None = None):
         segments = declare(schemas.SEGMENTS, delivery=STRING, inserted=BOOLEAN)
         fares = declare(schemas.FARES, delivery=STRING)
-        self.segments = Table(folder, "segments", segments, ["month"], by_carrier=True)
-        self.fares = Table(folder, "fares", fares, ["month"], by_carrier=True)
+        merged = partial(Table, folder, partition_by=["month"], by_market=True, buckets=buckets)
+        self.segments, self.fares = merged("segments", segments), merged("fares", fares)
         self._traffic = Table(folder, "traffic_sums", _TRAFFIC_SUMS, ["delivery", "month"])
         self._tickets = Table(folder, "ticket_sums", _TICKET_SUMS, ["delivery", "year", "quarter"])
         self._applied = folder / "applied"
@@ -126,6 +127,7 @@ def segments_late_upsert(
     warehouse_dir: str | None = None,
     *,
     first_load_until: str = "2023-10-01T00:00:00Z",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge the traffic that has arrived since the last run into the stored segments.
 
@@ -133,7 +135,7 @@ def segments_late_upsert(
     ``change_type`` tells whether the latest merge inserted a segment, updated it or left it alone.
     """
     home = Warehouse(spark, warehouse_dir).folder / "late_segments"
-    facts = DeliveredFacts(home)
+    facts = DeliveredFacts(home, buckets)
     latest = _apply_new(home, data_dir, [feeds.TRAFFIC], first_load_until, facts.merge_traffic)
     change_type = (
         F.when(~latest, "unchanged")
@@ -149,13 +151,14 @@ def fares_late_refresh(
     warehouse_dir: str | None = None,
     *,
     first_load_until: str = "2024-03-01T00:00:00Z",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Refresh the stored fares of just those markets that newly arrived tickets or traffic touch.
 
     A new warehouse is first loaded with the rows received before ``first_load_until``.
     """
     home = Warehouse(spark, warehouse_dir).folder / "late_fares"
-    facts = DeliveredFacts(home)
+    facts = DeliveredFacts(home, buckets)
     watched = [feeds.TRAFFIC, feeds.TICKETS]
     latest = _apply_new(home, data_dir, watched, first_load_until, facts.refresh_fares)
     return facts.fares.read().select(*schemas.FARES.names, latest.alias("refreshed"))

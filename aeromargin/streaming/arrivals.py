@@ -57,18 +57,14 @@ def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: C
     run_available(spark, consumer(*streams), progress / "checkpoint")
 
 
-def start_over_if_changed(
-    data_dir: str, streamed: Sequence[Feed], at_rest: Sequence[Feed], progress: Folder
-) -> None:
+def start_over_if_changed(data_dir: str, streamed: Sequence[Feed], progress: Folder) -> None:
     """Set ``progress`` aside if an input has changed in a way that no stream can follow.
 
-    A stream sees only new files. If a streamed feed is a single file and was rewritten, or a feed
-    at rest is no longer the same, the results so far are stale, and all is taken in again.
+    A stream sees only new files. If a streamed feed is a single file and was rewritten, the results
+    so far are stale, and all is taken in again.
     """
     sources = {feed.name: Folder(progress.spark, feed.path(data_dir)) for feed in streamed}
-    fixed = {name: source for name, source in sources.items() if source.is_file()}
-    fixed |= {feed.name: Folder(progress.spark, feed.path(data_dir)) for feed in at_rest}
-    state = str({name: source.fingerprint() for name, source in fixed.items()})
+    state = str({name: each.fingerprint() for name, each in sources.items() if each.is_file()})
     if progress.note("_INPUTS") not in ("", state):
         log.warning("An input has changed. Set aside %s", progress.set_aside().path)
     if not progress.note("_INPUTS"):

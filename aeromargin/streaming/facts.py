@@ -10,20 +10,32 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aeromargin import schemas
 from aeromargin.functions import formulas
-from aeromargin.functions.periods import quarter_months, year_and_quarter
+from aeromargin.functions.periods import month_slot, quarter_months, year_and_quarter
 from aeromargin.operators import conform, fares
 from aeromargin.operators.allocation import allocate_to
 from aeromargin.operators.financials import THOUSANDS, combine_filings
 from aeromargin.operators.joins import broadcast_if_small
 from aeromargin.operators.segments import flown_segments, traffic_totals
-from aeromargin.schemas import CARRIER_MONTH, CARRIER_QUARTER, SEGMENT_KEY, declare
+from aeromargin.schemas import (
+    CARRIER_MONTH,
+    CARRIER_QUARTER,
+    MARKET_MONTH,
+    MARKET_QUARTER,
+    SEGMENT_KEY,
+    declare,
+)
 from aeromargin.sources.tables import Table
 from aeromargin.streaming.arrivals import for_each_change
 
 LIVE_SEGMENTS = declare(
     schemas.SEGMENTS, source_rows=schemas.BIGINT, last_received_at=schemas.TIMESTAMP
 )
-LIVE_FARES = declare(schemas.FARES, quarter_tickets=schemas.BIGINT)
+LIVE_FARES = declare(
+    schemas.FARES,
+    quarter_tickets=schemas.BIGINT,
+    quarter_passengers=schemas.DOUBLE,
+    quarter_revenue=schemas.DOUBLE,
+)
 LIVE_FINANCIALS = declare(schemas.FINANCIALS, has_fuel=schemas.BOOLEAN, has_costs=schemas.BOOLEAN)
 
 
@@ -34,13 +46,19 @@ def keep_segments(traffic: DataFrame, *, table: Table) -> DataStreamWriter:
 
 def keep_fares(tickets: DataFrame, *, traffic: Table, table: Table) -> DataStreamWriter:
     """Upsert the three months of each changed market. ``traffic`` is ``quarterly_traffic``."""
+    totals = fares.quarterly_tickets(conform.kept_tickets(tickets))
+    return for_each_change(totals, lambda changed: _merge_fares(table, changed, traffic))
 
-    def apply(totals: DataFrame) -> None:
-        spread = fares.spread_by_traffic(totals, traffic.read_around(totals))
-        months = fares.with_fare_metrics(spread)
-        table.merge(months.withColumnRenamed("tickets", "quarter_tickets"), fares.months_of(totals))
 
-    return for_each_change(fares.quarterly_tickets(conform.kept_tickets(tickets)), apply)
+def spread_again(markets: DataFrame | None, *, traffic: Table, table: Table) -> None:
+    """Spread the tickets of some market-quarters, or of all, by the traffic as it is now."""
+    stored = table.read()
+    if markets is not None:
+        months = broadcast_if_small(fares.months_of(markets))
+        stored = table.read_around(months).join(months, MARKET_MONTH, "left_semi")
+    totals = formulas(**{name: f"quarter_{name}" for name in fares.TICKET_TOTALS})
+    quarters = stored.where(month_slot() == 0).withColumns(year_and_quarter())
+    _merge_fares(table, quarters.select(*MARKET_QUARTER, *totals), traffic)
 
 
 def keep_financials(
@@ -70,18 +88,31 @@ def keep_economics(
 
     def apply(totals: DataFrame) -> None:
         _merge_segments(segments, totals)
-        quarters = totals.withColumns(year_and_quarter()).select(CARRIER_QUARTER).distinct()
-        changed = broadcast_if_small(quarters.withColumn("month", F.explode(quarter_months())))
-        months = changed.select(CARRIER_MONTH)
-        stored = segments.read_around(months).select(schemas.SEGMENTS.names)
-        affected = stored.join(months, CARRIER_MONTH, "left_semi")
-        tickets = ticket_totals.read_around(changed).join(changed, CARRIER_QUARTER, "left_semi")
-        routes = fares.with_ticket_fares(affected, tickets)
-        economics.merge(allocate_to(routes, affected, filings), months)
+        allocate_again(totals, ticket_totals, filings, segments, economics)
 
     return for_each_change(_segment_totals(traffic), apply)
 
 
+def allocate_again(
+    touched: DataFrame, ticket_totals: Table, filings: DataFrame, segments: Table, economics: Table
+) -> None:
+    """Replace the economics of the quarters in which the ``touched`` carrier-months lie."""
+    quarters = touched.withColumns(year_and_quarter()).select(CARRIER_QUARTER).distinct()
+    changed = broadcast_if_small(quarters.withColumn("month", F.explode(quarter_months())))
+    months = changed.select(CARRIER_MONTH)
+    stored = segments.read_around(months).select(schemas.SEGMENTS.names)
+    affected = stored.join(months, CARRIER_MONTH, "left_semi")
+    tickets = ticket_totals.read_around(changed).join(changed, CARRIER_QUARTER, "left_semi")
+    routes = fares.with_ticket_fares(affected, tickets)
+    economics.merge(allocate_to(routes, affected, filings), months)
+
+
+def _merge_fares(table: Table, totals: DataFrame, traffic: Table) -> None:
+    months = fares.with_fare_metrics(fares.spread_by_traffic(totals, traffic.read_around(totals)))
+    kept = {name: f"quarter_{name}" for name in fares.TICKET_TOTALS}
+    table.merge(months.withColumnsRenamed(kept), fares.months_of(totals))
+
+
 def _segment_totals(traffic: DataFrame) -> DataFrame:
     provenance = formulas(source_rows="count(*)", last_received_at="max(received_at)")
     return traffic_totals(conform.kept_traffic(traffic), *provenance)

@@ -1,7 +1,7 @@
 """Streaming jobs. Each takes in what has arrived since its last run, and returns its stored table.
 
 Run one on a schedule with the same ``warehouse_dir``: its tables and its checkpoint are kept there,
-under ``live/``. Feeds should be folders that gain files. If a single-file feed or a feed at rest
+under ``live/``. Feeds should be folders that gain files. If a streamed feed is a single file and
 changes, the job starts over.
 """
 
@@ -9,41 +9,61 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aeromargin.operators.fares import quarterly_tickets, quarterly_traffic
-from aeromargin.operators.financials import THOUSANDS
-from aeromargin.operators.segments import build_segments
+from aeromargin.operators.fares import months_of, quarterly_tickets, quarterly_traffic
+from aeromargin.operators.financials import THOUSANDS, combine_filings, detect_unit
+from aeromargin.operators.segments import HAS_CAPACITY, traffic_totals, with_traffic_metrics
 from aeromargin.plans.facts import Facts
-from aeromargin.plans.inputs import RawTables
+from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.policy import COSTS
-from aeromargin.schemas import PRICED_ECONOMICS, SEGMENT_KEY
-from aeromargin.session import side_by_side
+from aeromargin.schemas import CARRIER_MONTH, PRICED_ECONOMICS, SEGMENT_KEY
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
 from aeromargin.sources.warehouse import Warehouse
 from aeromargin.streaming import facts, ingest, monitors
 from aeromargin.streaming.arrivals import catch_up, start_over_if_changed
+from aeromargin.streaming.at_rest import AtRest
 
 
 def stream_segments(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep every carrier's segment facts current as traffic rows arrive."""
     home = _home(spark, data_dir, warehouse_dir, "segments", [feeds.TRAFFIC])
-    table = Table(home, "segments", facts.LIVE_SEGMENTS, ["month"], by_carrier=True)
+    table = Table(home, "segments", facts.LIVE_SEGMENTS, ["month"], by_market=True, buckets=buckets)
     catch_up(data_dir, [feeds.TRAFFIC], home, partial(facts.keep_segments, table=table))
     return table.read()
 
 
-def stream_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep market yields and confidence current as tickets arrive, against traffic at rest."""
-    home = _home(spark, data_dir, warehouse_dir, "fares", [feeds.TICKETS], [feeds.TRAFFIC])
-    table = Table(home, "fares", facts.LIVE_FARES, ["month"], by_carrier=True)
-    traffic = quarterly_traffic(build_segments(RawTables(spark, data_dir).traffic()))
-    consumer = partial(facts.keep_fares, traffic=_at_rest(home, "traffic", traffic), table=table)
-    catch_up(data_dir, [feeds.TICKETS], home, consumer)
-    return table.read()
+def stream_fares(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Keep market yields and confidence current as tickets arrive, against traffic at rest.
+
+    A new traffic file has only its own markets' quarters spread again.
+    """
+    home = _home(spark, data_dir, warehouse_dir, "fares", [feeds.TICKETS])
+    table = Table(home, "fares", facts.LIVE_FARES, ["month"], by_market=True, buckets=buckets)
+    traffic = AtRest(home, data_dir, [feeds.TRAFFIC], _market_traffic)
+    tables = {"traffic": traffic.totals, "table": table}
+
+    def redo(added: Inputs | None) -> None:
+        if table.is_complete():
+            facts.spread_again(added and _market_traffic(added), **tables)
+
+    traffic.follow(redo)
+    catch_up(data_dir, [feeds.TICKETS], home, partial(facts.keep_fares, **tables))
+    return table.read().drop("quarter_passengers", "quarter_revenue")
 
 
 def stream_financials(
@@ -62,26 +82,34 @@ def stream_financials(
 
 
 def stream_route_economics(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep route margins current as traffic arrives, against tickets and filings at rest."""
+    """Keep route margins current as traffic arrives, against tickets and filings at rest.
+
+    A new file of those has only its own carriers' quarters allocated again.
+    """
+    home = _home(spark, data_dir, warehouse_dir, "economics", [feeds.TRAFFIC])
+    live = partial(Table, home, partition_by=["month"], by_carrier=True, buckets=buckets)
+    segments, table = live("segments", facts.LIVE_SEGMENTS), live("economics", PRICED_ECONOMICS)
     others = [feeds.TICKETS, feeds.FUEL, feeds.COSTS]
-    home = _home(spark, data_dir, warehouse_dir, "economics", [feeds.TRAFFIC], others)
-    table = Table(home, "economics", PRICED_ECONOMICS, ["month"], by_carrier=True)
-    at_rest = Facts(RawTables(spark, data_dir))
-    tickets, filings = side_by_side(
-        spark,
-        lambda: _at_rest(home, "tickets", quarterly_tickets(at_rest.inputs.tickets())),
-        lambda: at_rest.filings,
-    )
-    consumer = partial(
-        facts.keep_economics,
-        ticket_totals=tickets,
-        filings=filings,
-        segments=Table(home, "segments", facts.LIVE_SEGMENTS, ["month"], by_carrier=True),
-        economics=table,
-    )
-    catch_up(data_dir, [feeds.TRAFFIC], home, consumer)
+    at_rest = AtRest(home, data_dir, others, lambda rows: quarterly_tickets(rows.tickets()))
+    unit = detect_unit(feeds.COSTS.read(spark, data_dir)).first().unit
+    filings = Facts(RawTables(spark, data_dir, cost_unit=unit)).filings
+    tables = dict(ticket_totals=at_rest.totals, filings=filings, segments=segments, economics=table)
+
+    def redo(added: Inputs | None) -> None:
+        if segments.is_complete():
+            # The unit is judged from all cost rows together. If it has changed, so has every month.
+            is_local = added and home.note("cost_unit") == str(unit)
+            facts.allocate_again(_filed_months(added) if is_local else segments.read(), **tables)
+        home.mark("cost_unit", str(unit))
+
+    at_rest.follow(redo)
+    catch_up(data_dir, [feeds.TRAFFIC], home, partial(facts.keep_economics, **tables))
     return table.read().select(
         *SEGMENT_KEY, "asms", "rpms", "revenue", *COSTS, "total_cost", "margin"
     )
@@ -133,16 +161,19 @@ def _home(
     warehouse_dir: str | None,
     name: str,
     streamed: Sequence[feeds.Feed],
-    at_rest: Sequence[feeds.Feed] = (),
 ) -> Folder:
     home = Warehouse(spark, warehouse_dir).folder / "live" / name
-    start_over_if_changed(data_dir, streamed, at_rest, home)
+    start_over_if_changed(data_dir, streamed, home)
     return home
 
 
-def _at_rest(home: Folder, name: str, totals: DataFrame) -> Table:
-    """Quarterly totals, stored once for all runs, so that a batch reads only its own quarters."""
-    table = Table(home, f"{name}_at_rest", totals.schema, ["year", "quarter"], by_carrier=True)
-    if not table.is_complete():
-        table.overwrite(totals)
-    return table
+def _market_traffic(rows: Inputs) -> DataFrame:
+    """A market whose rows offer no seats has empty totals, so that a reversal alone shows too."""
+    metrics = with_traffic_metrics(traffic_totals(rows.traffic()))
+    flown = {name: F.when(F.expr(HAS_CAPACITY), F.col(name)) for name in ("pax", "asms", "rpms")}
+    return quarterly_traffic(metrics.withColumns(flown))
+
+
+def _filed_months(rows: Inputs) -> DataFrame:
+    filed = combine_filings(rows.fuel(), rows.costs()).select(CARRIER_MONTH)
+    return filed.union(months_of(rows.tickets()).select(CARRIER_MONTH))

@@ -8,7 +8,18 @@ from pyspark.errors import StreamingQueryException
 from aeromargin.sources import feeds
 from aeromargin.sources.tables import Table
 from aeromargin.streaming import jobs
-from tests.builders import at, cost, deliver, extract, fuel, ticket, traffic, values, write_tables
+from tests.builders import (
+    at,
+    cost,
+    data_files,
+    deliver,
+    extract,
+    fuel,
+    ticket,
+    traffic,
+    values,
+    write_tables,
+)
 from tests.comparison import assert_as_specified, assert_same_rows
 
 
@@ -95,6 +106,37 @@ def test_fares_follow_a_change_in_the_traffic_at_rest(spark, tmp_path, warehouse
     )
 
 
+def test_a_reversal_at_rest_takes_its_month_out_of_the_spread(spark, tmp_path, warehouse_dir):
+    raw = tmp_path / "raw"
+    deliver(raw, "tickets", ticket(), ticket(quarter=1))
+    jobs.stream_fares(spark, deliver(raw, "traffic", traffic(), traffic(month=1)), warehouse_dir)
+    january = data_files(f"{warehouse_dir}/all_carriers/live/fares/fares/month=2023-01")
+    data_dir = deliver(raw, "traffic", traffic(seats=-1000.0, passengers=-800.0))
+    assert_as_specified(jobs.stream_fares(spark, data_dir, warehouse_dir), data_dir, "stream_fares")
+    assert january and january <= data_files(warehouse_dir)
+
+
+def test_a_new_filing_at_rest_redoes_only_its_own_quarter(spark, tmp_path, warehouse_dir):
+    raw, home = tmp_path / "raw", Path(warehouse_dir, "all_carriers/live/economics")
+    deliver(raw, "tickets", ticket())
+    deliver(raw, "fuel", fuel(month=1))
+    deliver(raw, "costs", cost(quarter=1))
+    data_dir = deliver(raw, "traffic", traffic(), traffic(month=1))
+
+    def untouched() -> tuple:
+        economics = jobs.stream_route_economics(spark, data_dir, warehouse_dir)
+        assert_as_specified(economics, data_dir, "stream_route_economics")
+        identity = (home / "checkpoint/metadata").read_text()
+        return identity, data_files(home / "economics/month=2023-01")
+
+    stream, january = untouched()
+    deliver(raw, "fuel", fuel())
+    deliver(raw, "tickets", ticket(market_fare="700"))
+    assert untouched() == (stream, january)
+    deliver(raw, "costs", cost(carrier="ZZ", tot_dir_maint="2e9"))
+    assert untouched()[0] == stream
+
+
 def test_neither_filing_waits_for_the_other(spark, tmp_path, warehouse_dir):
     (tmp_path / feeds.COSTS.file_name).mkdir()
     data_dir = deliver(tmp_path, "fuel", fuel())
