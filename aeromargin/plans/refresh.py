@@ -42,7 +42,7 @@ def stale_close_refresh(
     early = stored_facts(
         spark, data_dir, warehouse_dir, carrier, cost_unit=cost_unit, received=in_time
     )
-    if not early.versions.stamps:
+    if "economics" not in early.versions.stamps:
         store_reports(early)
     facts = stored_facts(spark, data_dir, early.warehouse.root.path, carrier, cost_unit=cost_unit)
     if rebuild:

@@ -15,7 +15,7 @@ declared AS (
             / sum(ticketed_passengers) AS rate
     FROM db1b_sampling s
     WHERE isfinite(ticketed_passengers) AND ticketed_passengers > 0
-        AND sampling_rate BETWEEN 0 AND 100
+        AND isfinite(sampling_rate) AND sampling_rate BETWEEN 0 AND 100
     GROUP BY ALL
     HAVING rate > 0
 ),

@@ -2,12 +2,15 @@
 
 Each lies in a ``sql`` folder beside the code that it describes, and is written for clarity, not for
 speed. A statement may select from the raw tables and from any other statement, by its file's name.
+``received_before('2024-11-01', name)`` is that statement over the filings received before that day.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+from aeromargin.sources.feeds import FILED
+
 
 @cache
 def _texts() -> dict[str, str]:
@@ -28,7 +31,15 @@ def statement(name: str) -> str:
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[part]):
             if source in texts and source not in ordered:
                 include(source)
-        ordered[part] = f"{part} AS (\n{texts[part]})"
+        text = re.sub(r"received_before\('([\d-]+)', (\w+)\)", _received_before, texts[part])
+        ordered[part] = f"{part} AS (\n{text})"
 
     include(name)
     return "WITH " + ",\n".join(ordered.values()) + f"\nSELECT * FROM {name}"
+
+
+def _received_before(call: re.Match) -> str:
+    day, name = call.groups()
+    in_time = f"received_at < TIMESTAMPTZ '{day} 00:00:00+00'"
+    tables = (f"{feed.name} AS (FROM main.{feed.name} WHERE {in_time})" for feed in FILED.values())
+    return f"(WITH {', '.join(tables)} FROM ({statement(name)}))"

@@ -28,7 +28,6 @@ TESTED_ELSEWHERE = {
     "passenger_forecast",
     "review_fact_files",
     "route_clusters",
-    "stale_close_refresh",
     "ticket_sample_estimate",
 }
 
