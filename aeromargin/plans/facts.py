@@ -168,8 +168,8 @@ class StoredFacts(Facts):
         inputs, versions = self._inputs_as_before(), self.versions
         stamps = (versions.of(name, month) for month in self.months or versions.months())
         states = {stamp.settings.get("state") for stamp in stamps}
-        if None in states:
-            raise StaleDataError(f"The stored {name} were not made from raw tables.")
+        if None in states or inputs.absent(_FEEDS[name]):
+            raise StaleDataError(f"The rows that the stored {name} were made from are not at hand.")
         if states != {inputs.state(_FEEDS[name])}:
             log.warning("The raw tables have changed since the %s were built", name)
             self._build(inputs, {name: _Span(self.months)})
@@ -181,13 +181,7 @@ class StoredFacts(Facts):
 
     def ensure(self, *names: str, stored_only: bool = False) -> None:
         """Build what is stale of the named base facts and, unless ``stored_only``, is missing."""
-        spans = self._due(names, stored_only)
-        if absent := self.inputs.absent([feed for name in spans for feed in _FEEDS[name]]):
-            raise StaleDataError(
-                f"The {' and '.join(spans)} in {self.warehouse.folder.path} are missing or out of "
-                f"date, and cannot be built without {', '.join(absent)}"
-            )
-        if spans:
+        if spans := self._due(names, stored_only):
             self._build(self._inputs_as_before(), spans)
 
     def refresh(self) -> None:
@@ -313,6 +307,11 @@ class StoredFacts(Facts):
 
     def _build(self, inputs: Inputs, spans: Mapping[str, _Span]) -> None:
         """Write the facts beside the stored ones, audit their feeds, and only then publish them."""
+        if absent := inputs.absent([feed for name in spans for feed in _FEEDS[name]]):
+            raise StaleDataError(
+                f"The {' and '.join(spans)} in {self.warehouse.folder.path} are missing or out of "
+                f"date, and cannot be built without {', '.join(absent)}"
+            )
         own = {name: inputs.changed(months=span.months) for name, span in spans.items()}
         with revising(self.warehouse.folder) as revision:
 

@@ -6,7 +6,6 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeromargin import schemas
 from aeromargin.errors import ArgumentError

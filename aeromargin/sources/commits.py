@@ -7,13 +7,17 @@ replaces is kept, under ``superseded``.
 """
 
 import json
+import math
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
+from aeromargin.session import side_by_side
 from aeromargin.sources.folders import Folder
 
 _DECIDED, _RECOVERED = "_DECIDED", "_RECOVERED"
+_PATHS_PER_MOVER, _MOST_MOVERS = 24, 32
 
 # One thread must not take another's moves for those of a stopped run.
 _moving = threading.RLock()
@@ -72,9 +76,18 @@ def committed_note(home: Folder, path: str) -> str:
 
 def _move_in(home: Folder, work: Folder, plan: Mapping[str, tuple[bool, bool]]) -> None:
     """Each move is known by its target, so this can be repeated after a stop at any point."""
-    for path, (has_old, has_new) in plan.items():
-        place, aside = home / path, home / "superseded" / work.name / path
-        if has_old and not aside.exists():
-            place.move_to(aside)
-        if has_new and not place.exists():
-            (work / "new" / path).move_to(place)
+
+    def move(paths: Sequence[str]) -> None:
+        for path in paths:
+            place, aside = home / path, home / "superseded" / work.name / path
+            has_old, has_new = plan[path]
+            if has_old and not aside.exists():
+                place.move_to(aside)
+            if has_new and not place.exists():
+                (work / "new" / path).move_to(place)
+
+    # The last path may be a note about all the others, so it waits for them.
+    others, last = list(plan)[:-1], list(plan)[-1:]
+    movers = min(math.ceil(len(others) / _PATHS_PER_MOVER), _MOST_MOVERS)
+    side_by_side(home.spark, *(partial(move, others[first::movers]) for first in range(movers)))
+    move(last)

@@ -41,14 +41,20 @@ def broken_records(spark: SparkSession, path: str) -> DataFrame | None:
         broken="bool_or(broken OR has_return)",
         unclosed="min(file) FILTER (WHERE total_odd % 2 = 1)",
         headers=r"""count(DISTINCT lower(translate(header.text, '"\r', '')))""",
+        bare_returns=r"bool_or(header.text RLIKE '\r.')",
     )
     found = splits.agg(*findings).first()
     if found.unclosed:
-        raise DataQualityError(f"{found.unclosed} has a quote that is never closed.")
+        raise DataQualityError(
+            f"{found.unclosed} has a quote that is never closed. If none of its cells holds a line "
+            "break, read it without multi_line."
+        )
     if not found.broken:
         return None
     if found.headers > 1:
         raise DataQualityError(f"The files in {path} do not all have the same header.")
+    if found.bare_returns:
+        raise DataQualityError(f"The lines of {path} do not end in line feeds.")
     starts = formulas(broken="broken", odd_before="running_odd - odd", header="header.serial")
     lines = join_summary(lines, splits.select(*_SPLIT, *starts), _SPLIT)
     lines = lines.withColumn("is_header", F.expr("serial <=> header"))

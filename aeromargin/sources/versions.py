@@ -9,12 +9,14 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromargin.errors import StaleDataError
 from aeromargin.operators.differences import changed_keys
 from aeromargin.operators.joins import broadcast_if_small
 from aeromargin.schemas import CARRIER_MONTH, INT, SEGMENT_KEY, STRING, declare
@@ -244,10 +246,16 @@ class Revision:
 
 @contextmanager
 def revising(home: Folder) -> Iterator[Revision]:
-    """A revision whose tables, logs and stamps are published together if the block succeeds."""
+    """A revision whose tables, logs and stamps are published together if the block succeeds.
+
+    It is refused if another has been published meanwhile, whose stamps it would otherwise undo.
+    """
     with committing(home) as commit:
         revision = Revision(commit)
+        begun_at = deepcopy(revision.versions)
         yield revision
+        if Versions.read(home) != begun_at:
+            raise StaleDataError(f"Another job has changed {home.path}. Run this one again.")
         commit.note(_STAMPS, json.dumps(revision.versions.stamps, default=asdict))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import os
+import sys
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from tests.builders import write_tables
 
 # Tiny inputs never run long enough to repay the optimising compiler or a concurrent collector.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without its native library, Hadoop starts a process for every local file that it creates.
+JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux")
 
 
 def data_folder(scale: str) -> str:

@@ -66,7 +66,9 @@ def test_a_landed_carrier_is_found_by_a_pushed_filter_in_few_files(
     assert "EqualTo(clean_carrier,WN)" in pushed
 
     files = data_files(f"{warehouse_dir}/landing/db1b_tickets/rows")
-    held = [set(pq.ParquetFile(file).read()["clean_carrier"].to_pylist()) for file in files]
+    codes = [pq.ParquetFile(file).read()["clean_carrier"].drop_null().to_pylist() for file in files]
+    assert codes == list(map(sorted, codes))
+    held = list(map(set, codes))
     assert len(files) == 12 and held.count({"WN"}) >= 2
     assert sum(carriers > {"WN"} for carriers in held) <= 2
     closed = monthly_close.route_economics(spark, awkward_dir, warehouse_dir)
@@ -95,7 +97,7 @@ def test_a_landing_is_used_only_while_current_and_grows_by_new_files(
 
 def test_lines_are_numbered_without_a_copy_however_a_later_scan_is_split(spark, tmp_path, setting):
     def scratch() -> set[Path]:
-        return set(filter(Path.is_file, Path(spark.conf.get("spark.checkpoint.dir")).rglob("part*")))
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part*"))
 
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{no}\n" for no in range(1, 30_001)))

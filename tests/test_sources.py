@@ -191,6 +191,7 @@ def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path,
         (['a,b\n1,"open\n2,x\n'], "never closed"),
         (['a,b\n1,5" nail\n2,x\n3,7" nail\n'], "stray quote"),
         (['a,b\n1,"x\ny"\n', "b,a\nx,2\n"], "same header"),
+        (['a,b\r1,"x\ry"\r'], "line feeds"),
         (['a,b\njunk,"x\ny"\n'], "MALFORMED_RECORD"),
     ],
 )

@@ -19,6 +19,8 @@ from aeromargin.plans.withdrawals import filing_withdrawal
 from aeromargin.policy import AllocationPolicy
 from aeromargin.schemas import ROUTE, SEGMENT_KEY
 from aeromargin.sources.tables import Table
+from aeromargin.sources.versions import revising
+from aeromargin.sources.warehouse import Warehouse
 from tests.builders import (
     FEEDS,
     at,
@@ -197,6 +199,15 @@ def test_a_rebuild_between_the_opening_of_two_tables_cannot_mix_them(
     assert values(economics, "asms") == values(segments, "asms") == [900_000]
 
 
+def test_of_two_jobs_that_revise_at_once_the_later_is_refused(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    with pytest.raises(StaleDataError, match="Another job"), revising(warehouse.folder) as slower:
+        slower.load(warehouse.segments, segments_of(spark, segment(pax=1)))
+        with revising(warehouse.folder) as quicker:
+            quicker.load(warehouse.segments, segments_of(spark, segment(pax=2)))
+    assert values(warehouse.segments.read(), "pax") == [2]
+
+
 def test_shocks_the_cost_unit_and_the_history_outlast_a_rebuild(spark, file, warehouse_dir):
     place = (spark, file(), warehouse_dir)
     monthly_close.fact_financials(*place, cost_unit=1.0)
