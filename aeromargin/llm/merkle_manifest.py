@@ -26,7 +26,7 @@ from aeromargin.functions import formulas
 from aeromargin.llm.common.batches import with_computed
 from aeromargin.llm.common.storage import Store, new_folder, store, working_tables
 from aeromargin.operators.joins import join_summary
-from aeromargin.operators.ordering import with_running_totals
+from aeromargin.operators.ordering import sliced_totals
 from aeromargin.sources.folders import Folder
 
 # One step per level, from the bottom up: the node's position in its run, and the run's others.
@@ -156,8 +156,9 @@ def build_manifest(
     """
     spark = rows.sparkSession
     home = new_folder(spark, folder)
-    leaves = store(_numbered(_leaves(rows, layout), ["key", "leaf"]), (home / "leaves").path)
     with working_tables(spark) as keep:
+        digests = keep(_leaves(rows, layout))
+        leaves = store(_numbered(digests, ["key", "leaf"]), (home / "leaves").path)
         lower = _paths(_tile_tops(leaves, layout), layout, keep)
         tops = lower.where("place = 0").selectExpr("tree AS name", "'' AS tree", "top AS digest")
         subroots = keep(_numbered(tops, ["name"]))
@@ -196,7 +197,7 @@ def _leaves(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def _numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
     """Add each node's ``place`` on its tree's level, from 0, and that level's ``width``."""
-    counted = with_running_totals(nodes, ["tree"], order, {"nodes": "1"})
+    counted = sliced_totals(nodes, ["tree"], order, {"nodes": "1"})
     return counted.select(*nodes.columns, *formulas(place="running_nodes - 1", width="total_nodes"))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from aeromargin.errors import ArgumentError
 from aeromargin.llm.jobs import manifest_report
 from aeromargin.llm.merkle_manifest import Layout, Manifest, Parent, build_manifest, proven_root
-from aeromargin.operators import skew
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, table
 
@@ -85,10 +84,7 @@ def test_a_resumed_midstate_gives_the_digest_of_the_changed_run(children, replac
 
 
 @pytest.mark.parametrize(("fan_out", "tile_levels"), [(3, 1), (2, 3)])
-def test_trees_of_many_tiles_and_a_sliced_source_equal_the_plain_ones(
-    spark, monkeypatch, fan_out, tile_levels
-):
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
+def test_trees_of_many_tiles_and_a_dominant_source_equal_plain_ones(spark, fan_out, tile_levels):
     rows = sources_of(1, 2, 3, 4, 8, 9, 10, 27, 28, 82, 1)
     documents = table(spark, SCHEMA, rows).repartition(3)
     manifest = build_manifest(documents, layout=Layout(fan_out=fan_out, tile_levels=tile_levels))
