@@ -90,6 +90,7 @@ class Region:
     tag: str = ""
     parent: "Region | None" = None
     hint: float = 1.0
+    names: tuple = ()
     weight: float = 1.0
     chars: int = 0
     has_blocks: bool = False
@@ -139,16 +140,21 @@ def extract_main_text(pages: DataFrame, html: str = "html", smoothing: float = 1
 
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
-    """The main text of one page."""
+    """The main text of one page.
+
+    Left out are the sparse regions before and after the dense ones, sparse furniture among them,
+    runs of links, and an article's byline.
+    """
     lines = read_lines(html)
     if not any(line.own_chars and line.region.weight > _SURELY for line in lines):
         return ""
     weights = line_weights(lines)
     ratios = weights * tag_ratios(lines)
     # Furniture neither lends density to its neighbours nor borrows theirs.
-    density = weights * np.maximum(gaussian_smooth(ratios, smoothing), ratios)
-    threshold = cluster_threshold(weights * gaussian_smooth(ratios, smoothing))
-    kept = content(lines, density >= threshold, ratios >= _LEAD_PART * threshold)
+    smoothed = weights * gaussian_smooth(ratios, smoothing)
+    threshold = cluster_threshold(smoothed)
+    dense = np.maximum(smoothed, weights * ratios) >= threshold
+    kept = content(lines, dense, ratios >= _LEAD_PART * threshold)
     return "\n\n".join(line.text for line in kept)
 
 
@@ -207,7 +213,8 @@ def cluster_threshold(values: np.ndarray) -> float:
 def content(lines: list[Line], dense: np.ndarray, substantial: np.ndarray) -> list[Line]:
     """Widen the dense lines to the regions they lie in, which keeps headings and short blocks.
 
-    A region counts if most of its text is dense, or if no other has more dense text.
+    A region counts if most of its text is dense, or if no other has more dense text. Within an
+    article, so do its siblings of the same make.
     """
     all_chars, dense_chars = Counter(), Counter()
     for line, is_dense in zip(lines, dense):
@@ -216,7 +223,11 @@ def content(lines: list[Line], dense: np.ndarray, substantial: np.ndarray) -> li
             dense_chars[line.region] += line.own_chars * bool(is_dense)
     core = max(dense_chars, key=lambda one: (dense_chars[one], one.weight, all_chars[one]))
     chosen = {core} | {one for one in all_chars if 2 * dense_chars[one] > all_chars[one]}
-    first, *_, last = [at for at, line in enumerate(lines) if line.region in chosen] * 2
+    makes = {(one.parent, one.tag, one.names) for one in chosen if one.tag != "article"}
+    boxes = {line.region for line in lines if line.landmark == "article" and line.own_chars}
+    chosen |= {one for one in boxes if one.hint == 1 and (one.parent, one.tag, one.names) in makes}
+    inside = [at for at, line in enumerate(lines) if line.region in chosen]
+    first, last = inside[0], inside[-1]
 
     def belongs(at: int) -> bool:
         line = lines[at]
@@ -311,7 +322,7 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             place.block, place.region.has_blocks = tag, True
             if tag in _CONTAINERS or tag == "section" or hint < 1:
-                place.region = Region(tag, place.region, hint)
+                place.region = Region(tag, place.region, hint, (attrs.get("class"), "id" in attrs))
                 self.regions.append(place.region)
         if tag == "article":
             place.landmark = tag

@@ -91,6 +91,11 @@ MISLEADING = [
     (f'<main>{STORY}<div id="disqus_thread"><ol>{REMARKS}</ol></div></main>', TOLD),
     (f'<main>{STORY}<div><ol class="commentlist">{REMARKS}</ol></div></main>', TOLD),
     (f"<main>{paragraphs(*LINKED)}{STORY}{paragraphs(*LINKED)}</main>", TOLD),
+    (
+        f"<article>{''.join(f'<div class=box><p>{text}</div>' for text in [*FIVE, 'So.', 'End.'])}"
+        f"</article><div class=box><p>{ASIDE}</div>",
+        [*FIVE, "So.", "End."],
+    ),
     (f"<div>{paragraphs(FIRST, LINKED[0], SECOND)}</div>", [FIRST, "Page 0", SECOND]),
 ]
 
