@@ -175,9 +175,13 @@ class StoredFacts(Facts):
             self._build(inputs, {name: _Span(self.months)})
         return inputs
 
-    def rebuild(self, *names: str) -> None:
-        """Build and store the named base facts from the inputs as they are now."""
-        self._build(self.inputs, self._due(["segments"]) | dict.fromkeys(names, _Span(self.months)))
+    def rebuild(self, *names: str, same_unit: bool = False) -> None:
+        """Build and store the named base facts from the inputs as they are now.
+
+        With ``same_unit``, a cost unit that was stated for the stored financials still holds.
+        """
+        inputs = self._inputs_as_before() if same_unit else self.inputs
+        self._build(inputs, self._due(["segments"]) | dict.fromkeys(names, _Span(self.months)))
 
     def ensure(self, *names: str, stored_only: bool = False) -> None:
         """Build what is stale of the named base facts and, unless ``stored_only``, is missing."""

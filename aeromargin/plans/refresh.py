@@ -46,7 +46,7 @@ def stale_close_refresh(
         store_reports(early)
     facts = stored_facts(spark, data_dir, early.warehouse.root.path, carrier, cost_unit=cost_unit)
     if rebuild:
-        facts.rebuild(*BASE_FACTS)
+        facts.rebuild(*BASE_FACTS, same_unit=cost_unit is None)
     totals = _totals(*store_reports(facts))
     rewrite_memos(facts)
     return _last_closes(facts.close.history.read()).join(totals, CARRIER_MONTH, "left").na.fill(0)

@@ -226,6 +226,16 @@ def test_shocks_the_cost_unit_and_the_history_outlast_a_rebuild(spark, file, war
     assert values(history.read(), "run_no", "fuel_cost") == [(2, 12_000), (2, 24_000)]
 
 
+def test_a_refresh_closes_a_new_month_and_keeps_a_stated_cost_unit(spark, file, warehouse_dir):
+    industry.all_carrier_economics(spark, file(traffic=[traffic()]), warehouse_dir, cost_unit=1.0)
+    data_dir = file(traffic=[traffic(), traffic(month=1)])
+    refreshed = stale_close_refresh(spark, data_dir, warehouse_dir)
+    assert_same_rows(
+        refreshed.select("month", "segments_changed", "close_no", "margin"),
+        [("2023-01", True, 2, 38_000), ("2023-07", False, 1, 800 - 12_020)],
+    )
+
+
 def test_a_shocked_memo_leaves_the_baseline_alone_and_never_compounds(spark, file, warehouse_dir):
     place = (spark, file(), warehouse_dir)
     memo.memo_tables(*place)
