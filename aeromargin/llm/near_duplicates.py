@@ -3,17 +3,23 @@
 Equal texts become one node. Nodes whose ProbMinHash signatures agree on a band share a bucket, and
 two nodes of a bucket are linked if their exact probability Jaccard similarity reaches the
 threshold. A group is a connected component of those links. Buckets of any size are resolved in
-three steps, none of which lists their pairs:
+four steps, none of which lists their pairs:
 
 1. Each member is compared with the bucket's most central one. That joins up families of near
    copies, and settles every bucket of two.
 2. A node with too much weight in shingles that no other group has can gain no link, and leaves.
    That empties the buckets which only a common passage had filled.
-3. What is left is compared in tiles of bounded size, and only across groups.
+3. What is left is screened in tiles of bounded size, only across groups, and by one bit for each
+   register of a longer signature. Texts travel only for the pairs that pass.
+4. A bucket that is too crowded for that, as with pages from one template, is not laid out. Its
+   members are bucketed again on wider bands, with as many more bands as keep the miss rate.
 """
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +28,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.errors import ArgumentError
-from aeromargin.llm.common.arrays import mix
+from aeromargin.llm.common.arrays import mix, utf8_bytes
 from aeromargin.llm.common.batches import SLICE_BYTES, bounded_slices, whole_text, with_computed
 from aeromargin.llm.common.components import connected_components, relabel
 from aeromargin.llm.common.prob_minhash import Shingles, probability_jaccard, signatures
 from aeromargin.llm.common.storage import Store, broadcast_if_few, store, working_tables
 
 _ROUNDING = 1e-9
+_DEVIATIONS = 4.5
+_FINE_REGISTERS = 1024
+_ROWS_AT_ONCE = 256
+
+# Each widening takes three to four times the bands, so it pays only for that much more of a crowd.
+_CROWD_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near copies, and how hard the search tries to find them.
 
-    A pair right at the threshold escapes the banding with a chance of at most ``miss_rate``.
-    ``tile_bytes`` is about the size of one side of a tile; it has no bearing on the result.
+    A pair right at the threshold escapes each banding with a chance of at most ``miss_rate``. One
+    side of a tile holds about ``tile_nodes`` signatures, or ``tile_bytes`` of texts. A bucket is
+    banded again if more than ``crowd`` of its members lie outside its largest group.
     """
 
     threshold: float = 0.8
@@ -44,10 +57,14 @@ class Similarity:
     registers: int = 128
     miss_rate: float = 1e-4
     tile_bytes: int = 1 << 20
+    tile_nodes: int = 2048
+    crowd: int = 8192
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.registers) < 1:
             raise ArgumentError("Give a threshold in (0, 1], and at least one word and register.")
+        if min(self.miss_rate, self.tile_bytes, self.tile_nodes, self.crowd) <= 0:
+            raise ArgumentError("The miss rate, the tile sizes and the crowd must be positive.")
 
     @property
     def band_width(self) -> int:
@@ -60,7 +77,14 @@ class Similarity:
     def least_agreement(self) -> float:
         """The agreeing registers that a pair at the threshold exceeds by 4.5 deviations."""
         expected = self.registers * self.threshold
-        return expected - 4.5 * math.sqrt(expected * (1 - self.threshold))
+        return expected - _DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
+
+    @property
+    def most_distance(self) -> float:
+        """The like bound on differing bits. Half of the differing registers differ in their bit."""
+        chance = (1 - self.threshold) / 2
+        expected = _FINE_REGISTERS * chance
+        return expected + _DEVIATIONS * math.sqrt(expected * (1 - chance))
 
     @property
     def most_odds(self) -> float:
@@ -70,6 +94,22 @@ class Similarity:
         """
         return 1 / self.threshold - 1 + 10 * _ROUNDING
 
+    def wider_bands(self, level: int) -> np.ndarray:
+        """One row per band of the ``level``-th widening, with the fine registers that it reads.
+
+        They are drawn with replacement. So once the number of registers in which a pair agrees is
+        given, its bands are independent, and the miss rate is a sum over that binomial number.
+        """
+        width, chances = self.band_width * (level + 1), [1 - self.threshold, self.threshold]
+        likelihood = np.polynomial.polynomial.polypow(chances, _FINE_REGISTERS)
+        misses = 1 - np.linspace(0, 1, _FINE_REGISTERS + 1) ** width
+
+        def suffices(bands: int) -> bool:
+            return likelihood @ misses**bands <= self.miss_rate
+
+        bands = bisect_left(range(1 << 30), True, lo=1, key=suffices)
+        return np.random.default_rng(level).integers(_FINE_REGISTERS, size=(bands, width))
+
 
 def group_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
@@ -125,11 +165,17 @@ def _groups(documents: DataFrame, similarity: Similarity, text: str) -> DataFram
         families = connected_components(_links_to_centres(members, texts, similarity), keep)
         others = members.where("node != centre").selectExpr("band", "node", "node AS label")
         unsettled = _unsettled(keep(relabel(others, "label", families)), texts, similarity, keep)
-        merged = connected_components(_links_in_tiles(unsettled, texts, similarity, keep), keep)
 
         labelled = nodes.selectExpr("digest", "doc_id", "copies", "node AS label")
-        labelled = keep(relabel(relabel(labelled, "label", families), "label", merged))
-        return broadcast_if_few(store(_classes(labelled, keep)))
+        for merged in (families, *_mergers(keep(unsettled), texts, similarity, keep)):
+            labelled = relabel(labelled, "label", merged)
+        return broadcast_if_few(store(_classes(keep(labelled), keep)))
+
+
+def _registers(texts: pa.Array, similarity: Similarity, registers: int) -> np.ndarray:
+    """The signatures, salted so that a shingle has unrelated values in different registers."""
+    winners = signatures(Shingles.of(texts, similarity.shingle_words), registers)
+    return mix(winners + mix(np.arange(registers)))
 
 
 def _nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,8 +183,7 @@ def _nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     registers, width = similarity.registers, similarity.band_width
 
     def kernel(texts: pa.Array) -> dict:
-        winners = signatures(Shingles.of(texts, similarity.shingle_words), registers)
-        salted = mix(winners + mix(np.arange(registers)))
+        salted = _registers(texts, similarity, registers)
         banded = salted[:, : registers - registers % width].reshape(len(texts), -1, width)
         bands = banded.sum(axis=2).view(np.int64)
         return {"bands": list(bands), "sketch": list(salted.astype(np.int8))}
@@ -165,7 +210,7 @@ def _texts(rows: DataFrame, nodes: DataFrame, keep: Store) -> DataFrame:
     found = rows.join(wanted, F.expr("digest = wanted AND doc_id <=> first_id"))
     texts = found.select("node", "text").dropDuplicates(["node"])
     sized = texts.withColumn("n_bytes", F.octet_length("text"))
-    return sized.join(nodes.select("node", "bands", "sketch"), "node")
+    return sized.join(nodes.select("node", "sketch"), "node")
 
 
 def _with_centres(members: DataFrame, keep: Store) -> DataFrame:
@@ -222,93 +267,178 @@ def _unsettled(
     return members.join(odds.where(F.col("odds") <= similarity.most_odds), "node")
 
 
-def _links_in_tiles(
+def _mergers(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Store
+) -> Iterator[DataFrame]:
+    """New labels, to be applied in turn, that join all groups of ``members`` that have a link."""
+    nodes = keep(_finely_sketched(_in_blocks(members, texts, similarity, keep), similarity))
+    members = members.select("band", "node", "label")
+    for level in count():
+        buckets = keep(_mixed_buckets(members))
+        is_crowded = F.col("outsiders") > similarity.crowd * _CROWD_GROWTH**level
+        placed = members.join(buckets.where(~is_crowded), "band")
+        signed = placed.join(nodes.select("node", "odds", "bits", "block"), "node")
+        links = _links_in_tiles(_tiles(signed, similarity.tile_nodes), nodes, texts, similarity)
+        merged = connected_components(links, keep)
+        yield merged
+
+        if buckets.where(is_crowded).isEmpty():
+            return
+        crowd = members.join(buckets.where(is_crowded), "band", "left_semi")
+        nodes = keep(relabel(nodes.join(crowd, "node", "left_semi"), "label", merged))
+        members = keep(_banded_again(nodes, similarity.wider_bands(level + 1)))
+
+
+def _in_blocks(
     members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Store
 ) -> DataFrame:
-    """Links between the labels of ``members``, enough to join all groups that have any.
+    """Each node once, with its text and ``block``: a tile's side of nodes from its fullest bucket.
 
-    A tile is read twice: first without texts, to find which of its members need theirs.
+    Texts meet block by block. So a pair is compared once, however many bands it shares.
     """
+    sizes = keep(members.groupBy("band").agg(F.count("*").alias("size")))
+    fullest = F.max_by("band", F.struct("size", "band")).alias("band")
+    homes = keep(members.join(sizes, "band").groupBy("node", "label", "odds").agg(fullest))
+    nodes = homes.join(texts, "node")
+    # A node counts for its text and for its share of the tile's list of pairs.
+    blocks = F.ceil(F.sum(F.col("n_bytes") + 4096) / similarity.tile_bytes).alias("blocks")
+    return nodes.join(keep(nodes.groupBy("band").agg(blocks)), "band").selectExpr(
+        "node", "label", "odds", "text", "xxhash64(band, pmod(xxhash64(node), blocks)) AS block"
+    )
 
-    def screen(tile: pa.Table) -> pa.Table:
-        return tile.take(np.union1d(*_close_pairs(tile, similarity)))
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, similarity)
+def _finely_sketched(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the text by a longer signature: ``fine``, a byte per register, and their ``bits``."""
 
-    tiles = _tiles(keep(members.join(texts.drop("text"), "node")), similarity.tile_bytes, keep)
-    needy = tiles.groupBy("tile").applyInArrow(screen, tiles.schema.toNullable())
-    spelled = needy.join(texts.select("node", "text"), "node")
-    return spelled.groupBy("tile").applyInArrow(link, "a long, b long")
+    def kernel(texts: pa.Array) -> dict:
+        parts = (texts[at : at + _ROWS_AT_ONCE] for at in range(0, len(texts), _ROWS_AT_ONCE))
+        salted = (_registers(part, similarity, _FINE_REGISTERS) for part in parts)
+        fine = np.concatenate([registers.astype(np.uint8) for registers in salted])
+        columns = {"fine": fine, "bits": np.packbits(fine & 1, axis=1)}
+        return {name: [row.tobytes() for row in rows] for name, rows in columns.items()}
+
+    spread = nodes.repartition("block")
+    return with_computed(spread, [F.col("text")], "fine binary, bits binary", kernel).drop("text")
+
+
+def _banded_again(nodes: DataFrame, bands: np.ndarray) -> DataFrame:
+    """Each ``node`` and its ``label`` under every ``band`` that the rows of ``bands`` give it."""
+
+    def kernel(sketches: pa.Array) -> dict:
+        fine = utf8_bytes(sketches)[0].reshape(len(sketches), -1)
+        keys = mix(np.arange(len(bands)))
+        for registers in bands.T:
+            keys = mix(keys + fine[:, registers])
+        return {"bands": list(keys.view(np.int64))}
+
+    slice_size = max(SLICE_BYTES * _FINE_REGISTERS // (8 * len(bands)), 1)
+    banded = with_computed(nodes, [F.col("fine")], "bands array<long>", kernel, slice_size)
+    return banded.select(F.explode("bands").alias("band"), "node", "label")
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Each ``band`` with several groups: its ``size``, ``largest`` group and its ``outsiders``."""
+    groups = members.groupBy("band", "label").count()
+    buckets = groups.groupBy("band").agg(
+        F.max_by("label", F.struct("count", "label")).alias("largest"),
+        F.sum("count").alias("size"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    return buckets.where("outsiders > 0")
 
 
-def _tiles(members: DataFrame, tile_bytes: int, keep: Store) -> DataFrame:
+def _tiles(members: DataFrame, side: int) -> DataFrame:
     """Lay each bucket out as a grid: those outside its largest group ``ask``, against everyone."""
-    # A member counts for its text and for its share of the tile's comparison matrices.
-    load = F.sum(F.col("n_bytes") + 4096).alias("load")
-    grids = (
-        members.groupBy("band", "label")
-        .agg(load)
-        .groupBy("band")
-        .agg(
-            F.max_by("label", F.struct("load", "label")).alias("largest"),
-            F.ceil((F.sum("load") - F.max("load")) / tile_bytes).alias("rows"),
-            F.ceil(F.sum("load") / tile_bytes).alias("columns"),
-        )
-    )
-    placed = members.join(keep(grids.where("rows > 0")), "band")
-    shared = ["band", "node", "label", "odds", "bands", "sketch", "label = largest AS in_largest"]
-    asking = placed.where("label != largest").selectExpr(
-        *shared,
-        "true AS asks",
-        "pmod(xxhash64(node), rows) AS row",
-        "explode(sequence(0, columns - 1)) AS column",
-    )
-    asked = placed.selectExpr(
-        *shared,
-        "false AS asks",
-        "explode(sequence(0, rows - 1)) AS row",
-        "pmod(xxhash64(node), columns) AS column",
-    )
-    # With the band as a key of its own, Spark would leave all of a bucket's tiles in one task.
-    tile = F.concat_ws(" ", "band", "row", "column")
-    return asking.unionByName(asked).withColumn("tile", tile).drop("row", "column")
+    grid = {"rows": F.ceil(F.col("outsiders") / side), "columns": F.ceil(F.col("size") / side)}
+    asking = """transform(
+        if(in_largest, array(), sequence(0, columns - 1)),
+        x -> struct(xxhash64(band, pmod(xxhash64(node), rows), x) AS tile, true AS asks))"""
+    asked = """transform(
+        sequence(0, rows - 1),
+        y -> struct(xxhash64(band, y, pmod(xxhash64(node), columns)) AS tile, false AS asks))"""
+    placed = members.withColumns({**grid, "in_largest": F.expr("label = largest")})
+    carried = ["node", "label", "odds", "bits", "block", "in_largest"]
+    return placed.selectExpr(*carried, f"inline(concat({asking}, {asked}))")
 
 
-def _close_pairs(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the pairs worth an exact comparison, closest first.
+def _links_in_tiles(
+    tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Links between labels, enough to join all groups that have any within one of the ``tiles``.
 
-    A pair counts in one direction, and only in the first band that it shares.
+    The pairs that pass the screening call their nodes to a second tile, that of their two blocks.
     """
-    asks, node, label, odds, in_largest = (
-        tile[name].to_numpy() for name in ("asks", "node", "label", "odds", "in_largest")
-    )
-    sketch, bands = (
-        pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1)
-        for name in ("sketch", "bands")
-    )
-    a, b = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)
-    agreement = (sketch[a] == sketch[b]).sum(axis=2, dtype=np.int32)
-    close = (
-        (label[a] != label[b])
-        & (in_largest[b] | (node[a] < node[b]))
-        & (odds[a] + odds[b] <= similarity.most_odds)
-        & (agreement >= similarity.least_agreement)
-    )
-    earlier = bands[:, : np.argmax(bands[0] == tile["band"][0].as_py())]
-    rows, columns = np.nonzero(close & ~(earlier[a] == earlier[b]).any(axis=2))
-    order = np.argsort(-agreement[rows, columns])
-    return a[rows[order], 0], b[columns[order]]
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            node, block = rows["node"].to_numpy(), rows["block"].to_numpy().view(np.uint64)
+            block_no = np.unique(block, return_inverse=True)[1]
+            for a, b, _ in _close_pairs(rows, similarity):
+                a, b = np.where(node[a] < node[b], [a, b], [b, a])
+                tile = (mix(block[a]) + block[b]).view(np.int64)
+                for own, other, asks in ((a, b, True), (b, a, False)):
+                    once = np.unique(own * len(rows) + block_no[other], return_index=True)[1]
+                    called = [tile[once], node[own[once]], np.full(len(once), asks)]
+                    yield pa.record_batch(called, names=["tile", "node", "asks"])
+
+    def link(tile: pa.Table) -> pa.Table:
+        ordered = tile.sort_by([("node", "ascending"), ("asks", "ascending")])
+        return _spanning_links(ordered, similarity)
+
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "in_largest", "node", "asks")
+    called = ordered.mapInArrow(screen, "tile long, node long, asks boolean").distinct()
+    spelled = nodes.select("node", "label", "odds", "bits").join(texts["node", "text"], "node")
+    return called.join(spelled, "node").groupBy("tile").applyInArrow(link, "a long, b long")
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by ``tile`` anew, so that no tile is divided."""
+    rest = None
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*(rest.to_batches() if rest else []), batch])
+        tile = rows["tile"].to_numpy()
+        cut = int(np.searchsorted(tile, tile[-1]))
+        if cut:
+            yield rows[:cut]
+        rest = rows[cut:]
+    if rest:
+        yield rest
+
+
+def _close_pairs(rows: pa.Table, similarity: Similarity) -> Iterator[np.ndarray]:
+    """Both rows and the distance of the pairs worth an exact comparison, in bounded portions.
+
+    The rows are sorted by tile. One that asks meets only those after it, so a pair counts once.
+    """
+    tile, asks, label, odds = (rows[name].to_numpy() for name in ("tile", "asks", "label", "odds"))
+    bits = utf8_bytes(rows["bits"].combine_chunks())[0].view(np.uint64).reshape(len(rows), -1)
+    asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+    firsts, ends = asked.searchsorted(asking), tile[asked].searchsorted(tile[asking], "right")
+    words = np.ascontiguousarray(bits[asked].T)
+    most_distance, most_odds = int(similarity.most_distance), similarity.most_odds
+
+    def by_asker() -> Iterator[np.ndarray]:
+        for a, first, end in np.column_stack([asking, firsts, ends])[firsts < ends].tolist():
+            distance = np.bitwise_count(words[:, first:end] ^ bits[a, :, None]).sum(0, np.uint16)
+            if len(near := np.flatnonzero(distance <= most_distance)):
+                b = asked[first + near]
+                may_link = (label[a] != label[b]) & (odds[a] + odds[b] <= most_odds)
+                yield np.stack([np.full(len(b), a), b, distance[near]])[:, may_link]
+
+    found = by_asker()
+    while portion := list(islice(found, _ROWS_AT_ONCE)):
+        yield np.hstack(portion)
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the close pairs exactly, skipping those whose groups have meanwhile been joined."""
+    """Compare the close pairs exactly, closest first, unless their groups have been joined."""
     texts, shingles = tile["text"].combine_chunks(), []
     for rows in bounded_slices(texts, SLICE_BYTES):
         part = Shingles.of(texts[rows], similarity.shingle_words)
         shingles += [part[row] for row in range(rows.stop - rows.start)]
     label, links = tile["label"].to_numpy().copy(), []
-    for a, b in zip(*_close_pairs(tile, similarity)):
+    pairs = np.hstack(list(_close_pairs(tile, similarity)))
+    for a, b, _ in pairs.T[np.argsort(pairs[2])].tolist():
         if label[a] != label[b]:
             if probability_jaccard(shingles[a], shingles[b]) >= similarity.threshold - _ROUNDING:
                 links.append((label[a], label[b]))

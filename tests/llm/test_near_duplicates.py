@@ -31,6 +31,26 @@ def plain_similarity(x: dict, y: dict) -> float:
     return (1 / np.maximum(a / a[shared, None], b / b[shared, None]).sum(axis=1)).sum()
 
 
+def plain_classes(shingles: list, similarity) -> list[int]:
+    classes = np.arange(len(shingles))
+    for a, b in combinations(range(len(shingles)), 2):
+        if similarity(shingles[a], shingles[b]) >= 0.8 - 1e-9:
+            low, high = sorted(classes[[a, b]])
+            classes[classes == high] = low
+    return classes.tolist()
+
+
+def templated_pages(number: int, phrases: int) -> list[str]:
+    """Pages of 300 fixed words, with one of so many ``phrases`` in each of ten slots."""
+    draw = random.Random(number)
+
+    def section(slot: int) -> list[str]:
+        phrase = draw.randrange(phrases)
+        return [f"w{slot}.{at}" for at in range(30)] + [f"p{slot}.{phrase}.{at}" for at in range(8)]
+
+    return [" ".join(word for slot in range(10) for word in section(slot)) for _ in range(number)]
+
+
 @pytest.fixture(scope="module")
 def tangle() -> tuple[list[str], list[int]]:
     """Copies of copies, and texts that are mostly one passage, with their true classes."""
@@ -42,12 +62,17 @@ def tangle() -> tuple[list[str], list[int]]:
         texts.append(" ".join(words))
     texts += [f"{prose(9, 80)} {prose(seed, draw.randrange(5, 30))}" for seed in range(10, 50)]
     draw.shuffle(texts)
-    classes, shingles = np.arange(len(texts)), list(map(weights, texts))
-    for a, b in combinations(range(len(texts)), 2):
-        if plain_similarity(shingles[a], shingles[b]) >= 0.8 - 1e-9:
-            low, high = sorted(classes[[a, b]])
-            classes[classes == high] = low
-    return texts, classes.tolist()
+    return texts, plain_classes(list(map(weights, texts)), plain_similarity)
+
+
+@pytest.fixture
+def no_centres(monkeypatch):
+    """Leave every link to the tiles."""
+
+    def without(members, keep):
+        return members.selectExpr("band", "node", "-1L AS centre")
+
+    monkeypatch.setattr(near_duplicates, "_with_centres", without)
 
 
 @given(SHORT_TEXTS, SHORT_TEXTS)
@@ -77,14 +102,37 @@ def test_groups_are_those_of_all_pairs(spark, tangle):
     assert column(grouped, "class_size") == [classes.count(one) for one in classes]
 
 
-def test_small_tiles_alone_lose_no_link(spark, tangle, monkeypatch):
-    def no_centres(members, keep):
-        return members.selectExpr("band", "node", "-1L AS centre")
-
-    monkeypatch.setattr(near_duplicates, "_with_centres", no_centres)
+def test_small_tiles_alone_lose_no_link(spark, tangle, no_centres):
     texts, classes = tangle
-    grouped = group_near_duplicates(documents(spark, texts), Similarity(tile_bytes=50_000))
+    small_tiles = Similarity(tile_bytes=50_000, tile_nodes=7)
+    grouped = group_near_duplicates(documents(spark, texts), small_tiles)
+    assert column(grouped, "class_id") == classes
+
+
+def test_crowded_buckets_are_banded_again_and_lose_no_link(spark, no_centres, monkeypatch):
+    tiles, most_outsiders = near_duplicates._tiles, []
+
+    def measured(members, side):
+        most_outsiders.append(members.selectExpr("max(outsiders)").first()[0])
+        return tiles(members, side)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", measured)
+    texts = templated_pages(500, phrases=5)
+    # No shingle repeats within a page, so the similarity is that of plain sets.
+    shingles = [set(map(hash, weights(text))) for text in texts]
+    classes = plain_classes(shingles, lambda x, y: len(x & y) / len(x | y))
+    assert 100 < len(set(classes)) < 450
+    grouped = group_near_duplicates(documents(spark, texts), Similarity(crowd=8))
     assert column(grouped, "class_id") == classes
+    assert len(most_outsiders) > 1
+    assert all(most <= 8 * 4**level for level, most in enumerate(most_outsiders))
+
+
+@pytest.mark.parametrize("level", [1, 2])
+def test_wider_bands_miss_a_pair_at_the_threshold_as_often_as_allowed(level):
+    bands = Similarity(miss_rate=0.05, registers=32).wider_bands(level)
+    agrees = np.random.default_rng(0).random((10_000, 1024)) < 0.8
+    assert 1 - agrees[:, bands].all(axis=2).any(axis=1).mean() == pytest.approx(0.05, abs=0.012)
 
 
 def test_exactly_one_row_of_each_group_stays_however_odd(spark):
