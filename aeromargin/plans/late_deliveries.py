@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aeromargin import schemas
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import sums
+from aeromargin.functions.periods import quarter_months
 from aeromargin.operators.conform import TRAFFIC_MEASURES
 from aeromargin.operators.fares import (
     TICKET_TOTALS,
@@ -25,10 +26,11 @@ from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.schemas import BOOLEAN, MARKET_QUARTER, SEGMENT_KEY, STRING, declare
 from aeromargin.session import side_by_side
 from aeromargin.sources import feeds
-from aeromargin.sources.deliveries import FileLedger
+from aeromargin.sources.deliveries import FileLedger, not_sent_before
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
 from aeromargin.sources.warehouse import Warehouse
+from aeromargin.sources.withdrawn import Withdrawals
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +68,7 @@ class DeliveredFacts:
         self.segments, self.fares = merged("segments", segments), merged("fares", fares)
         self._traffic = Table(folder, "traffic_sums", _TRAFFIC_SUMS, ["delivery", "month"])
         self._tickets = Table(folder, "ticket_sums", _TICKET_SUMS, ["delivery", "year", "quarter"])
-        self._applied = folder / "applied"
+        self.folder, self._applied = folder, folder / "applied"
 
     def merge_traffic(self, delivery: str, inputs: Inputs) -> None:
         """Insert, update and delete the segments that a delivery's traffic touches."""
@@ -107,7 +109,28 @@ class DeliveredFacts:
         late_traffic = with_ticket_keys(self._traffic.read().where(own))
         late_tickets = tickets.where(own)
         touched = late_tickets.select(MARKET_QUARTER).union(late_traffic.select(MARKET_QUARTER))
-        segments, scope = self.segments.read(), months_of(touched)
+        self._rebuild_fares(delivery, touched)
+        self._applied.mark(marker)
+
+    def withdraw(self, withdrawals: Withdrawals) -> None:
+        """Take withdrawn filings out of the sums of all deliveries, and out of the facts.
+
+        Lost traffic moves the fares of its markets' whole quarter. Its sums name those markets, so
+        they go last, and a stopped call can be repeated.
+        """
+        if withdrawals.filings(feeds.TICKETS):
+            self._tickets.delete(withdrawals.covers(feeds.TICKETS, quarter_months()[0]))
+            self.fares.delete(withdrawals.covers(feeds.TICKETS))
+        if withdrawals.filings(feeds.TRAFFIC):
+            is_withdrawn = withdrawals.covers(feeds.TRAFFIC)
+            self.segments.delete(is_withdrawn)
+            if self.fares.is_complete():
+                lost = with_ticket_keys(self._traffic.read().where(is_withdrawn))
+                self._rebuild_fares("withdrawal", lost.select(MARKET_QUARTER))
+            self._traffic.delete(is_withdrawn)
+
+    def _rebuild_fares(self, delivery: str, touched: DataFrame) -> None:
+        tickets, segments, scope = self._tickets.read(), self.segments.read(), months_of(touched)
         if self.fares.is_complete():
             touched = broadcast_if_small(touched.distinct())
             scope = broadcast_if_small(months_of(touched))
@@ -118,7 +141,6 @@ class DeliveredFacts:
             )
         fares = build_fares(tickets.groupBy(MARKET_QUARTER).agg(*sums(*TICKET_TOTALS)), segments)
         self.fares.merge(fares.withColumn("delivery", F.lit(delivery)), scope)
-        self._applied.mark(marker)
 
 
 def segments_late_upsert(
@@ -134,9 +156,9 @@ def segments_late_upsert(
     A new warehouse is first loaded with the rows received before ``first_load_until``.
     ``change_type`` tells whether the latest merge inserted a segment, updated it or left it alone.
     """
-    home = Warehouse(spark, warehouse_dir).folder / "late_segments"
-    facts = DeliveredFacts(home, buckets)
-    latest = _apply_new(home, data_dir, [feeds.TRAFFIC], first_load_until, facts.merge_traffic)
+    warehouse, watched = Warehouse(spark, warehouse_dir), [feeds.TRAFFIC]
+    facts = DeliveredFacts(warehouse.folder / "late_segments", buckets)
+    latest = _apply_new(warehouse, facts, data_dir, watched, first_load_until, facts.merge_traffic)
     change_type = (
         F.when(~latest, "unchanged")
         .when(F.col("inserted"), "inserted")
@@ -157,15 +179,15 @@ def fares_late_refresh(
 
     A new warehouse is first loaded with the rows received before ``first_load_until``.
     """
-    home = Warehouse(spark, warehouse_dir).folder / "late_fares"
-    facts = DeliveredFacts(home, buckets)
-    watched = [feeds.TRAFFIC, feeds.TICKETS]
-    latest = _apply_new(home, data_dir, watched, first_load_until, facts.refresh_fares)
+    warehouse, watched = Warehouse(spark, warehouse_dir), [feeds.TRAFFIC, feeds.TICKETS]
+    facts = DeliveredFacts(warehouse.folder / "late_fares", buckets)
+    latest = _apply_new(warehouse, facts, data_dir, watched, first_load_until, facts.refresh_fares)
     return facts.fares.read().select(*schemas.FARES.names, latest.alias("refreshed"))
 
 
 def _apply_new(
-    home: Folder,
+    warehouse: Warehouse,
+    facts: DeliveredFacts,
     data_dir: str,
     watched: list[feeds.Feed],
     first_load_until: str,
@@ -174,10 +196,21 @@ def _apply_new(
     """Apply the deliveries that are still due. Returns a test for the rows that the last touched.
 
     The files that a run finds new are one delivery. Only the very first files are split by the time
-    in their rows, into the first load and the rest.
+    in their rows, into the first load and the rest. The warehouse's new withdrawals come first.
     """
+    home, withdrawals = facts.folder, Withdrawals.read(warehouse.root)
+    withdrawals.start_over_for_copies(home)
     ledger, done = FileLedger(home, data_dir, watched), home / "done"
     runs = ledger.update()
+    with withdrawals.news(home) as new:
+        facts.withdraw(new)
+
+    def inputs(delivery: str, rows: dict[str, DataFrame], received: Column) -> Inputs:
+        own = {name: raw.where(received) for name, raw in rows.items()}
+        if withdrawals.drops_copies:
+            own = {one.name: not_sent_before(home, one, delivery, own[one.name]) for one in watched}
+        return RawTables(home.spark, data_dir, replaced=own, withdrawals=withdrawals)
+
     # A run that resumes the first load must split it where it was split before.
     if not home.note("first_load_until"):
         home.mark("first_load_until", first_load_until)
@@ -185,9 +218,9 @@ def _apply_new(
     early = (F.col("received_at") < cut).eqNullSafe(True)
     for run in (run for run in runs if not done.has(str(run))):
         rows = {feed.name: ledger.rows(feed, run) for feed in watched}
-        parts = {f"files-{run}": None} if run else {"first-load": early, "files-0": ~early}
+        parts = {f"files-{run}": F.lit(True)} if run else {"first-load": early, "files-0": ~early}
         for delivery, received in parts.items():
-            apply(delivery, RawTables(home.spark, data_dir, received=received, replaced=rows))
+            apply(delivery, inputs(delivery, rows, received))
         done.mark(str(run), "empty" if all(raw.isEmpty() for raw in rows.values()) else "")
     latest = next((run for run in reversed(runs) if done.note(str(run)) != "empty"), 0)
     return F.col("delivery") == f"files-{latest}"

@@ -6,12 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from aeromargin.schemas import BIGINT, INT, STRING, TIMESTAMP, declare
 from aeromargin.session import materialize
 from aeromargin.sources.feeds import Feed
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
+from aeromargin.sources.withdrawn import content_digest
 
 log = logging.getLogger(__name__)
 
@@ -66,3 +68,19 @@ class FileLedger:
         return reader.load(feed.path(self._data_dir)).select(
             F.lit(feed.name).alias("feed"), *_FROM_SCAN
         )
+
+
+def not_sent_before(home: Folder, feed: Feed, delivery: str, raw: DataFrame) -> DataFrame:
+    """A delivery's rows without the copies of earlier deliveries' rows.
+
+    Each delivery leaves the digests of its rows in ``home``, by period. A later one reads only the
+    periods that it reports on, and no earlier raw file. Give the deliveries in order.
+    """
+    period = ["year", feed.period_column]
+    schema = declare(content=BinaryType(), delivery=STRING, **dict.fromkeys(period, INT))
+    sent = Table(home, f"sent_{feed.name}", schema, ["delivery", *period])
+    keyed = raw.withColumns({"content": content_digest(feed), "delivery": F.lit(delivery)})
+    sent.replace_partitions(keyed.select(schema.names).distinct())
+    own = F.col("delivery") == delivery
+    earlier = sent.read_around(sent.read().where(own).select(period)).where(~own)
+    return keyed.join(earlier, "content", "left_anti").select(raw.columns)

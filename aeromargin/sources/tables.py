@@ -123,6 +123,15 @@ class Table:
                 self.stage(commit, rows)
                 self.publish(commit, touched if self._levels else None)
 
+    def delete(self, condition: Column) -> None:
+        """Take out the rows that meet ``condition``. Only their partitions are written again."""
+        touched = self.is_complete() and _partitions(self._scan().where(condition), self._levels)
+        if touched:
+            stored = self._read_partitions(self._levels, touched)
+            with committing(self.parent) as commit:
+                self.stage(commit, stored.where(~condition.eqNullSafe(True)))
+                self.publish(commit, touched if self._levels else None)
+
     def stage(self, commit: Commit, rows: DataFrame, regroup: bool = True) -> "Table":
         """Write ``rows`` beside the table. Returns them as a table, to be read and checked."""
         rows = self._with_bucket(rows.select(self.schema.names))

@@ -1,7 +1,9 @@
 """The register of withdrawn filings, which holds for every scope of a warehouse."""
 
+import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -14,9 +16,12 @@ from aeromargin.errors import ArgumentError
 from aeromargin.functions import formulas
 from aeromargin.functions.codes import clean_carrier
 from aeromargin.functions.periods import months_of_quarter
+from aeromargin.schemas import DOUBLE
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # The entry that withdraws the surplus copies of all rows that were sent more than once.
 COPIES = "copies"
 
@@ -49,6 +54,12 @@ class Filing:
         month = self.period if self.feed.period_column == "month" else 3 * self.period
         return months_of_quarter(f"{self.year}-{month:02d}")
 
+    @property
+    def months(self) -> list[str]:
+        """The months that the filing reports on."""
+        is_monthly = self.feed.period_column == "month"
+        return [f"{self.year}-{self.period:02d}"] if is_monthly else self.quarter
+
     def holds(self) -> Column:
         """Whether a raw row of the feed belongs to the filing; never null."""
         carrier, period = clean_carrier(self.feed.carrier_column), F.col(self.feed.period_column)
@@ -80,6 +91,40 @@ class Withdrawals:
         for entry in self.entries:
             (root / "withdrawals").mark(quote(entry, safe=""))
 
+    @contextmanager
+    def news(self, home: Folder) -> Iterator["Withdrawals"]:
+        """The entries that the running totals in ``home`` have yet to follow.
+
+        They count as followed once the block has succeeded, so a stopped run gets them again.
+        """
+        followed = Withdrawals.read(home).entries
+        new = Withdrawals(tuple(entry for entry in self.entries if entry not in followed))
+        yield new
+        new.register(home)
+
+    def start_over_for_copies(self, home: Folder) -> None:
+        """Set aside running totals that still count withdrawn copies. No sum can give them back."""
+        if self.drops_copies and not Withdrawals.read(home).drops_copies:
+            if home.exists():
+                log.warning("Copies have been withdrawn. Set aside %s", home.set_aside().path)
+            Withdrawals((COPIES,)).register(home)
+
+    @property
+    def drops_copies(self) -> bool:
+        """Whether a row that was sent several times counts only once."""
+        return COPIES in self.entries
+
+    def filings(self, *read: feeds.Feed) -> list[Filing]:
+        """The withdrawn filings of some feeds."""
+        filings = (Filing.parse(entry) for entry in self.entries if entry != COPIES)
+        return [filing for filing in filings if filing.feed in read]
+
+    def covers(self, feed: feeds.Feed, month: Column | None = None) -> Column:
+        """Whether the filing behind a total, by clean ``carrier`` and ``month``, is withdrawn."""
+        month = F.col("month") if month is None else month
+        tests = ((F.col("carrier") == f.carrier) & month.isin(f.months) for f in self.filings(feed))
+        return reduce(or_, tests, F.lit(False))
+
     def bearing_on(self, read: Sequence[feeds.Feed], carrier: str | None, month: str) -> list[str]:
         """The entries that can change what the feeds give for one month of one carrier, or of all.
 
@@ -94,26 +139,44 @@ class Withdrawals:
         return [entry for entry in self.entries if entry == COPIES or bears(Filing.parse(entry))]
 
     def remaining(self, feed: feeds.Feed, raw: DataFrame) -> DataFrame:
-        """A feed's rows without the withdrawn ones. Of a row's copies, the first received stays."""
+        """A feed's rows without the withdrawn ones.
+
+        Of a row's copies, the first received stays; in a stream, the first that it takes in.
+        """
         if not self.entries:
             return raw
-        return self._counted(raw.where(~self._is_wrong(feed))).select(raw.columns)
+        sound = raw.where(~self.is_wrong(feed))
+        if raw.isStreaming and self.drops_copies:
+            keyed = sound.withColumn("content", content_digest(feed))
+            return keyed.dropDuplicates(["content"]).select(raw.columns)
+        return self._counted(sound).select(raw.columns)
 
     def withdrawn(self, feed: feeds.Feed, raw: DataFrame) -> DataFrame:
         """The rows that are taken out, each with its ``reason`` and its number of ``copies``."""
-        is_wrong = self._is_wrong(feed)
+        is_wrong = self.is_wrong(feed)
         verdict = {
             "reason": F.when(is_wrong, "withdrawn_filing").otherwise("surplus_copy"),
             "copies": F.col("copies") - (~is_wrong).cast("int"),
         }
         return self._counted(raw).withColumns(verdict).where("copies > 0")
 
-    def _is_wrong(self, feed: feeds.Feed) -> Column:
-        filings = (Filing.parse(entry) for entry in self.entries if entry != COPIES)
-        return reduce(or_, (one.holds() for one in filings if one.feed == feed), F.lit(False))
+    def is_wrong(self, feed: feeds.Feed) -> Column:
+        """Whether a raw row belongs to a withdrawn filing; never null."""
+        return reduce(or_, (filing.holds() for filing in self.filings(feed)), F.lit(False))
 
     def _counted(self, raw: DataFrame) -> DataFrame:
-        if COPIES not in self.entries:
+        if not self.drops_copies:
             return raw.selectExpr("*", "1L AS copies")
         folded = formulas(received_at="min(received_at)", copies="count(*)")
         return raw.groupBy(raw.drop("received_at").columns).agg(*folded)
+
+
+def content_digest(feed: feeds.Feed) -> Column:
+    """32 bytes that are the same for a raw row and its copies, which differ only in their time."""
+    # Adding zero turns -0.0 into 0.0, which a grouping also takes for the same.
+    content = [
+        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DOUBLE else field.name
+        for field in feed.schema
+        if field.name != "received_at"
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from aeromargin.session import checkpoint_root, side_by_side
 from aeromargin.sources.feeds import Feed
 from aeromargin.sources.folders import Folder
+from aeromargin.sources.withdrawn import Withdrawals
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,19 @@ _starting = threading.Lock()
 Consumer = Callable[..., DataStreamWriter]
 
 
-def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: Consumer) -> None:
+def catch_up(
+    data_dir: str,
+    feeds: Sequence[Feed],
+    progress: Folder,
+    consumer: Consumer,
+    withdrawals: Withdrawals = Withdrawals(),
+) -> None:
     """Pass ``consumer`` the rows of ``feeds`` that it has not seen yet, in batches, then stop.
 
     The checkpoint in ``progress`` records every finished batch. The next call resumes from there,
     whether this one ran to its end or was stopped, and picks up the files that were added since.
-    A feed that is a single file is taken in once; see :func:`start_over_if_changed`.
+    A feed that is a single file is taken in once; see :func:`start_over_if_changed`. Rows that
+    fall under ``withdrawals`` never reach the consumer.
     """
     spark = progress.spark
 
@@ -51,7 +59,8 @@ def catch_up(data_dir: str, feeds: Sequence[Feed], progress: Folder, consumer: C
         elif source.size():
             feed.require_columns(spark, data_dir)
         files_per_batch = math.ceil(source.count("*.parquet") / BACKLOG_BATCHES) or math.inf
-        return watch(spark, feed, source.path, min(files_per_batch, MAX_FILES_PER_BATCH))
+        arriving = watch(spark, feed, source.path, min(files_per_batch, MAX_FILES_PER_BATCH))
+        return withdrawals.remaining(feed, arriving)
 
     streams = side_by_side(spark, *(partial(stream_of, feed) for feed in feeds))
     run_available(spark, consumer(*streams), progress / "checkpoint")

@@ -12,6 +12,7 @@ from aeromargin.sources.deliveries import FileLedger
 from aeromargin.sources.feeds import Feed
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
+from aeromargin.sources.withdrawn import Withdrawals
 
 
 class AtRest:
@@ -26,20 +27,21 @@ class AtRest:
         data_dir: str,
         watched: Sequence[Feed],
         summarise: Callable[[Inputs], DataFrame],
+        withdrawals: Withdrawals = Withdrawals(),
     ):
         self._folder, self._watched, self._summarise = home / "at_rest", watched, summarise
-        self._raw = RawTables(home.spark, data_dir)
+        self._raw = RawTables(home.spark, data_dir, withdrawals=withdrawals)
         schema = summarise(self._raw).schema
         self.totals = Table(self._folder, "totals", schema, ["year", "quarter"], by_carrier=True)
 
     def follow(self, redo: Callable[[Inputs | None], None]) -> None:
-        """Take in the files that have been added, and have ``redo`` mend the results for them.
+        """Take in added files and new withdrawals, and have ``redo`` mend the results for them.
 
-        It gets the added rows, or ``None`` at first and after a file was rewritten, when anything
+        It gets their rows, or ``None`` at first and after a file was rewritten, when anything
         may differ. A stop makes it get them again. The stream's checkpoint is never touched.
         """
         ledger = FileLedger(self._folder, self._raw.data_dir, self._watched)
-        applied = self._folder / "applied"
+        applied, withdrawals = self._folder / "applied", self._raw.withdrawals
         for run in (run for run in ledger.update() if not applied.has(str(run))):
             if run:
                 rows = {feed.name: ledger.rows(feed, run) for feed in self._watched}
@@ -49,7 +51,21 @@ class AtRest:
             else:
                 self.totals.overwrite(self._summarise(self._raw))
                 redo(None)
+                withdrawals.register(self._folder)
             applied.mark(str(run))
+        with withdrawals.news(self._folder) as new:
+            if new.filings(*self._watched):
+                lost = self._rows_under(new)
+                self._sum_again(lost)
+                redo(lost)
+
+    def _rows_under(self, withdrawals: Withdrawals) -> Inputs:
+        spark, data_dir = self._raw.spark, self._raw.data_dir
+        rows = {
+            feed.name: feed.read(spark, data_dir).where(withdrawals.is_wrong(feed))
+            for feed in self._watched
+        }
+        return RawTables(spark, data_dir, replaced=rows)
 
     def _sum_again(self, added: Inputs) -> None:
         touched = broadcast_if_small(self._summarise(added).select(MARKET_QUARTER))

@@ -13,9 +13,10 @@ from aeromargin.functions import formulas
 from aeromargin.functions.periods import month_slot, quarter_months, year_and_quarter
 from aeromargin.operators import conform, fares
 from aeromargin.operators.allocation import allocate_to
-from aeromargin.operators.financials import THOUSANDS, combine_filings
+from aeromargin.operators.financials import FUEL_MEASURES, THOUSANDS, combine_filings
 from aeromargin.operators.joins import broadcast_if_small
 from aeromargin.operators.segments import flown_segments, traffic_totals
+from aeromargin.policy import OPERATING_EXPENSES
 from aeromargin.schemas import (
     CARRIER_MONTH,
     CARRIER_QUARTER,
@@ -24,7 +25,9 @@ from aeromargin.schemas import (
     SEGMENT_KEY,
     declare,
 )
+from aeromargin.sources import feeds
 from aeromargin.sources.tables import Table
+from aeromargin.sources.withdrawn import Withdrawals
 from aeromargin.streaming.arrivals import for_each_change
 
 LIVE_SEGMENTS = declare(
@@ -62,14 +65,36 @@ def spread_again(markets: DataFrame | None, *, traffic: Table, table: Table) ->
 
 
 def keep_financials(
-    fuel: DataFrame, costs: DataFrame, *, table: Table, cost_unit: float = THOUSANDS
+    fuel: DataFrame,
+    costs: DataFrame,
+    *,
+    table: Table,
+    cost_unit: float = THOUSANDS,
+    withdrawals: Withdrawals = Withdrawals(),
 ) -> DataStreamWriter:
     """Upsert each changed month as soon as either filing arrives.
 
-    The cost unit is given, since no stream can know its largest cell in advance.
+    The cost unit is given, since no stream can know its largest cell in advance. The stream's state
+    may still hold a filing that was withdrawn later, so ``withdrawals`` apply to what it emits.
     """
     filings = combine_filings(conform.kept_fuel(fuel), conform.kept_costs(costs, cost_unit))
-    return for_each_change(filings, lambda months: table.upsert(months, CARRIER_MONTH))
+
+    def apply(months: DataFrame) -> None:
+        table.upsert(without_withdrawn(months, withdrawals), CARRIER_MONTH)
+
+    return for_each_change(filings, apply)
+
+
+def without_withdrawn(filings: DataFrame, withdrawals: Withdrawals) -> DataFrame:
+    """Combined filings as if the withdrawn had never come. A month that loses both sides goes."""
+    sides = {
+        "has_fuel": (withdrawals.covers(feeds.FUEL), FUEL_MEASURES),
+        "has_costs": (withdrawals.covers(feeds.COSTS), OPERATING_EXPENSES),
+    }
+    for flag, (is_withdrawn, measures) in sides.items():
+        emptied = {name: F.when(is_withdrawn, 0.0).otherwise(F.col(name)) for name in measures}
+        filings = filings.withColumns({**emptied, flag: F.col(flag) & ~is_withdrawn})
+    return filings.where("has_fuel OR has_costs")
 
 
 def keep_economics(

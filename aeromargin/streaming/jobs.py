@@ -3,6 +3,10 @@
 Run one on a schedule with the same ``warehouse_dir``: its tables and its checkpoint are kept there,
 under ``live/``. Feeds should be folders that gain files. If a streamed feed is a single file and
 changes, the job starts over.
+
+The four jobs that keep facts also follow the warehouse's withdrawals. A withdrawn filing is taken
+out in place, and only a withdrawal of copies makes them start over. The other jobs record what
+arrived, which no withdrawal changes.
 """
 
 from collections.abc import Sequence
@@ -17,11 +21,13 @@ from aeromargin.operators.segments import HAS_CAPACITY, traffic_totals, with_tra
 from aeromargin.plans.facts import Facts
 from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.policy import COSTS
-from aeromargin.schemas import CARRIER_MONTH, PRICED_ECONOMICS, SEGMENT_KEY
+from aeromargin.schemas import CARRIER_MONTH, PRICED_ECONOMICS, SEGMENT_KEY, STRING, declare
+from aeromargin.session import literal_rows
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
 from aeromargin.sources.warehouse import Warehouse
+from aeromargin.sources.withdrawn import Withdrawals
 from aeromargin.streaming import facts, ingest, monitors
 from aeromargin.streaming.arrivals import catch_up, start_over_if_changed
 from aeromargin.streaming.at_rest import AtRest
@@ -35,9 +41,12 @@ def stream_segments(
     buckets: int | None = None,
 ) -> DataFrame:
     """Keep every carrier's segment facts current as traffic rows arrive."""
-    home = _home(spark, data_dir, warehouse_dir, "segments", [feeds.TRAFFIC])
+    home, withdrawals = _fact_home(spark, data_dir, warehouse_dir, "segments", [feeds.TRAFFIC])
     table = Table(home, "segments", facts.LIVE_SEGMENTS, ["month"], by_market=True, buckets=buckets)
-    catch_up(data_dir, [feeds.TRAFFIC], home, partial(facts.keep_segments, table=table))
+    with withdrawals.news(home) as new:
+        table.delete(new.covers(feeds.TRAFFIC))
+    consumer = partial(facts.keep_segments, table=table)
+    catch_up(data_dir, [feeds.TRAFFIC], home, consumer, withdrawals)
     return table.read()
 
 
@@ -52,17 +61,19 @@ def stream_fares(
 
     A new traffic file has only its own markets' quarters spread again.
     """
-    home = _home(spark, data_dir, warehouse_dir, "fares", [feeds.TICKETS])
+    home, withdrawals = _fact_home(spark, data_dir, warehouse_dir, "fares", [feeds.TICKETS])
     table = Table(home, "fares", facts.LIVE_FARES, ["month"], by_market=True, buckets=buckets)
-    traffic = AtRest(home, data_dir, [feeds.TRAFFIC], _market_traffic)
+    traffic = AtRest(home, data_dir, [feeds.TRAFFIC], _market_traffic, withdrawals)
     tables = {"traffic": traffic.totals, "table": table}
 
     def redo(added: Inputs | None) -> None:
         if table.is_complete():
             facts.spread_again(added and _market_traffic(added), **tables)
 
+    with withdrawals.news(home) as new:
+        table.delete(new.covers(feeds.TICKETS))
     traffic.follow(redo)
-    catch_up(data_dir, [feeds.TICKETS], home, partial(facts.keep_fares, **tables))
+    catch_up(data_dir, [feeds.TICKETS], home, partial(facts.keep_fares, **tables), withdrawals)
     return table.read().drop("quarter_passengers", "quarter_revenue")
 
 
@@ -74,10 +85,14 @@ def stream_financials(
     cost_unit: float = THOUSANDS,
 ) -> DataFrame:
     """Combine separately arriving fuel and cost filings into current monthly totals."""
-    home = _home(spark, data_dir, warehouse_dir, "financials", [feeds.FUEL, feeds.COSTS])
+    streamed = [feeds.FUEL, feeds.COSTS]
+    home, withdrawals = _fact_home(spark, data_dir, warehouse_dir, "financials", streamed)
     table = Table(home, "financials", facts.LIVE_FINANCIALS)
-    consumer = partial(facts.keep_financials, table=table, cost_unit=cost_unit)
-    catch_up(data_dir, [feeds.FUEL, feeds.COSTS], home, consumer)
+    with withdrawals.news(home) as new:
+        if new.filings(*streamed) and table.is_complete():
+            table.overwrite(facts.without_withdrawn(table.read(), new))
+    options = dict(table=table, cost_unit=cost_unit, withdrawals=withdrawals)
+    catch_up(data_dir, streamed, home, partial(facts.keep_financials, **options), withdrawals)
     return table.read()
 
 
@@ -92,13 +107,14 @@ def stream_route_economics(
 
     A new file of those has only its own carriers' quarters allocated again.
     """
-    home = _home(spark, data_dir, warehouse_dir, "economics", [feeds.TRAFFIC])
+    home, withdrawals = _fact_home(spark, data_dir, warehouse_dir, "economics", [feeds.TRAFFIC])
     live = partial(Table, home, partition_by=["month"], by_carrier=True, buckets=buckets)
     segments, table = live("segments", facts.LIVE_SEGMENTS), live("economics", PRICED_ECONOMICS)
     others = [feeds.TICKETS, feeds.FUEL, feeds.COSTS]
-    at_rest = AtRest(home, data_dir, others, lambda rows: quarterly_tickets(rows.tickets()))
-    unit = detect_unit(feeds.COSTS.read(spark, data_dir)).first().unit
-    filings = Facts(RawTables(spark, data_dir, cost_unit=unit)).filings
+    at_rest = AtRest(home, data_dir, others, _ticket_totals, withdrawals)
+    costs = withdrawals.remaining(feeds.COSTS, feeds.COSTS.read(spark, data_dir))
+    unit = detect_unit(costs).first().unit
+    filings = Facts(RawTables(spark, data_dir, cost_unit=unit, withdrawals=withdrawals)).filings
     tables = dict(ticket_totals=at_rest.totals, filings=filings, segments=segments, economics=table)
 
     def redo(added: Inputs | None) -> None:
@@ -109,7 +125,11 @@ def stream_route_economics(
         home.mark("cost_unit", str(unit))
 
     at_rest.follow(redo)
-    catch_up(data_dir, [feeds.TRAFFIC], home, partial(facts.keep_economics, **tables))
+    with withdrawals.news(home) as new:
+        if new.filings(feeds.TRAFFIC) and segments.is_complete():
+            segments.delete(new.covers(feeds.TRAFFIC))
+            facts.allocate_again(_unflown_months(spark, new), **tables)
+    catch_up(data_dir, [feeds.TRAFFIC], home, partial(facts.keep_economics, **tables), withdrawals)
     return table.read().select(
         *SEGMENT_KEY, "asms", "rpms", "revenue", *COSTS, "total_cost", "margin"
     )
@@ -167,6 +187,31 @@ def _home(
     return home
 
 
+def _fact_home(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    name: str,
+    streamed: Sequence[feeds.Feed],
+) -> tuple[Folder, Withdrawals]:
+    """The home of a job that keeps facts, and the withdrawals that hold for this run of it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    home, withdrawals = warehouse.folder / "live" / name, Withdrawals.read(warehouse.root)
+    withdrawals.start_over_for_copies(home)
+    start_over_if_changed(data_dir, streamed, home)
+    return home, withdrawals
+
+
+def _unflown_months(spark: SparkSession, withdrawals: Withdrawals) -> DataFrame:
+    filings = withdrawals.filings(feeds.TRAFFIC)
+    months = [(filing.carrier, month) for filing in filings for month in filing.months]
+    return literal_rows(spark, months, declare(carrier=STRING, month=STRING))
+
+
+def _ticket_totals(rows: Inputs) -> DataFrame:
+    return quarterly_tickets(rows.tickets())
+
+
 def _market_traffic(rows: Inputs) -> DataFrame:
     """A market whose rows offer no seats has empty totals, so that a reversal alone shows too."""
     metrics = with_traffic_metrics(traffic_totals(rows.traffic()))
