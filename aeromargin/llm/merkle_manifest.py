@@ -132,6 +132,31 @@ class Manifest:
         added = self._differences(rows).where("found > recorded")
         return added.selectExpr("key", "leaf", "found - recorded AS copies")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """What one release changed against another, from their manifests alone.
+
+        Returns each ``key`` whose rows differ, the number of rows that it has ``gained`` and
+        ``lost``, and its ``change``: ``added``, ``removed``, or ``altered`` if both. A source whose
+        subroot is unchanged is ruled out before its leaves are grouped.
+        """
+        covered = {(one.layout.key, *one.layout.fields) for one in (self, earlier)}
+        if len(covered) > 1:
+            raise ArgumentError("The two manifests cover different fields.")
+
+        def unmatched(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            trees = own._subroots().join(other._subroots(), ["tree", "subroot"], "left_anti")
+            leaves = join_summary(own._table("leaves"), trees, ["tree"], "left_semi")
+            return leaves.select("key", "leaf", F.lit(sign).alias("sign"))
+
+        both = unmatched(self, earlier, 1).union(unmatched(earlier, self, -1))
+        uneven = both.groupBy("key", "leaf").agg(F.sum("sign").alias("net")).where("net != 0")
+        tallies = formulas(gained="sum(greatest(net, 0))", lost="sum(greatest(-net, 0))")
+        change = F.expr("if(lost = 0, 'added', if(gained = 0, 'removed', 'altered'))")
+        return uneven.groupBy("key").agg(*tallies).withColumn("change", change)
+
+    def _subroots(self) -> DataFrame:
+        return self._table("tiles").where("tile = 0").select("tree", "subroot")
+
     def _differences(self, rows: DataFrame) -> DataFrame:
         """The digests that are ``found`` in ``rows`` more or less often than ``recorded``."""
         both = self._table("leaves").unionByName(_leaves(rows, self.layout), True)

@@ -54,6 +54,21 @@ class PrefixTrie:
     nodes: DataFrame
     endings: DataFrame
 
+    def with_last_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn; null at the root.
+
+        ``turns`` are those that the trie was built from. The result holds every shared opening
+        once, and the way from an ending up to the root spells its conversation backwards.
+        """
+
+        def placed(rows: DataFrame, running_totals: Callable[..., DataFrame]) -> DataFrame:
+            counted = running_totals(rows, ["conv_id"], ["turn", "role", "text"], {"turns": "1"})
+            reference = formulas(turn_conv_id="conv_id", turn_place="running_turns")
+            return counted.select(*reference, "role", "text")
+
+        spelled = self.nodes.join(_by_conversation(_conformed(turns), placed), _REFERENCE, "left")
+        return spelled.select(*self.nodes.columns, "role", "text")
+
     def with_end_digests(self, page_size: int = 10_000) -> DataFrame:
         """The nodes with ``ends_sha256``: of the ids that end there, ascending and comma-joined.
 
@@ -89,8 +104,7 @@ def build_trie(
     turn. A null role or text is empty, a row without ``conv_id`` belongs to no conversation, other
     columns are ignored, and no conversations give no nodes. ``turns`` is read more than once.
     """
-    content = [whole_text(name).alias(name) for name in ("role", "text")]
-    turns = turns.select(F.col("conv_id").cast("long"), "turn", *content).na.drop(subset="conv_id")
+    turns = _conformed(turns)
     if forks is None:
         forks = turns.limit(0).selectExpr("conv_id", "conv_id AS base_id", "0 AS head")
     while True:
@@ -105,6 +119,11 @@ def build_trie(
         scheme = replace(scheme, lanes=scheme.lanes + 1)
 
 
+def _conformed(turns: DataFrame) -> DataFrame:
+    content = [whole_text(name).alias(name) for name in ("role", "text")]
+    return turns.select(F.col("conv_id").cast("long"), "turn", *content).na.drop(subset="conv_id")
+
+
 def _by_conversation(rows: DataFrame, compute: Callable[..., DataFrame]) -> DataFrame:
     """Apply ``compute(rows, running_totals)``, in slices for a conversation too long for a task."""
     ordinary, long = split_hot(rows, ["conv_id"])

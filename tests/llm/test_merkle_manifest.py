@@ -150,3 +150,16 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
 def test_an_impossible_layout_is_refused(layout):
     with pytest.raises(ArgumentError):
         Layout(**layout)
+
+
+def test_two_manifests_alone_tell_what_a_release_changed(spark):
+    same, twice = sources_of(4, 1, 10), (7, "B", None, 0, "")
+    before = [twice, twice, (1, "B", "ka", 3, "old"), (2, "gone", "ka", 0, None)]
+    after = [twice, (1, "B", "ka", 3, "new"), (2, None, "ka", 0, None), (None, "new", "ka", 0, "")]
+    old, new = (build_manifest(table(spark, SCHEMA, same + rows)) for rows in (before, after))
+    changes = [(1, 1, 1, "altered"), (2, 1, 1, "altered"), (7, 0, 1, "removed")]
+    assert_same_rows(new.changes_since(old), [*changes, (None, 1, 0, "added")])
+    assert new.changes_since(new).isEmpty()
+    old.layout = Layout(fields=("doc_id", "source"))
+    with pytest.raises(ArgumentError, match="different fields"):
+        new.changes_since(old)

@@ -138,3 +138,17 @@ def test_odd_texts_rows_and_forks_have_their_stated_results(spark):
 
 def test_no_conversations_give_no_nodes(spark):
     assert prefix_report(table(spark, TURNS, [])).isEmpty()
+
+
+def test_the_last_turns_from_an_ending_to_the_root_spell_its_conversation(spark):
+    turns, forks = random_conversations(seed=7, count=60)
+    stored = table(spark, TURNS, turns)
+    trie = build_trie(stored, table(spark, FORKS, forks))
+    nodes = {(node.conv_id, node.depth): node for node in trie.with_last_turns(stored).collect()}
+
+    def spelled(conv_id: int, depth: int) -> tuple:
+        node = nodes[conv_id, depth]
+        return (*spelled(node.parent_conv_id, depth - 1), (node.role, node.text)) if depth else ()
+
+    found = {end.member: spelled(end.conv_id, end.depth) for end in trie.endings.collect()}
+    assert found == rebuilt_conversations(turns, forks)
