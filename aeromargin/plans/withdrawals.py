@@ -29,7 +29,8 @@ def filing_withdrawal(
     That covers the close of all carriers, each single carrier's, their reports and their memos, the
     one of ``carrier`` for ``month`` among them. Withdrawals add up over runs and hold for all later
     loads, while the raw tables never change. The tables ``withdrawn_<feed>`` hold what was taken
-    out. ``prior_margin`` is a route's margin before any withdrawal.
+    out. ``prior_margin`` is a route's margin before any withdrawal. The warehouse's streams and
+    late merges follow on their next run.
     """
     withdrawals = Withdrawals.checked(withdraw)
     first = stored_facts(spark, data_dir, warehouse_dir)
