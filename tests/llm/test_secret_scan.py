@@ -151,7 +151,7 @@ def test_both_ends_of_a_large_stream_are_scanned_and_the_start_of_a_bomb():
 
 def plain_findings(text: str) -> list[tuple]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(secret_scan.PATTERNS.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -211,9 +211,19 @@ def test_the_report_keeps_plain_findings_apart_from_decoded_ones(spark, medium_d
     data_dir = write_corpus(tmp_path, documents=enumerate(texts))
     report = jobs.secret_findings(spark, data_dir)
     assert_as_specified(report.drop("base_sha256", "spans"), data_dir, "plain_secret_counts")
-    first, plain = report.where("doc_id = 0").first(), "assign:6:38,hex:6:38"
+    first, plain = report.where("doc_id = 0").first(), "assign:0:38,hex:6:38"
     assert first.base_sha256 == hashlib.sha256(plain.encode()).hexdigest()
-    assert first.spans == f"{plain},assign:48:54"
+    assert first.spans == f"{plain},assign:39:54"
     listed = (",".join("%s:%d:%d" % one for one in plain_findings(text or "")) for text in texts)
     digests = [hashlib.sha256(one.encode()).hexdigest() for one in listed]
     assert column(report, "base_sha256") == digests
+
+
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    texts = ["é😀 API_key' : \"abc.def\"", f"token=short secret={ACCESS_KEY}", "password = abcde"]
+    expected = ["assign:3:22", "assign:12:39,access:19:39", ""]
+    report = jobs.secret_findings(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    assert column(report, "spans") == expected
+    assert column(report, "n_assign") == [1, 1, 0]
+    digests = [hashlib.sha256(one.encode()).hexdigest() for one in expected]
+    assert column(report, "base_sha256") == digests
