@@ -101,15 +101,29 @@ def with_shares(
     ``<name>_share`` the route's part of it, 0 unless that total is positive. If ``financials`` are
     given, the routes of a month that they lack drop out.
     """
-    measures = [*ACTIVITIES, *burns]
-    totals = formulas(**{f"network_{name}": f"sum({name})" for name in measures})
+    pools = cost_pools(network, financials, burns, pool)
+    pooled = join_summary(routes.withColumns(burns), pools, pool)
+    return pooled.withColumns(pool_shares(*burns))
+
+
+def cost_pools(
+    network: DataFrame,
+    financials: DataFrame | None,
+    burns: dict[str, Column],
+    pool: list[str] = CARRIER_MONTH,
+) -> DataFrame:
+    """One row per ``pool``, with the totals and expenses that :func:`with_shares` hands out."""
+    totals = formulas(**{f"network_{name}": f"sum({name})" for name in [*ACTIVITIES, *burns]})
     pools = with_defaults(network).withColumns(burns).groupBy(pool).agg(*totals)
-    if financials is not None:
-        expenses = once_per(financials, CARRIER_MONTH, [*EXPENSES, "fuel_gallons"], "financial")
-        pools = pools.join(expenses, CARRIER_MONTH)
-    return join_summary(routes.withColumns(burns), pools, pool).withColumns(
-        {f"{name}_share": ratio(name, f"network_{name}", 0.0) for name in measures}
-    )
+    if financials is None:
+        return pools
+    expenses = once_per(financials, CARRIER_MONTH, [*EXPENSES, "fuel_gallons"], "financial")
+    return pools.join(expenses, CARRIER_MONTH)
+
+
+def pool_shares(*burns: str) -> dict[str, Column]:
+    """A route's share of each activity and each named burn, once it has its pool's totals."""
+    return {f"{name}_share": ratio(name, f"network_{name}", 0.0) for name in [*ACTIVITIES, *burns]}
 
 
 def allocated_costs(weight: Callable[[str, str], Column | float]) -> dict[str, Column]:

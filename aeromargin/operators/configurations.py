@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import finite, sums
 from aeromargin.operators import allocation
-from aeromargin.operators.joins import broadcast_if_small
+from aeromargin.operators.joins import broadcast_if_small, join_summary
 from aeromargin.policy import FUEL, WEIGHTED_ACTIVITIES
 from aeromargin.schemas import CARRIER_MONTH
 
@@ -42,25 +42,38 @@ def allocate_under_each(
 ) -> DataFrame:
     """Every route's costs and margin under each row of ``accepted``, from :func:`configurations`.
 
-    The configurations are hashed into as many slots as there are of them, and a route is offered to
+    A route meets its carrier-month's pool once, and only then fans out over the configurations,
+    whose total burns that pool lists. So the shuffles do not grow with their number, as long as
+    the configurations themselves fit a broadcast.
+    """
+    fleets = allocation.with_defaults(network).groupBy(*CARRIER_MONTH, "fleet_type")
+    fleets = fleets.agg(*sums(*allocation.ACTIVITIES, "asms", "rpms"))
+    pools = allocation.cost_pools(fleets, financials, {})
+    pools = pools.join(_network_burns(fleets, accepted), CARRIER_MONTH)
+    pooled = join_summary(allocation.with_revenue(routes), pools, CARRIER_MONTH)
+    offered = pooled.select("*", F.inline("burns")).drop("burns")
+    shared = _with_burn(join_summary(offered, accepted, ["config_name"]))
+    shared = shared.withColumns(allocation.pool_shares("burn"))
+    costs = allocation.allocated_costs(lambda bucket, activity: F.col(f"{bucket}_by_{activity}"))
+    return allocation.with_margin(shared.withColumns(costs))
+
+
+def _network_burns(fleets: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each carrier-month's ``burns``: every ``config_name`` with the ``network_burn`` under it.
+
+    The configurations are hashed into as many slots as there are of them, and a fleet is offered to
     every slot. That is an ordinary join, which works whether or not they fit a broadcast.
     """
     slots = max(accepted.count(), 1)
     slotted = accepted.withColumn("slot", F.pmod(F.hash("config_name"), F.lit(slots)))
-    slotted = broadcast_if_small(slotted)
+    offered = fleets.selectExpr("*", f"explode(sequence(0, {slots - 1})) AS slot")
+    burnt = _with_burn(offered.join(broadcast_if_small(slotted), "slot"))
+    totals = burnt.groupBy(*CARRIER_MONTH, "config_name").agg(F.expr("sum(burn) AS network_burn"))
+    listed = F.expr("collect_list(struct(config_name, network_burn)) AS burns")
+    return totals.groupBy(CARRIER_MONTH).agg(listed)
 
-    def under_each(rows: DataFrame) -> DataFrame:
-        offered = rows.selectExpr("*", f"explode(sequence(0, {slots - 1})) AS slot")
-        rate = F.expr("nvl(try_element_at(burn_rates, fleet_type), fallback_rate)")
-        return offered.join(slotted, "slot").withColumn("rate", rate).drop("burn_rates")
 
-    fleets = allocation.with_defaults(network).groupBy(*CARRIER_MONTH, "fleet_type")
-    shared = allocation.with_shares(
-        under_each(allocation.with_revenue(routes)),
-        under_each(fleets.agg(*sums(*allocation.ACTIVITIES, "asms", "rpms"))),
-        financials,
-        {"burn": F.expr("block_hours * rate")},
-        ["config_name", *CARRIER_MONTH],
-    )
-    costs = allocation.allocated_costs(lambda bucket, activity: F.col(f"{bucket}_by_{activity}"))
-    return allocation.with_margin(shared.withColumns(costs))
+def _with_burn(configured: DataFrame) -> DataFrame:
+    rate = F.expr("nvl(try_element_at(burn_rates, fleet_type), fallback_rate)")
+    rated = configured.withColumn("rate", rate).drop("burn_rates")
+    return rated.withColumn("burn", F.expr("block_hours * rate"))
