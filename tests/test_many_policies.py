@@ -29,3 +29,7 @@ def extra_rows_shuffled(spark, setting, tmp_path, job) -> int:
 
 def test_margin_ranges_do_not_shuffle_a_route_per_policy(spark, setting, tmp_path):
     assert extra_rows_shuffled(spark, setting, tmp_path, scenarios.policy_sensitivity) < ROUTES
+
+
+def test_configured_costs_do_not_shuffle_a_route_per_policy(spark, setting, tmp_path):
+    assert extra_rows_shuffled(spark, setting, tmp_path, scenarios.configured_allocation) < ROUTES
