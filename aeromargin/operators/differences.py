@@ -7,10 +7,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from aeromargin.functions import formulas
+from aeromargin.operators.joins import broadcast_if_small
+from aeromargin.session import materialize
 
-# Sums taken in another order differ by rounding, so no checksum can tell whether a figure changed.
+# Sums taken in another order differ by rounding, so no checksum can prove that a figure changed.
 TOLERANCE = 1e-9
 
+# With so many steps to the tolerance, numbers on the same step are equal, and equal numbers lie
+# fewer than twice as many steps apart.
+_STEPS = 4
+
+
+def changed_groups(
+    old: DataFrame, new: DataFrame, key: Sequence[str], group: Sequence[str]
+) -> DataFrame:
+    """The values of ``group``, a part of ``key``, that hold any of the :func:`changed_keys`.
+
+    Sums that are taken where the rows lie settle most groups. One is unchanged if its keys and
+    rounded numbers have the same checksum. It has changed if its keys differ, or if a column has
+    moved further than all its rows' tolerances allow. Only the other groups' rows are shuffled.
+    """
+    numbers, keys = _numbers(old, key), ", ".join(f"isnull({name}), {name}" for name in key)
+    steps = {
+        name: F.rint(F.signum(name) * F.log1p(F.abs(F.col(name) * 1.0)) * (_STEPS / TOLERANCE))
+        for name in numbers
+    }
+    content = ", ".join([keys, *(f"isnull({name}), {name}" for name in numbers)])
+    moved = (
+        f"abs(try_sum(side * try_cast({name} AS bigint))) > {_STEPS} * count(*)" for name in numbers
+    )
+
+    def differs(digest: str) -> str:
+        halves = (f"shiftright({digest}, 32)", f"shiftright(shiftleft({digest}, 32), 32)")
+        return " OR ".join(f"sum(side * {half}) != 0" for half in halves)
+
+    verdicts = formulas(
+        is_suspect=differs("row_digest"), is_sure=" OR ".join([differs("key_digest"), *moved])
+    )
+    digests = formulas(key_digest=f"xxhash64({keys})", row_digest=f"xxhash64({content})")
+    rounded = _stacked(old, new).withColumns(steps).select("*", *digests)
+    suspects = materialize(rounded.groupBy(*group).agg(*verdicts).where("is_suspect OR is_sure"))
+    sure, doubtful = suspects.where("is_sure").select(*group), suspects.where("is_sure IS NOT TRUE")
+    if doubtful.isEmpty():
+        return sure
+    # As a struct, a group with a null in it is equal to itself.
+    wanted = broadcast_if_small(doubtful.select(F.struct(*group).alias("_group")))
+    sides = (rows.join(wanted, F.struct(*group) == F.col("_group"), "semi") for rows in (old, new))
+    return sure.union(changed_keys(*sides, key).select(*group).distinct())
+
 
 def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that gained or lost a row, or in whose row a number changed.
@@ -19,11 +63,7 @@ def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     are made from the numbers, such as a confidence, are not compared. Rows that share a key cannot
     be paired off, and must be exactly the same. Both sides are shuffled once, by the key.
     """
-    numbers = [
-        field.name
-        for field in old.schema
-        if isinstance(field.dataType, NumericType) and field.name not in key
-    ]
+    numbers = _numbers(old, key)
     content = ", ".join(f"isnull({name}), {name}" for name in numbers)
     tallies = {
         "copies": "count(*)",
@@ -37,7 +77,15 @@ def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
         tallies[after] = f"max(double({name})) FILTER (WHERE side > 0)"
         gap = f"abs({after} - {before}) / greatest(1, abs({before}), abs({after}))"
         agreements.append(f"({before} <=> {after} OR {gap} <= {TOLERANCE})")
-    sides = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
     is_same = f"gained = 0 AND if(copies = 2, {' AND '.join(agreements)}, checksum = 0)"
-    compared = sides.groupBy(*key).agg(*formulas(**tallies))
+    compared = _stacked(old, new).groupBy(*key).agg(*formulas(**tallies))
     return compared.where(f"({is_same}) IS NOT TRUE").select(*key)
+
+
+def _numbers(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in key]
+
+
+def _stacked(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))

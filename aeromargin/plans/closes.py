@@ -91,6 +91,10 @@ _FROM_ECONOMICS = {
 }
 _DERIVED = _FROM_FACTS | _FROM_ECONOMICS
 
+# The tables with a few rows per carrier-month, which are gathered into few files. The others have
+# rows for every market, and shuffling those by month would move more bytes than their files hold.
+SUMMARIES = ("financials", "unallocated_months", "route_rankings", "stage_length_curves")
+
 _FACT_VERSIONS = {f"{fact}_version": INT for fact in BASE_FACTS}
 _HISTORY = declare(_MONTH, close_no=INT, **_FACT_VERSIONS, has_financials=BOOLEAN, run=INT)
 
@@ -163,7 +167,8 @@ class Close:
         table, derivation = self.table(name), _DERIVED[name]
         sources = [self.table(source) for source in derivation.sources]
         work = revision.plan(table, sources, wanted, redo)
-        steps = [partial(revision.derive, table, sources, wanted, work, derivation.build)]
+        regroup = name in SUMMARIES
+        steps = [partial(revision.derive, table, sources, wanted, work, derivation.build, regroup)]
         if name == "economics":
             close_no = revision.versions.next_version(name, work.months)
             steps.append(partial(self._record, revision, work, close_no))

@@ -20,7 +20,7 @@ from aeromargin.operators.allocation import allocate, allocate_to
 from aeromargin.operators.fares import build_fares, quarterly_tickets, with_fares, with_ticket_fares
 from aeromargin.operators.financials import build_financials, combine_filings
 from aeromargin.operators.segments import build_segments
-from aeromargin.plans.closes import BASE_FACTS, Close, Orders
+from aeromargin.plans.closes import BASE_FACTS, SUMMARIES, Close, Orders
 from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.plans.notices import log_findings
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
@@ -368,7 +368,7 @@ def stage_fact(
     """Make ``rows`` a base fact's next version. The segments must come before the others."""
     table = getattr(warehouse, name)
     sources = [] if name == "segments" else [warehouse.segments]
-    filled = revision.load(table, rows, sources, settings, months, kept)
+    filled = revision.load(table, rows, sources, settings, months, kept, name in SUMMARIES)
     years = sorted({split_month(month)[0] for month in filled})
     log.info("Stored %d %s rows for the years %s", table.rows_written, name, years)
 
@@ -383,11 +383,13 @@ def stored_facts(
     cost_unit: float | None = None,
     month: str | None = None,
     received: Column | None = None,
+    withdrawals: Withdrawals | None = None,
 ) -> StoredFacts:
     """The warehouse of one carrier, or of all, fed by the raw tables in ``data_dir``.
 
     What has been withdrawn from the warehouse is left out of them. A job about one ``month`` builds
-    only that month's quarter, and only if the warehouse lacks it.
+    only that month's quarter, and only if the warehouse lacks it. One that has read the warehouse's
+    ``withdrawals`` already can pass them on.
     """
     warehouse = Warehouse(spark, warehouse_dir, carrier)
     months = months_of_quarter(month) if month else None
@@ -400,7 +402,7 @@ def stored_facts(
         cost_unit=cost_unit,
         received=received,
         months=months,
-        withdrawals=Withdrawals.read(warehouse.root),
+        withdrawals=withdrawals or Withdrawals.read(warehouse.root),
     )
     return StoredFacts(inputs, warehouse, months)
 

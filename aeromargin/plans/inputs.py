@@ -107,8 +107,8 @@ class RawTables(Inputs):
     withdrawals: Withdrawals = Withdrawals()
 
     def traffic(self) -> DataFrame:
-        raw = self._read(feeds.TRAFFIC, self.carrier)
-        return conform.kept_traffic(raw.where(self._in_quarters(feeds.TRAFFIC)), self.carrier)
+        raw = self._read(feeds.TRAFFIC, self.carrier, self._in_quarters(feeds.TRAFFIC))
+        return conform.kept_traffic(raw, self.carrier)
 
     def fuel(self) -> DataFrame:
         return conform.kept_fuel(self._read(feeds.FUEL, self.carrier), self.carrier)
@@ -126,7 +126,7 @@ class RawTables(Inputs):
         wanted = self._in_quarters(feeds.TICKETS)
         if any_period:
             wanted |= ~is_valid_period("quarter")
-        raw = self._read(feeds.TICKETS, self.carrier).where(wanted)
+        raw = self._read(feeds.TICKETS, self.carrier, wanted)
         return conform.kept_tickets(raw, self.carrier, any_period)
 
     def changed(self, **options) -> "RawTables":
@@ -150,7 +150,8 @@ class RawTables(Inputs):
     def audit_periods(self, feed: feeds.Feed, ticket_totals: DataFrame | None = None) -> None:
         """The tickets, by far the largest feed, are audited from totals that cover any period."""
         if ticket_totals is None:
-            rows, size = self._read(feed, self.carrier), "count(*) AS count"
+            is_impossible = ~is_valid_period(feed.period_column)
+            rows, size = self._read(feed, self.carrier, is_impossible), "count(*) AS count"
         else:
             rows, size = ticket_totals, "sum(tickets) AS count"
         counts = conform.impossible_periods(rows, self.carrier).groupBy("period").agg(F.expr(size))
@@ -169,8 +170,10 @@ class RawTables(Inputs):
             raise DataQualityError(message)
         log.warning(message)
 
-    def _read(self, feed: feeds.Feed, carrier: str | None) -> DataFrame:
-        """The feed's raw rows, among them at least all those of ``carrier``."""
+    def _read(
+        self, feed: feeds.Feed, carrier: str | None, periods: Column | None = None
+    ) -> DataFrame:
+        """The feed's raw rows in ``periods``, among them at least all those of ``carrier``."""
         landing = self.warehouse and carrier and Landing(self.warehouse.root, self.data_dir, feed)
         if feed.name in self.replaced:
             raw = self.replaced[feed.name]
@@ -178,8 +181,9 @@ class RawTables(Inputs):
             raw = landing.rows_of(carrier)
         else:
             raw = feed.read(self.spark, self.data_dir)
-        if self.received is not None:
-            raw = raw.where(self.received)
+        for condition in (self.received, periods):
+            if condition is not None:
+                raw = raw.where(condition)
         return self.withdrawals.remaining(feed, raw)
 
     def _in_quarters(self, feed: feeds.Feed) -> Column:

@@ -40,14 +40,15 @@ def filing_withdrawal(
     keep_margins = [] if prior.is_complete() else [partial(prior.overwrite, margins)]
     side_by_side(spark, Memo(first, carrier, month).write, *keep_margins)
     withdrawals.register(root)
+    raw = {feed.name: feed.read(spark, data_dir) for feed in feeds.FILED.values()}
+    registered = Withdrawals.read(root).screened(raw)
 
     def record(feed: feeds.Feed) -> None:
-        rows = Withdrawals.read(root).withdrawn(feed, feed.read(spark, data_dir))
-        warehouse.save(f"withdrawn_{feed.name}", rows)
+        warehouse.save(f"withdrawn_{feed.name}", registered.withdrawn(feed, raw[feed.name]))
 
     def close_again() -> None:
         for scope in (None, *stored_carriers(spark, root.path)):
-            facts = stored_facts(spark, data_dir, root.path, scope)
+            facts = stored_facts(spark, data_dir, root.path, scope, withdrawals=registered)
             facts.refresh()
             rewrite_memos(facts)
 

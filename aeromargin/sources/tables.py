@@ -132,8 +132,14 @@ class Table:
                 self.stage(commit, stored.where(~condition.eqNullSafe(True)))
                 self.publish(commit, touched if self._levels else None)
 
-    def stage(self, commit: Commit, rows: DataFrame, regroup: bool = True) -> "Table":
-        """Write ``rows`` beside the table. Returns them as a table, to be read and checked."""
+    def stage(
+        self, commit: Commit, rows: DataFrame, regroup: bool = True, order: Sequence[str] = ()
+    ) -> "Table":
+        """Write ``rows`` beside the table. Returns them as a table, to be read and checked.
+
+        Without ``regroup`` the rows are not shuffled, and each task writes a file to every
+        partition that it holds rows of. Files that are sorted by ``order`` pack more tightly.
+        """
         rows = self._with_bucket(rows.select(self.schema.names))
         if self._levels and regroup:
             # Rebalancing gives a small partition one file and splits a large one among many tasks.
@@ -141,8 +147,10 @@ class Table:
             rows = rows.hint("rebalance", pieces, *self._levels)
         staged, written = copy(self), Observation()
         staged.folder = commit.staged / self.name
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.parquet(staged.folder.path, partitionBy=self._levels or None)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if order:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*self._levels, *order]))
+        rows.write.parquet(staged.folder.path, partitionBy=self._levels or None, compression="zstd")
         staged.folder.mark(_COMPLETE, str(self.buckets) if self._hashed else "")
         self.rows_written = written.get["rows"]
         return staged

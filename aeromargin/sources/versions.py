@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.errors import StaleDataError
-from aeromargin.operators.differences import changed_keys
+from aeromargin.operators.differences import changed_groups
 from aeromargin.operators.joins import broadcast_if_small
 from aeromargin.schemas import CARRIER_MONTH, INT, SEGMENT_KEY, STRING, declare
 from aeromargin.sources.commits import Commit, committed_note, committing
@@ -148,23 +148,24 @@ class Revision:
         settings: Callable[[str], Settings] = lambda month: {},
         months: Sequence[str] | None = None,
         kept: Collection[str] = (),
+        regroup: bool = True,
     ) -> list[str]:
         """Replace ``months``, or else all but the ``kept``, with rows that come from outside.
 
         They are compared with the stored rows, and only a month that differs gets a new version.
-        Returns the months that have rows.
+        Returns the months that have rows. For ``regroup``, see :meth:`Table.stage`.
         """
         if months or kept:
             rows = rows.where(_in(months) if months else ~_in(kept))
-        staged = table.stage(self.commit, rows)
+        key = _key_of(table)
+        staged = table.stage(self.commit, rows, regroup, key)
         filled = _months_of(staged)
         known = {*filled, *_months_of(table), *self.versions.months()}
         replaced = months or sorted(known.difference(kept))
         built, changed = [month for month in replaced if self.versions.of(table.name, month)], []
         if built:
-            key = [name for name in SEGMENT_KEY if name in table.schema.names]
             old, new = (side.read().where(_in(built)) for side in (table, staged))
-            changed = self._log(table, changed_keys(old, new, key), built)
+            changed = self._log(table, changed_groups(old, new, key, CARRIER_MONTH), built)
         self._publish(table, staged, replaced if months or kept else None)
         self._stamp(table, sources, {month: settings(month) for month in replaced}, changed)
         return filled
@@ -190,6 +191,7 @@ class Revision:
         wanted: Mapping[str, Settings],
         work: Work,
         build: Callable[..., DataFrame],
+        regroup: bool = True,
     ) -> None:
         """Do the ``work`` by ``build(*source rows, **settings)``. The other rows stay as they are.
 
@@ -208,7 +210,7 @@ class Revision:
             parts.append(stored.join(work.stale, CARRIER_MONTH, "left_anti"))
             self._log(table, work.stale, work.partly)
         rows = reduce(DataFrame.union, (part.select(table.schema.names) for part in parts))
-        staged = table.stage(self.commit, rows, regroup=len(work.months) > 1)
+        staged = table.stage(self.commit, rows, regroup and len(work.months) > 1, _key_of(table))
         self._publish(table, staged, work.months)
         made = {month: wanted[month] for month in work.months}
         self._stamp(table, sources, made, work.months, work.whole)
@@ -263,6 +265,10 @@ def _log_of(table: Table) -> Table:
     return Table(table.parent, f"{table.name}_changes", _CHANGES, ["month", "version"])
 
 
+def _key_of(table: Table) -> list[str]:
+    return [name for name in SEGMENT_KEY if name in table.schema.names]
+
+
 def _months_of(table: Table) -> list[str]:
     return sorted({path.split("/")[0].removeprefix("month=") for path in table.partitions()})
 

@@ -2,9 +2,9 @@
 
 import logging
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from urllib.parse import quote, unquote
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromargin.errors import ArgumentError
-from aeromargin.functions import formulas
 from aeromargin.functions.codes import clean_carrier
 from aeromargin.functions.periods import months_of_quarter
+from aeromargin.operators.copies import copy_screen, fold_copies
 from aeromargin.schemas import DOUBLE
+from aeromargin.session import materialize
 from aeromargin.sources import feeds
 from aeromargin.sources.folders import Folder
 
@@ -72,6 +73,7 @@ class Withdrawals:
     """Entries that are each ``COPIES`` or a :class:`Filing`. The raw tables never change."""
 
     entries: tuple[str, ...] = ()
+    screens: Mapping[str, DataFrame] | None = None
 
     @classmethod
     def read(cls, root: Folder) -> "Withdrawals":
@@ -138,6 +140,13 @@ class Withdrawals:
 
         return [entry for entry in self.entries if entry == COPIES or bears(Filing.parse(entry))]
 
+    def screened(self, tables: Mapping[str, DataFrame]) -> "Withdrawals":
+        """Search the named raw tables for copies once, for a job that reads them several times."""
+        if not self.drops_copies:
+            return self
+        screens = {name: materialize(copy_screen(raw)) for name, raw in tables.items()}
+        return replace(self, screens=screens)
+
     def remaining(self, feed: feeds.Feed, raw: DataFrame) -> DataFrame:
         """A feed's rows without the withdrawn ones.
 
@@ -149,7 +158,7 @@ class Withdrawals:
         if raw.isStreaming and self.drops_copies:
             keyed = sound.withColumn("content", content_digest(feed))
             return keyed.dropDuplicates(["content"]).select(raw.columns)
-        return self._counted(sound).select(raw.columns)
+        return self._counted(feed, sound).select(raw.columns)
 
     def withdrawn(self, feed: feeds.Feed, raw: DataFrame) -> DataFrame:
         """The rows that are taken out, each with its ``reason`` and its number of ``copies``."""
@@ -158,17 +167,16 @@ class Withdrawals:
             "reason": F.when(is_wrong, "withdrawn_filing").otherwise("surplus_copy"),
             "copies": F.col("copies") - (~is_wrong).cast("int"),
         }
-        return self._counted(raw).withColumns(verdict).where("copies > 0")
+        return self._counted(feed, raw).withColumns(verdict).where("copies > 0")
 
     def is_wrong(self, feed: feeds.Feed) -> Column:
         """Whether a raw row belongs to a withdrawn filing; never null."""
         return reduce(or_, (filing.holds() for filing in self.filings(feed)), F.lit(False))
 
-    def _counted(self, raw: DataFrame) -> DataFrame:
+    def _counted(self, feed: feeds.Feed, raw: DataFrame) -> DataFrame:
         if not self.drops_copies:
             return raw.selectExpr("*", "1L AS copies")
-        folded = formulas(received_at="min(received_at)", copies="count(*)")
-        return raw.groupBy(raw.drop("received_at").columns).agg(*folded)
+        return fold_copies(raw, (self.screens or {}).get(feed.name))
 
 
 def content_digest(feed: feeds.Feed) -> Column:

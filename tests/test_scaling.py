@@ -24,6 +24,7 @@ from aeromargin.sources.folders import Folder
 from aeromargin.sources.tables import Table
 from tests.builders import frame
 from tests.comparison import assert_as_specified, assert_same_rows
+from tests.shuffles import shuffled_by
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -148,6 +149,14 @@ def test_allocating_one_month_reads_only_its_files(spark, small_dir, warehouse_d
     assert len(filters) == 2 and all("2023-07" in line for line in filters)
 
 
+def test_a_report_per_route_is_stored_without_a_shuffle(spark, small_dir, warehouse_dir):
+    facts = stored_facts(spark, small_dir, warehouse_dir, month="2023-07")
+    routes = facts.economics.count()
+    orders = {"load_factor_shocks": dict.fromkeys(facts.months, {"points": [-2, 2]})}
+    assert shuffled_by(spark, lambda: facts.close.update(facts.months, orders)).rows == 0
+    assert facts.close.table("load_factor_shocks").read().count() == 2 * routes > 0
+
+
 def test_a_batch_reads_only_its_own_quarters_at_rest(spark, small_dir, warehouse_dir, plan_of):
     totals = open_facts(spark, small_dir).ticket_totals
     home = Folder(spark, warehouse_dir)

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from aeromargin.errors import ArgumentError, StaleDataError
-from aeromargin.operators.differences import changed_keys
+from aeromargin.operators import differences
+from aeromargin.operators.differences import changed_groups, changed_keys
 from aeromargin.plans import closes, industry, memo, monthly_close, scenarios, tie_outs
 from aeromargin.plans.backfill import Backfill
 from aeromargin.plans.facts import BASE_FACTS, stored_facts
@@ -73,6 +74,34 @@ def test_rows_differ_only_beyond_rounding(spark):
         for side in (0, 1)
     )
     assert values(changed_keys(old, new, SEGMENT_KEY), "dest") == [*filter(str.isupper, cases)]
+    groups = changed_groups(old, new, SEGMENT_KEY, ["dest"])
+    assert values(groups, "dest") == [*filter(str.isupper, cases)]
+
+
+def test_only_groups_that_their_sums_leave_in_doubt_are_compared_by_row(spark, monkeypatch):
+    cases = {
+        "same": ([1.0, 2.0], [1.0, 2.0]),
+        "close": ([1.0, 2.0], [1.0 + 9e-10, 2.0]),
+        "MOVED": ([1.0, 2.0], [1.0, 3.0]),
+        "SHORTER": ([1.0, 2.0], [1.0]),
+        "BARELY": ([1.0, 2.0], [1.0 + 2e-9, 2.0]),
+        "TRADED": ([1.0, 2.0], [2.0, 1.0]),
+    }
+    compared = set()
+
+    def watched(old, new, key):
+        compared.update(values(old, "carrier"))
+        return changed_keys(old, new, key)
+
+    def built(side: int):
+        cells = ((key, *cell) for key in cases for cell in zip("AB", cases[key][side]))
+        rows = (segment(carrier=key, fleet_type=None, dest=to, asms=x) for key, to, x in cells)
+        return segments_of(spark, *rows)
+
+    monkeypatch.setattr(differences, "changed_keys", watched)
+    changed = changed_groups(built(0), built(1), SEGMENT_KEY, ["carrier", "fleet_type"])
+    assert values(changed, "carrier") == sorted(filter(str.isupper, cases))
+    assert compared == {"close", "BARELY", "TRADED"}
 
 
 def test_a_refresh_equals_two_fresh_closes_and_can_be_repeated(
