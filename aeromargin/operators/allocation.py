@@ -5,7 +5,7 @@ small row of cost pools, and joined back, so no task ever holds a whole carrier-
 after allocating, never before; filtering by carrier or month is safe at any point.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +33,13 @@ def allocate(
     financials: DataFrame,
     fares: DataFrame,
     policy: AllocationPolicy = STANDARD_POLICY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Revenue, costs and margin of every segment whose carrier and month have financials."""
-    return allocate_to(with_fares(segments, fares), segments, financials, policy)
+    """Revenue, costs and margin of every segment whose carrier and month have financials.
+
+    ``keep`` names further columns of the segments to be passed on.
+    """
+    return allocate_to(with_fares(segments, fares), segments, financials, policy, keep)
 
 
 def allocate_to(
@@ -43,10 +47,11 @@ def allocate_to(
     network: DataFrame,
     financials: DataFrame,
     policy: AllocationPolicy = STANDARD_POLICY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`allocate` for ``routes`` that have their fares; ``network`` is all the segments."""
     results = with_results(routes, network, financials, policy, modelled_burn(policy))
-    return results.select(PRICED_ECONOMICS.names)
+    return results.select(*PRICED_ECONOMICS.names, *keep)
 
 
 def with_results(

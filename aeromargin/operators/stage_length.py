@@ -60,8 +60,16 @@ def stage_curve(staged: DataFrame, carrier_months: DataFrame) -> DataFrame:
 
 
 def monthly_curves(economics: DataFrame) -> DataFrame:
-    """The eight bins of every carrier-month in ``economics``, which must hold all of its fleets."""
-    return stage_curve(with_stage(economics), economics.select(CARRIER_MONTH).distinct())
+    """The eight bins of every carrier-month in ``economics``, which must hold all of its fleets.
+
+    Markets whose routes come with their ``bin_no`` are summed where they lie.
+    """
+    if "bin_no" in economics.columns:
+        unbinned = with_stage(economics.where("bin_no IS NULL")).select(economics.columns)
+        staged = economics.where("bin_no IS NOT NULL").union(unbinned)
+    else:
+        staged = with_stage(economics)
+    return stage_curve(staged, economics.select(CARRIER_MONTH).distinct())
 
 
 def peer_benchmark(economics: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from aeromargin import schemas
 from aeromargin.operators.allocation import allocate
 from aeromargin.operators.rankings import monthly_rankings
 from aeromargin.operators.scenarios import shock_fuel, shock_load_factor
-from aeromargin.operators.stage_length import monthly_curves
+from aeromargin.operators.stage_length import monthly_curves, with_stage
 from aeromargin.plans import BASELINE, SHOCKED
 from aeromargin.policy import AllocationPolicy
 from aeromargin.schemas import BIGINT, BOOLEAN, CARRIER_MONTH, DOUBLE, INT, STRING, declare
@@ -44,14 +44,16 @@ class Derivation:
     build: Callable[..., DataFrame]
 
 
-def _economics(*facts: DataFrame, policy: dict) -> DataFrame:
-    return allocate(*facts, AllocationPolicy(**policy))
+def _economics(segments: DataFrame, *facts: DataFrame, policy: dict) -> DataFrame:
+    """A market's fleets meet for their fare anyway, so its bin is noted here for the curves."""
+    return allocate(with_stage(segments), *facts, AllocationPolicy(**policy), keep=["bin_no"])
 
 
 def _scenario_economics(
     segments: DataFrame, financials: DataFrame, fares: DataFrame, policy: dict, pct: float | None
 ) -> DataFrame:
-    routes = _economics(segments, shock_fuel(financials, None, pct or 0), fares, policy=policy)
+    shocked = shock_fuel(financials, None, pct or 0)
+    routes = allocate(segments, shocked, fares, AllocationPolicy(**policy))
     return routes.withColumn("scenario", F.lit(BASELINE if pct is None else SHOCKED))
 
 
@@ -66,7 +68,7 @@ _UNITS = {"rasm": DOUBLE, "casm": DOUBLE}
 _SHIFTED = dict.fromkeys(["load_factor", "rpms", "revenue", "rasm", "total_cost", "margin"], DOUBLE)
 
 _FROM_FACTS = {
-    "economics": Derivation(schemas.PRICED_ECONOMICS, BASE_FACTS, _economics),
+    "economics": Derivation(declare(schemas.PRICED_ECONOMICS, bin_no=INT), BASE_FACTS, _economics),
     "scenario_economics": Derivation(
         declare(schemas.ECONOMICS, scenario=STRING), BASE_FACTS, _scenario_economics
     ),
@@ -91,9 +93,9 @@ _FROM_ECONOMICS = {
 }
 _DERIVED = _FROM_FACTS | _FROM_ECONOMICS
 
-# The tables with a few rows per carrier-month, which are gathered into few files. The others have
-# rows for every market, and shuffling those by month would move more bytes than their files hold.
-SUMMARIES = ("financials", "unallocated_months", "route_rankings", "stage_length_curves")
+# The tables with a few rows per carrier-month, which are gathered into few files. The others list
+# markets or routes, and shuffling those by month would move more bytes than their files hold.
+SUMMARIES = ("financials", "unallocated_months", "stage_length_curves")
 
 _FACT_VERSIONS = {f"{fact}_version": INT for fact in BASE_FACTS}
 _HISTORY = declare(_MONTH, close_no=INT, **_FACT_VERSIONS, has_financials=BOOLEAN, run=INT)
@@ -155,9 +157,11 @@ class Close:
         of them, reading it fails rather than mixing old rows with new ones.
         """
         wanted = F.col("month").isin(*months) if months else F.lit(True)
+        # The warehouse's view of the economics leaves out the bins, which only the curves need.
+        views = [self.warehouse.economics if n == "economics" else self.table(n) for n in names]
         while True:
             versions = self.update(months)
-            tables = [self.table(name).read().where(wanted) for name in names]
+            tables = [view.read().where(wanted) for view in views]
             if Versions.read(self.warehouse.folder) == versions:
                 return tables
 

@@ -16,6 +16,7 @@ from aeromargin.operators.joins import broadcast_if_small, join_summary, materia
 from aeromargin.operators.ordering import with_running_totals
 from aeromargin.operators.rankings import ranked_routes
 from aeromargin.operators.segments import build_segments
+from aeromargin.operators.stage_length import monthly_curves
 from aeromargin.plans import markets, network, reports, scenarios
 from aeromargin.plans.facts import open_facts, stored_facts
 from aeromargin.plans.inputs import DeliveredFiles, RawTables, open_extracts
@@ -157,6 +158,16 @@ def test_a_report_per_route_is_stored_without_a_shuffle(spark, small_dir, wareho
     assert facts.close.table("load_factor_shocks").read().count() == 2 * routes > 0
 
 
+def test_curves_use_the_stored_bins_and_can_do_without_them(spark, awkward_dir, warehouse_dir):
+    facts = stored_facts(spark, awkward_dir, warehouse_dir, month="2023-07")
+    plain, binned = facts.economics, facts.close.table("economics").read()
+    assert "bin_no" not in plain.columns
+    shuffled = [shuffled_by(spark, monthly_curves(rows).collect).rows for rows in (plain, binned)]
+    assert shuffled[1] < shuffled[0] - plain.count() / 2
+    in_part = binned.withColumn("bin_no", F.expr("if(month = '2023-08', NULL, bin_no)"))
+    assert_same_rows(monthly_curves(in_part), monthly_curves(plain))
+
+
 def test_a_batch_reads_only_its_own_quarters_at_rest(spark, small_dir, warehouse_dir, plan_of):
     totals = open_facts(spark, small_dir).ticket_totals
     home = Folder(spark, warehouse_dir)
