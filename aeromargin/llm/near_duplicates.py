@@ -10,7 +10,8 @@ four steps, none of which lists their pairs:
 2. A node with too much weight in shingles that no other group has can gain no link, and leaves.
    That empties the buckets which only a common passage had filled.
 3. What is left is screened in tiles of bounded size, only across groups, and by one bit for each
-   register of a longer signature. Texts travel only for the pairs that pass.
+   register of a longer signature. Texts travel only for the pairs that pass, and where many do,
+   they are called for by the block.
 4. A bucket that is too crowded for that, as with pages from one template, is not laid out. Its
    members are bucketed again on wider bands, with as many more bands as keep the miss rate.
 """
@@ -39,6 +40,9 @@ _DEVIATIONS = 4.5
 _FINE_REGISTERS = 1024
 _ROWS_AT_ONCE = 256
 
+# If a tile needs more texts of one block than this, it calls for the block and not for each node.
+_MOST_NAMED = 16
+
 # Each widening takes three to four times the bands, so it pays only for that much more of a crowd.
 _CROWD_GROWTH = 4
 
@@ -292,18 +296,20 @@ def _mergers(
 def _in_blocks(
     members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Store
 ) -> DataFrame:
-    """Each node once, with its text and ``block``: a tile's side of nodes from its fullest bucket.
+    """Each node once, with its text and ``block``: a tile's side of nodes with the same home.
 
-    Texts meet block by block. So a pair is compared once, however many bands it shares.
+    Texts meet block by block. So a pair is compared once, however many bands it shares. A node's
+    home is the largest group of its fullest bucket. That group's own members fill blocks by
+    themselves, which never meet each other, but only the few blocks of the group's neighbours.
     """
-    sizes = keep(members.groupBy("band").agg(F.count("*").alias("size")))
-    fullest = F.max_by("band", F.struct("size", "band")).alias("band")
-    homes = keep(members.join(sizes, "band").groupBy("node", "label", "odds").agg(fullest))
-    nodes = homes.join(texts, "node")
+    buckets = keep(_mixed_buckets(members))
+    home = F.max_by("largest", F.struct("size", "band")).alias("home")
+    homes = keep(members.join(buckets, "band").groupBy("node", "label", "odds").agg(home))
+    nodes = homes.join(texts, "node").withColumn("home", F.expr("xxhash64(home, home = label)"))
     # A node counts for its text and for its share of the tile's list of pairs.
     blocks = F.ceil(F.sum(F.col("n_bytes") + 4096) / similarity.tile_bytes).alias("blocks")
-    return nodes.join(keep(nodes.groupBy("band").agg(blocks)), "band").selectExpr(
-        "node", "label", "odds", "text", "xxhash64(band, pmod(xxhash64(node), blocks)) AS block"
+    return nodes.join(keep(nodes.groupBy("home").agg(blocks)), "home").selectExpr(
+        "node", "label", "odds", "text", "xxhash64(home, pmod(xxhash64(node), blocks)) AS block"
     )
 
 
@@ -367,30 +373,41 @@ def _links_in_tiles(
     """Links between labels, enough to join all groups that have any within one of the ``tiles``.
 
     The pairs that pass the screening call their nodes to a second tile, that of their two blocks.
+    A ``callee`` is one node or a whole block, so no band has to spell out a large group.
     """
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            node, block = rows["node"].to_numpy(), rows["block"].to_numpy().view(np.uint64)
+            node, block = rows["node"].to_numpy(), rows["block"].to_numpy()
             block_no = np.unique(block, return_inverse=True)[1]
             for a, b, _ in _close_pairs(rows, similarity):
-                a, b = np.where(node[a] < node[b], [a, b], [b, a])
-                tile = (mix(block[a]) + block[b]).view(np.int64)
+                in_order = np.where(block[a] == block[b], node[a] < node[b], block[a] < block[b])
+                a, b = np.where(in_order, [a, b], [b, a])
+                tile = mix(block[a].view(np.uint64)).view(np.int64) + block[b]
                 for own, other, asks in ((a, b, True), (b, a, False)):
                     once = np.unique(own * len(rows) + block_no[other], return_index=True)[1]
-                    called = [tile[once], node[own[once]], np.full(len(once), asks)]
-                    yield pa.record_batch(called, names=["tile", "node", "asks"])
+                    yield _calls(tile[once], node[own[once]], block[own[once]], asks)
 
     def link(tile: pa.Table) -> pa.Table:
-        ordered = tile.sort_by([("node", "ascending"), ("asks", "ascending")])
+        ordered = tile.sort_by([(name, "ascending") for name in ("block", "node", "asks")])
         return _spanning_links(ordered, similarity)
 
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "in_largest", "node", "asks")
-    called = ordered.mapInArrow(screen, "tile long, node long, asks boolean").distinct()
-    spelled = nodes.select("node", "label", "odds", "bits").join(texts["node", "text"], "node")
+    calls = ordered.mapInArrow(screen, "tile long, callee long, asks boolean").distinct()
+    callees = nodes.selectExpr("explode(array(node, block)) AS callee", "node")
+    called = calls.join(callees, "callee").select("tile", "node", "asks").distinct()
+    spelled = nodes["node", "label", "odds", "bits", "block"].join(texts["node", "text"], "node")
     return called.join(spelled, "node").groupBy("tile").applyInArrow(link, "a long, b long")
 
 
+def _calls(tile: np.ndarray, node: np.ndarray, block: np.ndarray, asks: bool) -> pa.RecordBatch:
+    """One side's calls to each ``tile``: for its nodes if they are few, else for their block."""
+    _, first, tile_no, sizes = np.unique_all(tile)
+    named, whole = sizes[tile_no] <= _MOST_NAMED, first[sizes > _MOST_NAMED]
+    tiles, callees = np.append(tile[named], tile[whole]), np.append(node[named], block[whole])
+    return pa.record_batch({"tile": tiles, "callee": callees, "asks": np.full(len(tiles), asks)})
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Cut batches that are sorted by ``tile`` anew, so that no tile is divided."""
     rest = None

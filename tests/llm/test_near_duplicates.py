@@ -146,3 +146,24 @@ def test_exactly_one_row_of_each_group_stays_however_odd(spark):
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
     assert column(kept, "doc_id") == [1, 4, 6, 7, 7, 8, 10, 11, 13, None]
+
+
+def test_near_misses_of_a_large_family_do_not_multiply_the_screened_rows(spark, monkeypatch):
+    def edited(number: int, edits: int) -> str:
+        places = random.Random(number).sample(range(5, 145, 5), edits)
+        return " ".join(f"e{number}.{at}" if at in places else f"w{at}" for at in range(150))
+
+    texts = [edited(number, edits) for number, edits in enumerate([0, *[1] * 900, *[4] * 300])]
+    corpus, sizes = documents(spark, texts), []
+    map_in_arrow = type(corpus).mapInArrow
+
+    def counted(rows, *arguments):
+        made = map_in_arrow(rows, *arguments)
+        sizes.append(made.count())
+        return made
+
+    monkeypatch.setattr(type(corpus), "mapInArrow", counted)
+    shingles = [set(map(hash, weights(text))) for text in texts]
+    classes = plain_classes(shingles, lambda x, y: 1 / ((len(x) + len(y)) / len(x & y) - 1))
+    assert column(group_near_duplicates(corpus), "class_id") == classes
+    assert 0 < sum(sizes) < len(texts)
