@@ -46,7 +46,7 @@ class Derivation:
 
 def _economics(segments: DataFrame, *facts: DataFrame, policy: dict) -> DataFrame:
     """A market's fleets meet for their fare anyway, so its bin is noted here for the curves."""
-    return allocate(with_stage(segments), *facts, AllocationPolicy(**policy), keep=["bin_no"])
+    return allocate(with_stage(segments), *facts, AllocationPolicy(**policy), ["bin_no"])
 
 
 def _scenario_economics(
