@@ -107,7 +107,7 @@ def with_shares(
     given, the routes of a month that they lack drop out.
     """
     pools = cost_pools(network, financials, burns, pool)
-    pooled = join_summary(routes.withColumns(burns), pools, pool)
+    pooled = join_summary(routes.withColumns(burns), pools, pool, keyed_alike=network)
     return pooled.withColumns(pool_shares(*burns))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aeromargin.functions import formulas
 from aeromargin.functions.numbers import finite, sums
 from aeromargin.operators import allocation
-from aeromargin.operators.joins import broadcast_if_small, join_summary
+from aeromargin.operators.joins import broadcast_if_small, join_counted_summary, join_summary
 from aeromargin.policy import FUEL, WEIGHTED_ACTIVITIES
 from aeromargin.schemas import CARRIER_MONTH
 
@@ -44,14 +44,16 @@ def allocate_under_each(
 
     A route meets its carrier-month's pool once, and only then fans out over the configurations,
     whose total burns that pool lists. So the shuffles do not grow with their number, as long as
-    the configurations themselves fit a broadcast.
+    the configurations themselves fit a broadcast. Where the pools do not, only the routes of the
+    smaller pools are shuffled. ``routes`` and ``network`` should be cheap to read more than once.
     """
     fleets = allocation.with_defaults(network).groupBy(*CARRIER_MONTH, "fleet_type")
-    fleets = fleets.agg(*sums(*allocation.ACTIVITIES, "asms", "rpms"))
-    pools = allocation.cost_pools(fleets, financials, {})
+    fleets = fleets.agg(*sums(*allocation.ACTIVITIES, "asms", "rpms"), F.expr("count(*) AS routes"))
+    pools = allocation.cost_pools(fleets, financials, {"routes": F.col("routes")})
     pools = pools.join(_network_burns(fleets, accepted), CARRIER_MONTH)
-    pooled = join_summary(allocation.with_revenue(routes), pools, CARRIER_MONTH)
-    offered = pooled.select("*", F.inline("burns")).drop("burns")
+    priced = allocation.with_revenue(routes)
+    pooled = join_counted_summary(priced, pools, CARRIER_MONTH, "network_routes")
+    offered = pooled.select("*", F.inline("burns")).drop("burns", "network_routes")
     shared = _with_burn(join_summary(offered, accepted, ["config_name"]))
     shared = shared.withColumns(allocation.pool_shares("burn"))
     costs = allocation.allocated_costs(lambda bucket, activity: F.col(f"{bucket}_by_{activity}"))

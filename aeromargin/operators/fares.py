@@ -12,13 +12,18 @@ from aeromargin.functions.classes import fare_confidence
 from aeromargin.functions.codes import short_market
 from aeromargin.functions.numbers import ratio, sums
 from aeromargin.functions.periods import month_slot, quarter_months, year_and_quarter
+from aeromargin.operators.segments import build_segments
 from aeromargin.schemas import FARES, MARKET_MONTH, MARKET_QUARTER
+from aeromargin.session import shuffle_partitions
 
 # Dollars per passenger mile where the tickets give no estimate.
 FALLBACK_YIELD = 0.125
 
 TICKET_TOTALS = ["tickets", "passengers", "revenue"]
 
+# A task sums and sorts this many traffic rows in some 100 MB of memory.
+TRAFFIC_ROWS_PER_TASK = 200_000
+
 _FLOWN_MEASURES = ("pax", "asms", "rpms")
 
 
@@ -31,7 +36,7 @@ def quarterly_tickets(tickets: DataFrame) -> DataFrame:
 
 def with_ticket_keys(segments: DataFrame) -> DataFrame:
     """Key monthly rows as tickets are keyed: by year, quarter and three-character airports."""
-    return segments.withColumns({**year_and_quarter(), **short_market()})
+    return segments.withColumns(_ticket_keys())
 
 
 def months_of(market_quarters: DataFrame) -> DataFrame:
@@ -96,16 +101,20 @@ def with_fares(segments: DataFrame, fares: DataFrame) -> DataFrame:
     return segments.join(fares.drop("pax"), MARKET_MONTH, "left")
 
 
-def with_ticket_fares(segments: DataFrame, ticket_totals: DataFrame) -> DataFrame:
+def with_ticket_fares(
+    segments: DataFrame, ticket_totals: DataFrame, keys: dict[str, Column] | None = None
+) -> DataFrame:
     """The rows of :func:`with_fares`, straight from the tickets, for runs that store no fares.
 
     Segments are shuffled once, by market and quarter. That serves the traffic sums and the join to
     the tickets alike, and such a group is only three months of one market's aircraft types.
+    Segments that are partitioned so already stay in place, if ``keys`` gives the columns for it.
     """
     market = Window.partitionBy(MARKET_QUARTER).orderBy("month")
     same_month = market.rangeBetween(Window.currentRow, Window.currentRow)
     same_quarter = market.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    keyed = with_ticket_keys(segments.selectExpr("*", "origin AS own_origin", "dest AS own_dest"))
+    own = segments.selectExpr("*", "origin AS own_origin", "dest AS own_dest")
+    keyed = own.withColumns(keys or _ticket_keys())
     flown = keyed.withColumns(
         {
             "flown_pax": F.sum("pax").over(same_month),
@@ -123,6 +132,25 @@ def with_ticket_fares(segments: DataFrame, ticket_totals: DataFrame) -> DataFram
     )
 
 
+def build_routes(traffic: DataFrame, ticket_totals: DataFrame) -> DataFrame:
+    """Kept traffic rows to the rows of :func:`with_ticket_fares`, in one shuffle instead of two.
+
+    A segment lies within one market and quarter, so the task that sums it can price it as well.
+    The number of tasks follows the traffic, so that more of it does not make them spill.
+    """
+    needed = 1 + traffic.count() // TRAFFIC_ROWS_PER_TASK
+    tasks, keys = max(needed, shuffle_partitions(traffic.sparkSession)), _ticket_keys()
+    markets = traffic.repartition(tasks, *(keys.get(name, name) for name in MARKET_QUARTER))
+    carried = {f"ticket_{name}": key for name, key in keys.items()}
+    segments = build_segments(markets.withColumns(carried), keep=list(carried))
+    in_place = {name: F.col(f"ticket_{name}") for name in keys}
+    return with_ticket_fares(segments, ticket_totals, in_place).drop(*carried)
+
+
+def _ticket_keys() -> dict[str, Column]:
+    return {**year_and_quarter(), **short_market()}
+
+
 def _apportion(months: DataFrame) -> DataFrame:
     """Give each month its share of the quarter's ticket passengers and revenue.
 

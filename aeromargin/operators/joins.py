@@ -13,19 +13,47 @@ from aeromargin.session import materialize, shuffle_partitions, size_setting
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    keyed_alike: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` that has one row per key (inner, left, semi or anti).
 
     The summary is computed once and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
     broadcast, and ``rows`` stay where they are. Beyond that both sides are shuffled, with each hot
-    key spread over several tasks.
+    key spread over several tasks. Those keys are looked for in ``keyed_alike`` if it is given,
+    which saves computing costly ``rows`` twice.
     """
     summary, size = materialize_and_measure(summary)
     if size <= _broadcast_limit(summary):
         return rows.join(F.broadcast(summary), keys, how)
     # The hint keeps Spark from broadcasting, on a low estimate, what was just measured as large.
-    return SaltedRows.of(rows, keys).join(summary.hint("merge"), how)
+    return SaltedRows.of(rows, keys, keyed_alike).join(summary.hint("merge"), how)
+
+
+def join_counted_summary(
+    rows: DataFrame, summary: DataFrame, keys: list[str], count: str
+) -> DataFrame:
+    """An inner :func:`join_summary`, where the summary's column ``count`` gives each key's rows.
+
+    Of a summary that outgrows a broadcast, the busiest keys that fit one are still broadcast, and
+    only the other keys' rows are shuffled. ``rows`` are then read several times, so store them.
+    """
+    summary, size = materialize_and_measure(summary)
+    limit = _broadcast_limit(summary)
+    if size <= limit:
+        return rows.join(F.broadcast(summary), keys)
+    widest = summary.agg(F.max(_row_size(summary))).first()[0]
+    if not widest or widest > limit:
+        return SaltedRows.of(rows, keys).join(summary.hint("merge"))
+    one_too_many = summary.select(count).orderBy(F.desc(count)).limit(limit // widest + 1)
+    is_busy = F.col(count) > one_too_many.agg(F.min(count)).first()[0]
+    busy, quiet = summary.where(is_busy), summary.where(~is_busy)
+    others = rows.join(F.broadcast(busy.select(keys)), keys, "left_anti")
+    shuffled = SaltedRows.of(others, keys).join(quiet.hint("merge"))
+    return rows.join(F.broadcast(busy), keys).unionByName(shuffled)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -46,9 +74,11 @@ class SaltedRows:
     pieces: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str]) -> "SaltedRows":
-        """Find the hot keys of ``rows``, and salt them."""
-        pieces = pieces_per_key(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: list[str], keyed_alike: DataFrame | None = None
+    ) -> "SaltedRows":
+        """Find the hot keys of ``rows``, or of ``keyed_alike`` in their place, and salt them."""
+        pieces = pieces_per_key(rows if keyed_alike is None else keyed_alike, keys)
         if pieces is None:
             return cls(rows, keys, None)
         # The codes and ids spread the rows of one input partition, and the partition spreads
@@ -81,6 +111,12 @@ class SaltedRows:
 
 def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``frame``, and in the same pass the size in memory of its actual rows."""
+    measured = Observation()
+    size = F.coalesce(F.sum(_row_size(frame)), F.lit(0)).alias("size")
+    return materialize(frame.observe(measured, size)), measured.get["size"]
+
+
+def _row_size(frame: DataFrame) -> Column:
     widths = [str(8 * (len(frame.columns) + 1))]
     for field in frame.schema:
         if isinstance(field.dataType, T.StringType):
@@ -88,9 +124,7 @@ def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             # A nested value takes 8 bytes in memory, and at least two characters as JSON.
             widths.append(f"coalesce(4 * octet_length(to_json(`{field.name}`)), 0)")
-    measured = Observation()
-    size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size")
-    return materialize(frame.observe(measured, size)), measured.get["size"]
+    return F.expr(" + ".join(widths))
 
 
 def _broadcast_limit(frame: DataFrame) -> int:

@@ -1,5 +1,7 @@
 """Segment facts: what each carrier flew, by month, market and aircraft type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ TRAFFIC_TOTALS = [*TRAFFIC_MEASURES, "distance_rows"]
 HAS_CAPACITY = "asms > 0"
 
 
-def traffic_totals(traffic: DataFrame, *extra: Column) -> DataFrame:
-    """Sum kept traffic rows by segment. ``extra`` adds further aggregates."""
-    return traffic.groupBy(SEGMENT_KEY).agg(
+def traffic_totals(traffic: DataFrame, *extra: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Sum kept traffic rows by segment. ``extra`` adds further aggregates.
+
+    ``keep`` names columns to be passed on, which must follow from the segment's key.
+    """
+    return traffic.groupBy(*SEGMENT_KEY, *keep).agg(
         *sums(*TRAFFIC_MEASURES), *formulas(distance_rows="count(distance)"), *extra
     )
 
@@ -44,6 +49,6 @@ def flown_segments(totals: DataFrame) -> DataFrame:
     return with_traffic_metrics(totals).where(HAS_CAPACITY)
 
 
-def build_segments(traffic: DataFrame) -> DataFrame:
-    """Kept traffic rows to segment facts, in one shuffle."""
-    return flown_segments(traffic_totals(traffic)).select(SEGMENTS.names)
+def build_segments(traffic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Kept traffic rows to segment facts, in one shuffle. ``keep`` is as for the totals."""
+    return flown_segments(traffic_totals(traffic, keep=keep)).select(*SEGMENTS.names, *keep)

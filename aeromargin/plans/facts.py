@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 from aeromargin.errors import ArgumentError, DataQualityError, StaleDataError
 from aeromargin.functions.periods import is_valid_period, months_of_quarter, split_month
 from aeromargin.operators.allocation import allocate, allocate_to
-from aeromargin.operators.fares import build_fares, quarterly_tickets, with_fares, with_ticket_fares
+from aeromargin.operators.fares import (
+    build_fares,
+    build_routes,
+    quarterly_tickets,
+    with_fares,
+    with_ticket_fares,
+)
 from aeromargin.operators.financials import build_financials, combine_filings
 from aeromargin.operators.segments import build_segments
 from aeromargin.plans.closes import BASE_FACTS, SUMMARIES, Close, Orders
 from aeromargin.plans.inputs import Inputs, RawTables
 from aeromargin.plans.notices import log_findings
 from aeromargin.policy import STANDARD_POLICY, AllocationPolicy
-from aeromargin.session import materialize, side_by_side
+from aeromargin.schemas import SEGMENTS
+from aeromargin.session import materialize, scratch_table, side_by_side
 from aeromargin.sources import feeds
 from aeromargin.sources.commits import committed_note, committing
 from aeromargin.sources.versions import OTHER_MONTHS, Revision, Settings, Versions, revising
@@ -39,6 +46,7 @@ _FEEDS = {
     "fares": [feeds.TICKETS],
 }
 _LATEST_POLICY = "latest_policy.json"
+_SEGMENT_AND_YIELD = [*SEGMENTS.names, "yield_est"]
 
 
 class Facts:
@@ -109,6 +117,21 @@ class Facts:
         self.ensure(*BASE_FACTS)
         return allocate_to(self.routes, self.segments, self.filings)
 
+    def allocation_basis(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The routes with their yield, the segments and the financials, each cheap to read again.
+
+        For a job that needs no other facts: one table holds both routes and segments, and neither
+        the segments nor the ticket totals are checkpointed on the way to it.
+        """
+
+        def store_routes() -> DataFrame:
+            routes = build_routes(self.inputs.traffic(), quarterly_tickets(self.inputs.tickets()))
+            return scratch_table(routes.select(_SEGMENT_AND_YIELD))
+
+        routes, filings = side_by_side(self.spark, store_routes, lambda: self.filings)
+        segments = routes.select(SEGMENTS.names)
+        return routes, segments, build_financials(filings, segments)
+
 
 @dataclass(frozen=True)
 class _Span:
@@ -162,6 +185,10 @@ class StoredFacts(Facts):
     def scan_segments(self) -> DataFrame:
         return self.segments
 
+    def allocation_basis(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        self.ensure(*BASE_FACTS)
+        return scratch_table(self.routes.select(_SEGMENT_AND_YIELD)), self.segments, self.financials
+
     def behind(self, name: str) -> Inputs:
         """If the raw tables have changed since the fact was built, it is built again first."""
         self.ensure(name)

@@ -187,9 +187,9 @@ def configured_allocation(
     policies = materialize(configurations(feeds.SETTINGS.read(spark, data_dir)))
     refused = policies.where("unknown != ''").select("config_name", "unknown")
     log_findings(facts.warehouse.save("refused_configurations", refused), "refused configurations")
-    facts.ensure(*BASE_FACTS)
+    routes, segments, financials = facts.allocation_basis()
     accepted = policies.where("unknown = ''")
-    return allocate_under_each(facts.routes, facts.segments, facts.financials, accepted).select(
+    return allocate_under_each(routes, segments, financials, accepted).select(
         "config_name", *schemas.SEGMENT_KEY, *COSTS, "total_cost", "margin"
     )
 

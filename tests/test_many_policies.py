@@ -11,16 +11,16 @@ def extra_rows_shuffled(spark, setting, tmp_path, job) -> int:
     """What seven more policies add, where the policies fit a broadcast and the pools do not."""
     carriers = [f"C{number}" for number in range(25)]
     tables = {
-        "t100_traffic": [traffic(carrier=carriers[n % 25], dest=f"{n:03d}") for n in range(ROUTES)],
-        "db1b_tickets": [ticket()],
-        "p12a_fuel": [fuel(carrier=carrier) for carrier in carriers],
-        "p52_costs": [cost()],
+        "traffic": [traffic(carrier=carriers[n % 25], dest=f"{n:03d}") for n in range(ROUTES)],
+        "tickets": [ticket()],
+        "fuel": [fuel(carrier=carrier) for carrier in carriers],
+        "costs": [cost()],
     }
 
     def under(policies: int) -> int:
         weight = {"cost_bucket": "labor", "setting": "departures", "amount": 1.0}
         settings = [{"config_name": f"p{number}", **weight} for number in range(policies)]
-        data_dir = write_tables(tmp_path / str(policies), **tables, allocation_settings=settings)
+        data_dir = write_tables(tmp_path / str(policies), **tables, settings=settings)
         return shuffled_by(spark, lambda: job(spark, data_dir).collect()).rows
 
     with setting("spark.sql.autoBroadcastJoinThreshold", "2kb"):
